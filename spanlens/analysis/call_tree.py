@@ -1,4 +1,4 @@
-"""Whole call stacks: flame graph data, the work beneath one name, and the longest chain of calls.
+"""Whole call stacks: flame graph data, and the work beneath one name.
 
 Stacks need a tree, so each *node*, a distinct complete zone that does not end before it starts, gets at most one
 parent. Of the nodes one level up that contain it, that is the one with the latest start, then the earliest end, then
@@ -8,13 +8,13 @@ the least name id. A node without a parent is a root, whatever its depth.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanlens.analysis.dictionary import with_text
-from spanlens.analysis.nesting import BOUNDS, SPAN, calls
+from spanlens.analysis.dictionary import known, with_text
+from spanlens.analysis.nesting import BOUNDS, SPAN
 from spanlens.functions.cycles import DURATION, IS_COMPLETE, RUNS_FORWARD
 from spanlens.functions.sql import columns, sums
 from spanlens.operators.chains import follow_chains
 from spanlens.operators.intervals import containment_join, grid_summary
-from spanlens.operators.joins import lookup
+from spanlens.operators.joins import shared
 from spanlens.schemas import THREAD
 from spanlens.workspace import materialise
 
@@ -43,53 +43,67 @@ _CLIMB = f"""
 """
 
 
-def stacks(zones: DataFrame, texts: DataFrame) -> DataFrame:
-    """Every node's ``name``, ``duration_tsc`` and ``callers``, the names of its ancestors from its parent upward."""
-    usable = zones.where(f"{IS_COMPLETE} AND {RUNS_FORWARD}").select(*NODE)
+def stacks(zones: DataFrame, texts: DataFrame, of: DataFrame | None = None) -> DataFrame:
+    """Each node's ``name``, ``duration_tsc`` and ``callers``, the names of its ancestors from its parent upward.
+
+    ``of`` narrows the result to some of the zones. Their ancestors are still looked for among all of them.
+    """
+    usable = _usable(zones)
     shallowest, deepest = usable.selectExpr("coalesce(min(depth), 0)", "coalesce(max(depth), 0)").first()
-    level = f"(depth - {shallowest}L)"
+    is_deep = deepest - shallowest > LEVELS_PER_BAND
+
+    def level(node: str = "") -> str:
+        return f"({node}depth - {shallowest}L)"
+
+    # The nodes on the border between two bands end the stacks of the upper one and begin those of the lower one.
+    own_band = f"({level()} - 1) div {LEVELS_PER_BAND}"
+    served_bands = f"explode(sequence({own_band}, {level()} div {LEVELS_PER_BAND}))"
 
     def as_ancestors(rows: DataFrame, *kept: str) -> DataFrame:
-        band = f"{level} div {LEVELS_PER_BAND} AS band"
-        return rows.selectExpr(*THREAD, band, "start_tsc AS outer_start", "end_tsc AS outer_end", *kept)
+        return rows.selectExpr(*THREAD, f"{served_bands} AS band", "start_tsc AS low", "end_tsc AS high", *kept)
 
     def as_descendants(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"({level} + {LEVELS_PER_BAND - 1}) div {LEVELS_PER_BAND} - 1 AS band")
+        return rows.selectExpr("*", f"{own_band} AS band")
+
+    def as_nodes(rows: DataFrame) -> DataFrame:
+        return shared(with_text(rows.distinct(), texts, "fullname_id", "name"))
 
-    nodes = with_text(usable.distinct(), texts, "fullname_id", "name")
-    keys, outer_bounds = (*THREAD, "band"), ("outer_start", "outer_end")
+    # Stitching needs the stacks of the border nodes, so deep trees are narrowed only afterwards.
+    nodes, climbers = as_nodes(usable), usable if of is None or is_deep else _usable(of)
+    keys, outer_bounds = (*THREAD, "band"), ("low", "high")
     enclosing = containment_join(
         as_ancestors(nodes, f"{_NODE_ID} AS outer", "name AS outer_name"),
-        as_descendants(nodes),
+        as_descendants(nodes if climbers is usable else as_nodes(climbers)),
         keys,
         outer_bounds,
         BOUNDS,
-        grid_summary(as_ancestors(usable), as_descendants(usable), keys, outer_bounds),
+        grid_summary(as_ancestors(usable), as_descendants(climbers), keys, outer_bounds),
     )
-    # A node's candidates were all open at one instant on one thread and lie in one band, so they are few.
+    # A node's candidates were all open at one instant on one thread and lie in one band, so they are few. Its pair
+    # with itself keeps a root in the result.
     climbs = (
-        enclosing.where("outer.depth < depth")
-        .selectExpr(*NODE, "name", f"{_CANDIDATE} AS candidate")
-        .unionByName(nodes, allowMissingColumns=True)
+        enclosing.where(f"outer.depth < depth OR outer = {_NODE_ID}")
         .groupBy(*NODE, "name")
-        .agg(*columns(candidates="sort_array(collect_list(candidate))"))
+        .agg(*columns(candidates=f"sort_array(collect_list(if(outer.depth < depth, {_CANDIDATE}, NULL)))"))
         .withColumn("climb", F.expr(_CLIMB))
     )
-    top_level = f"(climb.top.depth - {shallowest}L)"
-    leaves_band = f"climb.top.depth < depth AND {top_level} > 0 AND {top_level} % {LEVELS_PER_BAND} = 0"
+    top = level("climb.top.")
+    leaves_band = f"climb.top.depth < depth AND {top} > 0 AND {top} % {LEVELS_PER_BAND} = 0"
     links = climbs.select(
         *THREAD,
         "name",
         *columns(duration_tsc=DURATION, node=_NODE_ID, next=f"if({leaves_band}, climb.top, NULL)", trail="climb.trail"),
     )
-    if deepest - shallowest > LEVELS_PER_BAND:
+    if is_deep:
         links = follow_chains(links, THREAD)
+        if of is not None:
+            links = links.join(of.selectExpr(*THREAD, f"{_NODE_ID} AS node").distinct(), [*THREAD, "node"])
     return links.selectExpr("capture_id", "name", "duration_tsc", "trail AS callers")
 
 
 def call_paths(zones: DataFrame, texts: DataFrame) -> DataFrame:
     """Inclusive and self cycles per folded stack, written root first with semicolons; ``?`` is an unknown name."""
-    terms = _stack_terms(zones, texts).withColumn("stack", F.array_join(F.reverse("names"), ";", "?"))
+    terms = _terms(stacks(zones, texts)).withColumn("stack", F.array_join(F.reverse("names"), ";", "?"))
     return terms.groupBy("capture_id", "stack").agg(*sums("n_nodes", "incl_tsc", "self_tsc"))
 
 
@@ -98,10 +112,11 @@ def subtree_profile(zones: DataFrame, texts: DataFrame, focus: str) -> DataFrame
 
     ``max_distance`` is the most calls between a node and its nearest focus node.
     """
-    focus_zones = with_text(zones, texts.where(F.col("content") == focus), "fullname_id", "name", how="inner")
-    candidates = lookup(zones, focus_zones.select(*THREAD).distinct(), THREAD, "left_semi")
+    usable = _usable(zones)
+    foci = known(usable, texts.where(F.col("content") == focus)).select(*THREAD, *BOUNDS).distinct()
+    covered = containment_join(materialise(foci.toDF(*THREAD, "low", "high")), usable, THREAD, ("low", "high"), BOUNDS)
     return (
-        _stack_terms(materialise(candidates.select(*NODE)), texts)
+        _terms(stacks(zones, texts, of=materialise(covered.select(*NODE).distinct())))
         .withColumn("distance", F.array_position("names", focus) - 1)
         .where("distance >= 0")
         .groupBy("capture_id", *columns(name="names[0]"))
@@ -109,44 +124,11 @@ def subtree_profile(zones: DataFrame, texts: DataFrame, focus: str) -> DataFrame
     )
 
 
-def hot_paths(zones: DataFrame, texts: DataFrame) -> DataFrame:
-    """From each thread's longest zone at depth 0, the chain of longest children down to a zone without any.
-
-    Ties go to the earliest start, then the least name id.
-    """
-
-    def longest(prefix: str, depth: str) -> str:
-        start, end, name_id = (prefix + column for column in (*BOUNDS, "fullname_id"))
-        return f"""
-            min(struct(
-                {start} - {end} AS shortness, {start} AS start_tsc, {name_id} IS NULL AS is_unnamed,
-                {name_id} AS fullname_id, {end} AS end_tsc, {depth} AS depth
-            ))
-        """
-
-    def span_of(zone: str) -> str:
-        return f"struct({zone}depth, {zone}start_tsc, {zone}end_tsc)"
-
-    usable = zones.where(f"{IS_COMPLETE} AND {RUNS_FORWARD}").select(*NODE)
-    roots = materialise(usable.where("depth = 0").groupBy(*THREAD).agg(*columns(root=longest("", "depth"))))
-    beneath = lookup(usable, roots, THREAD).where("start_tsc >= root.start_tsc AND end_tsc <= root.end_tsc")
-    links = (
-        calls(materialise(beneath.drop("root")), ["fullname_id"])
-        .groupBy(*SPAN)
-        .agg(*columns(child=longest("child_", "depth + 1")))
-        .select(*THREAD, *columns(node=span_of(""), next=span_of("child."), trail="array(child)"))
-    )
-    steps = (
-        roots.withColumn("node", F.expr(span_of("root.")))
-        .join(follow_chains(links, THREAD), [*THREAD, "node"], "left")
-        .selectExpr(*THREAD, "inline(coalesce(array_prepend(trail, root), array(root)))")
-    )
-    return with_text(steps, texts, "fullname_id", "name").select(
-        *THREAD, "depth", "name", "start_tsc", *columns(duration_tsc=DURATION)
-    )
+def _usable(zones: DataFrame) -> DataFrame:
+    return zones.where(f"{IS_COMPLETE} AND {RUNS_FORWARD}").select(*NODE)
 
 
-def _stack_terms(zones: DataFrame, texts: DataFrame) -> DataFrame:
+def _terms(node_stacks: DataFrame) -> DataFrame:
     """Each node adds its time to its own stack, ``names`` from itself upward, and takes it from its parent's."""
     terms = """
         stack(
@@ -155,4 +137,4 @@ def _stack_terms(zones: DataFrame, texts: DataFrame) -> DataFrame:
             callers, 0L, 0L, -duration_tsc
         ) AS (names, n_nodes, incl_tsc, self_tsc)
     """
-    return stacks(zones, texts).selectExpr("capture_id", terms).where("size(names) > 0")
+    return node_stacks.selectExpr("capture_id", terms).where("size(names) > 0")

@@ -7,7 +7,7 @@ from spanlens.analysis.nesting import BOUNDS, SPAN, calls
 from spanlens.functions.cycles import DURATION, HAS_THREAD, IS_COMPLETE, TAKES_TIME
 from spanlens.functions.sql import columns
 from spanlens.operators.intervals import containment_join, grid_summary
-from spanlens.operators.joins import lookup
+from spanlens.operators.joins import lookup, shared
 from spanlens.schemas import THREAD
 
 
@@ -69,7 +69,7 @@ def depth_corrections(zones: DataFrame) -> DataFrame:
         return rows.toDF(*THREAD, "outer_start", "outer_end", "outer_depth")
 
     timed = zones.where(f"{TAKES_TIME} AND {HAS_THREAD}").select(*THREAD, *BOUNDS, "depth")
-    spans, outer_bounds = timed.distinct(), ("outer_start", "outer_end")
+    spans, outer_bounds = shared(timed.distinct()), ("outer_start", "outer_end")
     summary = grid_summary(as_outer(timed), timed, THREAD, outer_bounds)
     # Every span contains itself, which keeps the outermost ones in the join.
     encloses = """

@@ -17,6 +17,7 @@ from spanlens.functions.cycles import DURATION, IS_COMPLETE
 from spanlens.functions.sql import columns, sums
 from spanlens.operators.copies import repeat_rows
 from spanlens.operators.intervals import containment_join, grid_summary
+from spanlens.operators.joins import lookup, shared
 from spanlens.schemas import THREAD
 from spanlens.workspace import materialise
 
@@ -44,7 +45,7 @@ def calls(zones: DataFrame, attributes: Sequence[str] = (), among: DataFrame | N
         own = [f"{column} AS child_{column}" for column in (*BOUNDS, *kept)]
         return rows.selectExpr(*THREAD, "depth - 1L AS _level", "greatest(start_tsc, end_tsc) AS _reach", *own)
 
-    spans = fold_copies(zones, attributes)
+    spans = shared(fold_copies(zones, attributes))
     if among is None:
         among, child_spans = zones, as_children(spans, [*attributes, "copies"])
     else:
@@ -68,7 +69,7 @@ def children(zones: DataFrame) -> DataFrame:
     parent = [*SPAN, "fullname_id"]
     child = ["child_start_tsc", "child_end_tsc", "child_fullname_id"]
     pairs = materialise(calls(zones, ["fullname_id"]).selectExpr(*parent, *child, "copies * child_copies AS n_pairs"))
-    childless = zones.select(*parent).join(pairs.select(*SPAN).distinct().hint("merge"), list(SPAN), "left_anti")
+    childless = lookup(zones.select(*parent), pairs.select(*SPAN).distinct(), SPAN, "left_anti")
     return repeat_rows(pairs, "n_pairs").unionByName(childless, allowMissingColumns=True)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spanlens.functions.cells import as_double, as_long
 from spanlens.functions.sql import columns, quoted
-from spanlens.operators.ordered import Skew, position, scan, scan_table
+from spanlens.operators.ordered import Skew, rank, rank_table
 
 _SORT_KEYS = ("_as_double", "_as_long")
 
@@ -35,13 +35,13 @@ def natural_sort(table: DataFrame, column: str, descending: bool = False, ties:
 def with_natural_position(table: DataFrame, column: str, descending: bool, ties: Sequence[str], name: str) -> DataFrame:
     """Add each row's place in ``natural_sort``, from 1, as column ``name``."""
     order = [*_natural_order(column, descending), *ties]
-    return scan_table(_with_sort_keys(table, column), order, **{name: position()}).drop(*_SORT_KEYS)
+    return rank_table(_with_sort_keys(table, column), order, name).drop(*_SORT_KEYS)
 
 
 def sort_each_sheet(rows: DataFrame, skew: Skew, column: str, descending: bool, ties: Sequence[str]) -> DataFrame:
     """Add each row's ``position`` within its sheet. ``skew`` holds the keys of a sheet and says which are large."""
     order = [*_natural_order(column, descending), *ties]
-    return scan(_with_sort_keys(rows, column), skew.keys, order, skew, position=position()).drop(*_SORT_KEYS)
+    return rank(_with_sort_keys(rows, column), skew.keys, order, skew).drop("n", *_SORT_KEYS)
 
 
 def _with_sort_keys(table: DataFrame, column: str) -> DataFrame:

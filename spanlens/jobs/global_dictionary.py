@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spanlens.analysis.dictionary import TEXT_ID_COLUMNS, decode
 from spanlens.functions.sql import columns
-from spanlens.operators.ordered import position, scan_table
+from spanlens.operators.ordered import rank_table
 from spanlens.schemas import CAPTURE
 from spanlens.sinks.store import Append, Store, Upsert
 from spanlens.workspace import materialise
@@ -21,7 +21,7 @@ def merge_dictionaries(zones: DataFrame, texts: DataFrame, output: str) -> Store
     contents = texts.where("content IS NOT NULL").select("content").distinct()
     earlier = store.read("dictionary", like=contents.select("content", *columns(global_id="0L")))
     last_id = earlier.agg(F.max("global_id")).first()[0] or 0
-    numbered = scan_table(contents.join(earlier, "content", "left_anti"), ["content"], position=position())
+    numbered = rank_table(contents.join(earlier, "content", "left_anti"), ["content"])
     added = materialise(numbered.select("content", *columns(global_id=f"position + {last_id}")))
 
     entries = materialise(texts.join(earlier.unionByName(added), "content").select("capture_id", "id", "global_id"))

@@ -13,7 +13,7 @@ from spanlens.analysis.register import with_capture_columns
 from spanlens.functions.sql import columns
 from spanlens.models.features import normalised, with_template
 from spanlens.operators.joins import lookup
-from spanlens.operators.ordered import measure_skew, percentiles, position, scan_table, top_per_group, with_median
+from spanlens.operators.ordered import measure_skew, percentiles, rank_table, top_per_group, with_median
 from spanlens.schemas import CAPTURE
 from spanlens.workspace import materialise
 
@@ -57,7 +57,7 @@ def rank_anomalies(
         )
     )
     scores = deviations.groupBy("capture_id").agg(*columns(score="sqrt(sum(deviation * deviation))"))
-    ranked = scan_table(scores.join(compared, "capture_id"), [F.desc("score"), "capture_id"], rank=position())
+    ranked = rank_table(scores.join(compared, "capture_id"), [F.desc("score"), "capture_id"], "rank")
     culprits = top_per_group(deviations, CAPTURE, [F.abs("deviation").desc(), "template"], blamed)
     return ranked.join(culprits.withColumnRenamed("position", "blame_no"), "capture_id").select(
         *["rank", "capture_id", "platform", "scene", "peers", "n_peers", "score"],

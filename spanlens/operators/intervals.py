@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanlens.operators.joins import shared
 from spanlens.workspace import shuffle_width
 
 # The cells of a grid are 2 ** bits wide. Anything longer goes into a last grid of 63 bits.
@@ -74,7 +75,7 @@ def grid_summary(outer: DataFrame, inner: DataFrame, keys: Sequence[str], outer_
     most_salts = 8 * shuffle_width(outer.sparkSession)
     salts = f"int(least(1 + {n_inner} div (count * {ROWS_PER_SALT}), {most_salts}))"
     counts = sides.groupBy("_slot", "_bits").count()
-    return counts.selectExpr("_slot", "_bits", f"{salts} AS _salts").where("_bits IS NOT NULL")
+    return shared(counts.selectExpr("_slot", "_bits", f"{salts} AS _salts").where("_bits IS NOT NULL"))
 
 
 def _slot(keys: Sequence[str]) -> str:

@@ -102,9 +102,16 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Order, skew: Skew, **runni
     return scanned if hot is None else scanned.unionByName(_in_slices(hot, keys, order, running))
 
 
-def scan_table(rows: DataFrame, order: Order, **running: Running) -> DataFrame:
-    """Add running aggregates over the whole table, without moving it into one task."""
-    return _in_slices(rows, (), order, running)
+def rank(rows: DataFrame, keys: Sequence[str], order: Order, skew: Skew) -> DataFrame:
+    """Add each row's ``position`` in its group, from 1, and the group's size ``n``."""
+    ordinary, hot = skew.split(rows)
+    ranked = _in_one_window(ordinary, keys, order, {"position": position(), "n": group_total()})
+    return ranked if hot is None else ranked.unionByName(_rank_in_slices(hot, keys, order))
+
+
+def rank_table(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
+    """Add each row's place in the whole table, from 1, as column ``name``, without moving the table into one task."""
+    return _rank_in_slices(rows, (), order, name, "_n").drop("_n")
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int) -> DataFrame:
@@ -129,23 +136,22 @@ def percentiles(rows: DataFrame, keys: Sequence[str], value: str, skew: Skew, **
 
     Percentile p is the value at position ceil(n * p / 100), so 50 is the lower median and 100 the maximum.
     """
-    ranked = scan(rows.select(*keys, value), keys, [value], skew, position=position(), n=group_total())
+    ranked = rank(rows.select(*keys, value), keys, [value], skew)
     picks = {name: f"max(if(position = (n * {p:d} + 99) div 100, {value}, NULL))" for name, p in percents.items()}
     return ranked.groupBy(*keys).agg(*columns(n="count(*)", mean=f"avg({value})", **picks))
 
 
 def with_median(rows: DataFrame, keys: Sequence[str], value: str, skew: Skew, name: str) -> DataFrame:
     """Give every row its group's size ``n`` and, as column ``name``, the lower median of the non-null ``value``."""
-    ranks = {"_position": position(), "n": group_total()}
     is_middle = "_position = (n + 1) div 2"
     median = Running(f"if({is_middle}, {value}, NULL)", F.max, F.greatest, Window.unboundedFollowing)
 
     ordinary, hot = skew.split(rows.drop("n"))
-    ranked = _in_one_window(ordinary, keys, [value], ranks)
+    ranked = _in_one_window(ordinary, keys, [value], {"_position": position(), "n": group_total()})
     result = _in_one_window(ranked, keys, [value], {name: median}).drop("_position")
     if hot is None:
         return result
-    middles = _in_slices(hot.select(*keys, value), keys, [value], ranks).where(is_middle)
+    middles = _rank_in_slices(hot.select(*keys, value), keys, [value], "_position").where(is_middle)
     return result.unionByName(lookup(hot, middles.selectExpr(*keys, "n", f"{value} AS {name}"), keys))
 
 
@@ -171,13 +177,19 @@ def _in_one_window(rows: DataFrame, keys: Sequence[str], order: Order, running:
     )
 
 
+def _cut_by_range(rows: DataFrame, order: Order, slices: int | None = None) -> DataFrame:
+    """Partition by range. The partition that a row came from is the last key, so a run of copies is cut as well.
+
+    The bounds come from a sample, so the result has to be written down before it is read twice.
+    """
+    count = [] if slices is None else [slices]
+    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*count, *order, "_origin")
+    return ranged.drop("_origin")
+
+
 def _in_slices(rows: DataFrame, keys: Sequence[str], order: Order, running: dict[str, Running]) -> DataFrame:
-    # Range bounds come from a sample, so the slices are written down before they are read twice. The partition
-    # that a row came from is the last range key: it lets a run of identical rows be cut as well.
-    slices = SLICES_PER_TASK * shuffle_width(rows.sparkSession)
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(slices, *keys, *order, "_origin")
-    sliced = materialise(ranged.withColumn("_slice", F.spark_partition_id()).drop("_origin"))
-    slice_keys = [*keys, "_slice"]
+    ranged = _cut_by_range(rows, [*keys, *order], SLICES_PER_TASK * shuffle_width(rows.sparkSession))
+    sliced, slice_keys = materialise(ranged.withColumn("_slice", F.spark_partition_id())), [*keys, "_slice"]
 
     def carried(name: str, each: Running) -> Column:
         until = each.until if each.until == Window.unboundedFollowing else -1
@@ -192,3 +204,20 @@ def _in_slices(rows: DataFrame, keys: Sequence[str], order: Order, running: dict
     joined = lookup(_in_one_window(sliced, slice_keys, order, running), carries, slice_keys)
     merged = {name: each.merge(F.col(f"_carried_{name}"), F.col(name)) for name, each in running.items()}
     return joined.withColumns(merged).drop("_slice", *[f"_carried_{name}" for name in running])
+
+
+def _rank_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Order, place: str = "position", size: str = "n"
+) -> DataFrame:
+    """``_in_slices`` for places and group sizes alone. Rows can be counted as they are sorted, without a window."""
+    ranged = _cut_by_range(rows, [*keys, *order]).sortWithinPartitions(*keys, *order)
+    numbered = materialise(ranged.select("*", *columns(_slice="spark_partition_id()", _row="monotonically_increasing_id()")))
+    slices = Window.partitionBy(*keys).orderBy("_slice")
+    through, overall = (slices.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
+    offsets = (
+        numbered.groupBy(*keys, "_slice")
+        .agg(*columns(_size="count(*)", _last="max(_row)"))
+        .withColumns({"_offset": F.sum("_size").over(through) - F.col("_last"), size: F.sum("_size").over(overall)})
+    )
+    placed = lookup(numbered, offsets, [*keys, "_slice"]).withColumn(place, F.expr("_row + _offset"))
+    return placed.drop("_slice", "_row", "_size", "_last", "_offset")

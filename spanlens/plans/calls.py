@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spanlens.analysis import call_graph, call_tree, integrity, nesting
+from spanlens.analysis.hot_path import hot_paths
 from spanlens.jobs.derived_zones import repair_depths
 from spanlens.sources.tables import Tables
 from spanlens.workspace import new_folder
@@ -62,4 +63,4 @@ def subtree_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain of longest calls down from each thread's longest outermost zone."""
     tables = Tables(spark, data_dir)
-    return call_tree.hot_paths(tables.zones, tables.texts)
+    return hot_paths(tables.zones, tables.texts)

@@ -11,6 +11,14 @@ def local_session(cores: int = 8, memory: str = "8g", settings: dict[str, str] |
         "spark.sql.session.timeZone": "UTC",
         # Zones compress to about 12 bytes a row, so even a small file is worth several scan tasks.
         "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        # All tasks share one JVM here: favour throughput, and keep short tasks from allocating large pages.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+        "spark.buffer.pageSize": "4m",
+        # Many reports share stages. These two let them share the compiled code as well.
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -12,8 +12,7 @@ from tests import awkward
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {"spark.log.level": "ERROR", "spark.python.sql.dataFrameDebugging.enabled": "false"}
-    return local_session(cores=4, memory="6g", settings=settings)
+    return local_session(cores=4, memory="6g", settings={"spark.log.level": "ERROR"})
 
 
 @pytest.fixture(scope="session")
