@@ -16,8 +16,9 @@ from spanlens.workspace import materialise
 def call_edges(zones: DataFrame, texts: DataFrame) -> DataFrame:
     """How often and for how long each name calls each other, and that caller's share of the callee's time."""
     skew = measure_skew(texts, CAPTURE)
-    edges = scan(_edges(zones, texts), ["capture_id", "callee"], ["caller"], skew, total=group_total("callee_tsc"))
-    return edges.withColumn("share_of_callee", F.try_divide("callee_tsc", "total")).drop("total")
+    edges = skew.computed_once(_edges(zones, texts))
+    totalled = scan(edges, ["capture_id", "callee"], ["caller"], skew, total=group_total("callee_tsc"))
+    return totalled.withColumn("share_of_callee", F.try_divide("callee_tsc", "total")).drop("total")
 
 
 def reach(zones: DataFrame, texts: DataFrame) -> DataFrame:

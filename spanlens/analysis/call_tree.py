@@ -27,7 +27,10 @@ _NODE_ID = "struct(depth, start_tsc, end_tsc, fullname_id)"
 
 # Candidates sort deepest first and, within a level, in order of preference. Each one that fits becomes the new top.
 _CANDIDATE = """
-    struct(~outer.depth, ~outer.start_tsc, outer.end_tsc, outer.fullname_id IS NULL, outer AS node, outer_name AS name)
+    struct(
+        ~ancestor.depth, ~ancestor.start_tsc, ancestor.end_tsc, ancestor.fullname_id IS NULL,
+        ancestor AS node, ancestor_name AS name
+    )
 """
 _CLIMB = f"""
     aggregate(
@@ -72,7 +75,7 @@ def stacks(zones: DataFrame, texts: DataFrame, of: DataFrame | None = None) -> D
     nodes, climbers = as_nodes(usable), usable if of is None or is_deep else _usable(of)
     keys, outer_bounds = (*THREAD, "band"), ("low", "high")
     enclosing = containment_join(
-        as_ancestors(nodes, f"{_NODE_ID} AS outer", "name AS outer_name"),
+        as_ancestors(nodes, f"{_NODE_ID} AS ancestor", "name AS ancestor_name"),
         as_descendants(nodes if climbers is usable else as_nodes(climbers)),
         keys,
         outer_bounds,
@@ -82,9 +85,9 @@ def stacks(zones: DataFrame, texts: DataFrame, of: DataFrame | None = None) -> D
     # A node's candidates were all open at one instant on one thread and lie in one band, so they are few. Its pair
     # with itself keeps a root in the result.
     climbs = (
-        enclosing.where(f"outer.depth < depth OR outer = {_NODE_ID}")
+        enclosing.where(f"ancestor.depth < depth OR ancestor = {_NODE_ID}")
         .groupBy(*NODE, "name")
-        .agg(*columns(candidates=f"sort_array(collect_list(if(outer.depth < depth, {_CANDIDATE}, NULL)))"))
+        .agg(*columns(candidates=f"sort_array(collect_list(if(ancestor.depth < depth, {_CANDIDATE}, NULL)))"))
         .withColumn("climb", F.expr(_CLIMB))
     )
     top = level("climb.top.")

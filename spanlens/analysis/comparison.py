@@ -64,7 +64,7 @@ def capture_diff(zones: DataFrame, texts: DataFrame, captures: DataFrame) -> Dat
         "*",
         *columns(
             excl_change="coalesce(excl_after, 0) - coalesce(excl_before, 0)",
-            presence="CASE WHEN excl_before IS NULL THEN 'added' WHEN excl_after IS NULL THEN 'removed' ELSE 'both' END",
+            presence="if(excl_before IS NULL, 'added', if(excl_after IS NULL, 'removed', 'both'))",
         ),
     )
 

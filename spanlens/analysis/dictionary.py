@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spanlens.cluster import fits_broadcast
 from spanlens.functions.cycles import DURATION
 from spanlens.functions.sql import columns
+from spanlens.operators.joins import lookup
 
 TEXT_ID_COLUMNS = ("fullname_id", "filename_id", "path_id")
 
@@ -23,10 +25,22 @@ def with_text(rows: DataFrame, texts: DataFrame, id_column: str, name: str, how:
 
 
 def decode(rows: DataFrame, texts: DataFrame, id_columns: Sequence[str] = TEXT_ID_COLUMNS) -> DataFrame:
-    """Add ``<column>_text`` for each id column: null where the id is null or unknown. No row is lost."""
-    for column in dict.fromkeys(id_columns):
-        rows = with_text(rows, texts, column, f"{column}_text")
-    return rows
+    """Add ``<column>_text`` for each id column: null where the id is null or unknown. No row is lost.
+
+    A dictionary too large to broadcast would cost a shuffle of ``rows`` per column. The few distinct combinations of
+    ids are then decoded first, so that ``rows`` are shuffled once.
+    """
+    id_columns = list(dict.fromkeys(id_columns))
+
+    def decode_each(table: DataFrame) -> DataFrame:
+        for column in id_columns:
+            table = with_text(table, texts, column, f"{column}_text")
+        return table
+
+    if len(id_columns) < 2 or fits_broadcast(texts):
+        return decode_each(rows)
+    keys = ["capture_id", *id_columns]
+    return lookup(rows, decode_each(rows.select(*keys).distinct()), keys)
 
 
 def select_decoded(

@@ -7,8 +7,9 @@ from spanlens.analysis.clock import with_positive_rate
 from spanlens.analysis.dictionary import named
 from spanlens.analysis.register import with_capture_columns
 from spanlens.functions.cycles import DURATION, RUNS_FORWARD, to_milliseconds
-from spanlens.functions.integers import floor_to_power_of_two
+from spanlens.functions.integers import floor_to_power_of_two, real_difference
 from spanlens.functions.sql import columns
+from spanlens.operators.joins import lookup
 from spanlens.operators.ordered import measure_skew, percentiles, top_distinct_per_group, with_median
 from spanlens.schemas import CAPTURE
 from spanlens.workspace import materialise
@@ -66,3 +67,25 @@ def outliers(zones: DataFrame, texts: DataFrame, factor: float = 10, min_zones:
         .where(f"duration_tsc - median_tsc > CAST(mad_tsc AS DECIMAL(20, 0)) * {float(factor)}")
         .select(*instances.columns, "median_tsc", "mad_tsc")
     )
+
+
+def trends(zones: DataFrame, texts: DataFrame, min_zones: int = 30) -> DataFrame:
+    """Whether each name gets slower as its capture goes on, as it does when something leaks or piles up.
+
+    ``growth_tsc`` is how much the least-squares line of duration on start rises from the name's first start to its
+    last, and ``correlation`` says how closely the durations follow it. Names with few zones or one start are left out.
+    """
+    origins = zones.groupBy("capture_id").agg(*columns(origin="min(start_tsc)"))
+    entries = lookup(texts, origins, CAPTURE)
+    points = named(measured(zones), entries).withColumn("x", real_difference("start_tsc", "origin"))
+    covariance = "covar_pop(x, duration_tsc)"
+    correlation = f"try_divide({covariance}, sqrt(var_pop(x) * var_pop(duration_tsc)))"
+    fits = points.groupBy("capture_id", "name").agg(
+        *columns(
+            n_zones="count(*)",
+            mean_tsc="avg(duration_tsc)",
+            growth_tsc=f"try_divide({covariance}, var_pop(x)) * nullif(max(x) - min(x), 0)",
+            correlation=f"if(min(duration_tsc) < max(duration_tsc), {correlation}, NULL)",
+        )
+    )
+    return fits.where(f"n_zones >= {min_zones:d} AND growth_tsc IS NOT NULL")

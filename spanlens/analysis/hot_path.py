@@ -29,7 +29,8 @@ _DESCENT = """
         shortlists,
         array(reached),
         (trail, zone) -> if(
-            zone.depth - 1 = trail[0].depth AND zone.start_tsc >= trail[0].start_tsc AND zone.end_tsc <= trail[0].end_tsc,
+            zone.depth - 1 = trail[0].depth
+                AND zone.start_tsc >= trail[0].start_tsc AND zone.end_tsc <= trail[0].end_tsc,
             array_prepend(trail, zone),
             trail
         )

@@ -102,14 +102,10 @@ def time_shares(zones: DataFrame, texts: DataFrame) -> DataFrame:
 def thread_profile(zones: DataFrame, texts: DataFrame) -> DataFrame:
     """The names of each thread ranked by self time, with a running total that shows how few make up the load."""
     per_id = nesting.self_time_by(zones.where(f"{IS_FINISHED} AND {HAS_THREAD}"), ["thread_id", "fullname_id"])
-    return scan(
-        nesting.add_self_times(named(per_id, texts), ["thread_id", "name"]),
-        THREAD,
-        [F.desc("self_tsc"), "name"],
-        measure_skew(texts, CAPTURE),
-        position=position(),
-        running_self_tsc=sum_so_far("self_tsc"),
-    )
+    skew = measure_skew(texts, CAPTURE)
+    per_name = skew.computed_once(nesting.add_self_times(named(per_id, texts), ["thread_id", "name"]))
+    running = {"position": position(), "running_self_tsc": sum_so_far("self_tsc")}
+    return scan(per_name, THREAD, [F.desc("self_tsc"), "name"], skew, **running)
 
 
 def costliest_first(report: DataFrame, measure: str, *ties: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder reached through Hadoop's file system API. Nothing here deletes or overwrites a file."""
+    """A folder reached through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -47,5 +48,9 @@ class Folder:
         if self._system.exists(final) or not self._system.rename(draft, final):
             raise FileExistsError(final.toString())
 
-    def _child(self, name: str):
+    def remove(self) -> None:
+        """Remove the folder with its content. This is for staging folders that the same run created."""
+        self._system.delete(self._path, True)
+
+    def _child(self, name: str) -> JavaObject:
         return self._hadoop_path(self._path, name)

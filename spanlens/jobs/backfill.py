@@ -11,12 +11,13 @@ from spanlens.functions.sql import columns
 from spanlens.operators.joins import lookup
 from spanlens.schemas import CAPTURE
 from spanlens.sinks.store import Store, Upsert
-from spanlens.workspace import materialise
+from spanlens.workspace import materialise, temporary_stages
 
 # None stands for the captures that the register does not list.
 Day = date | None
 
 
+@temporary_stages()
 def backfill_profiles(
     zones: DataFrame,
     texts: DataFrame,
@@ -50,7 +51,7 @@ def backfill_profiles(
         shares = time_shares(*(lookup(table, chosen, CAPTURE, "left_semi") for table in (zones, texts)))
         profiles = lookup(shares, chosen, CAPTURE).select("upload_day", *shares.columns)
         done = store.spark.range(1, numPartitions=1).select(F.explode(_as_array(group)).alias("upload_day"))
-        store.commit({"profiles": Upsert(profiles, ["upload_day"], done), "finished_days": Upsert(done, ["upload_day"])})
+        store.commit({"profiles": Upsert(profiles, done.columns, done), "finished_days": Upsert(done, done.columns)})
     return store
 
 

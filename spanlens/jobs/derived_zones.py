@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 
 from spanlens.analysis import estimates, integrity
 from spanlens.sinks.store import Replace, Store
-from spanlens.workspace import materialise
+from spanlens.workspace import materialise, temporary_stages
 
 
+@temporary_stages()
 def repair_depths(zones: DataFrame, output: str) -> Store:
     """Store all ``zones`` with the depths that their intervals imply, and the list of ``corrections``."""
     corrections = materialise(integrity.depth_corrections(zones))

@@ -18,21 +18,24 @@ from spanlens.sinks import csv_files
 from spanlens.sinks.store import Export, Replace, Store
 from spanlens.sources import csv_sheets
 from spanlens.sources.capture_files import Source, Unpacked, as_files, unpack
-from spanlens.workspace import materialise
+from spanlens.workspace import materialise, temporary_stages
 
 DUMP_ORDER = ("slice_no", "row_no")
 
 
+@temporary_stages()
 def export_profiles(spark: SparkSession, source: Source, output: str) -> Store:
     """Write each file's exclusive-time profile. The table ``rows`` holds the same rows with their types."""
     return _export_summary(spark, source, output, reports.PROFILE)
 
 
+@temporary_stages()
 def export_totals(spark: SparkSession, source: Source, output: str) -> Store:
     """Write each file's total cycles per zone name. The table ``rows`` holds the same rows with their types."""
     return _export_summary(spark, source, output, reports.TOTALS)
 
 
+@temporary_stages()
 def export_timelines(spark: SparkSession, source: Source, output: str) -> Store:
     """Write each file's zones with their names and wall times."""
     unpacked = unpack(as_files(spark, source), load=reports.TIMELINE.needs)
@@ -40,13 +43,15 @@ def export_timelines(spark: SparkSession, source: Source, output: str) -> Store:
     return _publish(unpacked, output, lambda path: reports.TIMELINE.write(rows, path, unpacked.accepted(), "file_id"))
 
 
+@temporary_stages()
 def export_table_lists(spark: SparkSession, source: Source, output: str) -> Store:
     """Write the names of each readable file's tables. The table ``rows`` holds them too."""
     unpacked = unpack(as_files(spark, source))
-    rows, accepted = reports.table_names(unpacked), unpacked.accepted()
-    return _publish(unpacked, output, lambda path: reports.write_table_names(rows, path, accepted, "file_id"), rows=rows)
+    rows, files = reports.table_names(unpacked), unpacked.accepted()
+    return _publish(unpacked, output, lambda path: reports.write_table_names(rows, path, files, "file_id"), rows=rows)
 
 
+@temporary_stages()
 def export_table(spark: SparkSession, source: Source, output: str, table: str) -> Store:
     """Write every row of one table or view of each file, under the columns that it has in that file.
 

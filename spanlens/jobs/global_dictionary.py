@@ -8,9 +8,10 @@ from spanlens.functions.sql import columns
 from spanlens.operators.ordered import rank_table
 from spanlens.schemas import CAPTURE
 from spanlens.sinks.store import Append, Store, Upsert
-from spanlens.workspace import materialise
+from spanlens.workspace import materialise, temporary_stages
 
 
+@temporary_stages()
 def merge_dictionaries(zones: DataFrame, texts: DataFrame, output: str) -> Store:
     """Add captures to a store of three tables. Ids that were given before never change.
 

@@ -16,7 +16,7 @@ from spanlens.operators.joins import lookup, union_all
 from spanlens.schemas import CAPTURE
 from spanlens.sinks.store import Append, Change, Replace, Store, Upsert
 from spanlens.sources.capture_files import CAPTURE_TABLES, Source, Unpacked, as_files, unpack
-from spanlens.workspace import materialise
+from spanlens.workspace import materialise, temporary_stages
 
 # The column that counts the rows of each stored table.
 ROW_COUNTS = {"zones": "n_zones", "expanded_texts": "n_texts", "clock_ticks": "n_ticks", "session_info": "n_sessions"}
@@ -44,10 +44,11 @@ def admit(files: DataFrame, store: Store) -> Arrival:
         ROW_COUNTS[stored]: f"sum(if(table_name = '{table}', n_rows, 0))" for table, stored in CAPTURE_TABLES.items()
     }
     reads = unpacked.reads.groupBy("file_id").agg(*columns(is_usable="count(fault) = 0", **counts))
-    contenders = unpacked.files.selectExpr("file_id", "capture_id", "uploaded_at", "true AS is_new").join(reads, "file_id")
+    arrived = unpacked.files.selectExpr("file_id", "capture_id", "uploaded_at", "true AS is_new")
+    contenders = arrived.join(reads, "file_id")
     if "load_log" in store:
-        holders = store.read("load_log").where("status = 'loaded'").join(unpacked.files, "capture_id", "left_semi")
-        contenders = union_all(contenders, holders.select("*", *columns(is_new="false", is_usable="true")).drop("status"))
+        holders = store.read("load_log").where("status = 'loaded'").join(arrived, "capture_id", "left_semi")
+        contenders = union_all(contenders, holders.drop("status").withColumn("is_usable", F.lit(True)))
 
     newest = columns(current_id="max(struct(uploaded_at, file_id)).file_id")
     winners = contenders.where("is_usable").groupBy("capture_id").agg(*newest)
@@ -66,11 +67,6 @@ def admit(files: DataFrame, store: Store) -> Arrival:
     return Arrival(unpacked, log.where("status = 'loaded'").select("capture_id", "file_id"), changes)
 
 
-def unseen(files: DataFrame, store: Store) -> DataFrame:
-    """The files that the store's load log does not list yet."""
-    return files.join(store.read("load_log"), "file_id", "left_anti") if "load_log" in store else files
-
-
 def seed(spark: SparkSession, tables: Mapping[str, DataFrame], output: str) -> Store:
     """Start a store from capture tables that were loaded by other means. A store that has begun is left alone."""
     store = Store(spark, output)
@@ -79,6 +75,7 @@ def seed(spark: SparkSession, tables: Mapping[str, DataFrame], output: str) -> S
     return store
 
 
+@temporary_stages()
 def ingest(spark: SparkSession, source: Source, output: str) -> Store:
     """Load the files that the store has not seen. A current file replaces all rows of its capture, or adds it.
 
@@ -86,7 +83,7 @@ def ingest(spark: SparkSession, source: Source, output: str) -> Store:
     and a run that finds nothing new changes nothing.
     """
     store = Store(spark, output)
-    files = unseen(as_files(spark, source), store)
+    files = store.unrecorded(as_files(spark, source), "load_log", "file_id")
     if "load_log" in store and files.isEmpty():
         return store
     arrival = admit(files, store)
@@ -109,11 +106,13 @@ def merge_summary(before: Store, after: Store) -> DataFrame:
         for table, count in ROW_COUNTS.items()
     ]
     earlier = union_all(*[before.read(table).selectExpr("capture_id", "true AS had_rows") for table in ROW_COUNTS])
-    arrived = unseen(load_log(after).where("status = 'loaded'"), before).select("capture_id", "file_id")
+    current = load_log(after).where("status = 'loaded'").select("capture_id", "file_id")
+    arrived = before.unrecorded(current, "load_log", "file_id")
     action = "CASE WHEN max(file_id) IS NULL THEN 'kept' WHEN max(had_rows) THEN 'replaced' ELSE 'inserted' END"
-    summary = union_all(*counts, earlier, arrived).groupBy("capture_id").agg(
-        *columns(file_id="max(file_id)", action=action),
-        *columns(**{count: f"coalesce(sum({count}), 0)" for count in ROW_COUNTS.values()}),
-        *sums("total_tsc"),
+    totals = columns(**{count: f"coalesce(sum({count}), 0)" for count in ROW_COUNTS.values()})
+    return (
+        union_all(*counts, earlier, arrived)
+        .groupBy("capture_id")
+        .agg(*columns(file_id="max(file_id)", action=action), *totals, *sums("total_tsc"))
+        .where(F.greatest(*ROW_COUNTS.values()) > 0)
     )
-    return summary.where(F.greatest(*ROW_COUNTS.values()) > 0)

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spanlens.cluster import in_parallel
 from spanlens.functions.sql import columns
 from spanlens.jobs import reports
 from spanlens.jobs.exports import DUMP_ORDER
@@ -12,7 +13,7 @@ from spanlens.operators.joins import lookup, union_all
 from spanlens.sinks.csv_files import write_ragged_reports
 from spanlens.sinks.store import Append, Store
 from spanlens.sources.capture_files import Source, Unpacked, as_files, unpack
-from spanlens.workspace import in_parallel, materialise
+from spanlens.workspace import materialise, temporary_stages
 
 # The first switch that is set decides what a request asks for.
 _MODE = """
@@ -26,6 +27,7 @@ _STATUS = """
 """
 
 
+@temporary_stages()
 def answer_requests(requests: DataFrame, source: Source, output: str) -> Store:
     """Write the CSV report of every request that can be met, and log all requests in the table ``outcomes``.
 
@@ -35,10 +37,9 @@ def answer_requests(requests: DataFrame, source: Source, output: str) -> Store:
     """
     spark = requests.sparkSession
     store = Store(spark, output)
-    if "outcomes" in store:
-        requests = requests.join(store.read("outcomes"), "request_id", "left_anti")
-        if requests.isEmpty():
-            return store
+    requests = store.unrecorded(requests, "outcomes", "request_id")
+    if "outcomes" in store and requests.isEmpty():
+        return store
 
     asked = requests.select("request_id", "file_id", "table_name", *columns(mode=_MODE))
     needs = asked.select("request_id", "file_id", F.inline(_needs()))

@@ -11,9 +11,9 @@ from spanlens.jobs import reports
 from spanlens.operators.ordered import measure_skew
 from spanlens.schemas import CAPTURE
 from spanlens.sinks.csv_files import read_back, write_ragged_reports
-from spanlens.sinks.store import Append, Export, Store
+from spanlens.sinks.store import Append, Export, Replace, Store
 from spanlens.sources.csv_sheets import Source, as_sheets, records, with_header
-from spanlens.workspace import materialise
+from spanlens.workspace import materialise, temporary_stages
 
 # How the cells of a timeline record after the name are typed.
 _TIMELINE_TYPES = {"thread_id": as_long, "start_s": as_finite_double, "duration_ms": as_finite_double, "depth": as_long}
@@ -22,15 +22,17 @@ _TIMELINE_TYPES = {"thread_id": as_long, "start_s": as_finite_double, "duration_
 def sort_sheets(spark: SparkSession, source: Source, output: str, heading: str, descending: bool = False) -> DataFrame:
     """Write each sheet in natural order of its first column with this ``heading``; sheets without one are skipped.
 
-    The sorted sheets keep their header and all cells, and are the export ``sheets`` of the ``Store`` at ``output``.
-    Returns each record's ``row_no`` before and ``position`` after, with the ``cell`` that it was sorted by.
+    The sorted sheets keep their header and all cells, and are the export ``sheets`` of the ``Store`` at ``output``,
+    whose table ``files`` has their paths. Returns each record's ``row_no`` before and ``position`` after, with the
+    ``cell`` that it was sorted by.
     """
     sortable = with_header(as_sheets(spark, source)).where(F.array_contains("header", heading))
     cell = F.coalesce(F.try_element_at("cells", F.array_position("header", heading).cast("int")), F.lit(""))
     rows = materialise(records(sortable).select("csv_id", "row_no", cell.alias("cell"), "cells"))
     placed = sort_each_sheet(rows, measure_skew(rows, ["csv_id"]), "cell", descending, ["row_no"])
     lines = placed.select("csv_id", "position", "cells").union(sortable.selectExpr("csv_id", "0", "header"))
-    Store(spark, output).commit({"sheets": Export(lambda path: write_ragged_reports(lines, path, "csv_id", ["position"]))})
+    sorted_sheets = Export(lambda path: write_ragged_reports(lines, path, "csv_id", ["position"]))
+    Store(spark, output).commit({"sheets": sorted_sheets, "files": Replace(sortable.select("csv_id", "file_path"))})
     return placed.drop("cells")
 
 
@@ -50,6 +52,7 @@ def sort_profiles(zones: DataFrame, texts: DataFrame, output: str, column: str,
     return sort_each_sheet(lines, measure_skew(rows, CAPTURE), column, descending, ["name"])
 
 
+@temporary_stages()
 def import_timelines(spark: SparkSession, source: Source, output: str) -> Store:
     """Load the sheets that have a timeline's header into a ``Store``. Sheets that it has seen are skipped.
 
@@ -57,11 +60,9 @@ def import_timelines(spark: SparkSession, source: Source, output: str) -> Store:
     sheet. A record needs five cells, of which thread and depth are 64-bit integers and the times finite decimals.
     """
     store = Store(spark, output)
-    sheets = as_sheets(spark, source)
-    if "files" in store:
-        sheets = sheets.join(store.read("files"), "csv_id", "left_anti")
-        if sheets.isEmpty():
-            return store
+    sheets = store.unrecorded(as_sheets(spark, source), "files", "csv_id")
+    if "files" in store and sheets.isEmpty():
+        return store
 
     is_timeline = F.col("header") == F.lit(list(reports.TIMELINE_HEADINGS.values()))
     status = F.when(F.isnull("header"), "empty").when(is_timeline, "loaded").otherwise("other_header")

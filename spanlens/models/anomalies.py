@@ -40,9 +40,9 @@ def rank_anomalies(
     memberships = _peer_groups(weights.select("capture_id").distinct(), captures)
     eligible = memberships.where(f"n_peers >= {min_peers:d} OR peers = 'fleet'")
     compared = materialise(top_per_group(eligible, CAPTURE, ["breadth"], 1).drop("position", "breadth"))
-    norms = materialise(_norms(levels, lookup(memberships, compared.select("group").distinct(), ["group"])))
+    norms = materialise(_norms(levels, lookup(memberships, compared.select("group_id").distinct(), ["group_id"])))
 
-    expected = lookup(compared.select("capture_id", "group"), norms, ["group"])
+    expected = lookup(compared.select("capture_id", "group_id"), norms, ["group_id"])
     deviations = materialise(
         levels.join(expected, ["capture_id", "template"], "full")
         .fillna(0, ["level", "usual", "spread"])
@@ -74,23 +74,23 @@ def _peer_groups(profiled: DataFrame, captures: DataFrame) -> DataFrame:
             1, 'scene', scene IS NOT NULL, xxhash64(1, scene),
             2, 'platform', platform IS NOT NULL, xxhash64(2, platform),
             3, 'fleet', true, xxhash64(3)
-        ) AS (breadth, peers, applies, group)
+        ) AS (breadth, peers, applies, group_id)
     """
     listed = with_capture_columns(profiled, captures, "platform", "scene")
     members = materialise(listed.selectExpr("*", groups).where("applies").drop("applies"))
-    return lookup(members, members.groupBy("group").agg(*columns(n_peers="count(*)")), ["group"])
+    return lookup(members, members.groupBy("group_id").agg(*columns(n_peers="count(*)")), ["group_id"])
 
 
 def _norms(levels: DataFrame, memberships: DataFrame) -> DataFrame:
     """The ``usual`` level and ``spread`` of the templates that most of a group has. For all others both are 0."""
-    keys = ["group", "template"]
-    seen = lookup(levels, memberships.select("capture_id", "group", "n_peers"), CAPTURE)
+    keys = ["group_id", "template"]
+    seen = lookup(levels, memberships.select("capture_id", "group_id", "n_peers"), CAPTURE)
     common = seen.groupBy(*keys, "n_peers").count().where("2 * count > n_peers").select(*keys)
     observed = (
-        lookup(memberships.select("capture_id", "group"), common, ["group"])
+        lookup(memberships.select("capture_id", "group_id"), common, ["group_id"])
         .join(levels, ["capture_id", "template"], "left")
         .fillna(0, ["level"])
     )
-    skew = measure_skew(memberships, ["group"])
+    skew = measure_skew(memberships, ["group_id"])
     centred = with_median(observed, keys, "level", skew, "usual").withColumn("distance", F.expr("abs(level - usual)"))
     return percentiles(centred, [*keys, "usual"], "distance", skew, spread=50).select(*keys, "usual", "spread")

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from spanlens.analysis.dictionary import named
 from spanlens.analysis.profile import totals_by_id
+from spanlens.cluster import in_parallel
 from spanlens.functions.names import template
 from spanlens.functions.sql import columns, sums
 from spanlens.operators.joins import lookup, union_all
 from spanlens.schemas import CAPTURE
-from spanlens.workspace import in_parallel
 
 # Vectors have a bounded length: the commonest templates get an axis each, and any others share a few more.
 OWN_AXES = 448

@@ -34,7 +34,8 @@ def predict_frame_lengths(zones: DataFrame, texts: DataFrame, ticks: DataFrame)
     per_capture = axes.vectors(counts, CAPTURE).join(frames.groupBy("capture_id").count(), "capture_id")
     averages = per_capture.select("capture_id", *columns(average="transform(vector, total -> total / count)"))
     described = lookup(frames.join(axes.vectors(counts, FRAME), list(FRAME), "left"), averages, CAPTURE, "left")
-    surplus = F.zip_with(*(F.coalesce(side, axes.zeros()) for side in ("vector", "average")), lambda own, usual: own - usual)
+    own, usual = (F.coalesce(side, axes.zeros()) for side in ("vector", "average"))
+    surplus = F.zip_with(own, usual, lambda count, average: count - average)
     examples = materialise(
         with_fold(described).select(
             *FRAME, "fold", *columns(relative_length="frame_tsc / median_tsc"), surplus.alias("surplus")

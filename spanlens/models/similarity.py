@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanlens.cluster import shuffle_width
 from spanlens.functions.cycles import RUNS_FORWARD
 from spanlens.functions.sql import columns
 from spanlens.models.features import Axes, normalised, template_weights
@@ -12,7 +13,7 @@ from spanlens.operators.joins import lookup
 from spanlens.operators.neighbours import CELL_SIZE, nearest_neighbours
 from spanlens.operators.ordered import top_per_group
 from spanlens.schemas import CAPTURE
-from spanlens.workspace import materialise, shuffle_width
+from spanlens.workspace import materialise
 
 CLUSTERING_ATTEMPTS = 10
 
@@ -48,18 +49,16 @@ def capture_clusters(zones: DataFrame, texts: DataFrame, n_clusters: int = 5, se
     # Centres and distances are taken over the exact templates, even if rare ones shared an axis above.
     placed = lookup(shares, members, CAPTURE)
     totals = placed.groupBy("cluster", "template").agg(*columns(total="sum(weight)"))
-    centres = lookup(totals, members.groupBy("cluster").count(), ["cluster"]).selectExpr(
-        "cluster", "template", "total / count AS centre"
-    )
-    centres = materialise(centres)
+    counted = lookup(totals, members.groupBy("cluster").count(), ["cluster"])
+    centres = materialise(counted.selectExpr("cluster", "template", "total / count AS centre"))
     lengths = centres.groupBy("cluster").agg(*columns(centre_squared="sum(centre * centre)"))
-    offsets = (
+    excesses = (
         lookup(placed, centres, ["cluster", "template"])
         .groupBy("capture_id", "cluster")
-        .agg(*columns(offset="sum(weight * (weight - 2 * centre))"))
+        .agg(*columns(excess="sum(weight * (weight - 2 * centre))"))
     )
-    distance = columns(distance="sqrt(greatest(centre_squared + offset, 0))")
-    return lookup(offsets, lengths, ["cluster"]).select("capture_id", "cluster", *distance)
+    distance = columns(distance="sqrt(greatest(centre_squared + excess, 0))")
+    return lookup(excesses, lengths, ["cluster"]).select("capture_id", "cluster", *distance)
 
 
 def _k_means(vectors: DataFrame, n_clusters: int, seed: int) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanlens.workspace import shuffle_width
+from spanlens.cluster import shuffle_width
 
 COPIES_PER_CHUNK = 10_000
 

@@ -19,8 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanlens.cluster import shuffle_width
 from spanlens.operators.joins import shared
-from spanlens.workspace import shuffle_width
 
 # The cells of a grid are 2 ** bits wide. Anything longer goes into a last grid of 63 bits.
 GRID_BITS = range(4, 61, 8)

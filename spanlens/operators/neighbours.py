@@ -12,10 +12,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanlens.cluster import shuffle_width
 from spanlens.functions.sql import columns
 from spanlens.operators.joins import lookup, union_all
 from spanlens.operators.ordered import top_per_group
-from spanlens.workspace import materialise, shuffle_width
+from spanlens.workspace import materialise
 
 CELL_SIZE = 768
 MOST_PIVOTS = 256
@@ -31,7 +32,11 @@ def nearest_neighbours(points: DataFrame, k: int, seed: int = 0, cell_size: int
     keyed = points.withColumn("shape", F.xxhash64("vector"))
     searched = materialise(top_per_group(keyed, ["shape"], ["id"], k + 1))
     found = _search_cells(_carve(searched.select("id", "vector"), seed, cell_size), k)
-    merged = found.groupBy("id", "neighbour_id").agg(*columns(similarity="max(similarity)"))
+    # A point that only met small cells still gets k neighbours: a few fixed ones stand by, ranked below all others.
+    stand_ins = F.lit([row.id for row in searched.select("id").orderBy("id").limit(k + 1).collect()])
+    spare = searched.select("id", F.explode(stand_ins.cast("array<bigint>")).alias("neighbour_id"), F.lit(-np.inf))
+    offered = found.union(spare).where("id != neighbour_id")
+    merged = offered.groupBy("id", "neighbour_id").agg(*columns(similarity="max(similarity)"))
     best = materialise(top_per_group(merged, ["id"], [F.desc("similarity"), "neighbour_id"], k))
     answers = best.join(searched.where("position = 1").select("id", "shape"), "id").select("shape", "neighbour_id")
     borrowed = lookup(keyed.join(searched, "id", "left_anti"), answers, ["shape"])

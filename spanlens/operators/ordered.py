@@ -12,9 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spanlens.cluster import shuffle_width
 from spanlens.functions.sql import columns
 from spanlens.operators.joins import lookup
-from spanlens.workspace import materialise, shuffle_width
+from spanlens.workspace import materialise
 
 # Session setting: a group with no more rows than this is never worth slicing.
 HOT_GROUP_ROWS = "spark.spanlens.hotGroupRows"
@@ -42,6 +43,10 @@ class Skew:
         is_hot = f"xxhash64({', '.join(self.keys)}) IN ({', '.join(f'{group}L' for group in self.hot)})"
         return rows.where(f"NOT {is_hot}"), rows.where(is_hot)
 
+    def computed_once(self, rows: DataFrame) -> DataFrame:
+        """Splitting reads ``rows`` twice, so write costly ones down first if there is anything to split off."""
+        return materialise(rows) if self.hot else rows
+
 
 def measure_skew(rows: DataFrame, keys: Sequence[str]) -> Skew:
     """Count the groups of ``rows`` now and note those larger than an even share of a shuffle.
@@ -211,7 +216,9 @@ def _rank_in_slices(
 ) -> DataFrame:
     """``_in_slices`` for places and group sizes alone. Rows can be counted as they are sorted, without a window."""
     ranged = _cut_by_range(rows, [*keys, *order]).sortWithinPartitions(*keys, *order)
-    numbered = materialise(ranged.select("*", *columns(_slice="spark_partition_id()", _row="monotonically_increasing_id()")))
+    places = columns(_slice="spark_partition_id()", _row="monotonically_increasing_id()")
+    numbered = materialise(ranged.select("*", *places))
+    # A group has at most one row per slice in this window.
     slices = Window.partitionBy(*keys).orderBy("_slice")
     through, overall = (slices.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
     offsets = (

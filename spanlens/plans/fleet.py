@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spanlens.analysis import clock, comparison, durations, estimates
+from spanlens.analysis import clock, comparison, crashes, durations, estimates
 from spanlens.jobs.derived_zones import write_sample
 from spanlens.sources.tables import Tables
 from spanlens.workspace import new_folder
@@ -58,6 +58,18 @@ def duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return durations.outliers(tables.zones, tables.texts)
 
 
+def duration_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much slower each name gets from the beginning of a capture to its end."""
+    tables = Tables(spark, data_dir)
+    return durations.trends(tables.zones, tables.texts)
+
+
+def crash_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zones that threads were inside when captures broke off, per platform."""
+    tables = Tables(spark, data_dir)
+    return crashes.crash_sites(tables.zones, tables.texts, tables.captures)
+
+
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail durations per platform and name."""
     tables = Tables(spark, data_dir)

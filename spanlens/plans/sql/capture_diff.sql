@@ -1,7 +1,8 @@
 WITH shares AS (
     SELECT capture_id, name, excl FROM profiles WHERE name IS NOT NULL AND excl IS NOT NULL
 ), runs AS (
-    SELECT capture_id, lag(capture_id) OVER (PARTITION BY platform, scene ORDER BY started_at, capture_id) AS previous_id
+    SELECT capture_id,
+           lag(capture_id) OVER (PARTITION BY platform, scene ORDER BY started_at, capture_id) AS previous_id
     FROM captures
     WHERE platform IS NOT NULL AND scene IS NOT NULL AND started_at IS NOT NULL
       AND capture_id IN (SELECT capture_id FROM shares)

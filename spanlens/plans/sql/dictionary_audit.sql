@@ -9,7 +9,8 @@ WITH ids AS (
     GROUP BY ALL
 ), doubled AS (
     SELECT capture_id, count(*) AS n_doubled
-    FROM (SELECT capture_id FROM expanded_texts WHERE content IS NOT NULL GROUP BY capture_id, content HAVING count(*) > 1)
+    FROM (SELECT capture_id FROM expanded_texts WHERE content IS NOT NULL GROUP BY capture_id,
+                 content HAVING count(*) > 1)
     GROUP BY ALL
 ), dangling AS (
     SELECT z.capture_id, count(*) - count(n.id) AS n_name, count(*) - count(f.id) AS n_file,

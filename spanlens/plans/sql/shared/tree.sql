@@ -1,7 +1,8 @@
 -- Every node of the call trees with its one parent, its name and its self time.
 WITH nodes AS (
     SELECT *, end_tsc - start_tsc AS tsc,
-           row_number() OVER (ORDER BY capture_id, thread_id, depth, start_tsc DESC, end_tsc, fullname_id NULLS LAST) AS node
+           row_number() OVER (ORDER BY capture_id, thread_id, depth, start_tsc DESC, end_tsc,
+           fullname_id NULLS LAST) AS node
     FROM (SELECT DISTINCT capture_id, thread_id, depth, start_tsc, end_tsc, fullname_id FROM zones
           WHERE thread_id IS NOT NULL AND depth IS NOT NULL AND start_tsc <= end_tsc)
 ), parents AS (

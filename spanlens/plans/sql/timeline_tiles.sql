@@ -4,7 +4,9 @@ WITH drawn AS (
     WINDOW w AS (PARTITION BY capture_id)
 ), per_name AS (
     SELECT capture_id, thread_id, depth, tile_no::INTEGER AS tile_no, name, count(*) AS n, sum(overlap) AS total
-    FROM (SELECT *, least(end_tsc, origin + (tile_no + 1) * width) - greatest(start_tsc, origin + tile_no * width) AS overlap
+    FROM (SELECT *,
+                 least(end_tsc, origin + (tile_no + 1) * width)
+                     - greatest(start_tsc, origin + tile_no * width) AS overlap
           FROM (SELECT *, unnest(range(32)) AS tile_no FROM drawn))
     WHERE overlap > 0 GROUP BY ALL
 )

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spanlens.cluster import shuffle_width
 from spanlens.functions.csv_text import join_cells
 from spanlens.functions.sql import columns
 from spanlens.operators.ordered import Order
 from spanlens.sources.csv_sheets import read_csv
-from spanlens.workspace import shuffle_width
 
 # Lines end in LF, because with any other ending Spark also rewrites the line breaks inside cells.
 _LINE_END = "\n"

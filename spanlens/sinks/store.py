@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
+from spanlens.cluster import in_parallel
 from spanlens.filesystem import Folder
-from spanlens.workspace import in_parallel
+from spanlens.workspace import materialise
 
 _COMMIT = "_commit"
 
@@ -99,6 +100,15 @@ class Store:
             rows = rows.alias("old").join(retired.alias("new"), F.expr(" AND ".join(later)), "left_anti")
         return rows.drop(_COMMIT)
 
+    def unrecorded(self, rows: DataFrame, table: str, key: str) -> DataFrame:
+        """The ``rows`` whose ``key`` is not in a table yet.
+
+        The keys are compared on their own first. The new ones are usually few, so bulky rows need not be shuffled.
+        """
+        if table not in self:
+            return rows
+        return rows.join(materialise(rows.select(key).join(self.read(table), key, "left_anti")), key, "left_semi")
+
     def commit(self, changes: Mapping[str, Change], batch_id: int | None = None) -> None:
         """Write the changes to several tables side by side, then make them all visible at once."""
         entries = in_parallel(self.spark, [partial(self._write, table, change) for table, change in changes.items()])

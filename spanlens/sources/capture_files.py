@@ -15,15 +15,25 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructType,
+    TimestampNTZType,
+)
 
 from spanlens import schemas
+from spanlens.cluster import shuffle_width
 from spanlens.filesystem import Folder
 from spanlens.functions.sql import columns, sums
 from spanlens.operators.joins import lookup
 from spanlens.sources import sqlite_reader
-from spanlens.sources.folders import LARGEST_VALUE_BYTES, read_files
-from spanlens.workspace import new_folder, shuffle_width
+from spanlens.sources.folders import ANY_SIZE, read_files
+from spanlens.workspace import stage
 
 cloudpickle.register_pickle_by_value(sqlite_reader)
 
@@ -40,6 +50,17 @@ LAYOUTS = {inside: StructType(schemas.BY_NAME[loaded].fields[1:]) for inside, lo
 
 SLICE_BYTES = 128 << 20
 
+# SQLite's own limit on the columns of a table.
+MOST_COLUMNS = 2_000
+
+# The type of a discovered column, by the types that its cells are stored with. Any other mixture is read as text.
+_DISCOVERED_TYPES = {
+    ("integer",): LongType(),
+    ("real",): DoubleType(),
+    ("integer", "real"): DoubleType(),
+    ("blob",): BinaryType(),
+}
+
 _CELL_COUNTS = [f"n_{label}" for label in sqlite_reader.STORAGE_CLASSES.values()]
 _ORIGIN = schemas.table(file_id=LongType(), capture_id=LongType(), slice_no=IntegerType())
 
@@ -56,6 +77,7 @@ _FIXED_PARTS = {
     "dumps": schemas.table(table_name=StringType(), row_no=LongType(), cells=ArrayType(StringType())),
     "columns": schemas.table(
         table_name=StringType(),
+        column_no=IntegerType(),
         column_name=StringType(),
         declared_type=StringType(),
         **dict.fromkeys(_CELL_COUNTS, LongType()),
@@ -67,15 +89,16 @@ TableNames = Sequence[str] | Column
 
 
 def from_folder(spark: SparkSession, folder: str, pattern: str = "*", slice_bytes: int = SLICE_BYTES) -> DataFrame:
-    """The files beneath a folder, each as a capture of its own whose ids are a hash of its relative path.
+    """The files beneath a folder. Each path is a capture, and gets a new ``file_id`` whenever its file changes.
 
     On a mounted file system, a file of over ``slice_bytes`` is read in place, in slices, by several tasks. On other
     file systems SQLite cannot seek, so each file is fetched whole and may not exceed 2 GB.
     """
-    in_place_above = slice_bytes if Folder(spark, folder).is_mounted() else LARGEST_VALUE_BYTES
+    in_place_above = slice_bytes if Folder(spark, folder).is_mounted() else ANY_SIZE
     n_slices = f"int(if(content IS NULL, ceil(size / {slice_bytes:d}), 1))"
     files = read_files(spark, folder, pattern, in_place_above)
-    return files.select("*", *columns(capture_id="file_id", uploaded_at="modified_at", n_slices=n_slices))
+    identity = columns(file_id="xxhash64(file_path, modified_at, size)", capture_id="xxhash64(file_path)")
+    return files.select(*identity, "*", *columns(uploaded_at="modified_at", n_slices=n_slices))
 
 
 def from_paths(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -170,37 +193,58 @@ def unpack(
     files: DataFrame,
     load: TableNames = (),
     dump: TableNames = (),
-    inventory: bool = False,
+    inventory: TableNames | None = (),
     layouts: Mapping[str, StructType] = LAYOUTS,
+    strict: bool = True,
 ) -> Unpacked:
-    """Open every file once: read its catalog, ``load`` tables as typed rows and ``dump`` tables as text.
+    """Open every file once: read its catalog, ``load`` tables as typed rows, ``dump`` and ``inventory`` others.
 
-    The names of the tables are either the same for all files or an array column of ``files``.
+    The names of the tables are either the same for all files or an array column of ``files``. An ``inventory`` of
+    None covers every table. Unless ``strict``, a loaded table need not be intact to the letter of its layout.
     """
-    folder = new_folder(files.sparkSession, "unpacked")
-    _read(files, load, dump, inventory, layouts).write.partitionBy("part").parquet(folder)
+    folder = stage(_read(files, load, dump, inventory, layouts, strict), partition_by="part")
     return Unpacked(files.sparkSession, folder, layouts)
 
 
 def validate(files: DataFrame) -> DataFrame:
     """Each file's ``status``: missing, unreadable or ok. Only the catalog is judged; zero bytes are an empty one."""
-    verdicts = _read(files, (), (), False, {}).where("part = 'files'")
+    verdicts = _read(files, (), (), (), layouts={}, strict=True).where("part = 'files'")
     return verdicts.selectExpr("file_id", "file_path", "status", "fault AS error")
 
 
 def scan_table(files: DataFrame, table: str, layout: StructType | None = None) -> tuple[DataFrame, DataFrame]:
-    """One table across all files as typed rows, and the files that were skipped with the reason for each.
+    """One table or view across all files as typed rows, and the files that were skipped with the reason for each.
 
-    ``layout`` lists the columns to read, as int, bigint, double, string or binary; by default those of a capture
-    table.
+    ``layout`` lists the columns to read, as int, bigint, double, string or binary, and only intact tables count. For
+    the four capture tables it is known. For any other it may be left out: the result then has every column that
+    occurs in some file, with a type that holds all its cells.
     """
-    unpacked = unpack(files, load=[table], layouts={table: layout or LAYOUTS[table]})
+    layout = layout or LAYOUTS.get(table.lower())
+    layouts = {table: layout or discover_layout(files, table)}
+    unpacked = unpack(files, load=[table], layouts=layouts, strict=layout is not None)
     return unpacked.rows(table), unpacked.rejected()
 
 
+def discover_layout(files: DataFrame, table: str) -> StructType:
+    """The columns that a table or view has in any of the files, typed by what their cells are stored as."""
+    stored = {label: f"max(n_{label} > 0)" for label in ("integer", "real", "text", "blob")}
+    found = (
+        unpack(files, inventory=[table])
+        .columns()
+        .groupBy(F.lower("column_name"))
+        .agg(*columns(column_no="min(column_no)", name="min(column_name)", **stored))
+        .orderBy("column_no", "name")
+        .take(MOST_COLUMNS + 1)
+    )
+    if not 0 < len(found) <= MOST_COLUMNS:
+        raise ValueError(f"table {table!r} is in no file, or has over {MOST_COLUMNS} different columns across them")
+    kinds = {row.name: tuple(label for label in stored if row[label]) for row in found}
+    return schemas.table(**{name: _DISCOVERED_TYPES.get(kind, StringType()) for name, kind in kinds.items()})
+
+
 def schema_inventory(files: DataFrame) -> DataFrame:
     """The tables, columns and declared types that occur, with their files and their cells by stored type."""
-    per_column = unpack(files, inventory=True).columns().groupBy("table_name", "column_name", "declared_type")
+    per_column = unpack(files, inventory=None).columns().groupBy("table_name", "column_name", "declared_type")
     return per_column.agg(*columns(n_files="count_if(slice_no = 0)"), *sums(*_CELL_COUNTS))
 
 
@@ -215,14 +259,20 @@ def _parts(layouts: Mapping[str, StructType]) -> dict[str, StructType]:
 
 
 def _read(
-    files: DataFrame, load: TableNames, dump: TableNames, inventory: bool, layouts: Mapping[str, StructType]
+    files: DataFrame,
+    load: TableNames,
+    dump: TableNames,
+    inventory: TableNames | None,
+    layouts: Mapping[str, StructType],
+    strict: bool,
 ) -> DataFrame:
     """Run the reader. Its output has the columns of all parts, and ``part`` says which ones a row fills."""
 
-    def names(tables: TableNames) -> Column:
-        return (tables if isinstance(tables, Column) else F.lit(list(tables))).cast("array<string>")
+    def names(tables: TableNames | None) -> Column:
+        return F.lit(list(tables) if isinstance(tables, Sequence) else tables).cast("array<string>")
 
-    work = _slices(files.withColumns({"load": names(load), "dump": names(dump), "inventory": F.lit(inventory)}))
+    orders = {"load": names(load), "dump": names(dump), "inventory": names(inventory), "strict": F.lit(strict)}
+    work = _slices(files.withColumns(orders))
     fields = {column.name: column.dataType for schema in (_ORIGIN, *_parts(layouts).values()) for column in schema}
     output = schemas.table(part=StringType(), **fields)
     reader = partial(

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spanlens.cluster import shuffle_width
 from spanlens.functions.csv_text import first_record, split_cells, split_records
 from spanlens.functions.sql import columns
 from spanlens.sources.folders import read_files
-from spanlens.workspace import shuffle_width
 
 Source = DataFrame | str
 
@@ -21,14 +21,18 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     Without a ``schema`` every column is text. Pass ``multiLine=False`` if no cell holds a line break, so that Spark
     can split single files.
     """
-    dialect = {"header": True, "escape": '"', "multiLine": True}
+    # Left unset, the second escape character is NUL, which the parser would then drop from quoted cells.
+    dialect = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": True}
     return spark.read.options(**dialect | options).csv(str(path), schema=schema).fillna("")
 
 
 def from_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The UTF-8 files beneath a folder as sheets, whose ``csv_id`` is a hash of the relative path."""
-    text = "coalesce(make_valid_utf8(string(content)), raise_error(file_path || ' is over 2 GB; use read_csv'))"
-    return read_files(spark, folder, pattern).select(*columns(csv_id="file_id"), "file_path", *columns(content=text))
+    """The UTF-8 files beneath a folder as sheets, whose ``csv_id`` is a hash of the relative path.
+
+    A sheet may not exceed 2 GB. Read larger tables with ``read_csv``.
+    """
+    sheet = columns(csv_id="xxhash64(file_path)", file_path="file_path", content="make_valid_utf8(string(content))")
+    return read_files(spark, folder, pattern).select(*sheet)
 
 
 def as_sheets(spark: SparkSession, source: Source) -> DataFrame:

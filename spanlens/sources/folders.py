@@ -1,36 +1,46 @@
 """The files beneath a folder as a DataFrame."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlens.filesystem import Folder
 from spanlens.functions.sql import columns
+from spanlens.operators.joins import union_all
 
-# Spark cannot hold a larger file in one value.
-LARGEST_VALUE_BYTES = 2**31 - 1
+ANY_SIZE = 2**63 - 1
 
 
-def read_files(spark: SparkSession, folder: str, pattern: str = "*", load_up_to: int = LARGEST_VALUE_BYTES) -> DataFrame:
+def read_files(spark: SparkSession, folder: str, pattern: str, load_up_to: int = ANY_SIZE) -> DataFrame:
     """One row per file whose name matches the glob ``pattern``, at any depth.
 
-    The columns are ``file_id``, a hash of the relative ``file_path``; ``modified_at``; ``size``; ``content``, null for
-    files of over ``load_up_to`` bytes; and ``location``, the absolute path without scheme or host.
+    The columns are the relative ``file_path``; ``modified_at`` in UTC; ``size``; ``content``, null for files of over
+    ``load_up_to`` bytes; and ``location``, the absolute path without scheme or host. Loading a file of over 2 GB
+    fails the job, because Spark cannot hold it in one value.
     """
     listed = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(str(folder))
-    facts = columns(uri="_metadata.file_path", modified_at="to_timestamp_ntz(modificationTime)", size="length")
+    path = "parse_url(_metadata.file_path, 'PATH')"
+    facts = columns(path=path, micros="unix_micros(modificationTime)", size="length")
     loaded = listed.where(f"length <= {load_up_to:d}").select(*facts, "content")
     left_in_place = listed.where(f"length > {load_up_to:d}").select(*facts)
     # The file source lists empty files but does not scan them.
     empty = (
-        spark.createDataFrame([(uri,) for uri in listed.inputFiles()], "uri string")
-        .selectExpr("parse_url(uri, 'PATH') AS uri")
-        .subtract(listed.selectExpr("parse_url(_metadata.file_path, 'PATH')"))
-        .select("uri", *columns(modified_at="TIMESTAMP_NTZ'1970-01-01'", size="0L", content="X''"))
+        spark.createDataFrame(pa.table({"uri": pa.array(listed.inputFiles(), pa.string())}))
+        .selectExpr("parse_url(uri, 'PATH') AS path")
+        .join(listed.select(*facts), "path", "left_anti")
+        .select("path", *columns(micros="0L", size="0L", content="X''"))
     )
-    files = loaded.unionByName(left_in_place, allowMissingColumns=True).unionByName(empty)
-    root_length = len(Folder(spark, folder).absolute_path().rstrip("/")) + 1
+    relative = f"substr(location, {len(Folder(spark, folder).absolute_path().rstrip('/')) + 2})"
     return (
-        files.withColumn("location", F.expr("url_decode(replace(parse_url(uri, 'PATH'), '+', '%2B'))"))
-        .withColumn("file_path", F.expr(f"coalesce(nullif(substr(location, {root_length + 1}), ''), location)"))
-        .select(*columns(file_id="xxhash64(file_path)"), "file_path", "modified_at", "size", "content", "location")
+        union_all(loaded, left_in_place, empty)
+        .withColumn("location", F.expr("url_decode(replace(path, '+', '%2B'))"))
+        .select(
+            *columns(
+                file_path=f"coalesce(nullif({relative}, ''), substring_index(location, '/', -1))",
+                modified_at="TIMESTAMP_NTZ'1970-01-01' + INTERVAL 1 MICROSECOND * micros",
+            ),
+            "size",
+            "content",
+            "location",
+        )
     )

@@ -25,6 +25,8 @@ STORAGE_CLASSES = {type(None): "null", int: "integer", float: "real", str: "text
 _JOURNAL_MODE = slice(18, 20)
 _WRITE_AHEAD_LOG, _ROLLBACK = b"\x02\x02", b"\x01\x01"
 
+_CATALOG = "SELECT name, type FROM sqlite_master WHERE typeof(name) = 'text'"
+
 # Some rows of one part of the output, by column. All chunks of a part have the same columns.
 Chunk = tuple[str, Mapping[str, Sequence[Any]]]
 
@@ -90,9 +92,10 @@ def _read_file(file: dict, layouts: Mapping[str, pa.Schema]) -> Iterator[Chunk]:
         return
     with closing(database):
         yield from verdict("ok", tables=database.tables)
-        reads = [("load", name, database.load(name, layouts[name], part_of(name, layouts))) for name in file["load"]]
+        inventoried = database.tables if file["inventory"] is None else file["inventory"]
+        reads = [("load", name, database.load(name, layouts, file["strict"])) for name in file["load"]]
         reads += [("dump", name, database.dump(name)) for name in file["dump"]]
-        reads += [("inventory", name, database.inventory(name)) for name in database.tables if file["inventory"]]
+        reads += [("inventory", name, database.inventory(name)) for name in inventoried]
         for purpose, name, chunks in reads:
             fault = None
             try:
@@ -148,7 +151,7 @@ class _Database:
         self._connection.text_factory = lambda raw: raw.decode(errors="replace")
         try:
             self._connection.execute("PRAGMA trusted_schema = OFF")
-            catalog = self._connection.execute("SELECT name, type FROM sqlite_master").fetchall()
+            catalog = self._connection.execute(_CATALOG).fetchall()
         except Exception:
             self.close()
             raise
@@ -159,16 +162,21 @@ class _Database:
     def close(self) -> None:
         self._connection.close()
 
-    def load(self, table: str, layout: pa.Schema, part: str) -> Iterator[Chunk]:
-        """The columns of ``layout``, found by name and checked for the type of every cell."""
+    def load(self, table: str, layouts: Mapping[str, pa.Schema], strict: bool) -> Iterator[Chunk]:
+        """The columns of the table's layout, found by name.
+
+        If ``strict``, an absent column or a cell of another type is a fault. Otherwise absent columns are null, and
+        text and real columns take other cells converted.
+        """
+        layout, part = layouts[table], part_of(table, layouts)
         names, batches = self._scan(table)
-        places = {_folded(name): place for place, name in enumerate(names)}
-        if absent := [name for name in layout.names if _folded(name) not in places]:
+        present = list(map(_folded, names))
+        if strict and (absent := [name for name in layout.names if _folded(name) not in present]):
             raise TableFault(f"no column {', '.join(absent)}")
         for rows in batches:
-            stored = list(zip(*rows))
-            checked = [_checked(field, stored[places[_folded(field.name)]]) for field in layout]
-            yield part, dict(zip(slots_of(part, len(layout)), checked))
+            stored, nulls = dict(zip(present, zip(*rows))), (None,) * len(rows)
+            typed = [_typed(field, stored.get(_folded(field.name), nulls), strict) for field in layout]
+            yield part, dict(zip(slots_of(part, len(layout)), typed))
 
     def dump(self, table: str) -> Iterator[Chunk]:
         """Every cell as text, with the column names as row 0."""
@@ -188,9 +196,10 @@ class _Database:
             for count, cells in zip(counts, zip(*rows)):
                 count.update(map(type, cells))
         declared = {row[1]: row[2] for row in self._connection.execute(f"PRAGMA table_xinfo({_quoted(table)})")}
-        for name, count in zip(names, counts):
+        for number, (name, count) in enumerate(zip(names, counts)):
+            column = {"column_no": number, "column_name": name, "declared_type": declared.get(name, "")}
             stored = {f"n_{label}": count[kind] for kind, label in STORAGE_CLASSES.items()}
-            yield _one_row("columns", table_name=table, column_name=name, declared_type=declared[name], **stored)
+            yield _one_row("columns", table_name=table, **column, **stored)
 
     def _scan(self, wanted: str) -> tuple[list[str], Iterator[list[tuple]]]:
         """The column names and batches of rows, in row id order. Only a name from the catalog ever enters SQL."""
@@ -223,8 +232,11 @@ class _Database:
         return f"WHERE _rowid_ BETWEEN {first} AND {after - 1}"
 
 
-def _checked(field: pa.Field, cells: tuple) -> tuple:
+def _typed(field: pa.Field, cells: Sequence, strict: bool) -> Sequence:
     expected = {pa.string(): str, pa.float64(): float, pa.binary(): bytes}.get(field.type, int)
+    if not strict and expected in (str, float):
+        convert = _as_text if expected is str else float
+        return [None if cell is None else convert(cell) for cell in cells]
     if wrong := set(map(type, cells)) - {expected, type(None)}:
         found = ", ".join(sorted(STORAGE_CLASSES[kind] for kind in wrong))
         raise TableFault(f"column {field.name} holds {found} instead of {STORAGE_CLASSES[expected]}")

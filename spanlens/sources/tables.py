@@ -1,15 +1,17 @@
 """The Parquet tables of a data folder, read with their declared schemas."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spanlens import schemas
+from spanlens.sinks.store import Store
 
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder that holds each table as ``<name>.parquet``, either one file or a folder of files."""
+    """A folder that holds each table as ``<name>.parquet``, one file or many, or the ``Store`` of an ingestion."""
 
     spark: SparkSession
     folder: str
@@ -17,7 +19,13 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"
 
+    @cached_property
+    def _store(self) -> Store:
+        return Store(self.spark, self.folder)
+
     def read(self, name: str) -> DataFrame:
+        if name in self._store:
+            return self._store.read(name)
         return self.spark.read.schema(schemas.BY_NAME[name]).parquet(self.path(name))
 
     @property

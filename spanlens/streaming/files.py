@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from spanlens.analysis.profile import totals
-from spanlens.jobs.ingest import admit, unseen
+from spanlens.jobs.ingest import admit
 from spanlens.operators.joins import lookup
 from spanlens.schemas import CAPTURE
 from spanlens.sinks.store import Change, Upsert
@@ -20,7 +20,7 @@ def keep_capture_totals(files: DataFrame, output: str, every: str | None = None)
     """
 
     def step(batch: Batch) -> dict[str, Change]:
-        arrival = admit(unseen(batch.rows, batch.store), batch.store)
+        arrival = admit(batch.store.unrecorded(batch.rows, "load_log", "file_id"), batch.store)
         report = lookup(totals(arrival.rows(ZONES), arrival.rows(TEXTS)), arrival.current, CAPTURE)
         rows = report.select("capture_id", "file_id", "fullname", "time")
         return arrival.changes | {"totals": Upsert(rows, CAPTURE, arrival.current)}

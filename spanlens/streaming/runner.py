@@ -17,10 +17,14 @@ from spanlens.functions.sql import columns
 from spanlens.operators.joins import lookup
 from spanlens.schemas import CAPTURE
 from spanlens.sinks.store import Change, Store, Upsert
+from spanlens.workspace import temporary_stages
 
 # Up to this many captures of a batch are listed in a filter, which lets Parquet skip the row groups of all others.
 MOST_LISTED_CAPTURES = 2_000
 
+# Every batch adds a folder to each table. Rewriting them this often bounds what a batch has to open.
+BATCHES_PER_COMPACTION = 200
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -65,12 +69,15 @@ def start(stream: DataFrame, output: str, step: Step, every: str | None = None)
     Its offsets are kept in ``output`` too, so starting it again resumes it.
     """
 
+    @temporary_stages()
     def apply(rows: DataFrame, batch_id: int) -> None:
         store = Store(rows.sparkSession, output)
         if store.batch_id is not None and batch_id < store.batch_id:
             raise RuntimeError(f"the stream is at batch {batch_id} but {output} already holds batch {store.batch_id}")
         if batch_id != store.batch_id:
             store.commit(step(Batch(rows, store)), batch_id)
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            store.compact()
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{str(output).rstrip('/')}/_stream")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

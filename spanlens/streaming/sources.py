@@ -5,7 +5,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from spanlens.workspace import new_folder, shuffle_width
+from spanlens.cluster import shuffle_width
+from spanlens.workspace import new_folder
 
 FEWEST_ROWS_TO_SHARE_OUT = 50_000
 

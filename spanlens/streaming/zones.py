@@ -84,7 +84,9 @@ def keep_window_load(
     return start(zones, output, step, every)
 
 
-def keep_bursts(zones: DataFrame, output: str, max_gap_tsc: int = 1_000_000, every: str | None = None) -> StreamingQuery:
+def keep_bursts(
+    zones: DataFrame, output: str, max_gap_tsc: int = 1_000_000, every: str | None = None
+) -> StreamingQuery:
     """Keep ``bursts``: each thread's stretches of work without a pause of over ``max_gap_tsc`` cycles.
 
     Stored bursts near a batch are merged with its zones as if they were zones themselves, and the result replaces

@@ -2,16 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from spanlens.filesystem import Folder
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-Result = TypeVar("Result")
+# The staging folders made inside the innermost ``temporary_stages`` block.
+_stages: ContextVar[list[Folder] | None] = ContextVar("stages", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,25 +34,34 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/spanlens-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+def stage(rows: DataFrame, partition_by: str | None = None) -> str:
+    """Write an intermediate result to a new folder as Parquet, and return the folder."""
+    folder = new_folder(rows.sparkSession, "stage")
+    rows.write.parquet(folder, mode="errorifexists", partitionBy=partition_by)
+    if (made := _stages.get()) is not None:
+        made.append(Folder(rows.sparkSession, folder))
+    return folder
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
     This cuts the lineage, and the written table gives later joins a measured size instead of an estimate.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "stage")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(stage(rows))
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks over which the session can spread a shuffle."""
-    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return max(int(partitions or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Remove the folders that ``stage`` creates inside this block, and no others, when it ends.
 
-
-def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
-    """Run independent Spark actions side by side, in the caller's job group, and return their results in order."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [action.result() for action in running]
+    Wrap work whose results are written before the block ends; DataFrames made in it cannot be used afterwards.
+    """
+    made: list[Folder] = []
+    token = _stages.set(made)
+    try:
+        yield
+    finally:
+        _stages.reset(token)
+        for folder in made:
+            folder.remove()

@@ -11,14 +11,18 @@ import pyarrow.parquet as pq
 from spanlens import schemas
 from tests.builders import altered, arrow_table, capture_bytes, database, upload, with_last_page_damaged, zone
 
-NAMES = ["Think agents", "A", "A", "a", "A ", None, "", "?", "A;A", "Job 1", "Job 22", 'x,"y"\r\nz', "é", "\U0001f3ae", "￮"]
+NAMES = ["Think agents", "A", "A", "a", "A ", None, "", "?", "A;A", "Job 1", "Job 22"]
+NAMES += ['x,"y"\r\nz', "\u00e9", "\U0001f3ae", "\uffee"]
 FOLDERS = ["src/a", "src\\a\\", "/src//b", ""]
 
 CELLS = [
-    *[None, "", " ", "7", "007", "+7", "7.", "7.0", " 7\t", "\x0b7\x0c", "7\n", "7\u0085", " 7", "-0", "-0.0", "0"],
-    *[".5", ".", "1e3", "1E-3", "1e", "1e999", "-1e999", "1e-999", "inf", "-Infinity", "+INF", "nan", "-NaN", "infinit"],
+    *[None, "", " ", "7", "007", "+7", "7.", "7.0", " 7\t", "\x0b7\x0c", "7\n", "7\u0085"],
+    *["\u00a07", "-0", "-0.0", "0"],
+    *[".5", ".", "1e3", "1E-3", "1e", "1e999", "-1e999", "1e-999"],
+    *["inf", "-Infinity", "+INF", "nan", "-NaN", "infinit"],
     *["9007199254740992", "9007199254740993", "9223372036854775807", "9223372036854775808", "-9223372036854775808"],
-    *["1d", "12f", "0x1c", "0x1p3", "1_000", "4,5", "７", "--1", "Zed", "abc", "\U0001f3ae", "￮", "0" * 30 + "5"],
+    *["1d", "12f", "0x1c", "0x1p3", "1_000", "4,5", "\uff17", "--1"],
+    *["Zed", "abc", "\U0001f3ae", "\uffee", "0" * 30 + "5"],
 ]
 
 HEADER = "name,thread id,start time,duration (ms),depth"
@@ -27,7 +31,8 @@ SHEETS = [
     "\r\n\n",
     HEADER,
     f"\n{HEADER}\r\r\na,1,0.5,2,0\r\r\n\r\r\na,1,0.5,2,0\r\r\nshort,1\r\r\nlong,1,2,3,4,5\r\r\n,-1, .5 ,1e-3,+2",
-    f'{HEADER}\n"a,""b""\r\nc",1,2,"10",3\nx,1.0,2,3,4\nx,1,inf,3,4\nx,1,2,1e999,4\nx,9223372036854775808,2,nan,4\n""\n,\n',
+    f'{HEADER}\n"a,""b""\r\nc",1,2,"10",3\nx,1.0,2,3,4\nx,1,inf,3,4\nx,1,2,1e999,4\n'
+    'x,9223372036854775808,2,nan,4\n""\n,\n',
     'duration (ms),"duration (ms)"\r' + "".join(f'"{cell}",1\r' for cell in CELLS[1:]),
     'a,b\nsay "hi",x"\n"closed"tail"x,y\n "padded,1"\n"open,\nto the end\n',
 ]
@@ -89,7 +94,7 @@ def _add_jumbled_capture(added: dict, capture: int, random: Random) -> None:
     added["session_info"] += [(capture, rate) for rate in rates]
     if capture % 7:
         started = datetime(2025, 1, 1) + timedelta(days=random.randrange(3))
-        labels = (random.choice([None, 1, 2, 2, 5]), random.choice([None, "p", "p", "P"]), random.choice([None, "s", "s"]))
+        labels = map(random.choice, ([None, 1, 2, 2, 5], [None, "p", "p", "P"], [None, "s", "s"]))
         added["captures"].append((capture, *labels, started, started))
 
 

@@ -115,10 +115,8 @@ def timeline(zones: list[dict], texts: list[dict], ticks: list[dict], sessions:
         return cycles * factor / rate if rate and cycles is not None else None
 
     names = {text["id"]: text["content"] for text in texts}
-    return [
-        (names.get(z["fullname_id"]) or "", z["thread_id"], scaled(z["start_tsc"], 1), scaled(duration(z), 1000), z["depth"])
-        for z in zones
-    ]
+    times = [(scaled(zone["start_tsc"], 1), scaled(duration(zone), 1000)) for zone in zones]
+    return [(names.get(z["fullname_id"]) or "", z["thread_id"], *time, z["depth"]) for z, time in zip(zones, times)]
 
 
 def current_files(files: list[dict]) -> dict[int, dict]:

@@ -2,6 +2,7 @@ import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
@@ -28,6 +29,23 @@ def awkward_dir(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> st
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def fleet_dir(data_root: Path) -> str:
+    """A data set with enough captures to estimate and learn from."""
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def named_zones(fleet_dir: str) -> pd.DataFrame:
+    """The zones of that data set that have a ``name``, with their duration ``tsc`` and their capture's columns."""
+    zones, texts, captures = (
+        pd.read_parquet(f"{fleet_dir}/{table}.parquet", dtype_backend="numpy_nullable")
+        for table in ("zones", "expanded_texts", "captures")
+    )
+    names = texts.dropna().rename(columns={"id": "fullname_id", "content": "name"})
+    return zones.assign(tsc=zones.end_tsc - zones.start_tsc).merge(names).merge(captures, how="left")
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, object]], None]]:
     """Change session settings for one test."""
@@ -39,7 +57,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, object]], Non
             spark.conf.set(key, str(value))
 
     yield apply
-    for key, value in before.items():
+    for key, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(key)
         else:

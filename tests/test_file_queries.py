@@ -7,9 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from spanlens.jobs.ingest import ROW_COUNTS
+from spanlens.plans import streams
 from spanlens.plans import files as file_queries
 from spanlens.plans import sheets as sheet_queries
-from spanlens.plans import streams
 from tests import brute_force as slow
 from tests.compare import assert_same_rows, rows_of
 
@@ -123,7 +123,8 @@ def test_load_log(spark, awkward_dir, files):
         if current.get(file["capture_id"]) is file:
             expected.append((file["file_id"], file["capture_id"], "loaded", *map(len, tables)))
         else:
-            expected.append((file["file_id"], file["capture_id"], "superseded" if tables else "quarantined", *[None] * 4))
+            status = "superseded" if tables else "quarantined"
+            expected.append((file["file_id"], file["capture_id"], status, *[None] * 4))
     assert_same_rows(file_queries.capture_ingest(spark, awkward_dir), expected)
 
 
@@ -134,7 +135,8 @@ def test_merge_into_existing_tables(spark, awkward_dir, files):
             before[row["capture_id"]][place].append(row)
     after = {capture: (None, "kept", tables) for capture, tables in before.items()}
     for capture, file in slow.current_files(files).items():
-        after[capture] = (file["file_id"], "replaced" if capture in before else "inserted", slow.intact(file["content"]))
+        action = "replaced" if capture in before else "inserted"
+        after[capture] = (file["file_id"], action, slow.intact(file["content"]))
     expected = [
         (capture, file_id, action, *map(len, tables), slow.total(tables[0]))
         for capture, (file_id, action, tables) in after.items()

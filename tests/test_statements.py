@@ -1,19 +1,12 @@
 """Every query that plain SQL can state returns what its statement does, on data full of odd rows and hot keys."""
 
-from collections.abc import Callable
-
 import pytest
 
-from spanlens.plans import calls, clocks, fleet, frames, profiles, sheets, statements, streams, texts
+from spanlens.plans import statements
+from spanlens.plans.catalog import all_queries
 from tests.compare import assert_matches_statement
 
 
-def query_named(name: str) -> Callable:
-    modules = (calls, clocks, fleet, frames, profiles, sheets, streams, texts)
-    (query,) = [getattr(module, name) for module in modules if hasattr(module, name)]
-    return query
-
-
 @pytest.mark.parametrize("name", statements.names())
 def test_query_matches_its_statement(spark, awkward_dir, small_hot_groups, name):
-    assert_matches_statement(query_named(name)(spark, awkward_dir), name, awkward_dir)
+    assert_matches_statement(all_queries()[name](spark, awkward_dir), name, awkward_dir)
