@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanlens.analysis import nesting
 from spanlens.analysis.dictionary import with_text
-from spanlens.analysis.nesting import calls
 from spanlens.functions.sql import columns, sums
 from spanlens.operators.graphs import shortest_hops, strong_components
 from spanlens.operators.joins import lookup
-from spanlens.operators.ordered import group_total, measure_skew, scan
+from spanlens.operators.ordered import group_total, scan
+from spanlens.operators.skew import measure_skew
 from spanlens.schemas import CAPTURE
 from spanlens.workspace import materialise
 
@@ -41,10 +42,11 @@ def recursion_groups(zones: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _edges(zones: DataFrame, texts: DataFrame) -> DataFrame:
-    edges = (
-        calls(zones, ["fullname_id"])
-        .groupBy("capture_id", "fullname_id", "child_fullname_id")
-        .agg(*columns(n_calls="sum(copies * child_copies)", callee_tsc="sum(copies * child_tsc)"))
+    edges = nesting.tally(
+        nesting.gather_zones(zones, ["fullname_id"]),
+        ["fullname_id", "child_fullname_id"],
+        n_calls="sum(n_calls)",
+        callee_tsc=nesting.CHILD_TSC,
     )
     names = texts.where("content IS NOT NULL")
     for id_column, role in (("fullname_id", "caller"), ("child_fullname_id", "callee")):

@@ -9,99 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanlens.analysis.dictionary import known, with_text
-from spanlens.analysis.nesting import BOUNDS, SPAN
+from spanlens.analysis.nesting import BOUNDS, LEVEL, LEVEL_ORDER, SPAN, gather_zones, in_both_roles
 from spanlens.functions.cycles import DURATION, IS_COMPLETE, RUNS_FORWARD
 from spanlens.functions.sql import columns, sums
 from spanlens.operators.chains import follow_chains
-from spanlens.operators.intervals import containment_join, grid_summary
-from spanlens.operators.joins import shared
+from spanlens.operators.intervals import grid_flag, join_in_grids
+from spanlens.operators.joins import lookup
+from spanlens.operators.ordered import top_per_group
 from spanlens.schemas import THREAD
 from spanlens.workspace import materialise
 
-NODE = (*SPAN, "fullname_id")
 
-# One join finds a node's ancestors within a band of this many levels. Deeper stacks are stitched from their bands.
-LEVELS_PER_BAND = 32
-
-_NODE_ID = "struct(depth, start_tsc, end_tsc, fullname_id)"
-
-# Candidates sort deepest first and, within a level, in order of preference. Each one that fits becomes the new top.
-_CANDIDATE = """
-    struct(
-        ~ancestor.depth, ~ancestor.start_tsc, ancestor.end_tsc, ancestor.fullname_id IS NULL,
-        ancestor AS node, ancestor_name AS name
-    )
-"""
-_CLIMB = f"""
-    aggregate(
-        candidates,
-        named_struct('top', {_NODE_ID}, 'trail', CAST(array() AS ARRAY<STRING>)),
-        (climb, above) -> if(
-            above.node.depth = climb.top.depth - 1L
-                AND above.node.start_tsc <= climb.top.start_tsc AND above.node.end_tsc >= climb.top.end_tsc,
-            named_struct('top', above.node, 'trail', array_append(climb.trail, above.name)),
-            climb
-        )
-    )
-"""
-
-
-def stacks(zones: DataFrame, texts: DataFrame, of: DataFrame | None = None) -> DataFrame:
-    """Each node's ``name``, ``duration_tsc`` and ``callers``, the names of its ancestors from its parent upward.
-
-    ``of`` narrows the result to some of the zones. Their ancestors are still looked for among all of them.
-    """
-    usable = _usable(zones)
-    shallowest, deepest = usable.selectExpr("coalesce(min(depth), 0)", "coalesce(max(depth), 0)").first()
-    is_deep = deepest - shallowest > LEVELS_PER_BAND
-
-    def level(node: str = "") -> str:
-        return f"({node}depth - {shallowest}L)"
-
-    # The nodes on the border between two bands end the stacks of the upper one and begin those of the lower one.
-    own_band = f"({level()} - 1) div {LEVELS_PER_BAND}"
-    served_bands = f"explode(sequence({own_band}, {level()} div {LEVELS_PER_BAND}))"
-
-    def as_ancestors(rows: DataFrame, *kept: str) -> DataFrame:
-        return rows.selectExpr(*THREAD, f"{served_bands} AS band", "start_tsc AS low", "end_tsc AS high", *kept)
-
-    def as_descendants(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"{own_band} AS band")
-
-    def as_nodes(rows: DataFrame) -> DataFrame:
-        return shared(with_text(rows.distinct(), texts, "fullname_id", "name"))
-
-    # Stitching needs the stacks of the border nodes, so deep trees are narrowed only afterwards.
-    nodes, climbers = as_nodes(usable), usable if of is None or is_deep else _usable(of)
-    keys, outer_bounds = (*THREAD, "band"), ("low", "high")
-    enclosing = containment_join(
-        as_ancestors(nodes, f"{_NODE_ID} AS ancestor", "name AS ancestor_name"),
-        as_descendants(nodes if climbers is usable else as_nodes(climbers)),
-        keys,
-        outer_bounds,
-        BOUNDS,
-        grid_summary(as_ancestors(usable), as_descendants(climbers), keys, outer_bounds),
-    )
-    # A node's candidates were all open at one instant on one thread and lie in one band, so they are few. Its pair
-    # with itself keeps a root in the result.
-    climbs = (
-        enclosing.where(f"ancestor.depth < depth OR ancestor = {_NODE_ID}")
-        .groupBy(*NODE, "name")
-        .agg(*columns(candidates=f"sort_array(collect_list(if(ancestor.depth < depth, {_CANDIDATE}, NULL)))"))
-        .withColumn("climb", F.expr(_CLIMB))
-    )
-    top = level("climb.top.")
-    leaves_band = f"climb.top.depth < depth AND {top} > 0 AND {top} % {LEVELS_PER_BAND} = 0"
-    links = climbs.select(
-        *THREAD,
-        "name",
-        *columns(duration_tsc=DURATION, node=_NODE_ID, next=f"if({leaves_band}, climb.top, NULL)", trail="climb.trail"),
-    )
-    if is_deep:
-        links = follow_chains(links, THREAD)
-        if of is not None:
-            links = links.join(of.selectExpr(*THREAD, f"{_NODE_ID} AS node").distinct(), [*THREAD, "node"])
-    return links.selectExpr("capture_id", "name", "duration_tsc", "trail AS callers")
+def stacks(zones: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each node's ``duration_tsc`` and ``names``: its own, then those of its ancestors up to its root."""
+    return follow_chains(parent_links(zones, texts)).selectExpr("capture_id", "duration_tsc", "trail AS names")
 
 
 def call_paths(zones: DataFrame, texts: DataFrame) -> DataFrame:
@@ -115,11 +36,11 @@ def subtree_profile(zones: DataFrame, texts: DataFrame, focus: str) -> DataFrame
 
     ``max_distance`` is the most calls between a node and its nearest focus node.
     """
-    usable = _usable(zones)
-    foci = known(usable, texts.where(F.col("content") == focus)).select(*THREAD, *BOUNDS).distinct()
-    covered = containment_join(materialise(foci.toDF(*THREAD, "low", "high")), usable, THREAD, ("low", "high"), BOUNDS)
+    # Nothing above a thread's outermost focus zone bears on the links beneath it.
+    foci = known(zones, texts.where(F.col("content") == focus))
+    outermost = materialise(foci.groupBy(*THREAD).agg(*columns(focus_depth="min(depth)")))
     return (
-        _terms(stacks(zones, texts, of=materialise(covered.select(*NODE).distinct())))
+        _terms(stacks(lookup(zones, outermost, THREAD).where("depth >= focus_depth"), texts))
         .withColumn("distance", F.array_position("names", focus) - 1)
         .where("distance >= 0")
         .groupBy("capture_id", *columns(name="names[0]"))
@@ -127,17 +48,70 @@ def subtree_profile(zones: DataFrame, texts: DataFrame, focus: str) -> DataFrame
     )
 
 
-def _usable(zones: DataFrame) -> DataFrame:
-    return zones.where(f"{IS_COMPLETE} AND {RUNS_FORWARD}").select(*NODE)
+def parent_links(zones: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each ``node`` by number, with its parent's as ``next``, its ``duration_tsc`` and a ``trail`` of its own name.
+
+    The last node above a child to have started is its parent whenever it contains it. Only the children for which
+    that fails, though an earlier node reaches far enough, need a join.
+    """
+    swept = materialise(with_text(_sweep(zones), texts, "fullname_id", "name"))
+    # A guest was numbered in the slice that it visits, but has to be referred to by the number that it has at home.
+    at_home = "max(if(is_guest, NULL, node)) OVER (PARTITION BY capture_id, thread_id, level, low, high, name_id)"
+    candidates = (
+        swept.where("NOT is_child")
+        .withColumnsRenamed({"start_tsc": "low", "end_tsc": "high", "fullname_id": "name_id"})
+        .select(*LEVEL, "low", "high", "name_id", *columns(next=at_home))
+    )
+    doubtful = swept.where("grids IS NOT NULL").select(*LEVEL, *BOUNDS, "node", "name", "duration_tsc", "grids")
+    pairs = join_in_grids(candidates, doubtful, LEVEL, ("low", "high"), BOUNDS, "grids")
+    adopted = top_per_group(pairs, ["node"], [F.desc("low"), "high", F.asc_nulls_last("name_id")], 1)
+    link = ["node", "next", "capture_id", "duration_tsc", "array(name) AS trail"]
+    return swept.where("is_child AND grids IS NULL").selectExpr(*link).union(materialise(adopted.selectExpr(*link)))
+
+
+def _sweep(zones: DataFrame) -> DataFrame:
+    """Every node as a child, with ``next`` or else the ``grids`` to search, and the overlapping ones as parents too."""
+    gathered = gather_zones(zones.where(f"{IS_COMPLETE} AND {RUNS_FORWARD}"), ["fullname_id"])
+    # Sorted, the nodes get the same numbers again if a lost task has to be repeated.
+    distinct = gathered.drop("copies").distinct().sortWithinPartitions(*SPAN, "fullname_id", "slice")
+    nodes = distinct.withColumn("node", F.monotonically_increasing_id())
+    preferred_last = f"{LEVEL_ORDER}, end_tsc DESC, fullname_id DESC NULLS FIRST"
+    so_far = f"OVER ({preferred_last} ROWS UNBOUNDED PRECEDING)"
+    above = columns(
+        latest=f"last(if(is_child, NULL, struct(node, end_tsc, is_guest))) IGNORE NULLS {so_far}",
+        furthest_end=f"max(if(is_child, NULL, end_tsc)) {so_far}",
+        all_grids=f"bit_or(if(is_child, NULL, {grid_flag(*BOUNDS)})) {so_far}",
+        next_start=f"lead(if(is_child, NULL, start_tsc)) IGNORE NULLS OVER ({preferred_last})",
+    )
+    fits = "end_tsc <= latest.end_tsc AND NOT latest.is_guest"
+    is_left_over = f"if(is_child, end_tsc <= furthest_end AND NOT ({fits}), is_cut OR end_tsc >= next_start)"
+    # Only the join needs to know where a node lies, and nulls take no room in the written table.
+    place = {column: f"if(is_left_over, {column}, NULL)" for column in (*LEVEL[1:], *BOUNDS)}
+    return (
+        in_both_roles(nodes)
+        .select("*", *above)
+        .withColumn("is_left_over", F.expr(is_left_over))
+        .where("is_child OR is_left_over")
+        .select(
+            *["capture_id", "node", "fullname_id", "is_child", "is_guest"],
+            *columns(
+                next=f"if({fits}, latest.node, NULL)",
+                grids="if(is_child AND is_left_over, all_grids, NULL)",
+                duration_tsc=DURATION,
+                **place,
+            ),
+        )
+    )
 
 
 def _terms(node_stacks: DataFrame) -> DataFrame:
-    """Each node adds its time to its own stack, ``names`` from itself upward, and takes it from its parent's."""
+    """The nodes of a stack add their time to it and take it from the stack above."""
     terms = """
         stack(
             2,
-            array_prepend(callers, name), 1L, duration_tsc, duration_tsc,
-            callers, 0L, 0L, -duration_tsc
+            names, n_nodes, tsc, tsc,
+            slice(names, 2, size(names)), 0L, 0L, -tsc
         ) AS (names, n_nodes, incl_tsc, self_tsc)
     """
-    return node_stacks.selectExpr("capture_id", terms).where("size(names) > 0")
+    per_stack = node_stacks.groupBy("capture_id", "names").agg(*columns(n_nodes="count(*)", tsc="sum(duration_tsc)"))
+    return per_stack.selectExpr("capture_id", terms).where("size(names) > 0")

@@ -12,7 +12,8 @@ from spanlens.functions.cycles import DURATION, to_milliseconds, to_seconds
 from spanlens.functions.integers import real_difference
 from spanlens.functions.sql import columns
 from spanlens.operators.joins import lookup
-from spanlens.operators.ordered import Skew, as_of, group_total, max_before, measure_skew, position, scan
+from spanlens.operators.ordered import as_of, group_total, max_before, position, scan
+from spanlens.operators.skew import Skew, measure_skew
 from spanlens.schemas import CAPTURE
 
 TIMELINE_COLUMNS = ("name", "thread_id", "start_s", "duration_ms", "depth")
@@ -68,6 +69,11 @@ def timeline(zones: DataFrame, texts: DataFrame, rates: DataFrame) -> DataFrame:
     return timed.withColumns(times).select("capture_id", *TIMELINE_COLUMNS)
 
 
+def joint_skew(zones: DataFrame, ticks: DataFrame) -> Skew:
+    """The captures that are hot once their zones and clock samples are sorted together."""
+    return measure_skew(zones.select(*CAPTURE).union(ticks.select(*CAPTURE)), CAPTURE)
+
+
 def segments(ticks: DataFrame, skew: Skew) -> DataFrame:
     """Each sample but a capture's first, with its ``position`` and the ``previous`` one, in counter order.
 
@@ -95,7 +101,7 @@ def interpolated_timeline(zones: DataFrame, ticks: DataFrame, sessions: DataFram
         zones.select(*kept),
         lines.withColumn("mark", line),
         CAPTURE,
-        measure_skew(zones.select(*CAPTURE).union(ticks.select(*CAPTURE)), CAPTURE),
+        joint_skew(zones, ticks),
         start_line="start_tsc",
         end_line="end_tsc",
     )

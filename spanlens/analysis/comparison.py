@@ -11,7 +11,8 @@ from spanlens.analysis.register import with_capture_columns
 from spanlens.functions.cycles import to_milliseconds
 from spanlens.functions.sql import columns
 from spanlens.operators.joins import lookup
-from spanlens.operators.ordered import max_before, measure_skew, percentiles, scan, top_per_group
+from spanlens.operators.ordered import max_before, percentiles, scan, top_per_group
+from spanlens.operators.skew import measure_skew
 from spanlens.schemas import CAPTURE
 from spanlens.workspace import materialise
 

@@ -10,7 +10,8 @@ from spanlens.functions.cycles import DURATION, RUNS_FORWARD, to_milliseconds
 from spanlens.functions.integers import floor_to_power_of_two, real_difference
 from spanlens.functions.sql import columns
 from spanlens.operators.joins import lookup
-from spanlens.operators.ordered import measure_skew, percentiles, top_distinct_per_group, with_median
+from spanlens.operators.ordered import percentiles, top_distinct_per_group, with_median
+from spanlens.operators.skew import measure_skew
 from spanlens.schemas import CAPTURE
 from spanlens.workspace import materialise
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanlens.analysis.nesting import BOUNDS, SPAN, calls
+from spanlens.analysis.nesting import BOUNDS, SPAN, gather_zones, tally
 from spanlens.functions.cycles import DURATION, HAS_THREAD, IS_COMPLETE, TAKES_TIME
-from spanlens.functions.sql import columns
+from spanlens.functions.sql import columns, sums
 from spanlens.operators.intervals import containment_join, grid_summary
 from spanlens.operators.joins import lookup, shared
 from spanlens.schemas import THREAD
@@ -32,24 +32,26 @@ def nesting_audit(zones: DataFrame) -> DataFrame:
             )
         )
     )
+    pair = ["thread_id", "depth", *BOUNDS, "child_start_tsc", "child_end_tsc"]
+    terms = tally(gather_zones(zones.where(IS_COMPLETE)), pair, n_zones="sum(n_zones)", n_calls="sum(n_calls)")
     both_ends = """
         stack(
             2,
-            depth, start_tsc, end_tsc, copies, 0L, child_tsc,
-            depth + 1, child_start_tsc, child_end_tsc, child_copies, copies, NULL
-        ) AS (depth, start_tsc, end_tsc, copies, n_parents, child_tsc)
+            bigint(depth), start_tsc, end_tsc, n_zones, 0L, (child_end_tsc - child_start_tsc) * n_calls,
+            depth + 1L, child_start_tsc, child_end_tsc, 0L, n_calls, NULL
+        ) AS (depth, start_tsc, end_tsc, n_zones, n_called, child_tsc)
     """
     in_calls = (
-        calls(zones)
-        .selectExpr(*THREAD, both_ends)
-        .groupBy(*SPAN, "copies")
-        .agg(*columns(n_parents="sum(n_parents)", child_tsc="sum(child_tsc)"))
+        terms.selectExpr(*THREAD, both_ends)
+        .where("start_tsc IS NOT NULL")
+        .groupBy(*SPAN)
+        .agg(*sums("n_zones", "n_called", "child_tsc"))
         .groupBy("capture_id")
         .agg(
             *columns(
-                n_adopted="sum(if(depth > 0 AND n_parents > 0, copies, 0))",
-                n_shared="sum(if(n_parents > 1, copies, 0))",
-                n_overfull=f"sum(if(child_tsc > {DURATION}, copies, 0))",
+                n_adopted="sum(if(depth > 0 AND n_called > 0, n_zones, 0))",
+                n_shared="sum(if(n_called > n_zones, n_zones, 0))",
+                n_overfull=f"sum(if(child_tsc > {DURATION} * n_zones, n_zones, 0))",
             )
         )
     )

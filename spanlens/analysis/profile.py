@@ -9,7 +9,8 @@ from spanlens.functions.cycles import DURATION, HAS_THREAD, IS_FINISHED, share_o
 from spanlens.functions.names import template
 from spanlens.functions.sql import columns, sums
 from spanlens.operators.joins import lookup, union_all
-from spanlens.operators.ordered import measure_skew, position, scan, sum_so_far
+from spanlens.operators.ordered import position, scan, sum_so_far
+from spanlens.operators.skew import measure_skew
 from spanlens.schemas import CAPTURE, THREAD
 
 TOTALS_COLUMNS = ("time", "fullname")
@@ -76,14 +77,14 @@ def profile(zones: DataFrame, texts: DataFrame, by_depth: bool = False) -> DataF
     still count as children and toward the elapsed time. ``by_depth`` separates the levels of a recursion. The other
     columns are those of ``instance_stats``.
     """
-    scaled = {"excl": share_of_elapsed("incl_tsc - coalesce(child_tsc, 0)"), "incl": share_of_elapsed("incl_tsc")}
-    cycles = lookup(_cycles_by_name(zones, texts, by_depth), elapsed(zones), CAPTURE)
+    scaled = {"excl": share_of_elapsed("self_tsc"), "incl": share_of_elapsed("incl_tsc")}
+    cycles = lookup(_add_by_name(_profile_parts(zones, by_depth), texts, by_depth), elapsed(zones), CAPTURE)
     return cycles.withColumns(scaled).select("capture_id", *PROFILE_COLUMNS)
 
 
 def instance_stats(zones: DataFrame, texts: DataFrame) -> DataFrame:
     """Per name: distinct starts, the least thread id, the sum of max(1, children), and the range of depths."""
-    return _cycles_by_name(zones, texts, by_depth=False).select("capture_id", *INSTANCE_COLUMNS)
+    return _add_by_name(_profile_parts(zones), texts).select("capture_id", *INSTANCE_COLUMNS)
 
 
 def self_time_by_name(zones: DataFrame, texts: DataFrame) -> DataFrame:
@@ -113,35 +114,37 @@ def costliest_first(report: DataFrame, measure: str, *ties: str) -> DataFrame:
     return report.orderBy("capture_id", F.desc_nulls_last(measure), *ties)
 
 
-def _cycles_by_name(zones: DataFrame, texts: DataFrame, by_depth: bool) -> DataFrame:
-    """Reduce the zones, their children and their distinct starts separately, and add the three up by name."""
-    level = ["depth"] if by_depth else []
-    by_id, by_name = ["capture_id", "fullname_id", *level], ["capture_id", "name", *level]
-    counted = zones.where("depth IS NOT NULL") if by_depth else zones
-
-    own = counted.groupBy(*by_id).agg(
-        *columns(
-            incl_tsc=f"sum({DURATION})",
-            num_parts="count(*)",
-            thread="min(thread_id)",
-            min_depth="min(depth)",
-            max_depth="max(depth)",
-        )
-    )
-    # Each zone already counts as one part, so a parent adds one for every child but the first.
-    delegated = (
-        nesting.child_totals(zones, ["fullname_id"])
-        .groupBy(*by_id)
-        .agg(*columns(child_tsc="sum(child_tsc * copies)", num_parts="sum((n_children - 1) * copies)"))
+def _profile_parts(zones: DataFrame, by_depth: bool = False) -> DataFrame:
+    """Everything that a profile needs, per name id, from one pass over the zones.
+
+    Distinct starts are counted per name, which is not known yet. But a start that no other zone of the capture has
+    counts once whatever its name, so only a ``shared_start`` has to be kept apart.
+    """
+    by_start = "OVER (PARTITION BY capture_id, slice ORDER BY start_tsc)"
+    is_shared = f"copies > 1 OR start_tsc IN (lag(start_tsc) {by_start}, lead(start_tsc) {by_start})"
+    gathered = nesting.gather_zones(zones, ["fullname_id"])
+    return nesting.tally(
+        gathered.withColumn("shared_start", F.expr(f"if({is_shared}, start_tsc, NULL)")),
+        ["fullname_id", "shared_start", *(["depth"] if by_depth else [])],
+        incl_tsc=nesting.INCL_TSC,
+        self_tsc=nesting.SELF_TSC,
+        num_parts="sum(n_calls + n_childless)",
+        lone_starts="sum(if(start_tsc IS NOT NULL AND shared_start IS NULL, n_zones, 0))",
+        thread="min(thread_id)",
+        min_depth="min(depth)",
+        max_depth="max(depth)",
     )
-    starts = known(counted.where("start_tsc IS NOT NULL"), texts).select(*by_name, "start_tsc").distinct()
+
+
+def _add_by_name(parts: DataFrame, texts: DataFrame, by_depth: bool = False) -> DataFrame:
+    level = ["depth"] if by_depth else []
     return (
-        union_all(known(union_all(own, delegated), texts), starts)
-        .groupBy(*by_name)
+        known(parts.dropna(subset=level), texts)
+        .groupBy("capture_id", "name", *level)
         .agg(
-            *sums("incl_tsc", "child_tsc", "num_parts"),
+            *sums("incl_tsc", "self_tsc", "num_parts"),
             *columns(
-                num_inst="count(start_tsc)",
+                num_inst="sum(lone_starts) + count(DISTINCT shared_start)",
                 thread="min(thread)",
                 min_depth="min(min_depth)",
                 max_depth="max(max_depth)",

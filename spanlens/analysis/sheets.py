@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from spanlens.functions.cells import as_double, as_long
 from spanlens.functions.sql import columns, quoted
-from spanlens.operators.ordered import Skew, rank, rank_table
+from spanlens.operators.ordered import rank, rank_table
+from spanlens.operators.skew import Skew
 
 _SORT_KEYS = ("_as_double", "_as_long")
 

@@ -13,7 +13,7 @@ from spanlens.functions.cycles import DURATION, HAS_THREAD, RUNS_FORWARD, TAKES_
 from spanlens.functions.sql import columns
 from spanlens.operators.coverage import occupancy, sweep
 from spanlens.operators.joins import lookup
-from spanlens.operators.ordered import measure_skew
+from spanlens.operators.skew import measure_skew
 from spanlens.schemas import CAPTURE, THREAD
 
 LOCK = ("capture_id", "lock_ptr")

@@ -8,7 +8,7 @@ from spanlens.analysis.sheets import sort_each_sheet
 from spanlens.functions.cells import as_finite_double, as_long
 from spanlens.functions.sql import columns
 from spanlens.jobs import reports
-from spanlens.operators.ordered import measure_skew
+from spanlens.operators.skew import measure_skew
 from spanlens.schemas import CAPTURE
 from spanlens.sinks.csv_files import read_back, write_ragged_reports
 from spanlens.sinks.store import Append, Export, Replace, Store

@@ -13,7 +13,8 @@ from spanlens.analysis.register import with_capture_columns
 from spanlens.functions.sql import columns
 from spanlens.models.features import normalised, with_template
 from spanlens.operators.joins import lookup
-from spanlens.operators.ordered import measure_skew, percentiles, rank_table, top_per_group, with_median
+from spanlens.operators.ordered import percentiles, rank_table, top_per_group, with_median
+from spanlens.operators.skew import measure_skew
 from spanlens.schemas import CAPTURE
 from spanlens.workspace import materialise
 

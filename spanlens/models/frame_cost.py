@@ -5,6 +5,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanlens.analysis.clock import joint_skew
 from spanlens.analysis.frames import FRAME, frames_with_median, starting_in
 from spanlens.functions.sql import columns
 from spanlens.models.features import Axes, out_of_fold, with_fold, with_template
@@ -27,7 +28,7 @@ def predict_frame_lengths(zones: DataFrame, texts: DataFrame, ticks: DataFrame)
     frame than in its capture's average frame. It never sees a duration.
     """
     frames = materialise(frames_with_median(ticks))
-    started = starting_in(zones.select("capture_id", "start_tsc", "fullname_id"), frames)
+    started = starting_in(zones.select("capture_id", "start_tsc", "fullname_id"), frames, joint_skew(zones, ticks))
     counts = materialise(with_template(started, texts).groupBy(*FRAME, "template").agg(*columns(weight="count(*)")))
     axes = Axes.of(counts)
 

@@ -1,28 +1,61 @@
-"""Following chains of pointers to their ends in a logarithmic number of joins."""
+"""Following chains of pointers in a logarithmic number of joins.
+
+Each row has a unique ``node``, and points to the row whose ``node`` equals its ``next``. A chain ends at a null
+pointer; it must neither dangle nor be a cycle. Every pass doubles the distance that a pointer spans. The ``links`` are
+read several times, so pass a written table.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanlens.functions.sql import columns
+from spanlens.operators.joins import lookup
+from spanlens.operators.ordered import top_per_group
 from spanlens.workspace import materialise
 
+# A group of up to this many rows is walked inside one array, which needs no passes.
+SMALL_GROUP_LINKS = 2_000
+
 
-def follow_chains(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+def follow_chains(links: DataFrame) -> DataFrame:
     """Extend each row's ``trail`` array by the trails of all rows after it in its chain.
 
-    A row is identified by ``keys`` and ``node``, and points to the row whose ``node`` equals its ``next``. A chain
-    ends at a null or dangling pointer, and must not be a cycle. Every pass doubles the distance that a pointer
-    spans, and only rows that have not reached their end are written again.
+    Only the rows that have not reached their end are written again in a pass.
     """
-    ended = None
-    while True:
-        links = materialise(links)
-        everything = links if ended is None else links.unionByName(ended)
-        under_way = links.where("next IS NOT NULL")
-        if under_way.isEmpty():
-            return everything.drop("next")
-        ended = everything.where("next IS NULL")
-        ahead = everything.selectExpr(*keys, "node AS next", "next AS _beyond", "trail AS _further")
-        jump = {"trail": F.expr("coalesce(concat(trail, _further), trail)"), "next": F.col("_beyond")}
-        links = under_way.join(ahead, [*keys, "next"], "left").withColumns(jump).drop("_beyond", "_further")
+    everything = links
+    while not (under_way := links.where("next IS NOT NULL")).isEmpty():
+        ahead = everything.selectExpr("node AS next", "next AS _beyond", "trail AS _further")
+        jump = {"trail": F.concat("trail", "_further"), "next": F.col("_beyond")}
+        links = materialise(under_way.join(ahead, "next").withColumns(jump).select(*links.columns))
+        everything = everything.where("next IS NULL").union(links)
+    return everything.drop("next")
+
+
+def chain_from_last(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows on the chain that begins at each group's greatest ``node``. Pointers must lead to lesser nodes."""
+    large_groups = materialise(links.groupBy(*keys).count().where(f"count > {SMALL_GROUP_LINKS}"))
+    if large_groups.isEmpty():
+        return _walk_in_arrays(links, keys)
+    small, large = (lookup(links, large_groups, keys, how) for how in ("left_anti", "left_semi"))
+    return _walk_in_arrays(small, keys).unionByName(_walk_by_doubling(materialise(large), keys))
+
+
+def _walk_in_arrays(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+    link = F.struct("node", *[column for column in links.columns if column not in (*keys, "node")])
+    step = "(chain, link) -> if(link.node = chain[0].next, array_prepend(chain, link), chain)"
+    listed = links.groupBy(*keys).agg(F.sort_array(F.collect_list(link), asc=False).alias("links"))
+    return listed.selectExpr(*keys, f"inline(aggregate(links, array(links[0]), {step}))")
+
+
+def _walk_by_doubling(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """With the first 2^k nodes of a chain and pointers that span 2^k, one join finds the next 2^k."""
+    node = [*keys, "node"]
+    members = top_per_group(links, keys, [F.desc("node")], 1).select(*node)
+    jumps = links.where("next IS NOT NULL").select(*node, "next")
+    while not jumps.isEmpty():
+        members = materialise(members.union(jumps.join(members, node).select(*keys, "next")))
+        onward = jumps.selectExpr(*keys, "node AS next", "next AS _beyond")
+        jumps = materialise(jumps.join(onward, [*keys, "next"]).selectExpr(*node, "_beyond AS next"))
+    return links.join(members, node)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanlens.functions.sql import columns, sums
-from spanlens.operators.ordered import Skew, max_before, max_so_far, scan, sum_so_far
+from spanlens.operators.ordered import max_before, max_so_far, scan, sum_so_far
+from spanlens.operators.skew import Skew
 
 
 def sweep(intervals: DataFrame, keys: Sequence[str], skew: Skew) -> DataFrame:
@@ -15,7 +16,7 @@ def sweep(intervals: DataFrame, keys: Sequence[str], skew: Skew) -> DataFrame:
     ``new_tsc`` is the length that no earlier interval covered, so its sum is the length of the union. ``gap_tsc`` is
     the distance from the greatest earlier end: positive after a gap, null for the first interval.
     """
-    swept = scan(intervals, keys, ["start_tsc"], skew, _reach=max_before("end_tsc"))
+    swept = scan(intervals, keys, ["start_tsc", "end_tsc"], skew, _reach=max_before("end_tsc"))
     changes = columns(new_tsc="greatest(end_tsc - greatest(start_tsc, _reach), 0)", gap_tsc="start_tsc - _reach")
     return swept.select("*", *changes).drop("_reach")
 

@@ -20,10 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanlens.cluster import shuffle_width
+from spanlens.functions.sql import columns
 from spanlens.operators.joins import shared
 
-# The cells of a grid are 2 ** bits wide. Anything longer goes into a last grid of 63 bits.
+# The cells of a grid are 2 ** bits wide. Anything longer goes into a last grid.
 GRID_BITS = range(4, 61, 8)
+LAST_GRID_BITS = 63
 
 # Keys are hashed into this many slots, so the broadcast summary has at most nine rows for each of them whatever
 # the size of the data. Keys that share a slot only look into some empty cells.
@@ -54,16 +56,35 @@ def containment_join(
     """
     if summary is None:
         summary = grid_summary(outer, inner, keys, outer_bounds)
-    filed = _file(outer, summary, keys, *outer_bounds)
-    inner_keys = {key: f"_inner_{key}" for key in keys}
-    probes = _probe(inner, summary, keys, *inner_bounds).withColumnsRenamed(inner_keys)
+    in_slot = f"_slot = {_slot(keys)}"
+    filed = outer.join(F.broadcast(summary), F.expr(f"{in_slot} AND _bits = {_grid(*outer_bounds)}"), "left")
+    probes = inner.join(F.broadcast(summary), F.expr(f"{in_slot} AND _bits >= {_grid(*inner_bounds)}"))
+    return _match(
+        _file(filed.drop("_slot"), keys, *outer_bounds).hint("merge"),
+        _probe(probes.drop("_slot"), keys, *inner_bounds),
+        keys,
+        outer_bounds,
+        inner_bounds,
+    )
 
-    # Cells are hashes, so the keys are compared too. Written as equalities they would become part of the sort key,
-    # and Spark sorts on a single long several times faster.
-    same_key = [f"{key} <= {other} AND {key} >= {other}" for key, other in inner_keys.items()]
-    contained = f"{outer_bounds[0]} <= {inner_bounds[0]} AND {inner_bounds[1]} <= {outer_bounds[1]}"
-    pairs = probes.join(filed.hint("merge"), "_cell").where(" AND ".join([contained, *same_key]))
-    return pairs.drop("_cell", *inner_keys.values())
+
+def join_in_grids(
+    outer: DataFrame, inner: DataFrame, keys: Sequence[str], outer_bounds: Bounds, inner_bounds: Bounds, grids: str
+) -> DataFrame:
+    """``containment_join`` without summary or salt, for a caller that has already cut hot keys into slices.
+
+    The column ``grids`` of an inner row must include the ``grid_flag`` of every outer interval that contains it.
+    """
+    filed = outer.select("*", *columns(_bits=_grid(*outer_bounds), _salts="1"))
+    everywhere = inner.select("*", *columns(_bits=f"explode(array{(*GRID_BITS, LAST_GRID_BITS)})", _salts="1"))
+    probes = everywhere.where(f"bit_get({grids}, _bits) = 1 AND _bits >= {_grid(*inner_bounds)}").drop(grids)
+    sides = _file(filed, keys, *outer_bounds), _probe(probes, keys, *inner_bounds)
+    return _match(*sides, keys, outer_bounds, inner_bounds)
+
+
+def grid_flag(low: str, high: str) -> str:
+    """SQL for the one bit that stands for the grid of an outer interval."""
+    return f"shiftleft(1L, {_grid(low, high)})"
 
 
 def grid_summary(outer: DataFrame, inner: DataFrame, keys: Sequence[str], outer_bounds: Bounds) -> DataFrame:
@@ -84,26 +105,34 @@ def _slot(keys: Sequence[str]) -> str:
 
 def _grid(low: str, high: str) -> str:
     fits = " ".join(f"WHEN {high} - {low} < {1 << bits}L THEN {bits}" for bits in GRID_BITS)
-    return f"CASE {fits} ELSE 63 END"
+    return f"CASE {fits} ELSE {LAST_GRID_BITS} END"
 
 
 def _cell(keys: Sequence[str], number: str, salt: str) -> str:
     return f"xxhash64({', '.join(keys)}, _bits, {number}, int({salt})) AS _cell"
 
 
-def _file(outer: DataFrame, summary: DataFrame, keys: Sequence[str], low: str, high: str) -> DataFrame:
-    """Copy each interval into the cells that it touches, once for every salt of its grid."""
-    own_grid = F.expr(f"_slot = {_slot(keys)} AND _bits = {_grid(low, high)}")
+def _file(outer: DataFrame, keys: Sequence[str], low: str, high: str) -> DataFrame:
+    """Copy each interval into the cells that it touches in its grid, once for every salt."""
     first, last = f"shiftright({low}, _bits)", f"shiftright(greatest({low}, {high}), _bits)"
     return (
-        outer.join(F.broadcast(summary), own_grid, "left")
-        .selectExpr("*", f"explode(sequence(0L, ({last} - {first} + 1) * _salts - 1)) AS _copy")
-        .selectExpr(_cell(keys, f"{first} + _copy div _salts", "_copy % _salts"), *outer.columns)
+        outer.selectExpr("*", f"explode(sequence(0L, ({last} - {first} + 1) * _salts - 1)) AS _copy")
+        .selectExpr(_cell(keys, f"{first} + _copy div _salts", "_copy % _salts"), "*")
+        .drop("_bits", "_salts", "_copy")
     )
 
 
-def _probe(inner: DataFrame, summary: DataFrame, keys: Sequence[str], low: str, high: str) -> DataFrame:
-    """Send each interval to the cell where it starts, in every grid that is coarse enough to hold it."""
-    coarser_grids = F.expr(f"_slot = {_slot(keys)} AND _bits >= {_grid(low, high)}")
+def _probe(inner: DataFrame, keys: Sequence[str], low: str, high: str) -> DataFrame:
+    """Send each interval to the cell where it starts in a grid, under one of the salts."""
     cell = _cell(keys, f"shiftright({low}, _bits)", f"pmod(hash({low}, {high}), _salts)")
-    return inner.join(F.broadcast(summary), coarser_grids).selectExpr(cell, *inner.columns)
+    return inner.selectExpr(cell, "*").drop("_bits", "_salts")
+
+
+def _match(filed: DataFrame, probes: DataFrame, keys: Sequence[str], outer: Bounds, inner: Bounds) -> DataFrame:
+    # Cells are hashes, so the keys are compared too. Written as equalities they would become part of the sort key,
+    # and Spark sorts on a single long several times faster.
+    inner_keys = {key: f"_inner_{key}" for key in keys}
+    same_key = [f"{key} <= {other} AND {key} >= {other}" for key, other in inner_keys.items()]
+    contained = f"{outer[0]} <= {inner[0]} AND {inner[1]} <= {outer[1]}"
+    pairs = probes.withColumnsRenamed(inner_keys).join(filed, "_cell").where(" AND ".join([contained, *same_key]))
+    return pairs.drop("_cell", *inner_keys.values())

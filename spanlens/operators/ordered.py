@@ -15,53 +15,12 @@ from pyspark.sql import functions as F
 from spanlens.cluster import shuffle_width
 from spanlens.functions.sql import columns
 from spanlens.operators.joins import lookup
+from spanlens.operators.skew import SLICES_PER_TASK, Skew
 from spanlens.workspace import materialise
 
-# Session setting: a group with no more rows than this is never worth slicing.
-HOT_GROUP_ROWS = "spark.spanlens.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 100_000
-
-SLICES_PER_TASK = 4
-
 Order = Sequence[str | Column]
 
 
-@dataclass(frozen=True)
-class Skew:
-    """The hot groups of a table, as hashes of their ``keys``.
-
-    It also serves for finer groups of that table, and for tables derived from it that keep the keys.
-    """
-
-    keys: tuple[str, ...]
-    hot: tuple[int, ...] = ()
-
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        """The rows of ordinary groups, and those of hot groups if there are any."""
-        if not self.hot:
-            return rows, None
-        is_hot = f"xxhash64({', '.join(self.keys)}) IN ({', '.join(f'{group}L' for group in self.hot)})"
-        return rows.where(f"NOT {is_hot}"), rows.where(is_hot)
-
-    def computed_once(self, rows: DataFrame) -> DataFrame:
-        """Splitting reads ``rows`` twice, so write costly ones down first if there is anything to split off."""
-        return materialise(rows) if self.hot else rows
-
-
-def measure_skew(rows: DataFrame, keys: Sequence[str]) -> Skew:
-    """Count the groups of ``rows`` now and note those larger than an even share of a shuffle.
-
-    There cannot be more such groups than tasks, which bounds what is collected.
-    """
-    spark = rows.sparkSession
-    floor = int(spark.conf.get(HOT_GROUP_ROWS, str(DEFAULT_HOT_GROUP_ROWS)))
-    width = shuffle_width(spark)
-    sizes = rows.groupBy(F.xxhash64(*keys)).count()
-    largest = sizes.where(f"count > {floor}").orderBy(F.desc("count")).limit(width).collect()
-    share = rows.count() / width if largest else 0
-    return Skew(tuple(keys), tuple(group for group, size in largest if size > share))
-
-
 @dataclass(frozen=True)
 class Running:
     """An associative aggregate of ``value`` from a group's first row to an offset from the current row.
@@ -100,8 +59,16 @@ def max_before(value: str) -> Running:
     return Running(value, F.max, F.greatest, -1)
 
 
+def min_before(value: str) -> Running:
+    """The least value before this row."""
+    return Running(value, F.min, F.least, -1)
+
+
 def scan(rows: DataFrame, keys: Sequence[str], order: Order, skew: Skew, **running: Running) -> DataFrame:
-    """Add running aggregates to ``rows``, per group of ``keys``, in ``order``. Ties fall in any order."""
+    """Add running aggregates to ``rows``, per group of ``keys``, in ``order``.
+
+    Ties fall in any order, and in another when a lost task is run again, so only interchangeable rows may tie.
+    """
     ordinary, hot = skew.split(rows)
     scanned = _in_one_window(ordinary, keys, order, running)
     return scanned if hot is None else scanned.unionByName(_in_slices(hot, keys, order, running))
@@ -165,11 +132,16 @@ def as_of(rows: DataFrame, marks: DataFrame, keys: Sequence[str], skew: Skew, **
 
     ``marks`` holds the keys and a struct ``mark`` whose first field, ``since``, is the point from which it applies.
     """
-    events = rows.unionByName(marks.select(*keys, "mark"), allowMissingColumns=True)
-    for name, point in points.items():
-        placed = events.withColumns({"_at": F.expr(f"coalesce(mark.since, {point})"), "_is_row": F.isnull("mark")})
-        events = scan(placed, keys, ["_at", "_is_row"], skew, **{name: max_so_far("mark")})
-    return events.where("_is_row").drop("mark", "_at", "_is_row")
+
+    def match(events: DataFrame, run: Callable[..., DataFrame]) -> DataFrame:
+        for name, point in points.items():
+            placed = events.withColumns({"_at": F.expr(f"coalesce(mark.since, {point})"), "_is_row": F.isnull("mark")})
+            events = run(placed, keys, ["_at", "_is_row"], {name: max_so_far("mark")})
+        return events.where("_is_row").drop("mark", "_at", "_is_row")
+
+    ordinary, hot = skew.split(rows.unionByName(marks.select(*keys, "mark"), allowMissingColumns=True))
+    matched = match(ordinary, _in_one_window)
+    return matched if hot is None else matched.unionByName(match(hot, _in_slices))
 
 
 def _in_one_window(rows: DataFrame, keys: Sequence[str], order: Order, running: dict[str, Running]) -> DataFrame:

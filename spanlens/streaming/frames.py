@@ -7,7 +7,7 @@ from spanlens.analysis import clock
 from spanlens.functions.cycles import to_milliseconds
 from spanlens.functions.sql import columns
 from spanlens.operators.joins import lookup, union_all
-from spanlens.operators.ordered import measure_skew
+from spanlens.operators.skew import measure_skew
 from spanlens.schemas import CAPTURE
 from spanlens.sinks.store import Append, Change, Upsert
 from spanlens.streaming.runner import Batch, start

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spanlens.analysis.dictionary import known
-from spanlens.analysis.nesting import BOUNDS, SPAN, calls
+from spanlens.analysis.nesting import BOUNDS, SPAN, gather_zones, tally
 from spanlens.analysis.profile import totals_by_name
 from spanlens.functions.cycles import DURATION, HAS_THREAD, IS_COMPLETE, RUNS_FORWARD
 from spanlens.functions.integers import floor_to_multiple
-from spanlens.functions.sql import columns, sums
+from spanlens.functions.sql import columns
 from spanlens.operators.coverage import merge_nearby
 from spanlens.operators.joins import lookup, union_all
-from spanlens.operators.ordered import measure_skew
+from spanlens.operators.skew import measure_skew
 from spanlens.schemas import CAPTURE, THREAD
 from spanlens.sinks.store import Append, Change, Upsert
 from spanlens.streaming.runner import Batch, start
@@ -41,16 +41,15 @@ def keep_profile(zones: DataFrame, texts: DataFrame, output: str, every: str | N
     """
 
     def step(batch: Batch) -> dict[str, Change]:
-        by_id = ["capture_id", "fullname_id"]
-        arrived = batch.rows.where(IS_COMPLETE).select(*SPAN, "fullname_id")
+        rows = batch.rows.select(*SPAN, "fullname_id")
+        arrived = rows.where(IS_COMPLETE)
         earlier = _near(batch.stored("spans", arrived), arrived, margin=0)
-        spans = union_all(arrived.withColumn("is_new", F.lit(True)), earlier.withColumn("is_new", F.lit(False)))
-        delegated = calls(spans, ["fullname_id", "is_new"]).where("is_new OR child_is_new")
-        terms = union_all(
-            batch.rows.select(*by_id, *columns(incl_tsc=DURATION, excl_tsc=DURATION)),
-            delegated.select(*by_id, *columns(excl_tsc="-child_tsc * copies")),
-        )
-        added = known(terms.groupBy(*by_id).agg(*sums("incl_tsc", "excl_tsc")), batch.touched(texts))
+        spans = union_all(rows.withColumn("is_new", F.lit(True)), earlier.withColumn("is_new", F.lit(False)))
+        own = f"if(is_new, {DURATION} * n_zones, NULL)"
+        delegated = "if(is_new OR child_is_new, (child_start_tsc - child_end_tsc) * n_calls, NULL)"
+        changes = {"incl_tsc": f"sum({own})", "excl_tsc": f"sum(coalesce({delegated}, {own}))"}
+        per_id = tally(gather_zones(spans, spans.columns), ["fullname_id"], **changes)
+        added = known(per_id, batch.touched(texts)).drop("fullname_id")
         profile = batch.accumulate("profile", added, ["capture_id", "name"], incl_tsc="sum", excl_tsc="sum")
         return {"spans": Append(arrived), "profile": profile}
 

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-from spanlens.operators.ordered import HOT_GROUP_ROWS
+from spanlens.operators.skew import HOT_GROUP_ROWS
 from spanlens.session import local_session
 from tests import awkward
 

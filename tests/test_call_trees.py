@@ -4,6 +4,7 @@ from itertools import groupby, pairwise
 
 from spanlens import schemas
 from spanlens.analysis import critical_path, hot_path
+from spanlens.operators import chains
 from spanlens.plans.frames import frame_critical_path
 from spanlens.sources.tables import Tables
 from tests.builders import dictionary, frame, zone
@@ -53,12 +54,18 @@ def test_critical_path_crosses_threads_at_wakes_locks_and_waits(spark):
     ]
 
 
-def test_an_overlong_frame_is_walked_whole_in_stretches(spark, monkeypatch):
-    monkeypatch.setattr(critical_path, "STEPS_PER_STRETCH", 4)
+def test_an_overlong_frame_is_walked_whole(spark, monkeypatch):
+    monkeypatch.setattr(chains, "SMALL_GROUP_LINKS", 4)
     steps = one_frame(spark, [zone(1, 0, start, start + 10) for start in range(0, 100, 10)], ["Step"])
     assert [critical_tsc for _, _, critical_tsc, _ in steps] == [10] * 10
 
 
+def test_large_frames_get_the_same_paths_as_small_ones(spark, awkward_dir, monkeypatch):
+    in_arrays = rows_of(frame_critical_path(spark, awkward_dir))
+    monkeypatch.setattr(chains, "SMALL_GROUP_LINKS", 6)
+    assert_same_rows(frame_critical_path(spark, awkward_dir), in_arrays)
+
+
 def test_critical_paths_advance_in_time_and_fit_their_frames(spark, awkward_dir, small_hot_groups):
     rows = sorted(frame_critical_path(spark, awkward_dir).collect(), key=lambda row: row[:3])
     assert {row.link for row in rows} == {"end", "thread", "wake", "wait", "lock"}

@@ -14,6 +14,7 @@ from spanlens.operators import copies, intervals, ordered
 from spanlens.operators.chains import follow_chains
 from spanlens.operators.graphs import shortest_hops, strong_components
 from spanlens.operators.neighbours import nearest_neighbours
+from spanlens.operators.skew import measure_skew
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 
@@ -64,7 +65,7 @@ def groups_of(rows: list[tuple]) -> dict:
 @pytest.fixture
 def table_and_skew(spark, lopsided, small_hot_groups):
     table = frame(spark, "k int, v bigint", lopsided).repartition(8)
-    skew = ordered.measure_skew(table, ["k"])
+    skew = measure_skew(table, ["k"])
     assert len(skew.hot) == 1
     return table, skew
 
@@ -107,10 +108,10 @@ def test_large_counts_unfold_in_chunks(spark):
     assert Counter(label for (label,) in rows_of(repeated)) == counts
 
 
-def test_chains_are_followed_to_a_null_or_dangling_end(spark):
-    links = [(1, n, n - 1 if n else None, [n]) for n in range(11)] + [(2, 5, 4, [5])]
-    followed = follow_chains(frame(spark, "k int, node int, next int, trail array<int>", links), ["k"])
-    assert_same_rows(followed, [(1, n, list(range(n, -1, -1))) for n in range(11)] + [(2, 5, [5])])
+def test_chains_are_followed_to_their_ends(spark):
+    links = [(n, n - 1 if n else None, [n]) for n in range(11)] + [(20, None, [20]), (21, 1, [21])]
+    followed = follow_chains(frame(spark, "node int, next int, trail array<int>", links))
+    assert_same_rows(followed, [(n, list(range(n, -1, -1))) for n in range(11)] + [(20, [20]), (21, [21, 1, 0])])
 
 
 @pytest.fixture(scope="module")

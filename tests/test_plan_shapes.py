@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from spanlens.analysis import nesting
 from spanlens.operators.joins import lookup
 from spanlens.plans.catalog import all_queries
-from spanlens.sources.tables import Tables
 from tests.compare import assert_matches_statement
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -42,10 +41,11 @@ def test_top_lists_are_cut_before_the_shuffle(spark, awkward_dir, capsys):
     assert re.search(r"WindowGroupLimit .*dense_rank.*Partial", plan)
 
 
-def test_parents_and_children_share_one_shuffle_of_the_zones(spark, awkward_dir, capsys):
-    totals = nesting.child_totals(Tables(spark, awkward_dir).zones, ["fullname_id"]).where("fullname_id > 1")
-    plan = plan_of(totals, capsys, run=True)
-    assert re.search(r"ReusedExchange \[capture_id#\w+, thread_id#\w+, depth#\w+, start", plan)
+def test_parents_children_and_starts_share_one_shuffle_of_the_zones(spark, awkward_dir, capsys, monkeypatch):
+    plans = []
+    monkeypatch.setattr(nesting, "materialise", lambda rows: plans.append(plan_of(rows, capsys)) or rows)
+    all_queries()["zone_profile"](spark, awkward_dir)
+    assert [(plan.count("Exchange"), plan.count("FileScan")) for plan in plans] == [(1, 1)]
 
 
 def test_a_hot_key_is_split_in_a_join_between_two_aggregations(spark, capsys, configure):
@@ -70,5 +70,6 @@ def test_one_busy_thread_with_a_long_pause_and_many_copies_is_not_quadratic(spar
     """
     pause = spark.range(1).selectExpr("0", "0L", f"{10**15}L")
     zones = spark.range(n).selectExpr(shapes).union(pause).withColumns({"capture_id": F.lit(1), "thread_id": F.lit(1)})
-    pairs = nesting.calls(zones).selectExpr("count(*)", "sum(copies * child_copies)").first()
+    parts = nesting.tally(nesting.gather_zones(zones), [], n_pairs="count_if(n_calls > 0)", n_calls="sum(n_calls)")
+    pairs = parts.selectExpr("sum(n_pairs)", "sum(n_calls)").first()
     assert tuple(pairs) == (2 * n + 1, 2 * n + n * n)
