@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanlens.analysis.dictionary import known, with_text
-from spanlens.analysis.nesting import BOUNDS, LEVEL, LEVEL_ORDER, SPAN, gather_zones, in_both_roles
+from spanlens.analysis.nesting import BOUNDS, LEVEL, LEVEL_ORDER, gather_zones, in_both_roles
 from spanlens.functions.cycles import DURATION, IS_COMPLETE, RUNS_FORWARD
 from spanlens.functions.sql import columns, sums
 from spanlens.operators.chains import follow_chains
@@ -21,8 +21,17 @@ from spanlens.workspace import materialise
 
 
 def stacks(zones: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each node's ``duration_tsc`` and ``names``: its own, then those of its ancestors up to its root."""
-    return follow_chains(parent_links(zones, texts)).selectExpr("capture_id", "duration_tsc", "trail AS names")
+    """Each node's ``duration_tsc`` and ``names``: its own, then those of its ancestors up to its root.
+
+    Most nodes are leaves. They stay out of the climb and take their parent's finished stack afterwards.
+    """
+    links = parent_links(zones, texts)
+    hangs_below = "is_leaf AND next IS NOT NULL"
+    branches = follow_chains(links.where(f"NOT ({hangs_below})"))
+    leaves = links.where(hangs_below).join(branches.selectExpr("node AS next", "trail AS callers"), "next")
+    return branches.selectExpr("capture_id", "duration_tsc", "trail AS names").union(
+        leaves.selectExpr("capture_id", "duration_tsc", "concat(trail, callers)")
+    )
 
 
 def call_paths(zones: DataFrame, texts: DataFrame) -> DataFrame:
@@ -54,7 +63,7 @@ def parent_links(zones: DataFrame, texts: DataFrame) -> DataFrame:
     The last node above a child to have started is its parent whenever it contains it. Only the children for which
     that fails, though an earlier node reaches far enough, need a join.
     """
-    swept = materialise(with_text(_sweep(zones), texts, "fullname_id", "name"))
+    swept = materialise(with_text(_sweep(_nodes(zones)), texts, "fullname_id", "name"))
     # A guest was numbered in the slice that it visits, but has to be referred to by the number that it has at home.
     at_home = "max(if(is_guest, NULL, node)) OVER (PARTITION BY capture_id, thread_id, level, low, high, name_id)"
     candidates = (
@@ -62,19 +71,29 @@ def parent_links(zones: DataFrame, texts: DataFrame) -> DataFrame:
         .withColumnsRenamed({"start_tsc": "low", "end_tsc": "high", "fullname_id": "name_id"})
         .select(*LEVEL, "low", "high", "name_id", *columns(next=at_home))
     )
-    doubtful = swept.where("grids IS NOT NULL").select(*LEVEL, *BOUNDS, "node", "name", "duration_tsc", "grids")
+    doubtful = swept.where("grids IS NOT NULL").drop("next")
     pairs = join_in_grids(candidates, doubtful, LEVEL, ("low", "high"), BOUNDS, "grids")
     adopted = top_per_group(pairs, ["node"], [F.desc("low"), "high", F.asc_nulls_last("name_id")], 1)
-    link = ["node", "next", "capture_id", "duration_tsc", "array(name) AS trail"]
+    link = ["node", "next", "is_leaf", "capture_id", "duration_tsc", "array(name) AS trail"]
     return swept.where("is_child AND grids IS NULL").selectExpr(*link).union(materialise(adopted.selectExpr(*link)))
 
 
-def _sweep(zones: DataFrame) -> DataFrame:
-    """Every node as a child, with ``next`` or else the ``grids`` to search, and the overlapping ones as parents too."""
+def _nodes(zones: DataFrame) -> DataFrame:
+    """The gathered nodes, numbered. A node ``is_leaf`` for certain if nothing else starts during it on its thread."""
     gathered = gather_zones(zones.where(f"{IS_COMPLETE} AND {RUNS_FORWARD}"), ["fullname_id"])
-    # Sorted, the nodes get the same numbers again if a lost task has to be repeated.
-    distinct = gathered.drop("copies").distinct().sortWithinPartitions(*SPAN, "fullname_id", "slice")
-    nodes = distinct.withColumn("node", F.monotonically_increasing_id())
+    identity = "start_tsc, depth, end_tsc, fullname_id"
+    following = f"lead(struct({identity})) OVER (PARTITION BY capture_id, thread_id, slice ORDER BY {identity})"
+    is_leaf = "NOT is_cut AND coalesce(following.start_tsc > end_tsc, true)"
+    # The window leaves the nodes in a total order, so they get the same numbers if a lost task has to be repeated.
+    return (
+        gathered.select("*", *columns(following=following))
+        .where(f"following IS DISTINCT FROM struct({identity})")
+        .select(*gathered.columns, *columns(is_leaf=is_leaf, node="monotonically_increasing_id()"))
+    )
+
+
+def _sweep(nodes: DataFrame) -> DataFrame:
+    """Every node as a child, with ``next`` or else the ``grids`` to search, and the overlapping ones as parents too."""
     preferred_last = f"{LEVEL_ORDER}, end_tsc DESC, fullname_id DESC NULLS FIRST"
     so_far = f"OVER ({preferred_last} ROWS UNBOUNDED PRECEDING)"
     above = columns(
@@ -93,7 +112,7 @@ def _sweep(zones: DataFrame) -> DataFrame:
         .withColumn("is_left_over", F.expr(is_left_over))
         .where("is_child OR is_left_over")
         .select(
-            *["capture_id", "node", "fullname_id", "is_child", "is_guest"],
+            *["capture_id", "node", "fullname_id", "is_leaf", "is_child", "is_guest"],
             *columns(
                 next=f"if({fits}, latest.node, NULL)",
                 grids="if(is_child AND is_left_over, all_grids, NULL)",

@@ -11,8 +11,9 @@ from spanlens.analysis.dictionary import with_text
 from spanlens.functions.cycles import DURATION, to_milliseconds, to_seconds
 from spanlens.functions.integers import real_difference
 from spanlens.functions.sql import columns
+from spanlens.operators.as_of import as_of
 from spanlens.operators.joins import lookup
-from spanlens.operators.ordered import as_of, group_total, max_before, position, scan
+from spanlens.operators.ordered import group_total, max_before, position, scan
 from spanlens.operators.skew import Skew, measure_skew
 from spanlens.schemas import CAPTURE
 

@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanlens.cluster import fits_broadcast
 from spanlens.functions.cycles import DURATION
 from spanlens.functions.sql import columns
 from spanlens.operators.joins import lookup
 
 TEXT_ID_COLUMNS = ("fullname_id", "filename_id", "path_id")
 
+# ``decode`` broadcasts a dictionary only after measuring that it takes no more memory than this.
+MOST_BROADCAST_BYTES = 256 << 20
+BYTES_PER_ENTRY = 96
+
 
 def with_text(rows: DataFrame, texts: DataFrame, id_column: str, name: str, how: str = "left") -> DataFrame:
     """Add column ``name`` with the text that ``id_column`` stands for in the row's capture.
@@ -32,15 +35,18 @@ def decode(rows: DataFrame, texts: DataFrame, id_columns: Sequence[str] = TEXT_I
     """
     id_columns = list(dict.fromkeys(id_columns))
 
-    def decode_each(table: DataFrame) -> DataFrame:
+    def decode_each(table: DataFrame, entries: DataFrame) -> DataFrame:
         for column in id_columns:
-            table = with_text(table, texts, column, f"{column}_text")
+            table = with_text(table, entries, column, f"{column}_text")
         return table
 
-    if len(id_columns) < 2 or fits_broadcast(texts):
-        return decode_each(rows)
+    if len(id_columns) < 2:
+        return decode_each(rows, texts)
+    size = f"coalesce(sum(octet_length(string(content))), 0) + count(*) * {BYTES_PER_ENTRY}"
+    if texts.selectExpr(size).first()[0] <= MOST_BROADCAST_BYTES:
+        return decode_each(rows, F.broadcast(texts))
     keys = ["capture_id", *id_columns]
-    return lookup(rows, decode_each(rows.select(*keys).distinct()), keys)
+    return lookup(rows, decode_each(rows.select(*keys).distinct(), texts), keys)
 
 
 def select_decoded(

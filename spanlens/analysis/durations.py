@@ -23,7 +23,7 @@ def measured(zones: DataFrame) -> DataFrame:
 
 def exact_percentiles(zones: DataFrame, texts: DataFrame, rates: DataFrame) -> DataFrame:
     """The median, tail and worst duration of each name in milliseconds, over all captures with a positive rate."""
-    timed = with_positive_rate(named(measured(zones), texts), rates)
+    timed = named(measured(zones), with_positive_rate(texts, rates))
     values = materialise(timed.select("name", to_milliseconds("duration_tsc").alias("ms")))
     skew = measure_skew(values, ["name"])
     report = percentiles(values, ["name"], "ms", skew, p50_ms=50, p95_ms=95, p99_ms=99, max_ms=100)

@@ -24,7 +24,7 @@ def dominant_names(zones: DataFrame, texts: DataFrame, n_tiles: int = 32) -> Dat
     tile_numbers = "explode(sequence(int((start_tsc - origin) div width), int((end_tsc - 1 - origin) div width)))"
     overlap = "least(end_tsc - origin, (tile_no + 1) * width) - greatest(start_tsc - origin, tile_no * width)"
     return (
-        lookup(named(drawn, texts), tilings, CAPTURE)
+        named(drawn, lookup(texts, tilings, CAPTURE))
         .withColumn("tile_no", F.expr(tile_numbers))
         .groupBy(*LANE, "tile_no", "name")
         .agg(*columns(n_zones="count(*)", name_tsc=f"sum({overlap})"))

@@ -1,4 +1,4 @@
-"""What the session can take on: how wide it shuffles, what it may broadcast, and several actions at once."""
+"""What the session can take on: how wide it shuffles, and several actions at once."""
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -6,7 +6,7 @@ from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
@@ -17,12 +17,6 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(partitions or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``, so Spark will broadcast them."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, in the caller's job group, and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

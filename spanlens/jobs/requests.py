@@ -78,7 +78,8 @@ def _needs() -> Column:
 
 def _unpack_needed(files: DataFrame, needs: DataFrame) -> Unpacked:
     wanted = {purpose: f"collect_set(if(purpose = '{purpose}', table_name, NULL))" for purpose in ("load", "dump")}
-    work = files.join(needs.groupBy("file_id").agg(*columns(**wanted)), "file_id")
+    # Written down, the orders have a known size, and if that is small the files' bytes need not be shuffled.
+    work = files.join(materialise(needs.groupBy("file_id").agg(*columns(**wanted))), "file_id")
     return unpack(work, load=F.col("load"), dump=F.col("dump"))
 
 

@@ -11,7 +11,7 @@ from spanlens.analysis.dictionary import named
 from spanlens.analysis.profile import totals_by_id
 from spanlens.cluster import in_parallel
 from spanlens.functions.names import template
-from spanlens.functions.sql import columns, sums
+from spanlens.functions.sql import columns
 from spanlens.operators.joins import lookup, union_all
 from spanlens.schemas import CAPTURE
 
@@ -63,14 +63,10 @@ class Axes:
         listed = f"CAST(array({', '.join(f'{key}L' for key in self.own)}) AS ARRAY<BIGINT>)"
         own_axis = f"nullif(array_position({listed}, xxhash64(template)), 0) - 1"
         shared_axis = f"{len(self.own)} + pmod(xxhash64(template), {self.shared})"
-        dense = f"transform(sequence(0L, {len(self) - 1}), axis -> coalesce(double(entries[axis]), 0D))"
-        return (
-            weights.groupBy(*keys, *columns(axis=f"coalesce({own_axis}, {shared_axis})"))
-            .agg(*sums("weight"))
-            .groupBy(*keys)
-            .agg(*columns(entries="map_from_entries(collect_list(struct(axis, weight)))"))
-            .select(*keys, *columns(vector=dense))
-        )
+        placed = weights.withColumn("axis", F.expr(f"int(coalesce({own_axis}, {shared_axis}))"))
+        entries = ", ".join(f"coalesce(double(`{axis}`), 0)" for axis in range(len(self)))
+        spread = placed.groupBy(*keys).pivot("axis", list(range(len(self)))).sum("weight")
+        return spread.select(*keys, *columns(vector=f"array({entries})"))
 
 
 def with_fold(rows: DataFrame) -> DataFrame:

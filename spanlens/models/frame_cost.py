@@ -1,14 +1,15 @@
 """Learning how long a frame should take from the zones that it ran, to tell heavy frames from unexplained stutters."""
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanlens.analysis.clock import joint_skew
 from spanlens.analysis.frames import FRAME, frames_with_median, starting_in
 from spanlens.functions.sql import columns
-from spanlens.models.features import Axes, out_of_fold, with_fold, with_template
+from spanlens.models.features import Axes, out_of_fold, template_weights, with_fold, with_template
 from spanlens.operators.joins import lookup
 from spanlens.schemas import CAPTURE
 from spanlens.workspace import materialise
@@ -27,21 +28,16 @@ def predict_frame_lengths(zones: DataFrame, texts: DataFrame, ticks: DataFrame)
     The model is a ridge regression of the logarithm on how many more or fewer zones of each template start in the
     frame than in its capture's average frame. It never sees a duration.
     """
-    frames = materialise(frames_with_median(ticks))
+    frames, axes = materialise(frames_with_median(ticks)), Axes.of(template_weights(zones, texts, "n_zones"))
     started = starting_in(zones.select("capture_id", "start_tsc", "fullname_id"), frames, joint_skew(zones, ticks))
-    counts = materialise(with_template(started, texts).groupBy(*FRAME, "template").agg(*columns(weight="count(*)")))
-    axes = Axes.of(counts)
-
-    per_capture = axes.vectors(counts, CAPTURE).join(frames.groupBy("capture_id").count(), "capture_id")
-    averages = per_capture.select("capture_id", *columns(average="transform(vector, total -> total / count)"))
-    described = lookup(frames.join(axes.vectors(counts, FRAME), list(FRAME), "left"), averages, CAPTURE, "left")
-    own, usual = (F.coalesce(side, axes.zeros()) for side in ("vector", "average"))
-    surplus = F.zip_with(own, usual, lambda count, average: count - average)
-    examples = materialise(
-        with_fold(described).select(
-            *FRAME, "fold", *columns(relative_length="frame_tsc / median_tsc"), surplus.alias("surplus")
-        )
+    vectors = axes.vectors(with_template(started, texts).withColumn("weight", F.lit(1)), FRAME)
+    described = materialise(
+        frames.join(vectors, list(FRAME), "left").withColumn("vector", F.coalesce("vector", axes.zeros()))
     )
+    average = vector_to_array(Summarizer.mean(array_to_vector("vector"))).alias("average")
+    surplus = F.zip_with("vector", "average", lambda count, usual: count - usual).alias("surplus")
+    compared = lookup(with_fold(described), described.groupBy("capture_id").agg(average), CAPTURE)
+    examples = materialise(compared.select(*FRAME, "fold", *columns(relative_length="frame_tsc / median_tsc"), surplus))
     label = F.expr(_clamp("ln(relative_length)", TRAINING_LIMIT))
     return out_of_fold(examples.withColumns({"features": array_to_vector("surplus"), "label": label}), _predict)
 
@@ -62,7 +58,8 @@ def _predict(training: DataFrame, held_out: DataFrame) -> DataFrame:
         scored = held_out.withColumn("prediction", F.lit(0.0))
     else:
         scored = LinearRegression(solver="normal", regParam=RIDGE_PENALTY).fit(training).transform(held_out)
-    predicted = columns(predicted_length=f"exp({_clamp('prediction', PREDICTION_LIMIT)})")
+    # The last digits depend on the order in which tasks finish. Rounding them away makes runs repeatable.
+    predicted = columns(predicted_length=f"exp({_clamp('round(prediction, 6)', PREDICTION_LIMIT)})")
     return scored.select(*FRAME, "fold", "relative_length", *predicted)
 
 

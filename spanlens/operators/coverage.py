@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanlens.functions.integers import floor_to_multiple
 from spanlens.functions.sql import columns, sums
 from spanlens.operators.ordered import max_before, max_so_far, scan, sum_so_far
-from spanlens.operators.skew import Skew
+from spanlens.operators.skew import Skew, measure_skew
 
 
 def sweep(intervals: DataFrame, keys: Sequence[str], skew: Skew) -> DataFrame:
@@ -21,14 +22,16 @@ def sweep(intervals: DataFrame, keys: Sequence[str], skew: Skew) -> DataFrame:
     return swept.select("*", *changes).drop("_reach")
 
 
-def merge_nearby(intervals: DataFrame, keys: Sequence[str], skew: Skew, max_gap: int, weight: str) -> DataFrame:
+def merge_nearby(intervals: DataFrame, keys: Sequence[str], max_gap: int, weight: str) -> DataFrame:
     """Merge each group's intervals across gaps of up to ``max_gap``, adding up their ``weight`` column."""
+    merged = [*columns(start_tsc="min(start_tsc)", end_tsc="max(end_tsc)"), *sums(weight)]
+    # Intervals that start within one gap's length of each other belong together, and merge before the shuffle.
+    cell = floor_to_multiple("start_tsc", max_gap + 1).alias("_cell")
+    skew = measure_skew(intervals, keys)
+    pieces = skew.computed_once(intervals.groupBy(*keys, cell).agg(*merged).drop("_cell"))
     opens_at = f"if(gap_tsc <= {max_gap:d}, NULL, start_tsc)"
-    # Of intervals with equal starts, the one that opened the run has to come first again.
-    order = ["start_tsc", F.desc_nulls_first("gap_tsc")]
-    labelled = scan(sweep(intervals, keys, skew), keys, order, skew, _run=max_so_far(opens_at))
-    runs = labelled.groupBy(*keys, "_run").agg(*columns(end_tsc="max(end_tsc)"), *sums(weight))
-    return runs.withColumnRenamed("_run", "start_tsc")
+    labelled = scan(sweep(pieces, keys, skew), keys, ["start_tsc"], skew, _run=max_so_far(opens_at))
+    return labelled.groupBy(*keys, "_run").agg(*merged).drop("_run")
 
 
 def occupancy(intervals: DataFrame, keys: Sequence[str], party: str, skew: Skew) -> DataFrame:

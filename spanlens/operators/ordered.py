@@ -1,4 +1,4 @@
-"""Running aggregates, ranks, percentiles and as-of matches over ordered groups of any size.
+"""Running aggregates, ranks and percentiles over ordered groups of any size.
 
 A window sorts each group in one task, which is the cheapest plan for ordinary groups and hopeless for a group with
 a third of all rows. ``scan`` therefore uses a plain window only for groups that were counted and found small. It
@@ -127,23 +127,6 @@ def with_median(rows: DataFrame, keys: Sequence[str], value: str, skew: Skew, na
     return result.unionByName(lookup(hot, middles.selectExpr(*keys, "n", f"{value} AS {name}"), keys))
 
 
-def as_of(rows: DataFrame, marks: DataFrame, keys: Sequence[str], skew: Skew, **points: str) -> DataFrame:
-    """For each of a row's ``points``, add the last mark of its group at or before it; null if there is none.
-
-    ``marks`` holds the keys and a struct ``mark`` whose first field, ``since``, is the point from which it applies.
-    """
-
-    def match(events: DataFrame, run: Callable[..., DataFrame]) -> DataFrame:
-        for name, point in points.items():
-            placed = events.withColumns({"_at": F.expr(f"coalesce(mark.since, {point})"), "_is_row": F.isnull("mark")})
-            events = run(placed, keys, ["_at", "_is_row"], {name: max_so_far("mark")})
-        return events.where("_is_row").drop("mark", "_at", "_is_row")
-
-    ordinary, hot = skew.split(rows.unionByName(marks.select(*keys, "mark"), allowMissingColumns=True))
-    matched = match(ordinary, _in_one_window)
-    return matched if hot is None else matched.unionByName(match(hot, _in_slices))
-
-
 def _in_one_window(rows: DataFrame, keys: Sequence[str], order: Order, running: dict[str, Running]) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumns(

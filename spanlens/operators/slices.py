@@ -1,15 +1,19 @@
-"""One shuffle after which windows and aggregations over intervals need no other.
+"""Cutting hot groups into slices of time, and one shuffle after which work on intervals needs no other.
 
-An ordinary group goes to one task whole. A hot group is cut into slices of time that hold about equally many rows.
-An interval is *at home* in the slice where it starts, and a *guest* in each later slice that it reaches, so every
-slice sees everything that is open during it.
+An ordinary group goes to one task whole. A hot group is cut into slices that hold about equally many rows. An
+interval is *at home* in the slice where it starts, and a *guest* in each later slice that it reaches, so every slice
+sees everything that is open during it.
 """
 
 import math
+from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spanlens.cluster import shuffle_width
 from spanlens.functions.sql import columns
@@ -21,6 +25,33 @@ SAMPLES_PER_SLICE = 20
 PLACEMENT = {"slice": "0", "copies": "1L", "is_guest": "false", "is_cut": "false"}
 
 
+@dataclass(frozen=True)
+class Slices:
+    """Where each slice ``starts``, and how many even ``shares`` of the rows it holds: one, unless many have one time.
+
+    They come from a sample and only balance the work. Any other slices would give the same results.
+    """
+
+    starts: tuple[float, ...]
+    shares: tuple[int, ...]
+
+    @classmethod
+    def of(cls, rows: DataFrame, time: str, n_rows: int) -> Self:
+        """Slice about ``n_rows`` rows by the SQL ``time``. The size of the sample follows the cluster, not the data."""
+        n_samples = SAMPLES_PER_SLICE * SLICES_PER_TASK * shuffle_width(rows.sparkSession)
+        sample = rows.selectExpr(_as_double(time)).sample(min(n_samples / n_rows, 1.0), seed=0)
+        quantiles = Counter(sorted(value for (value,) in sample.collect())[::SAMPLES_PER_SLICE] or [0.0])
+        return cls((-math.inf, *quantiles), (1, *quantiles.values()))
+
+    def number(self, rows: DataFrame, **times: str) -> DataFrame:
+        """Add the number of the slice in which each of the SQL ``times`` lies."""
+        values = {f"{name}_time": F.expr(_as_double(time)) for name, time in times.items()}
+        splits = [[*self.starts, math.inf]] * len(times)
+        buckets = Bucketizer(splitsArray=splits, inputCols=list(values), outputCols=list(times))
+        numbered = buckets.transform(rows.withColumns(values)).drop(*values)
+        return numbered.withColumns({name: F.col(name).cast("int") for name in times})
+
+
 def gather(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition rows with a ``start_tsc`` and an ``end_tsc`` by ``keys`` and ``slice``.
 
@@ -31,24 +62,17 @@ def gather(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     ordinary, hot = skew.split(intervals)
     if hot is None:
         return ordinary.repartition(*keys).select("*", *columns(**PLACEMENT))
-    sliced = _slice(hot, _cuts(hot, skew.hot_rows))
+    home = "coalesce(start_tsc, end_tsc)"
+    folded = hot.groupBy(*hot.columns).agg(*columns(copies="count(*)"))
+    sliced = (
+        Slices.of(hot, home, skew.hot_rows)
+        .number(folded, _home=home, _last="greatest(start_tsc, end_tsc)")
+        .select("*", *columns(slice="explode(sequence(_home, _last))"))
+        .select(*folded.columns, "slice", *columns(is_guest="slice > _home", is_cut="_last > _home"))
+    )
     return ordinary.select("*", *columns(**PLACEMENT)).unionByName(sliced).repartition(*keys, "slice")
 
 
-def _cuts(intervals: DataFrame, n_rows: int) -> list[float]:
-    """Evenly spaced quantiles of a sample whose size follows the cluster, not the data. Any cuts give right results."""
-    n_samples = SAMPLES_PER_SLICE * SLICES_PER_TASK * shuffle_width(intervals.sparkSession)
-    times = intervals.selectExpr("double(coalesce(start_tsc, end_tsc, 0))").sample(min(n_samples / n_rows, 1.0), seed=0)
-    quantiles = sorted(time for (time,) in times.collect())[::SAMPLES_PER_SLICE]
-    return sorted({-math.inf, 0.0, *quantiles, math.inf})
-
-
-def _slice(intervals: DataFrame, cuts: list[float]) -> DataFrame:
-    folded = intervals.groupBy(*intervals.columns).agg(*columns(copies="count(*)"))
-    placing = Bucketizer(splitsArray=[cuts, cuts], inputCols=["start_tsc", "end_tsc"], outputCols=["_from", "_to"])
-    return (
-        placing.transform(folded)
-        .select("*", *columns(_home="int(coalesce(_from, _to, 0))"))
-        .select("*", *columns(slice="explode(sequence(_home, greatest(_home, int(_to))))"))
-        .select(*folded.columns, "slice", *columns(is_guest="slice > _home", is_cut="coalesce(_to > _home, false)"))
-    )
+def _as_double(time: str) -> str:
+    """Rounding keeps the order of times, which is all that slicing needs."""
+    return f"double(coalesce({time}, 0))"

@@ -16,7 +16,6 @@ from spanlens.functions.integers import floor_to_multiple
 from spanlens.functions.sql import columns
 from spanlens.operators.coverage import merge_nearby
 from spanlens.operators.joins import lookup, union_all
-from spanlens.operators.skew import measure_skew
 from spanlens.schemas import CAPTURE, THREAD
 from spanlens.sinks.store import Append, Change, Upsert
 from spanlens.streaming.runner import Batch, start
@@ -94,10 +93,8 @@ def keep_bursts(
 
     def step(batch: Batch) -> dict[str, Change]:
         arrived = batch.rows.where(f"{RUNS_FORWARD} AND {HAS_THREAD}").select(*THREAD, *BOUNDS, *columns(n_zones="1L"))
-        stored = batch.stored("bursts", arrived)
-        reopened = _near(stored, arrived, max_gap_tsc)
-        pieces = union_all(arrived, reopened)
-        bursts = merge_nearby(pieces, THREAD, measure_skew(pieces, THREAD), max_gap_tsc, "n_zones")
+        reopened = _near(batch.stored("bursts", arrived), arrived, max_gap_tsc)
+        bursts = merge_nearby(union_all(arrived, reopened), THREAD, max_gap_tsc, "n_zones")
         return {"bursts": Upsert(bursts, [*THREAD, "start_tsc"], retired=reopened)}
 
     return start(zones, output, step, every)

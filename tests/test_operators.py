@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from spanlens.operators import copies, intervals, ordered
+from spanlens.operators.as_of import as_of
 from spanlens.operators.chains import follow_chains
 from spanlens.operators.graphs import shortest_hops, strong_components
 from spanlens.operators.neighbours import nearest_neighbours
@@ -99,7 +100,7 @@ def test_as_of_takes_the_last_mark_at_or_before_a_row(spark, table_and_skew, lop
     marks = [(None, -20), (None, 7), (None, 30), (1, 0)]
     mark_table = frame(spark, "k int, since bigint", marks).withColumn("mark", F.struct("since"))
     expected = [(k, v, max((at for key, at in marks if key == k and at <= v), default=None)) for k, v in lopsided]
-    assert_same_rows(ordered.as_of(table, mark_table, ["k"], skew, found="v").select("k", "v", "found.since"), expected)
+    assert_same_rows(as_of(table, mark_table, ["k"], skew, found="v").select("k", "v", "found.since"), expected)
 
 
 def test_large_counts_unfold_in_chunks(spark):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanlens.analysis import nesting
+from spanlens.analysis import dictionary, nesting
 from spanlens.operators.joins import lookup
 from spanlens.plans.catalog import all_queries
 from tests.compare import assert_matches_statement
@@ -57,8 +57,9 @@ def test_a_hot_key_is_split_in_a_join_between_two_aggregations(spark, capsys, co
 
 
 @pytest.mark.parametrize("name", ["text_decode", "decoded_select", "zone_profile", "zone_children"])
-def test_results_do_not_depend_on_small_tables_being_broadcast(spark, awkward_dir, configure, name):
+def test_results_do_not_depend_on_small_tables_being_broadcast(spark, awkward_dir, configure, monkeypatch, name):
     configure(NOTHING_IS_SMALL)
+    monkeypatch.setattr(dictionary, "MOST_BROADCAST_BYTES", 0)
     assert_matches_statement(all_queries()[name](spark, awkward_dir), name, awkward_dir)
 
 
