@@ -76,8 +76,10 @@ def trends(zones: DataFrame, texts: DataFrame, min_zones: int = 30) -> DataFrame
     ``growth_tsc`` is how much the least-squares line of duration on start rises from the name's first start to its
     last, and ``correlation`` says how closely the durations follow it. Names with few zones or one start are left out.
     """
-    origins = zones.groupBy("capture_id").agg(*columns(origin="min(start_tsc)"))
-    entries = lookup(texts, origins, CAPTURE)
+    # Starts are measured from their name's first one, so that large counters lose no digits.
+    per_id = measured(zones).groupBy("capture_id", "fullname_id").agg(*columns(origin="min(start_tsc)"))
+    origins = named(per_id, texts).groupBy("capture_id", *columns(content="name")).agg(*columns(origin="min(origin)"))
+    entries = lookup(texts, origins, ["capture_id", "content"])
     points = named(measured(zones), entries).withColumn("x", real_difference("start_tsc", "origin"))
     covariance = "covar_pop(x, duration_tsc)"
     correlation = f"try_divide({covariance}, sqrt(var_pop(x) * var_pop(duration_tsc)))"
