@@ -20,6 +20,7 @@ from spanlens.schemas import CAPTURE
 TIMELINE_COLUMNS = ("name", "thread_id", "start_s", "duration_ms", "depth")
 
 IS_SAMPLE = "tick IS NOT NULL AND tsc IS NOT NULL"
+COUNTER_ADVANCES = "clocks_per_second > 0"
 
 _ONLY_TICK_RATE = "if(min(ticks_per_second) = max(ticks_per_second), min(ticks_per_second), NULL)"
 _LEAST_COUNTER = f"{-(2**63)}L"
@@ -57,7 +58,7 @@ def clock_rates(ticks: DataFrame, sessions: DataFrame, skew: Skew | None = None)
 
 def with_positive_rate(rows: DataFrame, rates: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``clocks_per_second`` to the rows of the captures whose counter was measured to advance."""
-    return lookup(rows, rates.where("clocks_per_second > 0"), CAPTURE, how)
+    return lookup(rows, rates.where(COUNTER_ADVANCES), CAPTURE, how)
 
 
 def timeline(zones: DataFrame, texts: DataFrame, rates: DataFrame) -> DataFrame:

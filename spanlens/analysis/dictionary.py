@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spanlens.functions.cycles import DURATION
 from spanlens.functions.sql import columns
 from spanlens.operators.joins import lookup
+from spanlens.workspace import materialise
 
 TEXT_ID_COLUMNS = ("fullname_id", "filename_id", "path_id")
 
@@ -17,11 +18,7 @@ BYTES_PER_ENTRY = 96
 
 
 def with_text(rows: DataFrame, texts: DataFrame, id_column: str, name: str, how: str = "left") -> DataFrame:
-    """Add column ``name`` with the text that ``id_column`` stands for in the row's capture.
-
-    Any further columns of ``texts`` come along. Attaching a per-capture value to the dictionary first thus spares
-    the much larger ``rows`` a second join.
-    """
+    """Add column ``name`` with the text that ``id_column`` stands for in the row's capture."""
     entries = texts.withColumnsRenamed({"capture_id": "_capture_id", "id": "_id", "content": name})
     is_entry = F.expr(f"capture_id = _capture_id AND `{id_column}` = _id")
     return rows.join(entries, is_entry, how).drop("_capture_id", "_id")
@@ -80,6 +77,16 @@ def named(rows: DataFrame, texts: DataFrame) -> DataFrame:
     return known(rows, texts.where("content IS NOT NULL"))
 
 
+def named_with(rows: DataFrame, texts: DataFrame, values: DataFrame, how: str = "left") -> DataFrame:
+    """``named``, with the columns of ``values``, which has a row per capture or per capture and ``content``.
+
+    Attaching them to the dictionary spares the much larger ``rows`` a second join. It is then written down, so that
+    Spark knows its size before it decides whether to shuffle ``rows``.
+    """
+    keys = [key for key in ("capture_id", "content") if key in values.columns]
+    return named(rows, materialise(lookup(texts, values, keys, how)))
+
+
 def audit(zones: DataFrame, texts: DataFrame) -> DataFrame:
     """Check each capture's dictionary against its zones.
 

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanlens.analysis.clock import with_positive_rate
-from spanlens.analysis.dictionary import named
+from spanlens.analysis.clock import COUNTER_ADVANCES
+from spanlens.analysis.dictionary import named, named_with
 from spanlens.analysis.register import with_capture_columns
 from spanlens.functions.cycles import DURATION, RUNS_FORWARD, to_milliseconds
 from spanlens.functions.integers import floor_to_power_of_two, real_difference
 from spanlens.functions.sql import columns
-from spanlens.operators.joins import lookup
 from spanlens.operators.ordered import percentiles, top_distinct_per_group, with_median
 from spanlens.operators.skew import measure_skew
 from spanlens.schemas import CAPTURE
@@ -23,7 +22,7 @@ def measured(zones: DataFrame) -> DataFrame:
 
 def exact_percentiles(zones: DataFrame, texts: DataFrame, rates: DataFrame) -> DataFrame:
     """The median, tail and worst duration of each name in milliseconds, over all captures with a positive rate."""
-    timed = named(measured(zones), with_positive_rate(texts, rates))
+    timed = named_with(measured(zones), texts, rates.where(COUNTER_ADVANCES), "inner")
     values = materialise(timed.select("name", to_milliseconds("duration_tsc").alias("ms")))
     skew = measure_skew(values, ["name"])
     report = percentiles(values, ["name"], "ms", skew, p50_ms=50, p95_ms=95, p99_ms=99, max_ms=100)
@@ -47,10 +46,9 @@ def histogram(zones: DataFrame, texts: DataFrame, captures: DataFrame) -> DataFr
 def slowest(zones: DataFrame, texts: DataFrame, captures: DataFrame, limit: int = 5) -> DataFrame:
     """The ``limit`` slowest distinct instances of each name on each platform: the captures worth opening."""
     instance = ["capture_id", "thread_id", "start_tsc", "duration_tsc"]
-    entries = with_capture_columns(texts, captures, "platform")
     order = [F.desc("duration_tsc"), "capture_id", "start_tsc", F.asc_nulls_last("thread_id")]
-    instances = named(measured(zones), entries).select("platform", "name", *instance)
-    leaders = top_distinct_per_group(instances, ["platform", "name"], order, limit)
+    instances = named_with(measured(zones), texts, captures.select("capture_id", "platform"))
+    leaders = top_distinct_per_group(instances.select("platform", "name", *instance), ["platform", "name"], order, limit)
     return leaders.select("platform", "name", "position", *instance)
 
 
@@ -79,8 +77,7 @@ def trends(zones: DataFrame, texts: DataFrame, min_zones: int = 30) -> DataFrame
     # Starts are measured from their name's first one, so that large counters lose no digits.
     per_id = measured(zones).groupBy("capture_id", "fullname_id").agg(*columns(origin="min(start_tsc)"))
     origins = named(per_id, texts).groupBy("capture_id", *columns(content="name")).agg(*columns(origin="min(origin)"))
-    entries = lookup(texts, origins, ["capture_id", "content"])
-    points = named(measured(zones), entries).withColumn("x", real_difference("start_tsc", "origin"))
+    points = named_with(measured(zones), texts, origins).withColumn("x", real_difference("start_tsc", "origin"))
     covariance = "covar_pop(x, duration_tsc)"
     correlation = f"try_divide({covariance}, sqrt(var_pop(x) * var_pop(duration_tsc)))"
     fits = points.groupBy("capture_id", "name").agg(

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanlens.analysis.dictionary import named
+from spanlens.analysis.dictionary import named, named_with
 from spanlens.analysis.durations import measured
 from spanlens.analysis.profile import totals_by_id
-from spanlens.analysis.register import with_capture_columns
 from spanlens.functions.cycles import RUNS_FORWARD
 from spanlens.functions.sql import columns, sums
 from spanlens.workspace import materialise
@@ -19,10 +18,9 @@ _HASH_RANGE = 1 << 32
 
 def duration_quantiles(zones: DataFrame, texts: DataFrame, captures: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """The median and tail durations of each name per platform, each within about 1/``accuracy`` in rank."""
-    entries = with_capture_columns(texts, captures, "platform")
     estimate = f"percentile_approx(duration_tsc, array(0.5, 0.95, 0.99), {accuracy:d})"
     return (
-        named(measured(zones), entries)
+        named_with(measured(zones), texts, captures.select("capture_id", "platform"))
         .groupBy("platform", "name")
         .agg(*columns(n_zones="count(*)", tsc=estimate))
         .select("platform", "name", "n_zones", *columns(p50_tsc="tsc[0]", p95_tsc="tsc[1]", p99_tsc="tsc[2]"))
@@ -31,10 +29,9 @@ def duration_quantiles(zones: DataFrame, texts: DataFrame, captures: DataFrame,
 
 def instance_counts(zones: DataFrame, texts: DataFrame, captures: DataFrame) -> DataFrame:
     """The distinct names and distinct (capture, name, start) of each build, and of all builds together."""
-    entries = with_capture_columns(texts, captures, "build_no")
     instance = "if(start_tsc IS NULL, NULL, xxhash64(capture_id, name, start_tsc))"
     per_build = (
-        named(zones, entries)
+        named_with(zones, texts, captures.select("capture_id", "build_no"))
         .groupBy("build_no")
         .agg(
             *columns(

@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanlens.analysis.dictionary import named
+from spanlens.analysis.dictionary import named, named_with
 from spanlens.analysis.nesting import LANE
 from spanlens.functions.cycles import IS_COMPLETE, TAKES_TIME
 from spanlens.functions.sql import columns
-from spanlens.operators.joins import lookup
-from spanlens.schemas import CAPTURE
 
 
 def dominant_names(zones: DataFrame, texts: DataFrame, n_tiles: int = 32) -> DataFrame:
@@ -24,7 +22,7 @@ def dominant_names(zones: DataFrame, texts: DataFrame, n_tiles: int = 32) -> Dat
     tile_numbers = "explode(sequence(int((start_tsc - origin) div width), int((end_tsc - 1 - origin) div width)))"
     overlap = "least(end_tsc - origin, (tile_no + 1) * width) - greatest(start_tsc - origin, tile_no * width)"
     return (
-        named(drawn, lookup(texts, tilings, CAPTURE))
+        named_with(drawn, texts, tilings)
         .withColumn("tile_no", F.expr(tile_numbers))
         .groupBy(*LANE, "tile_no", "name")
         .agg(*columns(n_zones="count(*)", name_tsc=f"sum({overlap})"))
