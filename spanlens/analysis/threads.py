@@ -13,6 +13,7 @@ from spanlens.functions.cycles import DURATION, HAS_THREAD, RUNS_FORWARD, TAKES_
 from spanlens.functions.sql import columns
 from spanlens.operators.coverage import occupancy, sweep
 from spanlens.operators.joins import lookup
+from spanlens.operators.ordered import max_before, scan
 from spanlens.operators.skew import measure_skew
 from spanlens.schemas import CAPTURE, THREAD
 
@@ -53,6 +54,22 @@ def lock_contention(zones: DataFrame) -> DataFrame:
     return visitors.join(load, list(LOCK))
 
 
+def lock_waits(zones: DataFrame) -> DataFrame:
+    """For each lock, how often and how long each thread kept each other one waiting. Repeated zones count once.
+
+    Of the earlier arrivals at the lock, the one that leaves last is taken as the holder, and the wait lasts until then.
+    """
+    visits = _work(zones.where("lock_ptr != 0"), "lock_ptr")
+    by_arrival, holder = ["start_tsc", "end_tsc", "thread_id"], max_before("struct(end_tsc, thread_id)")
+    wait = "least(end_tsc, holder.end_tsc) - start_tsc"
+    return (
+        scan(visits.distinct(), LOCK, by_arrival, measure_skew(visits, LOCK), holder=holder)
+        .where("holder.end_tsc > start_tsc AND holder.thread_id != thread_id")
+        .groupBy(*LOCK, *columns(holder_id="holder.thread_id", waiter_id="thread_id"))
+        .agg(*columns(n_waits="count(*)", waited_tsc=f"sum({wait})", longest_tsc=f"max({wait})"))
+    )
+
+
 def recursion_free_totals(zones: DataFrame, texts: DataFrame) -> DataFrame:
     """Each name's summed durations beside ``covered_tsc``, in which recursion and overlap on a thread count once."""
     timed = zones.where(f"{RUNS_FORWARD} AND {HAS_THREAD}")

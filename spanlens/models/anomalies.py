@@ -8,10 +8,11 @@ compared on a square-root scale, which keeps large and small zones about equally
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanlens.analysis.dictionary import with_template
 from spanlens.analysis.nesting import self_time_by
 from spanlens.analysis.register import with_capture_columns
 from spanlens.functions.sql import columns
-from spanlens.models.features import normalised, with_template
+from spanlens.models.features import normalised
 from spanlens.operators.joins import lookup
 from spanlens.operators.ordered import percentiles, rank_table, top_per_group, with_median
 from spanlens.operators.skew import measure_skew

@@ -7,10 +7,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanlens.analysis.dictionary import named
+from spanlens.analysis.dictionary import with_template
 from spanlens.analysis.profile import totals_by_id
 from spanlens.cluster import in_parallel
-from spanlens.functions.names import template
 from spanlens.functions.sql import columns
 from spanlens.operators.joins import lookup, union_all
 from spanlens.schemas import CAPTURE
@@ -22,11 +21,6 @@ SHARED_AXES = 64
 FOLDS = 5
 
 
-def with_template(rows: DataFrame, texts: DataFrame) -> DataFrame:
-    """The rows that have a name, with its ``template``."""
-    return named(rows, texts.withColumn("content", template("content"))).withColumnRenamed("name", "template")
-
-
 def template_weights(zones: DataFrame, texts: DataFrame, measure: str) -> DataFrame:
     """Per capture and template, the ``weight`` given by ``n_zones`` or ``total_tsc``, where that is positive."""
     per_template = with_template(totals_by_id(zones), texts).groupBy("capture_id", "template")

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanlens.analysis.clock import joint_skew
+from spanlens.analysis.dictionary import with_template
 from spanlens.analysis.frames import FRAME, frames_with_median, starting_in
 from spanlens.functions.sql import columns
-from spanlens.models.features import Axes, out_of_fold, template_weights, with_fold, with_template
+from spanlens.models.features import Axes, out_of_fold, template_weights, with_fold
 from spanlens.operators.joins import lookup
 from spanlens.schemas import CAPTURE
 from spanlens.workspace import materialise
