@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanlens.analysis import nesting
 from spanlens.analysis.dictionary import with_text
+from spanlens.analysis.tally import CHILD_TSC, gather_zones, tally
 from spanlens.functions.sql import columns, sums
 from spanlens.operators.graphs import shortest_hops, strong_components
 from spanlens.operators.joins import lookup
@@ -42,12 +42,8 @@ def recursion_groups(zones: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _edges(zones: DataFrame, texts: DataFrame) -> DataFrame:
-    edges = nesting.tally(
-        nesting.gather_zones(zones, ["fullname_id"]),
-        ["fullname_id", "child_fullname_id"],
-        n_calls="sum(n_calls)",
-        callee_tsc=nesting.CHILD_TSC,
-    )
+    gathered = gather_zones(zones, ["fullname_id"])
+    edges = tally(gathered, ["fullname_id", "child_fullname_id"], n_calls="sum(n_calls)", callee_tsc=CHILD_TSC)
     names = texts.where("content IS NOT NULL")
     for id_column, role in (("fullname_id", "caller"), ("child_fullname_id", "callee")):
         edges = with_text(edges, names, id_column, role, how="inner")

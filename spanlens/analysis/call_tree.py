@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanlens.analysis.dictionary import known, with_text
-from spanlens.analysis.nesting import BOUNDS, LEVEL, LEVEL_ORDER, gather_zones, in_both_roles
+from spanlens.analysis.tally import LEVEL, LEVEL_ORDER, gather_zones, in_both_roles
 from spanlens.functions.cycles import DURATION, IS_COMPLETE, RUNS_FORWARD
 from spanlens.functions.sql import columns, sums
 from spanlens.operators.chains import follow_chains
-from spanlens.operators.intervals import grid_flag, join_in_grids
+from spanlens.operators.intervals import containment_join, grid_flag
 from spanlens.operators.joins import lookup
 from spanlens.operators.ordered import top_per_group
-from spanlens.schemas import THREAD
+from spanlens.schemas import BOUNDS, THREAD
 from spanlens.workspace import materialise
 
 
@@ -72,7 +72,7 @@ def parent_links(zones: DataFrame, texts: DataFrame) -> DataFrame:
         .select(*LEVEL, "low", "high", "name_id", *columns(next=at_home))
     )
     doubtful = swept.where("grids IS NOT NULL").drop("next")
-    pairs = join_in_grids(candidates, doubtful, LEVEL, ("low", "high"), BOUNDS, "grids")
+    pairs = containment_join(candidates, doubtful, LEVEL, ("low", "high"), BOUNDS, "grids")
     adopted = top_per_group(pairs, ["node"], [F.desc("low"), "high", F.asc_nulls_last("name_id")], 1)
     link = ["node", "next", "is_leaf", "capture_id", "duration_tsc", "array(name) AS trail"]
     return swept.where("is_child AND grids IS NULL").selectExpr(*link).union(materialise(adopted.selectExpr(*link)))

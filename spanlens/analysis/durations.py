@@ -45,11 +45,10 @@ def histogram(zones: DataFrame, texts: DataFrame, captures: DataFrame) -> DataFr
 
 def slowest(zones: DataFrame, texts: DataFrame, captures: DataFrame, limit: int = 5) -> DataFrame:
     """The ``limit`` slowest distinct instances of each name on each platform: the captures worth opening."""
-    instance = ["capture_id", "thread_id", "start_tsc", "duration_tsc"]
+    group, instance = ["platform", "name"], ["capture_id", "thread_id", "start_tsc", "duration_tsc"]
     order = [F.desc("duration_tsc"), "capture_id", "start_tsc", F.asc_nulls_last("thread_id")]
-    instances = named_with(measured(zones), texts, captures.select("capture_id", "platform"))
-    leaders = top_distinct_per_group(instances.select("platform", "name", *instance), ["platform", "name"], order, limit)
-    return leaders.select("platform", "name", "position", *instance)
+    instances = named_with(measured(zones), texts, captures.select("capture_id", "platform")).select(*group, *instance)
+    return top_distinct_per_group(instances, group, order, limit).select(*group, "position", *instance)
 
 
 def outliers(zones: DataFrame, texts: DataFrame, factor: float = 10, min_zones: int = 10) -> DataFrame:

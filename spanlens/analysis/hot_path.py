@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanlens.analysis.dictionary import with_text
-from spanlens.analysis.nesting import LANE, SPAN
 from spanlens.functions.cycles import DURATION, IS_COMPLETE, RUNS_FORWARD
 from spanlens.functions.sql import columns
 from spanlens.operators.joins import lookup, union_all
 from spanlens.operators.ordered import top_per_group
-from spanlens.schemas import THREAD
+from spanlens.schemas import LANE, SPAN, THREAD
 from spanlens.workspace import materialise
 
 # Together these bound what one thread holds in a pass.

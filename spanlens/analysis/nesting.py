@@ -3,78 +3,16 @@
 A zone is a *child* of every zone of the same capture and thread that is exactly one level above it, if it starts
 within that zone's closed interval and ends no later. It may thus equal its parent, end before its own start or have
 several parents. Zones that overhang, skip a level or have a null in these columns are nobody's children.
-
-Zones of one level seldom overlap. A child's only possible parent is then the last zone above it to have started,
-and a window finds that after a single shuffle. The few zones that do overlap a later one, and the children within
-their reach, are *left over* by the window and paired by a containment join.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from spanlens.functions.cycles import DURATION, IS_COMPLETE, RUNS_FORWARD
+from spanlens.analysis.tally import INCL_TSC, SELF_TSC, gather_zones, tally
 from spanlens.functions.sql import columns, sums
 from spanlens.operators.copies import repeat_rows
-from spanlens.operators.intervals import grid_flag, join_in_grids
-from spanlens.operators.slices import PLACEMENT, gather
-from spanlens.schemas import CAPTURE, THREAD
-from spanlens.workspace import materialise
-
-LANE = (*THREAD, "depth")
-BOUNDS = ("start_tsc", "end_tsc")
-SPAN = (*LANE, *BOUNDS)
-
-# The zones at one depth together with their possible children, within a slice of time.
-LEVEL = (*THREAD, "slice", "level")
-LEVEL_ORDER = f"PARTITION BY {', '.join(LEVEL)} ORDER BY start_tsc, is_child"
-
-# Measures for ``tally``: the cycles of the zones, of their children, and the difference.
-INCL_TSC = f"sum({DURATION} * n_zones)"
-CHILD_TSC = "coalesce(sum((child_end_tsc - child_start_tsc) * n_calls), 0)"
-SELF_TSC = f"{INCL_TSC} - {CHILD_TSC}"
-
-_REACH = "greatest(start_tsc, end_tsc)"
-
-
-def gather_zones(zones: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
-    """The span and the ``kept`` columns of the zones, partitioned by capture and slice of time for ``tally``."""
-    return gather(zones.select(*dict.fromkeys([*SPAN, *kept])), CAPTURE)
-
-
-def in_both_roles(gathered: DataFrame) -> DataFrame:
-    """Each zone as a parent at the ``level`` of its depth and, with ``is_child``, once more at the level above.
-
-    A zone is a child only in the slice where it is at home. An incomplete one takes part in no call and appears once.
-    """
-    return (
-        gathered.select("*", *columns(is_child="explode(array(false, true))"))
-        .where(f"if({IS_COMPLETE}, NOT (is_child AND is_guest), NOT (is_child OR is_guest))")
-        .select("*", *columns(level="bigint(depth) - int(is_child)"))
-    )
-
-
-def tally(gathered: DataFrame, keys: Sequence[str], roles: str = "true", **measures: str) -> DataFrame:
-    """Aggregate zones and calls per capture and ``keys``. A key may get several rows, for the caller to combine.
-
-    The ``measures`` are SQL aggregates over two kinds of row:
-
-    * a zone, which stands for ``n_zones`` equal ones, or ``n_childless`` too if it has no children;
-    * a call, which stands for ``n_calls`` equal ones. It has the parent's columns, and the child's as ``child_*``.
-
-    ``roles`` is a condition on ``in_both_roles`` that can restrict which zones act as parents and which as children.
-    """
-    carried = [column for column in gathered.columns if column not in (*LANE, *PLACEMENT)]
-    aggregates = columns(**measures)
-    swept = materialise(
-        _sweep(in_both_roles(gathered).where(roles), carried)
-        .groupBy("capture_id", "slice", *keys, "leftover")
-        .agg(*aggregates, *sums("copies"))
-    )
-    leftovers = swept.where("leftover IS NOT NULL").select("capture_id", "slice", "leftover.*", "copies")
-    joined = _join_leftovers(leftovers, carried).groupBy("capture_id", *keys).agg(*aggregates)
-    return swept.where("leftover IS NULL").select(*joined.columns).union(joined)
+from spanlens.schemas import BOUNDS
 
 
 def children(zones: DataFrame) -> DataFrame:
@@ -104,58 +42,3 @@ def self_time_by(zones: DataFrame, keys: Sequence[str], roles: str = "true") ->
 def add_self_times(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add up results of ``self_time_by`` per capture and ``keys``."""
     return parts.groupBy("capture_id", *keys).agg(*sums("n_zones", "incl_tsc", "self_tsc"))
-
-
-def _sweep(events: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """Go through each level in time order. A resulting row is a zone or a call, unless it has a ``leftover``."""
-    so_far = f"OVER ({LEVEL_ORDER} ROWS UNBOUNDED PRECEDING)"
-    opens = f"NOT is_child AND {IS_COMPLETE} AND {RUNS_FORWARD}"
-    neighbours = columns(
-        owner=f"last(if({opens}, struct({', '.join(carried)}, copies, is_cut), NULL)) IGNORE NULLS {so_far}",
-        next_start=f"lead(if({opens}, start_tsc, NULL)) IGNORE NULLS OVER ({LEVEL_ORDER})",
-    )
-    owner_overlaps = "coalesce(owner.is_cut OR owner.end_tsc >= next_start, false)"
-    findings = columns(
-        overlaps=f"{opens} AND {owner_overlaps}",
-        is_call=f"coalesce(is_child AND NOT {owner_overlaps} AND {_REACH} <= owner.end_tsc, false)",
-    )
-    outlook = columns(
-        overlap_end=f"max(if(overlaps, end_tsc, NULL)) {so_far}",
-        grids=f"bit_or(if(overlaps, {grid_flag(*BOUNDS)}, NULL)) {so_far}",
-        next_caller=f"lead(if(is_call, owner.start_tsc, NULL)) IGNORE NULLS OVER ({LEVEL_ORDER})",
-    )
-    # A child can have both a parent that is settled here and others that are left over.
-    is_settled = "if(is_child, is_call, NOT overlaps)"
-    is_left_over = f"if(is_child, {_REACH} <= overlap_end, overlaps)"
-    leftover = f"struct(thread_id, level, {', '.join(carried)}, is_child, is_guest, if(is_child, grids, NULL) AS grids)"
-    outcome = columns(
-        depth="int(if(is_call, level, depth))",
-        **{column: f"if(is_call, owner.{column}, {column})" for column in carried},
-        **{f"child_{column}": f"if(is_call, {column}, NULL)" for column in carried},
-        n_zones="if(is_child, 0, copies)",
-        n_childless=f"if(is_child OR ({opens} AND next_caller = start_tsc), 0, copies)",
-        n_calls="if(is_call, copies * owner.copies, 0)",
-        leftover=f"if(as_leftover, {leftover}, NULL)",
-    )
-    return (
-        events.select("*", *neighbours)
-        .select("*", *findings)
-        .select("*", *outlook)
-        .select("*", *columns(as_leftover="explode(array(false, true))"))
-        .where(f"if(as_leftover, {is_left_over}, {is_settled})")
-        .select(*THREAD, "slice", "copies", *outcome)
-    )
-
-
-def _join_leftovers(leftovers: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """The zones that the sweep left over, and their calls."""
-    parents = leftovers.where("NOT is_child").selectExpr(*LEVEL, "int(level) AS depth", *carried, "copies", "is_guest")
-    as_child = columns(**{f"child_{column}": column for column in (*carried, "copies")}, reach=_REACH)
-    candidates = leftovers.where("is_child").select(*LEVEL, *as_child, "grids")
-    pairs = join_in_grids(parents, candidates, LEVEL, BOUNDS, ("child_start_tsc", "reach"), "grids")
-    calls = pairs.select("*", *columns(n_zones="0L", n_childless="0L", n_calls="copies * child_copies"))
-
-    callers = pairs.select(*SPAN).distinct().withColumn("has_children", F.lit(True))
-    counts = columns(n_zones="copies", n_childless="if(has_children, 0, copies)", n_calls="0L")
-    own = parents.where("NOT is_guest").join(callers, list(SPAN), "left").select(*parents.columns, *counts)
-    return calls.unionByName(own, allowMissingColumns=True)

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from spanlens.analysis import nesting
 from spanlens.analysis.dictionary import known, named
+from spanlens.analysis.tally import INCL_TSC, SELF_TSC, gather_zones, tally
 from spanlens.functions.cycles import DURATION, HAS_THREAD, IS_FINISHED, share_of_elapsed
 from spanlens.functions.names import template
 from spanlens.functions.sql import columns, sums
-from spanlens.operators.joins import lookup, union_all
+from spanlens.operators.joins import lookup
 from spanlens.operators.ordered import position, scan, sum_so_far
 from spanlens.operators.skew import measure_skew
 from spanlens.schemas import CAPTURE, THREAD
@@ -122,12 +123,12 @@ def _profile_parts(zones: DataFrame, by_depth: bool = False) -> DataFrame:
     """
     by_start = "OVER (PARTITION BY capture_id, slice ORDER BY start_tsc)"
     is_shared = f"copies > 1 OR start_tsc IN (lag(start_tsc) {by_start}, lead(start_tsc) {by_start})"
-    gathered = nesting.gather_zones(zones, ["fullname_id"])
-    return nesting.tally(
+    gathered = gather_zones(zones, ["fullname_id"])
+    return tally(
         gathered.withColumn("shared_start", F.expr(f"if({is_shared}, start_tsc, NULL)")),
         ["fullname_id", "shared_start", *(["depth"] if by_depth else [])],
-        incl_tsc=nesting.INCL_TSC,
-        self_tsc=nesting.SELF_TSC,
+        incl_tsc=INCL_TSC,
+        self_tsc=SELF_TSC,
         num_parts="sum(n_calls + n_childless)",
         lone_starts="sum(if(start_tsc IS NOT NULL AND shared_start IS NULL, n_zones, 0))",
         thread="min(thread_id)",

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanlens.analysis.dictionary import named, named_with
-from spanlens.analysis.nesting import LANE
 from spanlens.functions.cycles import IS_COMPLETE, TAKES_TIME
 from spanlens.functions.sql import columns
+from spanlens.schemas import LANE
 
 
 def dominant_names(zones: DataFrame, texts: DataFrame, n_tiles: int = 32) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanlens.cluster import shuffle_width
 from spanlens.functions.cycles import RUNS_FORWARD
 from spanlens.functions.sql import columns
 from spanlens.models.features import Axes, normalised, template_weights
@@ -16,6 +15,7 @@ from spanlens.schemas import CAPTURE
 from spanlens.workspace import materialise
 
 CLUSTERING_ATTEMPTS = 10
+CAPTURES_PER_TASK = 50_000
 
 
 def similar_captures(
@@ -66,8 +66,9 @@ def _k_means(vectors: DataFrame, n_clusters: int, seed: int) -> DataFrame:
     k = vectors.select("vector").distinct().limit(n_clusters).count()
     if k < 2:
         return vectors.select("capture_id", *columns(cluster="0"))
-    # A fixed layout makes the seeded draws, and so the result, the same in every run.
-    laid_out = vectors.repartition(shuffle_width(vectors.sparkSession), "capture_id").sortWithinPartitions("capture_id")
+    # A fixed layout makes the seeded draws, and so the result, the same in every run and on every cluster.
+    n_tasks = 1 + vectors.count() // CAPTURES_PER_TASK
+    laid_out = vectors.repartition(n_tasks, "capture_id").sortWithinPartitions("capture_id")
     points = laid_out.select("capture_id", array_to_vector("vector").alias("features"))
     for attempt in range(CLUSTERING_ATTEMPTS):
         k_means = KMeans(k=k, seed=seed + attempt, initSteps=2 + attempt * k, maxIter=200, tol=1e-6)

@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanlens.functions.sql import columns
 from spanlens.operators.joins import lookup
 from spanlens.operators.ordered import top_per_group
 from spanlens.workspace import materialise

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spanlens.functions.integers import floor_to_multiple
 from spanlens.functions.sql import columns, sums

@@ -6,33 +6,20 @@ interval is filed in a grid that fits its own length:
 
 * The grids have cells of 2^4, 2^12, 2^20, ... cycles. An outer interval goes into the finest grid whose cells are
   longer than itself, where it touches one cell or two. A cell thus meets only a few hundred disjoint intervals.
-* An inner interval looks into one cell per grid, the one where it starts. A small summary tells it which grids its
-  key uses at all, usually one or two.
-* A few long intervals may contain most rows of their key. The summary salts such a grid, so that those rows are
-  spread over many tasks.
+* An inner interval looks into one cell per grid, the one where it starts.
 
-Every matching pair meets exactly once.
+Every matching pair meets exactly once. A long interval may still contain most rows of its key, so make a slice of
+time part of the keys where a key can be hot.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from spanlens.cluster import shuffle_width
-from spanlens.functions.sql import columns
-from spanlens.operators.joins import shared
+# The cells of a grid are 2 ** bits wide. The last grid takes intervals of any length.
+GRID_BITS = (*range(4, 61, 8), 63)
 
-# The cells of a grid are 2 ** bits wide. Anything longer goes into a last grid.
-GRID_BITS = range(4, 61, 8)
-LAST_GRID_BITS = 63
-
-# Keys are hashed into this many slots, so the broadcast summary has at most nine rows for each of them whatever
-# the size of the data. Keys that share a slot only look into some empty cells.
-SUMMARY_SLOTS = 1 << 16
-
-# A grid gets one more salt for every so many inner rows per outer interval.
-ROWS_PER_SALT = 2_000
+EVERY_GRID = "-1L"
 
 Bounds = tuple[str, str]
 
@@ -43,7 +30,7 @@ def containment_join(
     keys: Sequence[str],
     outer_bounds: Bounds,
     inner_bounds: Bounds,
-    summary: DataFrame | None = None,
+    grids: str = EVERY_GRID,
 ) -> DataFrame:
     """Pair each ``inner`` row with every ``outer`` row of the same ``keys`` whose closed interval contains it.
 
@@ -51,35 +38,17 @@ def containment_join(
     inverted outer one contains nothing, and nulls never match. Only ``keys`` may occur on both sides, and they must
     have the same types there.
 
-    Summarising the grids evaluates both sides once more. Pass the ``grid_summary`` of cheaper rows with the same
-    intervals to avoid that.
-    """
-    if summary is None:
-        summary = grid_summary(outer, inner, keys, outer_bounds)
-    in_slot = f"_slot = {_slot(keys)}"
-    filed = outer.join(F.broadcast(summary), F.expr(f"{in_slot} AND _bits = {_grid(*outer_bounds)}"), "left")
-    probes = inner.join(F.broadcast(summary), F.expr(f"{in_slot} AND _bits >= {_grid(*inner_bounds)}"))
-    return _match(
-        _file(filed.drop("_slot"), keys, *outer_bounds).hint("merge"),
-        _probe(probes.drop("_slot"), keys, *inner_bounds),
-        keys,
-        outer_bounds,
-        inner_bounds,
-    )
-
-
-def join_in_grids(
-    outer: DataFrame, inner: DataFrame, keys: Sequence[str], outer_bounds: Bounds, inner_bounds: Bounds, grids: str
-) -> DataFrame:
-    """``containment_join`` without summary or salt, for a caller that has already cut hot keys into slices.
-
-    The column ``grids`` of an inner row must include the ``grid_flag`` of every outer interval that contains it.
+    ``grids`` can name a column that spares an inner row the search of most grids. It has to include the ``grid_flag``
+    of every outer interval that contains the row.
     """
-    filed = outer.select("*", *columns(_bits=_grid(*outer_bounds), _salts="1"))
-    everywhere = inner.select("*", *columns(_bits=f"explode(array{(*GRID_BITS, LAST_GRID_BITS)})", _salts="1"))
-    probes = everywhere.where(f"bit_get({grids}, _bits) = 1 AND _bits >= {_grid(*inner_bounds)}").drop(grids)
-    sides = _file(filed, keys, *outer_bounds), _probe(probes, keys, *inner_bounds)
-    return _match(*sides, keys, outer_bounds, inner_bounds)
+    inner_keys = {key: f"_inner_{key}" for key in keys}
+    probes = _probe(inner, keys, *inner_bounds, grids).withColumnsRenamed(inner_keys)
+    # Cells are hashes, so the keys are compared too. Written as equalities they would become part of the sort key,
+    # and Spark sorts on a single long several times faster.
+    same_key = [f"{key} <= {other} AND {key} >= {other}" for key, other in inner_keys.items()]
+    contained = f"{outer_bounds[0]} <= {inner_bounds[0]} AND {inner_bounds[1]} <= {outer_bounds[1]}"
+    pairs = probes.join(_file(outer, keys, *outer_bounds), "_cell").where(" AND ".join([contained, *same_key]))
+    return pairs.drop("_cell", *inner_keys.values())
 
 
 def grid_flag(low: str, high: str) -> str:
@@ -87,52 +56,29 @@ def grid_flag(low: str, high: str) -> str:
     return f"shiftleft(1L, {_grid(low, high)})"
 
 
-def grid_summary(outer: DataFrame, inner: DataFrame, keys: Sequence[str], outer_bounds: Bounds) -> DataFrame:
-    """The grids that the outer intervals of each slot use, with the number of salts for each."""
-    sides = outer.selectExpr(f"{_slot(keys)} AS _slot", f"{_grid(*outer_bounds)} AS _bits").union(
-        inner.selectExpr(_slot(keys), "NULL")
-    )
-    n_inner = "sum(if(_bits IS NULL, count, 0)) OVER (PARTITION BY _slot)"
-    most_salts = 8 * shuffle_width(outer.sparkSession)
-    salts = f"int(least(1 + {n_inner} div (count * {ROWS_PER_SALT}), {most_salts}))"
-    counts = sides.groupBy("_slot", "_bits").count()
-    return shared(counts.selectExpr("_slot", "_bits", f"{salts} AS _salts").where("_bits IS NOT NULL"))
-
-
-def _slot(keys: Sequence[str]) -> str:
-    return f"(hash({', '.join(keys)}) & {SUMMARY_SLOTS - 1})"
-
-
 def _grid(low: str, high: str) -> str:
-    fits = " ".join(f"WHEN {high} - {low} < {1 << bits}L THEN {bits}" for bits in GRID_BITS)
-    return f"CASE {fits} ELSE {LAST_GRID_BITS} END"
+    fits = " ".join(f"WHEN {high} - {low} < {1 << bits}L THEN {bits}" for bits in GRID_BITS[:-1])
+    return f"CASE {fits} ELSE {GRID_BITS[-1]} END"
 
 
-def _cell(keys: Sequence[str], number: str, salt: str) -> str:
-    return f"xxhash64({', '.join(keys)}, _bits, {number}, int({salt})) AS _cell"
+def _cell(keys: Sequence[str], number: str) -> str:
+    return f"xxhash64({', '.join(keys)}, _bits, {number}) AS _cell"
 
 
 def _file(outer: DataFrame, keys: Sequence[str], low: str, high: str) -> DataFrame:
-    """Copy each interval into the cells that it touches in its grid, once for every salt."""
-    first, last = f"shiftright({low}, _bits)", f"shiftright(greatest({low}, {high}), _bits)"
+    """Copy each interval into the cells that it touches in its own grid."""
+    touched = f"sequence(shiftright({low}, _bits), shiftright(greatest({low}, {high}), _bits))"
     return (
-        outer.selectExpr("*", f"explode(sequence(0L, ({last} - {first} + 1) * _salts - 1)) AS _copy")
-        .selectExpr(_cell(keys, f"{first} + _copy div _salts", "_copy % _salts"), "*")
-        .drop("_bits", "_salts", "_copy")
+        outer.selectExpr("*", f"{_grid(low, high)} AS _bits")
+        .selectExpr("*", f"explode({touched}) AS _number")
+        .selectExpr(_cell(keys, "_number"), *outer.columns)
     )
 
 
-def _probe(inner: DataFrame, keys: Sequence[str], low: str, high: str) -> DataFrame:
-    """Send each interval to the cell where it starts in a grid, under one of the salts."""
-    cell = _cell(keys, f"shiftright({low}, _bits)", f"pmod(hash({low}, {high}), _salts)")
-    return inner.selectExpr(cell, "*").drop("_bits", "_salts")
-
-
-def _match(filed: DataFrame, probes: DataFrame, keys: Sequence[str], outer: Bounds, inner: Bounds) -> DataFrame:
-    # Cells are hashes, so the keys are compared too. Written as equalities they would become part of the sort key,
-    # and Spark sorts on a single long several times faster.
-    inner_keys = {key: f"_inner_{key}" for key in keys}
-    same_key = [f"{key} <= {other} AND {key} >= {other}" for key, other in inner_keys.items()]
-    contained = f"{outer[0]} <= {inner[0]} AND {inner[1]} <= {outer[1]}"
-    pairs = probes.withColumnsRenamed(inner_keys).join(filed, "_cell").where(" AND ".join([contained, *same_key]))
-    return pairs.drop("_cell", *inner_keys.values())
+def _probe(inner: DataFrame, keys: Sequence[str], low: str, high: str, grids: str) -> DataFrame:
+    """Send each interval to the cell where it starts, in those of the ``grids`` that are coarse enough to hold it."""
+    return (
+        inner.selectExpr("*", f"explode(array{GRID_BITS}) AS _bits")
+        .where(f"bit_get({grids}, _bits) = 1 AND _bits >= {_grid(low, high)}")
+        .selectExpr(_cell(keys, f"shiftright({low}, _bits)"), *inner.columns)
+    )

@@ -23,12 +23,3 @@ def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "
 def union_all(*tables: DataFrame) -> DataFrame:
     """All rows of the tables, matched by column name, with nulls in the columns that a table lacks."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
-
-
-def shared(rows: DataFrame) -> DataFrame:
-    """The same rows, for use in several branches of one plan, so that the shuffle behind them runs only once.
-
-    Spark reuses a shuffle only if its input is identical in every branch, and it stops being so as soon as a branch
-    pushes a filter or a projection into it. Neither passes a generator.
-    """
-    return rows.selectExpr("inline(array(struct(*)))")

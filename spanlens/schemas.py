@@ -17,7 +17,10 @@ from pyspark.sql.types import (
 )
 
 CAPTURE = ("capture_id",)
-THREAD = ("capture_id", "thread_id")
+THREAD = (*CAPTURE, "thread_id")
+LANE = (*THREAD, "depth")
+BOUNDS = ("start_tsc", "end_tsc")
+SPAN = (*LANE, *BOUNDS)
 
 
 def table(**columns: DataType) -> StructType:

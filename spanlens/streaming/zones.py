@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spanlens.analysis.dictionary import known
-from spanlens.analysis.nesting import BOUNDS, SPAN, gather_zones, tally
 from spanlens.analysis.profile import totals_by_name
+from spanlens.analysis.tally import gather_zones, tally
 from spanlens.functions.cycles import DURATION, HAS_THREAD, IS_COMPLETE, RUNS_FORWARD
 from spanlens.functions.integers import floor_to_multiple
 from spanlens.functions.sql import columns
 from spanlens.operators.coverage import merge_nearby
 from spanlens.operators.joins import lookup, union_all
-from spanlens.schemas import CAPTURE, THREAD
+from spanlens.schemas import BOUNDS, CAPTURE, SPAN, THREAD
 from spanlens.sinks.store import Append, Change, Upsert
 from spanlens.streaming.runner import Batch, start
 

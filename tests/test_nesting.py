@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spanlens import schemas
-from spanlens.analysis import call_tree, nesting, profile
+from spanlens.analysis import call_tree, integrity, nesting, profile
 from spanlens.operators.skew import HOT_GROUP_ROWS
 from spanlens.operators.slices import gather
 from tests import brute_force
@@ -15,7 +15,7 @@ from tests.brute_force import duration, is_child, total
 from tests.builders import dictionary, frame, zone
 from tests.compare import assert_same_rows
 
-IDENTITY = (*nesting.SPAN, "fullname_id")
+IDENTITY = (*schemas.SPAN, "fullname_id")
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +44,7 @@ def family(parent: dict, rows: list[dict]) -> list[dict]:
 
 def test_children(zones, rows):
     expected = [
-        pick(parent, *IDENTITY) + pick(child, *nesting.BOUNDS, "fullname_id")
+        pick(parent, *IDENTITY) + pick(child, *schemas.BOUNDS, "fullname_id")
         for parent in rows
         for child in family(parent, rows) or [None]
     ]
@@ -65,7 +65,7 @@ def test_profile(spark, zones, rows):
 
 
 def test_stacks(spark, zones, rows):
-    usable = [row for row in rows if None not in pick(row, *nesting.SPAN) and duration(row) >= 0]
+    usable = [row for row in rows if None not in pick(row, *schemas.SPAN) and duration(row) >= 0]
     nodes = list({pick(row, *IDENTITY): row for row in usable}.values())
     names = dict(enumerate(NAMES, start=1))
 
@@ -80,6 +80,19 @@ def test_stacks(spark, zones, rows):
     assert_same_rows(call_tree.stacks(zones, dictionary(spark, NAMES)), expected)
 
 
+def test_depth_corrections(zones, rows):
+    timed = [row for row in rows if row["thread_id"] is not None and (duration(row) or 0) > 0]
+    spans = {pick(row, "thread_id", *schemas.BOUNDS, "depth") for row in timed}
+
+    def encloses(outer: tuple, inner: tuple) -> bool:
+        if outer[:3] == inner[:3]:
+            return outer[3] is not None and (inner[3] is None or outer[3] < inner[3])
+        return outer[0] == inner[0] and outer[1] <= inner[1] and outer[2] >= inner[2]
+
+    counted = [(1, *span, sum(encloses(other, span) for other in spans)) for span in spans]
+    assert_same_rows(integrity.depth_corrections(zones), [row for row in counted if row[-1] != row[-2]])
+
+
 def test_a_hot_group_is_cut_evenly_and_its_copies_are_folded(spark, small_hot_groups):
     start = "if(id % 3 = 0, 77, id * id)"
     intervals = spark.range(30_000).selectExpr("1 AS k", f"{start} AS start_tsc", f"{start} + 5 AS end_tsc")

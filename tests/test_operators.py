@@ -44,10 +44,8 @@ def test_containment_join_equals_a_plain_range_join(spark, outer, inner):
     assert_same_rows(joined_pairs(spark, outer, inner), contained_pairs(outer, inner))
 
 
-def test_one_interval_around_most_rows_is_salted_and_loses_no_pair(spark):
-    outer, inner = [(1, -5, 10**6), (1, 40, 90)], [(1, 10 * n, 10 * n + 5) for n in range(5 * intervals.ROWS_PER_SALT)]
-    sides = frame(spark, "k int, a bigint, b bigint", outer), frame(spark, "k int, c bigint, d bigint", inner)
-    assert all(row._salts > 1 for row in intervals.grid_summary(*sides, ["k"], ("a", "b")).collect())
+def test_one_interval_around_most_rows_loses_no_pair(spark):
+    outer, inner = [(1, -5, 10**6), (1, 40, 90)], [(1, 10 * n, 10 * n + 5) for n in range(10_000)]
     assert_same_rows(joined_pairs(spark, outer, inner), contained_pairs(outer, inner))
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanlens.analysis import dictionary, nesting
+from spanlens.analysis import dictionary, tally
 from spanlens.operators.joins import lookup
 from spanlens.plans.catalog import all_queries
 from tests.compare import assert_matches_statement
@@ -43,7 +43,7 @@ def test_top_lists_are_cut_before_the_shuffle(spark, awkward_dir, capsys):
 
 def test_parents_children_and_starts_share_one_shuffle_of_the_zones(spark, awkward_dir, capsys, monkeypatch):
     plans = []
-    monkeypatch.setattr(nesting, "materialise", lambda rows: plans.append(plan_of(rows, capsys)) or rows)
+    monkeypatch.setattr(tally, "materialise", lambda rows: plans.append(plan_of(rows, capsys)) or rows)
     all_queries()["zone_profile"](spark, awkward_dir)
     assert [(plan.count("Exchange"), plan.count("FileScan")) for plan in plans] == [(1, 1)]
 
@@ -71,6 +71,6 @@ def test_one_busy_thread_with_a_long_pause_and_many_copies_is_not_quadratic(spar
     """
     pause = spark.range(1).selectExpr("0", "0L", f"{10**15}L")
     zones = spark.range(n).selectExpr(shapes).union(pause).withColumns({"capture_id": F.lit(1), "thread_id": F.lit(1)})
-    parts = nesting.tally(nesting.gather_zones(zones), [], n_pairs="count_if(n_calls > 0)", n_calls="sum(n_calls)")
+    parts = tally.tally(tally.gather_zones(zones), [], n_pairs="count_if(n_calls > 0)", n_calls="sum(n_calls)")
     pairs = parts.selectExpr("sum(n_pairs)", "sum(n_calls)").first()
     assert tuple(pairs) == (2 * n + 1, 2 * n + n * n)
