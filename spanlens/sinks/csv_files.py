@@ -63,8 +63,9 @@ def write_ragged_reports(rows: DataFrame, path: str, key: str, order: Order) ->
 
 def read_ragged_reports(spark: SparkSession, path: str, key: str) -> DataFrame:
     """What ``write_ragged_reports`` wrote, as sheets whose ``csv_id`` is the ``key``."""
-    texts = spark.read.schema(f"value string, {key} bigint").text(str(path), wholetext=True)
-    return texts.select(*columns(csv_id=key, content="value"))
+    texts = spark.read.text(str(path), wholetext=True)
+    # The key comes from the names of the folders, so it is absent if there are no reports.
+    return texts.select(*columns(csv_id=f"bigint({key if key in texts.columns else 'NULL'})", content="value"))
 
 
 def _file_per_key(rows: DataFrame, key: str, order: Order, written: list[str]) -> DataFrameWriter:

@@ -68,6 +68,13 @@ def test_ragged_reports_round_trip(spark, tmp_path):
     assert written_records(tmp_path / "out") == [records]
 
 
+def test_no_ragged_reports_read_back_as_no_sheets(spark, tmp_path):
+    nothing = frame(spark, "k bigint, n int, cells array<string>", [])
+    csv_files.write_ragged_reports(nothing, tmp_path / "out", "k", ["n"])
+    sheets = csv_files.read_ragged_reports(spark, tmp_path / "out", "k")
+    assert sheets.dtypes == [("csv_id", "bigint"), ("content", "string")] and sheets.isEmpty()
+
+
 def test_sheets_are_split_as_an_ordinary_reader_splits_them(spark, monkeypatch):
     monkeypatch.setattr(csv_sheets, "LARGE_SHEET_BYTES", 20)
     texts = [*noise(3000, 25), 'h\n"' + '""x' * 40_000 + '",' + "," * 20_000]
