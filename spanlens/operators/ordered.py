@@ -12,10 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanlens.cluster import shuffle_width
 from spanlens.functions.sql import columns
 from spanlens.operators.joins import lookup
-from spanlens.operators.skew import SLICES_PER_TASK, Skew
+from spanlens.operators.skew import Skew, slice_count
 from spanlens.workspace import materialise
 
 Order = Sequence[str | Column]
@@ -148,7 +147,7 @@ def _cut_by_range(rows: DataFrame, order: Order, slices: int | None = None) -> D
 
 
 def _in_slices(rows: DataFrame, keys: Sequence[str], order: Order, running: dict[str, Running]) -> DataFrame:
-    ranged = _cut_by_range(rows, [*keys, *order], SLICES_PER_TASK * shuffle_width(rows.sparkSession))
+    ranged = _cut_by_range(rows, [*keys, *order], slice_count(rows.sparkSession))
     sliced, slice_keys = materialise(ranged.withColumn("_slice", F.spark_partition_id())), [*keys, "_slice"]
 
     def carried(name: str, each: Running) -> Column:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlens.cluster import shuffle_width
@@ -13,13 +13,16 @@ from spanlens.workspace import materialise
 HOT_GROUP_ROWS = "spark.spanlens.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 100_000
 
-# The hot groups of a table are cut into this many slices for each task of a shuffle.
+# The hot groups of a table are cut into this many slices for each task.
 SLICES_PER_TASK = 4
 
+# Work is balanced over at most this many tasks, which bounds the keys and samples that are collected to do so.
+MOST_BALANCED_TASKS = 8_192
+
 
 @dataclass(frozen=True)
 class Skew:
-    """The hot groups of a table, as hashes of their ``keys``, and how many rows they have together.
+    """The ``hot`` groups of a table as hashes of their ``keys``, with their total size and their first key's values.
 
     It also serves for finer groups of that table, and for tables derived from it that keep the keys.
     """
@@ -43,14 +46,19 @@ class Skew:
         return materialise(rows) if self.hot else rows
 
 
-def measure_skew(rows: DataFrame, keys: Sequence[str], groups_per_task: int = 1) -> Skew:
-    """Count the groups of ``rows`` now, and note those of which a task's even share holds under ``groups_per_task``.
+def slice_count(spark: SparkSession) -> int:
+    """The number of slices into which hot groups are cut."""
+    return SLICES_PER_TASK * min(shuffle_width(spark), MOST_BALANCED_TASKS)
+
+
+def measure_skew(rows: DataFrame, keys: Sequence[str], tolerated_slices: int = SLICES_PER_TASK) -> Skew:
+    """Count the groups of ``rows`` now, and note those larger than so many even slices of the table.
 
-    There cannot be more than that many such groups for each task, which bounds what is collected.
+    The default is one task's share. There cannot be more hot groups than slices, which bounds what is collected.
     """
     spark = rows.sparkSession
     floor = int(spark.conf.get(HOT_GROUP_ROWS, str(DEFAULT_HOT_GROUP_ROWS)))
-    n_shares = groups_per_task * shuffle_width(spark)
+    n_shares = slice_count(spark) // tolerated_slices
     large = rows.groupBy(*keys).count().where(f"count > {floor}").select(F.xxhash64(*keys), keys[0], "count")
     largest = large.orderBy(F.desc("count")).limit(n_shares).collect()
     share = rows.count() / n_shares if largest else 0

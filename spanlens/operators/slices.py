@@ -15,9 +15,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanlens.cluster import shuffle_width
 from spanlens.functions.sql import columns
-from spanlens.operators.skew import SLICES_PER_TASK, measure_skew
+from spanlens.operators.skew import measure_skew, slice_count
 
 SAMPLES_PER_SLICE = 20
 
@@ -38,7 +37,7 @@ class Slices:
     @classmethod
     def of(cls, rows: DataFrame, time: str, n_rows: int) -> Self:
         """Slice about ``n_rows`` rows by the SQL ``time``. The size of the sample follows the cluster, not the data."""
-        n_samples = SAMPLES_PER_SLICE * SLICES_PER_TASK * shuffle_width(rows.sparkSession)
+        n_samples = SAMPLES_PER_SLICE * slice_count(rows.sparkSession)
         sample = rows.selectExpr(_as_double(time)).sample(min(n_samples / n_rows, 1.0), seed=0)
         quantiles = Counter(sorted(value for (value,) in sample.collect())[::SAMPLES_PER_SLICE] or [0.0])
         return cls((-math.inf, *quantiles), (1, *quantiles.values()))
@@ -55,20 +54,23 @@ class Slices:
 def gather(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition rows with a ``start_tsc`` and an ``end_tsc`` by ``keys`` and ``slice``.
 
-    A row stands for a number of ``copies``, because equal rows cannot be parted by time and so are folded in a hot
-    group. ``is_cut`` marks an interval that lies in several slices, and ``is_guest`` its rows away from home.
+    A row stands for a number of ``copies``: equal rows cannot be parted by time, so they are folded if they would crowd
+    a slice. ``is_cut`` marks an interval that lies in several slices, and ``is_guest`` its rows away from home.
     """
-    skew = measure_skew(intervals, keys, SLICES_PER_TASK)
+    skew = measure_skew(intervals, keys, tolerated_slices=1)
     ordinary, hot = skew.split(intervals)
     if hot is None:
         return ordinary.repartition(*keys).select("*", *columns(**PLACEMENT))
     home = "coalesce(start_tsc, end_tsc)"
-    folded = hot.groupBy(*hot.columns).agg(*columns(copies="count(*)"))
+    slices = Slices.of(hot, home, skew.hot_rows)
+    if max(slices.shares) > 1:
+        counted = hot.groupBy(*hot.columns).agg(*columns(copies="count(*)"))
+    else:
+        counted = hot.select("*", *columns(copies="1L"))
     sliced = (
-        Slices.of(hot, home, skew.hot_rows)
-        .number(folded, _home=home, _last="greatest(start_tsc, end_tsc)")
+        slices.number(counted, _home=home, _last="greatest(start_tsc, end_tsc)")
         .select("*", *columns(slice="explode(sequence(_home, _last))"))
-        .select(*folded.columns, "slice", *columns(is_guest="slice > _home", is_cut="_last > _home"))
+        .select(*counted.columns, "slice", *columns(is_guest="slice > _home", is_cut="_last > _home"))
     )
     return ordinary.select("*", *columns(**PLACEMENT)).unionByName(sliced).repartition(*keys, "slice")
 

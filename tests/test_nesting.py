@@ -18,19 +18,25 @@ from tests.compare import assert_same_rows
 IDENTITY = (*schemas.SPAN, "fullname_id")
 
 
-@pytest.fixture(scope="module")
-def rows() -> list[dict]:
+@pytest.fixture(params=["whole", "sliced", "sliced and folded"])
+def treatment(request, configure) -> str:
+    if request.param != "whole":
+        configure({HOT_GROUP_ROWS: 5})
+    return request.param
+
+
+@pytest.fixture
+def rows(treatment) -> list[dict]:
     """One capture: a crowded stretch where nearly all zones overlap, sparse ones where few do, and long zones."""
     random = Random(11)
     sparse = [row for stretch in range(1, 40) for row in jumbled_zones(random, 9, origin=stretch * 20)]
     long_ones = [zone(1, 0, 100, 500), zone(2, None, 50, 700), zone(3, 1, 90, 600, thread_id=None), zone(1, 2, 700, 9)]
-    return [*jumbled_zones(random, 120), *sparse, *long_ones]
+    copies = [zone(2, 1, 300, 420), zone(3, 2, 300, 310)] * (100 if treatment == "sliced and folded" else 1)
+    return [*jumbled_zones(random, 120), *sparse, *long_ones, *copies]
 
 
-@pytest.fixture(params=["whole", "sliced"])
-def zones(request, spark, configure, rows):
-    if request.param == "sliced":
-        configure({HOT_GROUP_ROWS: 5})
+@pytest.fixture
+def zones(spark, rows):
     return frame(spark, schemas.ZONES, rows)
 
 
@@ -42,6 +48,11 @@ def family(parent: dict, rows: list[dict]) -> list[dict]:
     return [row for row in rows if is_child(row, parent)]
 
 
+def test_the_capture_gets_the_intended_treatment(zones, treatment):
+    is_sliced, is_folded = gather(zones, schemas.CAPTURE).selectExpr("max(is_guest)", "max(copies) > 1").first()
+    assert (is_sliced, is_folded) == ("sliced" in treatment, "folded" in treatment)
+
+
 def test_children(zones, rows):
     expected = [
         pick(parent, *IDENTITY) + pick(child, *schemas.BOUNDS, "fullname_id")
