@@ -8,6 +8,7 @@ Both ways give the same result.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from spanlens.workspace import materialise
 
 Order = Sequence[str | Column]
 
+# Spark counts the rows of a partition in the low 33 bits of this id.
+_ROW_IN_PARTITION = f"monotonically_increasing_id() % {1 << 33} + 1"
+
 
 @dataclass(frozen=True)
 class Running:
@@ -82,7 +86,12 @@ def rank(rows: DataFrame, keys: Sequence[str], order: Order, skew: Skew) -> Data
 
 def rank_table(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
     """Add each row's place in the whole table, from 1, as column ``name``, without moving the table into one task."""
-    return _rank_in_slices(rows, (), order, name, "_n").drop("_n")
+    numbered = _number_by_range(rows, order)
+    # There is one size for each partition of the shuffle.
+    sizes = dict(numbered.groupBy("_slice").count().collect())
+    offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    offset = f"array({', '.join(f'{rows_before}L' for rows_before in offsets)})[_slice]"
+    return numbered.withColumn(name, F.expr(f"{offset} + _row")).drop("_slice", "_row")
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int) -> DataFrame:
@@ -165,20 +174,22 @@ def _in_slices(rows: DataFrame, keys: Sequence[str], order: Order, running: dict
     return joined.withColumns(merged).drop("_slice", *[f"_carried_{name}" for name in running])
 
 
-def _rank_in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Order, place: str = "position", size: str = "n"
-) -> DataFrame:
+def _rank_in_slices(rows: DataFrame, keys: Sequence[str], order: Order, place: str = "position") -> DataFrame:
     """``_in_slices`` for places and group sizes alone. Rows can be counted as they are sorted, without a window."""
-    ranged = _cut_by_range(rows, [*keys, *order]).sortWithinPartitions(*keys, *order)
-    places = columns(_slice="spark_partition_id()", _row="monotonically_increasing_id()")
-    numbered = materialise(ranged.select("*", *places))
+    numbered = _number_by_range(rows, [*keys, *order])
     # A group has at most one row per slice in this window.
     slices = Window.partitionBy(*keys).orderBy("_slice")
     through, overall = (slices.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
     offsets = (
         numbered.groupBy(*keys, "_slice")
         .agg(*columns(_size="count(*)", _last="max(_row)"))
-        .withColumns({"_offset": F.sum("_size").over(through) - F.col("_last"), size: F.sum("_size").over(overall)})
+        .withColumns({"_offset": F.sum("_size").over(through) - F.col("_last"), "n": F.sum("_size").over(overall)})
     )
     placed = lookup(numbered, offsets, [*keys, "_slice"]).withColumn(place, F.expr("_row + _offset"))
     return placed.drop("_slice", "_row", "_size", "_last", "_offset")
+
+
+def _number_by_range(rows: DataFrame, order: Order) -> DataFrame:
+    """The sorted rows, each with its ``_slice`` and its ``_row`` in that slice, from 1."""
+    ranged = _cut_by_range(rows, order).sortWithinPartitions(*order)
+    return materialise(ranged.select("*", *columns(_slice="spark_partition_id()", _row=_ROW_IN_PARTITION)))

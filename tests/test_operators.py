@@ -93,6 +93,13 @@ def test_percentiles_and_medians_of_a_hot_group(table_and_skew, lopsided):
     assert_same_rows(medians, [(key, value, len(groups[key]), pick(key, 50)) for key, value in lopsided])
 
 
+def test_a_whole_table_is_ranked_across_many_partitions(spark, lopsided, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": 13})
+    table = frame(spark, "k int, v bigint", lopsided).select("v").repartition(8)
+    descending = sorted((value for _, value in lopsided), reverse=True)
+    assert_same_rows(ordered.rank_table(table, [F.desc("v")]), zip(descending, range(1, len(lopsided) + 1)))
+
+
 def test_as_of_takes_the_last_mark_at_or_before_a_row(spark, table_and_skew, lopsided):
     table, skew = table_and_skew
     marks = [(None, -20), (None, 7), (None, 30), (1, 0)]
