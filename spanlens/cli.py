@@ -1,6 +1,7 @@
 """Start a spanlens job from a shell or a scheduler. Spark's settings come from spark-submit or its defaults."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
@@ -14,6 +15,8 @@ from spanlens.sinks.csv_files import write_csv
 from spanlens.sinks.store import Store
 from spanlens.sources import capture_files
 from spanlens.sources.tables import Tables
+from spanlens.streaming.files import keep_capture_totals
+from spanlens.streaming.sources import arriving_captures
 from spanlens.workspace import temporary_stages
 
 _ARGUMENTS = {
@@ -28,6 +31,8 @@ _ARGUMENTS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and print where its result is."""
     options = vars(_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(spanlens.__name__).setLevel(logging.INFO)
     spark = SparkSession.builder.appName("spanlens").getOrCreate()
     with temporary_stages():
         print(options.pop("run")(spark, **options))
@@ -60,6 +65,9 @@ def _parser() -> argparse.ArgumentParser:
     job("import-timelines", "load archived CSV timelines into a store", _import_timelines, "source", "output")
     job("compact", "rewrite the tables of a store into few files", _compact, "output")
 
+    watch = job("watch", "keep zone totals current while capture files arrive", _watch, "source", "output")
+    watch.add_argument("--every", metavar="INTERVAL", help='go on at this interval, such as "1 minute"')
+
     sort = job("sort", "sort CSV sheets by a column, numbers by value", _sort, "source", "output", "heading")
     sort.add_argument("--descending", action="store_true")
 
@@ -70,7 +78,9 @@ def _parser() -> argparse.ArgumentParser:
     days.add_argument("--listed-only", dest="include_unlisted", action="store_false", help="skip unlisted captures")
 
     query = job("query", "write the result of a ready-made query to a new folder", _query, "data_dir", "output")
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(["queries:", *(f"  {name:26}{run.__doc__}" for name, run in all_queries().items())])
+    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of the queries below")
     query.add_argument("--csv", action="store_true", help="write CSV instead of Parquet")
     return parser
 
@@ -88,6 +98,11 @@ def _ingest(spark: SparkSession, source: str, output: str) -> str:
     return ingest.ingest(spark, source, output).folder
 
 
+def _watch(spark: SparkSession, source: str, output: str, every: str | None) -> str:
+    keep_capture_totals(arriving_captures(spark, source), output, every).awaitTermination()
+    return output
+
+
 def _requests(spark: SparkSession, data_dir: str, output: str) -> str:
     tables = Tables(spark, data_dir)
     return requests.answer_requests(tables.requests, tables.capture_files, output).folder

@@ -44,7 +44,7 @@ def admit(files: DataFrame, store: Store) -> Arrival:
         ROW_COUNTS[stored]: f"sum(if(table_name = '{table}', n_rows, 0))" for table, stored in CAPTURE_TABLES.items()
     }
     reads = unpacked.reads.groupBy("file_id").agg(*columns(is_usable="count(fault) = 0", **counts))
-    arrived = unpacked.files.selectExpr("file_id", "capture_id", "uploaded_at", "true AS is_new")
+    arrived = unpacked.files.selectExpr("file_id", "capture_id", "file_path", "uploaded_at", "true AS is_new")
     contenders = arrived.join(reads, "file_id")
     if "load_log" in store:
         holders = store.read("load_log").where("status = 'loaded'").join(arrived, "capture_id", "left_semi")
@@ -59,6 +59,7 @@ def admit(files: DataFrame, store: Store) -> Arrival:
         .select(
             "file_id",
             "capture_id",
+            "file_path",
             "uploaded_at",
             *columns(status=status, **{count: f"if(file_id = current_id, {count}, NULL)" for count in counts}),
         )

@@ -1,16 +1,18 @@
 """Jobs on CSV sheets: sorting them by a column, and importing archived timelines."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanlens.analysis.profile import PROFILE_COLUMNS, profile
+from spanlens.analysis.profile import PROFILE_COLUMNS, costliest_first, profile
 from spanlens.analysis.sheets import sort_each_sheet
 from spanlens.functions.cells import as_finite_double, as_long
 from spanlens.functions.sql import columns
 from spanlens.jobs import reports
 from spanlens.operators.skew import measure_skew
 from spanlens.schemas import CAPTURE
-from spanlens.sinks.csv_files import read_back, write_ragged_reports
+from spanlens.sinks.csv_files import read_back, write_csv, write_ragged_reports
 from spanlens.sinks.store import Append, Export, Replace, Store
 from spanlens.sources.csv_sheets import Source, as_sheets, records, with_header
 from spanlens.workspace import materialise, temporary_stages
@@ -39,17 +41,18 @@ def sort_sheets(spark: SparkSession, source: Source, output: str, heading: str,
 def sort_profiles(zones: DataFrame, texts: DataFrame, output: str, column: str, descending: bool = False) -> DataFrame:
     """Export each capture's profile as CSV, load it again as text and give its lines a ``position`` by ``column``.
 
-    The CSV files are the export ``reports`` of the ``Store`` at ``output``. Ties go by name.
+    The export ``reports`` of the ``Store`` at ``output`` is one CSV table with ``capture_id`` before the profile's
+    columns, since a file for every loaded capture would be millions of tiny ones. Ties go by name.
     """
     if column not in PROFILE_COLUMNS:
         raise ValueError(f"a profile has no column {column!r}; choose from {PROFILE_COLUMNS}")
-    rows = materialise(profile(zones, texts))
-    profiled = zones.select(*CAPTURE).distinct()
     store = Store(zones.sparkSession, output)
-    store.commit({"reports": Export(lambda path: reports.PROFILE.write(rows, path, profiled, "capture_id"))})
-    schema = ", ".join([*(f"{name} string" for name in PROFILE_COLUMNS), "capture_id bigint"])
+    with temporary_stages():
+        profiles = costliest_first(profile(zones, texts), "excl", "name")
+        store.commit({"reports": Export(partial(write_csv, profiles))})
+    schema = ", ".join(["capture_id bigint", *(f"{name} string" for name in PROFILE_COLUMNS)])
     lines = read_back(store.spark, store.location("reports"), schema)
-    return sort_each_sheet(lines, measure_skew(rows, CAPTURE), column, descending, ["name"])
+    return sort_each_sheet(lines, measure_skew(texts, CAPTURE), column, descending, ["name"])
 
 
 @temporary_stages()

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spanlens import schemas
 from spanlens.sinks.store import Store
 from spanlens.sources.tables import Tables
 from spanlens.streaming import files, frames, zones
@@ -60,4 +59,4 @@ def stream_slow_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay(tables: Tables, name: str) -> DataFrame:
-    return replay(tables.spark, tables.path(name), schemas.BY_NAME[name])
+    return replay(tables.read(name), tables.path(name))

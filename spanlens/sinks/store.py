@@ -7,6 +7,7 @@ at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from spanlens.cluster import in_parallel
 from spanlens.filesystem import Folder
 from spanlens.workspace import materialise
 
+log = logging.getLogger(__name__)
+
 _COMMIT = "_commit"
 
 
@@ -120,6 +123,7 @@ class Store:
         }
         self._commits.publish_text(f"{number:010d}.json", json.dumps(manifest))
         self._manifest = manifest
+        log.info("%s is at version %d, which changed %s", self.folder, number, ", ".join(changes))
 
     def compact(self) -> None:
         """Rewrite each table that is spread over several commits, so that reading it needs no join and few files."""

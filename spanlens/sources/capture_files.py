@@ -96,9 +96,13 @@ def from_folder(spark: SparkSession, folder: str, pattern: str = "*", slice_byte
     """
     in_place_above = slice_bytes if Folder(spark, folder).is_mounted() else ANY_SIZE
     n_slices = f"int(if(content IS NULL, ceil(size / {slice_bytes:d}), 1))"
-    files = read_files(spark, folder, pattern, in_place_above)
+    return identify(read_files(spark, folder, pattern, in_place_above)).select("*", *columns(n_slices=n_slices))
+
+
+def identify(files: DataFrame) -> DataFrame:
+    """Give the files of a folder their ``file_id``, ``capture_id`` and ``uploaded_at``."""
     identity = columns(file_id="xxhash64(file_path, modified_at, size)", capture_id="xxhash64(file_path)")
-    return files.select(*identity, "*", *columns(uploaded_at="modified_at", n_slices=n_slices))
+    return files.select(*identity, "*", *columns(uploaded_at="modified_at"))
 
 
 def from_paths(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

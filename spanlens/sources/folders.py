@@ -1,7 +1,7 @@
 """The files beneath a folder as a DataFrame."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlens.filesystem import Folder
@@ -19,8 +19,7 @@ def read_files(spark: SparkSession, folder: str, pattern: str, load_up_to: int =
     fails the job, because Spark cannot hold it in one value.
     """
     listed = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(str(folder))
-    path = "parse_url(_metadata.file_path, 'PATH')"
-    facts = columns(path=path, micros="unix_micros(modificationTime)", size="length")
+    facts = file_facts()
     loaded = listed.where(f"length <= {load_up_to:d}").select(*facts, "content")
     left_in_place = listed.where(f"length > {load_up_to:d}").select(*facts)
     # The file source lists empty files but does not scan them.
@@ -30,17 +29,20 @@ def read_files(spark: SparkSession, folder: str, pattern: str, load_up_to: int =
         .join(listed.select(*facts), "path", "left_anti")
         .select("path", *columns(micros="0L", size="0L", content="X''"))
     )
-    relative = f"substr(location, {len(Folder(spark, folder).absolute_path().rstrip('/')) + 2})"
-    return (
-        union_all(loaded, left_in_place, empty)
-        .withColumn("location", F.expr("url_decode(replace(path, '+', '%2B'))"))
-        .select(
-            *columns(
-                file_path=f"coalesce(nullif({relative}, ''), substring_index(location, '/', -1))",
-                modified_at="TIMESTAMP_NTZ'1970-01-01' + INTERVAL 1 MICROSECOND * micros",
-            ),
-            "size",
-            "content",
-            "location",
-        )
+    return describe_files(union_all(loaded, left_in_place, empty), folder)
+
+
+def file_facts() -> list[Column]:
+    """What ``describe_files`` needs to know about a row of Spark's binary file source, apart from its content."""
+    return columns(path="parse_url(_metadata.file_path, 'PATH')", micros="unix_micros(modificationTime)", size="length")
+
+
+def describe_files(found: DataFrame, folder: str) -> DataFrame:
+    """The columns of ``read_files`` for the ``file_facts`` and ``content`` of files beneath a folder."""
+    relative = f"substr(location, {len(Folder(found.sparkSession, folder).absolute_path().rstrip('/')) + 2})"
+    described = columns(
+        file_path=f"coalesce(nullif({relative}, ''), substring_index(location, '/', -1))",
+        modified_at="TIMESTAMP_NTZ'1970-01-01' + INTERVAL 1 MICROSECOND * micros",
     )
+    located = found.withColumn("location", F.expr("url_decode(replace(path, '+', '%2B'))"))
+    return located.select(*described, "size", "content", "location")

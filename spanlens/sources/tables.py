@@ -16,8 +16,9 @@ class Tables:
     spark: SparkSession
     folder: str
 
-    def path(self, name: str) -> str:
-        return f"{str(self.folder).rstrip('/')}/{name}.parquet"
+    def path(self, name: str) -> str | None:
+        """The file or folder that holds just this table; None if it is spread over the commits of a store."""
+        return None if name in self._store else f"{str(self.folder).rstrip('/')}/{name}.parquet"
 
     @cached_property
     def _store(self) -> Store:
