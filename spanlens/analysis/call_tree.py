@@ -16,7 +16,7 @@ from spanlens.operators.chains import follow_chains
 from spanlens.operators.intervals import containment_join, grid_flag
 from spanlens.operators.joins import lookup
 from spanlens.operators.ordered import top_per_group
-from spanlens.schemas import BOUNDS, THREAD
+from spanlens.schemas import BOUNDS, SPAN, THREAD
 from spanlens.workspace import materialise
 
 
@@ -48,8 +48,9 @@ def subtree_profile(zones: DataFrame, texts: DataFrame, focus: str) -> DataFrame
     # Nothing above a thread's outermost focus zone bears on the links beneath it.
     foci = known(zones, texts.where(F.col("content") == focus))
     outermost = materialise(foci.groupBy(*THREAD).agg(*columns(focus_depth="min(depth)")))
+    beneath = lookup(zones, outermost, THREAD).where("depth >= focus_depth").select(*SPAN, "fullname_id")
     return (
-        _terms(stacks(lookup(zones, outermost, THREAD).where("depth >= focus_depth"), texts))
+        _terms(stacks(materialise(beneath), texts))
         .withColumn("distance", F.array_position("names", focus) - 1)
         .where("distance >= 0")
         .groupBy("capture_id", *columns(name="names[0]"))

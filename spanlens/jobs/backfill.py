@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spanlens.analysis.profile import time_shares
 from spanlens.functions.sql import columns
 from spanlens.operators.joins import lookup
-from spanlens.schemas import CAPTURE
+from spanlens.schemas import CAPTURE, SPAN
 from spanlens.sinks.store import Store, Upsert
 from spanlens.workspace import materialise, temporary_stages
 
@@ -48,7 +48,9 @@ def backfill_profiles(
     for start in range(0, len(days), days_per_commit):
         group = days[start : start + days_per_commit]
         chosen = _captures_of(group, zones, uploads)
-        shares = time_shares(*(lookup(table, chosen, CAPTURE, "left_semi") for table in (zones, texts)))
+        # A profile reads its zones more than once, and the join may take a shuffle.
+        uploaded = materialise(lookup(zones.select(*SPAN, "fullname_id"), chosen, CAPTURE, "left_semi"))
+        shares = time_shares(uploaded, lookup(texts, chosen, CAPTURE, "left_semi"))
         profiles = lookup(shares, chosen, CAPTURE).select("upload_day", *shares.columns)
         done = store.spark.range(1, numPartitions=1).select(F.explode(_as_array(group)).alias("upload_day"))
         store.commit({"profiles": Upsert(profiles, done.columns, done), "finished_days": Upsert(done, done.columns)})

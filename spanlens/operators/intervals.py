@@ -4,8 +4,8 @@ Joining on the keys alone and testing the range on every pair is quadratic in th
 does not help either when one key holds intervals of a microsecond beside intervals of an hour. So each outer
 interval is filed in a grid that fits its own length:
 
-* The grids have cells of 2^4, 2^12, 2^20, ... cycles. An outer interval goes into the finest grid whose cells are
-  longer than itself, where it touches one cell or two. A cell thus meets only a few hundred disjoint intervals.
+* The grids have cells of 2^4, 2^8, 2^12, ... cycles. An outer interval goes into the finest grid whose cells are
+  longer than itself, where it touches one cell or two. A cell thus meets fewer than twenty disjoint intervals.
 * An inner interval looks into one cell per grid, the one where it starts.
 
 Every matching pair meets exactly once. A long interval may still contain most rows of its key, so make a slice of
@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 # The cells of a grid are 2 ** bits wide. The last grid takes intervals of any length.
-GRID_BITS = (*range(4, 61, 8), 63)
+GRID_BITS = (*range(4, 61, 4), 63)
 
 EVERY_GRID = "-1L"
 

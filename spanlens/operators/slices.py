@@ -56,6 +56,8 @@ def gather(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     A row stands for a number of ``copies``: equal rows cannot be parted by time, so they are folded if they would crowd
     a slice. ``is_cut`` marks an interval that lies in several slices, and ``is_guest`` its rows away from home.
+
+    The intervals are read more than once, so they should come straight from a table.
     """
     skew = measure_skew(intervals, keys, tolerated_slices=1)
     ordinary, hot = skew.split(intervals)
