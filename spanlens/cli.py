@@ -79,7 +79,8 @@ def _parser() -> argparse.ArgumentParser:
 
     query = job("query", "write the result of a ready-made query to a new folder", _query, "data_dir", "output")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
-    query.epilog = "\n".join(["queries:", *(f"  {name:26}{run.__doc__}" for name, run in all_queries().items())])
+    summaries = [f"  {name:26}{run.__doc__.splitlines()[0]}" for name, run in all_queries().items()]
+    query.epilog = "\n".join(["queries:", *summaries])
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of the queries below")
     query.add_argument("--csv", action="store_true", help="write CSV instead of Parquet")
     return parser

@@ -41,6 +41,10 @@ class Skew:
         may_be_hot = F.col(self.keys[0]).isin(*self.first_key_values) | F.isnull(self.keys[0])
         return rows.where(f"NOT {is_hot}"), rows.where(may_be_hot).where(is_hot)
 
+    def colocate(self, rows: DataFrame) -> DataFrame:
+        """Unless a group is hot, shuffle by the keys now, so that windows over different finer groups need not."""
+        return rows if self.hot else rows.repartition(*self.keys)
+
     def computed_once(self, rows: DataFrame) -> DataFrame:
         """Splitting reads ``rows`` twice, so write costly ones down first if there is anything to split off."""
         return materialise(rows) if self.hot else rows

@@ -10,40 +10,61 @@ from spanlens.workspace import new_folder
 
 
 def zone_children(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every zone paired with each of its children."""
+    """Every zone paired with each of its children.
+
+    Captures record no parent ids, so these links are the starting point for any analysis of one's own on the call tree.
+    """
     return nesting.children(Tables(spark, data_dir).zones)
 
 
 def zone_self_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every zone with its own time, without its direct children."""
+    """Every zone with its own time, without its direct children.
+
+    Use it to go from a costly name in a profile to the single instances behind it.
+    """
     return nesting.self_times(Tables(spark, data_dir).zones)
 
 
 def nesting_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repeated, incomplete, inverted, orphaned, shared and overfull zones of each capture, counted."""
+    """The repeated, incomplete, inverted, orphaned, shared and overfull zones of each capture, counted.
+
+    Exclusive times assume proper nesting, so high counts here are a reason to distrust a capture's profile.
+    """
     return integrity.nesting_audit(Tables(spark, data_dir).zones)
 
 
 def depth_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the zones with the depths that their intervals imply, and list the corrections."""
+    """Write the zones with the depths that their intervals imply, and list the corrections.
+
+    A wrong depth hides a zone from its parent. Profiles of the repaired copy are free of that error.
+    """
     store = repair_depths(Tables(spark, data_dir).zones, new_folder(spark, "repaired-zones"))
     return store.read("corrections")
 
 
 def call_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which names call which, how often and for how long."""
+    """Which names call which, how often and for how long.
+
+    When a shared helper is costly, this says which of its callers is responsible.
+    """
     tables = Tables(spark, data_dir)
     return call_graph.call_edges(tables.zones, tables.texts)
 
 
 def call_graph_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everything that each name can lead to, and in how many calls."""
+    """Everything that each name can lead to, and in how many calls.
+
+    Read backward, it lists the callers that stand to gain if a name gets faster.
+    """
     tables = Tables(spark, data_dir)
     return call_graph.reach(tables.zones, tables.texts)
 
 
 def recursion_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of names that call each other in cycles."""
+    """The groups of names that call each other in cycles.
+
+    Their inclusive times count each level again and should not be compared with those of other names.
+    """
     tables = Tables(spark, data_dir)
     return call_graph.recursion_groups(tables.zones, tables.texts)
 
@@ -55,12 +76,18 @@ def call_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subtree_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The self time of everything that runs beneath "Think agents"."""
+    """The self time of everything that runs beneath "Think agents".
+
+    It separates the cost of shared helpers within one feature from their cost elsewhere.
+    """
     tables = Tables(spark, data_dir)
     return call_tree.subtree_profile(tables.zones, tables.texts, focus="Think agents")
 
 
 def hot_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chain of longest calls down from each thread's longest outermost zone."""
+    """The chain of longest calls down from each thread's longest outermost zone.
+
+    It is the quickest explanation of a thread's worst moment.
+    """
     tables = Tables(spark, data_dir)
     return hot_paths(tables.zones, tables.texts)

@@ -7,19 +7,28 @@ from spanlens.sources.tables import Tables
 
 
 def clock_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each capture's cycles per second, from its two middle samples."""
+    """Each capture's cycles per second, from its two middle samples.
+
+    Zones are timed in cycles, and every report in seconds or milliseconds depends on this rate.
+    """
     tables = Tables(spark, data_dir)
     return clock.clock_rates(tables.ticks, tables.sessions)
 
 
 def clock_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each capture's cycles per second, fitted to all its samples."""
+    """Each capture's cycles per second, fitted to all its samples.
+
+    A clear difference from ``clock_rate`` means that the two samples used there were untypical.
+    """
     tables = Tables(spark, data_dir)
     return clock.fitted_rates(tables.ticks, tables.sessions)
 
 
 def clock_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How steady the two clocks of each capture are."""
+    """How steady the two clocks of each capture are.
+
+    Where the counter stalls or its rate varies widely, prefer ``interpolated_timeline`` to a single rate.
+    """
     return clock.drift(Tables(spark, data_dir).ticks)
 
 
@@ -30,12 +39,18 @@ def zone_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interpolated_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every zone's start and end in seconds, from the clock samples around them."""
+    """Every zone's start and end in seconds, from the clock samples around them.
+
+    It stays right when the counter changes speed during a run, as it may under power saving.
+    """
     tables = Tables(spark, data_dir)
     return clock.interpolated_timeline(tables.zones, tables.ticks, tables.sessions)
 
 
 def timeline_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dominant name per thread and depth in each of 32 tiles of a capture."""
+    """The dominant name per thread and depth in each of 32 tiles of a capture.
+
+    A viewer can draw an overview from these few rows without loading the zones.
+    """
     tables = Tables(spark, data_dir)
     return tiles.dominant_names(tables.zones, tables.texts)

@@ -10,12 +10,18 @@ from spanlens.workspace import new_folder
 
 
 def capture_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which capture files are missing, unreadable or fine."""
+    """Which capture files are missing, unreadable or fine.
+
+    It reads only each file's catalog, so it is a cheap check of a delivery before loading it.
+    """
     return capture_files.validate(Tables(spark, data_dir).capture_files)
 
 
 def capture_schema_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tables, columns and cell types that the capture files really have."""
+    """The tables, columns and cell types that the capture files really have.
+
+    Run it when the profiler is upgraded, to see a changed layout before files start being quarantined.
+    """
     return capture_files.schema_inventory(Tables(spark, data_dir).capture_files)
 
 
@@ -71,7 +77,10 @@ def capture_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capture_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the capture files into a copy of the capture tables, and say what became of each capture."""
+    """Merge the capture files into a copy of the capture tables, and say what became of each capture.
+
+    A capture that is uploaded again is replaced whole, so its old and new rows never mix.
+    """
     tables, output = Tables(spark, data_dir), new_folder(spark, "captures")
     before = ingest.seed(spark, {name: tables.read(name) for name in ingest.ROW_COUNTS}, output)
     return ingest.merge_summary(before, ingest.ingest(spark, tables.capture_files, output))

@@ -9,26 +9,38 @@ from spanlens.workspace import new_folder
 
 
 def fleet_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One self-time profile in milliseconds, with subtotals by platform and build."""
+    """One self-time profile in milliseconds, with subtotals by platform and build.
+
+    It weighs an optimisation by what it would save over all runs, not in the one that happens to be open.
+    """
     tables = Tables(spark, data_dir)
     rates = clock.clock_rates(tables.ticks, tables.sessions)
     return comparison.fleet_profile(tables.zones, tables.texts, rates, tables.captures)
 
 
 def capture_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each capture's profile against the previous run of its scene on its platform."""
+    """Each capture's profile against the previous run of its scene on its platform.
+
+    Like is compared with like, so a large change points at the code or content that changed in between.
+    """
     tables = Tables(spark, data_dir)
     return comparison.capture_diff(tables.zones, tables.texts, tables.captures)
 
 
 def build_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each name's share of time changed from one build to the next."""
+    """Whether each name's share of time changed from one build to the next.
+
+    The t score tells a real change from the ordinary scatter between runs.
+    """
     tables = Tables(spark, data_dir)
     return comparison.build_regressions(tables.zones, tables.texts, tables.captures)
 
 
 def build_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The build at which each name's typical duration shifted most, per platform."""
+    """The build at which each name's typical duration shifted most, per platform.
+
+    It narrows the search for a slowdown that was noticed late to the changes of one build.
+    """
     tables = Tables(spark, data_dir)
     return comparison.build_change_points(tables.zones, tables.texts, tables.captures)
 
@@ -41,13 +53,19 @@ def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The durations of each name and platform, in powers of two."""
+    """The durations of each name and platform, in powers of two.
+
+    Two humps reveal a fast and a slow path that a percentile would blur.
+    """
     tables = Tables(spark, data_dir)
     return durations.histogram(tables.zones, tables.texts, tables.captures)
 
 
 def slowest_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five slowest instances of each name on each platform."""
+    """The five slowest instances of each name on each platform.
+
+    Each row says which capture to open, and where to look in it.
+    """
     tables = Tables(spark, data_dir)
     return durations.slowest(tables.zones, tables.texts, tables.captures)
 
@@ -71,25 +89,37 @@ def crash_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and tail durations per platform and name."""
+    """Estimated median and tail durations per platform and name.
+
+    Small summaries replace the sort that exact percentiles need, so it suits frequent refreshes.
+    """
     tables = Tables(spark, data_dir)
     return estimates.duration_quantiles(tables.zones, tables.texts, tables.captures)
 
 
 def approx_instance_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct names and instances, per build and overall."""
+    """Estimated distinct names and instances, per build and overall.
+
+    A jump from one build to the next means that instrumentation was added, or that names now contain data.
+    """
     tables = Tables(spark, data_dir)
     return estimates.instance_counts(tables.zones, tables.texts, tables.captures)
 
 
 def approx_frequent_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names that make up at least half a percent of all zones."""
+    """The names that make up at least half a percent of all zones.
+
+    Removing or thinning these zones does most to shrink captures and the profiler's own overhead.
+    """
     tables = Tables(spark, data_dir)
     return estimates.frequent_names(tables.zones, tables.texts)
 
 
 def sampled_zone_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a one-in-ten sample of the zones, and estimate the totals per name from it."""
+    """Write a one-in-ten sample of the zones, and estimate the totals per name from it.
+
+    The sample stays behind as a table on which to try out ideas cheaply.
+    """
     tables = Tables(spark, data_dir)
     store = write_sample(tables.zones, tables.texts, new_folder(spark, "sample"))
     return estimates.totals_from_sample(store.read("zones"), tables.texts)

@@ -13,19 +13,28 @@ log = logging.getLogger(__name__)
 
 
 def similar_captures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each capture, the five others that spend their time most alike."""
+    """For each capture, the five others that spend their time most alike.
+
+    They make fair baselines for a capture whose scene is unknown or wrongly labelled.
+    """
     tables = Tables(spark, data_dir)
     return similarity.similar_captures(tables.zones, tables.texts)
 
 
 def capture_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The captures grouped into five kinds of workload."""
+    """The captures grouped into five kinds of workload.
+
+    A capture near a centre is a typical test case for its kind, and one far from it is unusual.
+    """
     tables = Tables(spark, data_dir)
     return similarity.capture_clusters(tables.zones, tables.texts)
 
 
 def scene_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each capture's scene as labelled, and as predicted from the other folds."""
+    """Each capture's scene as labelled, and as predicted from the other folds.
+
+    Comparisons between runs rely on the scene, so this fills missing labels and exposes doubtful ones.
+    """
     tables = Tables(spark, data_dir)
     predictions = materialise(scenes.predict_scenes(tables.zones, tables.texts, tables.captures))
     _report(scenes.accuracy(predictions), new_folder(spark, "scene-scores"))
@@ -33,7 +42,10 @@ def scene_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frame_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each frame's relative length, and the length that its zones would lead one to expect."""
+    """Each frame's relative length, and the length that its zones would lead one to expect.
+
+    A frame that is long as expected had much to do. One that is far longer stalled for some other reason.
+    """
     tables = Tables(spark, data_dir)
     predictions = materialise(frame_cost.predict_frame_lengths(tables.zones, tables.texts, tables.ticks))
     _report(frame_cost.errors(predictions), new_folder(spark, "frame-cost-scores"))

@@ -9,7 +9,10 @@ from spanlens.workspace import new_folder
 
 
 def zone_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exclusive and inclusive time per capture and name, in parts per 100,000, the costliest first."""
+    """Exclusive and inclusive time per capture and name, in parts per 100,000, the costliest first.
+
+    This is the first report to read: exclusive time shows which code is slow itself, not merely calling slow code.
+    """
     tables = Tables(spark, data_dir)
     return profile.costliest_first(profile.profile(tables.zones, tables.texts), "excl", "name")
 
@@ -22,59 +25,89 @@ def zone_profile_by_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inclusive raw cycles per capture and name, the costliest first."""
+    """Inclusive raw cycles per capture and name, the costliest first.
+
+    It needs no call tree, so it is the cheapest overview of a capture.
+    """
     tables = Tables(spark, data_dir)
     return profile.costliest_first(profile.totals(tables.zones, tables.texts), "time", "fullname")
 
 
 def zone_totals_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inclusive raw cycles per name id, overall and per depth, without the dictionary."""
+    """Inclusive raw cycles per name id, overall and per depth, without the dictionary.
+
+    Unlike the reports by name, it accounts for every zone even where the dictionary is lost or incomplete.
+    """
     return profile.totals_by_id_and_depth(Tables(spark, data_dir).zones)
 
 
 def capture_elapsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cycles that each capture spans."""
+    """The cycles that each capture spans.
+
+    Profiles are scaled by this figure, which is what lets a short run be compared with a long one.
+    """
     return profile.elapsed(Tables(spark, data_dir).zones)
 
 
 def zone_instance_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The instances, parts and depth range of each name."""
+    """The instances, parts and depth range of each name.
+
+    They tell one long call from many short ones, and a wide range of depths hints at recursion or broken nesting.
+    """
     tables = Tables(spark, data_dir)
     return profile.instance_stats(tables.zones, tables.texts)
 
 
 def thread_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names of each thread ranked by self time, with a running total."""
+    """The names of each thread ranked by self time, with a running total.
+
+    The running total shows how few names one has to look at to explain most of a thread's work.
+    """
     tables = Tables(spark, data_dir)
     return profile.thread_profile(tables.zones, tables.texts)
 
 
 def recursion_free_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inclusive cycles per name without counting recursion or overlap twice."""
+    """Inclusive cycles per name without counting recursion or overlap twice.
+
+    A recursive name is charged again at every level in plain totals; this is the time that it really kept threads busy.
+    """
     tables = Tables(spark, data_dir)
     return threads.recursion_free_totals(tables.zones, tables.texts)
 
 
 def name_template_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals of the names that differ only in their filled-in numbers."""
+    """Totals of the names that differ only in their filled-in numbers.
+
+    A thousand cheap-looking names such as "Draw batch 17" can together be the costliest thing in a capture.
+    """
     tables = Tables(spark, data_dir)
     return profile.template_totals(tables.zones, tables.texts)
 
 
 def source_line_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten source lines with the most self time in each capture."""
+    """The ten source lines with the most self time in each capture.
+
+    One name may be used in several places, and this says which of them to open in an editor.
+    """
     tables = Tables(spark, data_dir)
     return hotspots.hottest_lines(tables.zones, tables.texts)
 
 
 def source_folder_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Self time rolled up the source tree."""
+    """Self time rolled up the source tree.
+
+    Folders tend to follow subsystems and teams, so this says whose budget the time comes out of.
+    """
     tables = Tables(spark, data_dir)
     return hotspots.folder_rollup(tables.zones, tables.texts)
 
 
 def profile_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill a stored profile table for all upload days, and return it."""
+    """Fill a stored profile table for all upload days, and return it.
+
+    Dashboards can then read profiles without touching the zones, and a day with late uploads can be redone alone.
+    """
     tables = Tables(spark, data_dir)
     store = backfill_profiles(tables.zones, tables.texts, tables.captures, new_folder(spark, "daily-profiles"))
     return store.read("profiles")

@@ -11,7 +11,10 @@ from spanlens.workspace import new_folder
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cell of every sheet, as text under its heading."""
+    """Every cell of every sheet, as text under its heading.
+
+    Hand-kept sheets differ in their columns, and this long form holds them all without losing a cell.
+    """
     return csv_sheets.cells(Tables(spark, data_dir).csv_files)
 
 
@@ -35,18 +38,27 @@ def profile_sorted_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_timeline_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the archived timelines into a typed table, and summarise each sheet."""
+    """Load the archived timelines into a typed table, and summarise each sheet.
+
+    Records that do not fit are set aside with a reason, so one hand-edited cell does not cost a whole sheet.
+    """
     store = import_timelines(spark, Tables(spark, data_dir).csv_files, new_folder(spark, "archived-timelines"))
     return store.read("files").drop("file_path")
 
 
 def naturalise_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cell of the measurement sheet, typed as integer, else float, else text."""
+    """Every cell of the measurement sheet, typed as integer, else float, else text.
+
+    Inferring one type per column would turn a whole column into text because of a single stray remark.
+    """
     return naturalise(Tables(spark, data_dir).sheet_rows, ["row_id"], ["zone_name", "calls", "cost_ms"])
 
 
 def natural_sort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of each row of the measurement sheet when sorted by cost, in both directions."""
+    """The place of each row of the measurement sheet when sorted by cost, in both directions.
+
+    The cells are text, in which 10 would come before 9, so numbers are ordered by their value instead.
+    """
     rows = Tables(spark, data_dir).sheet_rows.select("row_id", "cost_ms")
     for name, descending in (("position_asc", False), ("position_desc", True)):
         rows = with_natural_position(rows, "cost_ms", descending, ["row_id"], name)

@@ -24,14 +24,20 @@ def stream_zone_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_zone_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inclusive and exclusive cycles per capture and name."""
+    """Inclusive and exclusive cycles per capture and name.
+
+    Zones arrive as they close, children before parents, so each batch also corrects what earlier ones stored.
+    """
     tables, output = Tables(spark, data_dir), new_folder(spark, "live-profile")
     zones.keep_profile(_replay(tables, "zones"), tables.texts, output).awaitTermination()
     return Store(spark, output).read("profile")
 
 
 def stream_zone_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct zone once."""
+    """Each distinct zone once.
+
+    A sender that retries delivers rows twice, and every report would count them twice.
+    """
     tables, output = Tables(spark, data_dir), new_folder(spark, "distinct-zones")
     zones.keep_distinct(_replay(tables, "zones"), output).awaitTermination()
     return Store(spark, output).read("zones")
@@ -52,7 +58,10 @@ def stream_thread_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_slow_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standing alerts for frames of over 25 ms."""
+    """The standing alerts for frames of over 25 ms.
+
+    A sample that is merely late looks like a long frame at first, so alerts can be withdrawn again.
+    """
     tables, output = Tables(spark, data_dir), new_folder(spark, "live-alerts")
     frames.keep_slow_frame_alerts(_replay(tables, "clock_ticks"), tables.sessions, output).awaitTermination()
     return Store(spark, output).read("alerts")

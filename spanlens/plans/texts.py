@@ -35,12 +35,18 @@ def named_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dictionary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dangling ids, unused entries and doubled texts in each capture's dictionary."""
+    """Dangling ids, unused entries and doubled texts in each capture's dictionary.
+
+    Reports by name silently leave out zones with unknown ids, and this says how much time that hides.
+    """
     tables = Tables(spark, data_dir)
     return dictionary.audit(tables.zones, tables.texts)
 
 
 def global_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all dictionaries into one, rewrite the zones to its ids and count the uses of each text."""
+    """Merge all dictionaries into one, rewrite the zones to its ids and count the uses of each text.
+
+    Afterwards an id means the same in every capture, so pooled reports need no dictionary join.
+    """
     tables = Tables(spark, data_dir)
     return usage(merge_dictionaries(tables.zones, tables.texts, new_folder(spark, "global-dictionary")))
