@@ -12,6 +12,7 @@ Running a job again replaces all of these at once.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spanlens.jobs import reports
 from spanlens.sinks import csv_files
@@ -64,9 +65,12 @@ def export_table(spark: SparkSession, source: Source, output: str, table: str) -
 
 def read_timelines(store: Store) -> DataFrame:
     """The rows of the CSV files that ``export_timelines`` wrote."""
-    schema = "name string, thread_id bigint, start_s double, duration_ms double, depth int, file_id bigint"
-    timelines = csv_files.read_back(store.spark, store.location("reports"), schema)
-    return timelines.select("file_id", *reports.TIMELINE_HEADINGS)
+    schema = "name string, thread_id string, start_s double, duration_ms double, depth int, file_id bigint"
+    # Only the first file of a timeline has the header, so it is told by its text rather than by its place.
+    lines = csv_files.read_back(store.spark, store.location("reports"), schema, header=False)
+    zones = lines.where(F.col("thread_id") != reports.TIMELINE_HEADINGS["thread_id"])
+    typed = zones.withColumn("thread_id", F.col("thread_id").try_cast("bigint"))
+    return typed.select("file_id", *reports.TIMELINE_HEADINGS)
 
 
 def read_dumped_cells(store: Store) -> DataFrame:

@@ -135,6 +135,16 @@ def with_median(rows: DataFrame, keys: Sequence[str], value: str, skew: Skew, na
     return result.unionByName(lookup(hot, middles.selectExpr(*keys, "n", f"{value} AS {name}"), keys))
 
 
+def cut_by_range(rows: DataFrame, order: Order, slices: int | None = None) -> DataFrame:
+    """Partition by range. The partition that a row came from is the last key, so a run of copies is cut as well.
+
+    The bounds come from a sample, so the result has to be written down before it is read twice.
+    """
+    count = [] if slices is None else [slices]
+    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*count, *order, "_origin")
+    return ranged.drop("_origin")
+
+
 def _in_one_window(rows: DataFrame, keys: Sequence[str], order: Order, running: dict[str, Running]) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumns(
@@ -145,18 +155,8 @@ def _in_one_window(rows: DataFrame, keys: Sequence[str], order: Order, running:
     )
 
 
-def _cut_by_range(rows: DataFrame, order: Order, slices: int | None = None) -> DataFrame:
-    """Partition by range. The partition that a row came from is the last key, so a run of copies is cut as well.
-
-    The bounds come from a sample, so the result has to be written down before it is read twice.
-    """
-    count = [] if slices is None else [slices]
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*count, *order, "_origin")
-    return ranged.drop("_origin")
-
-
 def _in_slices(rows: DataFrame, keys: Sequence[str], order: Order, running: dict[str, Running]) -> DataFrame:
-    ranged = _cut_by_range(rows, [*keys, *order], slice_count(rows.sparkSession))
+    ranged = cut_by_range(rows, [*keys, *order], slice_count(rows.sparkSession))
     sliced, slice_keys = materialise(ranged.withColumn("_slice", F.spark_partition_id())), [*keys, "_slice"]
 
     def carried(name: str, each: Running) -> Column:
@@ -191,5 +191,5 @@ def _rank_in_slices(rows: DataFrame, keys: Sequence[str], order: Order, place: s
 
 def _number_by_range(rows: DataFrame, order: Order) -> DataFrame:
     """The sorted rows, each with its ``_slice`` and its ``_row`` in that slice, from 1."""
-    ranged = _cut_by_range(rows, order).sortWithinPartitions(*order)
+    ranged = cut_by_range(rows, order).sortWithinPartitions(*order)
     return materialise(ranged.select("*", *columns(_slice="spark_partition_id()", _row=_ROW_IN_PARTITION)))

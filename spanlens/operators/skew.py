@@ -55,13 +55,17 @@ def slice_count(spark: SparkSession) -> int:
     return SLICES_PER_TASK * min(shuffle_width(spark), MOST_BALANCED_TASKS)
 
 
-def measure_skew(rows: DataFrame, keys: Sequence[str], tolerated_slices: int = SLICES_PER_TASK) -> Skew:
-    """Count the groups of ``rows`` now, and note those larger than so many even slices of the table.
+def measure_skew(
+    rows: DataFrame, keys: Sequence[str], tolerated_slices: int = SLICES_PER_TASK, floor: int | None = None
+) -> Skew:
+    """Count the groups of ``rows`` now, and note those larger than both ``floor`` and so many even slices of the table.
 
-    The default is one task's share. There cannot be more hot groups than slices, which bounds what is collected.
+    The defaults are the session's floor and one task's share. There cannot be more hot groups than slices, which
+    bounds what is collected.
     """
     spark = rows.sparkSession
-    floor = int(spark.conf.get(HOT_GROUP_ROWS, str(DEFAULT_HOT_GROUP_ROWS)))
+    if floor is None:
+        floor = int(spark.conf.get(HOT_GROUP_ROWS, str(DEFAULT_HOT_GROUP_ROWS)))
     n_shares = slice_count(spark) // tolerated_slices
     large = rows.groupBy(*keys).count().where(f"count > {floor}").select(F.xxhash64(*keys), keys[0], "count")
     largest = large.orderBy(F.desc("count")).limit(n_shares).collect()

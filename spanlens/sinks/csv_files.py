@@ -1,10 +1,11 @@
 """CSV output that ordinary readers restore: quotes doubled, spaces and backslashes kept, null as an empty cell.
 
-The writers for *reports* put one file per value of ``key`` into ``<path>/<key>=<value>/``. No writer touches a path
-that already exists.
+The writers for *reports* put one file per value of ``key`` into ``<path>/<key>=<value>/``. Only a report that would
+hold up the job if one task wrote it comes as several files, which give the same CSV when joined in order of name. No
+writer touches a path that already exists.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,13 @@ from pyspark.sql.types import StructType
 from spanlens.cluster import shuffle_width
 from spanlens.functions.csv_text import join_cells
 from spanlens.functions.sql import columns
-from spanlens.operators.ordered import Order
+from spanlens.operators.ordered import Order, cut_by_range
+from spanlens.operators.skew import measure_skew, slice_count
 from spanlens.sources.csv_sheets import read_csv
 
+# A report of up to this many lines is always a single file.
+SINGLE_FILE_LINES = 10_000_000
+
 # Lines end in LF, because with any other ending Spark also rewrites the line breaks inside cells.
 _LINE_END = "\n"
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "lineSep": _LINE_END}
@@ -28,9 +33,12 @@ def write_csv(table: DataFrame, path: str) -> None:
     table.write.options(**_DIALECT, header=True, nullValue=null).csv(str(path))
 
 
-def read_back(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read what ``write_csv`` or ``write_reports`` wrote, character for character. Null text comes back empty."""
-    return read_csv(spark, path, schema, lineSep=_LINE_END)
+def read_back(spark: SparkSession, path: str, schema: StructType | str, header: bool = True) -> DataFrame:
+    """Read what ``write_csv`` or ``write_reports`` wrote, character for character. Null text comes back empty.
+
+    ``header`` skips the first line of every file. Without it, header lines come back as rows.
+    """
+    return read_csv(spark, path, schema, lineSep=_LINE_END, header=header)
 
 
 def write_reports(
@@ -53,21 +61,36 @@ def write_reports(
     first = reports.select(key, F.lit(False), *titles).toDF(key, "_is_data", *cells)
     data = rows.select("*", *columns(_is_data="true", **{cell: f"string({c})" for cell, c in zip(cells, headings)}))
     lines = data.unionByName(first, allowMissingColumns=True)
-    _file_per_key(lines, key, ["_is_data", *order], cells).options(**_DIALECT).csv(str(path))
+    for writer in _report_writers(lines, key, ["_is_data", *order], cells):
+        writer.options(**_DIALECT).csv(str(path))
 
 
 def write_ragged_reports(rows: DataFrame, path: str, key: str, order: Order) -> None:
     """Write one file of CSV text per ``key`` from arrays of text ``cells``, so that each can have its own columns."""
-    _file_per_key(rows.withColumn("_line", join_cells(F.col("cells"))), key, order, ["_line"]).text(str(path))
+    for writer in _report_writers(rows.withColumn("_line", join_cells(F.col("cells"))), key, order, ["_line"]):
+        writer.text(str(path))
 
 
 def read_ragged_reports(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """What ``write_ragged_reports`` wrote, as sheets whose ``csv_id`` is the ``key``."""
+    """What ``write_ragged_reports`` wrote, as sheets whose ``csv_id`` is the ``key``. A sheet may not exceed 2 GB."""
     texts = spark.read.text(str(path), wholetext=True)
     # The key comes from the names of the folders, so it is absent if there are no reports.
-    return texts.select(*columns(csv_id=f"bigint({key if key in texts.columns else 'NULL'})", content="value"))
+    csv_id = f"bigint({key if key in texts.columns else 'NULL'})"
+    folders = [file.rpartition("/")[0] for file in texts.inputFiles()]
+    if len(set(folders)) == len(folders):
+        return texts.select(*columns(csv_id=csv_id, content="value"))
+    parts = texts.select(*columns(csv_id=csv_id, part="struct(_metadata.file_name, value)"))
+    return parts.groupBy("csv_id").agg(*columns(content="array_join(sort_array(collect_list(part)).value, '')"))
+
+
+def _report_writers(rows: DataFrame, key: str, order: Order, written: list[str]) -> Iterator[DataFrameWriter]:
+    """A writer for the ordinary reports and, if there are huge ones, another that adds those."""
 
+    def writer(placed: DataFrame) -> DataFrameWriter:
+        in_order = placed.sortWithinPartitions(key, *order).select(key, *written)
+        return in_order.write.option("maxRecordsPerFile", 0).partitionBy(key)
 
-def _file_per_key(rows: DataFrame, key: str, order: Order, written: list[str]) -> DataFrameWriter:
-    placed = rows.repartition(shuffle_width(rows.sparkSession), key).sortWithinPartitions(key, *order)
-    return placed.select(key, *written).write.option("maxRecordsPerFile", 0).partitionBy(key)
+    ordinary, huge = measure_skew(rows, [key], floor=SINGLE_FILE_LINES).split(rows)
+    yield writer(ordinary.repartition(shuffle_width(rows.sparkSession), key))
+    if huge is not None:
+        yield writer(cut_by_range(huge, [key, *order], slice_count(rows.sparkSession))).mode("append")

@@ -60,6 +60,18 @@ def test_each_report_is_one_ordered_file_with_a_header_even_if_empty(spark, tmp_
     assert csv_files.read_back(spark, tmp_path / "out", "n bigint, v string, id bigint").count() == 101
 
 
+def test_a_huge_report_is_written_in_parts_that_join_into_the_same_csv(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "SINGLE_FILE_LINES", 100)
+    rows = spark.range(1000).selectExpr("if(id < 3, 1L, 2L) AS k", "id", "array(string(id)) AS cells")
+    csv_files.write_reports(rows, tmp_path / "fixed", rows.select("k").distinct(), "k", {"id": "0"}, ["id"])
+    csv_files.write_ragged_reports(rows, tmp_path / "ragged", "k", ["id"])
+
+    small, huge = ("".join(f"{n}\n" for n in numbers) for numbers in (range(3), range(3, 1000)))
+    parts = [[file.read_text() for file in sorted((tmp_path / "fixed" / f"k={k}").glob("part-*"))] for k in (1, 2)]
+    assert parts[0] == ["0\n" + small] and len(parts[1]) > 4 and "".join(parts[1]) == "0\n" + huge
+    assert_same_rows(csv_files.read_ragged_reports(spark, tmp_path / "ragged", "k"), [(1, small), (2, huge)])
+
+
 def test_ragged_reports_round_trip(spark, tmp_path):
     texts = iter(noise(2000, 5))
     records = [[next(texts) for _ in range(1 + number % 4)] for number in range(600)]
