@@ -42,8 +42,8 @@ def recursion_groups(zones: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _edges(zones: DataFrame, texts: DataFrame) -> DataFrame:
-    gathered = gather_zones(zones, ["fullname_id"])
-    edges = tally(gathered, ["fullname_id", "child_fullname_id"], n_calls="sum(n_calls)", callee_tsc=CHILD_TSC)
+    gathered, both_ends = gather_zones(zones, ["fullname_id"]), ["fullname_id", "child_fullname_id"]
+    edges = tally(gathered, both_ends, having="n_calls > 0", n_calls="sum(n_calls)", callee_tsc=CHILD_TSC)
     names = texts.where("content IS NOT NULL")
     for id_column, role in (("fullname_id", "caller"), ("child_fullname_id", "callee")):
         edges = with_text(edges, names, id_column, role, how="inner")

@@ -18,8 +18,8 @@ from spanlens.schemas import BOUNDS
 def children(zones: DataFrame) -> DataFrame:
     """One row per zone and child of it, or a single row with null ``child_`` columns if it has none."""
     pair = ["thread_id", "depth", *BOUNDS, "fullname_id", "child_start_tsc", "child_end_tsc", "child_fullname_id"]
-    counted = tally(gather_zones(zones, ["fullname_id"]), pair, n_rows="sum(n_calls + n_childless)")
-    return repeat_rows(counted.where("n_rows > 0"), "n_rows")
+    gathered = gather_zones(zones, ["fullname_id"])
+    return repeat_rows(tally(gathered, pair, having="n_rows > 0", n_rows="sum(n_calls + n_childless)"), "n_rows")
 
 
 def self_times(zones: DataFrame) -> DataFrame:

@@ -44,7 +44,9 @@ def gather_zones(zones: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
     return gather(zones.select(*dict.fromkeys([*SPAN, *kept])), CAPTURE)
 
 
-def tally(gathered: DataFrame, keys: Sequence[str], roles: str = "true", **measures: str) -> DataFrame:
+def tally(
+    gathered: DataFrame, keys: Sequence[str], roles: str = "true", having: str = "true", **measures: str
+) -> DataFrame:
     """Aggregate zones and calls per capture and ``keys``. A key may get several rows, for the caller to combine.
 
     The ``measures`` are SQL aggregates over two kinds of row:
@@ -53,6 +55,7 @@ def tally(gathered: DataFrame, keys: Sequence[str], roles: str = "true", **measu
     * a call, which stands for ``n_calls`` equal ones. It has the parent's columns, and the child's as ``child_*``.
 
     ``roles`` is a condition on ``in_both_roles`` that can restrict which zones act as parents and which as children.
+    ``having`` is one on the measures that drops rows which add nothing, before they are written down.
     """
     carried = [column for column in gathered.columns if column not in (*LANE, *PLACEMENT)]
     aggregates = columns(**measures)
@@ -60,9 +63,10 @@ def tally(gathered: DataFrame, keys: Sequence[str], roles: str = "true", **measu
         _settle(_find_owners(in_both_roles(gathered).where(roles), carried), carried)
         .groupBy("capture_id", "slice", *keys, "leftover")
         .agg(*aggregates, *sums("copies"))
+        .where(f"leftover IS NOT NULL OR ({having})")
     )
     leftovers = swept.where("leftover IS NOT NULL").select("capture_id", "slice", "leftover.*", "copies")
-    joined = _join_leftovers(leftovers, carried).groupBy("capture_id", *keys).agg(*aggregates)
+    joined = _join_leftovers(leftovers, carried).groupBy("capture_id", *keys).agg(*aggregates).where(having)
     return swept.where("leftover IS NULL").select(*joined.columns).union(joined)
 
 
