@@ -37,12 +37,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. Raises ``FileExistsError`` if the name is taken."""
         draft, final = self._child(f".draft-{uuid.uuid4().hex}"), self._child(name)
         stream = self._system.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self._system.exists(final) or not self._system.rename(draft, final):

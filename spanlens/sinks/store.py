@@ -121,7 +121,7 @@ class Store:
             "batch_id": self.batch_id if batch_id is None else batch_id,
             "tables": self._manifest["tables"] | dict(zip(changes, entries)),
         }
-        self._commits.publish_text(f"{number:010d}.json", json.dumps(manifest))
+        self._commits.publish(f"{number:010d}.json", json.dumps(manifest).encode())
         self._manifest = manifest
         log.info("%s is at version %d, which changed %s", self.folder, number, ", ".join(changes))
 

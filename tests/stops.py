@@ -15,12 +15,12 @@ class Stopped(Exception):
 @contextmanager
 def stop_before_commit(number: int = 1) -> Iterator[None]:
     """Make the ``number``-th commit from now fail."""
-    publish, commits = Folder.publish_text, count(1)
+    publish, commits = Folder.publish, count(1)
 
-    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
+    def publish_or_stop(folder: Folder, name: str, content: bytes) -> None:
         if next(commits) == number:
             raise Stopped
-        publish(folder, name, text)
+        publish(folder, name, content)
 
-    with patch.object(Folder, "publish_text", publish_or_stop):
+    with patch.object(Folder, "publish", publish_or_stop):
         yield
