@@ -102,6 +102,8 @@ class Encoder:
     def _encode_by_word(self, texts: Texts) -> Tokens:
         is_cut = np.zeros(len(texts.data) + 1, bool)
         is_cut[self._word_starts(texts.data)] = True
+        # What follows a text's last byte belongs to another text.
+        is_cut[texts.offsets - 1] = False
         is_cut[texts.offsets] = True
         words = Texts(texts.data, np.flatnonzero(is_cut))
 
