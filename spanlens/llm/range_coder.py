@@ -14,6 +14,7 @@ import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -30,12 +31,18 @@ _WORD_BITS = 24
 _WORD = float(1 << _WORD_BITS)
 _LEAST_RANGE = float(1 << 28)
 
-_PAIR_SLOTS = 4096
-_LEARNING_RATE = np.float32(1 / 48)
+_PAIR_SLOTS = 2048
+
+# Contexts learn after every stride of this many ids, so the encoder can predict a whole stride at once.
+_STRIDE = 16
+# Counts and weights are renewed after these many ids: often at first, when there is most to learn.
+_RENEWALS = frozenset({64, 256, *range(768, MOST_BLOCK_IDS, 1024)})
+
+# How often a context is first assumed to be right, if neither, the later, the earlier or both of its last guesses were.
+_PRIOR_HIT_RATES = np.array([0.05, 0.3, 0.2, 0.7])
+_PRIOR_TRIALS = 8
 # The two contexts never get more than this between them, so every id of the alphabet stays possible.
-_MOST_STAKE = np.float32(0.99 * _WORD)
-# Order 0 takes in new counts after these many ids: often at first, when it has most to learn.
-_RECOUNTS = frozenset({64, 256, *range(768, MOST_BLOCK_IDS, 1024)})
+_MOST_STAKE = 0.98 * _WORD
 
 
 class CorruptBlock(ValueError):
@@ -44,35 +51,39 @@ class CorruptBlock(ValueError):
 
 def encode(blocks: Sequence[np.ndarray]) -> list[bytes]:
     """Compress blocks of 1 to ``MOST_BLOCK_IDS`` ids. A block's bytes do not depend on the other blocks."""
-    n_lanes, n_steps = len(blocks), max(map(len, blocks))
+    n_lanes, n_steps = len(blocks), _whole_strides(max(map(len, blocks)))
     symbols, alphabets, ending = np.zeros((n_lanes, n_steps), np.uint16), [], defaultdict(list)
     for lane, ids in enumerate(blocks):
         alphabet, symbols[lane, : len(ids)] = _numbered(ids)
         alphabets.append(alphabet)
         ending[len(ids) - 1].append(lane)
+    model = _Model(list(map(len, alphabets)), n_steps)
+    _transpose(symbols, model.symbols)
 
-    # A lane's row collects what each step adds to the low end, at the word that was last then. Carries come later.
-    # Lanes that have ended run on in a spare row.
-    words = np.zeros((n_lanes + 1, n_steps + 3))
-    flat, rows = words.reshape(-1), np.arange(n_lanes + 1) * words.shape[1]
-    cursors, n_words = rows[:-1] + 1, np.zeros(n_lanes, np.int64)
+    # A lane's column collects what each step adds to the low end, at the word that was last then. Carries come later.
+    # Lanes that have ended run on in a spare column.
+    words = np.zeros((n_steps + 3, n_lanes + 1))
+    flat, row = words.reshape(-1), n_lanes + 1
+    cursors, n_words = row + np.arange(n_lanes), np.zeros(n_lanes, np.int64)
     low, span = np.zeros(n_lanes), np.full(n_lanes, _WORD * _WORD)
-    model = _Model(list(map(len, alphabets)), n_steps)
-    for step, symbol in enumerate(np.ascontiguousarray(symbols.T)):
-        model.predict()
-        start, width = model.accept(symbol)
-        part = np.floor(span * (1 / _WORD))
-        low += part * start
-        span = part * width
-        if lanes := ending.get(step):
-            flat[cursors[lanes]] = low[lanes]
-            n_words[lanes], cursors[lanes] = cursors[lanes] - rows[lanes] + 1, rows[-1]
-        (narrow,) = (span < _LEAST_RANGE).nonzero()
-        at = cursors[narrow]
-        flat[at], cursors[narrow] = low[narrow], at + 1
-        low[narrow] = 0
-        span[narrow] *= _WORD
-    return [_pack(*parts) for parts in zip(blocks, alphabets, (row[:n] for row, n in zip(words, n_words)))]
+    for first in range(0, n_steps, _STRIDE):
+        stride = slice(first, first + _STRIDE)
+        starts, widths = np.array(model.interval(model.predict(stride), model.symbols[stride]), np.float64)
+        model.learn(stride)
+        for step, (start, width) in enumerate(zip(starts, widths), first):
+            part = np.floor(span * (1 / _WORD))
+            low += part * start
+            span = part * width
+            if lanes := ending.get(step):
+                flat[cursors[lanes]] = low[lanes]
+                n_words[lanes], cursors[lanes] = cursors[lanes] // row + 1, n_lanes
+            (narrow,) = (span < _LEAST_RANGE).nonzero()
+            at = cursors[narrow]
+            flat[at], cursors[narrow] = low[narrow], at + row
+            low[narrow] = 0
+            span[narrow] *= _WORD
+    sums = _transpose(words[: n_words.max()], np.empty((row, n_words.max()), np.int64))
+    return [_pack(ids, alphabet, own[:n]) for ids, alphabet, own, n in zip(blocks, alphabets, sums, n_words)]
 
 
 def decode(blocks: Sequence[bytes]) -> list[np.ndarray]:
@@ -80,107 +91,135 @@ def decode(blocks: Sequence[bytes]) -> list[np.ndarray]:
     checksums, lengths, alphabets, codes = zip(*map(_unpack, blocks))
     words, cursors = np.concatenate(codes), arrays.offsets_of(list(map(len, codes)))[:-1] + 2
     code = words[cursors - 2].astype(np.float64) * _WORD + words[cursors - 1]
-    span = np.full(len(blocks), _WORD * _WORD)
-    model = _Model(list(map(len, alphabets)), max(lengths))
-    for _ in range(max(lengths)):
-        model.predict()
-        part = np.floor(span * (1 / _WORD))
-        start, width = model.accept(model.symbol_at(np.floor(code / part).astype(np.float32)))
-        span = part * width
-        # The code leaves the range only in a lane that has ended or is damaged.
-        code = np.minimum(code - part * start, span)
-        (narrow,) = (span < _LEAST_RANGE).nonzero()
-        at = cursors[narrow]
-        code[narrow], cursors[narrow] = code[narrow] * _WORD + words.take(at, mode="clip"), at + 1
-        span[narrow] *= _WORD
-
-    symbols = np.ascontiguousarray(model.symbols.T)
-    restored = [alphabet.take(row[:n]) for alphabet, row, n in zip(alphabets, symbols, lengths)]
+    span, n_steps = np.full(len(blocks), _WORD * _WORD), _whole_strides(max(lengths))
+    model = _Model(list(map(len, alphabets)), n_steps)
+    for first in range(0, n_steps, _STRIDE):
+        for step in range(first, first + _STRIDE):
+            mixture, part = model.predict(step), np.floor(span * (1 / _WORD))
+            model.symbols[step] = symbol = model.symbol_at(mixture, np.floor(code / part).astype(np.float32))
+            start, width = model.interval(mixture, symbol)
+            span = part * width
+            # The code leaves the range only in a lane that has ended or is damaged.
+            code = np.minimum(code - part * start, span)
+            (narrow,) = (span < _LEAST_RANGE).nonzero()
+            at = cursors[narrow]
+            code[narrow], cursors[narrow] = code[narrow] * _WORD + words.take(at, mode="clip"), at + 1
+            span[narrow] *= _WORD
+        model.learn(slice(first, first + _STRIDE))
+
+    symbols = _transpose(model.symbols, np.empty((len(blocks), n_steps), np.uint16))
+    restored = [alphabet.take(own[:n]) for alphabet, own, n in zip(alphabets, symbols, lengths)]
     if any(zlib.crc32(ids) != checksum for ids, checksum in zip(restored, checksums)):
         raise CorruptBlock("the ids of a block do not match its checksum")
     return restored
 
 
-class _Model:
-    """The state of all lanes. A symbol is an id's place in its block's alphabet.
+class _Mixture(NamedTuple):
+    """Symbols divide a word among them in order. Each gets its count times ``unit``, and the stakes that are on it."""
+
+    unit: np.ndarray
+    guess_1: np.ndarray
+    stake_1: np.ndarray
+    guess_2: np.ndarray
+    stake_2: np.ndarray
 
-    Symbols divide a word among them in order. Each gets its count times ``unit``, plus the stake of every context that
-    guesses it. Arrays with two rows hold order 1 in the first and order 2 in the second.
-    """
+
+class _Model:
+    """The state of all lanes, which run along the last axis. A symbol is an id's place in its block's alphabet."""
 
     def __init__(self, alphabet_sizes: Sequence[int], n_steps: int) -> None:
         lanes, self._sizes = np.arange(len(alphabet_sizes)), np.array(alphabet_sizes)
-        self.symbols = np.zeros((n_steps, len(lanes)), np.uint16)
-        self._step = self._counted = 0
+        history = np.zeros((n_steps + 2, len(lanes)), np.uint16)
+        self._before_last, self._last, self.symbols = history[:-2], history[1:-1], history[2:]
 
         # Each lane has a counter for each of its symbols, and an empty one behind them.
         offsets = arrays.offsets_of(self._sizes + 1)
-        self._counters, self._counts = offsets[:-1], np.ones(offsets[-1], np.int32)
+        self._counters, self._counts = offsets[:-1], np.ones(offsets[-1], np.int16)
         self._counts[offsets[1:] - 1] = 0
         self._counted_symbols = arrays.ranges(np.zeros_like(lanes), self._sizes + 1).astype(np.uint16)
-        self._recount()
 
         # A context's slot holds the symbol that last followed it, and whether its last two guesses were right.
         self._contexts = np.zeros(offsets[-1] + len(lanes) * _PAIR_SLOTS, np.uint16)
         self._pair_slots = offsets[-1] + lanes * _PAIR_SLOTS
-        self._slots = np.stack([self._counters, self._pair_slots])
-        self._scattered = np.zeros(len(lanes), np.uint16)
-
-        self._weights = np.full(32 * len(lanes), _WORD / 8, np.float32)
-        self._weight_sets = np.stack([32 * lanes, 32 * lanes + 16])
-
-    def predict(self) -> None:
-        """Mix the predictions for the next symbol."""
-        if self._step in _RECOUNTS:
-            self._recount()
-        entries = self._contexts.take(self._slots)
-        self._guesses, self._records = entries >> 2, entries & 3
-        self._chosen = self._weight_sets + (self._records[0] * 4 + self._records[1]).astype(np.intp)
-        self._stakes = self._weights.take(self._chosen)
-        self._unit = np.floor((_WORD - self._stakes[0] - self._stakes[1]) / self._totals)
-
-    def symbol_at(self, target: np.ndarray) -> np.ndarray:
+        self._consulted: list[tuple[np.ndarray, ...]] = []
+
+        # The two records make one of 16 states. Each state counts its four outcomes: who was right next.
+        self._states = 16 * lanes
+        chances = np.stack([1 - _PRIOR_HIT_RATES, _PRIOR_HIT_RATES], axis=1)
+        prior = _PRIOR_TRIALS * chances[:, None, :, None] * chances[None, :, None, :]
+        self._outcomes = np.tile(prior.ravel().astype(np.float32), len(lanes))
+        self._renew(0)
+
+    def predict(self, steps: int | slice) -> _Mixture:
+        """Mix the predictions for the next step, or for the whole next stride."""
+        last = self._last[steps]
+        slot_1 = self._counters + last
+        slot_2 = self._pair_slots + ((self._before_last[steps] * 1237 + last) & (_PAIR_SLOTS - 1))
+        entry_1, entry_2 = self._contexts.take(slot_1), self._contexts.take(slot_2)
+        state = self._states + ((entry_1 * 4 + (entry_2 & 3)) & 15)
+        self._consulted.append((slot_1, entry_1, slot_2, entry_2, state))
+        weights = self._weights.take(state, axis=0)
+        return _Mixture(weights[..., 0], entry_1 >> 2, weights[..., 1], entry_2 >> 2, weights[..., 2])
+
+    def interval(self, mixture: _Mixture, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the width of the symbol's part of a word."""
+        unit, guess_1, stake_1, guess_2, stake_2 = mixture
+        counter = self._counters + symbol
+        below, through = self._below.take(counter), self._below[1:].take(counter)
+        start = below * unit + stake_1 * (guess_1 < symbol) + stake_2 * (guess_2 < symbol)
+        return start, (through - below) * unit + stake_1 * (guess_1 == symbol) + stake_2 * (guess_2 == symbol)
+
+    def symbol_at(self, mixture: _Mixture, target: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds ``target``: take out the stakes below it, then go by the counts."""
+        unit, guess_1, stake_1, guess_2, stake_2 = mixture
         if self._symbol_by_count is None:
             self._symbol_by_count = np.repeat(self._counted_symbols, self._counts)
-        starts = self._below.take(self._counters + self._guesses) * self._unit
-        in_order = self._guesses[0] <= self._guesses[1]
-        starts[0] += self._stakes[1] * ~in_order
-        starts[1] += self._stakes[0] * in_order
-        staked = np.minimum(np.maximum(target - starts, 0), self._stakes)
-        count = np.minimum((target - staked[0] - staked[1]) / self._unit, self._totals - 1)
+        lower_stake = stake_2 + (stake_1 - stake_2) * (guess_1 < guess_2)
+        for choose, stake in ((np.minimum, lower_stake), (np.maximum, stake_1 + stake_2 - lower_stake)):
+            start = self._below.take(self._counters + choose(guess_1, guess_2)) * unit
+            target = np.maximum(np.minimum(target, start), target - stake)
+        count = np.minimum(target / unit, self._last_counts)
         return self._symbol_by_count.take(self._first_counts + count.astype(np.intp))
 
-    def accept(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return the start and width of the symbol's interval, and learn from it."""
-        counter = self._counters + symbol
-        below, through = self._below.take(counter), self._below[1:].take(counter)
-        hits = self._guesses == symbol
-        passed, won = self._stakes * (self._guesses < symbol), self._stakes * hits
-        start = below * self._unit + passed[0] + passed[1]
-        width = (through - below) * self._unit + won[0] + won[1]
-
-        # Each weight moves towards the share that its context had in the probability of the symbol.
-        earned = won * (_LEARNING_RATE * _MOST_STAKE / width)
-        self._weights[self._chosen] = np.floor(self._stakes * (1 - _LEARNING_RATE) + earned) + 1024
-        self._contexts[self._slots] = (self._records + self._records + hits) & 3 | symbol * 4
-        self._slots[0] = counter
-        np.add(self._pair_slots, (self._scattered + symbol) & (_PAIR_SLOTS - 1), out=self._slots[1])
-        self._scattered = symbol * 2531
-        self.symbols[self._step] = symbol
-        self._step += 1
-        return start, width
-
-    def _recount(self) -> None:
-        np.add.at(self._counts, (self.symbols[self._counted : self._step] + self._counters).ravel(), np.int32(1))
-        self._counted = self._step
-        totals = self._sizes + self._step
-        self._totals, self._first_counts = totals.astype(np.float32), arrays.offsets_of(totals)[:-1]
+    def learn(self, stride: slice) -> None:
+        """Take in the symbols of the stride that was just predicted."""
+        symbols, hits = self.symbols[stride], []
+        slot_1, entry_1, slot_2, entry_2, state = (np.reshape(part, symbols.shape) for part in zip(*self._consulted))
+        self._consulted.clear()
+        for slot, entry in ((slot_1, entry_1), (slot_2, entry_2)):
+            hits.append((entry >> 2 == symbols).astype(np.uint16))
+            self._contexts.put(slot, symbols * 4 + (entry & 1) * 2 + hits[-1])
+        np.add.at(self._outcomes, (state * 4 + (hits[0] * 2 + hits[1])).ravel(), np.float32(1))
+        np.add.at(self._counts, (self._counters + symbols).ravel(), np.int16(1))
+        if stride.stop in _RENEWALS:
+            self._renew(stride.stop)
+
+    def _renew(self, n_steps: int) -> None:
+        totals = self._sizes + n_steps
+        self._first_counts, self._last_counts = arrays.offsets_of(totals)[:-1], (totals - 1).astype(np.float32)
         # The empty counter behind a lane takes the running sum back to zero for the next.
         steps = np.roll(self._counts, 1)
         steps[self._counters[1:]] = -totals[:-1]
-        self._below = np.cumsum(steps, dtype=np.int32).astype(np.float32)
-        self._symbol_by_count = None
+        self._below, self._symbol_by_count = np.cumsum(steps, dtype=np.int16), None
+
+        # A context's weight is its share of the hits, with half the credit where both were right.
+        neither, only_2, only_1, both = self._outcomes.reshape(-1, 4).T.astype(np.float64)
+        per_hit = _MOST_STAKE / (neither + only_2 + only_1 + both)
+        stake_1, stake_2 = (np.floor((alone + both / 2) * per_hit) for alone in (only_1, only_2))
+        unit = np.floor((_WORD - stake_1 - stake_2) / np.repeat(totals, 16))
+        # Numpy fetches rows of 16 bytes faster than rows of 12.
+        self._weights = np.stack([unit, stake_1, stake_2, np.zeros_like(unit)], axis=1, dtype=np.float32)
+
+
+def _whole_strides(n_ids: int) -> int:
+    return -(-n_ids // _STRIDE) * _STRIDE
+
+
+def _transpose(matrix: np.ndarray, result: np.ndarray) -> np.ndarray:
+    """Fill ``result`` with the transpose, a few rows at a time, which is several times faster than all at once."""
+    for first in range(0, len(matrix), 16):
+        result[:, first : first + 16] = matrix[first : first + 16].T
+    return result
 
 
 def _numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -192,9 +231,8 @@ def _numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return alphabet, places.take(ids)
 
 
-def _pack(ids: np.ndarray, alphabet: np.ndarray, sums: np.ndarray) -> bytes:
-    """Lay a block out in bytes. ``sums`` are the words of its code before their carries."""
-    words = sums.astype(np.int64)
+def _pack(ids: np.ndarray, alphabet: np.ndarray, words: np.ndarray) -> bytes:
+    """Lay a block out in bytes, after passing on the carries between the ``words`` of its code."""
     while (carries := words >> _WORD_BITS).any():
         words &= (1 << _WORD_BITS) - 1
         words[:-1] += carries[1:]

@@ -1,16 +1,18 @@
 """Encoding batches of texts with the ``tokenizers`` library, which is asked about each distinct word only once.
 
-Most tokenizers never let a token reach across the blank before a word. For those, a text's tokens are its words'
-tokens in a row, and remembering words is several times faster than encoding every text afresh.
+Most tokenizers never let a token reach across the blank before a word, or from a word into the comma or full stop after
+it. For those, a text's tokens are its words' tokens in a row, and remembering words is several times faster than
+encoding every text afresh.
 """
 
 import os
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from spanlens.llm import arrays
@@ -25,8 +27,15 @@ MOST_TOKENS = 6_000_000
 # The first bytes, in UTF-8, of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
-# A tokenizer is used word by word only if that gives the same tokens and spans for this text.
-_PROBE = "It's the  best of the\tworlds,\n\nisn't it? \n 12 345.\nΟΔΟΣ été   漢字 🙂 (in the end)  "
+# A blank and these letters, those of ASCII and of Western Europe, make a *plain* word.
+_PLAIN_LETTERS = [letter for letter in map(chr, [*range(128), *range(0xC0, 0x100)]) if letter.isalpha()]
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+
+# A tokenizer is used word by word only if that gives the same tokens and spans for this made-up text.
+_PROBE = (
+    "It's the  best of the\tworlds,\n\nisn't it? \n 12 345.\nΟΔΟΣ e\u0301té \xa0 漢字 🙂 (in the end) "
+    f"camelCase ÉTÉ, e.g. one,two... three.\n\n{' '.join(_PLAIN_LETTERS)} {''.join(_PLAIN_LETTERS)}  "
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -72,6 +81,7 @@ class Encoder:
         self._opens_word = np.arange(256) > SPACE
         self._opens_word[[*_WIDE_SPACE_LEADS, *added]] = False
 
+        self._spelling = self._learn_spelling()
         self._numbers: dict[bytes, int] = {}
         self._offsets = np.zeros(1, np.int64)
         self._ids = np.zeros(0, np.uint32)
@@ -81,6 +91,17 @@ class Encoder:
     def encode(self, texts: Texts) -> Tokens:
         return self._encode_by_word(texts) if self._by_word else self._encode_whole(texts)
 
+    def _learn_spelling(self) -> dict[int, str]:
+        """What the characters of a plain word have become by the time that they reach the tokenizer's model."""
+        normaliser, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def spelled(text: str) -> str:
+            text = normaliser.normalize_str(text) if normaliser else text
+            return "".join(part for part, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
+        letters = {ord(letter): spelled(letter) for letter in _PLAIN_LETTERS}
+        return letters | {SPACE: spelled(" a").removesuffix(spelled("a"))}
+
     def _passes_probe(self) -> bool:
         # Learning the words backwards first shows up tokens that depend on a word's neighbours.
         self._encode_by_word(Texts.of(pa.array([" ".join(reversed(_PROBE.split(" ")))])))
@@ -104,7 +125,8 @@ class Encoder:
         is_cut[self._word_starts(texts.data)] = True
         # What follows a text's last byte belongs to another text.
         is_cut[texts.offsets - 1] = False
-        is_cut[texts.offsets] = True
+        marks = np.flatnonzero((texts.data[1:] == ord(",")) | (texts.data[1:] == ord(".")))
+        is_cut[marks[_IS_ASCII_LETTER.take(texts.data.take(marks))] + 1] = is_cut[texts.offsets] = True
         words = Texts(texts.data, np.flatnonzero(is_cut))
 
         distinct = words.to_arrow().dictionary_encode()
@@ -129,30 +151,47 @@ class Encoder:
             # Common words are met early, so the later half is the one to forget.
             for _ in range((len(self._numbers) + 1) // 2):
                 self._numbers.popitem()
-        known, keys = self._numbers, words.to_numpy(zero_copy_only=False)
-        n_known = len(known)
-        numbers = np.array([known.setdefault(key, len(known)) for key in keys], np.int64)
-        try:
-            self._learn(Texts.of(words.filter(numbers >= n_known)), n_known)
-        except BaseException:
-            known.clear()
-            raise
+        keys = words.to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self._numbers.get, keys, repeat(-1)), np.int64, len(keys))
+
+        new = np.flatnonzero(numbers < 0)
+        strings = Texts.of(words.take(new)).to_arrow(pa.large_string())
+        is_plain = pc.match_substring_regex(strings, f"^ [{''.join(_PLAIN_LETTERS)}]+$").to_numpy(zero_copy_only=False)
+        is_plain &= not self._with_spans
+        for chosen, encode in ((new[is_plain], self._encode_plain_words), (new[~is_plain], self._encode_words)):
+            numbers[chosen] = self._remember(keys[chosen], encode(Texts.of(words.take(chosen))))
         return numbers
 
-    def _learn(self, words: Texts, n_known: int) -> None:
-        """Encode new words, strung together where they can be parted again, and store their tokens."""
+    def _encode_plain_words(self, words: Texts) -> Tokens:
+        """Plain words need no splitting, so they go straight to the model, which takes a third of the time."""
+        strings = words.to_arrow(pa.large_string()).to_numpy(zero_copy_only=False)
+        ids, offsets = [], [0]
+        for tokens in map(self._tokenizer.model.tokenize, map(str.translate, strings, repeat(self._spelling))):
+            ids += [token.id for token in tokens]
+            offsets.append(len(ids))
+        return Tokens(np.array(ids, np.uint32), np.array(offsets))
+
+    def _encode_words(self, words: Texts) -> Tokens:
+        """Encode words, strung together where they can be parted again. Spans count from the start of each word."""
         starts = words.offsets[:-1]
         can_follow = np.isin(starts, self._word_starts(words.data)) & (np.diff(words.offsets) > 1)
         can_follow[::256] = False
         tokens = self._encode_whole(Texts(words.data, np.append(starts[~can_follow], len(words.data))))
-
         origins = words.characters_before(starts)
         offsets = np.append(np.searchsorted(tokens.spans[:, 0], origins), len(tokens.ids))
-        n_tokens = self._offsets[n_known]
-        self._offsets = _written(self._offsets, n_known, n_tokens + offsets)
+        spans = tokens.spans - np.repeat(origins, np.diff(offsets))[:, None]
+        return Tokens(tokens.ids, offsets, spans if self._with_spans else None)
+
+    def _remember(self, words: np.ndarray, tokens: Tokens) -> range:
+        """Store the tokens of new words, and return the words' numbers."""
+        numbers = range(len(self._numbers), len(self._numbers) + len(words))
+        n_tokens = self._offsets[numbers.start]
+        self._offsets = _written(self._offsets, numbers.start, n_tokens + tokens.offsets)
         self._ids = _written(self._ids, n_tokens, tokens.ids)
-        if self._with_spans:
-            self._spans = _written(self._spans, n_tokens, tokens.spans - np.repeat(origins, np.diff(offsets))[:, None])
+        if tokens.spans is not None:
+            self._spans = _written(self._spans, n_tokens, tokens.spans)
+        self._numbers.update(zip(words, numbers))
+        return numbers
 
 
 def _written(store: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:

@@ -18,8 +18,8 @@ ODD_TEXTS = [
     "one",
     "Two WORDS",
     "a\x00b \x1c c\x0bd\x0ce",
-    "ÉCOLE école İstanbul ΟΔΟΣ é ́x",
-    "漢字とかな、それから🙂。  wide　   spaces \u0085 ",
+    "ÉCOLE école İstanbul ΟΔΟΣ e\u0301 \u0301x",
+    "漢字とかな、それから🙂。 \u00a0wide\u3000 \u2028 spaces \u0085 ",
     "It's 12:30,  isn't it?\r\n\r\n\n<|endoftext|>  <|startoftext|>!",
     "la " * 300,
     "x" * 1000,

@@ -13,7 +13,7 @@ from tests.builders import frame
 from tests.compare import assert_same_rows
 from tests.llm.samples import ODD_TEXTS, documents, odd_rows, prose
 
-PIECES = [" ", " ", "\n", "\n", "\t", " ", " ", "'s", "'", "a", "The", "é", "́", "Σ", "1", "!", "<|endoftext|>"]
+PIECES = [" ", " ", "\n", "\n", "\t", "\u00a0", "\u2003", "'s", "'", "a", "The", "é", "\u0301", "Σ", "1", "!", "<|endoftext|>"]
 
 
 def noise(seed: int, count: int) -> list[str]:
