@@ -80,13 +80,11 @@ def sequences(pieces: DataFrame, window: int = 4096) -> DataFrame:
 
 def _tokenise(batch: pa.RecordBatch, tokenizer: str, end_id: int) -> Columns:
     """Ids are stored and shuffled in two bytes each if the vocabulary allows it."""
-    encoder = tokens.encoder(tokenizer)
-    encoded = encoder.encode(Texts.of(batch["text"])).closed_with(end_id)
-    ids = encoded.ids.astype("<u2" if max(encoder.greatest_id, end_id) < 1 << 16 else "<u4")
+    encoded = tokens.encoder(tokenizer).encode(Texts.of(batch["text"])).closed_with(end_id)
     return {
         **{name: batch[name] for name in ("doc_id", "text_hash", "source")},
         "doc_tokens": np.diff(encoded.offsets),
-        "ids": Texts(ids.view(np.uint8), ids.itemsize * encoded.offsets).to_arrow(),
+        "ids": Texts(encoded.ids.view(np.uint8), encoded.ids.itemsize * encoded.offsets).to_arrow(),
     }
 
 

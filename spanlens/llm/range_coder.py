@@ -31,7 +31,7 @@ _WORD_BITS = 24
 _WORD = float(1 << _WORD_BITS)
 _LEAST_RANGE = float(1 << 28)
 
-_PAIR_SLOTS = 2048
+_PAIR_SLOTS = 1024
 
 # Contexts learn after every stride of this many ids, so the encoder can predict a whole stride at once.
 _STRIDE = 16

@@ -1,4 +1,4 @@
-"""Encoding batches of texts with the ``tokenizers`` library, which is asked about each distinct word only once.
+"""Encoding batches of texts with the ``tokenizers`` library, which is spared the words that it saw lately.
 
 Most tokenizers never let a token reach across the blank before a word, or from a word into the comma or full stop after
 it. For those, a text's tokens are its words' tokens in a row, and remembering words is several times faster than
@@ -6,6 +6,7 @@ encoding every text afresh.
 """
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain, repeat
@@ -20,15 +21,15 @@ from spanlens.llm.texts import NEWLINE, SPACE, Texts
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
 
-# What one worker remembers. With the usual five tokens to a rare word, that takes under 200 MB.
-MOST_WORDS = 1_000_000
-MOST_TOKENS = 6_000_000
+# A worker remembers two to the power of this many words, in 32 to 62 bytes each.
+MEMORY_BITS = 20
 
 # The first bytes, in UTF-8, of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
 # A blank and these letters, those of ASCII and of Western Europe, make a *plain* word.
 _PLAIN_LETTERS = [letter for letter in map(chr, [*range(128), *range(0xC0, 0x100)]) if letter.isalpha()]
+_PLAIN_WORD = f"^ [{''.join(_PLAIN_LETTERS)}]+$"
 _IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 # A tokenizer is used word by word only if that gives the same tokens and spans for this made-up text.
@@ -56,7 +57,8 @@ class Tokens:
 
     def closed_with(self, end_id: int) -> "Tokens":
         """The ids with ``end_id`` after those of each text."""
-        return Tokens(np.insert(self.ids, self.offsets[1:], end_id), self.offsets + np.arange(len(self.offsets)))
+        ids = self.ids.astype(np.promote_types(self.ids.dtype, np.min_scalar_type(end_id)), copy=False)
+        return Tokens(np.insert(ids, self.offsets[1:], end_id), self.offsets + np.arange(len(self.offsets)))
 
 
 @lru_cache(maxsize=1)
@@ -75,17 +77,14 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._with_spans = with_spans
-        self.greatest_id = max(self._tokenizer.get_vocab().values())
+        self.id_type = np.dtype("<u2" if max(self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
 
         added = [token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._opens_word = np.arange(256) > SPACE
         self._opens_word[[*_WIDE_SPACE_LEADS, *added]] = False
 
         self._spelling = self._learn_spelling()
-        self._numbers: dict[bytes, int] = {}
-        self._offsets = np.zeros(1, np.int64)
-        self._ids = np.zeros(0, np.uint32)
-        self._spans = np.zeros((0, 2), np.int32)
+        self._memory = _WordMemory(self.id_type, with_spans)
         self._by_word = self._passes_probe()
 
     def encode(self, texts: Texts) -> Tokens:
@@ -114,7 +113,7 @@ class Encoder:
         strings = texts.to_arrow(pa.large_string()).to_pylist()
         encodings = self._tokenizer.encode_batch(strings, add_special_tokens=False)
         offsets = arrays.offsets_of([len(encoding) for encoding in encodings])
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32, offsets[-1])
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), self.id_type, offsets[-1])
         pairs = chain.from_iterable(encoding.offsets for encoding in encodings)
         spans = np.fromiter(chain.from_iterable(pairs), np.int64, 2 * offsets[-1]).reshape(-1, 2)
         spans += np.repeat(texts.characters_before(texts.offsets[:-1]), np.diff(offsets))[:, None]
@@ -129,38 +128,36 @@ class Encoder:
         is_cut[marks[_IS_ASCII_LETTER.take(texts.data.take(marks))] + 1] = is_cut[texts.offsets] = True
         words = Texts(texts.data, np.flatnonzero(is_cut))
 
-        distinct = words.to_arrow().dictionary_encode()
-        numbers, uses = self._look_up(distinct.dictionary), distinct.indices.to_numpy()
-        firsts = self._offsets[numbers]
-        counts = (self._offsets[numbers + 1] - firsts).take(uses)
-        tokens = arrays.ranges(firsts.take(uses), counts)
-        offsets = arrays.offsets_of(counts)[np.searchsorted(words.offsets, texts.offsets)]
+        # A word's tokens are a range in one of three pools: those remembered, and those of new plain and other words.
+        pool, firsts, counts = self._memory.recall(words)
+        pools, new = [pool], np.flatnonzero(counts < 0)
+        for uses, places, tokens in self._encode_new_words(words.to_arrow(pa.large_string()).take(new)):
+            firsts[new[uses]] = sum(len(pool.ids) for pool in pools) + tokens.offsets[places]
+            counts[new[uses]] = np.diff(tokens.offsets)[places]
+            pools.append(tokens)
+
+        chosen = arrays.ranges(firsts, counts)
+        ids = np.concatenate([pool.ids for pool in pools]).take(chosen)
+        offsets = arrays.offsets_of(arrays.sums(counts, np.searchsorted(words.offsets, texts.offsets)))
         if not self._with_spans:
-            return Tokens(self._ids.take(tokens), offsets)
-        origins = np.repeat(words.characters_before(words.offsets[:-1]), counts)
-        return Tokens(self._ids.take(tokens), offsets, self._spans.take(tokens, axis=0) + origins[:, None])
+            return Tokens(ids, offsets)
+        origins = np.repeat(words.characters_before(words.offsets[:-1]), counts)[:, None]
+        return Tokens(ids, offsets, np.concatenate([pool.spans for pool in pools]).take(chosen, axis=0) + origins)
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
         """The blanks and line feeds that are certainly followed by neither white space nor a special token."""
         blanks = np.flatnonzero((data[:-1] == SPACE) | (data[:-1] == NEWLINE))
         return blanks[self._opens_word.take(data[1:].take(blanks))]
 
-    def _look_up(self, words: pa.Array) -> np.ndarray:
-        """The numbers under which these distinct words are remembered, after learning the new ones."""
-        if len(self._numbers) > MOST_WORDS or self._offsets[len(self._numbers)] > MOST_TOKENS:
-            # Common words are met early, so the later half is the one to forget.
-            for _ in range((len(self._numbers) + 1) // 2):
-                self._numbers.popitem()
-        keys = words.to_numpy(zero_copy_only=False)
-        numbers = np.fromiter(map(self._numbers.get, keys, repeat(-1)), np.int64, len(keys))
-
-        new = np.flatnonzero(numbers < 0)
-        strings = Texts.of(words.take(new)).to_arrow(pa.large_string())
-        is_plain = pc.match_substring_regex(strings, f"^ [{''.join(_PLAIN_LETTERS)}]+$").to_numpy(zero_copy_only=False)
-        is_plain &= not self._with_spans
-        for chosen, encode in ((new[is_plain], self._encode_plain_words), (new[~is_plain], self._encode_words)):
-            numbers[chosen] = self._remember(keys[chosen], encode(Texts.of(words.take(chosen))))
-        return numbers
+    def _encode_new_words(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, Tokens]]:
+        """For each way of encoding: which words take it, their places among its distinct words, and their tokens."""
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False) & (not self._with_spans)
+        for uses, encode in ((is_plain, self._encode_plain_words), (~is_plain, self._encode_words)):
+            if uses.any():
+                coded = words.filter(uses).dictionary_encode()
+                distinct = Texts.of(coded.dictionary)
+                self._memory.remember(distinct, tokens := encode(distinct))
+                yield uses, coded.indices.to_numpy(), tokens
 
     def _encode_plain_words(self, words: Texts) -> Tokens:
         """Plain words need no splitting, so they go straight to the model, which takes a third of the time."""
@@ -169,7 +166,7 @@ class Encoder:
         for tokens in map(self._tokenizer.model.tokenize, map(str.translate, strings, repeat(self._spelling))):
             ids += [token.id for token in tokens]
             offsets.append(len(ids))
-        return Tokens(np.array(ids, np.uint32), np.array(offsets))
+        return Tokens(np.array(ids, self.id_type), np.array(offsets))
 
     def _encode_words(self, words: Texts) -> Tokens:
         """Encode words, strung together where they can be parted again. Spans count from the start of each word."""
@@ -180,24 +177,47 @@ class Encoder:
         origins = words.characters_before(starts)
         offsets = np.append(np.searchsorted(tokens.spans[:, 0], origins), len(tokens.ids))
         spans = tokens.spans - np.repeat(origins, np.diff(offsets))[:, None]
-        return Tokens(tokens.ids, offsets, spans if self._with_spans else None)
-
-    def _remember(self, words: np.ndarray, tokens: Tokens) -> range:
-        """Store the tokens of new words, and return the words' numbers."""
-        numbers = range(len(self._numbers), len(self._numbers) + len(words))
-        n_tokens = self._offsets[numbers.start]
-        self._offsets = _written(self._offsets, numbers.start, n_tokens + tokens.offsets)
-        self._ids = _written(self._ids, n_tokens, tokens.ids)
-        if tokens.spans is not None:
-            self._spans = _written(self._spans, n_tokens, tokens.spans)
-        self._numbers.update(zip(words, numbers))
-        return numbers
-
-
-def _written(store: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
-    """``store`` with ``values`` in it from ``start`` on, enlarged by half if they do not fit."""
-    end = start + len(values)
-    if end > len(store):
-        store = np.concatenate([store[:start], np.empty((end + end // 2 - start, *store.shape[1:]), store.dtype)])
-    store[start:end] = values
-    return store
+        return Tokens(tokens.ids, offsets, spans.astype(np.int32))
+
+
+class _WordMemory:
+    """The tokens of short words, in a table of fixed size. A word has one slot, and evicts whatever was there."""
+
+    # A slot has a word's bytes, padded with 0xFF, which is no part of UTF-8. Then come its number of ids, and the ids.
+    _WORD_BYTES, _WORD_IDS = 16, 7
+    _PADDING = np.triu(np.full((_WORD_BYTES + 1, _WORD_BYTES), 0xFF, np.uint8)).view("<u8")
+
+    def __init__(self, id_type: np.dtype, with_spans: bool) -> None:
+        self._count_at = self._WORD_BYTES // id_type.itemsize
+        self._slots = np.full((1 << MEMORY_BITS, self._count_at + 1 + self._WORD_IDS), np.iinfo(id_type).max, id_type)
+        self._spans = np.zeros((1 << MEMORY_BITS, self._WORD_IDS, 2), np.uint8) if with_spans else None
+
+    def recall(self, words: Texts) -> tuple[Tokens, np.ndarray, np.ndarray]:
+        """A pool of tokens, where each word's tokens begin in it, and how many they are: -1 for an unknown word."""
+        keys, slots, is_short = self._locate(words)
+        found = self._slots.take(slots, axis=0)
+        is_known = is_short & (found.view("<u8")[:, 0] == keys[:, 0]) & (found.view("<u8")[:, 1] == keys[:, 1])
+        offsets = self._WORD_IDS * np.arange(len(words) + 1)
+        spans = None if self._spans is None else self._spans.take(slots, axis=0).reshape(-1, 2)
+        counts = (found[:, self._count_at].astype(np.int64) + 1) * is_known - 1
+        return Tokens(found[:, -self._WORD_IDS :].ravel(), offsets, spans), offsets[:-1].copy(), counts
+
+    def remember(self, words: Texts, tokens: Tokens) -> None:
+        keys, slots, is_short = self._locate(words)
+        counts = np.diff(tokens.offsets)
+        fitting = np.flatnonzero(is_short & (counts > 0) & (counts <= self._WORD_IDS))
+        slots, winners = np.unique(slots[fitting], return_index=True)
+        chosen = tokens.offsets[fitting[winners], None] + np.arange(self._WORD_IDS)
+        parts = keys[fitting[winners]].view(self._slots.dtype), counts[fitting[winners], None]
+        self._slots[slots] = np.hstack([*parts, tokens.ids.take(chosen, mode="clip")])
+        if self._spans is not None:
+            self._spans[slots] = tokens.spans.take(chosen, axis=0, mode="clip")
+
+    def _locate(self, words: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's padded bytes as two integers, its slot, and whether those bytes are all of it."""
+        data, sizes = words.data.tobytes() + bytes(self._WORD_BYTES), np.diff(words.offsets)
+        everywhere = np.ndarray(len(words.data) + 1, f"V{self._WORD_BYTES}", data, strides=1)
+        keys = everywhere[words.offsets[:-1]].view("<u8").reshape(-1, 2) | self._PADDING.take(sizes, 0, mode="clip")
+        mixed = keys[:, 0] * 0x9E3779B97F4A7C15 + keys[:, 1]
+        slots = (mixed ^ mixed >> 32) * 0xD6E8FEB86659FD93 >> (64 - MEMORY_BITS)
+        return keys, slots.view(np.int64), sizes <= self._WORD_BYTES

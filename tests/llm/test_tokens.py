@@ -32,7 +32,7 @@ def assert_encodes_like_the_tokenizer(encoder: tokens.Encoder, path: str, texts:
 
 @pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER])
 def test_remembered_words_give_the_tokens_of_whole_texts_even_after_forgetting(name, monkeypatch):
-    monkeypatch.setattr(tokens, "MOST_WORDS", 500)
+    monkeypatch.setattr(tokens, "MEMORY_BITS", 9)
     path = tokens.tokenizer_file(name)
     encoder = tokens.Encoder(path, with_spans=True)
     assert encoder._by_word
