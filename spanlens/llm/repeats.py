@@ -137,32 +137,42 @@ def _mark(pieces: DataFrame, least_bytes: int) -> DataFrame:
 
 
 def _find_anchors(batch: pa.RecordBatch, least_bytes: int, anchor_bytes: int) -> Columns:
-    """A row for each run of windows with one anchor."""
+    """A row for each run of windows with one anchor. It has twice the ``copies`` if the anchor recurs within it."""
     texts = Texts.of(batch["text"])
-    anchors = np.zeros(len(texts.data) + 1, np.int64)
-    for first in range(0, len(texts.data) - least_bytes + 1, _CACHED_BYTES):
-        hashes = _BYTE_HASHES.take(texts.data[first : first + _CACHED_BYTES + least_bytes - 1])
-        least = _sliding(_sliding(hashes, anchor_bytes, _chain_hashes), least_bytes - anchor_bytes + 1, np.minimum)
-        anchors[first : first + len(least)] = least.view(np.int64)
-
+    moves, anchors = _choose_anchors(texts.data, least_bytes, anchor_bytes)
     # Windows that would run past the end of their text form runs of their own, which are left out.
     window_ends = np.maximum(texts.offsets[1:] - least_bytes + 1, texts.offsets[:-1])
-    is_cut = arrays.run_heads(anchors)
-    is_cut[texts.offsets] = is_cut[window_ends] = True
-    cuts = np.flatnonzero(is_cut)
+    cuts = np.sort(np.concatenate([moves[arrays.run_heads(anchors)], texts.offsets, window_ends]))
     # Periodic text keeps one anchor for ever. Cutting such runs keeps their pieces short, and equal.
     n_parts = -(-np.diff(cuts) // least_bytes)
     starts = np.repeat(cuts[:-1], n_parts) + least_bytes * arrays.ranges(np.zeros_like(n_parts), n_parts)
     n_windows, rows = np.diff(starts, append=cuts[-1]), arrays.owner_of(starts, texts.offsets)
     starts, n_windows, rows = (column[starts < window_ends[rows]] for column in (starts, n_windows, rows))
+
+    first_moves, last_moves = arrays.owner_of(starts, moves), arrays.owner_of(starts + n_windows - 1, moves)
     return {
-        **{name: batch[name].take(rows) for name in (*KEY, "copies")},
-        "anchor": anchors[starts],
+        **{name: batch[name].take(rows) for name in KEY},
+        "anchor": anchors[first_moves],
         "start": starts - texts.offsets[rows],
         "n_windows": n_windows,
+        "copies": numbers(batch["copies"])[rows] * (1 + (last_moves > first_moves)),
     }
 
 
+def _choose_anchors(data: np.ndarray, least_bytes: int, anchor_bytes: int) -> np.ndarray:
+    """The windows that choose another substring than the window before them, and the hashes of those substrings."""
+    found, place_bits = [np.zeros((2, 0), np.int64)], (_CACHED_BYTES + least_bytes).bit_length()
+    for first in range(0, len(data) - least_bytes + 1, _CACHED_BYTES):
+        part = data[first : first + _CACHED_BYTES + least_bytes - 1]
+        hashes = _sliding(_BYTE_HASHES.take(part), anchor_bytes, _chain_hashes).view(np.int64)
+        # With its place in its lowest bits, the least hash also tells where it is.
+        placed = hashes >> place_bits << place_bits | np.arange(len(hashes))
+        least = _sliding(placed, least_bytes - anchor_bytes + 1, np.minimum)
+        moves = np.flatnonzero(arrays.run_heads(least))
+        found.append([first + moves, hashes[least[moves] & ((1 << place_bits) - 1)]])
+    return np.hstack(found)
+
+
 def _sliding(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """Combine every ``width`` neighbours, by doubling. The last step may take some of them twice."""
     covered = 1

@@ -66,7 +66,12 @@ def test_removal_matches_brute_force(spark, size, sharding):
         for seed, length in enumerate([size - 2, size - 1, size, size + 1, 2 * size] * 6, start=1)
     ]
     halves = [passage[-size : -size // 2], passage[-size // 2 :]]
-    rows = odd_rows(passage, *borrowers, *halves, prose(50, 70) * 2, "ab" * size, "c" * size, prose(51, 25_000))
+    # Stutters that are just long enough, or a byte too short, for one window to recur in them.
+    stutters = [
+        f"{prose(seed, 30)}<{((unit := f'{seed}-{seed**3}') * size)[: size + len(unit) - seed % 2]}>{prose(2 * seed, 9)}"
+        for seed in range(100, 140)
+    ]
+    rows = odd_rows(passage, *borrowers, *halves, *stutters, prose(50, 70) * 2, "c" * (size + 1), prose(51, 25_000))
     found = repeats.remove_repeats(documents(spark, rows), size, sharding)
     assert_same_rows(found, without_repeats(rows, size))
 
