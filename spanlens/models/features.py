@@ -3,20 +3,21 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from spanlens.analysis.dictionary import with_template
 from spanlens.analysis.profile import totals_by_id
 from spanlens.cluster import in_parallel
 from spanlens.functions.sql import columns
 from spanlens.operators.joins import lookup, union_all
+from spanlens.operators.ordered import rank_table
 from spanlens.schemas import CAPTURE
-
-# Vectors have a bounded length: the commonest templates get an axis each, and any others share a few more.
-OWN_AXES = 448
-SHARED_AXES = 64
+from spanlens.workspace import stage
 
 FOLDS = 5
 
@@ -35,32 +36,35 @@ def normalised(weights: DataFrame, norm: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Axes:
-    """The axes of a vector space: one for each template whose hash is listed in ``own``, then ``shared`` more."""
+    """A vector space of ``size`` dimensions, with the table that gives each ``template`` an ``axis`` of its own."""
 
-    own: tuple[int, ...]
-    shared: int
+    numbers: DataFrame
+    size: int
 
     @classmethod
-    def of(cls, weights: DataFrame) -> "Axes":
-        commonest = weights.groupBy(*columns(key="xxhash64(template)")).count().orderBy(F.desc("count"), "key")
-        keys = [row.key for row in commonest.limit(OWN_AXES + 1).collect()]
-        return cls(tuple(sorted(keys[:OWN_AXES])), SHARED_AXES if len(keys) > OWN_AXES else 1)
-
-    def __len__(self) -> int:
-        return len(self.own) + self.shared
-
-    def zeros(self) -> Column:
-        return F.array_repeat(F.lit(0.0), len(self))
+    def of(cls, weights: DataFrame) -> Self:
+        ranked = rank_table(weights.select("template").distinct(), ["template"])
+        return cls(ranked.selectExpr("template", "int(position - 1) AS axis"), max(ranked.count(), 1))
 
     def vectors(self, weights: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """One dense ``vector`` per value of ``keys``, from rows with a ``template`` and its ``weight``."""
-        listed = f"CAST(array({', '.join(f'{key}L' for key in self.own)}) AS ARRAY<BIGINT>)"
-        own_axis = f"nullif(array_position({listed}, xxhash64(template)), 0) - 1"
-        shared_axis = f"{len(self.own)} + pmod(xxhash64(template), {self.shared})"
-        placed = weights.withColumn("axis", F.expr(f"int(coalesce({own_axis}, {shared_axis}))"))
-        entries = ", ".join(f"coalesce(double(`{axis}`), 0)" for axis in range(len(self)))
-        spread = placed.groupBy(*keys).pivot("axis", list(range(len(self)))).sum("weight")
-        return spread.select(*keys, *columns(vector=f"array({entries})"))
+        """One sparse vector per value of ``keys``, as its ``axes`` in order and their ``weights``.
+
+        ``weights`` has one row for each entry, with its ``template`` and ``weight``.
+        """
+        entries = columns(entries="sort_array(collect_list(struct(axis, double(weight) AS weight)))")
+        listed = lookup(weights, self.numbers, ["template"]).groupBy(*keys).agg(*entries)
+        return listed.select(*keys, *columns(axes="entries.axis", weights="entries.weight"))
+
+    def as_features(self, rows: DataFrame) -> DataFrame:
+        """Write rows down with their vectors as the ``features`` that Spark's models take. A null vector is zero.
+
+        Spark has no expression that makes a sparse vector, but it reads one from a record of the right form.
+        """
+        record = f"""named_struct(
+            'type', 0Y, 'size', {self.size}, 'indices', coalesce(axes, array()), 'values', coalesce(weights, array()))"""
+        folder = stage(rows.withColumn("features", F.expr(record)).drop("axes", "weights"))
+        schema = StructType([*rows.drop("axes", "weights").schema, StructField("features", VectorUDT())])
+        return rows.sparkSession.read.schema(schema).parquet(folder)
 
 
 def with_fold(rows: DataFrame) -> DataFrame:

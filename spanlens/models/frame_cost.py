@@ -1,16 +1,16 @@
 """Learning how long a frame should take from the zones that it ran, to tell heavy frames from unexplained stutters."""
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from functools import partial
+
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanlens.analysis.clock import joint_skew
 from spanlens.analysis.dictionary import with_template
 from spanlens.analysis.frames import FRAME, frames_with_median, starting_in
-from spanlens.functions.sql import columns
-from spanlens.models.features import Axes, out_of_fold, template_weights, with_fold
+from spanlens.functions.sql import columns, sums
+from spanlens.models.features import Axes, out_of_fold, with_fold
 from spanlens.operators.joins import lookup
 from spanlens.schemas import CAPTURE
 from spanlens.workspace import materialise
@@ -22,6 +22,13 @@ PREDICTION_LIMIT = 10
 
 RIDGE_PENALTY = 0.003
 
+# An average count below this is taken as zero, so a template that is rare in a capture appears only in the vectors of
+# the frames that ran it. The vectors thus have at most 17 entries for each zone, however many templates there are.
+LEAST_AVERAGE = 1 / 16
+
+# Up to this many templates the regression is solved in one pass, whose cost is their square, and beyond by iteration.
+DIRECT_SOLVER_AXES = 512
+
 
 def predict_frame_lengths(zones: DataFrame, texts: DataFrame, ticks: DataFrame) -> DataFrame:
     """Each frame's length relative to its capture's median, beside what a model from the other folds expects.
@@ -29,18 +36,20 @@ def predict_frame_lengths(zones: DataFrame, texts: DataFrame, ticks: DataFrame)
     The model is a ridge regression of the logarithm on how many more or fewer zones of each template start in the
     frame than in its capture's average frame. It never sees a duration.
     """
-    frames, axes = materialise(frames_with_median(ticks)), Axes.of(template_weights(zones, texts, "n_zones"))
+    frames = materialise(frames_with_median(ticks))
     started = starting_in(zones.select("capture_id", "start_tsc", "fullname_id"), frames, joint_skew(zones, ticks))
-    vectors = axes.vectors(with_template(started, texts).withColumn("weight", F.lit(1)), FRAME)
-    described = materialise(
-        frames.join(vectors, list(FRAME), "left").withColumn("vector", F.coalesce("vector", axes.zeros()))
-    )
-    average = vector_to_array(Summarizer.mean(array_to_vector("vector"))).alias("average")
-    surplus = F.zip_with("vector", "average", lambda count, usual: count - usual).alias("surplus")
-    compared = lookup(with_fold(described), described.groupBy("capture_id").agg(average), CAPTURE)
-    examples = materialise(compared.select(*FRAME, "fold", *columns(relative_length="frame_tsc / median_tsc"), surplus))
+    counts = materialise(with_template(started, texts).groupBy(*FRAME, "template").agg(*columns(weight="count(*)")))
+    totals = counts.groupBy("capture_id", "template").agg(*sums("weight"))
+    averages = lookup(totals, frames.groupBy("capture_id").count(), CAPTURE).where(f"weight / count >= {LEAST_AVERAGE}")
+    usual = lookup(frames, averages, CAPTURE).select(*FRAME, "template", *columns(weight="-weight / count"))
+    surplus = counts.unionByName(usual).groupBy(*FRAME, "template").agg(*sums("weight")).where("weight != 0")
+
+    axes = Axes.of(counts)
+    lengths = with_fold(frames).select(*FRAME, "fold", *columns(relative_length="frame_tsc / median_tsc"))
+    examples = axes.as_features(lengths.join(axes.vectors(surplus, FRAME), list(FRAME), "left"))
     label = F.expr(_clamp("ln(relative_length)", TRAINING_LIMIT))
-    return out_of_fold(examples.withColumns({"features": array_to_vector("surplus"), "label": label}), _predict)
+    solver = "normal" if axes.size <= DIRECT_SOLVER_AXES else "l-bfgs"
+    return out_of_fold(examples.withColumn("label", label), partial(_predict, solver=solver))
 
 
 def errors(predictions: DataFrame) -> DataFrame:
@@ -54,11 +63,11 @@ def errors(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _predict(training: DataFrame, held_out: DataFrame) -> DataFrame:
+def _predict(training: DataFrame, held_out: DataFrame, solver: str) -> DataFrame:
     if training.isEmpty():
         scored = held_out.withColumn("prediction", F.lit(0.0))
     else:
-        scored = LinearRegression(solver="normal", regParam=RIDGE_PENALTY).fit(training).transform(held_out)
+        scored = LinearRegression(solver=solver, regParam=RIDGE_PENALTY).fit(training).transform(held_out)
     # The last digits depend on the order in which tasks finish. Rounding them away makes runs repeatable.
     predicted = columns(predicted_length=f"exp({_clamp('round(prediction, 6)', PREDICTION_LIMIT)})")
     return scored.select(*FRAME, "fold", "relative_length", *predicted)

@@ -3,7 +3,6 @@
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import StringIndexer
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +25,7 @@ def predict_scenes(zones: DataFrame, texts: DataFrame, captures: DataFrame) -> D
     axes = Axes.of(weights)
     mixes = axes.vectors(normalised(weights, f"sum(weight) / {ZONES_PER_CAPTURE}"), CAPTURE)
     recorded = captures.select("capture_id", "scene").join(zones.select("capture_id").distinct(), "capture_id")
-    examples = materialise(with_fold(recorded).join(mixes, "capture_id", "left"))
-    features = array_to_vector(F.coalesce("vector", axes.zeros()))
-    return out_of_fold(examples.withColumn("features", features), _predict)
+    return out_of_fold(axes.as_features(with_fold(recorded).join(mixes, "capture_id", "left")), _predict)
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Which captures resemble each other: each one's nearest neighbours, and kinds of workload."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +14,10 @@ from spanlens.schemas import CAPTURE
 from spanlens.workspace import materialise
 
 CLUSTERING_ATTEMPTS = 10
-CAPTURES_PER_TASK = 50_000
+
+# K-means gives each task this many captures, or more once there are so many tasks.
+CAPTURES_PER_TASK = 250
+MOST_CLUSTERING_TASKS = 4_096
 
 
 def similar_captures(
@@ -23,12 +25,13 @@ def similar_captures(
 ) -> DataFrame:
     """For each capture, the ``limit`` others whose cycles per template are most alike, as baselines for it.
 
-    The search is approximate, but ``similarity`` is the exact cosine of each pair that it finds.
+    Every template counts, however rare. The search is exact up to ``cell_size`` captures and approximate beyond, but
+    ``similarity`` is always the exact cosine of the pair.
     """
     weights = materialise(template_weights(zones.where(RUNS_FORWARD), texts, "total_tsc"))
     units = normalised(weights, "sqrt(sum(weight * weight))")
     points = Axes.of(weights).vectors(units, CAPTURE).withColumnRenamed("capture_id", "id")
-    candidates = nearest_neighbours(materialise(points), 2 * limit, seed, cell_size).toDF("capture_id", "neighbour_id")
+    candidates = nearest_neighbours(materialise(points), limit, seed, cell_size).toDF("capture_id", "neighbour_id")
     theirs = units.selectExpr("capture_id AS neighbour_id", "template", "weight AS their_weight")
     cosines = (
         candidates.join(units, "capture_id")
@@ -44,9 +47,9 @@ def capture_clusters(zones: DataFrame, texts: DataFrame, n_clusters: int = 5, se
     """Group captures by k-means on each template's share of their zones, with each one's distance to its centre."""
     weights = materialise(template_weights(zones, texts, "n_zones"))
     shares = normalised(weights, "sum(weight)")
-    members = _k_means(materialise(Axes.of(weights).vectors(shares, CAPTURE)), n_clusters, seed)
+    axes = Axes.of(weights)
+    members = _k_means(axes.as_features(axes.vectors(shares, CAPTURE)), n_clusters, seed)
 
-    # Centres and distances are taken over the exact templates, even if rare ones shared an axis above.
     placed = lookup(shares, members, CAPTURE)
     totals = placed.groupBy("cluster", "template").agg(*columns(total="sum(weight)"))
     counted = lookup(totals, members.groupBy("cluster").count(), ["cluster"])
@@ -63,13 +66,12 @@ def capture_clusters(zones: DataFrame, texts: DataFrame, n_clusters: int = 5, se
 
 def _k_means(vectors: DataFrame, n_clusters: int, seed: int) -> DataFrame:
     """Each capture's ``cluster``. None is left empty unless there are too few distinct vectors to fill it."""
-    k = vectors.select("vector").distinct().limit(n_clusters).count()
+    k = vectors.select(F.xxhash64("features")).distinct().limit(n_clusters).count()
     if k < 2:
         return vectors.select("capture_id", *columns(cluster="0"))
     # A fixed layout makes the seeded draws, and so the result, the same in every run and on every cluster.
-    n_tasks = 1 + vectors.count() // CAPTURES_PER_TASK
-    laid_out = vectors.repartition(n_tasks, "capture_id").sortWithinPartitions("capture_id")
-    points = laid_out.select("capture_id", array_to_vector("vector").alias("features"))
+    n_tasks = min(1 + vectors.count() // CAPTURES_PER_TASK, MOST_CLUSTERING_TASKS)
+    points = vectors.repartition(n_tasks, "capture_id").sortWithinPartitions("capture_id")
     for attempt in range(CLUSTERING_ATTEMPTS):
         k_means = KMeans(k=k, seed=seed + attempt, initSteps=2 + attempt * k, maxIter=200, tol=1e-6)
         model = k_means.setPredictionCol("cluster").fit(points)

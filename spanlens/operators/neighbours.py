@@ -1,11 +1,14 @@
-"""Approximate nearest neighbours of unit vectors, in work that grows about linearly with their number.
+"""Approximate nearest neighbours of sparse unit vectors, in work that grows about linearly with their number.
 
-The points are carved into overlapping cells. A crowded cell draws some of its points as pivots and hands each point
-to its few nearest ones, until every cell is small. Close points nearly always share a final cell, so searching
-inside each cell finds them. Dense regions are simply carved more often: no cell is ever cut off or sampled.
+The points are put into small overlapping cells of two kinds, and every cell is searched exactly.
+
+* Points that are alike overall meet by *carving*. A crowded cell draws some of its points as pivots and hands each
+  point to its few nearest ones, until every cell is small. Dense regions are simply carved more often.
+* Points that share only a few rare axes are equally far from most pivots. They meet in a cell for each such axis.
 """
 
 from itertools import chain, repeat
+from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
@@ -20,18 +23,29 @@ from spanlens.workspace import materialise
 
 CELL_SIZE = 768
 MOST_PIVOTS = 256
-POINTS_PER_SHARD = 20_000
+POINTS_PER_SHARD = 4_096
+
+# Vectors are multiplied as dense blocks of this many axes at a time.
+AXES_PER_BLOCK = 1_024
+
+# A point joins the cell of an axis on which it has at least this weight, as it can on no more than 64.
+HEAVY_WEIGHT = 1 / 8
+
+_POINT = ["id", "axes", "weights"]
 
 # The number of pivots that a point goes to in the first carvings; in later ones it goes to one.
 OVERLAPS = (4, 3, 2)
 
 
 def nearest_neighbours(points: DataFrame, k: int, seed: int = 0, cell_size: int = CELL_SIZE) -> DataFrame:
-    """For each ``id`` with a unit ``vector``, the ``k`` other ids, as ``neighbour_id``, found to be most similar."""
+    """For each ``id``, with its ``axes`` and ``weights``, the ``k`` others found most similar, as ``neighbour_id``."""
     # Of many equal vectors only the first few can be anyone's neighbours. The rest borrow the first one's answer.
-    keyed = points.withColumn("shape", F.xxhash64("vector"))
+    keyed = points.withColumn("shape", F.xxhash64("axes", "weights"))
     searched = materialise(top_per_group(keyed, ["shape"], ["id"], k + 1))
-    found = _search_cells(_carve(searched.select("id", "vector"), seed, cell_size), k)
+    cells = _carve(searched.select(_POINT), seed, cell_size)
+    if searched.count() > cell_size:
+        cells = cells.unionByName(_axis_cells(searched.select(_POINT), cell_size))
+    found = _search_cells(cells, k)
     # A point that only met small cells still gets k neighbours: a few fixed ones stand by, ranked below all others.
     stand_ins = F.lit([row.id for row in searched.select("id").orderBy("id").limit(k + 1).collect()])
     spare = searched.select("id", F.explode(stand_ins.cast("array<bigint>")).alias("neighbour_id"), F.lit(-np.inf))
@@ -43,6 +57,14 @@ def nearest_neighbours(points: DataFrame, k: int, seed: int = 0, cell_size: int
     return best.select("id", "neighbour_id").union(borrowed.select("id", "neighbour_id"))
 
 
+def _axis_cells(points: DataFrame, cell_size: int) -> DataFrame:
+    """A cell for each axis on which few points are heavy. An axis that many are heavy on shows in the carving."""
+    entries = points.selectExpr("*", "inline(arrays_zip(axes, weights)) AS (axis, weight)")
+    members = entries.where(f"abs(weight) >= {HEAVY_WEIGHT}").select(*_POINT, *columns(cell="xxhash64('axis', axis)"))
+    rare = members.groupBy("cell").count().where(f"count BETWEEN 2 AND {cell_size:d}")
+    return lookup(members, rare, ["cell"], "left_semi")
+
+
 def _carve(points: DataFrame, seed: int, cell_size: int) -> DataFrame:
     """Copy each point into one or more cells of at most ``cell_size`` points."""
     cells, final = points.withColumn("cell", F.lit(seed).cast("long")), []
@@ -59,30 +81,31 @@ def _split(points: DataFrame, overlap: int, cell_size: int) -> DataFrame:
 
     def assign(shard: pd.DataFrame, pivots: pd.DataFrame) -> pd.DataFrame:
         if shard.empty:
-            return shard[["id", "vector", "cell"]]
+            return shard[[*_POINT, "cell"]]
         ids, cells = shard["id"].to_numpy(), pivots["new_cell"].to_numpy()
         # A trace of noise scatters points that are equally far from all pivots, so that the cell does shrink.
         noise = (np.outer(ids | 1, cells) >> 40) * 1e-19
-        similarity = np.stack(shard["vector"]) @ np.stack(pivots["vector"]).T + noise
+        similarity = _dot_products(shard, pivots) + noise
         nearest = np.argsort(-similarity, axis=1)[:, :overlap]
         copies = shard.iloc[np.repeat(np.arange(len(shard)), nearest.shape[1])]
-        return copies[["id", "vector"]].assign(cell=cells[nearest].ravel())
+        return copies[_POINT].assign(cell=cells[nearest].ravel())
 
     n_shards = f"(1 + count div {POINTS_PER_SHARD})"
     drawn = top_per_group(points.withColumn("new_cell", F.xxhash64("cell", "id")), ["cell"], ["new_cell"], MOST_PIVOTS)
     pivots = drawn.where(f"position <= 1 + {3 * overlap} * count div {cell_size:d}").selectExpr(
-        "cell AS old_cell", f"explode(sequence(0L, {n_shards} - 1)) AS shard", "new_cell", "vector AS vector"
+        "cell AS old_cell",
+        f"explode(sequence(0L, {n_shards} - 1)) AS shard",
+        *["new_cell", "axes AS axes", "weights AS weights"],
     )
-    shards = points.selectExpr("cell", f"pmod(xxhash64(id), {n_shards}) AS shard", "id", "vector")
+    shards = points.selectExpr("cell", f"pmod(xxhash64(id), {n_shards}) AS shard", *_POINT)
     paired = shards.groupBy("cell", "shard").cogroup(pivots.groupBy("old_cell", "shard"))
-    return paired.applyInPandas(assign, "id bigint, vector array<double>, cell bigint")
+    return paired.applyInPandas(assign, "id bigint, axes array<int>, weights array<double>, cell bigint")
 
 
 def _search_cells(cells: DataFrame, k: int) -> DataFrame:
     def search(cell: pd.DataFrame) -> pd.DataFrame:
         cell = cell.sort_values("id")
-        ids, vectors = cell["id"].to_numpy(), np.stack(cell["vector"])
-        similarity = vectors @ vectors.T
+        ids, similarity = cell["id"].to_numpy(), _dot_products(cell, cell)
         np.fill_diagonal(similarity, -np.inf)
         best = np.argsort(-similarity, axis=1, kind="stable")[:, : min(k, len(ids) - 1)]
         found = {"neighbour_id": ids[best].ravel(), "similarity": np.take_along_axis(similarity, best, 1).ravel()}
@@ -90,3 +113,33 @@ def _search_cells(cells: DataFrame, k: int) -> DataFrame:
 
     spread = cells.repartition(shuffle_width(cells.sparkSession), "cell")
     return spread.groupBy("cell").applyInPandas(search, "id bigint, neighbour_id bigint, similarity double")
+
+
+def _dot_products(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
+    """The product of each point on the left with each on the right, over the axes that both sides use."""
+    sides = [_Entries.of(points) for points in (left, right)]
+    shared, products = np.intersect1d(sides[0].axes, sides[1].axes), np.zeros((len(left), len(right)))
+    for first in range(0, len(shared), AXES_PER_BLOCK):
+        left_block, right_block = (side.dense(shared[first : first + AXES_PER_BLOCK]) for side in sides)
+        products += left_block @ right_block.T
+    return products
+
+
+class _Entries(NamedTuple):
+    """The entries of some points' vectors, each with the row of its point."""
+
+    n_points: int
+    rows: np.ndarray
+    axes: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, points: pd.DataFrame) -> Self:
+        rows = np.repeat(np.arange(len(points)), points["axes"].map(len))
+        return cls(len(points), rows, *(np.concatenate(points[name].to_numpy()) for name in ("axes", "weights")))
+
+    def dense(self, axes: np.ndarray) -> np.ndarray:
+        """The points as rows of a matrix whose columns are these sorted axes."""
+        matrix, wanted = np.zeros((self.n_points, len(axes))), np.isin(self.axes, axes)
+        matrix[self.rows[wanted], np.searchsorted(axes, self.axes[wanted])] = self.weights[wanted]
+        return matrix

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spanlens import schemas
-from spanlens.models import anomalies, features, frame_cost, scenes, similarity
+from spanlens.models import anomalies, frame_cost, scenes, similarity
 from spanlens.plans import learning
 from spanlens.sources.tables import Tables
 from tests.builders import dictionary, frame, zone
@@ -26,8 +26,7 @@ def register(spark, scene_by_capture: dict[int, str | None]):
     return frame(spark, schemas.CAPTURES, rows)
 
 
-def test_neighbours_have_exact_cosines_even_when_templates_share_axes(spark, fleet_dir, named_zones, monkeypatch):
-    monkeypatch.setattr(features, "OWN_AXES", 45)
+def test_neighbours_have_exact_cosines_even_when_the_search_is_approximate(spark, fleet_dir, named_zones):
     tables = Tables(spark, fleet_dir)
     found = sorted(rows_of(similarity.similar_captures(tables.zones, tables.texts, cell_size=64)))
 
@@ -40,6 +39,35 @@ def test_neighbours_have_exact_cosines_even_when_templates_share_axes(spark, fle
     assert np.mean([value >= cosines[own].drop(own).nlargest(5).min() - 1e-6 for own, _, _, value in found]) >= 0.95
 
 
+def fleet_of(spark, entries: list[tuple[int, int, int]]):
+    """Zones and their dictionary, from the capture, template number and duration of each zone."""
+    zones = frame(spark, "capture_id bigint, fullname_id bigint, end_tsc bigint", entries)
+    name = "translate(string(fullname_id), '0123456789', 'abcdefghij')"
+    texts = zones.selectExpr("capture_id", "fullname_id AS id", f"{name} AS content").distinct()
+    return zones.withColumn("start_tsc", F.lit(0)), texts
+
+
+@pytest.mark.parametrize("cell_size", [48, 768])
+def test_neighbours_are_found_where_rare_templates_among_thousands_decide(spark, cell_size):
+    random, cycles = np.random.default_rng(8), np.zeros((200, 2000), int)
+    cycles[:, :500] = random.integers(1, 10, (200, 500))
+    for own in cycles:
+        own[random.choice(np.arange(500, 2000), 30, replace=False)] = random.integers(500, 1000, 30)
+    entries = [(capture, template, int(cycles[capture, template])) for capture, template in np.argwhere(cycles).tolist()]
+    found = rows_of(similarity.similar_captures(*fleet_of(spark, entries), cell_size=cell_size))
+
+    units = cycles / np.linalg.norm(cycles, axis=1, keepdims=True)
+    fifth_best = np.sort(units @ units.T, axis=1)[:, -6]
+    assert len(found) == 1000 and np.mean([value >= fifth_best[own] - 1e-6 for own, _, _, value in found]) >= 0.95
+
+
+def test_workloads_that_differ_only_in_rare_templates_fill_five_clusters(spark):
+    common = [(capture, template, 1) for capture in range(30) for template in range(500)]
+    rare = [(capture, 500 + 300 * (capture % 5) + own, 1) for capture in range(30) for own in range(capture // 5, 300)]
+    found = rows_of(similarity.capture_clusters(*fleet_of(spark, common + rare)))
+    assert len({cluster for _, cluster, _ in found}) == len({(capture % 5, cluster) for capture, cluster, _ in found}) == 5
+
+
 def test_every_capture_is_in_the_cluster_with_the_nearest_centre(spark, fleet_dir, named_zones):
     found = learning.capture_clusters(spark, fleet_dir).toPandas().set_index("capture_id").sort_index()
     counts = per_template(named_zones, "size")
@@ -75,7 +103,9 @@ def test_a_scene_is_predicted_only_where_other_folds_have_labels(spark):
     assert_same_rows(found, [(5, 0, "cave", None), (-1, 4, None, "cave")])
 
 
-def test_the_frame_cost_model_beats_predicting_the_median(spark, fleet_dir):
+@pytest.mark.parametrize("direct_solver_axes", [0, frame_cost.DIRECT_SOLVER_AXES])
+def test_the_frame_cost_model_beats_predicting_the_median(spark, fleet_dir, monkeypatch, direct_solver_axes):
+    monkeypatch.setattr(frame_cost, "DIRECT_SOLVER_AXES", direct_solver_axes)
     errors = frame_cost.errors(learning.frame_cost_model(spark, fleet_dir)).first()
     assert errors.n_frames > 2000 and errors.model_error < 0.8 * errors.baseline_error
 
