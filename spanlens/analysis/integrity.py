@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from spanlens.analysis.tally import gather_zones, tally
 from spanlens.functions.cycles import DURATION, HAS_THREAD, IS_COMPLETE, TAKES_TIME
 from spanlens.functions.sql import columns, sums
-from spanlens.operators.intervals import containment_join, grid_flag
+from spanlens.operators.enclosure import count_enclosing
 from spanlens.operators.joins import lookup
 from spanlens.schemas import BOUNDS, SPAN, THREAD
-from spanlens.workspace import materialise
 
 
 def nesting_audit(zones: DataFrame) -> DataFrame:
@@ -67,36 +66,13 @@ def depth_corrections(zones: DataFrame) -> DataFrame:
 
     Of spans with the same interval, the one with the smaller recorded depth is the outer one; null is innermost.
     """
-    spans, keys = materialise(_outermost_first(zones)), [*THREAD, "slice"]
-    outer = spans.where("may_enclose").selectExpr(*keys, "start_tsc AS low", "end_tsc AS high", "depth AS outer_depth")
-    inner = spans.where("NOT is_guest")
-    # Every span contains itself, and of equal intervals each contains the other.
-    encloses = "low < start_tsc OR high > end_tsc OR outer_depth < depth OR (outer_depth IS NOT NULL AND depth IS NULL)"
-    nested = (
-        containment_join(outer, inner.where("is_enclosed"), keys, ("low", "high"), BOUNDS, "grids")
-        .groupBy(*THREAD, *BOUNDS, "depth")
-        .agg(*columns(repaired_depth=f"int(count_if({encloses}))"))
-    )
-    roots = inner.where("NOT is_enclosed").selectExpr(*SPAN, "0 AS repaired_depth")
-    return nested.unionByName(roots).where("depth IS DISTINCT FROM repaired_depth")
+    gathered = gather_zones(zones.where(f"{TAKES_TIME} AND {HAS_THREAD}")).select(*SPAN, "slice", "is_guest")
+    counted = count_enclosing(gathered, [*THREAD, "slice"], "depth", "repaired_depth")
+    wrong = counted.where("NOT is_guest AND depth IS DISTINCT FROM repaired_depth")
+    return wrong.select(*THREAD, *BOUNDS, "depth", "repaired_depth")
 
 
 def with_corrected_depths(zones: DataFrame, corrections: DataFrame) -> DataFrame:
     """All zones, with the depths that ``depth_corrections`` found."""
     corrected = lookup(zones, corrections, SPAN, "left")
     return corrected.withColumn("depth", F.coalesce("repaired_depth", "depth")).drop("repaired_depth")
-
-
-def _outermost_first(zones: DataFrame) -> DataFrame:
-    """The distinct spans, each with what the spans before and after it on its thread say about its nesting."""
-    gathered = gather_zones(zones.where(f"{TAKES_TIME} AND {HAS_THREAD}"))
-    in_order = "PARTITION BY capture_id, thread_id, slice ORDER BY start_tsc, end_tsc DESC, depth NULLS LAST"
-    earlier = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    span = "struct(start_tsc, end_tsc, depth)"
-    findings = columns(
-        is_first_copy=f"lag({span}) OVER ({in_order}) IS DISTINCT FROM {span}",
-        is_enclosed=f"coalesce(max(end_tsc) {earlier} >= end_tsc, false)",
-        may_enclose=f"is_cut OR end_tsc > lead(start_tsc) OVER ({in_order})",
-        grids=f"bit_or({grid_flag(*BOUNDS)}) {earlier}",
-    )
-    return gathered.select(*SPAN, "slice", "is_guest", *findings).where("is_first_copy")

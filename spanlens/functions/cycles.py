@@ -17,11 +17,6 @@ TAKES_TIME = "start_tsc < end_tsc"
 PROFILE_SCALE = 100_000
 
 
-def duration() -> Column:
-    """``DURATION`` as a column."""
-    return F.expr(DURATION)
-
-
 def share_of_elapsed(cycles: str, elapsed: str = "elapsed_tsc") -> Column:
     """Cycles in parts per 100,000 of ``elapsed``, exact and truncated toward zero; null if nothing elapsed."""
     return F.expr(f"CAST({cycles} AS DECIMAL(20, 0)) * {PROFILE_SCALE} div nullif({elapsed}, 0)")

@@ -11,9 +11,6 @@ from spanlens.functions.sql import columns
 from spanlens.operators.joins import lookup
 from spanlens.workspace import materialise
 
-# Listing all paths takes few passes but quadratic space, so it finds the cycles of graphs up to this size only.
-SMALL_GRAPH_EDGES = 2_000
-
 
 def shortest_hops(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every ``source`` and ``target`` joined by a path of one or more edges, with the fewest ``hops``.
@@ -39,19 +36,14 @@ def shortest_hops(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     return paths
 
 
-def strong_components(edges: DataFrame, keys: Sequence[str], small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def strong_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each ``node`` that lies on a cycle, with ``component``, the least node that it both reaches and is reached by."""
     entered = edges.selectExpr(*keys, "target AS source").distinct()
     left = edges.selectExpr(*keys, "source AS target").distinct()
-    core = materialise(lookup(lookup(edges, entered, [*keys, "source"]), left, [*keys, "target"]))
-    large_graphs = core.groupBy(*keys).count().where(f"count > {small_graph_edges:d}")
-    small, large = (lookup(core, large_graphs, keys, how) for how in ("left_anti", "left_semi"))
-
-    paths = shortest_hops(materialise(small), keys)
-    mutual = paths.join(paths.selectExpr(*keys, "target AS source", "source AS target"), [*keys, "source", "target"])
-    members = mutual.groupBy(*keys, *columns(node="source")).agg(*columns(component="min(target)"))
-    while not large.isEmpty():
-        found, large = _peel_components(materialise(large), keys)
+    core = lookup(lookup(edges, entered, [*keys, "source"]), left, [*keys, "target"])
+    members, rest = _peel_components(materialise(core), keys)
+    while not rest.isEmpty():
+        found, rest = _peel_components(rest, keys)
         members = members.unionByName(found)
     return members
 

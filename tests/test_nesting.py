@@ -91,7 +91,8 @@ def test_stacks(spark, zones, rows):
     assert_same_rows(call_tree.stacks(zones, dictionary(spark, NAMES)), expected)
 
 
-def test_depth_corrections(zones, rows):
+def test_depth_corrections(zones, rows, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 13})
     timed = [row for row in rows if row["thread_id"] is not None and (duration(row) or 0) > 0]
     spans = {pick(row, "thread_id", *schemas.BOUNDS, "depth") for row in timed}
 
@@ -104,6 +105,13 @@ def test_depth_corrections(zones, rows):
     assert_same_rows(integrity.depth_corrections(zones), [row for row in counted if row[-1] != row[-2]])
 
 
+@pytest.mark.parametrize("end, deepest", [("1000000 - id", 127_999), ("1000000 + id", 0)], ids=["nested", "overlapping"])
+def test_depths_are_counted_without_the_billions_of_pairs_of_one_thread(spark, end, deepest):
+    spans = spark.range(128_000).selectExpr("1L capture_id", "1L thread_id", "-1 depth", "id start_tsc", f"{end} end_tsc")
+    found = integrity.depth_corrections(spans).selectExpr("count(*)", "max(repaired_depth)", "avg(repaired_depth)")
+    assert_same_rows(found, [(128_000, deepest, deepest / 2)])
+
+
 def test_a_hot_group_is_cut_evenly_and_its_copies_are_folded(spark, small_hot_groups):
     start = "if(id % 3 = 0, 77, id * id)"
     intervals = spark.range(30_000).selectExpr("1 AS k", f"{start} AS start_tsc", f"{start} + 5 AS end_tsc")

@@ -143,13 +143,12 @@ def test_shortest_hops(spark, edges):
     assert_same_rows(found, [(*pair, hops) for pair, hops in distances(edges).items()])
 
 
-@pytest.mark.parametrize("small_graph_edges", [0, 1000])
-def test_strong_components_of_small_and_large_graphs_agree(spark, edges, small_graph_edges):
+def test_strong_components_are_the_nodes_that_reach_each_other(spark, edges):
     reach = distances(edges)
     on_cycles = [(g, a) for g, a, b in reach if a == b]
     expected = [(g, a, min(b for b in range(14) if (g, a, b) in reach and (g, b, a) in reach)) for g, a in on_cycles]
     table = frame(spark, "g int, source int, target int", edges)
-    assert_same_rows(strong_components(table, ["g"], small_graph_edges), expected)
+    assert_same_rows(strong_components(table, ["g"]), expected)
 
 
 def test_neighbours_are_found_among_clusters_copies_and_loners(spark):
@@ -157,7 +156,8 @@ def test_neighbours_are_found_among_clusters_copies_and_loners(spark):
     clustered = random.random((6, 24))[random.integers(6, size=1400)] + 0.1 * random.random((1400, 24))
     vectors = np.vstack([clustered, np.repeat(clustered[:1], 700, axis=0), np.eye(24)])
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    points = frame(spark, "id bigint, vector array<double>", enumerate(vectors.tolist()))
+    sparse = [(number, own.nonzero()[0].tolist(), own[own != 0].tolist()) for number, own in enumerate(vectors)]
+    points = frame(spark, "id bigint, axes array<int>, weights array<double>", sparse)
     found = rows_of(nearest_neighbours(points, 5, cell_size=128))
 
     similarity = vectors @ vectors.T
