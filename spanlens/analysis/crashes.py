@@ -8,18 +8,41 @@ from spanlens.analysis.register import with_capture_columns
 from spanlens.functions.cycles import HAS_THREAD
 from spanlens.functions.names import template
 from spanlens.functions.sql import columns
-from spanlens.operators.ordered import top_per_group
-from spanlens.schemas import THREAD
+from spanlens.operators.joins import lookup
+from spanlens.operators.ordered import max_so_far, scan, top_distinct_per_group
+from spanlens.operators.skew import measure_skew
+from spanlens.schemas import CAPTURE, LANE, THREAD
+from spanlens.workspace import materialise
 
 
-def crash_sites(zones: DataFrame, texts: DataFrame, captures: DataFrame) -> DataFrame:
-    """How often each zone template was the innermost one left open on a thread, per platform, and in which builds.
+def open_at_the_end(zones: DataFrame, ticks: DataFrame) -> DataFrame:
+    """The ``start_tsc``, ``depth`` and ``fullname_id`` of the innermost zone that each thread never left.
 
-    The innermost is the one that started last, then the deepest. ``example_id`` is the least capture that shows it.
+    An end can also get lost in the middle of a run. So a zone without one counts as left if its thread later starts or
+    ends a zone of the same or a lower depth, or if the capture goes on for a whole frame after the thread's last sign
+    of life. Of the rest, the innermost started last, and then is deepest. A null depth is deeper than any.
     """
-    left_open = zones.where(f"end_tsc IS NULL AND start_tsc IS NOT NULL AND {HAS_THREAD}")
-    innermost_first = [F.desc("start_tsc"), F.desc_nulls_last("depth"), F.asc_nulls_last("fullname_id")]
-    sites = with_text(top_per_group(left_open, THREAD, innermost_first, 1), texts, "fullname_id", "name")
+    last_open = "max(if(end_tsc IS NULL AND start_tsc IS NOT NULL, struct(start_tsc, fullname_id), NULL))"
+    per_depth = zones.where(HAS_THREAD).groupBy(*LANE)
+    lanes = materialise(per_depth.agg(*columns(last_event="max(greatest(start_tsc, end_tsc))", open=last_open)))
+    outer_first = [F.asc_nulls_last("depth")]
+    compared = scan(lanes, THREAD, outer_first, measure_skew(lanes, THREAD), moved_on=max_so_far("last_event"))
+    site = "if(open.start_tsc = moved_on, struct(open.start_tsc, depth IS NULL, depth, open.fullname_id), NULL)"
+    threads = compared.groupBy(*THREAD).agg(*columns(site=f"max({site})", last_event="max(last_event)"))
+
+    boundaries = ticks.where("tsc IS NOT NULL").select("capture_id", "tsc")
+    last_frames = top_distinct_per_group(boundaries, CAPTURE, [F.desc("tsc")], 2).where("position = 2")
+    dated = lookup(threads.where("site IS NOT NULL"), last_frames, CAPTURE, "left")
+    broken_off = dated.where("tsc IS NULL OR tsc <= last_event")
+    return broken_off.select(*THREAD, "site.start_tsc", "site.depth", "site.fullname_id")
+
+
+def crash_sites(zones: DataFrame, texts: DataFrame, ticks: DataFrame, captures: DataFrame) -> DataFrame:
+    """How often each zone template was ``open_at_the_end`` of a thread, per platform, and in which builds.
+
+    ``example_id`` is the least capture that shows it.
+    """
+    sites = with_text(open_at_the_end(zones, ticks), texts, "fullname_id", "name")
     return (
         with_capture_columns(sites, captures, "platform", "build_no")
         .groupBy("platform", template("name").alias("template"))

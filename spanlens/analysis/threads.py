@@ -11,11 +11,13 @@ from spanlens.analysis.dictionary import named
 from spanlens.analysis.profile import elapsed
 from spanlens.functions.cycles import DURATION, HAS_THREAD, RUNS_FORWARD, TAKES_TIME
 from spanlens.functions.sql import columns
+from spanlens.operators.as_of import as_of
 from spanlens.operators.coverage import occupancy, sweep
 from spanlens.operators.joins import lookup
-from spanlens.operators.ordered import max_before, scan
+from spanlens.operators.ordered import max_before, position, scan
 from spanlens.operators.skew import measure_skew
 from spanlens.schemas import CAPTURE, THREAD
+from spanlens.workspace import materialise
 
 LOCK = ("capture_id", "lock_ptr")
 
@@ -55,18 +57,30 @@ def lock_contention(zones: DataFrame) -> DataFrame:
 
 
 def lock_waits(zones: DataFrame) -> DataFrame:
-    """For each lock, how often and how long each thread kept each other one waiting. Repeated zones count once.
+    """For each lock, how often and how long each thread held it while another was waiting.
 
-    Of the earlier arrivals at the lock, the one that leaves last is taken as the holder, and the wait lasts until then.
+    At any time the holder is the earliest arrival still at the lock, and all others there wait. A wait that outlasts
+    several holders counts for each, with the cycles that it held. A thread's nested and repeated zones count once.
     """
-    visits = _work(zones.where("lock_ptr != 0"), "lock_ptr")
-    by_arrival, holder = ["start_tsc", "end_tsc", "thread_id"], max_before("struct(end_tsc, thread_id)")
-    wait = "least(end_tsc, holder.end_tsc) - start_tsc"
+    zones_at_locks = _work(zones.where("lock_ptr != 0"), "lock_ptr")
+    skew = measure_skew(zones_at_locks, LOCK)
+    visits = sweep(skew.colocate(zones_at_locks), [*LOCK, "thread_id"], skew).where("new_tsc > 0")
+    visits = visits.select(*LOCK, "thread_id", *columns(start_tsc="end_tsc - new_tsc"), "end_tsc")
+    by_arrival = ["start_tsc", "end_tsc", "thread_id"]
+    queued = materialise(scan(skew.computed_once(visits), LOCK, by_arrival, skew, freed=max_before("end_tsc")))
+
+    held = queued.selectExpr(*LOCK, "thread_id AS holder_id", "greatest(start_tsc, freed) AS since", "end_tsc AS till")
+    turns = materialise(scan(held.where("since < till"), LOCK, ["since"], skew, turn=position()))
+    waits = queued.where("freed > start_tsc").withColumn("end_tsc", F.least("end_tsc", "freed"))
+    marks = turns.withColumn("mark", F.struct("since", "turn"))
+    outlasted = as_of(waits, marks, LOCK, skew, earliest="start_tsc", latest="end_tsc - 1").withColumn(
+        "turn", F.expr("explode(sequence(earliest.turn, latest.turn))")
+    )
+    overlap = "least(end_tsc, till) - greatest(start_tsc, since)"
     return (
-        scan(visits.distinct(), LOCK, by_arrival, measure_skew(visits, LOCK), holder=holder)
-        .where("holder.end_tsc > start_tsc AND holder.thread_id != thread_id")
-        .groupBy(*LOCK, *columns(holder_id="holder.thread_id", waiter_id="thread_id"))
-        .agg(*columns(n_waits="count(*)", waited_tsc=f"sum({wait})", longest_tsc=f"max({wait})"))
+        lookup(outlasted, turns, [*LOCK, "turn"])
+        .groupBy(*LOCK, "holder_id", *columns(waiter_id="thread_id"))
+        .agg(*columns(n_waits="count(*)", waited_tsc=f"sum({overlap})", longest_tsc=f"max({overlap})"))
     )
 
 

@@ -85,7 +85,7 @@ def duration_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def crash_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zones that threads were inside when captures broke off, per platform."""
     tables = Tables(spark, data_dir)
-    return crashes.crash_sites(tables.zones, tables.texts, tables.captures)
+    return crashes.crash_sites(tables.zones, tables.texts, tables.ticks, tables.captures)
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
