@@ -49,6 +49,15 @@ CLOCK_TICKS = table(capture_id=LongType(), tick=LongType(), tsc=LongType())
 
 SESSION_INFO = table(capture_id=LongType(), ticks_per_second=LongType())
 
+THREAD_WAKEUPS = table(
+    capture_id=LongType(),
+    tsc=LongType(),
+    thread_id=LongType(),
+    waker_thread_id=LongType(),
+    reason=StringType(),
+    lock_ptr=LongType(),
+)
+
 CAPTURES = table(
     capture_id=LongType(),
     build_no=IntegerType(),
@@ -85,6 +94,7 @@ BY_NAME = {
     "expanded_texts": EXPANDED_TEXTS,
     "clock_ticks": CLOCK_TICKS,
     "session_info": SESSION_INFO,
+    "thread_wakeups": THREAD_WAKEUPS,
     "captures": CAPTURES,
     "capture_files": CAPTURE_FILES,
     "dump_requests": DUMP_REQUESTS,

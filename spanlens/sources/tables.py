@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from spanlens import schemas
+from spanlens.filesystem import Folder
 from spanlens.sinks.store import Store
 
 
@@ -45,6 +46,12 @@ class Tables:
     def sessions(self) -> DataFrame:
         return self.read("session_info")
 
+    @property
+    def wakeups(self) -> DataFrame | None:
+        """The scheduler's log, which capture files do not hold, so that many folders have none."""
+        path = self.path("thread_wakeups")
+        return self.read("thread_wakeups") if path is None or Folder(self.spark, path).exists() else None
+
     @property
     def captures(self) -> DataFrame:
         return self.read("captures")
