@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from spanlens.analysis.tally import INCL_TSC, SELF_TSC, gather_zones, tally
+from spanlens.analysis.tally import INCL_TSC, SELF_TSC, gather_zones, tally, tally_apart
 from spanlens.functions.sql import columns, sums
 from spanlens.operators.copies import repeat_rows
 from spanlens.schemas import BOUNDS
@@ -19,16 +19,17 @@ def children(zones: DataFrame) -> DataFrame:
     """One row per zone and child of it, or a single row with null ``child_`` columns if it has none."""
     pair = ["thread_id", "depth", *BOUNDS, "fullname_id", "child_start_tsc", "child_end_tsc", "child_fullname_id"]
     gathered = gather_zones(zones, ["fullname_id"])
-    return repeat_rows(tally(gathered, pair, having="n_rows > 0", n_rows="sum(n_calls + n_childless)"), "n_rows")
+    pairs = tally_apart(gathered, pair, having="n_rows > 0", n_rows="sum(n_calls + n_childless)")
+    return repeat_rows(pairs.settled, "n_rows", costly=pairs.joined)
 
 
 def self_times(zones: DataFrame) -> DataFrame:
     """Every zone with its number of children and ``self_tsc``, its duration without theirs."""
     zone = ["thread_id", "depth", *BOUNDS, "fullname_id"]
     # A zone and all its calls are settled together or left over together, so each of these rows is whole.
-    totals = tally(gather_zones(zones, zone), zone, n_zones="sum(n_zones)", n_calls="sum(n_calls)", tsc=SELF_TSC)
-    each = columns(n_children="n_calls div n_zones", self_tsc="tsc div n_zones")
-    return repeat_rows(totals.select("capture_id", *zone, *each, "n_zones"), "n_zones")
+    totals = tally_apart(gather_zones(zones, zone), zone, n_zones="sum(n_zones)", n_calls="sum(n_calls)", tsc=SELF_TSC)
+    each = ["capture_id", *zone, *columns(n_children="n_calls div n_zones", self_tsc="tsc div n_zones"), "n_zones"]
+    return repeat_rows(totals.settled.select(*each), "n_zones", costly=totals.joined.select(*each))
 
 
 def self_time_by(zones: DataFrame, keys: Sequence[str], roles: str = "true") -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spanlens.analysis import nesting
 from spanlens.analysis.dictionary import known, named
-from spanlens.analysis.tally import INCL_TSC, SELF_TSC, gather_zones, tally
+from spanlens.analysis.tally import INCL_TSC, SELF_TSC, Tally, gather_zones, tally_apart
 from spanlens.functions.cycles import DURATION, HAS_THREAD, IS_FINISHED, share_of_elapsed
 from spanlens.functions.names import template
 from spanlens.functions.sql import columns, sums
@@ -79,13 +79,14 @@ def profile(zones: DataFrame, texts: DataFrame, by_depth: bool = False) -> DataF
     columns are those of ``instance_stats``.
     """
     scaled = {"excl": share_of_elapsed("self_tsc"), "incl": share_of_elapsed("incl_tsc")}
-    cycles = lookup(_add_by_name(_profile_parts(zones, by_depth), texts, by_depth), elapsed(zones), CAPTURE)
+    parts = _profile_parts(zones, by_depth)
+    cycles = lookup(_add_by_name(parts.rows, texts, by_depth), parts.elapsed, CAPTURE)
     return cycles.withColumns(scaled).select("capture_id", *PROFILE_COLUMNS)
 
 
 def instance_stats(zones: DataFrame, texts: DataFrame) -> DataFrame:
     """Per name: distinct starts, the least thread id, the sum of max(1, children), and the range of depths."""
-    return _add_by_name(_profile_parts(zones), texts).select("capture_id", *INSTANCE_COLUMNS)
+    return _add_by_name(_profile_parts(zones).rows, texts).select("capture_id", *INSTANCE_COLUMNS)
 
 
 def self_time_by_name(zones: DataFrame, texts: DataFrame) -> DataFrame:
@@ -96,9 +97,10 @@ def self_time_by_name(zones: DataFrame, texts: DataFrame) -> DataFrame:
 
 def time_shares(zones: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``name``, ``excl`` and ``incl`` of ``profile``, without the cost of its other columns."""
-    per_name = nesting.add_self_times(known(nesting.self_time_by(zones, ["fullname_id"]), texts), ["name"])
+    parts = tally_apart(gather_zones(zones, ["fullname_id"]), ["fullname_id"], incl_tsc=INCL_TSC, self_tsc=SELF_TSC)
+    per_name = known(parts.rows, texts).groupBy("capture_id", "name").agg(*sums("incl_tsc", "self_tsc"))
     scaled = {"excl": share_of_elapsed("self_tsc"), "incl": share_of_elapsed("incl_tsc")}
-    return lookup(per_name, elapsed(zones), CAPTURE).withColumns(scaled).select("capture_id", "name", *scaled)
+    return lookup(per_name, parts.elapsed, CAPTURE).withColumns(scaled).select("capture_id", "name", *scaled)
 
 
 def thread_profile(zones: DataFrame, texts: DataFrame) -> DataFrame:
@@ -115,7 +117,7 @@ def costliest_first(report: DataFrame, measure: str, *ties: str) -> DataFrame:
     return report.orderBy("capture_id", F.desc_nulls_last(measure), *ties)
 
 
-def _profile_parts(zones: DataFrame, by_depth: bool = False) -> DataFrame:
+def _profile_parts(zones: DataFrame, by_depth: bool = False) -> Tally:
     """Everything that a profile needs, per name id, from one pass over the zones.
 
     Distinct starts are counted per name, which is not known yet. But a start that no other zone of the capture has
@@ -124,7 +126,7 @@ def _profile_parts(zones: DataFrame, by_depth: bool = False) -> DataFrame:
     by_start = "OVER (PARTITION BY capture_id, slice ORDER BY start_tsc)"
     is_shared = f"copies > 1 OR start_tsc IN (lag(start_tsc) {by_start}, lead(start_tsc) {by_start})"
     gathered = gather_zones(zones, ["fullname_id"])
-    return tally(
+    return tally_apart(
         gathered.withColumn("shared_start", F.expr(f"if({is_shared}, start_tsc, NULL)")),
         ["fullname_id", "shared_start", *(["depth"] if by_depth else [])],
         incl_tsc=INCL_TSC,

@@ -13,6 +13,7 @@ children within its reach, c and d, and a containment join pairs these few after
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from spanlens.functions.sql import columns, sums
 from spanlens.operators.intervals import containment_join, grid_flag
 from spanlens.operators.slices import PLACEMENT, gather
 from spanlens.schemas import BOUNDS, CAPTURE, LANE, SPAN, THREAD
-from spanlens.workspace import materialise
+from spanlens.workspace import materialise_apart
 
 LEVEL = (*THREAD, "slice", "level")
 LEVEL_ORDER = f"PARTITION BY {', '.join(LEVEL)} ORDER BY start_tsc, is_child"
@@ -39,6 +40,19 @@ _CAN_CALL = f"NOT is_child AND {IS_COMPLETE} AND {RUNS_FORWARD}"
 _REACH = "greatest(start_tsc, end_tsc)"
 
 
+class Tally(NamedTuple):
+    """The rows of ``tally`` that were ``settled`` and written down, those still to be ``joined``, and a by-product:
+    the ``elapsed_tsc`` of each capture's zones, if no roles or rows were dropped."""
+
+    settled: DataFrame
+    joined: DataFrame
+    elapsed: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.settled.union(self.joined)
+
+
 def gather_zones(zones: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
     """The span and the ``kept`` columns of the zones, partitioned by capture and slice of time."""
     return gather(zones.select(*dict.fromkeys([*SPAN, *kept])), CAPTURE)
@@ -57,17 +71,27 @@ def tally(
     ``roles`` is a condition on ``in_both_roles`` that can restrict which zones act as parents and which as children.
     ``having`` is one on the measures that drops rows which add nothing, before they are written down.
     """
+    return tally_apart(gathered, keys, roles, having, **measures).rows
+
+
+def tally_apart(
+    gathered: DataFrame, keys: Sequence[str], roles: str = "true", having: str = "true", **measures: str
+) -> Tally:
+    """``tally`` in its parts."""
     carried = [column for column in gathered.columns if column not in (*LANE, *PLACEMENT)]
     aggregates = columns(**measures)
-    swept = materialise(
+    extent = {"start_tsc": "min(start_tsc)", "end_tsc": "max(end_tsc)"}
+    swept = materialise_apart(
         _settle(_find_owners(in_both_roles(gathered).where(roles), carried), carried)
         .groupBy("capture_id", "slice", *keys, "leftover")
-        .agg(*aggregates, *sums("copies"))
-        .where(f"leftover IS NOT NULL OR ({having})")
+        .agg(*aggregates, *sums("copies"), *columns(**{bound: extent[bound] for bound in BOUNDS if bound not in keys}))
+        .where(f"leftover IS NOT NULL OR ({having})"),
+        is_left_over="leftover IS NOT NULL",
     )
-    leftovers = swept.where("leftover IS NOT NULL").select("capture_id", "slice", "leftover.*", "copies")
+    leftovers = swept.where("is_left_over").select("capture_id", "slice", "leftover.*", "copies")
     joined = _join_leftovers(leftovers, carried).groupBy("capture_id", *keys).agg(*aggregates).where(having)
-    return swept.where("leftover IS NULL").select(*joined.columns).union(joined)
+    elapsed = swept.groupBy("capture_id").agg(*columns(elapsed_tsc="max(end_tsc) - min(start_tsc)"))
+    return Tally(swept.where("NOT is_left_over").select(*joined.columns), joined, elapsed)
 
 
 def in_both_roles(gathered: DataFrame) -> DataFrame:
@@ -127,13 +151,20 @@ def _settle(owned: DataFrame, carried: Sequence[str]) -> DataFrame:
 
 def _join_leftovers(leftovers: DataFrame, carried: Sequence[str]) -> DataFrame:
     """The zones that were left over, and their calls."""
-    parents = leftovers.where("NOT is_child").selectExpr(*LEVEL, "int(level) AS depth", *carried, "copies", "is_guest")
+    parents = leftovers.where("NOT is_child").selectExpr(*LEVEL, "int(level) AS depth", *carried, "copies")
     as_child = columns(**{f"child_{column}": column for column in (*carried, "copies")}, reach=_REACH)
     candidates = leftovers.where("is_child").select(*LEVEL, *as_child, "grids")
     pairs = containment_join(parents, candidates, LEVEL, BOUNDS, ("child_start_tsc", "reach"), "grids")
     calls = pairs.select("*", *columns(n_zones="0L", n_childless="0L", n_calls="copies * child_copies"))
 
-    callers = pairs.select(*SPAN).distinct().withColumn("has_children", F.lit(True))
-    counts = columns(n_zones="copies", n_childless="if(has_children, 0, copies)", n_calls="0L")
-    own = parents.where("NOT is_guest").join(callers, list(SPAN), "left").select(*parents.columns, *counts)
+    # A parent has children if any child from its start on is over by its end, which a window tells without the pairs.
+    onward = f"PARTITION BY {', '.join(LEVEL)} ORDER BY start_tsc DESC, is_child DESC ROWS UNBOUNDED PRECEDING"
+    has_children = f"coalesce(min(if(is_child, {_REACH}, NULL)) OVER ({onward}) <= end_tsc, false)"
+    at_home = "sum(if(is_guest, 0, copies))"
+    own = (
+        leftovers.select("*", *columns(has_children=has_children))
+        .where("NOT is_child")
+        .groupBy(*THREAD, *columns(depth="int(level)"), *carried)
+        .agg(*columns(n_zones=at_home, n_childless=f"if(max(has_children), 0, {at_home})", n_calls="0L"))
+    )
     return calls.unionByName(own, allowMissingColumns=True)

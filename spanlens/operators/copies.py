@@ -8,10 +8,15 @@ from spanlens.cluster import shuffle_width
 COPIES_PER_CHUNK = 10_000
 
 
-def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
-    """Emit each row as often as its positive column ``times`` says, sharing large counts out among the tasks."""
+def repeat_rows(rows: DataFrame, times: str, costly: DataFrame | None = None) -> DataFrame:
+    """Emit each row as often as its positive column ``times`` says, sharing large counts out among the tasks.
+
+    Telling those apart reads ``rows`` twice, so pass a written table. A few more rows that are ``costly`` to compute
+    can be given apart; they are read once and all shared out.
+    """
+    large = rows.where(f"{times} > {COPIES_PER_CHUNK}")
     chunks = (
-        rows.where(f"{times} > {COPIES_PER_CHUNK}")
+        (large if costly is None else large.unionByName(costly))
         .withColumn("_done", F.expr(f"explode(sequence(0L, {times} - 1, {COPIES_PER_CHUNK}))"))
         .repartition(shuffle_width(rows.sparkSession))
         .withColumn(times, F.expr(f"least({times} - _done, {COPIES_PER_CHUNK})"))

@@ -51,6 +51,22 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(stage(rows))
 
 
+def materialise_apart(rows: DataFrame, **condition: str) -> DataFrame:
+    """``materialise`` with one named SQL condition as a further column, so that either kind of row is read alone."""
+    ((name, expression),) = condition.items()
+    marked = rows.selectExpr("*", f"{expression} AS {name}")
+    return rows.sparkSession.read.schema(marked.schema).parquet(stage(marked, partition_by=name))
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialise``, but with Spark's own checkpoint, which keeps the partitions as they are."""
+    context = rows.sparkSession.sparkContext
+    folder = shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 @contextmanager
 def temporary_stages() -> Iterator[None]:
     """Remove the folders that ``stage`` creates inside this block, and no others, when it ends.

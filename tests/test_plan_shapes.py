@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanlens import workspace
 from spanlens.analysis import dictionary, tally
 from spanlens.operators.joins import lookup
 from spanlens.plans.catalog import all_queries
@@ -41,10 +42,14 @@ def test_top_lists_are_cut_before_the_shuffle(spark, awkward_dir, capsys):
     assert re.search(r"WindowGroupLimit .*dense_rank.*Partial", plan)
 
 
-def test_parents_children_and_starts_share_one_shuffle_of_the_zones(spark, awkward_dir, capsys, monkeypatch):
+@pytest.mark.parametrize("name", ["zone_profile", "zone_children"])
+def test_nesting_takes_one_shuffle_of_the_zones_and_one_join(spark, awkward_dir, capsys, configure, monkeypatch, name):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
     plans = []
-    monkeypatch.setattr(tally, "materialise", lambda rows: plans.append(plan_of(rows, capsys)) or rows)
-    all_queries()["zone_profile"](spark, awkward_dir)
+    stage = workspace.stage
+    monkeypatch.setattr(workspace, "stage", lambda rows, **how: plans.append(plan_of(rows, capsys)) or stage(rows, **how))
+    final = plan_of(all_queries()[name](spark, awkward_dir), capsys)
+    assert "zones.parquet" not in final and len(re.findall(r"Join \[_cell", final)) == 1
     assert [(plan.count("Exchange"), plan.count("FileScan")) for plan in plans] == [(1, 1)]
 
 
