@@ -37,10 +37,13 @@ def split_cells(record: Column) -> Column:
 
 
 def join_cells(cells: Column) -> Column:
-    """One CSV record from an array of text cells. A lone empty cell is quoted, so that it is no empty line."""
+    """One CSV record from an array of text cells.
+
+    A lone empty cell is quoted, so that it is no empty line, and so is one that readers would take for a byte order mark.
+    """
 
     def quote(cell: Column) -> Column:
         enclosed = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(cell.rlike(r'[",\r\n]'), enclosed).otherwise(cell)
+        return F.when(cell.rlike(r'[",\r\n]|\A\uFEFF'), enclosed).otherwise(cell)
 
     return F.regexp_replace(F.array_join(F.transform(cells, quote), ",", ""), r"\A\z", '""')

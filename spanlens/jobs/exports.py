@@ -12,9 +12,9 @@ Running a job again replaces all of these at once.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spanlens.jobs import reports
+from spanlens.operators.joins import lookup
 from spanlens.sinks import csv_files
 from spanlens.sinks.store import Export, Replace, Store
 from spanlens.sources import csv_sheets
@@ -65,18 +65,18 @@ def export_table(spark: SparkSession, source: Source, output: str, table: str) -
 
 def read_timelines(store: Store) -> DataFrame:
     """The rows of the CSV files that ``export_timelines`` wrote."""
-    schema = "name string, thread_id string, start_s double, duration_ms double, depth int, file_id bigint"
-    # Only the first file of a timeline has the header, so it is told by its text rather than by its place.
-    lines = csv_files.read_back(store.spark, store.location("reports"), schema, header=False)
-    zones = lines.where(F.col("thread_id") != reports.TIMELINE_HEADINGS["thread_id"])
-    typed = zones.withColumn("thread_id", F.col("thread_id").try_cast("bigint"))
-    return typed.select("file_id", *reports.TIMELINE_HEADINGS)
+    schema = "name string, thread_id bigint, start_s double, duration_ms double, depth int, file_id bigint"
+    zones = csv_files.read_back(store.spark, store.location("reports"), schema)
+    return zones.select("file_id", *reports.TIMELINE_HEADINGS)
 
 
 def read_dumped_cells(store: Store) -> DataFrame:
     """The cells of the files that ``export_table`` wrote, with their row and column."""
-    sheets = csv_files.read_ragged_reports(store.spark, store.location("reports"), "file_id")
-    return csv_sheets.cells(sheets).withColumnsRenamed({"csv_id": "file_id", "heading": "column_name"})
+    written = csv_files.read_ragged_reports(store.spark, store.location("reports"), "file_id")
+    records = materialise(written.withColumnRenamed("file_id", "csv_id"))
+    headers = records.where("row_no = 0").selectExpr("csv_id", "cells AS header")
+    cells = csv_sheets.cells_of_records(lookup(records.where("row_no > 0"), headers, ["csv_id"]))
+    return cells.withColumnsRenamed({"csv_id": "file_id", "heading": "column_name"})
 
 
 def _export_summary(spark: SparkSession, source: Source, output: str, report: reports.Report) -> Store:

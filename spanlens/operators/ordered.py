@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spanlens.functions.sql import columns
 from spanlens.operators.joins import lookup
 from spanlens.operators.skew import Skew, slice_count
-from spanlens.workspace import materialise
+from spanlens.workspace import checkpoint, materialise
 
 Order = Sequence[str | Column]
 
@@ -87,11 +87,16 @@ def rank(rows: DataFrame, keys: Sequence[str], order: Order, skew: Skew) -> Data
 def rank_table(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
     """Add each row's place in the whole table, from 1, as column ``name``, without moving the table into one task."""
     numbered = _number_by_range(rows, order)
-    # There is one size for each partition of the shuffle.
-    sizes = dict(numbered.groupBy("_slice").count().collect())
-    offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
-    offset = f"array({', '.join(f'{rows_before}L' for rows_before in offsets)})[_slice]"
-    return numbered.withColumn(name, F.expr(f"{offset} + _row")).drop("_slice", "_row")
+    return numbered.withColumn(name, F.expr(f"{_rows_before_slice(numbered)} + _row")).drop("_slice", "_row")
+
+
+def sort_into_one_partition(rows: DataFrame, order: Order, kept: Sequence[str]) -> DataFrame:
+    """The ``kept`` columns for writing one sorted file. Many tasks sort; the last only reads their slices in turn."""
+    ranged = cut_by_range(rows, order, slice_count(rows.sparkSession)).sortWithinPartitions(*order)
+    # Unlike a table, whose files are read by size, a checkpoint keeps its partitions in order.
+    numbered = checkpoint(ranged.select(*kept, *columns(_slice="spark_partition_id()", _row=_ROW_IN_PARTITION)))
+    in_turn = f"{_rows_before_slice(numbered)} + _row = monotonically_increasing_id() + 1"
+    return numbered.coalesce(1).where(f"assert_true({in_turn}, 'slices were read out of turn') IS NULL").select(*kept)
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int) -> DataFrame:
@@ -193,3 +198,11 @@ def _number_by_range(rows: DataFrame, order: Order) -> DataFrame:
     """The sorted rows, each with its ``_slice`` and its ``_row`` in that slice, from 1."""
     ranged = cut_by_range(rows, order).sortWithinPartitions(*order)
     return materialise(ranged.select("*", *columns(_slice="spark_partition_id()", _row=_ROW_IN_PARTITION)))
+
+
+def _rows_before_slice(numbered: DataFrame) -> str:
+    """SQL for the number of rows in the slices before a row's ``_slice``."""
+    # There is one size for each partition of the shuffle.
+    sizes = dict(numbered.groupBy("_slice").count().collect())
+    offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    return f"array({', '.join(f'{rows_before}L' for rows_before in offsets)})[_slice]"

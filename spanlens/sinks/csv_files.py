@@ -1,25 +1,25 @@
 """CSV output that ordinary readers restore: quotes doubled, spaces and backslashes kept, null as an empty cell.
 
-The writers for *reports* put one file per value of ``key`` into ``<path>/<key>=<value>/``. Only a report that would
-hold up the job if one task wrote it comes as several files, which give the same CSV when joined in order of name. No
-writer touches a path that already exists.
+The writers for *reports* put exactly one file per value of ``key`` into ``<path>/<key>=<value>/``, whatever its size.
+No writer touches a path that already exists.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spanlens.cluster import shuffle_width
-from spanlens.functions.csv_text import join_cells
+from spanlens.cluster import in_parallel, shuffle_width
+from spanlens.functions.csv_text import join_cells, split_cells
 from spanlens.functions.sql import columns
-from spanlens.operators.ordered import Order, cut_by_range
-from spanlens.operators.skew import measure_skew, slice_count
+from spanlens.operators.ordered import Order, scan, sort_into_one_partition, sum_so_far
+from spanlens.operators.skew import measure_skew
 from spanlens.sources.csv_sheets import read_csv
 
-# A report of up to this many lines is always a single file.
-SINGLE_FILE_LINES = 10_000_000
+# A report of more lines than this is sorted by many tasks, if it would otherwise hold up the job.
+LARGE_REPORT_LINES = 10_000_000
 
 # Lines end in LF, because with any other ending Spark also rewrites the line breaks inside cells.
 _LINE_END = "\n"
@@ -61,36 +61,44 @@ def write_reports(
     first = reports.select(key, F.lit(False), *titles).toDF(key, "_is_data", *cells)
     data = rows.select("*", *columns(_is_data="true", **{cell: f"string({c})" for cell, c in zip(cells, headings)}))
     lines = data.unionByName(first, allowMissingColumns=True)
-    for writer in _report_writers(lines, key, ["_is_data", *order], cells):
-        writer.options(**_DIALECT).csv(str(path))
+    _write_each(lines, path, key, ["_is_data", *order], cells, lambda writer, to: writer.options(**_DIALECT).csv(to))
 
 
 def write_ragged_reports(rows: DataFrame, path: str, key: str, order: Order) -> None:
     """Write one file of CSV text per ``key`` from arrays of text ``cells``, so that each can have its own columns."""
-    for writer in _report_writers(rows.withColumn("_line", join_cells(F.col("cells"))), key, order, ["_line"]):
-        writer.text(str(path))
+    _write_each(rows.withColumn("_line", join_cells(F.col("cells"))), path, key, order, ["_line"], DataFrameWriter.text)
 
 
 def read_ragged_reports(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """What ``write_ragged_reports`` wrote, as sheets whose ``csv_id`` is the ``key``. A sheet may not exceed 2 GB."""
-    texts = spark.read.text(str(path), wholetext=True)
-    # The key comes from the names of the folders, so it is absent if there are no reports.
-    csv_id = f"bigint({key if key in texts.columns else 'NULL'})"
-    folders = [file.rpartition("/")[0] for file in texts.inputFiles()]
-    if len(set(folders)) == len(folders):
-        return texts.select(*columns(csv_id=csv_id, content="value"))
-    parts = texts.select(*columns(csv_id=csv_id, part="struct(_metadata.file_name, value)"))
-    return parts.groupBy("csv_id").agg(*columns(content="array_join(sort_array(collect_list(part)).value, '')"))
-
+    """What ``write_ragged_reports`` wrote: the ``key``, a ``row_no`` from 0 and the ``cells`` of every record.
 
-def _report_writers(rows: DataFrame, key: str, order: Order, written: list[str]) -> Iterator[DataFrameWriter]:
-    """A writer for the ordinary reports and, if there are huge ones, another that adds those."""
+    Files are read by lines, in as many tasks as their size calls for. A line begins a record if an even number of
+    quotes comes before it.
+    """
+    text = spark.read.text(str(path), lineSep=_LINE_END)
+    # The key comes from the names of the folders, so it is absent if there are no reports.
+    text = text.withColumn(key, F.expr(f"bigint({key if key in text.columns else 'NULL'})"))
+    place = "struct(_metadata.file_block_start, monotonically_increasing_id())"
+    n_quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
+    lines, skew = text.select("*", *columns(place=place, n_quotes=n_quotes)), measure_skew(text, [key])
+    counted = scan(skew.computed_once(lines), [key], ["place"], skew, so_far=sum_so_far("n_quotes"))
+    numbered = scan(counted, [key], ["place"], skew, record_no=sum_so_far("1 - (so_far - n_quotes) % 2"))
+    record = F.array_join(F.sort_array(F.collect_list(F.struct("place", "value")))["value"], _LINE_END)
+    records = numbered.groupBy(key, "record_no").agg(record.alias("record"))
+    return records.select(key, *columns(row_no="record_no - 1"), split_cells(F.col("record")).alias("cells"))
+
+
+def _write_each(
+    rows: DataFrame, path: str, key: str, order: Order, written: list[str], save: Callable[[DataFrameWriter, str], None]
+) -> None:
+    """An ordinary report is sorted by the task that writes it. That of a large one only streams its sorted slices."""
 
-    def writer(placed: DataFrame) -> DataFrameWriter:
-        in_order = placed.sortWithinPartitions(key, *order).select(key, *written)
-        return in_order.write.option("maxRecordsPerFile", 0).partitionBy(key)
+    def write_large(report: object) -> None:
+        lines = sort_into_one_partition(rows.where(F.col(key) == report), order, written)
+        save(lines.write.option("maxRecordsPerFile", 0), f"{path}/{key}={report}")
 
-    ordinary, huge = measure_skew(rows, [key], floor=SINGLE_FILE_LINES).split(rows)
-    yield writer(ordinary.repartition(shuffle_width(rows.sparkSession), key))
-    if huge is not None:
-        yield writer(cut_by_range(huge, [key, *order], slice_count(rows.sparkSession))).mode("append")
+    skew = measure_skew(rows, [key], floor=LARGE_REPORT_LINES)
+    rows = skew.computed_once(rows)
+    ordinary = skew.split(rows)[0].repartition(shuffle_width(rows.sparkSession), key).sortWithinPartitions(key, *order)
+    save(ordinary.select(key, *written).write.option("maxRecordsPerFile", 0).partitionBy(key), str(path))
+    in_parallel(rows.sparkSession, [partial(write_large, report) for report in skew.first_key_values])

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from spanlens.cluster import shuffle_width
 from spanlens.functions.csv_text import first_record, split_cells, split_records
 from spanlens.functions.sql import columns
-from spanlens.sources.folders import read_files
+from spanlens.sources import folders
 
 Source = DataFrame | str
 
@@ -29,10 +29,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 def from_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The UTF-8 files beneath a folder as sheets, whose ``csv_id`` is a hash of the relative path.
 
-    A sheet may not exceed 2 GB. Read larger tables with ``read_csv``.
+    The ``content`` is null for a file that cannot be opened or exceeds 2 GB. Read larger tables with ``read_csv``.
     """
     sheet = columns(csv_id="xxhash64(file_path)", file_path="file_path", content="make_valid_utf8(string(content))")
-    return read_files(spark, folder, pattern).select(*sheet)
+    return folders.read_files(spark, folder, pattern, folders.MOST_VALUE_BYTES).select(*sheet)
 
 
 def as_sheets(spark: SparkSession, source: Source) -> DataFrame:
@@ -67,5 +67,10 @@ def records(sheets: DataFrame) -> DataFrame:
 
 def cells(sheets: DataFrame) -> DataFrame:
     """One row per cell of each data record, with the ``heading`` above it; null beyond the end of the header."""
-    spread = records(sheets).selectExpr("csv_id", "row_no", "header", "posexplode(cells) AS (place, cell)")
+    return cells_of_records(records(sheets))
+
+
+def cells_of_records(rows: DataFrame) -> DataFrame:
+    """``cells`` for rows like those of ``records``."""
+    spread = rows.selectExpr("csv_id", "row_no", "header", "posexplode(cells) AS (place, cell)")
     return spread.select("csv_id", "row_no", *columns(col_no="place + 1", heading="get(header, place)"), "cell")

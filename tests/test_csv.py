@@ -1,6 +1,7 @@
 """CSV round trips, parsing and cell typing, on made-up text full of quotes and line breaks."""
 
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -60,31 +61,34 @@ def test_each_report_is_one_ordered_file_with_a_header_even_if_empty(spark, tmp_
     assert csv_files.read_back(spark, tmp_path / "out", "n bigint, v string, id bigint").count() == 101
 
 
-def test_a_huge_report_is_written_in_parts_that_join_into_the_same_csv(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "SINGLE_FILE_LINES", 100)
-    rows = spark.range(1000).selectExpr("if(id < 3, 1L, 2L) AS k", "id", "array(string(id)) AS cells")
-    csv_files.write_reports(rows, tmp_path / "fixed", rows.select("k").distinct(), "k", {"id": "0"}, ["id"])
-    csv_files.write_ragged_reports(rows, tmp_path / "ragged", "k", ["id"])
+def test_a_report_sorted_by_many_tasks_is_the_same_single_file(spark, tmp_path, monkeypatch):
+    lines = [(min(n, 3), n * 7 % 1000, text, [text, str(n)]) for n, text in enumerate([*noise(999, 5), None])]
+    rows, written = frame(spark, "k bigint, n int, v string, cells array<string>", lines), []
+    for folder, large in ((tmp_path / "ordinary", 10**6), (tmp_path / "large", 100)):
+        monkeypatch.setattr(csv_files, "LARGE_REPORT_LINES", large)
+        with patch.object(csv_files, "sort_into_one_partition", wraps=csv_files.sort_into_one_partition) as sort:
+            csv_files.write_reports(rows, folder / "fixed", rows.select("k").distinct(), "k", {"n": "n", "v": "v"}, ["n"])
+            csv_files.write_ragged_reports(rows, folder / "ragged", "k", ["n"])
+        assert sort.call_count == (2 if large == 100 else 0)
+        written.append([(file.parent.name, file.suffix, file.read_bytes()) for file in sorted(folder.rglob("part-*"))])
+    assert written[0] == written[1] and len(written[1]) == 8
 
-    small, huge = ("".join(f"{n}\n" for n in numbers) for numbers in (range(3), range(3, 1000)))
-    parts = [[file.read_text() for file in sorted((tmp_path / "fixed" / f"k={k}").glob("part-*"))] for k in (1, 2)]
-    assert parts[0] == ["0\n" + small] and len(parts[1]) > 4 and "".join(parts[1]) == "0\n" + huge
-    assert_same_rows(csv_files.read_ragged_reports(spark, tmp_path / "ragged", "k"), [(1, small), (2, huge)])
 
-
-def test_ragged_reports_round_trip(spark, tmp_path):
+def test_ragged_reports_round_trip_even_when_read_in_many_splits(spark, tmp_path, configure, small_hot_groups):
     texts = iter(noise(2000, 5))
-    records = [[next(texts) for _ in range(1 + number % 4)] for number in range(600)]
+    records = [["\ufeffa"], *([next(texts) for _ in range(1 + number % 4)] for number in range(600))]
     rows = frame(spark, "id bigint, n int, cells array<string>", [(7, *record) for record in enumerate(records)])
     csv_files.write_ragged_reports(rows.repartition(3), tmp_path / "out", "id", ["n"])
     assert written_records(tmp_path / "out") == [records]
+    configure({"spark.sql.files.maxPartitionBytes": 500})
+    assert_same_rows(csv_files.read_ragged_reports(spark, tmp_path / "out", "id"), rows)
 
 
-def test_no_ragged_reports_read_back_as_no_sheets(spark, tmp_path):
-    nothing = frame(spark, "k bigint, n int, cells array<string>", [])
-    csv_files.write_ragged_reports(nothing, tmp_path / "out", "k", ["n"])
-    sheets = csv_files.read_ragged_reports(spark, tmp_path / "out", "k")
-    assert sheets.dtypes == [("csv_id", "bigint"), ("content", "string")] and sheets.isEmpty()
+def test_no_ragged_reports_read_back_as_no_records(spark, tmp_path):
+    nothing = frame(spark, "k bigint, row_no bigint, cells array<string>", [])
+    csv_files.write_ragged_reports(nothing, tmp_path / "out", "k", ["row_no"])
+    records = csv_files.read_ragged_reports(spark, tmp_path / "out", "k")
+    assert records.dtypes == nothing.dtypes and records.isEmpty()
 
 
 def test_sheets_are_split_as_an_ordinary_reader_splits_them(spark, monkeypatch):
