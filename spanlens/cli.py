@@ -15,8 +15,7 @@ from spanlens.sinks.csv_files import write_csv
 from spanlens.sinks.store import Store
 from spanlens.sources import capture_files
 from spanlens.sources.tables import Tables
-from spanlens.streaming.files import keep_capture_totals
-from spanlens.streaming.sources import arriving_captures
+from spanlens.streaming.files import watch_folder
 from spanlens.workspace import temporary_stages
 
 _ARGUMENTS = {
@@ -60,13 +59,17 @@ def _parser() -> argparse.ArgumentParser:
     export("list", "the table names", exports.export_table_lists)
     export("dump", "one table", exports.export_table, "table")
     job("validate", "write which capture files can be opened, as CSV", _validate, "source", "output")
-    job("ingest", "load new capture files into a store", _ingest, "source", "output")
+    load = job("ingest", "load new capture files into a store", _ingest, "source", "output")
     job("requests", "answer the export requests of a data folder", _requests, "data_dir", "output")
     job("import-timelines", "load archived CSV timelines into a store", _import_timelines, "source", "output")
     job("compact", "rewrite the tables of a store into few files", _compact, "output")
+    job("superseded", "list the folders that a store no longer needs", _superseded, "output")
 
     watch = job("watch", "keep zone totals current while capture files arrive", _watch, "source", "output")
-    watch.add_argument("--every", metavar="INTERVAL", help='go on at this interval, such as "1 minute"')
+    watch.add_argument("--every", type=float, metavar="SECONDS", help="go on looking at this interval")
+    for command in (load, watch):
+        meaning = "what to find in the paths of one capture's files, such as '.*/' for their folder"
+        command.add_argument("--capture", default=capture_files.WHOLE_PATH, metavar="REGEX", help=meaning)
 
     sort = job("sort", "sort CSV sheets by a column, numbers by value", _sort, "source", "output", "heading")
     sort.add_argument("--descending", action="store_true")
@@ -75,7 +78,8 @@ def _parser() -> argparse.ArgumentParser:
     days.add_argument("--first-day", type=date.fromisoformat, default=date.min)
     days.add_argument("--last-day", type=date.fromisoformat, default=date.max)
     days.add_argument("--recompute", action="store_true", help="do finished days again")
-    days.add_argument("--listed-only", dest="include_unlisted", action="store_false", help="skip unlisted captures")
+    meaning = "whether to do the captures without an upload day; by default only if no day is named"
+    days.add_argument("--unlisted", dest="include_unlisted", action=argparse.BooleanOptionalAction, help=meaning)
 
     query = job("query", "write the result of a ready-made query to a new folder", _query, "data_dir", "output")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
@@ -95,13 +99,12 @@ def _validate(spark: SparkSession, source: str, output: str) -> str:
     return output
 
 
-def _ingest(spark: SparkSession, source: str, output: str) -> str:
-    return ingest.ingest(spark, source, output).folder
+def _ingest(spark: SparkSession, source: str, output: str, capture: str) -> str:
+    return ingest.ingest(spark, capture_files.from_folder(spark, source, capture=capture), output).folder
 
 
-def _watch(spark: SparkSession, source: str, output: str, every: str | None) -> str:
-    keep_capture_totals(arriving_captures(spark, source), output, every).awaitTermination()
-    return output
+def _watch(spark: SparkSession, source: str, output: str, capture: str, every: float | None) -> str:
+    return watch_folder(spark, source, output, capture, every).folder
 
 
 def _requests(spark: SparkSession, data_dir: str, output: str) -> str:
@@ -118,6 +121,10 @@ def _compact(spark: SparkSession, output: str) -> str:
     return output
 
 
+def _superseded(spark: SparkSession, output: str) -> str:
+    return "\n".join(Store(spark, output).superseded())
+
+
 def _sort(spark: SparkSession, source: str, output: str, heading: str, descending: bool) -> str:
     sheets.sort_sheets(spark, source, output, heading, descending)
     return Store(spark, output).location("sheets")

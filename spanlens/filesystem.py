@@ -3,7 +3,7 @@
 import uuid
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -17,6 +17,9 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._child(name))
+
     def is_mounted(self) -> bool:
         """Whether processes can open the folder's files by path, as on a local disk or a network mount."""
         return self._system.getUri().getScheme() == "file"
@@ -25,10 +28,9 @@ class Folder:
         """The folder's path from the root of its file system, without scheme or host."""
         return self._system.makeQualified(self._path).toUri().getPath()
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest file name that matches the glob ``pattern``."""
-        matches = self._system.globStatus(self._child(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def names(self) -> list[str]:
+        """The names of the files and folders in it."""
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
@@ -49,8 +51,21 @@ class Folder:
             raise FileExistsError(final.toString())
 
     def remove(self) -> None:
-        """Remove the folder with its content. This is for staging folders that the same run created."""
+        """Remove the folder with its content. This is only for folders that the same run created."""
         self._system.delete(self._path, True)
 
     def _child(self, name: str) -> JavaObject:
         return self._hadoop_path(self._path, name)
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark has listed for a scan, empty ones included. The list stays in the JVM."""
+    jvm, session = scan.sparkSession._jvm, scan.sparkSession._jsparkSession
+    uris = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    strings = getattr(jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(session.createDataset(uris, strings).toDF(), scan.sparkSession).toDF("uri")
+
+
+def count_input_files(scan: DataFrame) -> int:
+    """How many ``input_files`` there are."""
+    return len(scan._jdf.inputFiles())

@@ -14,7 +14,7 @@ from spanlens.functions.cycles import DURATION
 from spanlens.functions.sql import columns, sums
 from spanlens.operators.joins import lookup, union_all
 from spanlens.schemas import CAPTURE
-from spanlens.sinks.store import Append, Change, Replace, Store, Upsert
+from spanlens.sinks.store import Append, Change, Narrowing, Replace, Store, Upsert
 from spanlens.sources.capture_files import CAPTURE_TABLES, Source, Unpacked, as_files, unpack
 from spanlens.workspace import materialise, temporary_stages
 
@@ -37,8 +37,11 @@ class Arrival:
         return self.unpacked.rows(table, self.current).drop("file_id")
 
 
-def admit(files: DataFrame, store: Store) -> Arrival:
-    """Unpack new files and weigh each against the other files of its capture, in this batch and in the store."""
+def admit(files: DataFrame, store: Store, narrow: Narrowing | None = None) -> Arrival:
+    """Unpack new files and weigh each against the other files of its capture, in this batch and in the store.
+
+    ``narrow`` can spare reading the log entries of other captures.
+    """
     unpacked = unpack(files, load=list(CAPTURE_TABLES))
     counts = {
         ROW_COUNTS[stored]: f"sum(if(table_name = '{table}', n_rows, 0))" for table, stored in CAPTURE_TABLES.items()
@@ -47,7 +50,8 @@ def admit(files: DataFrame, store: Store) -> Arrival:
     arrived = unpacked.files.selectExpr("file_id", "capture_id", "file_path", "uploaded_at", "true AS is_new")
     contenders = arrived.join(reads, "file_id")
     if "load_log" in store:
-        holders = store.read("load_log").where("status = 'loaded'").join(arrived, "capture_id", "left_semi")
+        logged = store.read("load_log", narrow=narrow)
+        holders = logged.where("status = 'loaded'").join(arrived, "capture_id", "left_semi")
         contenders = union_all(contenders, holders.drop("status").withColumn("is_usable", F.lit(True)))
 
     newest = columns(current_id="max(struct(uploaded_at, file_id)).file_id")
@@ -64,7 +68,7 @@ def admit(files: DataFrame, store: Store) -> Arrival:
             *columns(status=status, **{count: f"if(file_id = current_id, {count}, NULL)" for count in counts}),
         )
     )
-    changes = {"load_log": Upsert(log, ["file_id"]), "quarantine": Append(unpacked.rejected())}
+    changes = {"load_log": Upsert(log, ["capture_id", "file_id"]), "quarantine": Append(unpacked.rejected())}
     return Arrival(unpacked, log.where("status = 'loaded'").select("capture_id", "file_id"), changes)
 
 

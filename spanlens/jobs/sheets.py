@@ -25,16 +25,24 @@ def sort_sheets(spark: SparkSession, source: Source, output: str, heading: str,
     """Write each sheet in natural order of its first column with this ``heading``; sheets without one are skipped.
 
     The sorted sheets keep their header and all cells, and are the export ``sheets`` of the ``Store`` at ``output``,
-    whose table ``files`` has their paths. Returns each record's ``row_no`` before and ``position`` after, with the
-    ``cell`` that it was sorted by.
+    whose table ``files`` has their paths; ``skipped`` has those of the others, with the reason. Returns each record's
+    ``row_no`` before and ``position`` after, with the ``cell`` that it was sorted by.
     """
-    sortable = with_header(as_sheets(spark, source)).where(F.array_contains("header", heading))
+    sheets, has_heading = with_header(as_sheets(spark, source)), F.array_contains("header", heading).eqNullSafe(True)
+    reason = F.when(F.isnull("content"), "cannot be opened, or exceeds 2 GB").otherwise("lacks the heading")
+    sortable, skipped = sheets.where(has_heading), sheets.where(~has_heading).withColumn("reason", reason)
     cell = F.coalesce(F.try_element_at("cells", F.array_position("header", heading).cast("int")), F.lit(""))
     rows = materialise(records(sortable).select("csv_id", "row_no", cell.alias("cell"), "cells"))
     placed = sort_each_sheet(rows, measure_skew(rows, ["csv_id"]), "cell", descending, ["row_no"])
     lines = placed.select("csv_id", "position", "cells").union(sortable.selectExpr("csv_id", "0", "header"))
     sorted_sheets = Export(lambda path: write_ragged_reports(lines, path, "csv_id", ["position"]))
-    Store(spark, output).commit({"sheets": sorted_sheets, "files": Replace(sortable.select("csv_id", "file_path"))})
+    Store(spark, output).commit(
+        {
+            "sheets": sorted_sheets,
+            "files": Replace(sortable.select("csv_id", "file_path")),
+            "skipped": Replace(skipped.select("csv_id", "file_path", "reason")),
+        }
+    )
     return placed.drop("cells")
 
 
@@ -68,7 +76,8 @@ def import_timelines(spark: SparkSession, source: Source, output: str) -> Store:
         return store
 
     is_timeline = F.col("header") == F.lit(list(reports.TIMELINE_HEADINGS.values()))
-    status = F.when(F.isnull("header"), "empty").when(is_timeline, "loaded").otherwise("other_header")
+    without_header = F.when(F.isnull("content"), "unreadable").when(F.isnull("header"), "empty")
+    status = without_header.when(is_timeline, "loaded").otherwise("other_header")
     headed = with_header(sheets)
     checked = materialise(_type_records(records(headed.where(is_timeline))))
     counts = {

@@ -2,13 +2,14 @@
 
 Spark's own writers cannot update rows, and their overwrite mode destroys a table before its successor is complete.
 Here a commit writes its data to new folders and then publishes one small manifest that lists the folders in force.
-A job that stops half way leaves the previous state untouched, and nothing is ever deleted. A store has one writer
-at a time.
+A job that stops half way leaves the previous state untouched. A store has one writer at a time, which deletes nothing
+but parts that it wrote and merged itself.
 """
 
 import json
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -19,12 +20,19 @@ from pyspark.sql.types import IntegerType, StructType
 
 from spanlens.cluster import in_parallel
 from spanlens.filesystem import Folder
+from spanlens.operators.ordered import cut_by_range
 from spanlens.workspace import materialise
 
 log = logging.getLogger(__name__)
 
 _COMMIT = "_commit"
 
+# This many of a table's newest parts become one if all were merged equally often, up to so many times.
+PARTS_PER_MERGE = 8
+MOST_MERGES = 4
+
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Append:
@@ -69,9 +77,11 @@ class Store:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._commits = Folder(spark, f"{self.folder}/_commits")
-        latest = self._commits.last_name("*.json")
-        empty = {"number": 0, "batch_id": None, "tables": {}}
-        self._manifest = json.loads(self._commits.read_text(latest)) if latest else empty
+        latest, empty = self._last_commit(), {"number": 0, "batch_id": None, "tables": {}}
+        self._manifest = json.loads(self._commits.read_text(_manifest_name(latest))) if latest else empty
+        # The parts that this object has written, and those of them that its last merge made redundant.
+        self._own_parts: set[str] = set()
+        self._expiring: set[str] = set()
 
     def __contains__(self, table: str) -> bool:
         return table in self._manifest["tables"]
@@ -90,40 +100,58 @@ class Store:
         """The folder that holds the current files of an ``Export``."""
         return f"{self.folder}/{self._manifest['tables'][name]['parts'][0]}"
 
-    def read(self, table: str, like: DataFrame | None = None) -> DataFrame:
-        """The current rows of a table. Before its first commit, an empty one with the columns of ``like``."""
+    def read(self, table: str, like: DataFrame | None = None, narrow: Narrowing | None = None) -> DataFrame:
+        """The current rows of a table. Before its first commit, an empty one with the columns of ``like``.
+
+        ``narrow`` picks rows by the table's keys. Unlike a filter on the result, it also prunes the retired keys.
+        """
         if table not in self and like is not None:
             return like.limit(0)
-        entry = self._manifest["tables"][table]
-        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]).add(_COMMIT, IntegerType()))
-        rows = reader.parquet(*[f"{self.folder}/{part}" for part in entry["parts"]])
-        if entry["retired"]:
-            retired = reader.parquet(*[f"{self.folder}/{part}" for part in entry["retired"]])
-            later = [f"new.{_COMMIT} > old.{_COMMIT}", *[f"new.{key} <=> old.{key}" for key in entry["keys"]]]
-            rows = rows.alias("old").join(retired.alias("new"), F.expr(" AND ".join(later)), "left_anti")
-        return rows.drop(_COMMIT)
-
-    def unrecorded(self, rows: DataFrame, table: str, key: str) -> DataFrame:
+        return self._rows_in_force(self._manifest["tables"][table], narrow).drop(_COMMIT)
+
+    def unrecorded(self, rows: DataFrame, table: str, key: str, narrow: Narrowing | None = None) -> DataFrame:
         """The ``rows`` whose ``key`` is not in a table yet.
 
         The keys are compared on their own first. The new ones are usually few, so bulky rows need not be shuffled.
         """
         if table not in self:
             return rows
-        return rows.join(materialise(rows.select(key).join(self.read(table), key, "left_anti")), key, "left_semi")
+        new_keys = rows.select(key).join(self.read(table, narrow=narrow), key, "left_anti")
+        return rows.join(materialise(new_keys), key, "left_semi")
 
     def commit(self, changes: Mapping[str, Change], batch_id: int | None = None) -> None:
         """Write the changes to several tables side by side, then make them all visible at once."""
         entries = in_parallel(self.spark, [partial(self._write, table, change) for table, change in changes.items()])
-        number = self.version + 1
-        manifest = {
-            "number": number,
-            "batch_id": self.batch_id if batch_id is None else batch_id,
-            "tables": self._manifest["tables"] | dict(zip(changes, entries)),
-        }
-        self._commits.publish(f"{number:010d}.json", json.dumps(manifest).encode())
-        self._manifest = manifest
-        log.info("%s is at version %d, which changed %s", self.folder, number, ", ".join(changes))
+        self._publish(dict(zip(changes, entries)), batch_id)
+
+    def merge_recent(self, order: Sequence[str]) -> None:
+        """Keep the parts few by merging the newest ones where that is due, sorted by the columns of ``order`` they have.
+
+        Older and larger parts are left alone, so a row is rewritten at most ``MOST_MERGES`` times. Merged parts stay
+        for readers until the next merge, which removes those that this object wrote.
+        """
+        merged, redundant = {}, set()
+        for table, entry in self._manifest["tables"].items():
+            while _is_due_for_merging(entry):
+                before, entry = entry, self._merge_newest(table, entry, order)
+                merged[table] = entry
+                redundant |= _folders(before) - _folders(entry)
+        if merged:
+            self._publish(merged)
+            for part in self._expiring:
+                Folder(self.spark, f"{self.folder}/{part}").remove()
+            self._expiring = redundant & self._own_parts
+            self._own_parts -= redundant
+
+    def superseded(self) -> list[str]:
+        """The folders of Parquet tables that are no longer in force. They can go once no reader or writer is at work."""
+        return [
+            f"{self.folder}/{table}/{name}"
+            for table, entry in self._manifest["tables"].items()
+            if "schema" in entry
+            for name in sorted(Folder(self.spark, f"{self.folder}/{table}").names())
+            if f"{table}/{name}" not in _folders(entry)
+        ]
 
     def compact(self) -> None:
         """Rewrite each table that is spread over several commits, so that reading it needs no join and few files."""
@@ -135,13 +163,47 @@ class Store:
         """A folder within the store, for files of the next commit, that no other attempt uses."""
         return f"{name}/{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
 
+    def _last_commit(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last, however many there are."""
+        bound = 1
+        while self._commits.has(_manifest_name(bound)):
+            bound *= 2
+        return bisect_left(range(1, bound), True, key=lambda number: not self._commits.has(_manifest_name(number)))
+
+    def _publish(self, entries: Mapping[str, dict], batch_id: int | None = None) -> None:
+        manifest = {
+            "number": self.version + 1,
+            "batch_id": self.batch_id if batch_id is None else batch_id,
+            "tables": self._manifest["tables"] | entries,
+        }
+        self._commits.publish(_manifest_name(manifest["number"]), json.dumps(manifest).encode())
+        self._manifest = manifest
+        log.info("%s is at version %d, which changed %s", self.folder, self.version, ", ".join(entries))
+
+    def _scan(self, entry: dict, kind: str) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]).add(_COMMIT, IntegerType()))
+        return reader.parquet(*[f"{self.folder}/{part}" for part in entry[kind]])
+
+    def _rows_in_force(self, entry: dict, narrow: Narrowing | None = None) -> DataFrame:
+        narrow = narrow or (lambda rows: rows)
+        rows = narrow(self._scan(entry, "parts"))
+        if not entry["retired"]:
+            return rows
+        retired = narrow(self._scan(entry, "retired"))
+        later = [f"new.{_COMMIT} > old.{_COMMIT}", *[f"new.{key} <=> old.{key}" for key in entry["keys"]]]
+        return rows.alias("old").join(retired.alias("new"), F.expr(" AND ".join(later)), "left_anti")
+
+    def _save(self, table: str, rows: DataFrame) -> str:
+        part = self.new_part(table)
+        rows.write.parquet(f"{self.folder}/{part}", mode="errorifexists")
+        self._own_parts.add(part)
+        return part
+
     def _write(self, table: str, change: Change) -> dict:
         """Write one change and return the table's entry for the next manifest."""
 
         def save(rows: DataFrame) -> str:
-            part = self.new_part(table)
-            rows.withColumn(_COMMIT, F.lit(self.version + 1)).write.parquet(f"{self.folder}/{part}")
-            return part
+            return self._save(table, rows.withColumn(_COMMIT, F.lit(self.version + 1)))
 
         if isinstance(change, Export):
             part = self.new_part(table)
@@ -152,8 +214,42 @@ class Store:
         if isinstance(change, Replace) or table not in self:
             return {"schema": change.rows.schema.jsonValue(), "parts": [part], "keys": [], "retired": []}
         entry = self._manifest["tables"][table]
-        entry = entry | {"parts": [*entry["parts"], part]}
+        # The first part may be a whole table of any size. It has no count of merges, and so is in none.
+        entry = entry | {"parts": [*entry["parts"], part], "merges": [*entry.get("merges", []), 0]}
         if isinstance(change, Upsert):
             retired = part if change.retired is None else save(change.retired.select(*change.keys))
             entry |= {"keys": list(change.keys), "retired": [*entry["retired"], retired]}
         return entry
+
+    def _merge_newest(self, table: str, entry: dict, order: Sequence[str]) -> dict:
+        """Rows and retired keys keep the numbers of their commits, so they bear on older parts just as before."""
+
+        def save(rows: DataFrame) -> str:
+            columns = [column for column in (*order, _COMMIT) if column in rows.columns]
+            return self._save(table, cut_by_range(rows, columns).sortWithinPartitions(*columns))
+
+        older, newest = entry["parts"][:-PARTS_PER_MERGE], entry["parts"][-PARTS_PER_MERGE:]
+        retired = [part for part in entry["retired"] if _commit_of(part) <= _commit_of(older[-1])]
+        recent = entry | {"parts": newest, "retired": entry["retired"][len(retired) :]}
+        if recent["retired"]:
+            keys = self._scan(recent, "retired").groupBy(*entry["keys"])
+            retired.append(save(keys.agg(F.max(_COMMIT).alias(_COMMIT))))
+        merges = [*entry["merges"][:-PARTS_PER_MERGE], entry["merges"][-1] + 1]
+        return entry | {"parts": [*older, save(self._rows_in_force(recent))], "retired": retired, "merges": merges}
+
+
+def _manifest_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
+def _commit_of(part: str) -> int:
+    return int(part.rpartition("/")[2].partition("-")[0])
+
+
+def _folders(entry: dict) -> set[str]:
+    return {*entry["parts"], *entry["retired"]}
+
+
+def _is_due_for_merging(entry: dict) -> bool:
+    newest = entry.get("merges", [])[-PARTS_PER_MERGE:]
+    return len(newest) == PARTS_PER_MERGE and max(newest) == newest[-1] < MOST_MERGES

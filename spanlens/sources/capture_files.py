@@ -11,7 +11,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -31,12 +30,10 @@ from spanlens.cluster import shuffle_width
 from spanlens.filesystem import Folder
 from spanlens.functions.sql import columns, sums
 from spanlens.operators.joins import lookup
-from spanlens.sources import sqlite_reader
-from spanlens.sources.folders import ANY_SIZE, read_files
+from spanlens.shipping import ship_library
+from spanlens.sources import folders, sqlite_reader
 from spanlens.workspace import stage
 
-cloudpickle.register_pickle_by_value(sqlite_reader)
-
 # The four tables of a capture file, and the tables that they are loaded into.
 CAPTURE_TABLES = {
     "tmzones": "zones",
@@ -50,6 +47,9 @@ LAYOUTS = {inside: StructType(schemas.BY_NAME[loaded].fields[1:]) for inside, lo
 
 SLICE_BYTES = 128 << 20
 
+# The pattern under which every path is a capture of its own.
+WHOLE_PATH = "(?s).+"
+
 # SQLite's own limit on the columns of a table.
 MOST_COLUMNS = 2_000
 
@@ -88,21 +88,26 @@ Source = DataFrame | str | Sequence[str]
 TableNames = Sequence[str] | Column
 
 
-def from_folder(spark: SparkSession, folder: str, pattern: str = "*", slice_bytes: int = SLICE_BYTES) -> DataFrame:
-    """The files beneath a folder. Each path is a capture, and gets a new ``file_id`` whenever its file changes.
-
-    On a mounted file system, a file of over ``slice_bytes`` is read in place, in slices, by several tasks. On other
-    file systems SQLite cannot seek, so each file is fetched whole and may not exceed 2 GB.
-    """
-    in_place_above = slice_bytes if Folder(spark, folder).is_mounted() else ANY_SIZE
-    n_slices = f"int(if(content IS NULL, ceil(size / {slice_bytes:d}), 1))"
-    return identify(read_files(spark, folder, pattern, in_place_above)).select("*", *columns(n_slices=n_slices))
+def from_folder(
+    spark: SparkSession, folder: str, pattern: str = "*", slice_bytes: int = SLICE_BYTES, capture: str = WHOLE_PATH
+) -> DataFrame:
+    """The files beneath a folder. A file gets a new ``file_id`` whenever it changes.
 
+    Files are recordings of one capture if the regular expression ``capture`` finds the same text in their relative
+    paths: ``.*/`` makes a capture of each folder. A file in whose path it finds nothing is a capture of its own.
 
-def identify(files: DataFrame) -> DataFrame:
-    """Give the files of a folder their ``file_id``, ``capture_id`` and ``uploaded_at``."""
-    identity = columns(file_id="xxhash64(file_path, modified_at, size)", capture_id="xxhash64(file_path)")
-    return files.select(*identity, "*", *columns(uploaded_at="modified_at"))
+    On a mounted file system files are read in place, by a task for every ``slice_bytes``. On other file systems SQLite
+    cannot seek, so each file is fetched whole, and one of over 2 GB is reported as unreadable.
+    """
+    in_place = Folder(spark, folder).is_mounted()
+    files = folders.read_files(spark, folder, pattern, -1 if in_place else folders.MOST_VALUE_BYTES)
+    capture_id = F.xxhash64(F.coalesce(F.regexp_substr("file_path", F.lit(capture)), "file_path")).alias("capture_id")
+    return files.select(
+        *columns(file_id="xxhash64(file_path, modified_at, size)"),
+        capture_id,
+        "*",
+        *columns(uploaded_at="modified_at", n_slices=f"int(1 + (size - 1) div {slice_bytes:d})" if in_place else "1"),
+    )
 
 
 def from_paths(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -275,6 +280,7 @@ def _read(
     def names(tables: TableNames | None) -> Column:
         return F.lit(list(tables) if isinstance(tables, Sequence) else tables).cast("array<string>")
 
+    ship_library(files.sparkSession)
     orders = {"load": names(load), "dump": names(dump), "inventory": names(inventory), "strict": F.lit(strict)}
     work = _slices(files.withColumns(orders))
     fields = {column.name: column.dataType for schema in (_ORIGIN, *_parts(layouts).values()) for column in schema}

@@ -1,48 +1,114 @@
-"""The files beneath a folder as a DataFrame."""
+"""The files beneath a folder as a DataFrame.
+
+Spark's file sources pass over empty files, and over all whose name or folder starts with a dot or an underscore. A
+mounted folder is therefore walked by the executors themselves, one level at a time. Other file systems can be reached
+only through Spark, so hidden files stay unseen there.
+"""
+
+import os
+import re
+from collections.abc import Iterable, Iterator
+from fnmatch import fnmatchcase
+from functools import partial
+from itertools import islice
+from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanlens.filesystem import Folder
+from spanlens.cluster import shuffle_width
+from spanlens.filesystem import Folder, input_files
 from spanlens.functions.sql import columns
 from spanlens.operators.joins import union_all
+from spanlens.shipping import ship_library
+from spanlens.workspace import materialise
 
-ANY_SIZE = 2**63 - 1
+# The most that Spark can hold in one value, less some room for the rest of the row.
+MOST_VALUE_BYTES = 2**31 - 2**20
 
+# What Hadoop's writers put beside their output: checksums and a marker.
+_BOOKKEEPING = re.compile(r"\..+\.crc|_SUCCESS")
+_ENTRIES = "location string, micros bigint, size bigint, is_folder boolean"
 
-def read_files(spark: SparkSession, folder: str, pattern: str, load_up_to: int = ANY_SIZE) -> DataFrame:
-    """One row per file whose name matches the glob ``pattern``, at any depth.
+
+def read_files(spark: SparkSession, folder: str, pattern: str, load_up_to: int = MOST_VALUE_BYTES) -> DataFrame:
+    """One row per file whose name matches the glob ``pattern``, at any depth. Links to folders are not followed.
 
     The columns are the relative ``file_path``; ``modified_at`` in UTC; ``size``; ``content``, null for files of over
-    ``load_up_to`` bytes; and ``location``, the absolute path without scheme or host. Loading a file of over 2 GB
-    fails the job, because Spark cannot hold it in one value.
+    ``load_up_to`` bytes and for those that cannot be opened; and, if the folder is mounted, the absolute ``location``.
     """
-    listed = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(str(folder))
-    facts = file_facts()
+    root = Folder(spark, folder)
+    if not root.exists():
+        raise FileNotFoundError(folder)
+    if root.is_mounted():
+        found = _load(_walk(spark, root.absolute_path(), pattern), load_up_to)
+    else:
+        found = _read_through_spark(spark, str(folder), pattern, load_up_to)
+    relative = f"substr(location, {len(root.absolute_path().rstrip('/')) + 2})"
+    described = columns(
+        file_path=f"coalesce(nullif({relative}, ''), substring_index(location, '/', -1))",
+        modified_at="TIMESTAMP_NTZ'1970-01-01' + INTERVAL 1 MICROSECOND * micros",
+    )
+    return found.select(*described, "size", "content", *columns(location=f"if({root.is_mounted()}, location, NULL)"))
+
+
+def _walk(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    ship_library(spark)
+    folders, levels = spark.range(1, numPartitions=1).select(F.lit(root).alias("location")), []
+    while True:
+        entries = materialise(folders.mapInArrow(partial(_list_folders, pattern=pattern), _ENTRIES))
+        levels.append(entries.where("NOT is_folder").drop("is_folder"))
+        if entries.where("is_folder").isEmpty():
+            return union_all(*levels)
+        folders = entries.where("is_folder").select("location").repartition(shuffle_width(spark))
+
+
+def _list_folders(batches: Iterable[pa.RecordBatch], pattern: str) -> Iterator[pa.RecordBatch]:
+    def entries(start: Path) -> Iterator[dict]:
+        for path in start.iterdir() if start.is_dir() else [start]:
+            if path.is_dir():
+                if not path.is_symlink():
+                    yield {"location": str(path), "micros": 0, "size": 0, "is_folder": True}
+            elif fnmatchcase(path.name, pattern) and not _BOOKKEEPING.fullmatch(path.name):
+                facts = path.stat() if path.exists() else path.lstat()
+                # Times are cut to milliseconds, as Hadoop reports them.
+                micros = facts.st_mtime_ns // 1_000_000 * 1_000
+                yield {"location": str(path), "micros": micros, "size": facts.st_size, "is_folder": False}
+
+    found = (entry for batch in batches for folder in batch["location"].to_pylist() for entry in entries(Path(folder)))
+    while some := list(islice(found, 10_000)):
+        yield pa.RecordBatch.from_pylist(some)
+
+
+def _load(files: DataFrame, load_up_to: int) -> DataFrame:
+    unloaded = files.select("*", *columns(content="binary(NULL)"))
+    if load_up_to < 0:
+        return unloaded
+    small = files.where(f"size <= {load_up_to:d}").repartition(shuffle_width(files.sparkSession), "location")
+    return small.mapInArrow(_with_content, unloaded.schema).unionByName(unloaded.where(f"size > {load_up_to:d}"))
+
+
+def _with_content(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, location in enumerate(batch["location"].to_pylist()):
+            try:
+                content = Path(location).read_bytes()
+            except (FileNotFoundError, PermissionError):
+                content = None
+            yield batch.slice(row, 1).append_column("content", pa.array([content], pa.binary()))
+
+
+def _read_through_spark(spark: SparkSession, folder: str, pattern: str, load_up_to: int) -> DataFrame:
+    listed = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder)
+    facts = columns(path="parse_url(_metadata.file_path, 'PATH')", micros="unix_micros(modificationTime)", size="length")
     loaded = listed.where(f"length <= {load_up_to:d}").select(*facts, "content")
-    left_in_place = listed.where(f"length > {load_up_to:d}").select(*facts)
+    too_large = listed.where(f"length > {load_up_to:d}").select(*facts)
     # The file source lists empty files but does not scan them.
     empty = (
-        spark.createDataFrame(pa.table({"uri": pa.array(listed.inputFiles(), pa.string())}))
+        input_files(listed)
         .selectExpr("parse_url(uri, 'PATH') AS path")
         .join(listed.select(*facts), "path", "left_anti")
         .select("path", *columns(micros="0L", size="0L", content="X''"))
     )
-    return describe_files(union_all(loaded, left_in_place, empty), folder)
-
-
-def file_facts() -> list[Column]:
-    """What ``describe_files`` needs to know about a row of Spark's binary file source, apart from its content."""
-    return columns(path="parse_url(_metadata.file_path, 'PATH')", micros="unix_micros(modificationTime)", size="length")
-
-
-def describe_files(found: DataFrame, folder: str) -> DataFrame:
-    """The columns of ``read_files`` for the ``file_facts`` and ``content`` of files beneath a folder."""
-    relative = f"substr(location, {len(Folder(found.sparkSession, folder).absolute_path().rstrip('/')) + 2})"
-    described = columns(
-        file_path=f"coalesce(nullif({relative}, ''), substring_index(location, '/', -1))",
-        modified_at="TIMESTAMP_NTZ'1970-01-01' + INTERVAL 1 MICROSECOND * micros",
-    )
-    located = found.withColumn("location", F.expr("url_decode(replace(path, '+', '%2B'))"))
-    return located.select(*described, "size", "content", "location")
+    return union_all(loaded, too_large, empty).withColumn("location", F.expr("url_decode(replace(path, '+', '%2B'))"))

@@ -2,8 +2,6 @@
 
 Rows are streamed, so memory does not grow with a table. A fault can thus turn up after some rows have been sent; each
 read therefore ends with a verdict, and Spark discards the rows of tables that have a fault.
-
-This module is sent to the executors by value and must import nothing else from the package.
 """
 
 import os
@@ -82,6 +80,9 @@ def _read_file(file: dict, layouts: Mapping[str, pa.Schema]) -> Iterator[Chunk]:
         if fault:
             yield _one_row("reads", purpose="open", table_name=None, n_rows=0, fault=f"{status}: {fault}")
 
+    if file["content"] is None and file["location"] is None and file.get("size"):
+        yield from verdict("unreadable", f"{file['size']} bytes are too many to fetch; mount the folder to read the file")
+        return
     if file["content"] is None and not os.path.isfile(file["location"] or ""):
         yield from verdict("missing", "the file does not exist")
         return

@@ -1,15 +1,18 @@
-"""Zone totals kept current from a stream of capture files."""
+"""Zone totals kept current from a stream of capture files, or from a folder in which they arrive."""
 
-from pyspark.sql import DataFrame
+import time
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from spanlens.analysis.profile import totals
 from spanlens.jobs.ingest import admit
 from spanlens.operators.joins import lookup
 from spanlens.schemas import CAPTURE
-from spanlens.sinks.store import Change, Upsert
-from spanlens.sources.capture_files import TEXTS, ZONES
-from spanlens.streaming.runner import Batch, start
+from spanlens.sinks.store import Change, Store, Upsert
+from spanlens.sources.capture_files import TEXTS, WHOLE_PATH, ZONES, from_folder
+from spanlens.streaming.runner import Batch, advance, start
+from spanlens.workspace import temporary_stages
 
 
 def keep_capture_totals(files: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -18,11 +21,31 @@ def keep_capture_totals(files: DataFrame, output: str, every: str | None = None)
     A newer usable file replaces all rows of its capture; an older or broken one replaces nothing. As in batch
     ingestion, ``load_log`` lists every file and ``quarantine`` says why the unusable ones are.
     """
+    return start(files, output, _update_totals, every)
+
+
+def watch_folder(
+    spark: SparkSession, folder: str, output: str, capture: str = WHOLE_PATH, every_seconds: float | None = None
+) -> Store:
+    """``keep_capture_totals`` for the files beneath a folder, which are grouped into captures as by ``from_folder``.
+
+    Each look at the folder loads the files that are new or have changed; Spark's file streams would miss the latter,
+    and empty and hidden ones too. It looks once, or for ever with pauses of ``every_seconds``.
+    """
+    store = Store(spark, output)
+    while True:
+        with temporary_stages():
+            files = store.unrecorded(from_folder(spark, folder, capture=capture), "load_log", "file_id")
+            if "load_log" not in store or not files.isEmpty():
+                advance(Batch(files, store), _update_totals)
+        if every_seconds is None:
+            return store
+        time.sleep(every_seconds)
 
-    def step(batch: Batch) -> dict[str, Change]:
-        arrival = admit(batch.store.unrecorded(batch.rows, "load_log", "file_id"), batch.store)
-        report = lookup(totals(arrival.rows(ZONES), arrival.rows(TEXTS)), arrival.current, CAPTURE)
-        rows = report.select("capture_id", "file_id", "fullname", "time")
-        return arrival.changes | {"totals": Upsert(rows, CAPTURE, arrival.current)}
 
-    return start(files, output, step, every)
+def _update_totals(batch: Batch) -> dict[str, Change]:
+    files = batch.store.unrecorded(batch.rows, "load_log", "file_id", batch.touched)
+    arrival = admit(files, batch.store, batch.touched)
+    report = lookup(totals(arrival.rows(ZONES), arrival.rows(TEXTS)), arrival.current, CAPTURE)
+    rows = report.select("capture_id", "file_id", "fullname", "time")
+    return arrival.changes | {"totals": Upsert(rows, CAPTURE, arrival.current)}

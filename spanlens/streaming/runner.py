@@ -1,29 +1,29 @@
 """Running a stream into a ``Store``, exactly once.
 
 Zones arrive as they close, some of them much later, and none may be dropped as late. No watermark could therefore
-ever release state held by the executors. These jobs keep their state in stored tables instead: each micro-batch reads
-the stored rows of the captures that it touches and commits its changes together with its batch id. A batch that is
-delivered again after a stop finds its id already committed and is skipped.
+ever release state held by the executors. These jobs keep their state in stored tables instead, sorted by capture and
+time: each micro-batch reads the stored rows of the captures and times that it touches, and commits its changes together
+with its batch id. A batch that is delivered again after a stop finds its id already committed and is skipped.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spanlens.functions.sql import columns
-from spanlens.operators.joins import lookup
-from spanlens.schemas import CAPTURE
-from spanlens.sinks.store import Change, Store, Upsert
+from spanlens.operators.pruning import CaptureFilter
+from spanlens.sinks.store import Append, Store, Upsert
 from spanlens.workspace import temporary_stages
 
-# Up to this many captures of a batch are listed in a filter, which lets Parquet skip the row groups of all others.
-MOST_LISTED_CAPTURES = 2_000
+# State is sorted by those of these columns that it has, so that Parquet's statistics can rule out most of it.
+STATE_ORDER = ("capture_id", "start_tsc", "window_tsc", "tsc")
 
-# Every batch adds a folder to each table. Rewriting them this often bounds what a batch has to open.
-BATCHES_PER_COMPACTION = 200
+# The state of this many captures of a batch, those with most rows, is narrowed down by time as well.
+MOST_TIMED_CAPTURES = 32
 
 
 @dataclass(frozen=True)
@@ -33,33 +33,35 @@ class Batch:
     rows: DataFrame
     store: Store
 
-    def touched(self, table: DataFrame) -> DataFrame:
-        """The rows of a table that belong to the captures in this batch."""
-        if len(self._captures) > MOST_LISTED_CAPTURES:
-            return lookup(table, self.rows.select(*CAPTURE).distinct(), CAPTURE, "left_semi")
-        return table.where(f"capture_id IN ({', '.join(f'{capture}L' for capture in self._captures) or 'NULL'})")
+    @cached_property
+    def touched(self) -> CaptureFilter:
+        """Narrows a table down to the captures in this batch."""
+        return CaptureFilter.of(self.rows)
+
+    def stored(self, table: str, like: DataFrame, times: Sequence[str] = (), margin: int = 0) -> DataFrame:
+        """The stored rows of the captures in this batch; none, with the columns of ``like``, in the first batch.
 
-    def stored(self, table: str, like: DataFrame) -> DataFrame:
-        """The stored rows of the captures in this batch; none, with the columns of ``like``, in the first batch."""
-        return self.touched(self.store.read(table)) if table in self.store else like.limit(0)
+        ``times`` can name the columns that span a row's stretch of time. A row may then be left out if it stays more
+        than ``margin`` away from the stretch that its capture has in ``like``.
+        """
+        if table not in self.store:
+            return like.limit(0)
+        rows = self.store.read(table, narrow=self.touched)
+        return rows.where(_is_near(like, times, margin)) if times else rows
 
     def accumulate(self, table: str, changes: DataFrame, keys: Sequence[str], **folds: str) -> Upsert:
         """Fold ``changes`` into the stored rows with the same ``keys``; ``folds`` names each measure's aggregate."""
+        stored = self.stored(table, changes, times=[key for key in keys if key in STATE_ORDER[1:]])
         merged = (
             changes.selectExpr("*", "true AS _changed")
-            .unionByName(self.stored(table, changes), allowMissingColumns=True)
+            .unionByName(stored, allowMissingColumns=True)
             .groupBy(*keys)
             .agg(*columns(**{name: f"{fold}({name})" for name, fold in folds.items()}, _changed="max(_changed)"))
         )
-        return Upsert(merged.where("_changed").drop("_changed").sortWithinPartitions(*CAPTURE), keys)
-
-    @cached_property
-    def _captures(self) -> list[int]:
-        listed = self.rows.select(*CAPTURE).distinct().limit(MOST_LISTED_CAPTURES + 1)
-        return [capture for (capture,) in listed.collect()]
+        return Upsert(merged.where("_changed").drop("_changed"), keys)
 
 
-Step = Callable[[Batch], Mapping[str, Change]]
+Step = Callable[[Batch], Mapping[str, Append | Upsert]]
 
 
 def start(stream: DataFrame, output: str, step: Step, every: str | None = None) -> StreamingQuery:
@@ -68,16 +70,36 @@ def start(stream: DataFrame, output: str, step: Step, every: str | None = None)
     The query stops once it has caught up, unless ``every`` names an interval such as "1 minute" at which to go on.
     Its offsets are kept in ``output`` too, so starting it again resumes it.
     """
+    store = Store(stream.sparkSession, output)
 
-    @temporary_stages()
     def apply(rows: DataFrame, batch_id: int) -> None:
-        store = Store(rows.sparkSession, output)
         if store.batch_id is not None and batch_id < store.batch_id:
             raise RuntimeError(f"the stream is at batch {batch_id} but {output} already holds batch {store.batch_id}")
         if batch_id != store.batch_id:
-            store.commit(step(Batch(rows, store)), batch_id)
-        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-            store.compact()
+            advance(Batch(rows, store), step, batch_id)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{str(output).rstrip('/')}/_stream")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
+@temporary_stages()
+def advance(batch: Batch, step: Step, batch_id: int | None = None) -> None:
+    """Commit the changes that ``step`` makes of one batch, and tidy up the store if that is due."""
+    changes = {}
+    for table, change in step(batch).items():
+        order = [column for column in STATE_ORDER if column in change.rows.columns]
+        changes[table] = replace(change, rows=change.rows.sortWithinPartitions(*order))
+    batch.store.commit(changes, batch_id)
+    batch.store.merge_recent(STATE_ORDER)
+
+
+def _is_near(arrived: DataFrame, times: Sequence[str], margin: int) -> str:
+    """A condition of plain comparisons, which is what a Parquet scan can make use of."""
+    moments = arrived.select("capture_id", F.explode(F.array(*times)).alias("time")).dropna()
+    stretches = moments.groupBy("capture_id").agg(*columns(n="count(*)", first="min(time)", last="max(time)"))
+    conditions = ["true"]
+    for capture, _, first, last in stretches.orderBy(F.desc("n")).take(MOST_TIMED_CAPTURES):
+        not_before = " OR ".join(f"{time} >= {max(first - margin, -(2**63))}L" for time in times)
+        not_after = " OR ".join(f"{time} <= {min(last + margin, 2**63 - 1)}L" for time in times)
+        conditions.append(f"(capture_id != {capture}L OR {times[0]} IS NULL OR ({not_before}) AND ({not_after}))")
+    return " AND ".join(conditions)

@@ -1,14 +1,12 @@
-"""Streams of Parquet files and of raw capture files."""
+"""Streams of Parquet files."""
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from spanlens import schemas
 from spanlens.cluster import shuffle_width
-from spanlens.sources.capture_files import identify
-from spanlens.sources.folders import describe_files, file_facts
+from spanlens.filesystem import count_input_files
 from spanlens.workspace import new_folder
 
 FEWEST_ROWS_TO_SHARE_OUT = 50_000
@@ -16,8 +14,6 @@ FEWEST_ROWS_TO_SHARE_OUT = 50_000
 # By default Spark's file source ignores a file that is over a week older than the newest one that it has seen.
 ANY_AGE = "36500d"
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def arriving_files(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1_000) -> DataFrame:
     """The rows of the Parquet files that are, or will be, put into a folder."""
@@ -25,28 +21,17 @@ def arriving_files(spark: SparkSession, folder: str, schema: StructType, files_p
     return reader.parquet(str(folder))
 
 
-def arriving_captures(spark: SparkSession, folder: str, files_per_batch: int = 1_000) -> DataFrame:
-    """The capture files that are, or will be, put beneath a folder, under the ids that batch ingestion gives them.
-
-    Each path is read once, so move a file in only when it is complete. It may not exceed 2 GB.
-    """
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": ANY_AGE}
-    listed = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).options(**options).load(str(folder))
-    files = identify(describe_files(listed.select(*file_facts(), "content"), folder))
-    return files.select(*schemas.CAPTURE_FILES.names)
-
-
 def replay(table: DataFrame, folder: str | None = None, batches: int = 3) -> DataFrame:
     """A stored table as a stream of about ``batches`` micro-batches, to catch a job up on past data.
 
     A batch consists of whole files. Unless the table has enough in its Parquet ``folder``, it is first cut into more,
     in the shared folder. Such a copy is new each time: to be able to resume, stream a folder with ``arriving_files``.
     """
-    spark, n_files = table.sparkSession, len(table.inputFiles())
+    spark, n_files = table.sparkSession, count_input_files(table)
     if folder is None or n_files < max(batches, 2):
         rows_per_batch = math.ceil(table.count() / batches)
         files_per_batch = min(1 + rows_per_batch // FEWEST_ROWS_TO_SHARE_OUT, shuffle_width(spark))
         folder = new_folder(spark, "replay")
         table.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / files_per_batch)).parquet(folder)
-        n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+        n_files = count_input_files(spark.read.schema(table.schema).parquet(folder))
     return arriving_files(spark, folder, table.schema, math.ceil(n_files / batches))

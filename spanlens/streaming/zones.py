@@ -42,7 +42,7 @@ def keep_profile(zones: DataFrame, texts: DataFrame, output: str, every: str | N
     def step(batch: Batch) -> dict[str, Change]:
         rows = batch.rows.select(*SPAN, "fullname_id")
         arrived = rows.where(IS_COMPLETE)
-        earlier = _near(batch.stored("spans", arrived), arrived, margin=0)
+        earlier = _near(batch, "spans", arrived, margin=0)
         spans = union_all(rows.withColumn("is_new", F.lit(True)), earlier.withColumn("is_new", F.lit(False)))
         own = f"if(is_new, {DURATION} * n_zones, NULL)"
         delegated = "if(is_new OR child_is_new, (child_start_tsc - child_end_tsc) * n_calls, NULL)"
@@ -59,8 +59,8 @@ def keep_distinct(zones: DataFrame, output: str, every: str | None = None) -> St
     """Keep ``zones``: each distinct row once, appended when it is first seen, however far apart its copies arrive."""
 
     def step(batch: Batch) -> dict[str, Change]:
-        first_seen = lookup(batch.rows.distinct(), batch.stored("zones", batch.rows), zones.columns, "left_anti")
-        return {"zones": Append(first_seen.sortWithinPartitions(*CAPTURE))}
+        seen = batch.stored("zones", batch.rows, times=["start_tsc"])
+        return {"zones": Append(lookup(batch.rows.distinct(), seen, zones.columns, "left_anti"))}
 
     return start(zones, output, step, every)
 
@@ -93,16 +93,16 @@ def keep_bursts(
 
     def step(batch: Batch) -> dict[str, Change]:
         arrived = batch.rows.where(f"{RUNS_FORWARD} AND {HAS_THREAD}").select(*THREAD, *BOUNDS, *columns(n_zones="1L"))
-        reopened = _near(batch.stored("bursts", arrived), arrived, max_gap_tsc)
+        reopened = _near(batch, "bursts", arrived, max_gap_tsc)
         bursts = merge_nearby(union_all(arrived, reopened), THREAD, max_gap_tsc, "n_zones")
         return {"bursts": Upsert(bursts, [*THREAD, "start_tsc"], retired=reopened)}
 
     return start(zones, output, step, every)
 
 
-def _near(stored: DataFrame, arrived: DataFrame, margin: int) -> DataFrame:
+def _near(batch: Batch, table: str, arrived: DataFrame, margin: int) -> DataFrame:
     """The stored intervals that come within ``margin`` cycles of the stretch in which their thread has new ones."""
     reach = "greatest(start_tsc, end_tsc)"
     stretches = arrived.groupBy(*THREAD).agg(*columns(_from="min(start_tsc)", _to=f"max({reach})"))
     is_near = f"start_tsc - _to <= {margin:d} AND _from - {reach} <= {margin:d}"
-    return lookup(stored, stretches, THREAD).where(is_near).drop("_from", "_to")
+    return lookup(batch.stored(table, arrived, BOUNDS, margin), stretches, THREAD).where(is_near).drop("_from", "_to")

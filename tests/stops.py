@@ -18,7 +18,7 @@ def stop_before_commit(number: int = 1) -> Iterator[None]:
     publish, commits = Folder.publish, count(1)
 
     def publish_or_stop(folder: Folder, name: str, content: bytes) -> None:
-        if next(commits) == number:
+        if name.endswith(".json") and next(commits) == number:
             raise Stopped
         publish(folder, name, content)
 

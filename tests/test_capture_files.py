@@ -7,7 +7,8 @@ from random import Random
 import pytest
 
 from spanlens import schemas
-from spanlens.sources import capture_files
+from spanlens.filesystem import Folder
+from spanlens.sources import capture_files, folders
 from tests.builders import altered, capture_bytes, database, frame, upload, with_last_page_damaged, zone
 from tests.compare import assert_same_rows, rows_of
 
@@ -35,6 +36,25 @@ def test_a_folder_is_validated_without_being_changed(spark, inbox):
     assert {path: path.read_bytes() for path in inbox.rglob("*.*")} == before
 
 
+def test_hidden_files_and_broken_links_are_accounted_for(spark, tmp_path):
+    (tmp_path / "_old").mkdir()
+    for name in ("_b.db", "_old/c.db", ".d.db", ".d.db.crc"):
+        (tmp_path / name).write_bytes(capture_bytes())
+    (tmp_path / "gone.db").symlink_to(tmp_path / "nowhere")
+    (tmp_path / "loop").symlink_to(tmp_path)
+    found = capture_files.validate(capture_files.from_folder(spark, tmp_path)).select("file_path", "status")
+    assert_same_rows(found, [("_b.db", "ok"), ("_old/c.db", "ok"), (".d.db", "ok"), ("gone.db", "missing")])
+
+
+def test_a_file_too_large_to_fetch_from_a_remote_folder_is_rejected_alone(spark, inbox, monkeypatch):
+    monkeypatch.setattr(Folder, "is_mounted", lambda folder: False)
+    monkeypatch.setattr(folders, "MOST_VALUE_BYTES", 100_000)
+    (inbox / "long.db").write_bytes(LONG_CAPTURE)
+    found = {row.file_path: row for row in capture_files.validate(capture_files.from_folder(spark, inbox)).collect()}
+    assert [row.status for _, row in sorted(found.items())] == ["ok", "ok", "unreadable", "unreadable"]
+    assert "too many to fetch" in found["long.db"].error
+
+
 def test_a_list_of_paths_may_name_missing_files(spark, inbox):
     statuses = {"day 1/run #1 + 100%.db": "ok", "empty.db": "ok", "notes.txt": "unreadable", "gone.db": "missing"}
     files = capture_files.from_paths(spark, [inbox / name for name in statuses])

@@ -30,6 +30,31 @@ def test_upserts_replace_rows_by_key_and_survive_compaction(spark, tmp_path, row
     assert reopened.batch_id == 4
 
 
+def test_merging_spares_old_parts_and_removes_only_what_the_same_writer_wrote(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr("spanlens.sinks.store.PARTS_PER_MERGE", 2)
+    Store(spark, tmp_path).commit({"t": Append(rows(("a", 0), ("b", 0), ("c", 0), (None, 0)))})
+    Store(spark, tmp_path).commit({"t": Upsert(rows(("a", 1)), ["k"])})
+    base, foreign = sorted((tmp_path / "t").iterdir())
+
+    store = Store(spark, tmp_path)
+    changes = [
+        Upsert(rows(), ["k"], retired=rows(("b", 0))),
+        Append(rows(("b", 3), ("a", 3))),
+        Upsert(rows(("a", 4), (None, 4)), ["k"]),
+        Upsert(rows(("d", 5)), ["k"]),
+        Upsert(rows(("d", 6)), ["k"]),
+    ]
+    for change in changes:
+        store.commit({"t": change})
+        store.merge_recent(["k"])
+
+    table = Store(spark, tmp_path).read("t")
+    assert_same_rows(table, [("a", 4), ("b", 3), ("c", 0), ("d", 6), (None, 4)])
+    in_force, superseded = {Path(file).parent.name for file in table.inputFiles()}, store.superseded()
+    assert base.name in in_force and len(in_force) == 5
+    assert str(foreign) in superseded and len(superseded) == 3
+
+
 def test_a_failed_commit_changes_no_table(spark, tmp_path, rows):
     def fail(path: str) -> None:
         raise OSError("disk full")

@@ -1,5 +1,6 @@
 """Streams that are fed a batch at a time, with late rows, stops and restarts."""
 
+import re
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -7,7 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from spanlens import schemas
-from spanlens.sinks.store import Store
+from spanlens.operators import pruning
+from spanlens.sinks import store
+from spanlens.sinks.store import Store, Upsert
 from spanlens.streaming import files, frames, runner, zones
 from spanlens.streaming.sources import arriving_files
 from tests.builders import arrow_table, capture_bytes, dictionary, frame, upload, zone
@@ -17,16 +20,26 @@ from tests.stops import Stopped, stop_before_commit
 
 @pytest.fixture
 def feeder(spark, tmp_path):
-    """Make a function that delivers some rows, restarts the job until it has caught up and returns its table."""
+    """Make a function that delivers some rows, restarts the job until it has caught up and returns its table.
+
+    The second delivery is first stopped just before its commit, which must leave the store as it was.
+    """
 
     def make(schema, job, table):
         inbox, output, numbers = tmp_path / "inbox", tmp_path / "output", count()
         inbox.mkdir()
 
+        def catch_up() -> None:
+            job(arriving_files(spark, inbox, schema, files_per_batch=1), output).awaitTermination()
+
         def deliver(*rows):
             if rows:
-                pq.write_table(arrow_table(schema, rows), inbox / f"{next(numbers)}.parquet")
-            job(arriving_files(spark, inbox, schema, files_per_batch=1), output).awaitTermination()
+                pq.write_table(arrow_table(schema, rows), inbox / f"{(number := next(numbers))}.parquet")
+                if number == 1:
+                    with pytest.raises(StreamingQueryException, match="Stopped"), stop_before_commit():
+                        catch_up()
+                    assert Store(spark, output).version == 1
+            catch_up()
             return Store(spark, output).read(table).drop("capture_id")
 
         return deliver
@@ -35,25 +48,22 @@ def feeder(spark, tmp_path):
 
 
 def test_totals_count_each_batch_once_whether_a_stop_precedes_or_follows_its_commit(spark, feeder, monkeypatch):
-    def stop(store: Store) -> None:
+    def stop(*arguments: object) -> None:
         raise Stopped
 
     texts = dictionary(spark, ["A", None])
     deliver = feeder(schemas.ZONES, lambda stream, output: zones.keep_totals(stream, texts, output), "totals")
     deliver(zone(1, 0, 0, 10), zone(2, 0, 0, None))
-    with pytest.raises(StreamingQueryException), stop_before_commit():
-        deliver(zone(1, 0, 0, 30))
-    assert_same_rows(deliver(), [("A", 2, 40, 30), (None, 1, None, None)])
+    assert_same_rows(deliver(zone(1, 0, 0, 30)), [("A", 2, 40, 30), (None, 1, None, None)])
 
-    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 1)
     with pytest.raises(StreamingQueryException), monkeypatch.context() as after_commit:
-        after_commit.setattr(Store, "compact", stop)
+        after_commit.setattr(Store, "merge_recent", stop)
         deliver(zone(2, 0, 5, 1))
     assert_same_rows(deliver(), [("A", 2, 40, 30), (None, 2, -4, -4)])
 
 
 def test_profile_is_corrected_for_late_parents_and_late_children(spark, feeder, monkeypatch):
-    monkeypatch.setattr(runner, "MOST_LISTED_CAPTURES", 0)
+    monkeypatch.setattr(pruning, "MOST_LISTED_CAPTURES", 0)
     texts = dictionary(spark, ["Parent", "Child"])
     deliver = feeder(schemas.ZONES, lambda stream, output: zones.keep_profile(stream, texts, output), "profile")
     assert_same_rows(deliver(zone(2, 1, 10, 20)), [("Child", 10, 10)])
@@ -61,6 +71,30 @@ def test_profile_is_corrected_for_late_parents_and_late_children(spark, feeder,
     assert_same_rows(deliver(zone(2, 1, 10, 20), zone(9, 1, 50, 55)), [("Child", 20, 20), ("Parent", 100, 75)])
 
 
+def test_windows_take_late_zones_while_their_parts_are_merged(feeder, monkeypatch):
+    monkeypatch.setattr(store, "PARTS_PER_MERGE", 2)
+    deliver = feeder(schemas.ZONES, lambda stream, output: zones.keep_window_load(stream, output, 10), "windows")
+    deliver(zone(1, 0, 0, 5), zone(1, 0, 20, 21))
+    deliver(zone(1, 1, 20, 29))
+    assert_same_rows(deliver(zone(1, 0, 7, 9)), [(1, 0, 2, 7, 5, 0), (1, 20, 2, 1, 9, 1)])
+
+
+@pytest.mark.parametrize("most_listed, pushed", [(10, "EqualTo(capture_id,7)"), (0, "LessThanOrEqual(capture_id,7)")])
+def test_every_scan_of_state_is_narrowed_to_the_batch(spark, tmp_path, capsys, configure, monkeypatch, most_listed, pushed):
+    monkeypatch.setattr(pruning, "MOST_LISTED_CAPTURES", most_listed)
+    configure({"spark.sql.maxMetadataStringLength": 2000})
+    schema, state = "capture_id bigint, start_tsc bigint, end_tsc bigint", Store(spark, tmp_path)
+    for rows in ([(7, 0, 5), (7, 90, 99), (8, 100, 101)], [(7, 90, 100), (7, 111, 120)]):
+        state.commit({"t": Upsert(frame(spark, schema, rows), ["capture_id", "start_tsc"])})
+    arrived = frame(spark, schema, [(7, 103, 107)])
+
+    near = runner.Batch(arrived, state).stored("t", arrived, schemas.BOUNDS, margin=3)
+    near.explain()
+    scans = re.findall(r"PushedFilters: .*", capsys.readouterr().out)
+    assert len(scans) == 2 and all(pushed in scan for scan in scans) and "GreaterThanOrEqual(end_tsc,100)" in scans[0]
+    assert_same_rows(near, [(7, 90, 100)])
+
+
 def test_a_copy_is_dropped_however_late_it_comes(feeder):
     deliver = feeder(schemas.ZONES, zones.keep_distinct, "zones")
     blank = zone(None, None, None, None)
