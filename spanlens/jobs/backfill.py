@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from spanlens.analysis.profile import time_shares
 from spanlens.functions.sql import columns
 from spanlens.operators.joins import lookup
+from spanlens.operators.pruning import CaptureFilter
 from spanlens.schemas import CAPTURE, SPAN
 from spanlens.sinks.store import Store, Upsert
 from spanlens.workspace import materialise, temporary_stages
@@ -25,7 +26,7 @@ def backfill_profiles(
     output: str,
     first_day: date = date.min,
     last_day: date = date.max,
-    include_unlisted: bool = True,
+    include_unlisted: bool | None = None,
     recompute: bool = False,
     days_per_commit: int = 31,
 ) -> Store:
@@ -33,11 +34,13 @@ def backfill_profiles(
 
     Days are committed in groups, each together with its entries in ``finished_days``. A restart does only the days
     that are not listed there. With ``recompute``, finished days in the range are done again and their rows replaced.
+    Captures that the register does not list have the day null. Unless ``include_unlisted`` decides, that day is in the
+    range only if no range is given.
     """
     store = Store(zones.sparkSession, output)
     uploads = captures.select("capture_id", *columns(upload_day="to_date(uploaded_at)"))
     days: list[Day] = sorted(day for day in _days(uploads) - {None} if first_day <= day <= last_day)
-    if include_unlisted:
+    if include_unlisted or (include_unlisted is None and (first_day, last_day) == (date.min, date.max)):
         days.append(None)
     finished = _days(store.read("finished_days")) if "finished_days" in store else set()
     if recompute:
@@ -48,9 +51,10 @@ def backfill_profiles(
     for start in range(0, len(days), days_per_commit):
         group = days[start : start + days_per_commit]
         chosen = _captures_of(group, zones, uploads)
-        # A profile reads its zones more than once, and the join may take a shuffle.
-        uploaded = materialise(lookup(zones.select(*SPAN, "fullname_id"), chosen, CAPTURE, "left_semi"))
-        shares = time_shares(uploaded, lookup(texts, chosen, CAPTURE, "left_semi"))
+        narrow = CaptureFilter.of(chosen)
+        uploaded = narrow(zones.select(*SPAN, "fullname_id"))
+        # A profile reads its zones twice, which is cheap for a pruned scan but not for a join.
+        shares = time_shares(uploaded if narrow.chosen is None else materialise(uploaded), narrow(texts))
         profiles = lookup(shares, chosen, CAPTURE).select("upload_day", *shares.columns)
         done = store.spark.range(1, numPartitions=1).select(F.explode(_as_array(group)).alias("upload_day"))
         store.commit({"profiles": Upsert(profiles, done.columns, done), "finished_days": Upsert(done, done.columns)})
