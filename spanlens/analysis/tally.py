@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spanlens.functions.cycles import DURATION, IS_COMPLETE, RUNS_FORWARD
 from spanlens.functions.sql import columns, sums

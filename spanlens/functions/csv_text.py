@@ -39,7 +39,7 @@ def split_cells(record: Column) -> Column:
 def join_cells(cells: Column) -> Column:
     """One CSV record from an array of text cells.
 
-    A lone empty cell is quoted, so that it is no empty line, and so is one that readers would take for a byte order mark.
+    A lone empty cell is quoted, so that it is no empty line, and so is one that starts with a byte order mark.
     """
 
     def quote(cell: Column) -> Column:

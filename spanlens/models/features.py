@@ -60,8 +60,8 @@ class Axes:
 
         Spark has no expression that makes a sparse vector, but it reads one from a record of the right form.
         """
-        record = f"""named_struct(
-            'type', 0Y, 'size', {self.size}, 'indices', coalesce(axes, array()), 'values', coalesce(weights, array()))"""
+        entries = "coalesce(axes, array()) AS indices, coalesce(weights, array()) AS values"
+        record = f"struct(0Y AS type, {self.size} AS size, {entries})"
         folder = stage(rows.withColumn("features", F.expr(record)).drop("axes", "weights"))
         schema = StructType([*rows.drop("axes", "weights").schema, StructField("features", VectorUDT())])
         return rows.sparkSession.read.schema(schema).parquet(folder)

@@ -31,7 +31,8 @@ class CaptureFilter:
         extent = columns(first="min(capture_id)", last="max(capture_id)")
         first, last = chosen.agg(*extent).first()
         cells = chosen.groupBy(*columns(cell=f"capture_id div {(last - first) // ID_RANGES + 1}L")).agg(*extent)
-        return cls(" OR ".join(f"capture_id BETWEEN {cell.first}L AND {cell.last}L" for cell in cells.collect()), chosen)
+        ranges = [f"capture_id BETWEEN {cell.first}L AND {cell.last}L" for cell in cells.collect()]
+        return cls(" OR ".join(ranges), chosen)
 
     def __call__(self, table: DataFrame) -> DataFrame:
         narrowed = table.where(self.condition)

@@ -1,6 +1,7 @@
 """Making the library importable by Python workers on executors where it is not installed."""
 
 import io
+import uuid
 import zipfile
 from pathlib import Path
 
@@ -10,7 +11,6 @@ from spanlens.filesystem import Folder
 from spanlens.workspace import new_folder
 
 _PACKAGE = Path(__file__).parent
-_ARCHIVE = f"{_PACKAGE.name}-modules.zip"
 
 _served_applications: set[str] = set()
 
@@ -27,7 +27,8 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    folder = new_folder(spark, "library")
-    Folder(spark, folder).publish(_ARCHIVE, content.getvalue())
-    context.addPyFile(f"{folder}/{_ARCHIVE}")
+    # Spark refuses two files of one name, which two threads arriving here together would otherwise add.
+    folder, name = new_folder(spark, "library"), f"{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
+    Folder(spark, folder).publish(name, content.getvalue())
+    context.addPyFile(f"{folder}/{name}")
     _served_applications.add(context.applicationId)

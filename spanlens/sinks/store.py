@@ -125,7 +125,7 @@ class Store:
         self._publish(dict(zip(changes, entries)), batch_id)
 
     def merge_recent(self, order: Sequence[str]) -> None:
-        """Keep the parts few by merging the newest ones where that is due, sorted by the columns of ``order`` they have.
+        """Merge the newest parts of each table if that is due, sorted by those columns of ``order`` that it has.
 
         Older and larger parts are left alone, so a row is rewritten at most ``MOST_MERGES`` times. Merged parts stay
         for readers until the next merge, which removes those that this object wrote.
@@ -144,7 +144,7 @@ class Store:
             self._own_parts -= redundant
 
     def superseded(self) -> list[str]:
-        """The folders of Parquet tables that are no longer in force. They can go once no reader or writer is at work."""
+        """The folders of Parquet tables that are no longer in force. They can go once nobody reads or writes."""
         return [
             f"{self.folder}/{table}/{name}"
             for table, entry in self._manifest["tables"].items()

@@ -81,7 +81,7 @@ def _read_file(file: dict, layouts: Mapping[str, pa.Schema]) -> Iterator[Chunk]:
             yield _one_row("reads", purpose="open", table_name=None, n_rows=0, fault=f"{status}: {fault}")
 
     if file["content"] is None and file["location"] is None and file.get("size"):
-        yield from verdict("unreadable", f"{file['size']} bytes are too many to fetch; mount the folder to read the file")
+        yield from verdict("unreadable", f"{file['size']} bytes are too many to fetch; mount the folder instead")
         return
     if file["content"] is None and not os.path.isfile(file["location"] or ""):
         yield from verdict("missing", "the file does not exist")

@@ -64,10 +64,11 @@ def test_each_report_is_one_ordered_file_with_a_header_even_if_empty(spark, tmp_
 def test_a_report_sorted_by_many_tasks_is_the_same_single_file(spark, tmp_path, monkeypatch):
     lines = [(min(n, 3), n * 7 % 1000, text, [text, str(n)]) for n, text in enumerate([*noise(999, 5), None])]
     rows, written = frame(spark, "k bigint, n int, v string, cells array<string>", lines), []
+    reports = rows.select("k").distinct()
     for folder, large in ((tmp_path / "ordinary", 10**6), (tmp_path / "large", 100)):
         monkeypatch.setattr(csv_files, "LARGE_REPORT_LINES", large)
         with patch.object(csv_files, "sort_into_one_partition", wraps=csv_files.sort_into_one_partition) as sort:
-            csv_files.write_reports(rows, folder / "fixed", rows.select("k").distinct(), "k", {"n": "n", "v": "v"}, ["n"])
+            csv_files.write_reports(rows, folder / "fixed", reports, "k", {"n": "n", "v": "v"}, ["n"])
             csv_files.write_ragged_reports(rows, folder / "ragged", "k", ["n"])
         assert sort.call_count == (2 if large == 100 else 0)
         written.append([(file.parent.name, file.suffix, file.read_bytes()) for file in sorted(folder.rglob("part-*"))])

@@ -53,7 +53,7 @@ def test_neighbours_are_found_where_rare_templates_among_thousands_decide(spark,
     cycles[:, :500] = random.integers(1, 10, (200, 500))
     for own in cycles:
         own[random.choice(np.arange(500, 2000), 30, replace=False)] = random.integers(500, 1000, 30)
-    entries = [(capture, template, int(cycles[capture, template])) for capture, template in np.argwhere(cycles).tolist()]
+    entries = np.column_stack([np.argwhere(cycles), cycles[cycles > 0]]).tolist()
     found = rows_of(similarity.similar_captures(*fleet_of(spark, entries), cell_size=cell_size))
 
     units = cycles / np.linalg.norm(cycles, axis=1, keepdims=True)
@@ -65,7 +65,8 @@ def test_workloads_that_differ_only_in_rare_templates_fill_five_clusters(spark):
     common = [(capture, template, 1) for capture in range(30) for template in range(500)]
     rare = [(capture, 500 + 300 * (capture % 5) + own, 1) for capture in range(30) for own in range(capture // 5, 300)]
     found = rows_of(similarity.capture_clusters(*fleet_of(spark, common + rare)))
-    assert len({cluster for _, cluster, _ in found}) == len({(capture % 5, cluster) for capture, cluster, _ in found}) == 5
+    assert {cluster for _, cluster, _ in found} == set(range(5))
+    assert len({(capture % 5, cluster) for capture, cluster, _ in found}) == 5
 
 
 def test_every_capture_is_in_the_cluster_with_the_nearest_centre(spark, fleet_dir, named_zones):

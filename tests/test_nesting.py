@@ -105,9 +105,9 @@ def test_depth_corrections(zones, rows, configure):
     assert_same_rows(integrity.depth_corrections(zones), [row for row in counted if row[-1] != row[-2]])
 
 
-@pytest.mark.parametrize("end, deepest", [("1000000 - id", 127_999), ("1000000 + id", 0)], ids=["nested", "overlapping"])
+@pytest.mark.parametrize("end, deepest", [("1000000 - id", 127_999), ("1000000 + id", 0)], ids=["nested", "shifted"])
 def test_depths_are_counted_without_the_billions_of_pairs_of_one_thread(spark, end, deepest):
-    spans = spark.range(128_000).selectExpr("1L capture_id", "1L thread_id", "-1 depth", "id start_tsc", f"{end} end_tsc")
+    spans = spark.range(128_000).selectExpr("1L", "1L", "-1", "id", end).toDF(*schemas.SPAN)
     found = integrity.depth_corrections(spans).selectExpr("count(*)", "max(repaired_depth)", "avg(repaired_depth)")
     assert_same_rows(found, [(128_000, deepest, deepest / 2)])
 

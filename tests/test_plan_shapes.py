@@ -45,9 +45,13 @@ def test_top_lists_are_cut_before_the_shuffle(spark, awkward_dir, capsys):
 @pytest.mark.parametrize("name", ["zone_profile", "zone_children"])
 def test_nesting_takes_one_shuffle_of_the_zones_and_one_join(spark, awkward_dir, capsys, configure, monkeypatch, name):
     configure({"spark.sql.maxMetadataStringLength": 1000})
-    plans = []
-    stage = workspace.stage
-    monkeypatch.setattr(workspace, "stage", lambda rows, **how: plans.append(plan_of(rows, capsys)) or stage(rows, **how))
+    plans, stage = [], workspace.stage
+
+    def note_and_stage(rows: DataFrame, **options: str) -> str:
+        plans.append(plan_of(rows, capsys))
+        return stage(rows, **options)
+
+    monkeypatch.setattr(workspace, "stage", note_and_stage)
     final = plan_of(all_queries()[name](spark, awkward_dir), capsys)
     assert "zones.parquet" not in final and len(re.findall(r"Join \[_cell", final)) == 1
     assert [(plan.count("Exchange"), plan.count("FileScan")) for plan in plans] == [(1, 1)]

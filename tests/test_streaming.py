@@ -80,7 +80,7 @@ def test_windows_take_late_zones_while_their_parts_are_merged(feeder, monkeypatc
 
 
 @pytest.mark.parametrize("most_listed, pushed", [(10, "EqualTo(capture_id,7)"), (0, "LessThanOrEqual(capture_id,7)")])
-def test_every_scan_of_state_is_narrowed_to_the_batch(spark, tmp_path, capsys, configure, monkeypatch, most_listed, pushed):
+def test_every_scan_of_state_is_narrowed(spark, tmp_path, capsys, configure, monkeypatch, most_listed, pushed):
     monkeypatch.setattr(pruning, "MOST_LISTED_CAPTURES", most_listed)
     configure({"spark.sql.maxMetadataStringLength": 2000})
     schema, state = "capture_id bigint, start_tsc bigint, end_tsc bigint", Store(spark, tmp_path)

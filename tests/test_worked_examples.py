@@ -17,7 +17,7 @@ A, B, C, UNKNOWN = 1, 2, 3, 9
 
 @pytest.fixture
 def run(spark, tmp_path):
-    """Make a function that runs a query on the given rows. Captures 1 to 6 have the ``names``, and tick 1,000 a second."""
+    """Make a function that runs a query on the given rows. Captures 1 to 6 get the ``names`` and a tick rate."""
 
     def run_query(query, zones=(), names=("A", "B", "C"), **tables):
         texts = [(capture, *entry) for capture in range(1, 7) for entry in enumerate(names, start=1)]
@@ -119,7 +119,8 @@ def test_fleet_profile(run):
 
 def test_percentiles_are_not_interpolated(run):
     zones = [zone(A, 0, 0, end) for end in [None, -1, *range(1, 21)]]
-    assert_same_rows(run("duration_percentiles", zones, clock_ticks=ticks(0, 1, 2)), [("A", 20, 10.0, 19.0, 20.0, 20.0)])
+    found = run("duration_percentiles", zones, clock_ticks=ticks(0, 1, 2))
+    assert_same_rows(found, [("A", 20, 10.0, 19.0, 20.0, 20.0)])
 
 
 def test_histogram_buckets_are_exact_powers_of_two(run):
@@ -213,7 +214,8 @@ def test_a_clock_fit_loses_no_digits_of_large_counters(run):
 
 def test_wall_times_follow_the_nearest_samples(run):
     zones = [zone(A, 0, 50, 150), zone(A, 0, 250, None), zone(A, 0, 300, 400), zone(A, 0, 1, 2, capture_id=2)]
-    found = run("interpolated_timeline", zones, clock_ticks=[(1, 1000, 100), (1, 2500, 200), (1, 2000, 200), (1, 5000, 300)])
+    samples = [(1, 1000, 100), (1, 2500, 200), (1, 2000, 200), (1, 5000, 300)]
+    found = run("interpolated_timeline", zones, clock_ticks=samples)
     assert_same_rows(found.select("start_s", "end_s"), [(0.5, 1.5), (3.5, None), (5.0, 8.0), (None, None)])
 
 
