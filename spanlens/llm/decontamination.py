@@ -114,7 +114,8 @@ def _scan(batch: pa.RecordBatch, windows: Broadcast) -> Columns:
     bases = words.offsets + np.arange(len(words.offsets))
 
     earlier, offsets = unpack_lists(batch["spans"])
-    firsts, ends = ([numbers(earlier.field(name)) + bases[arrays.owners(offsets)]] for name in ("first_word", "end_word"))
+    shift = bases[arrays.owners(offsets)]
+    firsts, ends = [numbers(earlier.field("first_word")) + shift], [numbers(earlier.field("end_word")) + shift]
     item_ids = [found or [] for found in batch["item_ids"].to_pylist()]
     for text, end_words, found in windows.value.matches(words):
         ends.append(end_words + text)
@@ -123,9 +124,9 @@ def _scan(batch: pa.RecordBatch, windows: Broadcast) -> Columns:
 
     firsts, ends = arrays.merge_spans(np.concatenate(firsts), np.concatenate(ends))
     owners, offsets = arrays.owner_of(firsts, bases), np.searchsorted(firsts, bases)
-    lasts = ends - owners - 1
+    start_bytes, lasts = words.origins[firsts - owners], ends - owners - 1
     end_bytes = words.origins[lasts] + words.spaced.offsets[lasts + 1] - words.spaced.offsets[lasts] - 1
-    zero, start, end = texts.characters_before(np.stack([texts.offsets[owners], words.origins[firsts - owners], end_bytes]))
+    zero, start, end = texts.characters_before(np.stack([texts.offsets[owners], start_bytes, end_bytes]))
     spans = pack_lists(
         offsets, first_word=firsts - bases[owners], end_word=ends - bases[owners], start=start - zero, end=end - zero
     )

@@ -68,7 +68,7 @@ class Models:
 
 
 def count_ngrams(labelled: DataFrame, order: int) -> DataFrame:
-    """How often, ``n``, each ``ngram`` of ``order`` characters occurs in all the ``text`` of a ``lang`` and ``fold``."""
+    """How often, ``n``, each ``ngram`` of ``order`` characters occurs in the ``text`` of a ``lang`` and ``fold``."""
     schema = "lang string, fold int, ngram string, n long"
     counted = map_partitions(labelled.select("lang", "fold", "text"), partial(_count, order=order), schema)
     return counted.groupBy("lang", "fold", "ngram").agg(F.sum("n").alias("n"))
@@ -143,8 +143,8 @@ def _hash_tables(rows: pa.Table, discounts: list[float]) -> tuple[HashTable, Has
 def _count(batches: Batches, order: int) -> Iterator[Columns]:
     for batch in batches:
         for label in pa.table(batch).group_by(["lang", "fold"]).aggregate([]).to_pylist():
-            alike = batch.filter(pc.and_(pc.equal(batch["lang"], label["lang"]), pc.equal(batch["fold"], label["fold"])))
-            for part in small_batches([alike]):
+            has_label = pc.and_(*(pc.equal(batch[name], value) for name, value in label.items()))
+            for part in small_batches([batch.filter(has_label)]):
                 ngrams, uses, _ = _ngrams(part["text"], order)
                 yield {
                     **{name: pa.repeat(value, len(ngrams)) for name, value in label.items()},
@@ -190,4 +190,5 @@ def _hashes(rows: np.ndarray) -> np.ndarray:
 def _folding() -> np.ndarray:
     """For each code point, its lower case if it is a letter or a mark, and otherwise a space."""
     characters = map(chr, range(sys.maxunicode + 1))
-    return _code_points("".join(each.lower()[0] if unicodedata.category(each)[0] in "LM" else " " for each in characters))
+    folded = (ord(each.lower()[0]) if unicodedata.category(each)[0] in "LM" else _SPACE for each in characters)
+    return np.fromiter(folded, "<u4")

@@ -56,9 +56,9 @@ def pack(
     encoded = materialise(annotate(rows, tokenise, schema, rows.columns))
 
     sources, schedule = _plan_queues(encoded, shares or {})
-    queue = F.lit(sources.index(None) if None in sources else 0)
-    if named := [F.lit(each) for number, source in enumerate(sources) if source is not None for each in (source, number)]:
-        queue = F.coalesce(F.create_map(*named)[F.col("source")], queue)
+    named = [F.lit(each) for number, source in enumerate(sources) if source is not None for each in (source, number)]
+    own_queue = F.create_map(*named).cast("map<string, int>")[F.col("source")]
+    queue = F.coalesce(own_queue, F.lit(sources.index(None) if None in sources else None))
     placed = _place_in_queues(encoded.withColumn("queue", queue), seed)
     return map_batches(placed, partial(_cut, schedule=schedule, window=window), _PIECES, sized_by="ids")
 

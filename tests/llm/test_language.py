@@ -67,6 +67,6 @@ def test_unknown_languages_and_texts_without_letters_are_rejected(spark):
 
     rows = [(1, prose(-1, 400_000, NORTH)), *[(None, prose(-2, 99, SOUTH))] * 2, (3, prose(3, 30, STRANGE))]
     found = language.identify(documents(spark, [*rows, (4, None), (5, "12 \u0301 ?")]), identifier)
-    expected = [(1, "north", False), *[(None, "south", False)] * 2, (3, "und", True), (4, "und", True), (5, "und", True)]
+    expected = [(1, "north", False), *[(None, "south", False)] * 2, *[(doc_id, "und", True) for doc_id in (3, 4, 5)]]
     assert_same_rows(found.select("doc_id", "lang", "rejected"), expected)
     assert_same_rows(found.where("closest = 'und'").select("doc_id", "score", "bits"), [(4, 0.0, None), (5, 0.0, None)])

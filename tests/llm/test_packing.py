@@ -62,7 +62,8 @@ def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark, tokenizer,
 
     pieces.sort(key=lambda piece: (piece.sequence_id, piece.offset))
     places = accumulate((piece.length for piece in pieces), initial=0)
-    assert all(divmod(at, 64) == (p.sequence_id, p.offset) and p.offset + p.length <= 64 for p, at in zip(pieces, places))
+    assert all(divmod(place, 64) == (piece.sequence_id, piece.offset) for piece, place in zip(pieces, places))
+    assert all(0 < piece.length <= 64 - piece.offset for piece in pieces)
     encode = Tokenizer.from_file(tokenizer).encode
     ids = [[*encode(text or "", add_special_tokens=False).ids, 2] for _, text, _ in rows]
     expected = Counter((row[0], row[2], len(own), *token) for row, own in zip(rows, ids) for token in enumerate(own))

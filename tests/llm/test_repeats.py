@@ -67,9 +67,10 @@ def test_removal_matches_brute_force(spark, size, sharding):
     ]
     halves = [passage[-size : -size // 2], passage[-size // 2 :]]
     # Stutters that are just long enough, or a byte too short, for one window to recur in them.
+    units = {seed: f"{seed}-{seed**3}" for seed in range(100, 140)}
     stutters = [
-        f"{prose(seed, 30)}<{((unit := f'{seed}-{seed**3}') * size)[: size + len(unit) - seed % 2]}>{prose(2 * seed, 9)}"
-        for seed in range(100, 140)
+        f"{prose(seed, 30)}<{(unit * size)[: size + len(unit) - seed % 2]}>{prose(2 * seed, 9)}"
+        for seed, unit in units.items()
     ]
     rows = odd_rows(passage, *borrowers, *halves, *stutters, prose(50, 70) * 2, "c" * (size + 1), prose(51, 25_000))
     found = repeats.remove_repeats(documents(spark, rows), size, sharding)

@@ -59,7 +59,8 @@ def test_damage_is_noticed(place):
 
 
 def test_files_hold_all_ids_in_order_of_their_documents(spark, tmp_path, tiny_batches):
-    rows, path = odd_rows(*[prose(seed, 80) for seed in range(30)], prose(99, 150_000)), tokenizer_file(queries.BYTE_TOKENIZER)
+    rows = odd_rows(*[prose(seed, 80) for seed in range(30)], prose(99, 150_000))
+    path = tokenizer_file(queries.BYTE_TOKENIZER)
     token_files.write_token_files(documents(spark, rows[::-1]), str(tmp_path / "ids"), path, block_ids=200)
     restored = sorted(token_files.read_token_files(spark, str(tmp_path / "ids")).collect(), key=lambda row: row.start)
 

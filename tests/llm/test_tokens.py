@@ -9,11 +9,10 @@ from tokenizers import Tokenizer, models
 
 from spanlens.llm import queries, token_counts, tokens
 from spanlens.llm.texts import Texts
-from tests.builders import frame
 from tests.compare import assert_same_rows
 from tests.llm.samples import ODD_TEXTS, documents, odd_rows, prose
 
-PIECES = [" ", " ", "\n", "\n", "\t", "\u00a0", "\u2003", "'s", "'", "a", "The", "é", "\u0301", "Σ", "1", "!", "<|endoftext|>"]
+PIECES = [*"  \n\n\t\u00a0\u2003\u0301'aéΣ1!,.", "'s", "The", "<|endoftext|>"]
 
 
 def noise(seed: int, count: int) -> list[str]:
@@ -51,8 +50,8 @@ def test_counts_match_giving_out_tokens_one_by_one(spark, rule):
     random, path = Random(3), tokens.tokenizer_file(queries.BYTE_TOKENIZER)
     bounds = [None, -2, *range(0, 40), 10**6]
     rows = [
-        (*row, [(name, random.choice(bounds), random.choice(bounds)) for name in "abcde"[: random.randrange(6)]] or None)
-        for row in odd_rows(*[prose(seed, 12, ["the", "ing", "tion", "é"]) for seed in range(150)])
+        (*row, [(name, random.choice(bounds), random.choice(bounds)) for name in "abcde"[: number % 6]] or None)
+        for number, row in enumerate(odd_rows(*[prose(seed, 12, ["the", "ing", "tion", "é"]) for seed in range(150)]))
     ]
 
     expected, tokenizer = [], Tokenizer.from_file(path)
@@ -77,7 +76,7 @@ def test_counts_match_giving_out_tokens_one_by_one(spark, rule):
 
 
 def test_fields_are_counted_in_the_text_that_they_form(spark):
-    records = frame(spark, "doc_id long, title string, note string, text string", [(1, "Hel", None, "lo world" * 400_000)])
+    records = documents(spark, [(1, "lo world" * 400_000, "Hel", None)], "title string, note string")
     joined = token_counts.with_fields(records, ["title", "note", "text"], separator="")
     counts = token_counts.count_by_section(joined, tokens.tokenizer_file(queries.BYTE_TOKENIZER))
     assert_same_rows(counts, [(1, "title", 0, 3, 1, 1, 800_000), (1, "text", 3, 3_200_003, 799_999, 0, 800_000)])
