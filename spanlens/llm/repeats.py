@@ -95,7 +95,8 @@ def _spans(texts: DataFrame, least_bytes: int, anchor_bytes: int, sharding: Shar
     """``repeated_spans`` of rows with a ``KEY``, a ``text`` and the number of its ``copies``."""
     routes = _route(texts, least_bytes, anchor_bytes, sharding)
     routed = lookup(texts, routes.hint("shuffle_hash"), KEY)
-    pieces = settle(map_batches(routed, partial(_cut_pieces, least_bytes=least_bytes), _PIECES))
+    cut = partial(_cut_pieces, least_bytes=least_bytes, most_windows=sharding.home_bytes)
+    pieces = settle(map_batches(routed, cut, _PIECES))
 
     # Two copies of a piece say all that more would.
     spelled = pieces.where("copies > 0")
@@ -143,7 +144,7 @@ def _find_anchors(batch: pa.RecordBatch, least_bytes: int, anchor_bytes: int) ->
     # Windows that would run past the end of their text form runs of their own, which are left out.
     window_ends = np.maximum(texts.offsets[1:] - least_bytes + 1, texts.offsets[:-1])
     cuts = np.sort(np.concatenate([moves[arrays.run_heads(anchors)], texts.offsets, window_ends]))
-    # Periodic text keeps one anchor for ever. Cutting such runs keeps their pieces short, and equal.
+    # Periodic text keeps one anchor for ever. Cutting such runs lets their pieces be short, and equal.
     n_parts = -(-np.diff(cuts) // least_bytes)
     starts = np.repeat(cuts[:-1], n_parts) + least_bytes * arrays.ranges(np.zeros_like(n_parts), n_parts)
     n_windows, rows = np.diff(starts, append=cuts[-1]), arrays.owner_of(starts, texts.offsets)
@@ -190,13 +191,14 @@ def _chain_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def _cut_pieces(batch: pa.RecordBatch, least_bytes: int) -> Columns:
+def _cut_pieces(batch: pa.RecordBatch, least_bytes: int, most_windows: int) -> Columns:
     """A row for each piece. Of equal pieces, only the first has the ``text``, and the ``copies`` of them all."""
     texts, (routes, offsets) = Texts.of(batch["text"]), unpack_lists(batch["routes"])
     starts = numbers(routes.field("start")) + texts.offsets[arrays.owners(offsets)]
     order = np.argsort(starts)
     starts, n_windows, shards = starts[order], *(numbers(routes.field(name))[order] for name in ("n_windows", "shard"))
     opens = arrays.run_heads(shards, starts - arrays.offsets_of(n_windows)[:-1])
+    opens |= arrays.run_heads((starts - np.maximum.accumulate(starts * opens)) // most_windows)
     sizes = arrays.sums(n_windows, np.append(np.flatnonzero(opens), len(opens))) + least_bytes - 1
     starts, rows = starts[opens], arrays.owner_of(starts[opens], texts.offsets)
 

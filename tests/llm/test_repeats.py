@@ -77,6 +77,13 @@ def test_removal_matches_brute_force(spark, size, sharding):
     assert_same_rows(found, without_repeats(rows, size))
 
 
+def test_a_long_periodic_text_folds_into_a_few_short_pieces(spark, monkeypatch):
+    mark, indexed = repeats._mark, []
+    monkeypatch.setattr(repeats, "_mark", lambda pieces, size: indexed.extend(pieces.collect()) or mark(pieces, size))
+    (row,) = repeats.remove_repeats(documents(spark, [(1, f"<{'abc' * 1_000_000}>")])).collect()
+    assert row.kept == b"<>" and sum(len(piece.text) for piece in indexed) < 50_000
+
+
 def test_the_corpus_matches_brute_force(spark, corpus_dir, tiny_batches):
     rows = rows_of(spark.read.parquet(f"{corpus_dir}/documents.parquet").select("doc_id", "text"))
     expected = [
