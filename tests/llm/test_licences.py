@@ -20,6 +20,7 @@ def as_header(text: str) -> str:
 
 
 def test_files_state_a_licence_or_inherit_the_nearest(spark):
+    mentions_another = "Mozilla Public License\nVersion 2.0\n\nOr the GNU Lesser General Public License, version 2.1."
     tree = [
         ("LICENSE", f"Copyright 2031 Nobody\n\n{WORDINGS['MIT']}", "MIT", "licence_file", "LICENSE"),
         ("readme.txt", prose(1, 400_000), "MIT", "inherited", "LICENSE"),
@@ -32,6 +33,7 @@ def test_files_state_a_licence_or_inherit_the_nearest(spark):
         (".\\lib\\\\sub\\d.c", "", "GPL-2.0 AND ISC", "inherited", "lib/COPYING.txt"),
         ("library/e.c", "", "MIT", "inherited", "LICENSE"),
         ("own/licence.md", "Ask us first.", "NOASSERTION", "licence_file", "own/licence.md"),
+        ("mix/LICENSE", mentions_another, "MPL-2.0", "licence_file", "mix/LICENSE"),
         ("own/f.c", "", "NOASSERTION", "inherited", "own/licence.md"),
         (None, "", None, "none", None),
         (None, "All rights reserved.", "LicenseRef-Proprietary", "header", None),
