@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 import spanlens
-from spanlens.jobs import backfill, exports, ingest, requests, sheets
+from spanlens.jobs import backfill, clips, exports, ingest, requests, retention, sheets
 from spanlens.plans.catalog import all_queries
 from spanlens.sinks.csv_files import write_csv
 from spanlens.sinks.store import Store
@@ -62,6 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     load = job("ingest", "load new capture files into a store", _ingest, "source", "output")
     job("requests", "answer the export requests of a data folder", _requests, "data_dir", "output")
     job("import-timelines", "load archived CSV timelines into a store", _import_timelines, "source", "output")
+    job("clips", "write each capture's stutters as a capture file", _clips, "data_dir", "output")
     job("compact", "rewrite the tables of a store into few files", _compact, "output")
     job("superseded", "list the folders that a store no longer needs", _superseded, "output")
 
@@ -71,6 +72,9 @@ def _parser() -> argparse.ArgumentParser:
         meaning = "what to find in the paths of one capture's files, such as '.*/' for their folder"
         command.add_argument("--capture", default=capture_files.WHOLE_PATH, metavar="REGEX", help=meaning)
 
+    expire = job("expire", "archive and erase a store's old captures", _expire, "data_dir", "output")
+    expire.add_argument("--keep-days", type=int, default=retention.KEEP_DAYS, help="counted from the latest upload")
+
     sort = job("sort", "sort CSV sheets by a column, numbers by value", _sort, "source", "output", "heading")
     sort.add_argument("--descending", action="store_true")
 
@@ -116,6 +120,16 @@ def _import_timelines(spark: SparkSession, source: str, output: str) -> str:
     return sheets.import_timelines(spark, source, output).folder
 
 
+def _clips(spark: SparkSession, data_dir: str, output: str) -> str:
+    tables = Tables(spark, data_dir)
+    store = clips.export_stutter_clips(tables.zones, tables.texts, tables.ticks, tables.sessions, output)
+    return store.location("clips")
+
+
+def _expire(spark: SparkSession, data_dir: str, output: str, keep_days: int) -> str:
+    return "\n".join(retention.expire_captures(Store(spark, output), Tables(spark, data_dir).captures, keep_days))
+
+
 def _compact(spark: SparkSession, output: str) -> str:
     Store(spark, output).compact()
     return output

@@ -1,8 +1,8 @@
-"""Queries and jobs that start from raw capture files."""
+"""Queries and jobs that read, store, expire and write capture files."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spanlens.jobs import exports, ingest
+from spanlens.jobs import clips, exports, ingest, retention
 from spanlens.jobs.requests import answer_requests
 from spanlens.sources import capture_files
 from spanlens.sources.tables import Tables
@@ -84,3 +84,21 @@ def capture_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, output = Tables(spark, data_dir), new_folder(spark, "captures")
     before = ingest.seed(spark, {name: tables.read(name) for name in ingest.ROW_COUNTS}, output)
     return ingest.merge_summary(before, ingest.ingest(spark, tables.capture_files, output))
+
+
+def capture_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expire the captures of over 30 days ago from a copy of the capture tables, and say what is left of each.
+
+    Their profiles are archived first, which is all that comparing builds needs and a small fraction of their size.
+    """
+    tables = Tables(spark, data_dir)
+    store = ingest.seed(spark, {name: tables.read(name) for name in ingest.ROW_COUNTS}, new_folder(spark, "captures"))
+    retention.expire_captures(store, tables.captures)
+    return retention.retention_summary(store, tables.captures)
+
+
+def stutter_clip_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each capture's stutters as a capture file of their own, and return what those files hold."""
+    tables, output = Tables(spark, data_dir), new_folder(spark, "clips")
+    store = clips.export_stutter_clips(tables.zones, tables.texts, tables.ticks, tables.sessions, output)
+    return clips.read_clip_sizes(store)

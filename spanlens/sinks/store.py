@@ -3,7 +3,7 @@
 Spark's own writers cannot update rows, and their overwrite mode destroys a table before its successor is complete.
 Here a commit writes its data to new folders and then publishes one small manifest that lists the folders in force.
 A job that stops half way leaves the previous state untouched. A store has one writer at a time, which deletes nothing
-but parts that it wrote and merged itself.
+but superseded parts that it wrote itself.
 """
 
 import json
@@ -20,6 +20,7 @@ from pyspark.sql.types import IntegerType, StructType
 
 from spanlens.cluster import in_parallel
 from spanlens.filesystem import Folder
+from spanlens.operators.joins import lookup
 from spanlens.operators.ordered import cut_by_range
 from spanlens.workspace import materialise
 
@@ -60,6 +61,13 @@ class Upsert:
     retired: DataFrame | None = None
 
 
+@dataclass(frozen=True)
+class Erase:
+    """Take the rows that match a row of ``keys`` out of a table's files, by rewriting the parts that hold any."""
+
+    keys: DataFrame
+
+
 @dataclass(frozen=True)
 class Export:
     """Replace a set of files, such as CSV reports, by those that ``write`` puts at the path it is given."""
@@ -67,7 +75,7 @@ class Export:
     write: Callable[[str], None]
 
 
-Change = Append | Replace | Upsert | Export
+Change = Append | Replace | Upsert | Erase | Export
 
 
 class Store:
@@ -143,6 +151,13 @@ class Store:
             self._expiring = redundant & self._own_parts
             self._own_parts -= redundant
 
+    def remove_own_superseded(self) -> None:
+        """Remove the parts that this object wrote and that are no longer in force, without waiting for readers."""
+        in_force = set().union(*map(_folders, Store(self.spark, self.folder)._manifest["tables"].values()))
+        for part in self._own_parts - in_force:
+            Folder(self.spark, f"{self.folder}/{part}").remove()
+        self._own_parts &= in_force
+
     def superseded(self) -> list[str]:
         """The folders of Parquet tables that are no longer in force. They can go once nobody reads or writes."""
         return [
@@ -159,9 +174,9 @@ class Store:
         if spread:
             self.commit({table: Replace(self.read(table)) for table in spread})
 
-    def new_part(self, name: str) -> str:
-        """A folder within the store, for files of the next commit, that no other attempt uses."""
-        return f"{name}/{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
+    def new_part(self, name: str, commit: int | None = None) -> str:
+        """A folder within the store that no other attempt uses, for files of a ``commit``: by default the next."""
+        return f"{name}/{commit or self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
 
     def _last_commit(self) -> int:
         """Commits are numbered without gaps, so a few probes find the last, however many there are."""
@@ -193,8 +208,8 @@ class Store:
         later = [f"new.{_COMMIT} > old.{_COMMIT}", *[f"new.{key} <=> old.{key}" for key in entry["keys"]]]
         return rows.alias("old").join(retired.alias("new"), F.expr(" AND ".join(later)), "left_anti")
 
-    def _save(self, table: str, rows: DataFrame) -> str:
-        part = self.new_part(table)
+    def _save(self, table: str, rows: DataFrame, commit: int | None = None) -> str:
+        part = self.new_part(table, commit)
         rows.write.parquet(f"{self.folder}/{part}", mode="errorifexists")
         self._own_parts.add(part)
         return part
@@ -210,6 +225,9 @@ class Store:
             change.write(f"{self.folder}/{part}")
             return {"parts": [part]}
 
+        if isinstance(change, Erase):
+            return self._erase(table, change.keys)
+
         part = save(change.rows)
         if isinstance(change, Replace) or table not in self:
             return {"schema": change.rows.schema.jsonValue(), "parts": [part], "keys": [], "retired": []}
@@ -221,6 +239,16 @@ class Store:
             entry |= {"keys": list(change.keys), "retired": [*entry["retired"], retired]}
         return entry
 
+    def _erase(self, table: str, keys: DataFrame) -> dict:
+        entry, rewritten = self._manifest["tables"][table], {}
+        folder = F.expr("split_part(_metadata.file_path, '/', -2)")
+        located = self._scan(entry, "parts").select(*keys.columns, folder.alias("part"))
+        for (name,) in lookup(located.distinct(), keys, keys.columns, "left_semi").select("part").distinct().collect():
+            part = f"{table}/{name}"
+            rest = lookup(self._scan(entry | {"parts": [part]}, "parts"), keys, keys.columns, "left_anti")
+            rewritten[part] = self._save(table, rest, _commit_of(part))
+        return entry | {kind: [rewritten.get(part, part) for part in entry[kind]] for kind in ("parts", "retired")}
+
     def _merge_newest(self, table: str, entry: dict, order: Sequence[str]) -> dict:
         """Rows and retired keys keep the numbers of their commits, so they bear on older parts just as before."""
 
@@ -247,7 +275,7 @@ def _commit_of(part: str) -> int:
 
 
 def _folders(entry: dict) -> set[str]:
-    return {*entry["parts"], *entry["retired"]}
+    return {*entry["parts"], *entry.get("retired", [])}
 
 
 def _is_due_for_merging(entry: dict) -> bool:
