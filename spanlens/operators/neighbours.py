@@ -19,6 +19,7 @@ from spanlens.cluster import shuffle_width
 from spanlens.functions.sql import columns
 from spanlens.operators.joins import lookup, union_all
 from spanlens.operators.ordered import top_per_group
+from spanlens.shipping import ship_library
 from spanlens.workspace import materialise
 
 CELL_SIZE = 768
@@ -39,6 +40,7 @@ OVERLAPS = (4, 3, 2)
 
 def nearest_neighbours(points: DataFrame, k: int, seed: int = 0, cell_size: int = CELL_SIZE) -> DataFrame:
     """For each ``id``, with its ``axes`` and ``weights``, the ``k`` others found most similar, as ``neighbour_id``."""
+    ship_library(points.sparkSession)
     # Of many equal vectors only the first few can be anyone's neighbours. The rest borrow the first one's answer.
     keyed = points.withColumn("shape", F.xxhash64("axes", "weights"))
     searched = materialise(top_per_group(keyed, ["shape"], ["id"], k + 1))
