@@ -25,15 +25,17 @@ def assert_encodes_like_the_tokenizer(encoder: tokens.Encoder, path: str, texts:
     whole = Tokenizer.from_file(path).encode_batch([text or "" for text in texts], add_special_tokens=False)
     for text, expected, first, end in zip(texts, whole, found.offsets, found.offsets[1:]):
         assert found.ids[first:end].tolist() == expected.ids
-        assert list(map(tuple, found.spans[first:end] - origin)) == expected.offsets
+        if encoder._with_spans:
+            assert list(map(tuple, found.spans[first:end] - origin)) == expected.offsets
         origin += len(text or "")
 
 
 @pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER])
-def test_remembered_words_give_the_tokens_of_whole_texts_even_after_forgetting(name, monkeypatch):
+@pytest.mark.parametrize("with_spans", [False, True])
+def test_remembered_words_give_the_tokens_of_whole_texts_even_after_forgetting(name, with_spans, monkeypatch):
     monkeypatch.setattr(tokens, "MEMORY_BITS", 9)
     path = tokens.tokenizer_file(name)
-    encoder = tokens.Encoder(path, with_spans=True)
+    encoder = tokens.Encoder(path, with_spans)
     assert encoder._by_word
     for texts in ([None], [*ODD_TEXTS, prose(1, 300), *noise(1, 3000)], [*noise(2, 1000), *noise(1, 1000)]):
         assert_encodes_like_the_tokenizer(encoder, path, texts)
