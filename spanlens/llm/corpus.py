@@ -17,6 +17,9 @@ KEY = ("doc_id", "text_hash")
 # Stands for a null id where ids are compared.
 LAST_ID = (1 << 63) - 1
 
+# Rows of a few numbers make a file of some tens of megabytes at this count.
+_NARROW_ROWS_PER_FILE = 2_000_000
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -63,8 +66,14 @@ def unwrap(rows: DataFrame, results: Sequence[str]) -> DataFrame:
     return rows.select(*[F.col("carried")[name].alias(name) for name in names if name.lower() not in results], *results)
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder, and have Spark release the shuffles behind them, which nothing needs now."""
+def settle(rows: DataFrame, most_rows: int | None = None) -> DataFrame:
+    """Write ``rows`` to the shared folder, and have Spark release the shuffles behind them, which nothing needs now.
+
+    Tasks that boil much down to a few numbers would leave tiny files. Given about the ``most_rows`` that there can be,
+    such rows are gathered into files of a useful size first.
+    """
+    if most_rows is not None:
+        rows = rows.repartition(most_rows // _NARROW_ROWS_PER_FILE + 1)
     settings = rows.sparkSession.conf
     before = settings.get(_RELEASE_SHUFFLES)
     settings.set(_RELEASE_SHUFFLES, "true")

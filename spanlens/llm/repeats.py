@@ -85,7 +85,7 @@ def remove_repeats(
     for a null text.
     """
     spans = repeated_spans(documents, least_bytes, sharding)
-    listed = settle(spans.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    listed = spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     rows = lookup(text_rows(documents, carry), listed.hint("shuffle_hash"), KEY, "left")
     schema = "kept binary, n_bytes long, n_removed long, removed array<struct<start: long, end: long>>"
     return annotate(rows, _remove, schema, ["text", "spans"])
@@ -128,7 +128,8 @@ def _route(texts: DataFrame, least_bytes: int, anchor_bytes: int, sharding: Shar
         .selectExpr("anchor", f"if(n > {sharding.most_guests:d}, anchor, home) AS shard")
     )
     sent = lookup(anchors.drop("copies"), shards.hint("shuffle_hash"), ["anchor"])
-    return settle(sent.groupBy(*KEY).agg(F.collect_set(F.struct("start", "n_windows", "shard")).alias("routes")))
+    routes = sent.groupBy(*KEY).agg(F.collect_set(F.struct("start", "n_windows", "shard")).alias("routes"))
+    return settle(routes, anchors.count())
 
 
 def _mark(pieces: DataFrame, least_bytes: int) -> DataFrame:
