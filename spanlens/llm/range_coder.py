@@ -28,11 +28,14 @@ _HEADER = struct.Struct("<IHH")
 
 # Probabilities are in parts of one word, and a range that falls below the least is widened by one word.
 _WORD_BITS = 24
-_WORD = float(1 << _WORD_BITS)
-_LEAST_RANGE = float(1 << 28)
+_WORD, _PER_WORD, _LEAST_RANGE = map(np.array, (2.0**_WORD_BITS, 2.0**-_WORD_BITS, 2.0**28))
 
 _PAIR_SLOTS = 1024
 
+# Steps are short, so numpy's conversions would take longer than its arithmetic. The model therefore computes in 32-bit
+# integers throughout, with its constants as arrays. Shifting a difference by the sign's place makes a mask of it.
+_ONE, _TWO, _THREE, _SIGN, _PAIR_MASK, _SCATTER = (np.array(n, np.int32) for n in (1, 2, 3, 31, _PAIR_SLOTS - 1, 1237))
+
 # Contexts learn after every stride of this many ids, so the encoder can predict a whole stride at once.
 _STRIDE = 16
 # Counts and weights are renewed after these many ids: often at first, when there is most to learn.
@@ -68,10 +71,10 @@ def encode(blocks: Sequence[np.ndarray]) -> list[bytes]:
     low, span = np.zeros(n_lanes), np.full(n_lanes, _WORD * _WORD)
     for first in range(0, n_steps, _STRIDE):
         stride = slice(first, first + _STRIDE)
-        starts, widths = np.array(model.interval(model.predict(stride), model.symbols[stride]), np.float64)
+        starts, widths = model.interval(model.predict(stride), model.symbols[stride].astype(np.int32))
         model.learn(stride)
         for step, (start, width) in enumerate(zip(starts, widths), first):
-            part = np.floor(span * (1 / _WORD))
+            part = np.floor(span * _PER_WORD)
             low += part * start
             span = part * width
             if lanes := ending.get(step):
@@ -82,8 +85,8 @@ def encode(blocks: Sequence[np.ndarray]) -> list[bytes]:
             flat[at], cursors[narrow] = low[narrow], at + row
             low[narrow] = 0
             span[narrow] *= _WORD
-    sums = _transpose(words[: n_words.max()], np.empty((row, n_words.max()), np.int64))
-    return [_pack(ids, alphabet, own[:n]) for ids, alphabet, own, n in zip(blocks, alphabets, sums, n_words)]
+    codes = _transpose(_carried(words[: n_words.max()]), np.empty((row, n_words.max()), "<u4"))
+    return [_pack(ids, alphabet, own[:n]) for ids, alphabet, own, n in zip(blocks, alphabets, codes, n_words)]
 
 
 def decode(blocks: Sequence[bytes]) -> list[np.ndarray]:
@@ -95,8 +98,8 @@ def decode(blocks: Sequence[bytes]) -> list[np.ndarray]:
     model = _Model(list(map(len, alphabets)), n_steps)
     for first in range(0, n_steps, _STRIDE):
         for step in range(first, first + _STRIDE):
-            mixture, part = model.predict(step), np.floor(span * (1 / _WORD))
-            model.symbols[step] = symbol = model.symbol_at(mixture, np.floor(code / part).astype(np.float32))
+            mixture, part = model.predict(step), np.floor(span * _PER_WORD)
+            model.symbols[step] = symbol = model.symbol_at(mixture, (code / part).astype(np.int32))
             start, width = model.interval(mixture, symbol)
             span = part * width
             # The code leaves the range only in a lane that has ended or is damaged.
@@ -128,12 +131,12 @@ class _Model:
     """The state of all lanes, which run along the last axis. A symbol is an id's place in its block's alphabet."""
 
     def __init__(self, alphabet_sizes: Sequence[int], n_steps: int) -> None:
-        lanes, self._sizes = np.arange(len(alphabet_sizes)), np.array(alphabet_sizes)
+        lanes, self._sizes = np.arange(len(alphabet_sizes), dtype=np.int32), np.array(alphabet_sizes)
         history = np.zeros((n_steps + 2, len(lanes)), np.uint16)
         self._before_last, self._last, self.symbols = history[:-2], history[1:-1], history[2:]
 
         # Each lane has a counter for each of its symbols, and an empty one behind them.
-        offsets = arrays.offsets_of(self._sizes + 1)
+        offsets = arrays.offsets_of(self._sizes + 1).astype(np.int32)
         self._counters, self._counts = offsets[:-1], np.ones(offsets[-1], np.int16)
         self._counts[offsets[1:] - 1] = 0
         self._counted_symbols = arrays.ranges(np.zeros_like(lanes), self._sizes + 1).astype(np.uint16)
@@ -141,74 +144,90 @@ class _Model:
         # A context's slot holds the symbol that last followed it, and whether its last two guesses were right.
         self._contexts = np.zeros(offsets[-1] + len(lanes) * _PAIR_SLOTS, np.uint16)
         self._pair_slots = offsets[-1] + lanes * _PAIR_SLOTS
-        self._consulted: list[tuple[np.ndarray, ...]] = []
+        # The slots that each step of the current stride consulted, and what it found in them.
+        self._slots, self._entries = (np.zeros((_STRIDE, 2, len(lanes)), kind) for kind in (np.intp, np.uint16))
 
         # The two records make one of 16 states. Each state counts its four outcomes: who was right next.
         self._states = 16 * lanes
         chances = np.stack([1 - _PRIOR_HIT_RATES, _PRIOR_HIT_RATES], axis=1)
         prior = _PRIOR_TRIALS * chances[:, None, :, None] * chances[None, :, None, :]
-        self._outcomes = np.tile(prior.ravel().astype(np.float32), len(lanes))
+        self._outcomes = np.tile(prior.ravel(), len(lanes))
+        self._outcomes_seen, self._n_counted = np.zeros((n_steps, len(lanes)), np.uint8), 0
         self._renew(0)
 
     def predict(self, steps: int | slice) -> _Mixture:
         """Mix the predictions for the next step, or for the whole next stride."""
-        last = self._last[steps]
-        slot_1 = self._counters + last
-        slot_2 = self._pair_slots + ((self._before_last[steps] * 1237 + last) & (_PAIR_SLOTS - 1))
-        entry_1, entry_2 = self._contexts.take(slot_1), self._contexts.take(slot_2)
-        state = self._states + ((entry_1 * 4 + (entry_2 & 3)) & 15)
-        self._consulted.append((slot_1, entry_1, slot_2, entry_2, state))
-        weights = self._weights.take(state, axis=0)
-        return _Mixture(weights[..., 0], entry_1 >> 2, weights[..., 1], entry_2 >> 2, weights[..., 2])
+        within = steps % _STRIDE if isinstance(steps, int) else slice(None)
+        last, before_last = self._last[steps].astype(np.int32), self._before_last[steps].astype(np.int32)
+        self._slots[within, 0] = self._counters + last
+        self._slots[within, 1] = self._pair_slots + ((before_last * _SCATTER + last) & _PAIR_MASK)
+        entries = self._contexts.take(self._slots[within], out=self._entries[within], mode="clip").astype(np.int32)
+        entry_1, entry_2 = entries[..., 0, :], entries[..., 1, :]
+        state = (self._states + ((entry_1 & _THREE) << _TWO) + (entry_2 & _THREE)).astype(np.intp)
+        unit, stake_1, stake_2 = self._units[state], self._stakes_1[state], self._stakes_2[state]
+        return _Mixture(unit, entry_1 >> _TWO, stake_1, entry_2 >> _TWO, stake_2)
 
     def interval(self, mixture: _Mixture, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and the width of the symbol's part of a word."""
         unit, guess_1, stake_1, guess_2, stake_2 = mixture
-        counter = self._counters + symbol
-        below, through = self._below.take(counter), self._below[1:].take(counter)
-        start = below * unit + stake_1 * (guess_1 < symbol) + stake_2 * (guess_2 < symbol)
-        return start, (through - below) * unit + stake_1 * (guess_1 == symbol) + stake_2 * (guess_2 == symbol)
+        start, end = (
+            self._counts_below(edge) * unit + (guess_1 - edge >> _SIGN & stake_1) + (guess_2 - edge >> _SIGN & stake_2)
+            for edge in (symbol, symbol + _ONE)
+        )
+        return start.astype(np.float64), (end - start).astype(np.float64)
 
     def symbol_at(self, mixture: _Mixture, target: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds ``target``: take out the stakes below it, then go by the counts."""
         unit, guess_1, stake_1, guess_2, stake_2 = mixture
         if self._symbol_by_count is None:
             self._symbol_by_count = np.repeat(self._counted_symbols, self._counts)
-        lower_stake = stake_2 + (stake_1 - stake_2) * (guess_1 < guess_2)
-        for choose, stake in ((np.minimum, lower_stake), (np.maximum, stake_1 + stake_2 - lower_stake)):
-            start = self._below.take(self._counters + choose(guess_1, guess_2)) * unit
+        swap = guess_2 - guess_1 >> _SIGN & (stake_1 ^ stake_2)
+        for choose, stake in ((np.minimum, stake_1 ^ swap), (np.maximum, stake_2 ^ swap)):
+            start = self._counts_below(choose(guess_1, guess_2)) * unit
             target = np.maximum(np.minimum(target, start), target - stake)
-        count = np.minimum(target / unit, self._last_counts)
-        return self._symbol_by_count.take(self._first_counts + count.astype(np.intp))
+        count = (target.astype(np.float32) / unit.astype(np.float32)).astype(np.int32)
+        return self._symbol_by_count.take(np.minimum(self._first_counts + count, self._last_counts)).astype(np.int32)
 
     def learn(self, stride: slice) -> None:
         """Take in the symbols of the stride that was just predicted."""
-        symbols, hits = self.symbols[stride], []
-        slot_1, entry_1, slot_2, entry_2, state = (np.reshape(part, symbols.shape) for part in zip(*self._consulted))
-        self._consulted.clear()
-        for slot, entry in ((slot_1, entry_1), (slot_2, entry_2)):
-            hits.append((entry >> 2 == symbols).astype(np.uint16))
-            self._contexts.put(slot, symbols * 4 + (entry & 1) * 2 + hits[-1])
-        np.add.at(self._outcomes, (state * 4 + (hits[0] * 2 + hits[1])).ravel(), np.float32(1))
-        np.add.at(self._counts, (self._counters + symbols).ravel(), np.int16(1))
+        symbols = self.symbols[stride, None]
+        hits = (self._entries >> 2 == symbols).astype(np.uint16)
+        self._contexts[self._slots.ravel()] = (symbols * 4 + (self._entries & 1) * 2 + hits).ravel()
+        records = self._entries & 3
+        self._outcomes_seen[stride] = records[:, 0] * 16 + records[:, 1] * 4 + hits[:, 0] * 2 + hits[:, 1]
         if stride.stop in _RENEWALS:
             self._renew(stride.stop)
 
+    def _counts_below(self, symbol: np.ndarray) -> np.ndarray:
+        return self._below.take(self._counters + symbol).astype(np.int32)
+
     def _renew(self, n_steps: int) -> None:
+        fresh, self._n_counted = slice(self._n_counted, n_steps), n_steps
+        _add_counts(self._counts, self._counters, self.symbols[fresh])
+        _add_counts(self._outcomes, 4 * self._states, self._outcomes_seen[fresh])
+
         totals = self._sizes + n_steps
-        self._first_counts, self._last_counts = arrays.offsets_of(totals)[:-1], (totals - 1).astype(np.float32)
+        bounds = arrays.offsets_of(totals).astype(np.int32)
+        self._first_counts, self._last_counts = bounds[:-1], bounds[1:] - 1
         # The empty counter behind a lane takes the running sum back to zero for the next.
         steps = np.roll(self._counts, 1)
         steps[self._counters[1:]] = -totals[:-1]
         self._below, self._symbol_by_count = np.cumsum(steps, dtype=np.int16), None
 
         # A context's weight is its share of the hits, with half the credit where both were right.
-        neither, only_2, only_1, both = self._outcomes.reshape(-1, 4).T.astype(np.float64)
+        neither, only_2, only_1, both = self._outcomes.reshape(-1, 4).T
         per_hit = _MOST_STAKE / (neither + only_2 + only_1 + both)
         stake_1, stake_2 = (np.floor((alone + both / 2) * per_hit) for alone in (only_1, only_2))
         unit = np.floor((_WORD - stake_1 - stake_2) / np.repeat(totals, 16))
-        # Numpy fetches rows of 16 bytes faster than rows of 12.
-        self._weights = np.stack([unit, stake_1, stake_2, np.zeros_like(unit)], axis=1, dtype=np.float32)
+        self._units, self._stakes_1, self._stakes_2 = np.array([unit, stake_1, stake_2], np.int32)
+
+
+def _add_counts(counts: np.ndarray, origins: np.ndarray, seen: np.ndarray) -> None:
+    """Count what each lane has seen, from its origin on. A few lanes at a time fit in the CPU's cache."""
+    for first in range(0, len(origins), 32):
+        lanes = slice(first, first + 32)
+        added = np.bincount((seen[:, lanes] + (origins[lanes] - origins[first]).astype(np.intp)).ravel())
+        counts[origins[first] : origins[first] + len(added)] += added
 
 
 def _whole_strides(n_ids: int) -> int:
@@ -231,12 +250,19 @@ def _numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return alphabet, places.take(ids)
 
 
+def _carried(sums: np.ndarray) -> np.ndarray:
+    """The words of the codes, one in each column, after passing on the carries from the last row to the first."""
+    words, carries = np.empty(sums.shape, np.uint32), 0
+    for row in reversed(range(len(sums))):
+        total = sums[row].astype(np.int64) + carries
+        words[row], carries = total & ((1 << _WORD_BITS) - 1), total >> _WORD_BITS
+    return words
+
+
 def _pack(ids: np.ndarray, alphabet: np.ndarray, words: np.ndarray) -> bytes:
-    """Lay a block out in bytes, after passing on the carries between the ``words`` of its code."""
-    while (carries := words >> _WORD_BITS).any():
-        words &= (1 << _WORD_BITS) - 1
-        words[:-1] += carries[1:]
-    code = words.astype("<u4").view([("word", "V3"), ("unused", "V1")])["word"]
+    code = np.empty((len(words), 3), np.uint8)
+    for place in range(3):
+        code[:, place] = words.view(np.uint8)[place::4]
     gaps = np.diff(alphabet, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4)
     deflate = zlib.compressobj(wbits=-9, memLevel=6, strategy=zlib.Z_RLE)
     listing = deflate.compress(gaps.T.tobytes()) + deflate.flush()

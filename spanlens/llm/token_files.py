@@ -11,7 +11,6 @@ from functools import partial
 from itertools import accumulate, islice
 
 import numpy as np
-import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,7 +68,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def _encode_shard(batches: Batches, tokenizer: str, end_id: int, block_ids: int) -> Iterator[Columns]:
     chunks = _chunks(batches, tokens.encoder(tokenizer), end_id, block_ids)
-    while group := list(islice(chunks, LANES // BLOCKS_PER_CHUNK)):
+    for group in _filling_the_lanes(chunks):
         coded = _by_lanes(range_coder.encode, [block for chunk in group for block in chunk.blocks])
         yield {
             "shard": [TaskContext.get().partitionId()] * len(group),
@@ -81,6 +80,18 @@ def _encode_shard(batches: Batches, tokenizer: str, end_id: int, block_ids: int)
         }
 
 
+def _filling_the_lanes(chunks: Iterator[_Chunk]) -> Iterator[list[_Chunk]]:
+    group, n_blocks = [], 0
+    for chunk in chunks:
+        if group and n_blocks + len(chunk.blocks) > LANES:
+            yield group
+            group, n_blocks = [], 0
+        group.append(chunk)
+        n_blocks += len(chunk.blocks)
+    if group:
+        yield group
+
+
 def _chunks(batches: Batches, encoder: tokens.Encoder, end_id: int, block_ids: int) -> Iterator[_Chunk]:
     start = 0
     for batch in small_batches(batches):

@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain, repeat
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from spanlens.llm.texts import NEWLINE, SPACE, Texts
 TOKENIZER_DIR = "TOKENIZER_DIR"
 
 # A worker remembers two to the power of this many words, in 32 to 62 bytes each.
-MEMORY_BITS = 20
+MEMORY_BITS = 21
 
 # The first bytes, in UTF-8, of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -30,6 +31,7 @@ _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 # A blank and these letters, those of ASCII and of Western Europe, make a *plain* word.
 _PLAIN_LETTERS = [letter for letter in map(chr, [*range(128), *range(0xC0, 0x100)]) if letter.isalpha()]
 _PLAIN_WORD = f"^ [{''.join(_PLAIN_LETTERS)}]+$"
+_ID_OF_TOKEN = attrgetter("id")
 _IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 # A tokenizer is used word by word only if that gives the same tokens and spans for this made-up text.
@@ -90,16 +92,16 @@ class Encoder:
     def encode(self, texts: Texts) -> Tokens:
         return self._encode_by_word(texts) if self._by_word else self._encode_whole(texts)
 
-    def _learn_spelling(self) -> dict[int, str]:
-        """What the characters of a plain word have become by the time that they reach the tokenizer's model."""
+    def _learn_spelling(self) -> list[str]:
+        """By code point, what a character of a plain word has become when it reaches the tokenizer's model."""
         normaliser, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
 
         def spelled(text: str) -> str:
             text = normaliser.normalize_str(text) if normaliser else text
             return "".join(part for part, _ in splitter.pre_tokenize_str(text)) if splitter else text
 
-        letters = {ord(letter): spelled(letter) for letter in _PLAIN_LETTERS}
-        return letters | {SPACE: spelled(" a").removesuffix(spelled("a"))}
+        blank = spelled(" a").removesuffix(spelled("a"))
+        return [blank if point == SPACE else spelled(chr(point)) for point in range(256)]
 
     def _passes_probe(self) -> bool:
         # Learning the words backwards first shows up tokens that depend on a word's neighbours.
@@ -164,7 +166,7 @@ class Encoder:
         strings = words.to_arrow(pa.large_string()).to_numpy(zero_copy_only=False)
         ids, offsets = [], [0]
         for tokens in map(self._tokenizer.model.tokenize, map(str.translate, strings, repeat(self._spelling))):
-            ids += [token.id for token in tokens]
+            ids += map(_ID_OF_TOKEN, tokens)
             offsets.append(len(ids))
         return Tokens(np.array(ids, self.id_type), np.array(offsets))
 
