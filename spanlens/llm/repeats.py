@@ -10,7 +10,7 @@ length, always meet in one index.
 3. Equal pieces are folded, each shard gets a ``RunIndex``, and its matching statistics mark the long matches.
 
 A shard that is too large even after folding has many different texts around one anchor. Its pieces go through the same
-steps once more with whole windows as anchors, under which whatever is frequent is also equal, and folds.
+steps once more with whole windows as anchors. A shard then gets only copies of parts of its home, which fold.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -109,23 +109,33 @@ def _spans(texts: DataFrame, least_bytes: int, anchor_bytes: int, sharding: Shar
     else:
         again = lookup(folded, crowded, ["shard"], "left_semi").drop("shard").toDF(*KEY, "text", "copies")
         marks = _mark(lookup(folded, crowded, ["shard"], "left_anti"), least_bytes).unionByName(
-            _spans(settle(again), least_bytes, least_bytes, sharding).toDF(*_DIGEST, "start", "end")
+            _merged(_spans(settle(again), least_bytes, least_bytes, sharding)).toDF(*_DIGEST, "start", "end")
         )
     found = lookup(pieces.select(*KEY, "origin", *_DIGEST), marks, _DIGEST)
     return found.selectExpr(*KEY, "origin + start AS start", "origin + end AS end")
 
 
+def _merged(spans: DataFrame) -> DataFrame:
+    """The maximal runs that each text's spans cover."""
+    in_order = f"PARTITION BY {', '.join(KEY)} ORDER BY start, end"
+    opens = f"if(start <= max(end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), NULL, start)"
+    runs = spans.select("*", *columns(opens=opens)).select(*KEY, *columns(start=f"max(opens) OVER ({in_order})"), "end")
+    return runs.groupBy(*KEY, "start").agg(*columns(end="max(end)"))
+
+
 def _route(texts: DataFrame, least_bytes: int, anchor_bytes: int, sharding: Sharding) -> DataFrame:
     """For each text that may repeat something, the ``routes``: its runs of such windows, each with its shard."""
     find = partial(_find_anchors, least_bytes=least_bytes, anchor_bytes=anchor_bytes)
     anchors = settle(map_batches(texts, find, _ANCHORS))
     # Homes sort by document first, so the anchors of one passage tend to choose the same document.
     home = f"shiftleft(xxhash64(doc_id, text_hash), 20) | (start div {sharding.home_bytes:d} % {1 << 20})"
+    # A frequent anchor may have ever new text around it. A whole window cannot, so its pieces fold at any home.
+    is_frequent = f"n > {sharding.most_guests:d} AND {anchor_bytes < least_bytes}"
     shards = (
         anchors.groupBy("anchor")
         .agg(*columns(n="sum(copies)", home=f"min({home})"))
         .where("n > 1")
-        .selectExpr("anchor", f"if(n > {sharding.most_guests:d}, anchor, home) AS shard")
+        .selectExpr("anchor", f"if({is_frequent}, anchor, home) AS shard")
     )
     sent = lookup(anchors.drop("copies"), shards.hint("shuffle_hash"), ["anchor"])
     routes = sent.groupBy(*KEY).agg(F.collect_set(F.struct("start", "n_windows", "shard")).alias("routes"))
