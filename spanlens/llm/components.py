@@ -4,8 +4,8 @@ from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from spanlens.functions.sql import columns
 from spanlens.llm.batches import Batches, Columns, map_partitions, numbers
 from spanlens.llm.corpus import settle
 from spanlens.operators.joins import lookup
@@ -21,17 +21,20 @@ def roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
 
     A link points from a node to a smaller parent. Each pass gathers the links by node, so that the parents of a node
     are joined, and then moves every link up to its grandparent, which halves all chains. Links are never gathered by
-    parent, so even the largest component stays spread over the tasks.
+    parent, so even the largest component stays spread over the tasks. ``links`` should be a written table.
     """
-    links = settle(links)
+    n_links = links.count()
     while True:
-        n_tasks = links.count() // links_per_task + 1
-        stars = settle(map_partitions(links.repartition(n_tasks, "node"), _contract, LINKS))
-        above = stars.groupBy("node").agg(F.min("parent").alias("above")).withColumnRenamed("node", "parent")
-        moved = lookup(stars, above, ["parent"], "left").selectExpr("node", "coalesce(above, parent) AS parent", "above")
-        links = settle(moved.groupBy("node", "parent").agg(F.count("above").alias("n_moved")))
-        if links.groupBy("node").agg(F.expr("count(*) + sum(n_moved) AS n")).where("n > 1").count() == 0:
-            return links.selectExpr("node", "parent AS root")
+        gathered = links.repartition(n_links // links_per_task + 1, "node")
+        stars = settle(map_partitions(gathered, _contract, LINKS), n_links)
+        # In a forest of stars, whatever has a parent has just that one, and no children.
+        roles = stars.selectExpr("stack(2, node, 1, parent, 0) AS (node, is_child)").groupBy("node")
+        degrees = roles.agg(*columns(n_parents="sum(is_child)", n_links="count(*)"))
+        n_links, n_unsettled = degrees.selectExpr("sum(n_parents)", "count_if(n_parents > 0 AND n_links > 1)").first()
+        if not n_unsettled:
+            return stars.withColumnRenamed("parent", "root")
+        above = stars.groupBy(*columns(parent="node")).agg(*columns(above="min(parent)"))
+        links = lookup(stars, above, ["parent"], "left").selectExpr("node", "coalesce(above, parent) AS parent")
 
 
 def unite(parents: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -81,7 +81,8 @@ def drop_near_duplicates(
 
 def close_links(nodes: DataFrame, search: Search = Search()) -> DataFrame:
     """``LINKS`` that connect the distinct fingerprints in ``node`` just as all their close pairs would."""
-    masks = _block_masks(nodes.count(), search)
+    n_nodes = nodes.count()
+    masks = _block_masks(n_nodes, search)
     in_cells = nodes.select("node", F.posexplode(F.array(*[F.lit(mask).cast("long") for mask in masks]))).selectExpr(
         "node", "xxhash64(pos, node & col) AS cell"
     )
@@ -97,13 +98,14 @@ def close_links(nodes: DataFrame, search: Search = Search()) -> DataFrame:
         )
     )
     gathered = in_tiles.repartition("tile").sortWithinPartitions("tile")
-    return map_partitions(gathered, partial(_search_tiles, search=search), components.LINKS)
+    return settle(map_partitions(gathered, partial(_search_tiles, search=search), components.LINKS), n_nodes)
 
 
 def _members(documents: DataFrame, shingle_words: int, search: Search) -> DataFrame:
     """The ``fingerprints`` with the ``root`` fingerprint of their component. Copies are searched for only once."""
     marked = settle(fingerprints(documents, shingle_words))
-    roots = components.roots(close_links(settle(marked.selectExpr("fingerprint AS node").distinct()), search))
+    nodes = settle(marked.selectExpr("fingerprint AS node").distinct(), marked.count())
+    roots = components.roots(close_links(nodes, search))
     joined = lookup(marked, roots.withColumnRenamed("node", "fingerprint"), ["fingerprint"], "left")
     return joined.withColumn("root", F.coalesce("root", "fingerprint"))
 
