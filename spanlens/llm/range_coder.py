@@ -4,10 +4,13 @@
 * Orders 1 and 2 each stake their weight on the id that last followed the previous one or two ids.
 * The weights are learned while coding, apart for every recent record of hits and misses of the two contexts.
 
-A block starts from a blank model, so it decodes on its own. That also lets numpy code many blocks side by side, one
-*lane* each, with one step for every position. Interval arithmetic is on whole numbers that floats hold exactly.
+A block starts from a blank model, so it decodes on its own. It is cut into *strands* of equal length, which advance
+together: each has its own code, and all consult and teach the block's one model. Numpy codes the strands of many blocks
+side by side, one *lane* each, with one step for every position. Steps are thus few and wide, and the models are few
+enough to stay in the CPU's cache. Interval arithmetic is on whole numbers that floats hold exactly.
 
-A block is its header, its deflated alphabet (the gaps between its distinct ids) and its code in 24-bit words.
+A block is its header, its deflated alphabet (the gaps between its distinct ids), the number of words in each strand's
+code as 16-bit integers, and those codes in 24-bit words.
 """
 
 import struct
@@ -20,26 +23,30 @@ import numpy as np
 
 from spanlens.llm import arrays
 
-# A symbol and two bits of history share 16 bits, which would allow twice this.
-MOST_BLOCK_IDS = 8192
+# Strands have prime lengths. In periodic text they thus start out of step, and each learns from those ahead of it.
+MOST_STRAND_IDS = 1021
+_STRAND_LENGTHS = np.array([n for n in range(2, MOST_STRAND_IDS + 1) if all(n % factor for factor in range(2, n))])
+
+# The ids of a block, and so its symbols, can be counted in 16 bits.
+MOST_BLOCK_IDS = 64 * MOST_STRAND_IDS
 
 # Little-endian: the CRC-32 of the ids as unsigned 32-bit integers, their number, and the bytes of the alphabet.
-_HEADER = struct.Struct("<IHH")
+_HEADER = struct.Struct("<IHI")
 
 # Probabilities are in parts of one word, and a range that falls below the least is widened by one word.
 _WORD_BITS = 24
 _WORD, _PER_WORD, _LEAST_RANGE = map(np.array, (2.0**_WORD_BITS, 2.0**-_WORD_BITS, 2.0**28))
 
-_PAIR_SLOTS = 1024
+_PAIR_SLOTS = 16384
 
 # Steps are short, so numpy's conversions would take longer than its arithmetic. The model therefore computes in 32-bit
 # integers throughout, with its constants as arrays. Shifting a difference by the sign's place makes a mask of it.
 _ONE, _TWO, _THREE, _SIGN, _PAIR_MASK, _SCATTER = (np.array(n, np.int32) for n in (1, 2, 3, 31, _PAIR_SLOTS - 1, 1237))
 
 # Contexts learn after every stride of this many ids, so the encoder can predict a whole stride at once.
-_STRIDE = 16
-# Counts and weights are renewed after these many ids: often at first, when there is most to learn.
-_RENEWALS = frozenset({64, 256, *range(768, MOST_BLOCK_IDS, 1024)})
+_STRIDE = 4
+# Counts and weights are renewed after these many steps: often at first, when there is most to learn.
+_RENEWALS = frozenset({8, 24, 64, 160, 320, 640})
 
 # How often a context is first assumed to be right, if neither, the later, the earlier or both of its last guesses were.
 _PRIOR_HIT_RATES = np.array([0.05, 0.3, 0.2, 0.7])
@@ -54,13 +61,15 @@ class CorruptBlock(ValueError):
 
 def encode(blocks: Sequence[np.ndarray]) -> list[bytes]:
     """Compress blocks of 1 to ``MOST_BLOCK_IDS`` ids. A block's bytes do not depend on the other blocks."""
-    n_lanes, n_steps = len(blocks), _whole_strides(max(map(len, blocks)))
-    symbols, alphabets, ending = np.zeros((n_lanes, n_steps), np.uint16), [], defaultdict(list)
-    for lane, ids in enumerate(blocks):
-        alphabet, symbols[lane, : len(ids)] = _numbered(ids)
-        alphabets.append(alphabet)
-        ending[len(ids) - 1].append(lane)
-    model = _Model(list(map(len, alphabets)), n_steps)
+    alphabets, numbered = zip(*map(_numbered, blocks))
+    bounds, strand_ids = _lay_out(list(map(len, blocks)))
+    n_lanes, n_steps = bounds[-1], _whole_strides(strand_ids.max())
+    symbols, ending = np.zeros((n_lanes, n_steps), np.uint16), defaultdict(list)
+    for own, first, end, n_ids in zip(numbered, bounds, bounds[1:], strand_ids):
+        # Repeating the last symbol fills the strands up.
+        symbols[first:end, :n_ids] = np.pad(own, (0, (end - first) * n_ids - len(own)), "edge").reshape(-1, n_ids)
+        ending[n_ids - 1] += range(first, end)
+    model = _Model(list(map(len, alphabets)), np.diff(bounds), n_steps)
     _transpose(symbols, model.symbols)
 
     # A lane's column collects what each step adds to the low end, at the word that was last then. Carries come later.
@@ -86,16 +95,21 @@ def encode(blocks: Sequence[np.ndarray]) -> list[bytes]:
             low[narrow] = 0
             span[narrow] *= _WORD
     codes = _transpose(_carried(words[: n_words.max()]), np.empty((row, n_words.max()), "<u4"))
-    return [_pack(ids, alphabet, own[:n]) for ids, alphabet, own, n in zip(blocks, alphabets, codes, n_words)]
+    is_used = np.arange(n_words.max()) < n_words[:, None]
+    return [
+        _pack(ids, alphabet, n_words[lanes], codes[lanes][is_used[lanes]])
+        for ids, alphabet, lanes in zip(blocks, alphabets, map(slice, bounds, bounds[1:]))
+    ]
 
 
 def decode(blocks: Sequence[bytes]) -> list[np.ndarray]:
     """Restore the ids of blocks as unsigned 32-bit integers. Raises ``CorruptBlock`` rather than return wrong ids."""
-    checksums, lengths, alphabets, codes = zip(*map(_unpack, blocks))
-    words, cursors = np.concatenate(codes), arrays.offsets_of(list(map(len, codes)))[:-1] + 2
+    checksums, lengths, alphabets, n_words, codes = zip(*map(_unpack, blocks))
+    words, cursors = np.concatenate(codes), arrays.offsets_of(np.concatenate(n_words))[:-1] + 2
     code = words[cursors - 2].astype(np.float64) * _WORD + words[cursors - 1]
-    span, n_steps = np.full(len(blocks), _WORD * _WORD), _whole_strides(max(lengths))
-    model = _Model(list(map(len, alphabets)), n_steps)
+    bounds, strand_ids = _lay_out(lengths)
+    span, n_steps = np.full(bounds[-1], _WORD * _WORD), _whole_strides(strand_ids.max())
+    model = _Model(list(map(len, alphabets)), np.diff(bounds), n_steps)
     for first in range(0, n_steps, _STRIDE):
         for step in range(first, first + _STRIDE):
             mixture, part = model.predict(step), np.floor(span * _PER_WORD)
@@ -110,8 +124,11 @@ def decode(blocks: Sequence[bytes]) -> list[np.ndarray]:
             span[narrow] *= _WORD
         model.learn(slice(first, first + _STRIDE))
 
-    symbols = _transpose(model.symbols, np.empty((len(blocks), n_steps), np.uint16))
-    restored = [alphabet.take(own[:n]) for alphabet, own, n in zip(alphabets, symbols, lengths)]
+    symbols = _transpose(model.symbols, np.empty((bounds[-1], n_steps), np.uint16))
+    restored = [
+        alphabet.take(symbols[first:end, :n_ids].ravel()[:length])
+        for alphabet, first, end, n_ids, length in zip(alphabets, bounds, bounds[1:], strand_ids, lengths)
+    ]
     if any(zlib.crc32(ids) != checksum for ids, checksum in zip(restored, checksums)):
         raise CorruptBlock("the ids of a block do not match its checksum")
     return restored
@@ -128,31 +145,32 @@ class _Mixture(NamedTuple):
 
 
 class _Model:
-    """The state of all lanes, which run along the last axis. A symbol is an id's place in its block's alphabet."""
+    """The models of all blocks. Lanes run along the last axis. A symbol is an id's place in its block's alphabet."""
 
-    def __init__(self, alphabet_sizes: Sequence[int], n_steps: int) -> None:
-        lanes, self._sizes = np.arange(len(alphabet_sizes), dtype=np.int32), np.array(alphabet_sizes)
-        history = np.zeros((n_steps + 2, len(lanes)), np.uint16)
+    def __init__(self, alphabet_sizes: Sequence[int], n_strands: np.ndarray, n_steps: int) -> None:
+        self._sizes, self._n_strands = np.array(alphabet_sizes), n_strands
+        blocks = np.repeat(np.arange(len(n_strands), dtype=np.int32), n_strands)
+        history = np.zeros((n_steps + 2, len(blocks)), np.uint16)
         self._before_last, self._last, self.symbols = history[:-2], history[1:-1], history[2:]
 
-        # Each lane has a counter for each of its symbols, and an empty one behind them.
-        offsets = arrays.offsets_of(self._sizes + 1).astype(np.int32)
-        self._counters, self._counts = offsets[:-1], np.ones(offsets[-1], np.int16)
+        # Each block has a counter for each of its symbols, and an empty one behind them.
+        self._offsets = offsets = arrays.offsets_of(self._sizes + 1).astype(np.int32)
+        self._counters, self._counts = offsets[blocks], np.ones(offsets[-1], np.int32)
         self._counts[offsets[1:] - 1] = 0
-        self._counted_symbols = arrays.ranges(np.zeros_like(lanes), self._sizes + 1).astype(np.uint16)
+        self._counted_symbols = arrays.ranges(np.zeros_like(self._sizes), self._sizes + 1).astype(np.uint16)
 
         # A context's slot holds the symbol that last followed it, and whether its last two guesses were right.
-        self._contexts = np.zeros(offsets[-1] + len(lanes) * _PAIR_SLOTS, np.uint16)
-        self._pair_slots = offsets[-1] + lanes * _PAIR_SLOTS
+        self._contexts = np.zeros(offsets[-1] + len(n_strands) * _PAIR_SLOTS, np.int32)
+        self._pair_slots = offsets[-1] + blocks * _PAIR_SLOTS
         # The slots that each step of the current stride consulted, and what it found in them.
-        self._slots, self._entries = (np.zeros((_STRIDE, 2, len(lanes)), kind) for kind in (np.intp, np.uint16))
+        self._slots, self._entries = (np.zeros((_STRIDE, 2, len(blocks)), kind) for kind in (np.intp, np.int32))
 
         # The two records make one of 16 states. Each state counts its four outcomes: who was right next.
-        self._states = 16 * lanes
+        self._states = 16 * blocks
         chances = np.stack([1 - _PRIOR_HIT_RATES, _PRIOR_HIT_RATES], axis=1)
         prior = _PRIOR_TRIALS * chances[:, None, :, None] * chances[None, :, None, :]
-        self._outcomes = np.tile(prior.ravel(), len(lanes))
-        self._outcomes_seen, self._n_counted = np.zeros((n_steps, len(lanes)), np.uint8), 0
+        self._outcomes = np.tile(prior.ravel(), (len(n_strands), 1))
+        self._outcomes_seen, self._n_counted = np.zeros((n_steps, len(blocks)), np.uint8), 0
         self._renew(0)
 
     def predict(self, steps: int | slice) -> _Mixture:
@@ -161,7 +179,7 @@ class _Model:
         last, before_last = self._last[steps].astype(np.int32), self._before_last[steps].astype(np.int32)
         self._slots[within, 0] = self._counters + last
         self._slots[within, 1] = self._pair_slots + ((before_last * _SCATTER + last) & _PAIR_MASK)
-        entries = self._contexts.take(self._slots[within], out=self._entries[within], mode="clip").astype(np.int32)
+        entries = self._contexts.take(self._slots[within], out=self._entries[within], mode="clip")
         entry_1, entry_2 = entries[..., 0, :], entries[..., 1, :]
         state = (self._states + ((entry_1 & _THREE) << _TWO) + (entry_2 & _THREE)).astype(np.intp)
         unit, stake_1, stake_2 = self._units[state], self._stakes_1[state], self._stakes_2[state]
@@ -190,29 +208,30 @@ class _Model:
 
     def learn(self, stride: slice) -> None:
         """Take in the symbols of the stride that was just predicted."""
-        symbols = self.symbols[stride, None]
-        hits = (self._entries >> 2 == symbols).astype(np.uint16)
-        self._contexts[self._slots.ravel()] = (symbols * 4 + (self._entries & 1) * 2 + hits).ravel()
-        records = self._entries & 3
+        symbols = self.symbols[stride, None].astype(np.int32)
+        hits, records = (self._entries >> 2 == symbols).view(np.uint8), self._entries.astype(np.uint8) & 3
+        self._contexts[self._slots.ravel()] = (symbols * 4 + ((records & 1) * 2 + hits).astype(np.int32)).ravel()
         self._outcomes_seen[stride] = records[:, 0] * 16 + records[:, 1] * 4 + hits[:, 0] * 2 + hits[:, 1]
         if stride.stop in _RENEWALS:
             self._renew(stride.stop)
 
     def _counts_below(self, symbol: np.ndarray) -> np.ndarray:
-        return self._below.take(self._counters + symbol).astype(np.int32)
+        return self._below.take(self._counters + symbol)
 
     def _renew(self, n_steps: int) -> None:
         fresh, self._n_counted = slice(self._n_counted, n_steps), n_steps
-        _add_counts(self._counts, self._counters, self.symbols[fresh])
-        _add_counts(self._outcomes, 4 * self._states, self._outcomes_seen[fresh])
+        lanes, counts_by_block = arrays.offsets_of(self._n_strands), np.split(self._counts, self._offsets[1:-1])
+        for first, end, counts, outcomes in zip(lanes, lanes[1:], counts_by_block, self._outcomes):
+            counts += np.bincount(self.symbols[fresh, first:end].ravel(), minlength=len(counts))
+            outcomes += np.bincount(self._outcomes_seen[fresh, first:end].ravel(), minlength=len(outcomes))
 
-        totals = self._sizes + n_steps
+        totals = self._sizes + n_steps * self._n_strands
         bounds = arrays.offsets_of(totals).astype(np.int32)
-        self._first_counts, self._last_counts = bounds[:-1], bounds[1:] - 1
-        # The empty counter behind a lane takes the running sum back to zero for the next.
+        self._first_counts, self._last_counts = np.repeat([bounds[:-1], bounds[1:] - 1], self._n_strands, axis=1)
+        # The empty counter behind a block takes the running sum back to zero for the next.
         steps = np.roll(self._counts, 1)
-        steps[self._counters[1:]] = -totals[:-1]
-        self._below, self._symbol_by_count = np.cumsum(steps, dtype=np.int16), None
+        steps[self._offsets[1:-1]] = -totals[:-1]
+        self._below, self._symbol_by_count = np.cumsum(steps, dtype=np.int32), None
 
         # A context's weight is its share of the hits, with half the credit where both were right.
         neither, only_2, only_1, both = self._outcomes.reshape(-1, 4).T
@@ -222,12 +241,10 @@ class _Model:
         self._units, self._stakes_1, self._stakes_2 = np.array([unit, stake_1, stake_2], np.int32)
 
 
-def _add_counts(counts: np.ndarray, origins: np.ndarray, seen: np.ndarray) -> None:
-    """Count what each lane has seen, from its origin on. A few lanes at a time fit in the CPU's cache."""
-    for first in range(0, len(origins), 32):
-        lanes = slice(first, first + 32)
-        added = np.bincount((seen[:, lanes] + (origins[lanes] - origins[first]).astype(np.intp)).ravel())
-        counts[origins[first] : origins[first] + len(added)] += added
+def _lay_out(lengths: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """For blocks of these lengths: at which lane each begins, and how many ids each of its strands has."""
+    n_strands = -(-np.array(lengths) // MOST_STRAND_IDS)
+    return arrays.offsets_of(n_strands), _STRAND_LENGTHS[np.searchsorted(_STRAND_LENGTHS, lengths / n_strands)]
 
 
 def _whole_strides(n_ids: int) -> int:
@@ -259,26 +276,29 @@ def _carried(sums: np.ndarray) -> np.ndarray:
     return words
 
 
-def _pack(ids: np.ndarray, alphabet: np.ndarray, words: np.ndarray) -> bytes:
+def _pack(ids: np.ndarray, alphabet: np.ndarray, n_words: np.ndarray, words: np.ndarray) -> bytes:
     code = np.empty((len(words), 3), np.uint8)
     for place in range(3):
         code[:, place] = words.view(np.uint8)[place::4]
     gaps = np.diff(alphabet, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4)
     deflate = zlib.compressobj(wbits=-9, memLevel=6, strategy=zlib.Z_RLE)
     listing = deflate.compress(gaps.T.tobytes()) + deflate.flush()
-    return _HEADER.pack(zlib.crc32(ids.astype("<u4")), len(ids), len(listing)) + listing + code.tobytes()
+    header = _HEADER.pack(zlib.crc32(ids.astype("<u4")), len(ids), len(listing))
+    return header + listing + n_words.astype("<u2").tobytes() + code.tobytes()
 
 
-def _unpack(block: bytes) -> tuple[int, int, np.ndarray, np.ndarray]:
-    """A block's checksum, number of ids, alphabet and words."""
+def _unpack(block: bytes) -> tuple[int, int, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's checksum, number of ids and alphabet, the number of words in each strand, and the words."""
     try:
         checksum, length, n_listed = _HEADER.unpack_from(block)
-        listing, code = block[_HEADER.size : _HEADER.size + n_listed], block[_HEADER.size + n_listed :]
+        listing, rest = block[_HEADER.size : _HEADER.size + n_listed], block[_HEADER.size + n_listed :]
         gaps = np.frombuffer(zlib.decompress(listing, wbits=-9), np.uint8).reshape(4, -1)
+        n_words = np.frombuffer(rest, "<u2", -(-length // MOST_STRAND_IDS))
     except (struct.error, zlib.error, ValueError) as error:
         raise CorruptBlock(f"a block cannot be read: {error}") from error
-    if not 0 < gaps.shape[1] <= length <= MOST_BLOCK_IDS or len(code) < 6 or len(code) % 3:
+    code = rest[n_words.nbytes :]
+    if not 0 < gaps.shape[1] <= length <= MOST_BLOCK_IDS or n_words.min() < 2 or len(code) != 3 * n_words.sum():
         raise CorruptBlock("the sizes in a block contradict each other")
     alphabet = np.cumsum(np.ascontiguousarray(gaps.T).view("<u4"), dtype="<u4")
     words = np.ndarray(len(code) // 3, "<u4", code + b"\0", strides=3) & ((1 << _WORD_BITS) - 1)
-    return checksum, length, alphabet, words
+    return checksum, length, alphabet, n_words, words

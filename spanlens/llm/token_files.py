@@ -24,10 +24,10 @@ from spanlens.operators.ordered import cut_by_range
 CHUNKS = "shard int, start long, n_ids long, doc_ids array<long>, lengths array<long>, blocks array<binary>"
 
 # A chunk has this many blocks, unless one document needs more.
-BLOCKS_PER_CHUNK = 32
+BLOCKS_PER_CHUNK = 4
 
 # The coder works on about this many blocks side by side, in about 150 MB.
-LANES = 1024
+BLOCKS_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,7 @@ def _encode_shard(batches: Batches, tokenizer: str, end_id: int, block_ids: int)
 def _filling_the_lanes(chunks: Iterator[_Chunk]) -> Iterator[list[_Chunk]]:
     group, n_blocks = [], 0
     for chunk in chunks:
-        if group and n_blocks + len(chunk.blocks) > LANES:
+        if group and n_blocks + len(chunk.blocks) > BLOCKS_AT_ONCE:
             yield group
             group, n_blocks = [], 0
         group.append(chunk)
@@ -105,7 +105,7 @@ def _chunks(batches: Batches, encoder: tokens.Encoder, end_id: int, block_ids: i
 
 def _decode_chunks(batches: Batches, shard_starts: dict[int, int]) -> Iterator[Columns]:
     for batch in batches:
-        for first, end in arrays.portions(np.diff(unpack_lists(batch["blocks"])[1]), LANES):
+        for first, end in arrays.portions(np.diff(unpack_lists(batch["blocks"])[1]), BLOCKS_AT_ONCE):
             chunks = batch.slice(first, end - first).to_pylist()
             decoded = _by_lanes(range_coder.decode, [block for chunk in chunks for block in chunk["blocks"]])
             for chunk in chunks:
@@ -122,6 +122,6 @@ def _decode_chunks(batches: Batches, shard_starts: dict[int, int]) -> Iterator[C
 
 
 def _by_lanes(code: Callable[[list], list], blocks: list) -> Iterator:
-    """Code the blocks ``LANES`` at a time, so that not even a huge document needs more memory."""
-    for first in range(0, len(blocks), LANES):
-        yield from code(blocks[first : first + LANES])
+    """Code the blocks ``BLOCKS_AT_ONCE`` at a time, so that not even a huge document needs more memory."""
+    for first in range(0, len(blocks), BLOCKS_AT_ONCE):
+        yield from code(blocks[first : first + BLOCKS_AT_ONCE])

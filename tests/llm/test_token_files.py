@@ -43,6 +43,16 @@ def test_many_short_blocks_come_back_exactly():
     assert all(map(np.array_equal, range_coder.decode(range_coder.encode(blocks)), blocks))
 
 
+def test_blocks_of_uneven_strands_do_not_depend_on_their_company():
+    strand = range_coder.MOST_STRAND_IDS
+    lengths = [strand - 1, strand, strand + 1, 2 * strand + 1, 7 * strand - 3, FULL - strand + 1, FULL - 1]
+    blocks = [RANDOM.zipf(1.3, length) % 5_000 for length in lengths]
+    together = range_coder.encode(blocks)
+    assert together == [range_coder.encode([ids])[0] for ids in blocks]
+    assert all(map(np.array_equal, range_coder.decode(together), blocks))
+    assert all(np.array_equal(range_coder.decode([block])[0], ids) for block, ids in zip(together, blocks))
+
+
 def test_each_order_of_context_pays_off(coded):
     bits = {name: 8 * len(block) / FULL for name, block in coded.items()}
     assert bits["skewed"] < 5.5 and bits["cycle"] < 0.5 and bits["pairs"] < 0.5
