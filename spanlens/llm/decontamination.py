@@ -3,6 +3,9 @@
 Texts are normalised to their words: runs of digits, letters A-Z in lower case, and anything beyond ASCII. So a passage
 is found whatever its case, punctuation and line breaks. The automaton reads each normalised text once, and its matches
 are mapped back to the characters of the original. The documents are not shuffled.
+
+A benchmark that is too large for one automaton is dealt into parts. Each part but the last leaves only its findings in
+the few documents that it hits. Those are joined to the documents for the last pass, so no pass copies the corpus.
 """
 
 from collections import defaultdict
@@ -21,15 +24,17 @@ from pyspark.sql import functions as F
 from spanlens.functions.sql import quoted
 from spanlens.llm import arrays
 from spanlens.llm.batches import Columns, numbers, pack_lists, unpack_lists
-from spanlens.llm.corpus import annotate, settle, text_rows, unwrap
+from spanlens.llm.corpus import KEY, annotate, settle, text_rows
 from spanlens.llm.texts import Texts, Words, byte_table
+from spanlens.operators.joins import lookup, union_all
 
 # A byte of benchmark becomes about ``window`` nodes of 50 bytes, so this bounds an automaton at about 250 MB.
 AUTOMATON_BYTES = 500_000
 
 _WORD_TABLE = byte_table(bytes(byte for byte in range(128) if not chr(byte).isalnum()), lower_case=True)
 _SPANS = "array<struct<first_word: long, end_word: long, start: long, end: long>>"
-_FINDINGS = ("n_words", "n_hit", "spans", "item_ids")
+_FINDINGS = f"n_words long, n_hit long, spans {_SPANS}, item_ids array<string>"
+_NO_FINDINGS = {"spans": f"cast(NULL AS {_SPANS})", "item_ids": "cast(NULL AS array<string>)"}
 
 
 def find_leaks(
@@ -55,15 +60,20 @@ def find_leaks(
     ).distinct()
     n_parts = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // automaton_bytes + 1
 
-    rows = text_rows(documents, carry, spans=f"cast(NULL AS {_SPANS})", item_ids="cast(NULL AS array<string>)")
-    for part in range(n_parts):
+    def scan(rows: DataFrame, part: int, schema: str) -> DataFrame:
         share = items.where(F.pmod(F.xxhash64("text"), F.lit(n_parts)) == part).toArrow()
         windows = documents.sparkSession.sparkContext.broadcast(_Windows.of(share, window))
-        is_last = part == n_parts - 1
-        schema = f"n_words long, n_hit long, spans {_SPANS}, item_ids array<string>{'' if is_last else ', text binary'}"
-        rows = annotate(rows, partial(_scan, windows=windows), schema, ["text", "spans", "item_ids"], wrapped=True)
-        rows = rows if is_last else settle(rows)
-    return unwrap(rows, _FINDINGS)
+        return annotate(rows, partial(_scan, windows=windows), schema, [*KEY, "text", *_NO_FINDINGS])
+
+    if n_parts == 1:
+        return scan(text_rows(documents, carry, **_NO_FINDINGS), 0, _FINDINGS)
+    texts, keyed = text_rows(documents, **_NO_FINDINGS), f"doc_id long, text_hash long, {_FINDINGS}"
+    hits = union_all(*[settle(scan(texts, part, keyed).where("n_hit > 0")) for part in range(n_parts - 1)])
+    earlier = hits.groupBy(*KEY).agg(
+        F.flatten(F.collect_set("spans")).alias("spans"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+    )
+    return scan(lookup(text_rows(documents, carry), earlier, KEY, "left"), n_parts - 1, _FINDINGS)
 
 
 @dataclass(frozen=True)
@@ -131,7 +141,7 @@ def _scan(batch: pa.RecordBatch, windows: Broadcast) -> Columns:
         offsets, first_word=firsts - bases[owners], end_word=ends - bases[owners], start=start - zero, end=end - zero
     )
     return {
-        "text": batch["text"],
+        **{name: batch[name] for name in KEY},
         "n_words": np.diff(words.offsets),
         "n_hit": arrays.sums(ends - firsts, offsets),
         "spans": spans,

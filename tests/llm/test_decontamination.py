@@ -3,6 +3,7 @@
 import pytest
 
 from spanlens.llm import decontamination, queries, statements
+from spanlens.llm.corpus import read_table, settle
 from tests.builders import frame
 from tests.compare import assert_same_rows
 from tests.llm.samples import assert_matches_sql, documents, prose
@@ -40,6 +41,15 @@ def test_spans_point_into_the_original_text(spark, automaton_bytes):
     assert_same_rows(found, expected)
 
 
+def test_a_benchmark_in_parts_gives_the_same_findings_and_writes_no_texts(spark, corpus_dir, monkeypatch):
+    docs, benchmark = (read_table(spark, corpus_dir, name) for name in ("documents", "benchmark"))
+    n_bytes, written = benchmark.selectExpr("sum(octet_length(text))").first()[0], []
+    monkeypatch.setattr(decontamination, "settle", lambda rows: written.append(rows.columns) or settle(rows))
+    in_parts = decontamination.find_leaks(docs, benchmark, automaton_bytes=n_bytes // 3)
+    assert_same_rows(in_parts, decontamination.find_leaks(docs, benchmark))
+    assert len(written) >= 2 and not any("text" in names for names in written)
+
+
 def test_an_empty_benchmark_leaks_nothing(spark):
     leaks = decontamination.find_leaks(documents(spark, [(1, "a b")]), frame(spark, "item_id long, text string", []))
     assert_same_rows(leaks, [(1, 2, 0, [], [])])
