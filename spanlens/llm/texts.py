@@ -58,10 +58,14 @@ class Texts:
         """Small numbers that are equal exactly where the texts are."""
         return self.to_arrow().dictionary_encode().indices.to_numpy()
 
+    def find(self, members: bytes) -> np.ndarray:
+        """The positions in ``data`` of the bytes that are among ``members``."""
+        found = self.data.tobytes().translate(bytes(byte in members for byte in range(256)))
+        return np.flatnonzero(np.frombuffer(found, bool))
+
     def count(self, members: bytes) -> np.ndarray:
         """How many bytes of each text are among ``members``."""
-        found = self.data.tobytes().translate(bytes(byte in members for byte in range(256)))
-        return np.diff(np.searchsorted(np.flatnonzero(np.frombuffer(found, bool)), self.offsets))
+        return np.diff(np.searchsorted(self.find(members), self.offsets))
 
     def characters_before(self, positions: np.ndarray) -> np.ndarray:
         """How many code points lie before each of these byte positions."""

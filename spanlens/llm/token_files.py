@@ -26,8 +26,8 @@ CHUNKS = "shard int, start long, n_ids long, doc_ids array<long>, lengths array<
 # A chunk has this many blocks, unless one document needs more.
 BLOCKS_PER_CHUNK = 4
 
-# The coder works on about this many blocks side by side, in about 150 MB.
-BLOCKS_AT_ONCE = 128
+# The coder works on this many blocks side by side: enough to make its steps wide, and few enough for the CPU's cache.
+BLOCKS_AT_ONCE = 32
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,8 @@
 """Encoding batches of texts with the ``tokenizers`` library, which is spared the words that it saw lately.
 
-Most tokenizers never let a token reach across the blank before a word, or from a word into the comma or full stop after
-it. For those, a text's tokens are its words' tokens in a row, and remembering words is several times faster than
-encoding every text afresh.
+Most tokenizers never let a token reach across the blank before a word, or from a word into the punctuation after it.
+For those, a text's tokens are its words' tokens in a row, and remembering words is several times faster than encoding
+every text afresh.
 """
 
 import os
@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain, repeat
 from operator import attrgetter
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +35,14 @@ _PLAIN_WORD = f"^ [{''.join(_PLAIN_LETTERS)}]+$"
 _ID_OF_TOKEN = attrgetter("id")
 _IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
+# Marks that end a word. Some tokenizers take the other two for parts of it.
+_MARKS = [mark for mark in punctuation if mark not in "'_"]
+
 # A tokenizer is used word by word only if that gives the same tokens and spans for this made-up text.
 _PROBE = (
     "It's the  best of the\tworlds,\n\nisn't it? \n 12 345.\nΟΔΟΣ e\u0301té \xa0 漢字 🙂 (in the end) "
     f"camelCase ÉTÉ, e.g. one,two... three.\n\n{' '.join(_PLAIN_LETTERS)} {''.join(_PLAIN_LETTERS)}  "
+    f"{' '.join(f'it{mark} of{mark}the' for mark in _MARKS)}  "
 )
 
 
@@ -81,9 +86,10 @@ class Encoder:
         self._with_spans = with_spans
         self.id_type = np.dtype("<u2" if max(self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
 
-        added = [token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values()]
+        added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._opens_word = np.arange(256) > SPACE
-        self._opens_word[[*_WIDE_SPACE_LEADS, *added]] = False
+        self._opens_word[[*_WIDE_SPACE_LEADS, *(token[0] for token in added)]] = False
+        self._marks = "".join(_MARKS).encode().translate(None, b"".join(added))
 
         self._spelling = self._learn_spelling()
         self._memory = _WordMemory(self.id_type, with_spans)
@@ -126,8 +132,8 @@ class Encoder:
         is_cut[self._word_starts(texts.data)] = True
         # What follows a text's last byte belongs to another text.
         is_cut[texts.offsets - 1] = False
-        marks = np.flatnonzero((texts.data[1:] == ord(",")) | (texts.data[1:] == ord(".")))
-        is_cut[marks[_IS_ASCII_LETTER.take(texts.data.take(marks))] + 1] = is_cut[texts.offsets] = True
+        marks = texts.find(self._marks)
+        is_cut[marks[_IS_ASCII_LETTER.take(texts.data.take(marks - 1))]] = is_cut[texts.offsets] = True
         words = Texts(texts.data, np.flatnonzero(is_cut))
 
         # A word's tokens are a range in one of three pools: those remembered, and those of new plain and other words.

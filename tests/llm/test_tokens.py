@@ -2,6 +2,7 @@
 
 from collections import Counter
 from random import Random
+from string import punctuation
 
 import pyarrow as pa
 import pytest
@@ -41,6 +42,19 @@ def test_remembered_words_give_the_tokens_of_whole_texts_even_after_forgetting(n
         assert_encodes_like_the_tokenizer(encoder, path, texts)
 
 
+@pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER])
+@pytest.mark.parametrize("with_spans", [False, True])
+def test_words_are_parted_from_any_punctuation_but_added_tokens_stay_whole(name, with_spans, tmp_path):
+    tokenizer = Tokenizer.from_file(tokens.tokenizer_file(name))
+    tokenizer.add_special_tokens(["[MASK]", "<a.b>"])
+    tokenizer.save(extended := str(tmp_path / "extended.json"))
+    random, pieces = Random(5), [*punctuation, *["it", " the", "É", "s"] * 8, *PIECES, "\u0338", "[MASK]", "<a.b>"]
+    for path in (tokens.tokenizer_file(name), extended):
+        encoder = tokens.Encoder(path, with_spans)
+        assert encoder._by_word
+        assert_encodes_like_the_tokenizer(encoder, path, ["".join(random.choices(pieces, k=20)) for _ in range(2000)])
+
+
 def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts(tmp_path):
     vocabulary = {"e": 0, " ": 1, "e ": 2, "?": 3}
     Tokenizer(models.BPE(vocabulary, [("e", " ")], unk_token="?")).save(path := str(tmp_path / "spanning.json"))
