@@ -25,8 +25,8 @@ def similar_captures(
 ) -> DataFrame:
     """For each capture, the ``limit`` others whose cycles per template are most alike, as baselines for it.
 
-    Every template counts, however rare. The search is exact up to ``cell_size`` captures and approximate beyond, but
-    ``similarity`` is always the exact cosine of the pair.
+    Every template counts, however rare. The search is exact for a fleet of any size, in which ``cell_size`` captures
+    are searched at a time, and ``similarity`` is the cosine of the pair.
     """
     weights = materialise(template_weights(zones.where(RUNS_FORWARD), texts, "total_tsc"))
     units = normalised(weights, "sqrt(sum(weight * weight))")

@@ -1,10 +1,12 @@
-"""Approximate nearest neighbours of sparse unit vectors, in work that grows about linearly with their number.
+"""The exact nearest neighbours of sparse unit vectors, found in two passes.
 
-The points are put into small overlapping cells of two kinds, and every cell is searched exactly.
+1. *Carving* finds good neighbours cheaply. A crowded cell draws some of its points as pivots and hands each point to
+   its few nearest ones, until every cell is small enough to search. A point's last neighbour there sets its *bound*.
+2. Each axis lists all points that use it, by weight, and the lists are cut into *tiles*. A point visits every tile
+   that could hold something more similar than its bound.
 
-* Points that are alike overall meet by *carving*. A crowded cell draws some of its points as pivots and hands each
-  point to its few nearest ones, until every cell is small. Dense regions are simply carved more often.
-* Points that share only a few rare axes are equally far from most pivots. They meet in a cell for each such axis.
+Tasks stay small however crowded an axis is. The work in all depends on how much the bounds rule out: at worst, every
+point is compared with every other.
 """
 
 from itertools import chain, repeat
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from spanlens.cluster import shuffle_width
 from spanlens.functions.sql import columns
 from spanlens.operators.joins import lookup, union_all
-from spanlens.operators.ordered import top_per_group
+from spanlens.operators.ordered import rank_table, top_per_group
 from spanlens.shipping import ship_library
 from spanlens.workspace import materialise
 
@@ -29,42 +31,105 @@ POINTS_PER_SHARD = 4_096
 # Vectors are multiplied as dense blocks of this many axes at a time.
 AXES_PER_BLOCK = 1_024
 
-# A point joins the cell of an axis on which it has at least this weight, as it can on no more than 64.
-HEAVY_WEIGHT = 1 / 8
+# Bounds are loosened by this much, so that rounding cannot rule out a neighbour.
+_SLACK = 1e-9
 
 _POINT = ["id", "axes", "weights"]
+_ENTRIES = "inline(arrays_zip(axes, weights)) AS (axis, weight)"
+_PAIRS = "id bigint, neighbour_id bigint, similarity double"
 
 # The number of pivots that a point goes to in the first carvings; in later ones it goes to one.
 OVERLAPS = (4, 3, 2)
 
 
 def nearest_neighbours(points: DataFrame, k: int, seed: int = 0, cell_size: int = CELL_SIZE) -> DataFrame:
-    """For each ``id``, with its ``axes`` and ``weights``, the ``k`` others found most similar, as ``neighbour_id``."""
+    """For each ``id``, with its ``axes`` and ``weights``, the ``k`` most similar others, as ``neighbour_id``.
+
+    ``seed`` and ``cell_size`` steer the work, and can change the result only among equally similar points.
+    """
     ship_library(points.sparkSession)
     # Of many equal vectors only the first few can be anyone's neighbours. The rest borrow the first one's answer.
     keyed = points.withColumn("shape", F.xxhash64("axes", "weights"))
     searched = materialise(top_per_group(keyed, ["shape"], ["id"], k + 1))
-    cells = _carve(searched.select(_POINT), seed, cell_size)
-    if searched.count() > cell_size:
-        cells = cells.unionByName(_axis_cells(searched.select(_POINT), cell_size))
-    found = _search_cells(cells, k)
+    found = _search_cells(_carve(searched.select(_POINT), seed, cell_size), k)
     # A point that only met small cells still gets k neighbours: a few fixed ones stand by, ranked below all others.
     stand_ins = F.lit([row.id for row in searched.select("id").orderBy("id").limit(k + 1).collect()])
     spare = searched.select("id", F.explode(stand_ins.cast("array<bigint>")).alias("neighbour_id"), F.lit(-np.inf))
-    offered = found.union(spare).where("id != neighbour_id")
-    merged = offered.groupBy("id", "neighbour_id").agg(*columns(similarity="max(similarity)"))
-    best = materialise(top_per_group(merged, ["id"], [F.desc("similarity"), "neighbour_id"], k))
+    best = _most_similar(found.union(spare), k)
+    if (n_points := searched.count()) > cell_size:
+        bounds = best.groupBy("id").agg(*columns(bound="min(similarity)"))
+        bounded = materialise(searched.select(_POINT).join(bounds, "id"))
+        better = _search_tiles(bounded, *_plan_visits(bounded, n_points, cell_size), k)
+        best = _most_similar(best.unionByName(better), k)
     answers = best.join(searched.where("position = 1").select("id", "shape"), "id").select("shape", "neighbour_id")
     borrowed = lookup(keyed.join(searched, "id", "left_anti"), answers, ["shape"])
     return best.select("id", "neighbour_id").union(borrowed.select("id", "neighbour_id"))
 
 
-def _axis_cells(points: DataFrame, cell_size: int) -> DataFrame:
-    """A cell for each axis on which few points are heavy. An axis that many are heavy on shows in the carving."""
-    entries = points.selectExpr("*", "inline(arrays_zip(axes, weights)) AS (axis, weight)")
-    members = entries.where(f"abs(weight) >= {HEAVY_WEIGHT}").select(*_POINT, *columns(cell="xxhash64('axis', axis)"))
-    rare = members.groupBy("cell").count().where(f"count BETWEEN 2 AND {cell_size:d}")
-    return lookup(members, rare, ["cell"], "left_semi")
+def _most_similar(offered: DataFrame, k: int) -> DataFrame:
+    pairs = offered.where("id != neighbour_id").groupBy("id", "neighbour_id")
+    merged = pairs.agg(*columns(similarity="max(similarity)"))
+    return materialise(top_per_group(merged, ["id"], [F.desc("similarity"), "neighbour_id"], k).drop("position"))
+
+
+def _probes(points: DataFrame) -> DataFrame:
+    """Where to look: whatever beats a point's ``bound`` has a weight from ``low`` to ``high`` on one such ``axis``.
+
+    A point takes its heaviest axes until the length of the rest is under the bound, for sharing only the rest cannot
+    give more than that length. And the angles of two points to an axis differ by at most the angle between them.
+    """
+    entries = points.selectExpr("id", "bound", _ENTRIES)
+    rest = F.expr("sqrt(sum(weight * weight) OVER (PARTITION BY id ORDER BY abs(weight), axis))")
+    needed = entries.withColumn("rest", rest).where(f"rest >= bound - {_SLACK}")
+    angle, reach = "acos(greatest(least(weight, 1), -1))", f"acos(greatest(least(bound, 1) - {_SLACK}, -1))"
+    limits = columns(low=f"cos(least({angle} + {reach}, pi()))", high=f"cos(greatest({angle} - {reach}, 0))")
+    return needed.select("id", "axis", *limits)
+
+
+def _plan_visits(points: DataFrame, n_points: int, tile_size: int) -> tuple[DataFrame, DataFrame]:
+    """The members of each ``tile`` and its visitors, by ``id``.
+
+    Tiles with negative numbers hold every point once. A point visits those instead if that is less work, or if its
+    bound is negative, so that even points which share no axis with it can beat the bound.
+    """
+    probes = materialise(_probes(points))
+    entries = points.selectExpr("id", _ENTRIES)
+    listed = rank_table(lookup(entries, probes.select("axis").distinct(), ["axis"]), ["axis", "weight", "id"])
+    members = materialise(listed.selectExpr("id", "axis", "weight", f"(position - 1) div {tile_size:d} AS tile"))
+    spans = members.groupBy("axis", "tile").agg(*columns(lightest="min(weight)", heaviest="max(weight)"))
+    reached = lookup(probes, spans, ["axis"]).where(f"heaviest >= low - {_SLACK} AND lightest <= high + {_SLACK}")
+    routes = points.join(reached.groupBy("id").agg(*columns(tiles="collect_set(tile)")), "id", "left")
+
+    n_tiles = 1 + n_points // tile_size
+    tiles = f"if(bound >= 0 AND size(tiles) < {n_tiles}, tiles, sequence(-{n_tiles}L, -1L))"
+    everyone = points.selectExpr("id", f"-1 - pmod(xxhash64(id), {n_tiles}) AS tile")
+    return members.select("id", "tile").union(everyone), materialise(routes.selectExpr("id", f"explode({tiles}) tile"))
+
+
+def _search_tiles(points: DataFrame, members: DataFrame, visits: DataFrame, k: int) -> DataFrame:
+    """Each visitor's best ``k`` in a tile, if they beat its bound. Visitors come in shards, which all get the tile."""
+
+    def search(visitors: pd.DataFrame, tile: pd.DataFrame) -> pd.DataFrame:
+        visitors, tile = visitors.sort_values("id"), tile.sort_values("id")
+        ids, others, bounds = visitors["id"].to_numpy(), tile["id"].to_numpy(), visitors["bound"].to_numpy()
+        similarity = _dot_products(visitors, tile)
+        similarity[ids[:, None] == others] = -np.inf
+        improved = np.flatnonzero(similarity.max(axis=1) > bounds)
+        best = np.argsort(-similarity[improved], axis=1, kind="stable")[:, :k]
+        rows, best = np.repeat(improved, best.shape[1]), best.ravel()
+        found = pd.DataFrame({"id": ids[rows], "neighbour_id": others[best], "similarity": similarity[rows, best]})
+        return found[found["similarity"] > bounds[rows]]
+
+    sizes = visits.groupBy("tile").agg(*columns(n_shards=f"1 + count(*) div {POINTS_PER_SHARD}"))
+    shards = lookup(visits, sizes, ["tile"]).selectExpr("id", "tile", "pmod(xxhash64(id), n_shards) AS shard")
+    copies = lookup(members.distinct(), sizes, ["tile"]).join(points, "id")
+    tiles = copies.selectExpr(
+        "tile AS visited", "explode(sequence(0L, n_shards - 1)) AS shard", *[f"{name} AS {name}" for name in _POINT]
+    )
+    width = shuffle_width(points.sparkSession)
+    visitors = shards.join(points, "id").repartition(width, "tile", "shard").groupBy("tile", "shard")
+    paired = visitors.cogroup(tiles.repartition(width, "visited", "shard").groupBy("visited", "shard"))
+    return paired.applyInPandas(search, _PAIRS)
 
 
 def _carve(points: DataFrame, seed: int, cell_size: int) -> DataFrame:
@@ -114,7 +179,7 @@ def _search_cells(cells: DataFrame, k: int) -> DataFrame:
         return pd.DataFrame({"id": np.repeat(ids, best.shape[1]), **found})
 
     spread = cells.repartition(shuffle_width(cells.sparkSession), "cell")
-    return spread.groupBy("cell").applyInPandas(search, "id bigint, neighbour_id bigint, similarity double")
+    return spread.groupBy("cell").applyInPandas(search, _PAIRS)
 
 
 def _dot_products(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:

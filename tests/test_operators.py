@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from spanlens.operators import copies, intervals, ordered
+from spanlens.operators import copies, intervals, neighbours, ordered
 from spanlens.operators.as_of import as_of
 from spanlens.operators.chains import follow_chains
 from spanlens.operators.graphs import shortest_hops, strong_components
@@ -165,3 +165,23 @@ def test_neighbours_are_found_among_clusters_copies_and_loners(spark):
     fifth_best = np.sort(similarity, axis=1)[:, -5]
     assert Counter(own for own, other in set(found) if own != other) == dict.fromkeys(range(len(vectors)), 5)
     assert np.mean([similarity[own, other] >= fifth_best[own] - 1e-9 for own, other in found]) > 0.95
+
+
+@pytest.mark.parametrize(
+    "n_axes, n_used, least_weight",
+    [(40, 4, 0.5), (1500, 100, 0.9), (5, 4, -1)],
+    ids=["crowded axes", "no heavy axis", "signed weights"],
+)
+def test_no_neighbour_is_missed(spark, monkeypatch, n_axes, n_used, least_weight):
+    monkeypatch.setattr(neighbours, "POINTS_PER_SHARD", 200)
+    random, vectors = np.random.default_rng(6), np.zeros((600, n_axes))
+    for own in vectors:
+        own[random.choice(n_axes, n_used, replace=False)] = random.uniform(least_weight, 1, n_used)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    sparse = [(number, own.nonzero()[0].tolist(), own[own != 0].tolist()) for number, own in enumerate(vectors)]
+    points = frame(spark, "id bigint, axes array<int>, weights array<double>", sparse)
+    found = np.array(sorted(set(rows_of(nearest_neighbours(points, 5, cell_size=32)))))
+
+    similarity = vectors @ vectors.T
+    np.fill_diagonal(similarity, -np.inf)
+    assert np.sort(similarity[tuple(found.T)].reshape(-1, 5)) == pytest.approx(np.sort(similarity)[:, -5:], abs=1e-9)
