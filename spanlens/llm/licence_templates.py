@@ -1,5 +1,6 @@
 """The standard wording of common licences, and the one-line notices by which people refer to them."""
 
+from importlib.resources import files
 from typing import NamedTuple
 
 
@@ -40,18 +41,35 @@ _NAMES = (
     ("MPL-2.0", "Mozilla Public License, v. 2.0", "mozilla 2.0"),
 )
 
-# The first two lines of the licences that are too long to list here.
+# The titles of the long licences.
 _TITLES = (
     ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007", "affero"),
     ("Apache-2.0", "Apache License Version 2.0, January 2004", "apache 2.0"),
+    ("GPL-1.0", "GNU GENERAL PUBLIC LICENSE Version 1, February 1989", "general 1 1989"),
     ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991", "general 2"),
     ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007", "general 3"),
     ("LGPL-2.0", "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991", "library 2"),
     ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999", "lesser 2.1"),
     ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007", "lesser 3"),
+    ("MPL-1.1", "MOZILLA PUBLIC LICENSE Version 1.1", "mozilla 1.1"),
     ("MPL-2.0", "Mozilla Public License Version 2.0", "mozilla 2.0"),
 )
 
+# The licences whose full texts lie in this folder, with their key terms. Old versions are among them so that they are
+# not taken for their successors.
+_FOLDER = files("spanlens.llm") / "licence_texts"
+_FULL_TEXTS = (
+    ("Apache-2.0", "apache 2.0"),
+    ("GPL-1.0", "gnu general"),
+    ("GPL-2.0", "gnu general"),
+    ("GPL-3.0", "gnu general"),
+    ("LGPL-2.0", "gnu library"),
+    ("LGPL-2.1", "gnu lesser"),
+    ("LGPL-3.0", "gnu lesser"),
+    ("MPL-1.1", "mozilla 1.1"),
+    ("MPL-2.0", "mozilla 2.0"),
+)
+
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -119,6 +137,7 @@ TEMPLATES = (
     Template("MIT", _MIT, "sublicense"),
     Template("MPL-2.0", _MOZILLA, "mozilla 2.0"),
     *map(Template._make, _TITLES),
+    *(Template(licence, (_FOLDER / f"{licence}.txt").read_text("utf-8"), terms) for licence, terms in _FULL_TEXTS),
     *(Template(licence, notice.format(name), terms) for licence, name, terms in _NAMES for notice in _NOTICES),
     *(Template(each, f"SPDX-License-Identifier: {each}", each) for each in dict.fromkeys(name[0] for name in _NAMES)),
 )

@@ -31,6 +31,9 @@ CUES = ("licen", "copyright", "rights reserved", "permission", "distribut", "war
 # Legal sentences belong to one passage if no more than this many others stand between them.
 MOST_GAP = 4
 
+# A licence's name and version on lines of their own, in lower case, perhaps with a date.
+_TITLE = r"(?m)^[^\w\r\n]*+((?:\p{L}++ ++){1,4}licen[cs]e\W++version [\d.]++(?:, [\w ]++)?)[^\w\r\n]*+$"
+
 _TERMS = r"regexp_extract_all({}, r'\p{{L}}+|\d+(?:\.\d+)?', 0)"
 _RESULTS = ("path", "licence", "origin", "similarity", "declared_in")
 
@@ -47,9 +50,10 @@ def scan(
 
     ``origin`` is ``licence_file``, ``header`` for a passage anywhere in another file, ``inherited``, or ``none`` with
     the rest null. Passages are the sentences that have one of the ``cues``, alone and in runs, and a licence file's
-    title and whole text. Each takes its closest template if that reaches ``least_similarity``. The closer of title and
-    whole text decides, or else the match with most shared terms; ties go to the first licence by name. A licence file
-    that matches nothing, even an empty one, is ``UNKNOWN``. Those of one folder are inherited joined by ``AND``.
+    whole text, opening and first title, wherever that stands. Each takes its closest template if that reaches
+    ``least_similarity``. The closest of whole text, opening and title decides, or else the match with most shared
+    terms; ties go to the first licence by name. A licence file that matches nothing, even an empty one, is ``UNKNOWN``.
+    Those of one folder are inherited joined by ``AND``.
 
     Paths may use either slash. A row without a path inherits nothing, and a null text states nothing. Repeated
     rows get the same answer each.
@@ -79,7 +83,7 @@ def scan(
 def _inspect(files: DataFrame, cues: Sequence[str], carry: Sequence[str]) -> DataFrame:
     """Each file's ``folder``, and its legal ``passages`` with their digest ``notice``, if any.
 
-    The first two passages are a licence file's whole text and its title, and are empty for other files.
+    The first three passages are a licence file's whole text, opening and title, and are empty for other files.
     """
 
     def has_cue(text: Column) -> Column:
@@ -93,13 +97,14 @@ def _inspect(files: DataFrame, cues: Sequence[str], carry: Sequence[str]) -> Dat
         filter(marks, (mark, i) -> coalesce(mark - get(marks, i - 1) > {MOST_GAP + 1}, true)),
         filter(marks, (mark, i) -> coalesce(get(marks, i + 1) - mark > {MOST_GAP + 1}, true)),
         (first, last) -> array_join(slice(sentences, first, last - first + 1), ' '))"""
-    whole_and_title = "if(is_licence_file, array(text, array_join(slice(sentences, 1, 2), ' ')), array('', ''))"
+    overall = F.array("text", F.expr("array_join(slice(sentences, 1, 2), ' ')"), F.regexp_extract("text", _TITLE, 1))
+    leading = F.when(F.col("is_licence_file"), overall).otherwise(F.lit(["", "", ""]))
     passages = f"array_distinct(concat({runs}, transform(marks, mark -> sentences[mark - 1])))"
     return (
         rows.withColumn("is_licence_file", F.expr("lower(coalesce(try_element_at(names, -1), ''))").rlike(LICENCE_FILE))
         .withColumn("sentences", F.when(has_cue(F.col("text")), sentences).otherwise(F.array()))
         .withColumn("marks", marks)
-        .withColumn("passages", F.expr(f"concat({whole_and_title}, {passages})"))
+        .withColumn("passages", F.concat(leading, F.expr(passages)))
         .withColumn("notice", F.expr("if(is_licence_file OR size(marks) > 0, md5(to_json(passages)), NULL)"))
         .withColumn("folder", F.expr("array_join(slice(names, 1, greatest(size(names) - 1, 0)), '/')"))
         .drop("doc_id", "text_hash", "text", "names", "sentences", "marks")
@@ -155,8 +160,8 @@ def _best_matches(vectors: DataFrame, least_similarity: float) -> DataFrame:
         .where(f"n_found = n_keys AND similarity >= {least_similarity:f}")
     )
     closest = top_per_group(cosines, ["notice", "number"], [F.desc("similarity"), F.desc("n"), "licence"], 1)
-    whole_or_title = F.expr("if(number < 2, similarity, NULL)").desc_nulls_last()
-    best = top_per_group(closest, ["notice"], [whole_or_title, F.desc("n"), F.desc("similarity"), "licence"], 1)
+    overall = F.expr("if(number < 3, similarity, NULL)").desc_nulls_last()
+    best = top_per_group(closest, ["notice"], [overall, F.desc("n"), F.desc("similarity"), "licence"], 1)
     return best.select("notice", "licence", "similarity")
 
 

@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from importlib.resources import files
 
 import pytest
 
@@ -43,6 +44,18 @@ def test_files_state_a_licence_or_inherit_the_nearest(spark):
     assert_same_rows(found.select("path", "licence", "origin", "declared_in"), [(row[0], *row[2:]) for row in tree])
 
 
+def test_full_licence_texts_are_recognised_behind_a_preamble(spark):
+    texts = {file.stem: file.read_text("utf-8") for file in (files("spanlens.llm") / "licence_texts").iterdir()}
+    # The preambles, and the clipped, joined and retitled licences, are made up for the test.
+    preambles = ["", "Copyright 2031 Nobody\n", f"Copyright 2031 Nobody. All rights reserved.\n{prose(1, 60)}\n\n"]
+    untitled = [(name, text.strip().split("\n", 2)[2]) for name, text in texts.items()]
+    affero = f"GNU AFFERO GENERAL PUBLIC LICENSE\r\n  Version 3, 19 November 2007\r\n{dict(untitled)['GPL-3.0']}"
+    bodies = [*texts.items(), *untitled, ("LGPL-3.0", texts["LGPL-3.0"] + texts["GPL-3.0"]), ("AGPL-3.0", affero)]
+    cases = list(enumerate((name, preamble + body) for name, body in bodies for preamble in preambles))
+    found = licences.scan(documents(spark, [(n, text, f"{n}/COPYING") for n, (_, text) in cases], "path string"))
+    assert dict(found.select("doc_id", "licence").collect()) == {n: name for n, (name, _) in cases}
+
+
 def test_similarity_is_the_cosine_of_tf_idf_vectors_and_needs_no_python(spark, monkeypatch, capsys):
     texts = ["Use this licence, this one, freely", "this and that", "this one", None]
     template = Template("Free", "use this licence freely and gladly")
