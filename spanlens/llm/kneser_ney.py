@@ -3,6 +3,8 @@
 A text is read as its words of letters, in lower case, each followed by a space. A model predicts each character from
 those before it. It gives the character its discounted count after that context, and hands the discounted mass to the
 next shorter context. Shorter contexts count in how many different ways an n-gram was preceded, not how often.
+
+Models that are too large to hold stay in tables, and texts are scored against them by joins.
 """
 
 import sys
@@ -15,13 +17,14 @@ from functools import cache, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanlens.functions.sql import columns
 from spanlens.llm import arrays
-from spanlens.llm.batches import Batches, Columns, map_partitions, small_batches
+from spanlens.llm.batches import Batches, Columns, map_batches, map_partitions, small_batches
 from spanlens.llm.corpus import settle
+from spanlens.operators.joins import lookup
 
 _SPACE = ord(" ")
 # Below the shortest context, all of about this many letters of Unicode are equally likely.
@@ -29,6 +32,10 @@ _N_LETTERS = 140_000
 # Counts are sorted into this many bins for each doubling, so that 1 is alone in bin 0 and 2 in this bin.
 _BINS_PER_DOUBLING = 4
 _DEFAULT_DISCOUNT = 0.75
+_CONTEXT = "left(ending, length(ending) - 1) AS context"
+
+# For each language and length, the number of n-grams in each bin of counts.
+_Histograms = dict[tuple[str, int], dict[int, int]]
 
 
 @dataclass(frozen=True)
@@ -67,6 +74,42 @@ class Models:
         return bits / np.maximum(np.diff(offsets), 1)[:, None], np.diff(offsets)
 
 
+@dataclass(frozen=True)
+class StoredModels:
+    """``Models`` as tables: the ``own`` probability of each ``ending``, and the mass ``handed`` down by a context."""
+
+    order: int
+    languages: tuple[str, ...]
+    ngrams: DataFrame
+    contexts: DataFrame
+
+    def with_cross_entropies(self, rows: DataFrame) -> DataFrame:
+        """Add each ``text``'s ``entropies``, in bits per character under each language, and its ``n_chars``."""
+        keyed = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
+        texts = keyed.select("digest", "text").distinct()
+        uses = map_batches(texts, partial(_uses, order=self.order), "digest binary, ngram string, n long")
+        by_language = (
+            lookup(uses, self._costs(uses.select("ngram").distinct()), ["ngram"])
+            .groupBy("digest", "lang")
+            .agg(*columns(bits="double(sum(n * cost)) / sum(n)", n_chars="sum(n)"))
+        )
+        listed = columns(entropies="sort_array(collect_list(struct(lang, bits))).bits", n_chars="max(n_chars)")
+        scored = lookup(keyed, settle(by_language.groupBy("digest").agg(*listed)), ["digest"], "left")
+        entropies = F.coalesce("entropies", F.array_repeat(F.lit(0.0), len(self.languages)))
+        return scored.withColumn("entropies", entropies).fillna({"n_chars": 0}).drop("digest")
+
+    def _costs(self, ngrams: DataFrame) -> DataFrame:
+        """The bits that each n-gram costs in each language, as decimals, whose sum is the same in any order."""
+        languages = F.explode(F.lit(list(self.languages)))
+        steps = ngrams.select("ngram", languages.alias("lang"), F.lit(1 / _N_LETTERS).alias("probability"))
+        interpolated = columns(probability="coalesce(own, 0) + coalesce(handed, 1) * probability")
+        for length in range(1, self.order + 1):
+            keyed = steps.withColumn("ending", F.expr(f"right(ngram, {length})")).select("*", F.expr(_CONTEXT))
+            seen = lookup(keyed, self.ngrams, ["lang", "ending"], "left")
+            steps = lookup(seen, self.contexts, ["lang", "context"], "left").select("ngram", "lang", *interpolated)
+        return settle(steps.select("ngram", "lang", *columns(cost="cast(-log2(probability) AS decimal(16, 12))")))
+
+
 def count_ngrams(labelled: DataFrame, order: int) -> DataFrame:
     """How often, ``n``, each ``ngram`` of ``order`` characters occurs in the ``text`` of a ``lang`` and ``fold``."""
     schema = "lang string, fold int, ngram string, n long"
@@ -74,12 +117,35 @@ def count_ngrams(labelled: DataFrame, order: int) -> DataFrame:
     return counted.groupBy("lang", "fold", "ngram").agg(F.sum("n").alias("n"))
 
 
+def fit_whole(counts: DataFrame, order: int, most_ngrams: int) -> Models | StoredModels:
+    """Estimate the models from all of ``count_ngrams``. With more than ``most_ngrams``, they stay in tables."""
+    table, histograms = _tabulate(counts, order)
+    if sum(sum(sizes.values()) for sizes in histograms.values()) <= most_ngrams:
+        return _collect(table, histograms, order)
+    discount = _by_level({level: _discount(sizes) for level, sizes in histograms.items()})
+    own = ((F.col("n") - discount) / F.col("total")).alias("own")
+    rows = table.select("lang", F.col("ngram").alias("ending"), own, (discount / F.col("total")).alias("spared"))
+    handed = columns(handed="count(*) * max(spared)")
+    contexts = settle(rows.select("*", F.expr(_CONTEXT)).groupBy("lang", "context").agg(*handed))
+    return StoredModels(order, _languages(histograms), settle(rows.drop("spared")), contexts)
+
+
 def fit(counts: DataFrame, order: int, most_ngrams: int) -> Models:
-    """Estimate the models from ``count_ngrams``.
+    """Estimate models for use without Spark, pruned to at most ``most_ngrams`` between them.
 
-    They keep at most ``most_ngrams`` between them, which bounds what is collected and broadcast. Each language and
-    order gets an equal part for its commonest n-grams; the mass of the others goes to the shorter contexts.
+    Each language and order gets an equal part for its commonest n-grams, and passes on the room that it does not use.
+    The mass of the other n-grams goes to the shorter contexts.
     """
+    table, histograms = _tabulate(counts, order)
+    least_bins, room = {}, most_ngrams
+    for level, sizes in sorted(histograms.items(), key=lambda item: (sum(item[1].values()), item[0])):
+        least_bins[level] = _least_bin(sizes, room // (len(histograms) - len(least_bins)))
+        room -= sum(size for number, size in sizes.items() if number >= least_bins[level])
+    return _collect(table.where(F.col("bin") >= _by_level(least_bins)), histograms, order)
+
+
+def _tabulate(counts: DataFrame, order: int) -> tuple[DataFrame, _Histograms]:
+    """The n-grams of all lengths, each with its count ``n``, the ``bin`` of that, and the ``total`` of its context."""
     longest = counts.groupBy("lang", "ngram").agg(F.sum("n").alias("n"))
     # An n-gram's continuation count is the number of distinct longer ones that end in it.
     endings = longest.selectExpr("lang", f"explode(transform(sequence(1, {order}), k -> right(ngram, k))) AS ending")
@@ -94,12 +160,21 @@ def fit(counts: DataFrame, order: int, most_ngrams: int) -> Models:
     histograms = defaultdict(dict)
     for language, length, number, size in table.groupBy("lang", F.length("ngram"), "bin").count().collect():
         histograms[language, length][number] = size
-    least_bins = {key: _least_bin(sizes, most_ngrams // len(histograms)) for key, sizes in histograms.items()}
-    entries = [F.lit(part) for (lang, length), least in least_bins.items() for part in (f"{length} {lang}", least)]
-    least_bin = F.create_map(*entries).cast("map<string, int>")[F.expr("concat(length(ngram), ' ', lang)")]
-    kept = table.where(F.col("bin") >= least_bin).drop("bin").toArrow().sort_by("ngram")
+    return table, histograms
+
+
+def _by_level(values: dict[tuple[str, int], float]) -> Column:
+    """The value for each row's ``lang`` and length of ``ngram``."""
+    entries = [F.lit(part) for (lang, length), value in values.items() for part in (f"{length} {lang}", value)]
+    return F.create_map(*entries).cast("map<string, double>")[F.expr("concat(length(ngram), ' ', lang)")]
 
-    languages = tuple(sorted({language for language, _ in histograms}))
+
+def _languages(histograms: _Histograms) -> tuple[str, ...]:
+    return tuple(sorted({language for language, _ in histograms}))
+
+
+def _collect(table: DataFrame, histograms: _Histograms, order: int) -> Models:
+    kept, languages = table.drop("bin").toArrow().sort_by("ngram"), _languages(histograms)
     tables = [
         _hash_tables(
             kept.filter(pc.equal(kept["lang"], language)),
@@ -153,6 +228,15 @@ def _count(batches: Batches, order: int) -> Iterator[Columns]:
                 }
 
 
+def _uses(batch: pa.RecordBatch, order: int) -> Columns:
+    ngrams, uses, offsets = _ngrams(batch["text"], order)
+    owners = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
+    pairs, counts = np.unique(uses * batch.num_rows + owners, return_counts=True)
+    used, rows = np.divmod(pairs, batch.num_rows)
+    names = pa.array(ngrams.view(f"<U{order}").ravel().tolist(), pa.string())
+    return {"digest": batch["digest"].take(rows), "ngram": names.take(used), "n": counts}
+
+
 def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct n-grams as rows of code points, the one that ends at each character, and where each text begins."""
     strings = [(text or b"").decode(errors="replace") for text in texts.to_pylist()]

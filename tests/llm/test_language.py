@@ -50,6 +50,25 @@ def test_cross_entropies_follow_the_formula_and_pruning_bounds_the_model(spark):
     assert 0 < len(pruned.ngrams[0].hashes) <= 45 and bits[0, 0] < pruned.cross_entropies(column)[0][0, 0] < 6
 
 
+def test_room_that_short_orders_leave_goes_to_long_ones(spark):
+    rows = text_rows(documents(spark, [(1, prose(1, 200, NORTH))]), lang="'north'", fold="1")
+    counts = kneser_ney.count_ngrams(rows, order=3)
+    whole = kneser_ney.fit(counts, 3, most_ngrams=10_000).ngrams[0].hashes.tolist()
+    assert kneser_ney.fit(counts, 3, most_ngrams=len(whole)).ngrams[0].hashes.tolist() == whole
+
+
+def test_models_too_large_to_broadcast_give_the_same_answers(spark):
+    labelled = [(n, prose(n, 30, [NORTH, SOUTH][n % 2]), ["north", "south"][n % 2]) for n in range(200)]
+    texts = [prose(-1, 3, NORTH), *[prose(-2, 99, SOUTH)] * 2, prose(3, 30, STRANGE), "en", None, "12 ?"]
+
+    def answers(most_ngrams: int) -> list:
+        identifier = language.train(documents(spark, labelled, "lang string"), 4, most_ngrams, false_rejections=0.2)
+        found = language.identify(documents(spark, enumerate(texts)), identifier).collect()
+        return [value for row in sorted(found) for value in row]
+
+    assert answers(most_ngrams=20) == pytest.approx(answers(most_ngrams=10_000), abs=1e-9)
+
+
 def test_held_out_documents_are_identified(spark, fleet_dir):
     truth = spark.read.parquet(f"{fleet_dir}/documents.parquet").select("doc_id", "lang").toPandas()
     predicted = queries.language_predictions(spark, fleet_dir).toPandas().merge(truth)
