@@ -15,12 +15,15 @@ from itertools import accumulate
 
 import numpy as np
 
-# Weights may add up to this, which keeps their products within 64 bits.
+# Weights may add up to this before each is rounded up, which keeps their products within 64 bits.
 MOST_WEIGHT = 1 << 31
 
 
 class Schedule:
-    """The run over queues that hold ``totals`` tokens and have positive integer ``weights``."""
+    """The run over queues that hold ``totals`` tokens and have integer ``weights``.
+
+    Queues of weight zero wait until all others are dry, and then share the room by their sizes.
+    """
 
     def __init__(self, totals: Sequence[int], weights: Sequence[int]) -> None:
         self.n_tokens = sum(totals)
@@ -32,6 +35,8 @@ class Schedule:
         start, given = 0, [0] * len(totals)
         while start < self.n_tokens:
             active = [weight if so_far < total else 0 for weight, so_far, total in zip(weights, given, totals)]
+            if not any(active):
+                active = [-(MOST_WEIGHT * (so_far - total) // self.n_tokens) for so_far, total in zip(given, totals)]
             self._starts.append(start)
             self._given.append(given)
             self._weights.append(active)

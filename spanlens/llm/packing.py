@@ -2,9 +2,11 @@
 
 The documents of a source stand in a queue, in shuffled order. Running sums give each document its place there, and the
 ``Schedule`` turns places into windows. So every task cuts its own documents, and the result does not depend on how the
-corpus is partitioned. Texts are tokenised once and their ids are shuffled once.
+corpus is partitioned. Texts are tokenised once and their ids are shuffled once, except in the shared queue, whose
+documents are first placed within their sources.
 """
 
+import math
 from collections.abc import Mapping
 from functools import partial
 
@@ -18,11 +20,12 @@ from spanlens.llm.batches import Columns, map_batches, numbers
 from spanlens.llm.corpus import annotate, text_rows
 from spanlens.llm.mixture import MOST_WEIGHT, Schedule
 from spanlens.llm.texts import Texts
+from spanlens.operators.joins import lookup
 from spanlens.operators.skew import slice_count
 from spanlens.workspace import materialise
 
-# No queue gets less of a window than this, and sources with less of the corpus share a queue. That bounds the number
-# of queues, and keeps the documents of small sources from being cut into single tokens.
+# Sources with less of the corpus than this share a queue, unless they are given a share. That bounds the number of
+# queues, and keeps the documents of small sources from being cut into single tokens.
 LEAST_SHARE = 1 / 256
 
 _PIECES = """
@@ -48,7 +51,8 @@ def pack(
     room. Without ``shares``, all windows mirror the corpus.
 
     Each row ends with ``end_id``, which is all that a null or empty text has. Repeated rows and rows without an id are
-    packed like others. A null source joins the queue of the small sources.
+    packed like others. A null source joins the queue of the small sources, over which each of them is spread evenly,
+    in whole documents.
     """
     rows = text_rows(documents, source="string(source)")
     tokenise = partial(_tokenise, tokenizer=tokenizer, end_id=end_id)
@@ -59,7 +63,11 @@ def pack(
     named = [F.lit(each) for number, source in enumerate(sources) if source is not None for each in (source, number)]
     own_queue = F.create_map(*named).cast("map<string, int>")[F.col("source")]
     queue = F.coalesce(own_queue, F.lit(sources.index(None) if None in sources else None))
-    placed = _place_in_queues(encoded.withColumn("queue", queue), seed)
+    queued = encoded.withColumns({"queue": queue, "turn": F.xxhash64(F.lit(seed), "doc_id", "text_hash")})
+    if None in sources:
+        is_shared = F.col("queue") == sources.index(None)
+        queued = queued.where(~is_shared).unionByName(_interleave(queued.where(is_shared), seed))
+    placed = _place_in_queues(queued).select("doc_id", "source", "doc_tokens", "ids", "queue", "place")
     return map_batches(placed, partial(_cut, schedule=schedule, window=window), _PIECES, sized_by="ids")
 
 
@@ -101,22 +109,34 @@ def _plan_queues(encoded: DataFrame, shares: Mapping[str, float]) -> tuple[list[
 
     unnamed_tokens = sum(total for source, total in totals.items() if source not in shares)
     per_token = (1 - sum(shares.get(source, 0) for source in totals)) / max(unnamed_tokens, 1)
-    targets = {source: max(shares.get(source, per_token * total), LEAST_SHARE) for source, total in totals.items()}
+    targets = {source: max(shares.get(source, per_token * total), 0) for source, total in totals.items()}
     # Rounding errors add up along the turn, so the largest share comes last, where they matter least.
     sources = sorted(targets, key=targets.get)
-    weights = [int(MOST_WEIGHT * targets[source] / sum(targets.values())) for source in sources]
+    weights = [math.ceil(MOST_WEIGHT * targets[source] / (sum(targets.values()) or 1)) for source in sources]
     return sources, Schedule([totals[source] for source in sources], weights)
 
 
-def _place_in_queues(encoded: DataFrame, seed: int) -> DataFrame:
-    """Add ``place``: the tokens before a document in its queue, which is ordered by a hash of the document.
+def _interleave(pooled: DataFrame, seed: int) -> DataFrame:
+    """Make each document's ``turn`` the fraction of its source's tokens at which it stands, scaled to 64 bits.
 
-    Queues are cut into equal slices of that hash, so that none is summed in one task, however large its source.
+    Each source takes that fraction at a point of its own within the document, so that sources with few documents do
+    not all come at once.
     """
-    n_slices = slice_count(encoded.sparkSession)
-    sliced = encoded.withColumn("turn", F.xxhash64(F.lit(seed), "doc_id", "text_hash")).withColumn(
-        "slice", F.expr(f"shiftright(shiftright(turn, 32) * {n_slices}, 32)")
-    )
+    placed = _place_in_queues(pooled.withColumn("queue", F.to_json(F.array("source"))))
+    totals = pooled.groupBy("source").agg(F.sum("doc_tokens").alias("n_tokens"), F.min("queue").alias("queue"))
+    point = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << 20)) / (1 << 20)
+    fraction = (F.col("place") + point * F.col("doc_tokens")) / F.col("n_tokens")
+    turn = F.shiftleft(((fraction - 0.5) * ((1 << 52) - 1)).cast("long"), 12)
+    return lookup(placed.drop("queue"), totals, ["source"]).withColumn("turn", turn).select(pooled.columns)
+
+
+def _place_in_queues(queued: DataFrame) -> DataFrame:
+    """Add ``place``: the tokens before a document in its ``queue``, which is ordered by ``turn``.
+
+    Queues are cut into equal slices of the turns, so that none is summed in one task, however large its source.
+    """
+    n_slices = slice_count(queued.sparkSession)
+    sliced = queued.withColumn("slice", F.expr(f"shiftright(shiftright(turn, 32) * {n_slices}, 32)"))
 
     def tokens_before(group: list[str], order: list[str]) -> Column:
         earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -126,7 +146,7 @@ def _place_in_queues(encoded: DataFrame, seed: int) -> DataFrame:
     starts = slices.select("queue", "slice", tokens_before(["queue"], ["slice"]).alias("slice_start"))
     place = F.col("slice_start") + tokens_before(["queue", "slice"], ["turn", "doc_id", "text_hash", "source"])
     placed = sliced.join(starts.hint("shuffle_hash"), ["queue", "slice"])
-    return placed.select("doc_id", "source", "doc_tokens", "ids", "queue", place.alias("place"))
+    return placed.select(*queued.columns, place.alias("place"))
 
 
 def _cut(batch: pa.RecordBatch, schedule: Schedule, window: int) -> Columns:

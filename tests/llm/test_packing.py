@@ -83,6 +83,22 @@ def test_every_window_has_the_target_mix_while_the_sources_last(spark, tokenizer
     assert np.abs(np.cumsum(mix[:n_windows] - wanted, axis=0)).max() <= 2 and mix.sum() == 16_000
 
 
+def test_tiny_and_zero_shares_are_kept(spark, tokenizer):
+    rows = [(number, "word " * 99, source) for number, source in enumerate("a" * 160 + "b" * 2 + "c" * 2)]
+    shares = {"b": 1 / 1024, "c": 0}
+    pieces = packing.pack(documents(spark, rows, "source string"), tokenizer, window=256, shares=shares).toPandas()
+    mix = pieces.pivot_table("length", "sequence_id", "source", "sum", fill_value=0).to_numpy()
+    assert mix[:60].sum(axis=0).tolist() == [15_345, 15, 0] and mix.sum(axis=0).tolist() == [16_000, 200, 200]
+
+
+def test_sources_in_the_shared_queue_advance_together(spark, tokenizer):
+    sources = ["hot"] * 3000 + [None, *[f"small {number}" for number in range(39)]] * 10
+    rows = [(number, "word " * 9, source) for number, source in enumerate(sources)]
+    pieces = packing.pack(documents(spark, rows, "source string"), tokenizer, window=256).toPandas().fillna("none")
+    mix = pieces[pieces.source != "hot"].pivot_table("length", "sequence_id", "source", "sum", fill_value=0)
+    assert np.ptp(mix.cumsum().to_numpy(), axis=1).max() <= 10 and mix.sum().tolist() == [100] * 40
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     def ids(*values: int) -> bytes:
         return np.array(values, "<u4").tobytes()
