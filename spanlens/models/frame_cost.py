@@ -22,10 +22,6 @@ PREDICTION_LIMIT = 10
 
 RIDGE_PENALTY = 0.003
 
-# An average count below this is taken as zero, so a template that is rare in a capture appears only in the vectors of
-# the frames that ran it. The vectors thus have at most 17 entries for each zone, however many templates there are.
-LEAST_AVERAGE = 1 / 16
-
 # Up to this many templates the regression is solved in one pass, whose cost is their square, and beyond by iteration.
 DIRECT_SOLVER_AXES = 512
 
@@ -40,7 +36,7 @@ def predict_frame_lengths(zones: DataFrame, texts: DataFrame, ticks: DataFrame)
     started = starting_in(zones.select("capture_id", "start_tsc", "fullname_id"), frames, joint_skew(zones, ticks))
     counts = materialise(with_template(started, texts).groupBy(*FRAME, "template").agg(*columns(weight="count(*)")))
     totals = counts.groupBy("capture_id", "template").agg(*sums("weight"))
-    averages = lookup(totals, frames.groupBy("capture_id").count(), CAPTURE).where(f"weight / count >= {LEAST_AVERAGE}")
+    averages = lookup(totals, frames.groupBy("capture_id").count(), CAPTURE)
     usual = lookup(frames, averages, CAPTURE).select(*FRAME, "template", *columns(weight="-weight / count"))
     surplus = counts.unionByName(usual).groupBy(*FRAME, "template").agg(*sums("weight")).where("weight != 0")
 

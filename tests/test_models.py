@@ -111,6 +111,14 @@ def test_the_frame_cost_model_beats_predicting_the_median(spark, fleet_dir, monk
     assert errors.n_frames > 2000 and errors.model_error < 0.8 * errors.baseline_error
 
 
+def test_a_rare_template_is_measured_against_its_average_too(spark, monkeypatch):
+    monkeypatch.setattr(frame_cost, "out_of_fold", lambda examples, _: examples)
+    ticks = frame(spark, schemas.CLOCK_TICKS, [(1, None, 10 * number) for number in range(33)])
+    zones = frame(spark, schemas.ZONES, [zone(1, 0, 2, 3, capture_id=1)])
+    examples = frame_cost.predict_frame_lengths(zones, dictionary(spark, ["Load"], [1]), ticks).collect()
+    assert sorted(row.features[0] for row in examples) == pytest.approx([-1 / 32] * 31 + [31 / 32])
+
+
 def test_frames_without_training_data_are_predicted_to_be_median(spark):
     ticks = frame(spark, schemas.CLOCK_TICKS, [(1, None, tsc) for tsc in (0, 10, 10, 40, None)])
     found = frame_cost.predict_frame_lengths(frame(spark, schemas.ZONES, []), dictionary(spark, []), ticks)
