@@ -2,39 +2,29 @@
 
 Texts are normalised to their words: runs of digits, letters A-Z in lower case, and anything beyond ASCII. So a passage
 is found whatever its case, punctuation and line breaks. The automaton reads each normalised text once, and its matches
-are mapped back to the characters of the original. The documents are not shuffled.
-
-A benchmark that is too large for one automaton is dealt into parts. Each part but the last leaves only its findings in
-the few documents that it hits. Those are joined to the documents for the last pass, so no pass copies the corpus.
+are mapped back to the characters of the original. The corpus is read once and not shuffled, however large the benchmark
+is, and the benchmark does not pass through the driver.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import partial
-from typing import Self
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanlens.functions.sql import quoted
 from spanlens.llm import arrays
-from spanlens.llm.batches import Columns, numbers, pack_lists, unpack_lists
-from spanlens.llm.corpus import KEY, annotate, settle, text_rows
+from spanlens.llm.aho_corasick import Automaton
+from spanlens.llm.batches import BATCH_BYTES, Columns, pack_lists, unpack_lists
+from spanlens.llm.corpus import annotate, text_rows
 from spanlens.llm.texts import Texts, Words, byte_table
-from spanlens.operators.joins import lookup, union_all
-
-# A byte of benchmark becomes about ``window`` nodes of 50 bytes, so this bounds an automaton at about 250 MB.
-AUTOMATON_BYTES = 500_000
 
 _WORD_TABLE = byte_table(bytes(byte for byte in range(128) if not chr(byte).isalnum()), lower_case=True)
 _SPANS = "array<struct<first_word: long, end_word: long, start: long, end: long>>"
 _FINDINGS = f"n_words long, n_hit long, spans {_SPANS}, item_ids array<string>"
-_NO_FINDINGS = {"spans": f"cast(NULL AS {_SPANS})", "item_ids": "cast(NULL AS array<string>)"}
 
 
 def find_leaks(
@@ -43,7 +33,6 @@ def find_leaks(
     fields: Sequence[str] = ("text",),
     window: int = 10,
     carry: Sequence[str] = ("doc_id",),
-    automaton_bytes: int = AUTOMATON_BYTES,
 ) -> DataFrame:
     """For every row its ``n_words``, the ``n_hit`` of them that are leaked, their ``spans`` and the ``item_ids``.
 
@@ -52,87 +41,33 @@ def find_leaks(
     words, with its ``start`` and ``end`` in code points of the original text. ``item_ids`` are distinct sorted strings.
 
     Null texts have no words, on either side. An item without an id leaks like any other but is not listed. Rows are
-    judged one by one. A benchmark of more than ``automaton_bytes`` is dealt into parts of about that size, which take a
-    pass each and give the same result; raise the bound instead if the workers have the memory.
+    judged one by one. Runs of words are compared by their 64-bit hashes.
     """
-    items = benchmark.select(
-        F.col("item_id").cast("string"), F.explode(F.array(*map(quoted, fields))).alias("text")
-    ).distinct()
-    n_parts = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // automaton_bytes + 1
-
-    def scan(rows: DataFrame, part: int, schema: str) -> DataFrame:
-        share = items.where(F.pmod(F.xxhash64("text"), F.lit(n_parts)) == part).toArrow()
-        windows = documents.sparkSession.sparkContext.broadcast(_Windows.of(share, window))
-        return annotate(rows, partial(_scan, windows=windows), schema, [*KEY, "text", *_NO_FINDINGS])
-
-    if n_parts == 1:
-        return scan(text_rows(documents, carry, **_NO_FINDINGS), 0, _FINDINGS)
-    texts, keyed = text_rows(documents, **_NO_FINDINGS), f"doc_id long, text_hash long, {_FINDINGS}"
-    hits = union_all(*[settle(scan(texts, part, keyed).where("n_hit > 0")) for part in range(n_parts - 1)])
-    earlier = hits.groupBy(*KEY).agg(
-        F.flatten(F.collect_set("spans")).alias("spans"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
-    )
-    return scan(lookup(text_rows(documents, carry), earlier, KEY, "left"), n_parts - 1, _FINDINGS)
-
-
-@dataclass(frozen=True)
-class _Windows:
-    """An automaton that finds the windows of a benchmark by number, with the words and items of each number."""
-
-    automaton: ahocorasick.Automaton
-    n_words: np.ndarray
-    item_ids: list[set[str]]
-
-    @classmethod
-    def of(cls, items: pa.Table, window: int) -> Self:
-        words = Words.of(Texts.of(items["text"].combine_chunks(), end=b"\n"), _WORD_TABLE)
-        firsts, ends, offsets = words.windows(window)
-        normalised, starts, ids = _as_string(words), words.spaced.offsets, items["item_id"].to_pylist()
-        sources = defaultdict(set)
-        for item, start, end in zip(arrays.owners(offsets), starts[firsts], starts[ends]):
-            sources[normalised[start : end + 1]].add(ids[item])
-
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, pattern in enumerate(sources):
-            automaton.add_word(pattern, number)
-        automaton.make_automaton()
-        n_words = np.array([pattern.count(" ") - 1 for pattern in sources], np.int64)
-        return cls(automaton, n_words, [found - {None} for found in sources.values()])
-
-    def matches(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each text with matches: its number, the words at which they end, and their windows' numbers."""
-        if not self.item_ids:
-            return
-        normalised, bounds = _as_string(words), words.spaced.offsets[words.offsets].tolist()
-        for text, (start, end) in enumerate(zip(bounds, bounds[1:])):
-            if found := list(self.automaton.iter(normalised[start : end + 1])):
-                last_characters, windows = np.array(found).T
-                yield text, np.searchsorted(words.spaced.offsets, start + last_characters), windows
-
-
-def _as_string(words: Words) -> str:
-    """One character per byte, and a space on both sides of every word so that only whole words match."""
-    return " " + words.spaced.data.tobytes().decode("latin-1")
-
-
-def _scan(batch: pa.RecordBatch, windows: Broadcast) -> Columns:
-    """Add the matches of one automaton to the spans and items that earlier ones found."""
+    return scan_for_leaks(documents, compile_benchmark(benchmark, fields, window), carry)
+
+
+def compile_benchmark(benchmark: DataFrame, fields: Sequence[str] = ("text",), window: int = 10) -> Automaton:
+    """The automaton of a benchmark, to ``scan_for_leaks`` in several corpora."""
+    texts = F.array(*[F.col(quoted(field)).cast("string").cast("binary") for field in fields])
+    items = benchmark.select(F.col("item_id").cast("string").alias("label"), F.explode(texts).alias("text"))
+    n_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return Automaton.of(items.repartition(n_bytes // BATCH_BYTES + 1, "label", "text").distinct(), window, _WORD_TABLE)
+
+
+def scan_for_leaks(documents: DataFrame, automaton: Automaton, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """``find_leaks`` for a compiled benchmark."""
+    return annotate(text_rows(documents, carry), partial(_scan, automaton=automaton), _FINDINGS)
+
+
+def _scan(batch: pa.RecordBatch, automaton: Automaton) -> Columns:
     texts = Texts.of(batch["text"], end=b"\n")
     words = Words.of(texts, _WORD_TABLE)
+    matches = automaton.matches(words)
+    matched_texts = arrays.owner_of(matches.firsts, words.offsets)
+
     # Counting one word more after each text keeps the spans of neighbouring texts from touching.
     bases = words.offsets + np.arange(len(words.offsets))
-
-    earlier, offsets = unpack_lists(batch["spans"])
-    shift = bases[arrays.owners(offsets)]
-    firsts, ends = [numbers(earlier.field("first_word")) + shift], [numbers(earlier.field("end_word")) + shift]
-    item_ids = [found or [] for found in batch["item_ids"].to_pylist()]
-    for text, end_words, found in windows.value.matches(words):
-        ends.append(end_words + text)
-        firsts.append(ends[-1] - windows.value.n_words[found])
-        item_ids[text] = sorted(set(item_ids[text]).union(*(windows.value.item_ids[each] for each in set(found))))
-
-    firsts, ends = arrays.merge_spans(np.concatenate(firsts), np.concatenate(ends))
+    firsts, ends = arrays.merge_spans(matches.firsts + matched_texts, matches.ends + matched_texts)
     owners, offsets = arrays.owner_of(firsts, bases), np.searchsorted(firsts, bases)
     start_bytes, lasts = words.origins[firsts - owners], ends - owners - 1
     end_bytes = words.origins[lasts] + words.spaced.offsets[lasts + 1] - words.spaced.offsets[lasts] - 1
@@ -141,9 +76,19 @@ def _scan(batch: pa.RecordBatch, windows: Broadcast) -> Columns:
         offsets, first_word=firsts - bases[owners], end_word=ends - bases[owners], start=start - zero, end=end - zero
     )
     return {
-        **{name: batch[name] for name in KEY},
         "n_words": np.diff(words.offsets),
         "n_hit": arrays.sums(ends - firsts, offsets),
         "spans": spans,
-        "item_ids": item_ids,
+        "item_ids": _items_by_text(automaton, matches.keys, matched_texts, len(texts)),
     }
+
+
+def _items_by_text(automaton: Automaton, keys: np.ndarray, matched_texts: np.ndarray, n_texts: int) -> pa.ListArray:
+    """The distinct labels of the patterns that each text matches, in order. A pattern counts once in a text."""
+    keys, patterns = np.unique(keys, return_inverse=True)
+    matched_texts, patterns = np.divmod(np.unique(matched_texts << 32 | patterns), 1 << 32)
+    labels, offsets = unpack_lists(automaton.labels(keys))
+    names, sizes = labels.unique().sort(), np.diff(offsets)[patterns]
+    items = pc.index_in(labels, names).to_numpy()[arrays.ranges(offsets[patterns], sizes)]
+    owners, items = np.divmod(np.unique(np.repeat(matched_texts, sizes) << 32 | items), 1 << 32)
+    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(n_texts + 1)), names.take(items))

@@ -1,20 +1,58 @@
-"""Benchmark leaks against plain SQL and hand-worked cases. The questions and answers are made up."""
+"""Benchmark leaks against brute force, plain SQL and hand-worked cases. The questions and answers are made up."""
+
+import re
+from random import Random
 
 import pytest
 
-from spanlens.llm import decontamination, queries, statements
-from spanlens.llm.corpus import read_table, settle
+from spanlens.llm import decontamination, hash_arrays, queries, statements
+from spanlens.llm.corpus import read_table
 from tests.builders import frame
 from tests.compare import assert_same_rows
-from tests.llm.samples import assert_matches_sql, documents, prose
+from tests.llm.samples import assert_matches_sql, documents, odd_rows, prose
+
+
+def words_of(text: str | None) -> tuple[bytes, ...]:
+    return tuple(re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower()))
+
+
+def leaks_by_comparing_everything(text: str | None, items: list[tuple], window: int) -> tuple[int, int, list[str]]:
+    words, hit, found = words_of(text), set(), set()
+    for item_id, item in items:
+        item = words_of(item)
+        for first in range(max(len(item) - window + 1, min(len(item), 1))):
+            pattern = item[first : first + window]
+            for start in range(len(words)):
+                if words[start : start + len(pattern)] == pattern:
+                    hit.update(range(start, start + len(pattern)))
+                    found.add(item_id)
+    return len(words), len(hit), sorted(map(str, found - {None}))
+
+
+@pytest.mark.parametrize("window, vocabulary", [(1, "abcdefghijklmnopqrstuvwxyz"), (5, "abcd"), (10, "ab")])
+def test_overlapping_and_nested_patterns_match_brute_force(spark, monkeypatch, window, vocabulary):
+    """So few different words make the automaton follow failure links of every length, across lanes and shards."""
+    monkeypatch.setattr(hash_arrays, "SHARD_ROWS", 200)
+    random = Random(window)
+
+    def babble(n_words: int) -> str:
+        return "".join(random.choice(vocabulary) + random.choice([" ", ", ", "\n"]) for _ in range(n_words))
+
+    items = [(random.choice([number, number, None]), babble(random.randint(window // 2, 14))) for number in range(25)]
+    items += [(100 + number, " ".join(text.split()[2:-1]).upper()) for number, (_, text) in enumerate(items[:8])]
+    items += [items[0], (200, None), (201, "la " * 12)]
+    rows = odd_rows(*[babble(random.randrange(300)) for _ in range(30)], *[text for _, text in items])
+    benchmark = frame(spark, "item_id long, text string", items)
+    leaks = decontamination.find_leaks(documents(spark, rows), benchmark, window=window)
+    expected = [(doc_id, *leaks_by_comparing_everything(text, items, window)) for doc_id, text in rows]
+    assert_same_rows(leaks.drop("spans"), expected)
 
 
 def test_the_corpus_matches_its_statement(spark, corpus_dir):
     assert_matches_sql(queries.benchmark_leaks(spark, corpus_dir), statements.BENCHMARK_LEAKS, corpus_dir)
 
 
-@pytest.mark.parametrize("automaton_bytes", [30, decontamination.AUTOMATON_BYTES])
-def test_spans_point_into_the_original_text(spark, automaton_bytes):
+def test_spans_point_into_the_original_text(spark):
     items = [(10, "What lies beyond the café door?", "Blue Fog"), (9, "beyond the café door", None), (None, "", "zork")]
     benchmark = frame(spark, "item_id long, question string, answer string", items)
     rows = [
@@ -25,7 +63,7 @@ def test_spans_point_into_the_original_text(spark, automaton_bytes):
         (4, None),
     ]
     leaks = decontamination.find_leaks(
-        documents(spark, rows).coalesce(1), benchmark, ["question", "answer"], 4, ["doc_id", "text"], automaton_bytes
+        documents(spark, rows).coalesce(1), benchmark, ["question", "answer"], 4, ["doc_id", "text"]
     )
     found = [
         (row.doc_id, row.n_hit, [row.text[span.start : span.end] for span in row.spans], row.item_ids)
@@ -41,13 +79,15 @@ def test_spans_point_into_the_original_text(spark, automaton_bytes):
     assert_same_rows(found, expected)
 
 
-def test_a_benchmark_in_parts_gives_the_same_findings_and_writes_no_texts(spark, corpus_dir, monkeypatch):
+def test_an_automaton_of_many_shards_gives_the_same_findings_in_one_pass(spark, corpus_dir, monkeypatch, capsys):
     docs, benchmark = (read_table(spark, corpus_dir, name) for name in ("documents", "benchmark"))
-    n_bytes, written = benchmark.selectExpr("sum(octet_length(text))").first()[0], []
-    monkeypatch.setattr(decontamination, "settle", lambda rows: written.append(rows.columns) or settle(rows))
-    in_parts = decontamination.find_leaks(docs, benchmark, automaton_bytes=n_bytes // 3)
-    assert_same_rows(in_parts, decontamination.find_leaks(docs, benchmark))
-    assert len(written) >= 2 and not any("text" in names for names in written)
+    whole = decontamination.find_leaks(docs, benchmark)
+    monkeypatch.setattr(hash_arrays, "SHARD_ROWS", 500)
+    sharded = decontamination.find_leaks(docs, benchmark)
+    sharded.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == plan.count("MapInArrow") == 1 and "Exchange" not in plan
+    assert_same_rows(sharded, whole)
 
 
 def test_an_empty_benchmark_leaks_nothing(spark):
