@@ -4,112 +4,67 @@ A text is read as its words of letters, in lower case, each followed by a space.
 those before it. It gives the character its discounted count after that context, and hands the discounted mass to the
 next shorter context. Shorter contexts count in how many different ways an n-gram was preceded, not how often.
 
-Models that are too large to hold stay in tables, and texts are scored against them by joins.
+No n-gram is pruned. The arrays are built by Spark and mapped into the memory of the executors, so their size is bounded
+by neither the driver nor a broadcast, and texts are scored where they lie.
 """
 
 import sys
 import unicodedata
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanlens.functions.sql import columns
 from spanlens.llm import arrays
-from spanlens.llm.batches import Batches, Columns, map_batches, map_partitions, small_batches
+from spanlens.llm.batches import Batches, Columns, map_batches, map_partitions, numbers, small_batches
 from spanlens.llm.corpus import settle
-from spanlens.operators.joins import lookup
+from spanlens.llm.hash_arrays import HashArrays
+
+# More labels than this are taken for a mistake. It bounds the statistics per language that are collected.
+MOST_LANGUAGES = 2_000
 
 _SPACE = ord(" ")
 # Below the shortest context, all of about this many letters of Unicode are equally likely.
 _N_LETTERS = 140_000
-# Counts are sorted into this many bins for each doubling, so that 1 is alone in bin 0 and 2 in this bin.
-_BINS_PER_DOUBLING = 4
 _DEFAULT_DISCOUNT = 0.75
-_CONTEXT = "left(ending, length(ending) - 1) AS context"
-
-# For each language and length, the number of n-grams in each bin of counts.
-_Histograms = dict[tuple[str, int], dict[int, int]]
-
-
-@dataclass(frozen=True)
-class HashTable:
-    """``values`` under sorted 64-bit ``hashes``."""
-
-    hashes: np.ndarray
-    values: np.ndarray
-
-    def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
-        if not len(self.hashes):
-            return np.full(len(hashes), default)
-        places = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[places] == hashes, self.values[places], default)
+_CONTEXT = "left(ngram, length(ngram) - 1)"
 
 
 @dataclass(frozen=True)
 class Models:
-    """For each language, the discounted probability of its ``ngrams`` and the mass that its ``contexts`` hand down."""
+    """The models of the ``languages``, which have ``n_ngrams`` of up to ``order`` characters between them.
+
+    Under the hash of a string plus the number of a language, ``entries`` has the string's ``own`` discounted
+    probability as an n-gram of that language, and the mass that is ``handed`` down from it as a context.
+    """
 
     order: int
     languages: tuple[str, ...]
-    ngrams: tuple[HashTable, ...]
-    contexts: tuple[HashTable, ...]
+    n_ngrams: int
+    entries: HashArrays
 
     def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's bits per character under each language, in columns, and its number of characters."""
         ngrams, uses, offsets = _ngrams(texts, self.order)
-        keys = [(_hashes(ngrams[:, -n:]), _hashes(ngrams[:, -n:-1])) for n in range(1, self.order + 1)]
+        levels = list(_levels(ngrams))
         bits = np.zeros((len(texts), len(self.languages)))
-        for language, (seen, contexts) in enumerate(zip(self.ngrams, self.contexts)):
-            probability = 1 / _N_LETTERS
-            for ngram, context in keys:
-                probability = seen.get(ngram, 0.0) + contexts.get(context, 1.0) * probability
-            bits[:, language] = arrays.sums((-np.log2(probability)).take(uses), offsets, np.float64)
+        for language in range(len(self.languages)):
+            probabilities = np.array([1 / _N_LETTERS])
+            for level in reversed(levels):
+                (own,) = self.entries.get(level.keys + language, own=0.0)
+                (handed,) = self.entries.get(level.context_keys + language, handed=1.0)
+                probabilities = own + handed.take(level.contexts) * probabilities.take(level.endings)
+            bits[:, language] = arrays.sums((-np.log2(probabilities)).take(uses), offsets, np.float64)
         return bits / np.maximum(np.diff(offsets), 1)[:, None], np.diff(offsets)
 
 
-@dataclass(frozen=True)
-class StoredModels:
-    """``Models`` as tables: the ``own`` probability of each ``ending``, and the mass ``handed`` down by a context."""
-
-    order: int
-    languages: tuple[str, ...]
-    ngrams: DataFrame
-    contexts: DataFrame
-
-    def with_cross_entropies(self, rows: DataFrame) -> DataFrame:
-        """Add each ``text``'s ``entropies``, in bits per character under each language, and its ``n_chars``."""
-        keyed = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
-        texts = keyed.select("digest", "text").distinct()
-        uses = map_batches(texts, partial(_uses, order=self.order), "digest binary, ngram string, n long")
-        by_language = (
-            lookup(uses, self._costs(uses.select("ngram").distinct()), ["ngram"])
-            .groupBy("digest", "lang")
-            .agg(*columns(bits="double(sum(n * cost)) / sum(n)", n_chars="sum(n)"))
-        )
-        listed = columns(entropies="sort_array(collect_list(struct(lang, bits))).bits", n_chars="max(n_chars)")
-        scored = lookup(keyed, settle(by_language.groupBy("digest").agg(*listed)), ["digest"], "left")
-        entropies = F.coalesce("entropies", F.array_repeat(F.lit(0.0), len(self.languages)))
-        return scored.withColumn("entropies", entropies).fillna({"n_chars": 0}).drop("digest")
-
-    def _costs(self, ngrams: DataFrame) -> DataFrame:
-        """The bits that each n-gram costs in each language, as decimals, whose sum is the same in any order."""
-        languages = F.explode(F.lit(list(self.languages)))
-        steps = ngrams.select("ngram", languages.alias("lang"), F.lit(1 / _N_LETTERS).alias("probability"))
-        interpolated = columns(probability="coalesce(own, 0) + coalesce(handed, 1) * probability")
-        for length in range(1, self.order + 1):
-            keyed = steps.withColumn("ending", F.expr(f"right(ngram, {length})")).select("*", F.expr(_CONTEXT))
-            seen = lookup(keyed, self.ngrams, ["lang", "ending"], "left")
-            steps = lookup(seen, self.contexts, ["lang", "context"], "left").select("ngram", "lang", *interpolated)
-        return settle(steps.select("ngram", "lang", *columns(cost="cast(-log2(probability) AS decimal(16, 12))")))
-
-
 def count_ngrams(labelled: DataFrame, order: int) -> DataFrame:
     """How often, ``n``, each ``ngram`` of ``order`` characters occurs in the ``text`` of a ``lang`` and ``fold``."""
     schema = "lang string, fold int, ngram string, n long"
@@ -117,102 +72,68 @@ def count_ngrams(labelled: DataFrame, order: int) -> DataFrame:
     return counted.groupBy("lang", "fold", "ngram").agg(F.sum("n").alias("n"))
 
 
-def fit_whole(counts: DataFrame, order: int, most_ngrams: int) -> Models | StoredModels:
-    """Estimate the models from all of ``count_ngrams``. With more than ``most_ngrams``, they stay in tables."""
-    table, histograms = _tabulate(counts, order)
-    if sum(sum(sizes.values()) for sizes in histograms.values()) <= most_ngrams:
-        return _collect(table, histograms, order)
-    discount = _by_level({level: _discount(sizes) for level, sizes in histograms.items()})
-    own = ((F.col("n") - discount) / F.col("total")).alias("own")
-    rows = table.select("lang", F.col("ngram").alias("ending"), own, (discount / F.col("total")).alias("spared"))
-    handed = columns(handed="count(*) * max(spared)")
-    contexts = settle(rows.select("*", F.expr(_CONTEXT)).groupBy("lang", "context").agg(*handed))
-    return StoredModels(order, _languages(histograms), settle(rows.drop("spared")), contexts)
-
+def fit(counts: DataFrame, order: int) -> Models:
+    """Estimate the models from all of ``count_ngrams``."""
+    table = settle(_with_shorter_ngrams(counts.groupBy("lang", "ngram").agg(F.sum("n").alias("n")), order))
+    tallies = columns(n_ngrams="count(*)", once="count_if(n = 1)", twice="count_if(n = 2)")
+    levels = table.groupBy("lang", F.length("ngram")).agg(*tallies).limit(order * MOST_LANGUAGES + 1).collect()
+    if len(levels) > order * MOST_LANGUAGES:
+        raise ValueError(f"there are more than {MOST_LANGUAGES} languages")
+    levels.sort()
+    languages, n_ngrams = [level.lang for level in levels[::order]], sum(level.n_ngrams for level in levels)
+
+    language = (F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1).cast("int")
+    discounts = F.lit([_discount(level.once, level.twice) for level in levels]).cast("array<double>")
+    # A context is followed by no more n-grams than there are letters, so this window is bounded.
+    in_context = Window.partitionBy("language", F.expr(_CONTEXT))
+    weighed = table.select(language.alias("language"), "ngram", "n").select(
+        "*",
+        discounts[order * F.col("language") + F.length("ngram") - 1].alias("discount"),
+        F.sum("n").over(in_context).alias("total"),
+        F.count("*").over(in_context).alias("n_followers"),
+    )
+    roles = f"stack(2, ngram, (n - discount) / total, 1D, {_CONTEXT}, 0D, n_followers * discount / total)"
+    strings = weighed.selectExpr("language", f"{roles} AS (text, own, handed)")
+    hashed = map_batches(strings, _with_keys, "key long, own double, handed double")
+    entries = hashed.groupBy("key").agg(*columns(own="float(max(own))", handed="float(min(handed))"))
+    return Models(order, tuple(languages), n_ngrams, HashArrays.write(entries, n_ngrams))
 
-def fit(counts: DataFrame, order: int, most_ngrams: int) -> Models:
-    """Estimate models for use without Spark, pruned to at most ``most_ngrams`` between them.
 
-    Each language and order gets an equal part for its commonest n-grams, and passes on the room that it does not use.
-    The mass of the other n-grams goes to the shorter contexts.
-    """
-    table, histograms = _tabulate(counts, order)
-    least_bins, room = {}, most_ngrams
-    for level, sizes in sorted(histograms.items(), key=lambda item: (sum(item[1].values()), item[0])):
-        least_bins[level] = _least_bin(sizes, room // (len(histograms) - len(least_bins)))
-        room -= sum(size for number, size in sizes.items() if number >= least_bins[level])
-    return _collect(table.where(F.col("bin") >= _by_level(least_bins)), histograms, order)
-
-
-def _tabulate(counts: DataFrame, order: int) -> tuple[DataFrame, _Histograms]:
-    """The n-grams of all lengths, each with its count ``n``, the ``bin`` of that, and the ``total`` of its context."""
-    longest = counts.groupBy("lang", "ngram").agg(F.sum("n").alias("n"))
-    # An n-gram's continuation count is the number of distinct longer ones that end in it.
+def _with_shorter_ngrams(longest: DataFrame, order: int) -> DataFrame:
+    """Add the endings of the n-grams. The count of each is the number of distinct longer ones that end in it."""
     endings = longest.selectExpr("lang", f"explode(transform(sequence(1, {order}), k -> right(ngram, k))) AS ending")
     shorter = endings.where("length(ending) > 1").distinct().selectExpr("lang", "substring(ending, 2) AS ngram")
-    in_context = Window.partitionBy("lang", F.expr("left(ngram, length(ngram) - 1)"))
-    table = settle(
-        longest.unionByName(shorter.groupBy("lang", "ngram").agg(*columns(n="count(*)"))).select(
-            "*", F.sum("n").over(in_context).alias("total"), *columns(bin=f"int({_BINS_PER_DOUBLING} * log2(n))")
-        )
-    )
-
-    histograms = defaultdict(dict)
-    for language, length, number, size in table.groupBy("lang", F.length("ngram"), "bin").count().collect():
-        histograms[language, length][number] = size
-    return table, histograms
-
+    return longest.unionByName(shorter.groupBy("lang", "ngram").agg(*columns(n="count(*)")))
 
-def _by_level(values: dict[tuple[str, int], float]) -> Column:
-    """The value for each row's ``lang`` and length of ``ngram``."""
-    entries = [F.lit(part) for (lang, length), value in values.items() for part in (f"{length} {lang}", value)]
-    return F.create_map(*entries).cast("map<string, double>")[F.expr("concat(length(ngram), ' ', lang)")]
-
-
-def _languages(histograms: _Histograms) -> tuple[str, ...]:
-    return tuple(sorted({language for language, _ in histograms}))
 
+def _discount(once: int, twice: int) -> float:
+    """The usual estimate from the numbers of n-grams that were seen once and twice."""
+    return once / (once + 2 * twice) if once and twice else _DEFAULT_DISCOUNT
 
-def _collect(table: DataFrame, histograms: _Histograms, order: int) -> Models:
-    kept, languages = table.drop("bin").toArrow().sort_by("ngram"), _languages(histograms)
-    tables = [
-        _hash_tables(
-            kept.filter(pc.equal(kept["lang"], language)),
-            [_discount(histograms[language, length]) for length in range(1, order + 1)],
-        )
-        for language in languages
-    ]
-    return Models(order, languages, tuple(pair[0] for pair in tables), tuple(pair[1] for pair in tables))
 
+def _with_keys(batch: pa.RecordBatch) -> Columns:
+    lengths, points = numbers(pc.utf8_length(batch["text"])), _code_points("".join(batch["text"].to_pylist()))
+    starts, keys = arrays.offsets_of(lengths)[:-1], numbers(batch["language"]).astype(np.int64)
+    for length in np.unique(lengths):
+        keys[lengths == length] += _keys(points[starts[lengths == length, None] + np.arange(length)])
+    return {"key": keys, "own": batch["own"], "handed": batch["handed"]}
 
-def _least_bin(sizes: dict[int, int], room: int) -> int:
-    """The lowest bin of counts from which on all n-grams fit in ``room``."""
-    for number in sorted(sizes, reverse=True):
-        room -= sizes[number]
-        if room < 0:
-            return number + 1
-    return 0
 
+class _Level(NamedTuple):
+    """The ``keys`` of distinct n-grams of one length, with the number of each one's context and of its ending."""
 
-def _discount(sizes: dict[int, int]) -> float:
-    """The usual estimate from the numbers of n-grams that were seen once and twice."""
-    once, twice = sizes.get(0, 0), sizes.get(_BINS_PER_DOUBLING, 0)
-    return once / (once + 2 * twice) if once and twice else _DEFAULT_DISCOUNT
+    keys: np.ndarray
+    context_keys: np.ndarray
+    contexts: np.ndarray
+    endings: np.ndarray
 
 
-def _hash_tables(rows: pa.Table, discounts: list[float]) -> tuple[HashTable, HashTable]:
-    ngrams, contexts, probabilities = [], [], []
-    for length, discount in enumerate(discounts, 1):
-        level = rows.filter(pc.equal(pc.utf8_length(rows["ngram"]), length))
-        points = _code_points("".join(level["ngram"].to_pylist())).reshape(-1, length)
-        ngrams.append(_hashes(points))
-        contexts.append(_hashes(points[:, :-1]))
-        probabilities.append((level["n"].to_numpy() - discount) / level["total"].to_numpy())
-    ngrams, probabilities = np.concatenate(ngrams), np.concatenate(probabilities)
-    contexts, members = np.unique(np.concatenate(contexts), return_inverse=True)
-    by_hash = np.argsort(ngrams)
-    handed_down = 1 - np.bincount(members, probabilities, len(contexts))
-    return HashTable(ngrams[by_hash], probabilities[by_hash]), HashTable(contexts, handed_down)
+def _levels(ngrams: np.ndarray) -> Iterator[_Level]:
+    """From the n-grams down to single characters, so that what many of them share is looked up once."""
+    while ngrams.shape[1]:
+        (contexts, context_uses), (endings, ending_uses) = _distinct(ngrams[:, :-1]), _distinct(ngrams[:, 1:])
+        yield _Level(_keys(ngrams), _keys(contexts), context_uses, ending_uses)
+        ngrams = endings
 
 
 def _count(batches: Batches, order: int) -> Iterator[Columns]:
@@ -228,15 +149,6 @@ def _count(batches: Batches, order: int) -> Iterator[Columns]:
                 }
 
 
-def _uses(batch: pa.RecordBatch, order: int) -> Columns:
-    ngrams, uses, offsets = _ngrams(batch["text"], order)
-    owners = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
-    pairs, counts = np.unique(uses * batch.num_rows + owners, return_counts=True)
-    used, rows = np.divmod(pairs, batch.num_rows)
-    names = pa.array(ngrams.view(f"<U{order}").ravel().tolist(), pa.string())
-    return {"digest": batch["digest"].take(rows), "ngram": names.take(used), "n": counts}
-
-
 def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct n-grams as rows of code points, the one that ends at each character, and where each text begins."""
     strings = [(text or b"").decode(errors="replace") for text in texts.to_pylist()]
@@ -251,10 +163,16 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.nda
     padded = np.insert(np.delete(points, spare), np.repeat(offsets, order - 1), _SPACE)
     windows = np.lib.stride_tricks.sliding_window_view(np.append(padded, np.uint32(_SPACE)), order)
     starts = arrays.ranges(offsets[:-1] + (order - 1) * np.arange(len(strings)), np.diff(offsets))
-    coded = pa.array(_hashes(windows)[starts]).dictionary_encode()
+    return *_distinct(windows, starts), offsets
+
+
+def _distinct(rows: np.ndarray, chosen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones among the ``chosen`` rows, by default all, and which of them each chosen row is."""
+    chosen = np.arange(len(rows)) if chosen is None else chosen
+    coded = pa.array(_hashes(rows)[chosen]).dictionary_encode()
     uses, examples = coded.indices.to_numpy().astype(np.intp), np.empty(len(coded.dictionary), np.intp)
-    examples[uses] = starts
-    return windows[examples], uses, offsets
+    examples[uses] = chosen
+    return rows[examples], uses
 
 
 def _code_points(text: str) -> np.ndarray:
@@ -270,6 +188,12 @@ def _hashes(rows: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def _keys(rows: np.ndarray) -> np.ndarray:
+    """The rows' hashes, stirred so that similar rows lie far apart and leave room for the numbers of the languages."""
+    hashes = _hashes(rows)
+    return ((hashes ^ hashes >> 32) * 0xD6E8FEB86659FD93).view(np.int64)
+
+
 @cache
 def _folding() -> np.ndarray:
     """For each code point, its lower case if it is a letter or a mark, and otherwise a space."""

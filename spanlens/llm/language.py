@@ -6,25 +6,21 @@ models to calibrate two things: how sure a lead over the runner-up makes us, and
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanlens.llm import kneser_ney
-from spanlens.llm.batches import Columns, map_batches, numbers
+from spanlens.llm.batches import Columns, map_batches
 from spanlens.llm.corpus import annotate, settle, text_rows
-from spanlens.llm.kneser_ney import Models, StoredModels
+from spanlens.llm.kneser_ney import Models
 
 UNDETERMINED = "und"
 
-# More labels than this are taken for a mistake. It bounds the statistics per language that are collected.
-MOST_LANGUAGES = 2_000
-
 _FOLDS = 10
 # The values tried for the sharpness of the scores.
 _SHARPNESSES = 2.0 ** np.arange(-3, 3.1, 0.25)
@@ -42,28 +38,23 @@ class Identifier:
     language by more than ``tolerance`` times the scatter at its length.
     """
 
-    models: Models | StoredModels
+    models: Models
     sharpness: float
     usual_bits: tuple[float, ...]
     tolerance: float
 
 
-def train(
-    labelled: DataFrame, order: int = 4, most_ngrams: int = 1_000_000, false_rejections: float = 0.005
-) -> Identifier:
+def train(labelled: DataFrame, order: int = 4, false_rejections: float = 0.005) -> Identifier:
     """Learn from all of the ``text`` of every row that has a ``lang`` and a letter. Repeated rows count each.
 
-    The models keep every n-gram. Up to ``most_ngrams``, of 32 bytes each, they are broadcast; larger ones are joined
-    to the texts, which is slower. About the share ``false_rejections`` of texts in known languages will be rejected;
-    none will be if there are too few texts to measure so small a share.
+    The models keep every n-gram, in 16 bytes each. About the share ``false_rejections`` of texts in known languages
+    will be rejected; none will be if there are too few texts to measure so small a share.
     """
     # Folds go by the text, so that a copy of a training text never passes for an unseen one.
-    rows = text_rows(labelled, lang="string(lang)", fold=f"int(pmod(xxhash64(string(text)), {_FOLDS}))")
+    rows = text_rows(labelled, lang="string(lang)", fold=f"int(pmod(xxhash64(string(text)), {_FOLDS}) > 0)")
     rows = rows.where("lang IS NOT NULL")
     counts = settle(kneser_ney.count_ngrams(rows, order))
-    if counts.select("lang").distinct().count() > MOST_LANGUAGES:
-        raise ValueError(f"there are more than {MOST_LANGUAGES} languages")
-    trial, models = (kneser_ney.fit_whole(each, order, most_ngrams) for each in (counts.where("fold > 0"), counts))
+    trial, models = (kneser_ney.fit(each, order) for each in (counts.where("fold > 0"), counts))
     return _calibrated(models, trial, rows.where("fold = 0"), false_rejections)
 
 
@@ -74,34 +65,15 @@ def identify(documents: DataFrame, identifier: Identifier, carry: Sequence[str]
     name. ``lang`` is the closest, or ``und`` if the text is ``rejected``. A text that is null or has no letter, and any
     text if nothing was learned, is ``und`` in both and rejected, with score zero and null bits.
     """
-    rows, inputs, held = _prepare(text_rows(documents, carry), identifier.models)
-    shared = documents.sparkSession.sparkContext.broadcast(replace(identifier, models=held))
     schema = "lang string, closest string, score double, bits double, rejected boolean"
-    return annotate(rows, partial(_identify_batch, shared=shared), schema, inputs)
-
-
-def _prepare(rows: DataFrame, models: Models | StoredModels) -> tuple[DataFrame, list[str], Models]:
-    """The rows, columns and models for ``_cross_entropies``. Stored models score the rows first, and send no tables."""
-    if isinstance(models, Models):
-        return rows, ["text"], models
-    held = Models(models.order, models.languages, (), ())
-    return models.with_cross_entropies(rows), ["text", "entropies", "n_chars"], held
-
-
-def _cross_entropies(batch: pa.RecordBatch, models: Models) -> tuple[np.ndarray, np.ndarray]:
-    if "entropies" in batch.schema.names:
-        return batch["entropies"].flatten().to_numpy().reshape(batch.num_rows, -1), numbers(batch["n_chars"])
-    return models.cross_entropies(batch["text"])
+    return annotate(text_rows(documents, carry), partial(_identify_batch, identifier=identifier), schema)
 
 
-def _calibrated(
-    models: Models | StoredModels, trial: Models | StoredModels, unseen: DataFrame, false_rejections: float
-) -> Identifier:
+def _calibrated(models: Models, trial: Models, unseen: DataFrame, false_rejections: float) -> Identifier:
     """Calibrate ``models`` by how the ``trial`` models do on the labelled texts that those have not seen."""
-    rows, inputs, held = _prepare(unseen.where(F.col("lang").isin(*trial.languages)), trial)
-    known, shared = rows.select("lang", *inputs), unseen.sparkSession.sparkContext.broadcast(held)
+    known = unseen.where(F.col("lang").isin(*trial.languages)).select("lang", "text")
     schema = "lang string, n_chars long, bits double, losses array<double>"
-    trials = settle(map_batches(known, partial(_try_batch, shared=shared), schema).where("n_chars > 0"))
+    trials = settle(map_batches(known, partial(_try_batch, models=trial), schema).where("n_chars > 0"))
 
     sums = [F.sum(F.col("losses")[number]) for number in range(len(_SHARPNESSES))]
     by_language = trials.groupBy("lang").agg(F.count("*"), F.round(F.avg("bits"), 6), F.array(*sums)).collect()
@@ -125,17 +97,16 @@ def _log_scores(bits: np.ndarray, n_chars: np.ndarray, sharpness: float) -> np.n
     return logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
 
 
-def _try_batch(batch: pa.RecordBatch, shared: Broadcast) -> Columns:
-    bits, n_chars = _cross_entropies(batch, shared.value)
-    truth = np.arange(len(bits)), [shared.value.languages.index(each) for each in batch["lang"].to_pylist()]
+def _try_batch(batch: pa.RecordBatch, models: Models) -> Columns:
+    bits, n_chars = models.cross_entropies(batch["text"])
+    truth = np.arange(len(bits)), [models.languages.index(each) for each in batch["lang"].to_pylist()]
     # The loss is capped so that a few wrong labels cannot blunt all scores.
     losses = [np.minimum(-_log_scores(bits, n_chars, sharpness)[truth], 10) for sharpness in _SHARPNESSES]
     return {"lang": batch["lang"], "n_chars": n_chars, "bits": bits[truth], "losses": list(np.transpose(losses))}
 
 
-def _identify_batch(batch: pa.RecordBatch, shared: Broadcast) -> Columns:
-    identifier: Identifier = shared.value
-    bits, n_chars = _cross_entropies(batch, identifier.models)
+def _identify_batch(batch: pa.RecordBatch, identifier: Identifier) -> Columns:
+    bits, n_chars = identifier.models.cross_entropies(batch["text"])
     if not identifier.models.languages:
         bits, n_chars = np.zeros((len(bits), 1)), np.zeros_like(n_chars)
     is_blank = n_chars == 0

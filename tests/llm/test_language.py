@@ -7,10 +7,10 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from spanlens.llm import kneser_ney, language, queries
+from spanlens.llm import hash_arrays, kneser_ney, language, queries
 from spanlens.llm.corpus import text_rows
 from tests.compare import assert_same_rows
-from tests.llm.samples import documents, prose
+from tests.llm.samples import documents, odd_rows, prose
 
 # Syllables of made-up languages.
 NORTH, SOUTH, STRANGE = ["kir", "sto", "vak", "ül", "en"], ["la", "mio", "ve", "ña", "en"], ["zzq", "xw", "щи", "jh"]
@@ -33,40 +33,44 @@ def probability(counts: Counter, ngram: str) -> float:
     return (max(counts[ngram] - discount, 0) + discount * len(followers) * shorter) / sum(followers)
 
 
-def test_cross_entropies_follow_the_formula_and_pruning_bounds_the_model(spark):
+def test_cross_entropies_follow_the_formula(spark):
     training = [prose(1, 40, NORTH), "Kir, 12 STOÜL!", "..."]
     rows = text_rows(documents(spark, enumerate(training)), lang="'north'", fold="1")
     counts = kneser_ney.count_ngrams(rows, order=3)
     texts = [prose(2, 9, NORTH), "  ...unseen? Letters", "", "7"]
     column = pa.array(texts, pa.binary())
-    bits, n_chars = kneser_ney.fit(counts, 3, most_ngrams=10_000).cross_entropies(column)
+    bits, n_chars = kneser_ney.fit(counts, 3).cross_entropies(column)
 
     seen = Counter(ngram for text in training for ngram in trigrams(text))
     assert n_chars.tolist() == [len(trigrams(text)) for text in texts]
     totals = [-sum(math.log2(probability(seen, ngram)) for ngram in trigrams(text)) for text in texts]
     assert bits[:, 0] * n_chars == pytest.approx(totals)
 
-    pruned = kneser_ney.fit(counts, 3, most_ngrams=45)
-    assert 0 < len(pruned.ngrams[0].hashes) <= 45 and bits[0, 0] < pruned.cross_entropies(column)[0][0, 0] < 6
 
+def test_labels_from_many_shards_are_those_of_the_formula_and_ties_go_to_the_first_name(spark, monkeypatch):
+    monkeypatch.setattr(hash_arrays, "SHARD_ROWS", 40)
+    training = {"north": prose(1, 60, NORTH), "south": prose(2, 60, SOUTH), "austral": prose(2, 60, SOUTH)}
+    identifier = language.train(documents(spark, [(1, *row[::-1]) for row in training.items()], "lang string"), order=3)
+    counts = {lang: Counter(trigrams(text)) for lang, text in training.items()}
+    n_ngrams = sum(len({ngram[cut:] for ngram in seen for cut in range(3)}) for seen in counts.values())
+    assert identifier.models.n_ngrams == n_ngrams
 
-def test_room_that_short_orders_leave_goes_to_long_ones(spark):
-    rows = text_rows(documents(spark, [(1, prose(1, 200, NORTH))]), lang="'north'", fold="1")
-    counts = kneser_ney.count_ngrams(rows, order=3)
-    whole = kneser_ney.fit(counts, 3, most_ngrams=10_000).ngrams[0].hashes.tolist()
-    assert kneser_ney.fit(counts, 3, most_ngrams=len(whole)).ngrams[0].hashes.tolist() == whole
-
+    def closest(text: str) -> tuple[float, str]:
+        costs = {lang: [-math.log2(probability(counts[lang], each)) for each in trigrams(text)] for lang in counts}
+        return min((sum(bits) / len(bits), lang) for lang, bits in costs.items())
 
-def test_models_too_large_to_broadcast_give_the_same_answers(spark):
-    labelled = [(n, prose(n, 30, [NORTH, SOUTH][n % 2]), ["north", "south"][n % 2]) for n in range(200)]
-    texts = [prose(-1, 3, NORTH), *[prose(-2, 99, SOUTH)] * 2, prose(3, 30, STRANGE), "en", None, "12 ?"]
+    texts = [prose(seed, 1 + seed % 4, [NORTH, SOUTH, NORTH + SOUTH, STRANGE][seed % 7 % 4]) for seed in range(28)]
+    found = sorted(language.identify(documents(spark, enumerate(texts)), identifier).collect())
+    bits, labels = zip(*map(closest, texts))
+    assert [row.closest for row in found] == list(labels) and set(labels) == {"austral", "north"}
+    assert [row.bits for row in found] == pytest.approx(bits)
 
-    def answers(most_ngrams: int) -> list:
-        identifier = language.train(documents(spark, labelled, "lang string"), 4, most_ngrams, false_rejections=0.2)
-        found = language.identify(documents(spark, enumerate(texts)), identifier).collect()
-        return [value for row in sorted(found) for value in row]
 
-    assert answers(most_ngrams=20) == pytest.approx(answers(most_ngrams=10_000), abs=1e-9)
+def test_odd_rows_can_be_learned_from(spark):
+    rows = [(*row, "odd") for row in odd_rows(prose(1, 400_000))]
+    docs = documents(spark, rows, "lang string")
+    expected = [(doc_id, "odd" if any(map(str.isalpha, text or "")) else "und") for doc_id, text, _ in rows]
+    assert_same_rows(language.identify(docs, language.train(docs)).select("doc_id", "closest"), expected)
 
 
 def test_held_out_documents_are_identified(spark, fleet_dir):
