@@ -1,69 +1,101 @@
-"""Deficit round-robin over queues of tokens, in a closed form that gives its state at any point of the run.
+"""Deficit round-robin over any number of queues, in a closed form that gives its state at any point of the run.
 
-For each window, the queues are visited in turn. A visit adds to the queue's deficit its weight's share of the room that
-is left in the window. The queue then gives the whole tokens of its deficit and carries the fraction to the next window.
-The last queue's share is all the room left, so every window comes out full.
+The queues are the leaves of a balanced tree and are visited from left to right. At each *fork*, a visit adds to the
+first branch's deficit its share of the room on offer. That branch is given the whole tokens of its deficit and carries
+the fraction to the next visit; the second gets the rest, so every window comes out full.
 
-Because fractions are carried, what a queue has given so far is its share of all the room ever offered to it, rounded
-down. A task can therefore take up the deficits at any window without replaying the windows before it. When a queue runs
-dry, a new *phase* begins in which the others share the room.
+Because fractions are carried, what a branch has been given so far is its share of all the room ever offered, rounded
+down. A task can therefore take up a queue's deficit at any window without replaying the windows before it, and needs to
+know only the forks on the way to that queue. A queue is never more than a few tokens from its target.
 """
 
-from bisect import bisect_left
 from collections.abc import Sequence
-from itertools import accumulate
+from typing import NamedTuple, Self
 
 import numpy as np
 
-# Weights may add up to this before each is rounded up, which keeps their products within 64 bits.
-MOST_WEIGHT = 1 << 31
+
+class Forks(NamedTuple):
+    """Ways through the tree, with a row for each level from the top and a column for each way.
+
+    Of the ``total`` tokens beneath a fork, its ``first`` branch has so many. The way goes on in the second one where
+    ``is_second`` says so. A fork whose first branch has everything changes nothing.
+    """
+
+    first: np.ndarray
+    total: np.ndarray
+    is_second: np.ndarray
+
+    def take(self, ways: np.ndarray) -> Self:
+        return type(self)(*(field[:, ways] for field in self))
+
+    def given(self, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How much of the ``room`` offered at the top goes to each way's queue, and how much to those before it."""
+        ahead = np.zeros_like(room)
+        for first, total, is_second in zip(*self):
+            share = _scaled(room, first, total)
+            room, ahead = np.where(is_second, room - share, share), ahead + share * is_second
+        return room, ahead
+
+    def room_for(self, n_given: np.ndarray) -> np.ndarray:
+        """The least room at which each way's queue has given so many tokens, which is at least one."""
+        for first, total, is_second in reversed(list(zip(*self))):
+            own = np.where(is_second, total - first, first)
+            n_given = np.where(is_second, _scaled(n_given - 1, total, own) + 1, -_scaled(-n_given, total, own))
+        return n_given
 
 
 class Schedule:
-    """The run over queues that hold ``totals`` tokens and have integer ``weights``.
+    """The run over *groups* of queues that hold ``totals`` tokens and are served in proportion to their ``weights``.
 
-    Queues of weight zero wait until all others are dry, and then share the room by their sizes.
+    The groups are the top of the tree. Beneath one, the queues share its room by their sizes and so end together. When
+    a group runs dry, a new *phase* begins in which the others fill its room. Groups of weight zero wait until all
+    others are dry, and then share the room by their sizes.
     """
 
-    def __init__(self, totals: Sequence[int], weights: Sequence[int]) -> None:
-        self.n_tokens = sum(totals)
-        # For each phase: its start, what each queue gave before it, the weights, and their sums from each queue on.
-        self._starts: list[int] = []
-        self._given: list[list[int]] = []
-        self._weights: list[list[int]] = []
-        self._onward: list[list[int]] = []
-        start, given = 0, [0] * len(totals)
-        while start < self.n_tokens:
-            active = [weight if so_far < total else 0 for weight, so_far, total in zip(weights, given, totals)]
-            if not any(active):
-                active = [-(MOST_WEIGHT * (so_far - total) // self.n_tokens) for so_far, total in zip(given, totals)]
-            self._starts.append(start)
-            self._given.append(given)
-            self._weights.append(active)
-            self._onward.append(list(accumulate(reversed(active)))[::-1])
-            start = min(self.moment(queue, totals[queue]) for queue, weight in enumerate(active) if weight)
-            given = self.given(np.array([start]))[0].tolist()
-
-    def given(self, moments: np.ndarray) -> np.ndarray:
-        """How many tokens each queue has given, in columns, once ``moments`` tokens are placed in all."""
-        moments = np.minimum(moments, self.n_tokens)
-        phases = np.searchsorted(self._starts, moments, "right") - 1
-        given = np.empty((len(moments), len(self._given[0])), np.int64)
-        for phase in np.unique(phases):
-            rows = np.flatnonzero(phases == phase)
-            room = moments[rows] - self._starts[phase]
-            for queue, (weight, onward) in enumerate(zip(self._weights[phase], self._onward[phase])):
-                wholes, rest = np.divmod(room, max(onward, 1))
-                share = wholes * weight + rest * weight // max(onward, 1)
-                given[rows, queue] = self._given[phase][queue] + share
-                room -= share
-        return given
-
-    def moment(self, queue: int, n_given: int) -> int:
-        """How many tokens are placed in all when ``queue`` has just given ``n_given``, which is at least one."""
-        phase = bisect_left(self._given, n_given, key=lambda given: given[queue]) - 1
-        onward = self._onward[phase]
-        room = -((self._given[phase][queue] - n_given) * onward[queue] // self._weights[phase][queue])
-        for earlier in reversed(range(queue)):
-            room = (room - 1) * onward[earlier] // onward[earlier + 1] + 1
-        return self._starts[phase] + room
+    def __init__(self, totals: Sequence[int], weights: Sequence[float]) -> None:
+        totals, weights = np.array(totals, np.int64), np.array(weights, float)
+        lasts = np.divide(totals, weights, out=np.full(len(totals), np.inf), where=weights > 0)
+        ends = np.unique(lasts[np.isfinite(lasts)])[:, None]
+        given = np.where(lasts <= ends, totals, np.minimum(np.rint(ends * weights), totals).astype(np.int64))
+        # Row p has what the groups before each group have given when phase p begins.
+        self._before = np.pad(np.vstack([given, totals]).cumsum(axis=1), ((1, 0), (1, 0)))
+
+    def given(self, groups: np.ndarray, lower: Forks, moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What a queue has given once ``moments`` tokens are placed in all, and what all queues before it have.
+
+        Queues are named by their ``groups`` and the ``lower`` forks within those.
+        """
+        starts = self._before[:, -1]
+        phases = np.minimum(np.searchsorted(starts, moments, "right"), len(starts) - 1) - 1
+        room, ahead = self._forks(groups, phases).given(np.minimum(moments, starts[-1]) - starts[phases])
+        earlier_groups = self._before[phases, groups]
+        own, ahead_in_group = lower.given(room + self._before[phases, groups + 1] - earlier_groups)
+        return own, earlier_groups + ahead + ahead_in_group
+
+    def moment(self, groups: np.ndarray, lower: Forks, n_given: np.ndarray) -> np.ndarray:
+        """How many tokens are placed in all when a queue has just given ``n_given``, which is at least one."""
+        by_group, phases = lower.room_for(n_given), np.zeros_like(groups)
+        for group in np.unique(groups):
+            so_far = self._before[:, group + 1] - self._before[:, group]
+            phases[groups == group] = np.searchsorted(so_far, by_group[groups == group]) - 1
+        in_phase = by_group - (self._before[phases, groups + 1] - self._before[phases, groups])
+        return self._before[phases, -1] + self._forks(groups, phases).room_for(in_phase)
+
+    def _forks(self, groups: np.ndarray, phases: np.ndarray) -> Forks:
+        """The ways to the groups, by what the branches give in these phases."""
+        n_groups = self._before.shape[1] - 1
+        levels = np.arange((n_groups - 1).bit_length())[::-1, None]
+        lowest = groups >> levels + 1 << levels + 1
+        bounds = np.minimum([lowest, lowest + (1 << levels), lowest + (2 << levels)], n_groups)
+        low, middle, high = self._before[phases + 1, bounds] - self._before[phases, bounds]
+        return Forks(middle - low, np.maximum(high - low, 1), groups >> levels & 1 == 1)
+
+
+def _scaled(value: np.ndarray, numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
+    """``value * numerator // denominator``, exact although the product can exceed 64 bits.
+
+    Floats come close. What that estimate leaves over is small, so products that wrap around still give it exactly.
+    """
+    estimate = (value * (numerator / denominator)).astype(np.int64)
+    return estimate + (value * numerator - estimate * denominator) // denominator

@@ -1,13 +1,12 @@
 """Packing documents into full training sequences that each hold the sources in target proportions.
 
-The documents of a source stand in a queue, in shuffled order. Running sums give each document its place there, and the
-``Schedule`` turns places into windows. So every task cuts its own documents, and the result does not depend on how the
-corpus is partitioned. Texts are tokenised once and their ids are shuffled once, except in the shared queue, whose
-documents are first placed within their sources.
+Every source, however small, has a queue with a deficit of its own, in which its documents stand in shuffled order.
+Running sums give each document its place there, and the ``Schedule`` turns places into windows. So every task cuts its
+own documents, and the result does not depend on how the corpus is partitioned. Texts are tokenised once and their ids
+are shuffled once. The sources are never collected, so they may be as many as the documents.
 """
 
-import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -15,18 +14,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spanlens.functions.sql import columns, sums
 from spanlens.llm import arrays, tokens
-from spanlens.llm.batches import Columns, map_batches, numbers
+from spanlens.llm.batches import Columns, map_partitions, numbers, small_batches
 from spanlens.llm.corpus import annotate, text_rows
-from spanlens.llm.mixture import MOST_WEIGHT, Schedule
+from spanlens.llm.mixture import Forks, Schedule
 from spanlens.llm.texts import Texts
 from spanlens.operators.joins import lookup
+from spanlens.operators.ordered import rank_table
 from spanlens.operators.skew import slice_count
 from spanlens.workspace import materialise
 
-# Sources with less of the corpus than this share a queue, unless they are given a share. That bounds the number of
-# queues, and keeps the documents of small sources from being cut into single tokens.
-LEAST_SHARE = 1 / 256
+# At worst every id is a piece, with its own copy of the forks, so ids are cut in smaller batches than texts are read.
+_CUT_BYTES = 256 << 10
+
+# A name for a source's queue that is never null.
+_QUEUE = "coalesce(concat('=', source), '')"
 
 _PIECES = """
     doc_id long, source string, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary
@@ -40,6 +43,7 @@ def pack(
     end_id: int = 2,
     shares: Mapping[str, float] | None = None,
     seed: int = 0,
+    windows_per_round: int = 1,
 ) -> DataFrame:
     """Cut documents, which need a ``source``, into the pieces of sequences of ``window`` tokens.
 
@@ -50,25 +54,31 @@ def pack(
     is packed exactly once, so a source with more than its natural share runs out early, and the others then fill its
     room. Without ``shares``, all windows mirror the corpus.
 
+    Each queue is visited once in a *round*, which fills one window. With thousands of sources that makes pieces of a
+    few tokens. More ``windows_per_round`` make all pieces so many times longer, and the mix then holds for each round.
+
     Each row ends with ``end_id``, which is all that a null or empty text has. Repeated rows and rows without an id are
-    packed like others. A null source joins the queue of the small sources, over which each of them is spread evenly,
-    in whole documents.
+    packed like others, and a null source is a source like any other.
     """
+    shares = shares or {}
+    if min(shares.values(), default=0) < 0 or sum(shares.values()) > 1 + 1e-9:
+        raise ValueError("shares must not be negative, nor add up to more than one")
     rows = text_rows(documents, source="string(source)")
     tokenise = partial(_tokenise, tokenizer=tokenizer, end_id=end_id)
     schema = "doc_id long, text_hash long, source string, doc_tokens long, ids binary"
     encoded = materialise(annotate(rows, tokenise, schema, rows.columns))
 
-    sources, schedule = _plan_queues(encoded, shares or {})
-    named = [F.lit(each) for number, source in enumerate(sources) if source is not None for each in (source, number)]
-    own_queue = F.create_map(*named).cast("map<string, int>")[F.col("source")]
-    queue = F.coalesce(own_queue, F.lit(sources.index(None) if None in sources else None))
-    queued = encoded.withColumns({"queue": queue, "turn": F.xxhash64(F.lit(seed), "doc_id", "text_hash")})
-    if None in sources:
-        is_shared = F.col("queue") == sources.index(None)
-        queued = queued.where(~is_shared).unionByName(_interleave(queued.where(is_shared), seed))
-    placed = _place_in_queues(queued).select("doc_id", "source", "doc_tokens", "ids", "queue", "place")
-    return map_batches(placed, partial(_cut, schedule=schedule, window=window), _PIECES, sized_by="ids")
+    # Queues are cut into equal slices of the turns, so that none is summed in one task, however large its source.
+    queued = encoded.select("*", *columns(queue=_QUEUE, turn=f"xxhash64({seed:d}, doc_id, text_hash)")).withColumn(
+        "slice", F.expr(f"shiftright(shiftright(turn, 32) * {slice_count(documents.sparkSession)}, 32)")
+    )
+    slices = materialise(queued.groupBy("queue", "slice").agg(*sums("doc_tokens")))
+    named = {"" if source is None else f"={source}": share for source, share in shares.items()}
+    ways, schedule = _plan_queues(slices.groupBy("queue").agg(*columns(n_tokens="sum(doc_tokens)")), named)
+
+    cut = partial(_cut, schedule=schedule, window=window, round_tokens=window * windows_per_round)
+    placed = _place_in_queues(queued, lookup(slices, ways, ["queue"]))
+    return map_partitions(placed, lambda batches: map(cut, small_batches(batches, "ids", _CUT_BYTES)), _PIECES)
 
 
 def sequences(pieces: DataFrame, window: int = 4096) -> DataFrame:
@@ -96,75 +106,64 @@ def _tokenise(batch: pa.RecordBatch, tokenizer: str, end_id: int) -> Columns:
     }
 
 
-def _plan_queues(encoded: DataFrame, shares: Mapping[str, float]) -> tuple[list[str | None], Schedule]:
-    """The source of each queue, with None for the shared one, and the queues' schedule."""
-    if min(shares.values(), default=0) < 0 or sum(shares.values()) > 1 + 1e-9:
-        raise ValueError("shares must not be negative, nor add up to more than one")
-    sizes = encoded.groupBy("source").agg(F.sum("doc_tokens").alias("n_tokens"))
-    n_tokens = encoded.agg(F.sum("doc_tokens")).first()[0] or 0
-    has_queue = (F.col("n_tokens") >= LEAST_SHARE * n_tokens) | F.col("source").isin(*shares)
-    totals = dict(sorted(sizes.where(has_queue & F.isnotnull("source")).collect()))
-    if pooled := n_tokens - sum(totals.values()):
-        totals[None] = pooled
-
-    unnamed_tokens = sum(total for source, total in totals.items() if source not in shares)
-    per_token = (1 - sum(shares.get(source, 0) for source in totals)) / max(unnamed_tokens, 1)
-    targets = {source: max(shares.get(source, per_token * total), 0) for source, total in totals.items()}
-    # Rounding errors add up along the turn, so the largest share comes last, where they matter least.
-    sources = sorted(targets, key=targets.get)
-    weights = [math.ceil(MOST_WEIGHT * targets[source] / (sum(targets.values()) or 1)) for source in sources]
-    return sources, Schedule([totals[source] for source in sources], weights)
-
-
-def _interleave(pooled: DataFrame, seed: int) -> DataFrame:
-    """Make each document's ``turn`` the fraction of its source's tokens at which it stands, scaled to 64 bits.
-
-    Each source takes that fraction at a point of its own within the document, so that sources with few documents do
-    not all come at once.
+def _plan_queues(sizes: DataFrame, shares: Mapping[str, float]) -> tuple[DataFrame, Schedule]:
+    """Each ``queue`` with its ``group`` and the ``forks`` that lead to it from there, and the groups' schedule.
+
+    A queue with a share is a group of its own. All others form the last group.
     """
-    placed = _place_in_queues(pooled.withColumn("queue", F.to_json(F.array("source"))))
-    totals = pooled.groupBy("source").agg(F.sum("doc_tokens").alias("n_tokens"), F.min("queue").alias("queue"))
-    point = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << 20)) / (1 << 20)
-    fraction = (F.col("place") + point * F.col("doc_tokens")) / F.col("n_tokens")
-    turn = F.shiftleft(((fraction - 0.5) * ((1 << 52) - 1)).cast("long"), 12)
-    return lookup(placed.drop("queue"), totals, ["source"]).withColumn("turn", turn).select(pooled.columns)
+    has_share = F.col("queue").isin(*shares)
+    totals = dict(sizes.groupBy(F.when(has_share, F.col("queue"))).sum("n_tokens").collect())
+    named = sorted(totals.keys() - {None})
+    weights = [shares[queue] for queue in named]
+    schedule = Schedule([*map(totals.get, named), totals.get(None, 0)], [*weights, max(round(1 - sum(weights), 12), 0)])
+
+    place = F.array_position(F.lit(named).cast("array<string>"), F.col("queue"))
+    groups = sizes.select("queue", F.when(has_share, place - 1).otherwise(len(named)).alias("group"))
+    return groups.join(_ways_by_size(sizes.where(~has_share)), "queue", "left"), schedule
+
+
+def _ways_by_size(sizes: DataFrame) -> DataFrame:
+    """The ``forks`` above each ``queue`` in a balanced tree, from the top. The bits of its number say which way."""
+    leaves = rank_table(sizes, ["queue"]).selectExpr("queue", "n_tokens", "position - 1 AS leaf")
+    top_level = max((leaves.count() - 1).bit_length() - 1, 0)
+    steps = leaves.selectExpr("*", f"explode(sequence(0, {top_level})) AS level").select(
+        "*", *columns(fork="shiftright(leaf, level + 1)", is_second="bit_get(leaf, level) = 1")
+    )
+    branches = columns(first="sum(if(is_second, 0, n_tokens))", total="sum(n_tokens)")
+    weighed = lookup(steps, steps.groupBy("level", "fork").agg(*branches), ["level", "fork"])
+    from_the_top = "sort_array(collect_list(struct(level, first, total, is_second)), false)"
+    return weighed.groupBy("queue").agg(*columns(forks=from_the_top))
 
 
-def _place_in_queues(queued: DataFrame) -> DataFrame:
-    """Add ``place``: the tokens before a document in its ``queue``, which is ordered by ``turn``.
+def _place_in_queues(queued: DataFrame, slices: DataFrame) -> DataFrame:
+    """Give each document the way to its ``queue``, and its ``place``: the tokens before it there, by ``turn``."""
 
-    Queues are cut into equal slices of the turns, so that none is summed in one task, however large its source.
-    """
-    n_slices = slice_count(queued.sparkSession)
-    sliced = queued.withColumn("slice", F.expr(f"shiftright(shiftright(turn, 32) * {n_slices}, 32)"))
-
-    def tokens_before(group: list[str], order: list[str]) -> Column:
+    def tokens_before(group: Sequence[str], order: Sequence[str]) -> Column:
         earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum("doc_tokens").over(earlier), F.lit(0))
 
-    slices = sliced.groupBy("queue", "slice").agg(F.sum("doc_tokens").alias("doc_tokens"))
-    starts = slices.select("queue", "slice", tokens_before(["queue"], ["slice"]).alias("slice_start"))
-    place = F.col("slice_start") + tokens_before(["queue", "slice"], ["turn", "doc_id", "text_hash", "source"])
-    placed = sliced.join(starts.hint("shuffle_hash"), ["queue", "slice"])
-    return placed.select(*queued.columns, place.alias("place"))
+    starts = slices.withColumn("slice_start", tokens_before(["queue"], ["slice"])).drop("doc_tokens")
+    place = F.col("slice_start") + tokens_before(["queue", "slice"], ["turn", "doc_id", "text_hash"])
+    placed = queued.join(starts.hint("shuffle_hash"), ["queue", "slice"])
+    return placed.select("doc_id", "source", "doc_tokens", "ids", "group", "forks", place.alias("place"))
 
 
-def _cut(batch: pa.RecordBatch, schedule: Schedule, window: int) -> Columns:
-    queues, places, sizes = (numbers(batch[name]) for name in ("queue", "place", "doc_tokens"))
-    firsts, lasts = (
-        np.array([(schedule.moment(*given) - 1) // window for given in zip(queues.tolist(), n_given.tolist())])
-        for n_given in (places + 1, places + sizes)
-    )
-    windows = arrays.ranges(firsts, lasts - firsts + 1)
-    rows = np.repeat(np.arange(batch.num_rows), lasts - firsts + 1)
-
-    before, after = schedule.given(windows * window), schedule.given((windows + 1) * window)
-    own = np.arange(len(rows)), queues[rows]
-    starts, ends = np.maximum(before[own], places[rows]), np.minimum(after[own], (places + sizes)[rows])
-    offsets = np.cumsum(after - before, axis=1)[own] - (after[own] - starts)
-    rows, windows, offsets, starts, lengths = (
-        column[ends > starts] for column in (rows, windows, offsets, starts, ends - starts)
-    )
+def _cut(batch: pa.RecordBatch, schedule: Schedule, window: int, round_tokens: int) -> Columns:
+    groups, places, sizes = (numbers(batch[name]) for name in ("group", "place", "doc_tokens"))
+    forks = _as_forks(batch["forks"])
+    rows, rounds = _rounds(schedule, groups, forks, places, sizes, round_tokens)
+
+    given = partial(schedule.given, groups[rows], forks.take(rows))
+    (before, ahead_before), (after, ahead_after) = given(rounds * round_tokens), given((rounds + 1) * round_tokens)
+    starts, ends = np.maximum(before, places[rows]), np.minimum(after, (places + sizes)[rows])
+    # Adding this to a place in the queue gives the place in the output.
+    shifts = rounds * round_tokens + ahead_after - ahead_before - before
+
+    first_windows = (starts + shifts) // window
+    n_windows = ((ends + shifts - 1) // window - first_windows + 1) * (ends > starts)
+    windows = arrays.ranges(first_windows, n_windows)
+    rows, starts, ends, shifts = (np.repeat(column, n_windows) for column in (rows, starts, ends, shifts))
+    starts, ends = np.maximum(starts, windows * window - shifts), np.minimum(ends, (windows + 1) * window - shifts)
 
     # The pieces follow each other just as their documents do, so they divide the same ids anew.
     stored = Texts.of(batch["ids"]).data
@@ -172,8 +171,40 @@ def _cut(batch: pa.RecordBatch, schedule: Schedule, window: int) -> Columns:
     return {
         **{name: batch[name].take(rows) for name in ("doc_id", "source", "doc_tokens")},
         "start": starts - places[rows],
-        "length": lengths,
+        "length": ends - starts,
         "sequence_id": windows,
-        "offset": offsets,
-        "ids": Texts(ids.view(np.uint8), 4 * arrays.offsets_of(lengths)).to_arrow(),
+        "offset": starts + shifts - windows * window,
+        "ids": Texts(ids.view(np.uint8), 4 * arrays.offsets_of(ends - starts)).to_arrow(),
     }
+
+
+def _rounds(
+    schedule: Schedule, groups: np.ndarray, forks: Forks, places: np.ndarray, sizes: np.ndarray, round_tokens: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a document and a round that it may be in, in order.
+
+    A tiny source sits out most rounds while its deficit grows, so its documents are followed token by token.
+    """
+
+    def round_of(rows: np.ndarray, n_given: np.ndarray) -> np.ndarray:
+        return (schedule.moment(groups[rows], forks.take(rows), n_given) - 1) // round_tokens
+
+    everyone = np.arange(len(sizes))
+    firsts = round_of(everyone, places + 1)
+    n_rounds = round_of(everyone, places + sizes) - firsts + 1
+    counts = np.minimum(n_rounds, sizes)
+    rows, steps = np.repeat(everyone, counts), arrays.ranges(np.zeros_like(counts), counts)
+    rounds, is_thin = firsts[rows] + steps, (n_rounds > sizes)[rows]
+    rounds[is_thin] = round_of(rows[is_thin], (places[rows] + steps + 1)[is_thin])
+    is_new = arrays.run_heads(rows, rounds)
+    return rows[is_new], rounds[is_new]
+
+
+def _as_forks(column: pa.Array) -> Forks:
+    """All ways are equally long. A queue that is a group of its own has none, and gets forks that change nothing."""
+    has_way, steps = column.is_valid().to_numpy(zero_copy_only=False), column.flatten()
+    shape = len(steps) // max(has_way.sum(), 1), len(column)
+    forks = Forks(np.ones(shape, np.int64), np.ones(shape, np.int64), np.zeros(shape, bool))
+    for name, field in forks._asdict().items():
+        field[:, has_way] = steps.field(name).to_numpy(zero_copy_only=False).reshape(has_way.sum(), shape[0]).T
+    return forks

@@ -1,6 +1,7 @@
 """The schedule against a step-by-step round-robin, and packed sequences against the tokenizer."""
 
-from collections import Counter
+import zlib
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import accumulate
 from random import Random
@@ -12,41 +13,63 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from spanlens.llm import packing, queries
-from spanlens.llm.mixture import MOST_WEIGHT, Schedule
+from spanlens.llm.mixture import Forks, Schedule
 from spanlens.llm.tokens import tokenizer_file
 from tests.builders import frame
 from tests.compare import assert_same_rows
 from tests.llm.samples import documents, odd_rows, prose
 
 
+def no_forks(n_ways: int) -> Forks:
+    return Forks(*np.zeros((3, 0, n_ways), np.int64))
+
+
+def given_by_each(schedule: Schedule, n_groups: int, moments: np.ndarray) -> np.ndarray:
+    columns = [schedule.given(np.full(len(moments), each), no_forks(len(moments)), moments) for each in range(n_groups)]
+    own, ahead = np.transpose(columns, (1, 2, 0))
+    assert np.array_equal(ahead, own.cumsum(axis=1) - own)
+    return own
+
+
 def test_the_closed_form_is_deficit_round_robin():
-    weights, window = [1, 7, 11, 30], 16
-    deficits, given_so_far, history = [Fraction(0)] * 4, [0] * 4, []
+    weights, window = [1, 7, 11, 30, 1], 16
+    deficits, given_so_far, history = defaultdict(Fraction), [0] * 8, []
+
+    def visit(low: int, high: int, room: int) -> None:
+        if high - low == 1:
+            given_so_far[low] += room
+        elif room:
+            middle = (low + high) // 2
+            quantum = Fraction(room * sum(weights[low:middle]), sum(weights[low:high]))
+            served, deficits[low, high] = divmod(deficits[low, high] + quantum, 1)
+            visit(low, middle, served)
+            visit(middle, high, room - served)
+
     for _ in range(200):
-        room = window
-        for queue, weight in enumerate(weights):
-            served, deficits[queue] = divmod(deficits[queue] + Fraction(room * weight, sum(weights[queue:])), 1)
-            given_so_far[queue] += served
-            room -= served
-        history.append(list(given_so_far))
-    assert Schedule([10**6] * 4, weights).given(window * np.arange(1, 201)).tolist() == history
+        visit(0, 8, window)
+        history.append(given_so_far[:5])
+    schedule = Schedule([1000 * weight for weight in weights], weights)
+    assert given_by_each(schedule, 5, window * np.arange(1, 201)).tolist() == history
 
 
-@given(st.lists(st.tuples(st.integers(1, 40), st.integers(1, 50)), min_size=1, max_size=6))
+@given(st.lists(st.tuples(st.integers(1, 40), st.integers(0, 50)), min_size=1, max_size=6))
 @settings(deadline=None)
 def test_every_token_gets_one_moment_while_queues_run_dry(queues):
     totals, weights = zip(*queues)
     schedule = Schedule(totals, weights)
-    given_by = schedule.given(np.arange(sum(totals) + 1))
-    assert given_by[-1].tolist() == list(totals)
-    for moment, step in enumerate(np.diff(given_by, axis=0), start=1):
-        assert sorted(step) == [0] * (len(totals) - 1) + [1]
-        assert schedule.moment(step.argmax(), given_by[moment, step.argmax()]) == moment
+    given_by = given_by_each(schedule, len(totals), np.arange(sum(totals) + 1))
+    steps = np.diff(given_by, axis=0)
+    assert given_by[-1].tolist() == list(totals) and steps.min() >= 0 and (steps.sum(axis=1) == 1).all()
+    moments = schedule.moment(steps.argmax(axis=1), no_forks(len(steps)), (given_by[1:] * steps).sum(axis=1))
+    assert moments.tolist() == list(range(1, sum(totals) + 1))
 
 
 def test_a_hundred_trillion_tokens_do_not_overflow():
-    schedule = Schedule([4 * 10**13, 6 * 10**13], [MOST_WEIGHT // 2 - 1, MOST_WEIGHT // 2])
-    assert schedule.given(np.array([9 * 10**13])).tolist() == [[4 * 10**13, 5 * 10**13]]
+    schedule = Schedule([4 * 10**13, 6 * 10**13], [0.5, 0.5])
+    assert given_by_each(schedule, 2, np.array([9 * 10**13])).tolist() == [[4 * 10**13, 5 * 10**13]]
+    first, total, rooms = 10**14 + 7, 3 * 10**14 + 1, [2 * 10**14 + step for step in range(50)]
+    forks = Forks(np.full((1, 50), first), np.full((1, 50), total), np.zeros((1, 50), bool))
+    assert forks.given(np.array(rooms))[0].tolist() == [room * first // total for room in rooms]
 
 
 @pytest.fixture(scope="module")
@@ -54,11 +77,12 @@ def tokenizer() -> str:
     return tokenizer_file(queries.WORD_TOKENIZER)
 
 
-def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark, tokenizer, configure):
+@pytest.mark.parametrize("options", [{}, {"windows_per_round": 5, "shares": {"books": 0.5, None: 0.1, "absent": 0.2}}])
+def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark, tokenizer, configure, options):
     random = Random(2)
     texts = [*[prose(seed, random.randrange(1, 200)) for seed in range(80)], prose(99, 20_000)]
     rows = [(*row, random.choice(["web", "web", "books", None, f"rare {row[0]}"])) for row in odd_rows(*texts)]
-    pieces = packing.pack(documents(spark, rows, "source string"), tokenizer, window=64).collect()
+    pieces = packing.pack(documents(spark, rows, "source string"), tokenizer, window=64, **options).collect()
 
     pieces.sort(key=lambda piece: (piece.sequence_id, piece.offset))
     places = accumulate((piece.length for piece in pieces), initial=0)
@@ -71,7 +95,7 @@ def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark, tokenizer,
     assert Counter((p.doc_id, p.source, p.doc_tokens, *token) for p, own in packed for token in own) == expected
 
     configure({"spark.sql.shuffle.partitions": 7, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    again = packing.pack(documents(spark, rows[::-1], "source string"), tokenizer, window=64)
+    again = packing.pack(documents(spark, rows[::-1], "source string"), tokenizer, window=64, **options)
     assert_same_rows(again.collect(), pieces)
 
 
@@ -91,12 +115,32 @@ def test_tiny_and_zero_shares_are_kept(spark, tokenizer):
     assert mix[:60].sum(axis=0).tolist() == [15_345, 15, 0] and mix.sum(axis=0).tolist() == [16_000, 200, 200]
 
 
-def test_sources_in_the_shared_queue_advance_together(spark, tokenizer):
-    sources = ["hot"] * 3000 + [None, *[f"small {number}" for number in range(39)]] * 10
-    rows = [(number, "word " * 9, source) for number, source in enumerate(sources)]
-    pieces = packing.pack(documents(spark, rows, "source string"), tokenizer, window=256).toPandas().fillna("none")
-    mix = pieces[pieces.source != "hot"].pivot_table("length", "sequence_id", "source", "sum", fill_value=0)
-    assert np.ptp(mix.cumsum().to_numpy(), axis=1).max() <= 10 and mix.sum().tolist() == [100] * 40
+@pytest.mark.parametrize(
+    "sizes, named", [([3] * 260, False), ([3] * 1000, False), ([3] * 1000, True), ([1500, *[1, 2, 5] * 200], False)]
+)
+def test_each_of_many_sources_tracks_its_target_in_every_window(spark, tokenizer, sizes, named):
+    sources = [f"{source:04d}" for source, size in enumerate(sizes) for _ in range(size)]
+    docs = documents(spark, [(number, "word " * 29, source) for number, source in enumerate(sources)], "source string")
+    pieces = packing.pack(docs, tokenizer, shares=dict.fromkeys(sources, 1 / len(sizes)) if named else None).toPandas()
+    so_far = pieces.pivot_table("length", "sequence_id", "source", "sum", fill_value=0).to_numpy().cumsum(axis=0)
+    assert np.abs(so_far - np.outer(so_far.sum(axis=1), sizes) / sum(sizes)).max() < (2 if len(set(sizes)) == 1 else 10)
+    assert so_far[-1].tolist() == [30 * size for size in sizes]
+
+
+def test_longer_rounds_make_longer_pieces_and_keep_the_mix(spark, tokenizer):
+    rows = [(number, "word " * 127, f"{number % 32}") for number in range(64)]
+    pieces = packing.pack(documents(spark, rows, "source string"), tokenizer, 64, windows_per_round=8).toPandas()
+    mix = pieces.pivot_table("length", pieces.sequence_id // 8, "source", "sum")
+    assert set(pieces.length) == {16} and (mix == 16).all(axis=None)
+
+
+def test_checksums_are_those_of_the_tokenizers_ids(spark, corpus_dir, tokenizer):
+    encode = Tokenizer.from_file(tokenizer).encode
+    texts = spark.read.parquet(f"{corpus_dir}/documents.parquet").select("doc_id", "text").collect()
+    ids = {key: np.array([*encode(text or "", add_special_tokens=False).ids, 2], "<u4") for key, text in texts}
+    pieces = queries.packed_pieces(spark, corpus_dir).collect()
+    assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
+    assert all(p.ids_crc32 == zlib.crc32(ids[p.doc_id][p.start : p.start + p.length]) for p in pieces)
 
 
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
