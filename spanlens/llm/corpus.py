@@ -1,5 +1,6 @@
 """Documents on their way into an operator and out of it."""
 
+import uuid
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from spanlens.functions.sql import quoted
 from spanlens.llm.batches import Columns, map_batches
-from spanlens.workspace import materialise
+from spanlens.workspace import stage
 
 # What tells documents apart even where an id is null or given twice.
 KEY = ("doc_id", "text_hash")
@@ -74,10 +75,14 @@ def settle(rows: DataFrame, most_rows: int | None = None) -> DataFrame:
     """
     if most_rows is not None:
         rows = rows.repartition(most_rows // _NARROW_ROWS_PER_FILE + 1)
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    # The setting belongs to a session, so a private one does the writing, and other threads see no change.
+    spark, view = rows.sparkSession, f"settling_{uuid.uuid4().hex}"
+    private = spark.newSession()
+    for key, value in (spark.conf.getAll | {_RELEASE_SHUFFLES: "true"}).items() - private.conf.getAll.items():
+        private.conf.set(key, value)
+    rows.createGlobalTempView(view)
     try:
-        return materialise(rows)
+        folder = stage(private.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"))
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        spark.catalog.dropGlobalTempView(view)
+    return spark.read.schema(rows.schema).parquet(folder)
