@@ -53,7 +53,10 @@ def count_by_section(
 
 
 def with_outline(documents: DataFrame) -> DataFrame:
-    """Give prose three ``sections``: its first sentence as ``lead``, its ``body``, and its last line as ``footer``."""
+    """Give prose three ``sections``: its first sentence as ``lead``, its ``body``, and its last line as ``footer``.
+
+    They replace any column of that name.
+    """
     length = F.length("text")
     sentence_end = F.regexp_instr("text", F.lit(r"[.!?]\s|.\n"))
     lead = F.when(sentence_end > 0, sentence_end + 1).otherwise(length)
@@ -64,7 +67,10 @@ def with_outline(documents: DataFrame) -> DataFrame:
 
 
 def with_fields(records: DataFrame, fields: Sequence[str], separator: str = "\n\n") -> DataFrame:
-    """Make a ``text`` of the ``fields`` of records, null ones empty, with one of its ``sections`` for each field."""
+    """Make a ``text`` of the ``fields`` of records, null ones empty, with one of its ``sections`` for each field.
+
+    Both replace any column of their name.
+    """
     values = [F.coalesce(F.col(quoted(field)).cast("string"), F.lit("")) for field in fields]
     starts = accumulate((F.length(value) + len(separator) for value in values), initial=F.lit(0))
     parts = [_section(field, start, start + F.length(value)) for field, value, start in zip(fields, values, starts)]
@@ -77,7 +83,7 @@ def _section(name: str, start: Column, end: Column) -> Column:
 
 def _count_batch(batch: pa.RecordBatch, tokenizer: str, rule: Rule) -> Columns:
     texts = Texts.of(batch["text"])
-    encoded = tokens.encoder(tokenizer, with_spans=True).encode(texts)
+    encoded = tokens.encode_whole(tokens.load(tokenizer), texts)
     origins = texts.characters_before(texts.offsets)
     owners, names, bounds = _cover(batch["sections"], origins)
 

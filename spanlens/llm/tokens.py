@@ -1,11 +1,15 @@
-"""Encoding batches of texts with the ``tokenizers`` library, which is spared the words that it saw lately.
+"""Encoding batches of texts with the ``tokenizers`` library.
 
-Most tokenizers never let a token reach across the blank before a word, or from a word into the punctuation after it.
-For those, a text's tokens are its words' tokens in a row, and remembering words is several times faster than encoding
-every text afresh.
+``encode_whole`` hands every text to the library as it is, and gives the tokens' spans too. Where only ids are needed,
+an ``Encoder`` can be several times faster. Some tokenizers are configured never to let a token reach across the blank
+before a word, or from a word into the punctuation after it. For those, a text's ids are its words' ids in a row, and
+the library is spared the words that it saw lately.
 """
 
+import json
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -23,7 +27,7 @@ from spanlens.llm.texts import NEWLINE, SPACE, Texts
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
 
-# A worker remembers two to the power of this many words, in 32 to 62 bytes each.
+# A worker remembers two to the power of this many words, in 32 or 48 bytes each.
 MEMORY_BITS = 21
 
 # The first bytes, in UTF-8, of all white space beyond ASCII.
@@ -38,13 +42,27 @@ _IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 # Marks that end a word. Some tokenizers take the other two for parts of it.
 _MARKS = [mark for mark in punctuation if mark not in "'_"]
 
-# A tokenizer is used word by word only if that gives the same tokens and spans for this made-up text.
-_PROBE = (
-    "It's the  best of the\tworlds,\n\nisn't it? \n 12 345.\nΟΔΟΣ e\u0301té \xa0 漢字 🙂 (in the end) "
-    f"camelCase ÉTÉ, e.g. one,two... three.\n\n{' '.join(_PLAIN_LETTERS)} {''.join(_PLAIN_LETTERS)}  "
-    f"{' '.join(f'it{mark} of{mark}the' for mark in _MARKS)}  "
+# The normalisers and splitters, as a tokenizer's file states them, that are known to keep tokens within such words: the
+# usual byte-level split, and the usual split that lower-cases and drops white space.
+_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+_ONE_BLANK = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_WORDS_ONLY = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+_WORDWISE_PIPELINES = (
+    (None, _BYTE_LEVEL),
+    (
+        {"type": "Sequence", "normalizers": [{"type": "NFC"}, _ONE_BLANK, {"type": "Lowercase"}]},
+        {"type": "Sequence", "pretokenizers": [_WORDS_ONLY, _BYTE_LEVEL | {"use_regex": False}]},
+    ),
 )
 
+# An added token of this form, such as <eos> or [MASK], can neither span two words nor hide in a plain one.
+_MARKER = re.compile(r"[<\[][!-~]*[>\]]")
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names. Executors open it too."""
@@ -69,21 +87,53 @@ class Tokens:
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str, with_spans: bool = False) -> "Encoder":
+def load(path: str) -> Tokenizer:
+    """This worker's tokenizer, which neither cuts nor pads."""
+    # Spark already runs one task per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def encode_whole(tokenizer: Tokenizer, texts: Texts) -> Tokens:
+    """What the tokenizer gives for each whole text with ``add_special_tokens=False``, spans included."""
+    ids, bounds, offsets = array("I"), array("q"), [0]
+    for text in texts.to_arrow(pa.large_string()).to_pylist():
+        encoding = tokenizer.encode(text, add_special_tokens=False)
+        ids.fromlist(encoding.ids)
+        bounds.fromlist(list(chain.from_iterable(encoding.offsets)))
+        offsets.append(len(ids))
+    origins = np.repeat(texts.characters_before(texts.offsets[:-1]), np.diff(offsets))
+    return Tokens(np.array(ids), np.array(offsets), np.array(bounds).reshape(-1, 2) + origins[:, None])
+
+
+def is_wordwise(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer's configuration guarantees that a word has the same ids wherever it stands."""
+    settings = json.loads(tokenizer.to_str())
+    reaching = ("lstrip", "rstrip", "single_word", "normalized")
+    return (
+        (settings["normalizer"], settings["pre_tokenizer"]) in _WORDWISE_PIPELINES
+        and settings["post_processor"] is None
+        and settings["model"]["type"] == "BPE"
+        and not settings["model"]["dropout"]
+        and all(_MARKER.fullmatch(each["content"]) for each in settings["added_tokens"])
+        and not any(each[option] for each in settings["added_tokens"] for option in reaching)
+    )
+
+
+@lru_cache(maxsize=1)
+def encoder(path: str) -> "Encoder":
     """This worker's encoder, which lives on from task to task."""
-    return Encoder(path, with_spans)
+    return Encoder(path)
 
 
 class Encoder:
-    """Gives what the tokenizer gives for whole texts with ``add_special_tokens=False``, neither cut nor padded."""
-
-    def __init__(self, path: str, with_spans: bool) -> None:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._with_spans = with_spans
+    """Gives the ids of ``encode_whole``, word by word if the tokenizer ``is_wordwise``."""
+
+    def __init__(self, path: str) -> None:
+        self._tokenizer = load(path)
         self.id_type = np.dtype("<u2" if max(self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
 
         added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
@@ -92,11 +142,13 @@ class Encoder:
         self._marks = "".join(_MARKS).encode().translate(None, b"".join(added))
 
         self._spelling = self._learn_spelling()
-        self._memory = _WordMemory(self.id_type, with_spans)
-        self._by_word = self._passes_probe()
+        self._memory = _WordMemory(self.id_type) if is_wordwise(self._tokenizer) else None
 
     def encode(self, texts: Texts) -> Tokens:
-        return self._encode_by_word(texts) if self._by_word else self._encode_whole(texts)
+        if self._memory is not None:
+            return self._encode_by_word(texts)
+        whole = encode_whole(self._tokenizer, texts)
+        return Tokens(whole.ids.astype(self.id_type), whole.offsets)
 
     def _learn_spelling(self) -> list[str]:
         """By code point, what a character of a plain word has become when it reaches the tokenizer's model."""
@@ -109,24 +161,6 @@ class Encoder:
         blank = spelled(" a").removesuffix(spelled("a"))
         return [blank if point == SPACE else spelled(chr(point)) for point in range(256)]
 
-    def _passes_probe(self) -> bool:
-        # Learning the words backwards first shows up tokens that depend on a word's neighbours.
-        self._encode_by_word(Texts.of(pa.array([" ".join(reversed(_PROBE.split(" ")))])))
-        probe = Texts.of(pa.array([_PROBE]))
-        whole, by_word = self._encode_whole(probe), self._encode_by_word(probe)
-        same_spans = not self._with_spans or np.array_equal(whole.spans, by_word.spans)
-        return same_spans and np.array_equal(whole.ids, by_word.ids)
-
-    def _encode_whole(self, texts: Texts) -> Tokens:
-        strings = texts.to_arrow(pa.large_string()).to_pylist()
-        encodings = self._tokenizer.encode_batch(strings, add_special_tokens=False)
-        offsets = arrays.offsets_of([len(encoding) for encoding in encodings])
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), self.id_type, offsets[-1])
-        pairs = chain.from_iterable(encoding.offsets for encoding in encodings)
-        spans = np.fromiter(chain.from_iterable(pairs), np.int64, 2 * offsets[-1]).reshape(-1, 2)
-        spans += np.repeat(texts.characters_before(texts.offsets[:-1]), np.diff(offsets))[:, None]
-        return Tokens(ids, offsets, spans)
-
     def _encode_by_word(self, texts: Texts) -> Tokens:
         is_cut = np.zeros(len(texts.data) + 1, bool)
         is_cut[self._word_starts(texts.data)] = True
@@ -147,10 +181,7 @@ class Encoder:
         chosen = arrays.ranges(firsts, counts)
         ids = np.concatenate([pool.ids for pool in pools]).take(chosen)
         offsets = arrays.offsets_of(arrays.sums(counts, np.searchsorted(words.offsets, texts.offsets)))
-        if not self._with_spans:
-            return Tokens(ids, offsets)
-        origins = np.repeat(words.characters_before(words.offsets[:-1]), counts)[:, None]
-        return Tokens(ids, offsets, np.concatenate([pool.spans for pool in pools]).take(chosen, axis=0) + origins)
+        return Tokens(ids, offsets)
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
         """The blanks and line feeds that are certainly followed by neither white space nor a special token."""
@@ -159,7 +190,7 @@ class Encoder:
 
     def _encode_new_words(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, Tokens]]:
         """For each way of encoding: which words take it, their places among its distinct words, and their tokens."""
-        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False) & (not self._with_spans)
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
         for uses, encode in ((is_plain, self._encode_plain_words), (~is_plain, self._encode_words)):
             if uses.any():
                 coded = words.filter(uses).dictionary_encode()
@@ -177,15 +208,13 @@ class Encoder:
         return Tokens(np.array(ids, self.id_type), np.array(offsets))
 
     def _encode_words(self, words: Texts) -> Tokens:
-        """Encode words, strung together where they can be parted again. Spans count from the start of each word."""
+        """Encode words, strung together where they can be parted again."""
         starts = words.offsets[:-1]
         can_follow = np.isin(starts, self._word_starts(words.data)) & (np.diff(words.offsets) > 1)
         can_follow[::256] = False
-        tokens = self._encode_whole(Texts(words.data, np.append(starts[~can_follow], len(words.data))))
-        origins = words.characters_before(starts)
-        offsets = np.append(np.searchsorted(tokens.spans[:, 0], origins), len(tokens.ids))
-        spans = tokens.spans - np.repeat(origins, np.diff(offsets))[:, None]
-        return Tokens(tokens.ids, offsets, spans.astype(np.int32))
+        tokens = encode_whole(self._tokenizer, Texts(words.data, np.append(starts[~can_follow], len(words.data))))
+        offsets = np.append(np.searchsorted(tokens.spans[:, 0], words.characters_before(starts)), len(tokens.ids))
+        return Tokens(tokens.ids.astype(self.id_type), offsets)
 
 
 class _WordMemory:
@@ -195,10 +224,9 @@ class _WordMemory:
     _WORD_BYTES, _WORD_IDS = 16, 7
     _PADDING = np.triu(np.full((_WORD_BYTES + 1, _WORD_BYTES), 0xFF, np.uint8)).view("<u8")
 
-    def __init__(self, id_type: np.dtype, with_spans: bool) -> None:
+    def __init__(self, id_type: np.dtype) -> None:
         self._count_at = self._WORD_BYTES // id_type.itemsize
         self._slots = np.full((1 << MEMORY_BITS, self._count_at + 1 + self._WORD_IDS), np.iinfo(id_type).max, id_type)
-        self._spans = np.zeros((1 << MEMORY_BITS, self._WORD_IDS, 2), np.uint8) if with_spans else None
 
     def recall(self, words: Texts) -> tuple[Tokens, np.ndarray, np.ndarray]:
         """A pool of tokens, where each word's tokens begin in it, and how many they are: -1 for an unknown word."""
@@ -206,9 +234,8 @@ class _WordMemory:
         found = self._slots.take(slots, axis=0)
         is_known = is_short & (found.view("<u8")[:, 0] == keys[:, 0]) & (found.view("<u8")[:, 1] == keys[:, 1])
         offsets = self._WORD_IDS * np.arange(len(words) + 1)
-        spans = None if self._spans is None else self._spans.take(slots, axis=0).reshape(-1, 2)
         counts = (found[:, self._count_at].astype(np.int64) + 1) * is_known - 1
-        return Tokens(found[:, -self._WORD_IDS :].ravel(), offsets, spans), offsets[:-1].copy(), counts
+        return Tokens(found[:, -self._WORD_IDS :].ravel(), offsets), offsets[:-1].copy(), counts
 
     def remember(self, words: Texts, tokens: Tokens) -> None:
         keys, slots, is_short = self._locate(words)
@@ -218,8 +245,6 @@ class _WordMemory:
         chosen = tokens.offsets[fitting[winners], None] + np.arange(self._WORD_IDS)
         parts = keys[fitting[winners]].view(self._slots.dtype), counts[fitting[winners], None]
         self._slots[slots] = np.hstack([*parts, tokens.ids.take(chosen, mode="clip")])
-        if self._spans is not None:
-            self._spans[slots] = tokens.spans.take(chosen, axis=0, mode="clip")
 
     def _locate(self, words: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each word's padded bytes as two integers, its slot, and whether those bytes are all of it."""

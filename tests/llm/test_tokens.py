@@ -4,11 +4,12 @@ from collections import Counter
 from random import Random
 from string import punctuation
 
+import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer, models
+from tokenizers import AddedToken, Tokenizer, models
 
-from spanlens.llm import queries, token_counts, tokens
+from spanlens.llm import packing, queries, token_counts, token_files, tokens
 from spanlens.llm.texts import Texts
 from tests.compare import assert_same_rows
 from tests.llm.samples import ODD_TEXTS, documents, odd_rows, prose
@@ -22,43 +23,67 @@ def noise(seed: int, count: int) -> list[str]:
 
 
 def assert_encodes_like_the_tokenizer(encoder: tokens.Encoder, path: str, texts: list[str | None]) -> None:
-    found, origin = encoder.encode(Texts.of(pa.array(texts, pa.string()))), 0
+    batch, origin = Texts.of(pa.array(texts, pa.string())), 0
+    found, spans = encoder.encode(batch), tokens.encode_whole(tokens.load(path), batch).spans
     whole = Tokenizer.from_file(path).encode_batch([text or "" for text in texts], add_special_tokens=False)
     for text, expected, first, end in zip(texts, whole, found.offsets, found.offsets[1:]):
         assert found.ids[first:end].tolist() == expected.ids
-        if encoder._with_spans:
-            assert list(map(tuple, found.spans[first:end] - origin)) == expected.offsets
+        assert list(map(tuple, spans[first:end] - origin)) == expected.offsets
         origin += len(text or "")
 
 
 @pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER])
-@pytest.mark.parametrize("with_spans", [False, True])
-def test_remembered_words_give_the_tokens_of_whole_texts_even_after_forgetting(name, with_spans, monkeypatch):
+def test_remembered_words_give_the_tokens_of_whole_texts_even_after_forgetting(name, monkeypatch):
     monkeypatch.setattr(tokens, "MEMORY_BITS", 9)
     path = tokens.tokenizer_file(name)
-    encoder = tokens.Encoder(path, with_spans)
-    assert encoder._by_word
+    encoder = tokens.Encoder(path)
+    assert tokens.is_wordwise(tokens.load(path))
     for texts in ([None], [*ODD_TEXTS, prose(1, 300), *noise(1, 3000)], [*noise(2, 1000), *noise(1, 1000)]):
         assert_encodes_like_the_tokenizer(encoder, path, texts)
 
 
 @pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER])
-@pytest.mark.parametrize("with_spans", [False, True])
-def test_words_are_parted_from_any_punctuation_but_added_tokens_stay_whole(name, with_spans, tmp_path):
+def test_words_are_parted_from_any_punctuation_but_added_tokens_stay_whole(name, tmp_path):
     tokenizer = Tokenizer.from_file(tokens.tokenizer_file(name))
     tokenizer.add_special_tokens(["[MASK]", "<a.b>"])
     tokenizer.save(extended := str(tmp_path / "extended.json"))
     random, pieces = Random(5), [*punctuation, *["it", " the", "É", "s"] * 8, *PIECES, "\u0338", "[MASK]", "<a.b>"]
     for path in (tokens.tokenizer_file(name), extended):
-        encoder = tokens.Encoder(path, with_spans)
-        assert encoder._by_word
+        encoder = tokens.Encoder(path)
+        assert tokens.is_wordwise(tokens.load(path))
         assert_encodes_like_the_tokenizer(encoder, path, ["".join(random.choices(pieces, k=20)) for _ in range(2000)])
 
 
 def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts(tmp_path):
     vocabulary = {"e": 0, " ": 1, "e ": 2, "?": 3}
     Tokenizer(models.BPE(vocabulary, [("e", " ")], unk_token="?")).save(path := str(tmp_path / "spanning.json"))
-    assert_encodes_like_the_tokenizer(tokens.Encoder(path, with_spans=True), path, ["e e ee e", None, "e"])
+    assert_encodes_like_the_tokenizer(tokens.Encoder(path), path, ["e e ee e", None, "e"])
+
+
+@pytest.mark.parametrize("added", ["New York", "ork", AddedToken("<sep>", rstrip=True, normalized=False)], ids=str)
+def test_added_tokens_that_words_would_miss_give_the_same_ids_cold_and_warm(tmp_path, added):
+    tokenizer = Tokenizer.from_file(tokens.tokenizer_file(queries.BYTE_TOKENIZER))
+    tokenizer.add_tokens([added])
+    tokenizer.save(path := str(tmp_path / "extended.json"))
+    encoder = tokens.Encoder(path)
+    assert not tokens.is_wordwise(tokenizer)
+    for text in ["I love New York a lot <sep> now", "A New day in York now", "I love New York a lot <sep> now"]:
+        assert_encodes_like_the_tokenizer(encoder, path, [text])
+
+
+def test_a_token_of_two_words_is_counted_packed_and_stored_as_one(spark, tmp_path, tiny_batches):
+    tokenizer = Tokenizer.from_file(tokens.tokenizer_file(queries.BYTE_TOKENIZER))
+    tokenizer.add_tokens(["New York"])
+    tokenizer.save(path := str(tmp_path / "extended.json"))
+    texts = ["A New day in York"] * 8 + ["I love New York a lot"] * 8
+    docs = documents(spark, [(*row, "web") for row in enumerate(texts)], "source string").coalesce(1)
+    ids = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4") for text in texts]
+
+    counts = token_counts.count_by_section(token_counts.with_outline(docs), path)
+    assert_same_rows(counts.select("doc_id", "n_tokens"), enumerate(map(len, ids)))
+    token_files.write_token_files(docs, folder := str(tmp_path / "tokens"), path)
+    for stored in (packing.pack(docs, path), token_files.read_token_files(spark, folder)):
+        assert_same_rows(stored.select("doc_id", "ids"), enumerate(own.tobytes() + b"\2\0\0\0" for own in ids))
 
 
 @pytest.mark.parametrize("rule", ["first", "last", "most"])
