@@ -25,19 +25,42 @@ SYMBOLS = b"#*$%&|<>"
 # Words count as repeated if they lie in a run of this many that occurs twice in their text.
 REPEAT_WINDOW = 8
 
-# Lines that are nothing but a link of a site's frame.
+# Lines that are nothing but a link of a site's frame, in English, German, French, Spanish, Russian and Chinese.
 MENU_ITEMS = (
     "home", "menu", "search", "about us", "contact us", "log in", "login", "sign in", "sign up", "register",
     "next page", "previous page", "back to top", "skip to content", "read more", "share this",
+    "startseite", "menü", "suche", "über uns", "kontakt", "impressum", "anmelden", "nächste seite", "weiterlesen",
+    "zum inhalt springen",
+    "accueil", "rechercher", "à propos", "nous contacter", "se connecter", "page suivante", "lire la suite",
+    "retour en haut",
+    "inicio", "menú", "buscar", "quiénes somos", "contacto", "iniciar sesión", "página siguiente", "leer más",
+    "ir al contenido",
+    "главная", "меню", "поиск", "о нас", "контакты", "войти", "читать далее",
+    "首页", "菜单", "搜索", "关于我们", "联系我们", "登录", "下一页",
 )
 
-# Phrases of the notices that sites put on every page.
+# Phrases of the notices that sites put on every page, in the same languages.
 BOILERPLATE = (
     "all rights reserved", "privacy policy", "cookie policy", "terms of use", "terms of service", "uses cookies",
     "use cookies", "enable javascript", "javascript is disabled", "subscribe to our newsletter", "lorem ipsum",
+    "alle rechte vorbehalten", "datenschutzerklärung", "nutzungsbedingungen", "verwendet cookies",
+    "tous droits réservés", "politique de confidentialité", "mentions légales", "utilise des cookies",
+    "todos los derechos reservados", "política de privacidad", "aviso legal", "utiliza cookies",
+    "все права защищены", "политика конфиденциальности", "использует файлы cookie",
+    "版权所有", "隐私政策", "使用条款",
 )
 
-_SENTENCE_MARK = r"[.,;:!?…。、，！？؟،।]"
+# Marks that end a sentence or a clause: Latin, East Asian, Greek, Armenian, Arabic, Indic, Tibetan, Burmese, Ethiopic
+# and Khmer.
+_SENTENCE_MARK = "[.,;:!?…。、，．；：！？\u037e\u0387։؟،؛۔।॥།၊။።፣។]"
+
+# Scripts that put no blanks between words. About this many of their characters make a word.
+_UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}"
+_UNSPACED_WORD_CHARS = 2
+
+# The pattern engine's own word boundaries know only ASCII.
+_NO_LETTER = r"[^\pL\pM\pN]"
+_WORD_EDGE = f"(?:^|$|{_NO_LETTER}|[{_UNSPACED}])"
 _SEPARATOR = r"\s[|>»›•·]\s"
 _WORD_TABLE = byte_table(WHITESPACE, lower_case=False)
 
@@ -60,6 +83,8 @@ class Rules:
     ``most_label_words`` words to each. It fails as *boilerplate* if it repeats an earlier line, or has one of the
     ``boilerplate`` phrases and at most ``most_notice_words``.
 
+    Wherever having few words would fail a line, scripts without blanks count a word for every two characters.
+
     A document fails at the base with fewer than ``least_words`` words or more than ``most_repeat_percent`` of them
     repeated. Otherwise it is kept unless its failed lines hold more than ``most_lost_percent`` of it.
     """
@@ -96,14 +121,16 @@ def _clean_batch(batch: pa.RecordBatch, rules: Rules) -> Columns:
     is_repeat = _repeats_earlier_line(lines, line_offsets) & (line_words > 0)
 
     strings = lines.to_arrow(pa.large_string())
+    spoken_words = line_words + _count_unspaced(lines) // _UNSPACED_WORD_CHARS
+    is_scrap = (line_words > 0) & (spoken_words < rules.least_unmarked_words)
     punctuation = (
         ((line_symbols >= 3) & (line_symbols > rules.most_symbol_share * line_chars))
-        | (lines.count(b"!?") > line_words)
-        | _is_unmarked(strings, line_words, rules)
+        | (lines.count(b"!?") > spoken_words)
+        | ((is_scrap | (line_words > rules.most_unmarked_words)) & ~_matches(strings, _SENTENCE_MARK))
     )
-    navigation = _is_navigation(strings, line_words, rules)
-    has_phrase = _matches(strings, rf"(?i)\b{_any_of(rules.boilerplate)}\b")
-    boilerplate = is_repeat | (has_phrase & (line_words <= rules.most_notice_words))
+    navigation = _is_navigation(strings, spoken_words, rules)
+    has_phrase = _matches(strings, f"(?i){_WORD_EDGE}{_any_of(rules.boilerplate)}{_WORD_EDGE}")
+    boilerplate = is_repeat | (has_phrase & (spoken_words <= rules.most_notice_words))
     failed = punctuation | navigation | boilerplate
 
     per_text = partial(arrays.sums, offsets=line_offsets)
@@ -126,15 +153,18 @@ def _clean_batch(batch: pa.RecordBatch, rules: Rules) -> Columns:
     }
 
 
-def _is_unmarked(lines: pa.Array, n_words: np.ndarray, rules: Rules) -> np.ndarray:
-    odd_length = ((n_words > 0) & (n_words < rules.least_unmarked_words)) | (n_words > rules.most_unmarked_words)
-    return odd_length & ~_matches(lines, _SENTENCE_MARK)
+def _count_unspaced(lines: Texts) -> np.ndarray:
+    """Each line's characters in scripts without blanks. They all take three bytes or more, which few lines have."""
+    counts, wide = np.zeros(len(lines), np.int64), lines.count(bytes(range(0xE0, 0xF5))) > 0
+    unspaced = pc.replace_substring_regex(lines.to_arrow(pa.large_string()).filter(wide), f"[^{_UNSPACED}]+", "")
+    counts[wide] = pc.utf8_length(unspaced).to_numpy()
+    return counts
 
 
 def _is_navigation(lines: pa.Array, n_words: np.ndarray, rules: Rules) -> np.ndarray:
     n_separators = pc.count_substring_regex(lines, _SEPARATOR).to_numpy()
     is_trail = (n_separators > 0) & (n_words - n_separators <= rules.most_label_words * n_separators)
-    return is_trail | _matches(lines, rf"(?i)^\W*{_any_of(rules.menu_items)}\W*$")
+    return is_trail | _matches(lines, f"(?i)^{_NO_LETTER}*{_any_of(rules.menu_items)}{_NO_LETTER}*$")
 
 
 def _any_of(phrases: Sequence[str]) -> str:

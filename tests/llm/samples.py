@@ -25,6 +25,15 @@ ODD_TEXTS = [
     "x" * 1000,
 ]
 
+# Russian, Greek and Chinese prose, each line with one Latin word that is also the label of a menu item.
+FOREIGN_PROSE = [
+    "Вчера вечером мы долго обсуждали, почему кнопка search на новом сайте работает так медленно, и решили завтра "
+    "утром ещё раз внимательно проверить все настройки.",
+    "Χθες το βράδυ συζητήσαμε πολλή ώρα γιατί η σελίδα home ανοίγει τόσο αργά, και αποφασίσαμε να ελέγξουμε ξανά "
+    "όλες τις ρυθμίσεις αύριο το πρωί.",
+    "\n".join(f"第{day}天晚上我们讨论了很久，为什么 login 页面打开得这么慢。" for day in "一二三四五六七"),
+]
+
 
 def prose(seed: int, n_words: int, syllables: Sequence[str] = ("an", "be", "co", "dé", "er", "fu", "gi", "ho")) -> str:
     """Sentences of random words, a few to a line."""

@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from spanlens.workspace import materialise
 from tests.builders import frame
-from tests.llm.samples import documents, prose
+from tests.llm.samples import FOREIGN_PROSE, documents, odd_rows, prose
 
 COLUMNS = "lang string, source string, n_chars long, kept string, n_hit string, others string"
 FOOTER = "Thanks for reading, and come again."
@@ -49,6 +49,25 @@ def test_the_survivors_are_packed_whole(spark, planted_dir):
     assert list(pieces.groups) == [0, 1, 2, 4] and pieces.length.sum().equals(pieces.doc_tokens.max())
 
 
+def test_prose_in_other_scripts_passes_every_filter_unchanged(spark, planted_dir):
+    docs = documents(spark, enumerate(FOREIGN_PROSE))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialise(stage(spark, docs, planted_dir))
+    assert sorted(docs.collect()) == list(enumerate(FOREIGN_PROSE))
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_takes_null_and_very_long_texts_on_its_own(spark, planted_dir, name, stage):
+    docs = documents(spark, [(*row, None) for row in odd_rows(prose(1, 400_000))], "source string")
+    result = materialise(stage(spark, materialise(docs), planted_dir))
+    long, null = (result.where(f"doc_id = {doc_id}").collect() for doc_id in (0, 1))
+    if name == "packing":
+        assert sum(piece.length for piece in long) == long[0].doc_tokens and [piece.length for piece in null] == [1]
+    else:
+        assert [row.text for row in long] == [prose(1, 400_000)]
+        assert [row.text or "" for row in null] == ([] if name == "quality_rules" else [""])
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     documents(spark, [], COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, "item_id long, text string", []).write.parquet(str(tmp_path / "benchmark.parquet"))

@@ -8,7 +8,7 @@ import pandas as pd
 
 from spanlens.llm import quality, queries
 from tests.compare import assert_same_rows
-from tests.llm.samples import documents, odd_rows, prose
+from tests.llm.samples import FOREIGN_PROSE, documents, odd_rows, prose
 
 BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -53,6 +53,38 @@ def test_failed_lines_go_and_the_prose_between_them_stays(spark):
     assert (row.n_punctuation_lines, row.n_navigation_lines, row.n_boilerplate_lines) == (4, 2, 2)
 
 
+def test_prose_in_other_scripts_survives_while_their_menus_and_notices_go(spark):
+    long_chinese = ["我们读了" + "这份很长的文件" * 12 + "隐私政策。", "他说今天的天气很好 · 我们决定一起去公园散步"]
+    frame_lines = ["» Главная.", "Zum Inhalt springen", "© 2031, tous droits RÉSERVÉS.", "本站版权所有。", "[ login ]."]
+    texts = [*FOREIGN_PROSE, "\n".join([FOREIGN_PROSE[2], *long_chinese])]
+    pages = [*texts, *("\n".join([*frame_lines, text]) for text in texts)]
+    cleaned = quality.clean(documents(spark, enumerate(pages)))
+    assert_same_rows(cleaned.select("doc_id", "text", "kept"), [(*row, True) for row in enumerate(texts * 2)])
+
+
+def fails_a_rule(line: str, earlier: list[str]) -> bool:
+    words, n_symbols = line.split(), len(re.findall(r"[#*$%&|<>]", line))
+    n_separators = len(re.findall(r"\s[|>]\s", f"{line}\n"))
+    return bool(words) and (
+        (n_symbols >= 3 and n_symbols > 0.1 * len("".join(words)))
+        or line.count("!") > len(words)
+        or (len(words) < 3 and not re.search(r"[.,!]", line))
+        or (n_separators > 0 and len(words) - n_separators <= 4 * n_separators)
+        or re.sub(r"^\W+|\W+$", "", line.lower()) in quality.MENU_ITEMS
+        or line in earlier
+        or any(re.search(rf"\b{phrase}\b", line.lower()) for phrase in quality.BOILERPLATE)
+    )
+
+
+def test_line_rules_match_brute_force(spark):
+    random = Random(7)
+    parts = [*["word ", "été ", "дом ", "\n"] * 4, ". ", ", ", "!!", "| ", "> ", "#", "Home", "поиск", "Terms of use"]
+    pages = ["".join(random.choices(parts, k=60)).split("\n") for _ in range(200)]
+    kept = [[line for place, line in enumerate(page) if not fails_a_rule(line, page[:place])] for page in pages]
+    cleaned = quality.clean(documents(spark, enumerate(map("\n".join, pages))))
+    assert_same_rows(cleaned.select("doc_id", "text"), enumerate(map("\n".join, kept)))
+
+
 def test_a_document_is_rejected_only_when_it_loses_more_than_the_limit(spark):
     text, rules = "abc de.\n{}".format, quality.Rules(least_words=1, boilerplate=(), menu_items=())
     cleaned = quality.clean(documents(spark, [(1, text("#" * 4)), (2, text("#" * 5)), (3, None)]), rules)
