@@ -1,22 +1,42 @@
 """The standard wording of common licences, and the one-line notices by which people refer to them."""
 
+import re
 from importlib.resources import files
+from itertools import starmap
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
     """One wording of a ``licence``.
 
-    Licences are worded much alike, so a passage matches only if it has all the ``key_terms``, such as the version.
+    Licences are worded much alike, so a passage matches only if it has all the ``key_terms``, such as the version,
+    and none of the ``veto_terms`` that would make it a relative's.
     """
 
     licence: str
     text: str
     key_terms: str = ""
+    veto_terms: str = ""
 
 
+# What a bare reservation of rights amounts to.
+PROPRIETARY = "LicenseRef-Proprietary"
+
+# For families of licences, by a part of their identifiers, the terms that turn one member into another.
+_QUALIFIERS = {
+    "BSD": "endorse advertising",
+    "CC-BY": "nc nd sa noncommercial commercial noderivatives noderivs derivatives sharealike alike",
+    "GPL": "lesser library affero",
+}
+
 # Ways to say that a licence applies.
-_NOTICES = ("Licensed under the {}", "Released under the {}", "This work is licensed under the {}")
+_NOTICES = (
+    "Licensed under the {}",
+    "Released under the {}",
+    "Distributed under the terms of the {}",
+    "This work is licensed under the {}",
+    "This source code is licensed under the {} found in the LICENSE file",
+)
 
 # SPDX identifier, usual name, and the terms that tell the name from its relatives.
 _NAMES = (
@@ -24,17 +44,34 @@ _NAMES = (
     ("Apache-2.0", "Apache License, Version 2.0", "apache 2.0"),
     ("BSD-2-Clause", "BSD 2-Clause License", "bsd 2"),
     ("BSD-3-Clause", "BSD 3-Clause License", "bsd 3"),
+    ("BSL-1.0", "Boost Software License, Version 1.0", "boost 1.0"),
+    ("BUSL-1.1", "Business Source License 1.1", "business source 1.1"),
     ("CC-BY-4.0", "CC BY 4.0", "cc by 4.0"),
     ("CC-BY-4.0", "Creative Commons Attribution 4.0 International License", "attribution 4.0"),
     ("CC-BY-NC-4.0", "CC BY-NC 4.0", "cc nc 4.0"),
     ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International License", "noncommercial 4.0"),
+    ("CC-BY-NC-ND-4.0", "CC BY-NC-ND 4.0", "cc nc nd 4.0"),
+    (
+        "CC-BY-NC-ND-4.0",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+        "noncommercial noderivatives 4.0",
+    ),
     ("CC-BY-NC-SA-4.0", "CC BY-NC-SA 4.0", "cc nc sa 4.0"),
+    (
+        "CC-BY-NC-SA-4.0",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+        "noncommercial sharealike 4.0",
+    ),
     ("CC-BY-ND-4.0", "CC BY-ND 4.0", "cc nd 4.0"),
+    ("CC-BY-ND-4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License", "noderivatives 4.0"),
     ("CC-BY-SA-4.0", "CC BY-SA 4.0", "cc sa 4.0"),
     ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International License", "sharealike 4.0"),
+    ("EPL-1.0", "Eclipse Public License 1.0", "eclipse 1.0"),
+    ("EPL-2.0", "Eclipse Public License 2.0", "eclipse 2.0"),
     ("GPL-2.0", "GNU General Public License, version 2", "gnu 2"),
     ("GPL-3.0", "GNU General Public License, version 3", "gnu 3"),
     ("ISC", "ISC License", "isc"),
+    ("LGPL-2.0", "GNU Library General Public License, version 2", "library 2"),
     ("LGPL-2.1", "GNU Lesser General Public License, version 2.1", "lesser 2.1"),
     ("LGPL-3.0", "GNU Lesser General Public License, version 3", "lesser 3"),
     ("MIT", "MIT License", "mit"),
@@ -112,6 +149,9 @@ OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 _ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
 promote products derived from this software without specific prior written permission."""
 
+_ADVERTISING = """All advertising materials mentioning features or use of this software must display the following
+acknowledgement: This product includes software developed by the copyright holder."""
+
 _ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
 granted, provided that the above copyright notice and this permission notice appear in all copies.
 THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
@@ -123,21 +163,36 @@ THIS SOFTWARE."""
 _MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
 was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
-TEMPLATES = (
+_WORDINGS = (
     Template("AGPL-3.0", _GNU.format(kind="Affero General", version="3"), "affero"),
     Template("Apache-2.0", _APACHE, "apache 2.0"),
     Template("BSD-2-Clause", _BSD.format(endorsement=""), "redistributions"),
     Template("BSD-3-Clause", _BSD.format(endorsement=_ENDORSEMENT), "redistributions endorse"),
+    Template("BSD-4-Clause", _BSD.format(endorsement=f"{_ADVERTISING}\n{_ENDORSEMENT}"), "redistributions advertising"),
     Template("GPL-2.0", _GNU.format(kind="General", version="2"), "gnu 2"),
     Template("GPL-3.0", _GNU.format(kind="General", version="3"), "gnu 3"),
     Template("ISC", _ISC, "fee"),
+    Template("LGPL-2.0", _GNU.format(kind="Library General", version="2"), "library 2"),
+    Template("LGPL-2.0", _GNU.format(kind="Lesser General", version="2"), "lesser 2"),
     Template("LGPL-2.1", _GNU.format(kind="Lesser General", version="2.1"), "lesser 2.1"),
     Template("LGPL-3.0", _GNU.format(kind="Lesser General", version="3"), "lesser 3"),
-    Template("LicenseRef-Proprietary", "All rights reserved.", "rights reserved"),
+    Template(PROPRIETARY, "All rights reserved.", "rights reserved"),
     Template("MIT", _MIT, "sublicense"),
     Template("MPL-2.0", _MOZILLA, "mozilla 2.0"),
-    *map(Template._make, _TITLES),
-    *(Template(licence, (_FOLDER / f"{licence}.txt").read_text("utf-8"), terms) for licence, terms in _FULL_TEXTS),
+    *starmap(Template, _TITLES),
     *(Template(licence, notice.format(name), terms) for licence, name, terms in _NAMES for notice in _NOTICES),
-    *(Template(each, f"SPDX-License-Identifier: {each}", each) for each in dict.fromkeys(name[0] for name in _NAMES)),
+)
+
+
+def _with_vetoes(template: Template) -> Template:
+    """The qualifiers of its family that a wording lacks must not occur in a passage that matches it."""
+    family = " ".join(terms for part, terms in _QUALIFIERS.items() if part in template.licence).split()
+    own = re.findall(r"\w+", template.text.lower())
+    return template._replace(veto_terms=" ".join(term for term in family if term not in own))
+
+
+# A full text speaks of its relatives, and differently from one printing to the next, so it has no vetoes.
+TEMPLATES = (
+    *map(_with_vetoes, _WORDINGS),
+    *(Template(licence, (_FOLDER / f"{licence}.txt").read_text("utf-8"), terms) for licence, terms in _FULL_TEXTS),
 )

@@ -15,18 +15,25 @@ from pyspark.sql import functions as F
 
 from spanlens.functions.sql import columns
 from spanlens.llm.corpus import settle, text_rows, unwrap
-from spanlens.llm.licence_templates import TEMPLATES, Template
+from spanlens.llm.licence_templates import PROPRIETARY, TEMPLATES, Template
 from spanlens.operators.joins import lookup, union_all
 from spanlens.operators.ordered import top_per_group
 
-# The licence of a licence file that matches no template. It is inherited like any other, and so hides those above it.
+# A licence that is declared but matches no template. It hides the licence files above it like any other.
 UNKNOWN = "NOASSERTION"
 
-# Names of licence files, in lower case, such as LICENSE, COPYING.txt and licence-mit.md.
-LICENCE_FILE = r"^(un)?(licen[cs]e|copying|copyright)([-_][^.]*(\.\d+)*)?(\.(txt|md|rst|lesser))?$"
+# Names of licence files, in lower case, such as LICENSE, COPYING.txt, licence-mit.md, MIT-LICENSE and LICENSE.APACHE2.
+_FAMILY = r"(apache|artistic|boost|bsd|cc0|cc-by[-a-z]*|epl|[al]?gpl|isc|mit|mpl|ofl|psf|zlib)([-_]?v?[\d.]*\d)?"
+LICENCE_FILE = (
+    rf"^({_FAMILY}[-_.])?(un)?(licen[cs]e|copying|copyright)([-_][^.]*(\.\d+)*|\d)?"
+    rf"(\.({_FAMILY}|lesser|lib))?(\.(txt|md|rst))?$"
+)
 
 # Parts of words that make a sentence sound legal.
-CUES = ("licen", "copyright", "rights reserved", "permission", "distribut", "warrant", "liab", "damage", "cc by")
+CUES = (
+    "licen", "copyright", "rights reserved", "permission", "distribut", "warrant", "liab", "damage", "cc by",
+    "released under",
+)
 
 # Legal sentences belong to one passage if no more than this many others stand between them.
 MOST_GAP = 4
@@ -34,6 +41,24 @@ MOST_GAP = 4
 # A licence's name and version on lines of their own, in lower case, perhaps with a date.
 _TITLE = r"(?m)^[^\w\r\n]*+((?:\p{L}++ ++){1,4}licen[cs]e\W++version [\d.]++(?:, [\w ]++)?)[^\w\r\n]*+$"
 
+# A machine-readable declaration, which may combine several identifiers.
+_IDENTIFIER = r"\(*+[A-Za-z\d](?:[-.:]?+[A-Za-z\d+])*+\)*+"
+_TAG = rf"(?i)SPDX-License-Identifier:\h*+({_IDENTIFIER}(?:\h++(?:AND|OR|WITH)\h++{_IDENTIFIER})*+)"
+
+# In lower case: wording that puts a text under some licence, and wording that leaves the terms to a licence file.
+_DECLARATION = (
+    r"\blicen[cs]ed\W++(to\W++you\W++)?under\b|spdx-license-identifier|permission\W++is\W++hereby\W++granted"
+    r"|\b((released|distributed|available|provided|published)\W++under|(under|subject\W++to)\W++the\W++terms"
+    r"|governed\W++by)(\W++\w++){0,10}?\W++((un)?licen[cs]e|[al]?gpl|cc\W++by)"
+)
+_REFERENCE = (
+    r"\b(licen[cs]e|copying)(\.\w++)?\W++file\b|\b(the|accompanying|see)\W++file\W++(licen[cs]e|copying)\b"
+    r"|\bsee\W++(licen[cs]e|copying)\b|-style\W++licen[cs]e"
+)
+
+# Notices call a program a library as they please. The word counts only in the name of a licence.
+_ANY_LIBRARY = r"library(?!\W++(general|gpl)\b)"
+
 _TERMS = r"regexp_extract_all({}, r'\p{{L}}+|\d+(?:\.\d+)?', 0)"
 _RESULTS = ("path", "licence", "origin", "similarity", "declared_in")
 
@@ -52,8 +77,11 @@ def scan(
     the rest null. Passages are the sentences that have one of the ``cues``, alone and in runs, and a licence file's
     whole text, opening and first title, wherever that stands. Each takes its closest template if that reaches
     ``least_similarity``. The closest of whole text, opening and title decides, or else the match with most shared
-    terms; ties go to the first licence by name. A licence file that matches nothing, even an empty one, is ``UNKNOWN``.
-    Those of one folder are inherited joined by ``AND``.
+    terms; ties go to the first licence by name. An SPDX tag needs no matching, and is reported as it is written.
+
+    A licence file that matches nothing, even an empty one, is ``UNKNOWN``. So is any other file that declares some
+    licence, unless it refers to a licence file and there is one to inherit. A bare "All rights reserved" counts only if
+    nothing is declared or referred to. The licence files of one folder are inherited joined by ``AND``.
 
     Paths may use either slash. A row without a path inherits nothing, and a null text states nothing. Repeated
     rows get the same answer each.
@@ -62,35 +90,46 @@ def scan(
     stating = inspected.where("notice IS NOT NULL")
     notices = stating.select("notice", "passages").distinct()
     matches = _best_matches(_weigh(notices, templates, files, inspected.count()), least_similarity)
+    own = settle(_own_licences(lookup(stating.drop("passages"), matches, ["notice"], "left")))
 
-    own = settle(
-        lookup(stating.drop("passages"), matches, ["notice"], "left").withColumn(
-            "licence", F.expr(f"coalesce(licence, if(is_licence_file, '{UNKNOWN}', NULL))")
-        )
-    )
     silent = union_all(inspected.where("notice IS NULL").drop("passages"), own.where("licence IS NULL"))
     silent = silent.drop("licence", "similarity")
     inherited = lookup(silent, _nearest_declarations(silent, own.where("is_licence_file")), ["folder"], "left")
-    results = union_all(
-        own.where("licence IS NOT NULL").select(
-            "*", *columns(origin="if(is_licence_file, 'licence_file', 'header')", declared_in="path")
-        ),
-        inherited.select("*", *columns(origin="if(licence IS NULL, 'none', 'inherited')")),
-    )
-    return unwrap(results, _RESULTS)
+    is_dangling = "licence IS NULL AND refers"
+    by_inheritance = {
+        "origin": F.expr("CASE WHEN licence IS NOT NULL THEN 'inherited' WHEN refers THEN 'header' ELSE 'none' END"),
+        "licence": F.expr(f"if({is_dangling}, '{UNKNOWN}', licence)"),
+        "declared_in": F.expr(f"if({is_dangling}, path, declared_in)"),
+    }
+    by_statement = columns(origin="if(is_licence_file, 'licence_file', 'header')", declared_in="path")
+    stated = own.where("licence IS NOT NULL").select("*", *by_statement)
+    return unwrap(union_all(stated, inherited.withColumns(by_inheritance)), _RESULTS)
+
+
+def _own_licences(matched: DataFrame) -> DataFrame:
+    """Decide what each file states itself, from its best match and its wording. It is null if the file inherits."""
+    holds = f"licence != '{PROPRIETARY}' OR NOT (declares OR refers)"
+    is_unknown = "is_licence_file OR declares AND NOT refers"
+    licence = f"coalesce(tag, if({holds}, licence, NULL), if({is_unknown}, '{UNKNOWN}', NULL))"
+    similarity = f"CASE WHEN tag IS NOT NULL THEN 1D WHEN {holds} THEN similarity END"
+    return matched.withColumns({"licence": F.expr(licence), "similarity": F.expr(similarity)})
 
 
 def _inspect(files: DataFrame, cues: Sequence[str], carry: Sequence[str]) -> DataFrame:
     """Each file's ``folder``, and its legal ``passages`` with their digest ``notice``, if any.
 
-    The first three passages are a licence file's whole text, opening and title, and are empty for other files.
+    The first three passages are a licence file's whole text, opening and title, and are empty for other files. Beside
+    them stand the file's SPDX ``tag``, and whether it ``declares`` a licence or ``refers`` to a licence file.
     """
 
     def has_cue(text: Column) -> Column:
         return reduce(or_, [F.contains(text, F.lit(cue)) for cue in cues], F.lit(False))
 
     names = r"filter(split(string(path), r'[/\\]'), name -> name NOT IN ('', '.'))"
-    rows = text_rows(files, carry, text="lower(coalesce(string(text), ''))", path="string(path)", names=names)
+    lowered = "lower(coalesce(string(text), ''))"
+    rows = text_rows(files, carry, text=lowered, original="string(text)", path="string(path)", names=names)
+    legal = F.col("legal")
+    tag = F.when(legal.contains("spdx-"), F.nullif(F.regexp_extract("original", _TAG, 1), F.lit("")))
     sentences = F.filter(F.split("text", r"\n|(?<=\p{L}{2}[.!?]|\d[.!?])\s"), lambda each: each.rlike(r"[\p{L}\d]"))
     marks = F.array_compact(F.transform("sentences", lambda each, number: F.when(has_cue(each), number + 1)))
     runs = f"""zip_with(
@@ -105,21 +144,24 @@ def _inspect(files: DataFrame, cues: Sequence[str], carry: Sequence[str]) -> Dat
         .withColumn("sentences", F.when(has_cue(F.col("text")), sentences).otherwise(F.array()))
         .withColumn("marks", marks)
         .withColumn("passages", F.concat(leading, F.expr(passages)))
+        .withColumn("legal", F.array_join("passages", "\n"))
+        .withColumns({"tag": tag, "declares": legal.rlike(_DECLARATION), "refers": legal.rlike(_REFERENCE)})
         .withColumn("notice", F.expr("if(is_licence_file OR size(marks) > 0, md5(to_json(passages)), NULL)"))
         .withColumn("folder", F.expr("array_join(slice(names, 1, greatest(size(names) - 1, 0)), '/')"))
-        .drop("doc_id", "text_hash", "text", "names", "sentences", "marks")
+        .drop("doc_id", "text_hash", "text", "original", "names", "sentences", "marks", "legal")
     )
 
 
 def _weigh(notices: DataFrame, templates: Sequence[Template], files: DataFrame, n_files: int) -> DataFrame:
     """The unit vectors of all passages and templates: a ``weight`` for each ``notice``, ``number`` and ``term``.
 
-    Templates have no notice, but a ``licence`` and ``key_terms``. A term is rare by its count over all whole files.
+    Templates have no notice, but the fields of a ``Template``. A term is rare by its count over all whole files.
     """
     passages = notices.select("notice", F.posexplode("passages").alias("number", "text"))
-    vector = ["notice", "number", "licence", "key_terms"]
+    vector = ["notice", "number", "licence", "key_terms", "veto_terms"]
     counts = (
         union_all(passages, _template_rows(files.sparkSession, templates))
+        .withColumn("text", F.regexp_replace("text", _ANY_LIBRARY, "program"))
         .select(*vector, *columns(term=f"explode({_TERMS.format('text')})"))
         .groupBy(*vector, "term")
         .count()
@@ -133,36 +175,31 @@ def _weigh(notices: DataFrame, templates: Sequence[Template], files: DataFrame,
 
 def _template_rows(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     listed = F.lit(json.dumps([template._asdict() for template in templates]))
-    records = F.from_json(listed, "array<struct<licence: string, text: string, key_terms: string>>")
+    records = F.from_json(listed, f"array<struct<{', '.join(f'{field}: string' for field in Template._fields)}>>")
     numbered = spark.range(1, numPartitions=1).select(F.posexplode(records).alias("number", "template"))
-    key_terms = f"array_distinct({_TERMS.format('lower(template.key_terms)')})"
-    return numbered.select("number", "template.licence", *columns(text="lower(template.text)", key_terms=key_terms))
+    terms = {name: f"array_distinct({_TERMS.format(f'lower({name})')})" for name in ("key_terms", "veto_terms")}
+    return numbered.select("number", "template.*").select("number", "licence", *columns(text="lower(text)", **terms))
 
 
 def _best_matches(vectors: DataFrame, least_similarity: float) -> DataFrame:
     """The ``licence`` and ``similarity`` of each ``notice`` that matches a template."""
-    # The templates are an argument, so their size does not grow with the files.
-    templates = vectors.where("notice IS NULL").select(
-        "term",
-        "licence",
-        *columns(
-            template="number",
-            template_weight="weight",
-            is_key="array_contains(key_terms, term)",
-            n_keys="size(key_terms)",
-        ),
-    )
+    wordings = vectors.where("notice IS NULL")
+    vetoes = wordings.withColumns({"term": F.explode("veto_terms"), "weight": F.lit(0.0)}).distinct()
+    roles = columns(is_key="array_contains(key_terms, term)", is_veto="weight = 0", n_keys="size(key_terms)")
+    entry = ["term", "licence", *columns(template="number", template_weight="weight"), *roles]
+    tallies = columns(n="count(*)", n_found="count_if(is_key)", is_vetoed="bool_or(is_veto)")
     passages = vectors.where("notice IS NOT NULL").select("notice", "number", "term", "weight").repartition("notice")
+    # The templates are an argument, so their size does not grow with the files.
     cosines = (
-        passages.join(F.broadcast(templates), "term")
+        passages.join(F.broadcast(wordings.union(vetoes).select(*entry)), "term")
         .groupBy("notice", "number", "template", "licence", "n_keys")
-        .agg(*columns(similarity="round(sum(weight * template_weight), 6)", n="count(*)", n_found="count_if(is_key)"))
-        .where(f"n_found = n_keys AND similarity >= {least_similarity:f}")
+        .agg(*columns(similarity="round(sum(weight * template_weight), 6)"), *tallies)
+        .where(f"n_found = n_keys AND NOT is_vetoed AND similarity >= {least_similarity:f}")
     )
     closest = top_per_group(cosines, ["notice", "number"], [F.desc("similarity"), F.desc("n"), "licence"], 1)
     overall = F.expr("if(number < 3, similarity, NULL)").desc_nulls_last()
-    best = top_per_group(closest, ["notice"], [overall, F.desc("n"), F.desc("similarity"), "licence"], 1)
-    return best.select("notice", "licence", "similarity")
+    order = [F.col("licence") == PROPRIETARY, overall, F.desc("n"), F.desc("similarity"), "licence"]
+    return top_per_group(closest, ["notice"], order, 1).select("notice", "licence", "similarity")
 
 
 def _nearest_declarations(files: DataFrame, licence_files: DataFrame) -> DataFrame:

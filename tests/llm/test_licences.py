@@ -4,6 +4,8 @@ import math
 import re
 from collections import Counter
 from importlib.resources import files
+from pathlib import PurePosixPath
+from random import Random
 
 import pytest
 
@@ -27,7 +29,7 @@ def test_files_state_a_licence_or_inherit_the_nearest(spark):
         ("readme.txt", prose(1, 400_000), "MIT", "inherited", "LICENSE"),
         *[("src/deep/down/a.py", None, "MIT", "inherited", "LICENSE")] * 2,
         ("src/license.py", "def license(): pass", "MIT", "inherited", "LICENSE"),
-        ("src/b.py", "Released under the Frobnitz License.", "MIT", "inherited", "LICENSE"),
+        ("src/b.py", "Released under the Frobnitz License.", "NOASSERTION", "header", "src/b.py"),
         ("src/c.py", f"{prose(2, 900)} Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "header", "src/c.py"),
         ("lib/COPYING.txt", WORDINGS["GPL-2.0"], "GPL-2.0", "licence_file", "lib/COPYING.txt"),
         ("lib/LICENSE-ISC", "SPDX-License-Identifier: ISC", "ISC", "licence_file", "lib/LICENSE-ISC"),
@@ -44,6 +46,73 @@ def test_files_state_a_licence_or_inherit_the_nearest(spark):
     assert_same_rows(found.select("path", "licence", "origin", "declared_in"), [(row[0], *row[2:]) for row in tree])
 
 
+def test_a_declaration_is_never_overruled_by_a_folder_or_taken_for_a_relative(spark):
+    reserved, tag = "// Copyright 2031 Nobody. All rights reserved.\n", "/* SPDX-License-Identifier: {} */".format
+    governed = f"{reserved}// Use of this source code is governed by a BSD-style\n// license"
+    for_a_library = WORDINGS["GPL-2.0"].replace("program", "library")
+    expressions = ["BUSL-1.1", "EPL-2.0", "LGPL-2.0", "(GPL-2.0+ WITH Linux-syscall-note) OR BSD-3-Clause"]
+    tree = [
+        ("mit/MIT-LICENSE", WORDINGS["MIT"], "MIT", "licence_file"),
+        ("mit/plain.c", "Copyright 2031 Nobody. The damage was distributed under the roof.", "MIT", "inherited"),
+        *[("mit/tagged.c", reserved + tag(expression), expression, "header") for expression in expressions],
+        ("mit/a.md", "This work is licensed under CC BY-NC-ND 4.0.", "CC-BY-NC-ND-4.0", "header"),
+        ("mit/b.md", "This work is licensed under CC BY-NC-ND 3.0.", "NOASSERTION", "header"),
+        ("mit/c.md", f"{reserved}Licensed under the Frobnitz Community License.", "NOASSERTION", "header"),
+        ("mit/d.md", f"{reserved}{prose(1, 200)}\nReleased under the ISC License.", "ISC", "header"),
+        ("mit/e.c", for_a_library.replace("General", "Library General"), "LGPL-2.0", "header"),
+        ("mit/f.c", for_a_library, "GPL-2.0", "header"),
+        ("mit/g.c", reserved, "LicenseRef-Proprietary", "header"),
+        ("mit/check-license.sh", "exit 0", "MIT", "inherited"),
+        ("bsd/LICENSE", reserved + WORDINGS["BSD-3-Clause"], "BSD-3-Clause", "licence_file"),
+        ("bsd/a.go", f"{governed} that can be found in the LICENSE file.", "BSD-3-Clause", "inherited"),
+        ("bsd/b.go", governed, "BSD-3-Clause", "inherited"),
+        ("alone/a.go", governed, "NOASSERTION", "header"),
+        ("apache/LICENSE.APACHE2", WORDINGS["Apache-2.0"], "Apache-2.0", "licence_file"),
+        ("apache/a.rs", f"{reserved}// See LICENSE for details.", "Apache-2.0", "inherited"),
+    ]
+    rows = [(number, text, path) for number, (path, text, *_) in enumerate(tree)]
+    found = licences.scan(documents(spark, rows, "path string"))
+    assert_same_rows(found.select("doc_id", "licence", "origin"), [(n, *row[2:]) for n, row in enumerate(tree)])
+
+
+def test_a_random_tree_matches_all_cosines_and_a_walk_up_each_path(spark):
+    random, terms = Random(5), "alpha beta gamma delta epsilon zeta eta theta".split()
+
+    def notice() -> str:
+        return " ".join(["licence", *random.choices(terms, k=5)])
+
+    wordings = [notice() for _ in range(4)]
+    # Two licences share each wording, so that every match is a tie.
+    templates = [Template(f"{kind}{number}", text) for number, text in enumerate(wordings) for kind in "BA"]
+    names = ["LICENSE", "COPYING", *["code.c"] * 10]
+    paths = [PurePosixPath(*random.choices("xyz", k=random.randint(1, 4)), random.choice(names)) for _ in range(150)]
+    texts = [notice() if path.name != "code.c" or random.random() < 0.3 else random.choice(terms) for path in paths]
+    spread = Counter(term for text in texts for term in set(text.split()))
+
+    def unit(text: str) -> Counter:
+        counts = Counter(text.split())
+        weights = {term: (1 + math.log(n)) * (1 + math.log(151 / (1 + spread[term]))) for term, n in counts.items()}
+        return Counter({term: weight / math.hypot(*weights.values()) for term, weight in weights.items()})
+
+    def stated(path: PurePosixPath, text: str) -> str | None:
+        cosines = {each.licence: sum(w * unit(text)[t] for t, w in unit(each.text).items()) for each in templates}
+        best = max(sorted(cosines), key=cosines.get)
+        return best if "licence" in text and cosines[best] >= 0.75 else None if path.name == "code.c" else "NOASSERTION"
+
+    own = list(map(stated, paths, texts))
+
+    def inherited(path: PurePosixPath) -> str | None:
+        for folder in path.parents:
+            if there := {each for other, each in zip(paths, own) if other.parent == folder and other.name != "code.c"}:
+                return " AND ".join(sorted(there))
+        return None
+
+    found = licences.scan(documents(spark, zip(range(150), texts, map(str, paths)), "path string"), templates)
+    expected = [licence or inherited(path) for licence, path in zip(own, paths)]
+    assert len(set(expected)) > 5
+    assert_same_rows(found.select("doc_id", "licence"), enumerate(expected))
+
+
 def test_full_licence_texts_are_recognised_behind_a_preamble(spark):
     texts = {file.stem: file.read_text("utf-8") for file in (files("spanlens.llm") / "licence_texts").iterdir()}
     # The preambles, and the clipped, joined and retitled licences, are made up for the test.
