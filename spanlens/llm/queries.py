@@ -14,6 +14,7 @@ from spanlens.llm import (
     simhash,
     token_counts,
     token_files,
+    toxicity,
 )
 from spanlens.llm.corpus import read_table
 from spanlens.llm.tokens import tokenizer_file
@@ -89,5 +90,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return remaining.select("doc_id", "n_bytes", "n_removed", *digests)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, by the ``labels`` of four fifths; the rest are ``held_out``."""
+    held_out = "coalesce(crc32(string(doc_id)) % 5 = 0, false)"
+    documents = _documents(spark, data_dir).select("doc_id", "text", *columns(held_out=held_out))
+    scorer = toxicity.train(documents, read_table(spark, data_dir, "labels").where(f"NOT {held_out}"))
+    scored = toxicity.score(documents, scorer, ["doc_id", "held_out"])
+    return scored.select("doc_id", "held_out", "score", *columns(predicted="int(score >= 0.5)"))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")

@@ -8,6 +8,7 @@ from spanlens.llm import (
     language,
     licences,
     line_dedup,
+    merkle,
     packing,
     quality,
     queries,
@@ -15,6 +16,7 @@ from spanlens.llm import (
     simhash,
     token_counts,
     token_files,
+    toxicity,
 )
 from spanlens.llm.tokens import tokenizer_file
 from spanlens.workspace import new_folder
@@ -23,7 +25,8 @@ from tests.llm.samples import documents, odd_rows
 
 CLASHING = """
     carried text_hash _other_doc_id n_words kept spans item_ids keep_bitmap fingerprint root place position queue ids
-    sections counts start copies routes fold notice folder licence origin
+    sections counts start copies routes fold notice folder licence origin tag leaf tree index n proof features score
+    vote label toxic
 """.split()
 
 
@@ -44,8 +47,12 @@ OPERATORS = {
     "token_files": round_trip,
     "quality": quality.clean,
     "simhash": simhash.near_duplicates,
-    "language": lambda docs: language.identify(docs, language.train(docs.limit(0))),
+    "language": lambda docs: language.identify(docs, language.train(docs)),
     "repeats": repeats.remove_repeats,
+    "toxicity": lambda docs: toxicity.score(
+        docs, toxicity.train(docs, docs.selectExpr("doc_id", "doc_id % 2 AS toxic"), toxicity.Training(n_trees=2))
+    ),
+    "merkle": lambda docs: merkle.build(docs, ["doc_id", "text", "leaf"], arity=8).proofs(),
 }
 
 
