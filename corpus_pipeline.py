@@ -43,7 +43,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with the checksum of its ids."""
+    """Where each piece of each document lies in the training sequences, with the checksum of its ids.
+
+    A null or empty text is packed as its end id alone, a long one spans many sequences, and repeated rows count each.
+    """
     return piece_digests(_pieces(docs))
 
 
