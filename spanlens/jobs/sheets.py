@@ -29,10 +29,11 @@ def sort_sheets(spark: SparkSession, source: Source, output: str, heading: str,
     ``row_no`` before and ``position`` after, with the ``cell`` that it was sorted by.
     """
     sheets, has_heading = with_header(as_sheets(spark, source)), F.array_contains("header", heading).eqNullSafe(True)
-    reason = F.when(F.isnull("content"), "cannot be opened, or exceeds 2 GB").otherwise("lacks the heading")
-    sortable, skipped = sheets.where(has_heading), sheets.where(~has_heading).withColumn("reason", reason)
+    reason = F.when(F.isnull("content"), "cannot be opened").otherwise("lacks the heading")
+    files = sheets.where("first_row = 0")
+    sortable, skipped = files.where(has_heading), files.where(~has_heading).withColumn("reason", reason)
     cell = F.coalesce(F.try_element_at("cells", F.array_position("header", heading).cast("int")), F.lit(""))
-    rows = materialise(records(sortable).select("csv_id", "row_no", cell.alias("cell"), "cells"))
+    rows = materialise(records(sheets.where(has_heading)).select("csv_id", "row_no", cell.alias("cell"), "cells"))
     placed = sort_each_sheet(rows, measure_skew(rows, ["csv_id"]), "cell", descending, ["row_no"])
     lines = placed.select("csv_id", "position", "cells").union(sortable.selectExpr("csv_id", "0", "header"))
     sorted_sheets = Export(lambda path: write_ragged_reports(lines, path, "csv_id", ["position"]))
@@ -87,7 +88,8 @@ def import_timelines(spark: SparkSession, source: Source, output: str) -> Store:
     }
     longest = "max(if(reason IS NULL, duration_ms, NULL))"
     summaries = checked.groupBy("csv_id").agg(*columns(**counts, max_duration_ms=longest))
-    files = headed.select("csv_id", "file_path", status.alias("status")).join(summaries, "csv_id", "left")
+    listed = headed.where("first_row = 0").select("csv_id", "file_path", status.alias("status"))
+    files = listed.join(summaries, "csv_id", "left")
     store.commit(
         {
             "timelines": Append(checked.where("reason IS NULL").drop("record", "reason")),

@@ -7,11 +7,15 @@ from pyspark.sql.types import StructType
 from spanlens.cluster import shuffle_width
 from spanlens.functions.csv_text import first_record, split_cells, split_records
 from spanlens.functions.sql import columns
+from spanlens.operators.joins import lookup
 from spanlens.sources import folders
+from spanlens.sources.csv_parts import whole_records
+from spanlens.workspace import materialise
 
 Source = DataFrame | str
 
-# The records of a sheet that is longer than this are shared out among the tasks before their cells are split.
+# The records of a longer sheet are shared out among the tasks before their cells are split. A longer file is not even
+# loaded whole.
 LARGE_SHEET_BYTES = 8 << 20
 
 
@@ -29,10 +33,25 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 def from_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The UTF-8 files beneath a folder as sheets, whose ``csv_id`` is a hash of the relative path.
 
-    The ``content`` is null for a file that cannot be opened or exceeds 2 GB. Read larger tables with ``read_csv``.
+    They come ``with_header``. A file may have any size: a large one comes as several rows, whose ``content`` is a run
+    of its records each. A file that cannot be opened has one row with a null ``content``.
     """
-    sheet = columns(csv_id="xxhash64(file_path)", file_path="file_path", content="make_valid_utf8(string(content))")
-    return folders.read_files(spark, folder, pattern, folders.MOST_VALUE_BYTES).select(*sheet)
+    files = folders.read_files(spark, folder, pattern, LARGE_SHEET_BYTES)
+    csv_id, text = columns(csv_id="xxhash64(file_path)"), "make_valid_utf8(string(content))"
+    small = with_header(files.where("NOT is_large").select(*csv_id, "file_path", *columns(content=text)))
+    if (large := files.where("is_large")).isEmpty():
+        return small
+
+    pieces = materialise(folders.read_pieces(folder, pattern, large).select(*csv_id, "place", *columns(text=text)))
+    unreadable = pieces.where("text IS NULL").selectExpr("csv_id", "true AS is_unreadable").distinct()
+    parts = lookup(whole_records(pieces), unreadable, ["csv_id"], "left_anti")
+    described = large.select(*csv_id, "file_path").join(unreadable, "csv_id", "left")
+    # A file without records has no parts, but still gets its row.
+    content = F.expr("if(is_unreadable, NULL, coalesce(content, ''))")
+    openings = described.join(parts.where("first_row = 0"), "csv_id", "left").withColumn("content", content)
+    openings = materialise(with_header(openings.select("csv_id", "file_path", "content")))
+    others = lookup(parts.where("first_row > 0"), openings.drop("content", "first_row"), ["csv_id"])
+    return small.unionByName(openings).unionByName(others)
 
 
 def as_sheets(spark: SparkSession, source: Source) -> DataFrame:
@@ -41,28 +60,27 @@ def as_sheets(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def with_header(sheets: DataFrame) -> DataFrame:
-    """Add ``header``, the cells of each sheet's first record; null if it has none."""
-    first = sheets.withColumn("_first", first_record(F.col("content")))
+    """Add ``header``, the cells of each sheet's first record or null, and the number of the ``first_row`` in a row's
+    ``content``. That is 0 for exactly one row of each sheet."""
+    if "header" in sheets.columns:
+        return sheets
+    first = sheets.withColumns({"_first": first_record(F.col("content")), "first_row": F.expr("0L")})
     return first.withColumn("header", split_cells(F.col("_first"))).drop("_first")
 
 
 def records(sheets: DataFrame) -> DataFrame:
     """Every data record with its ``row_no`` from 1, its raw ``record``, its ``cells`` and its sheet's ``header``.
 
-    Ragged records stay as they are.
+    Ragged records stay as they are. A sheet that could not be opened fails the query, unless it is filtered out first.
     """
-    headed = sheets if "header" in sheets.columns else with_header(sheets)
-    split = F.posexplode(split_records(F.col("content"))).alias("row_no", "record")
-    small, large = (
-        headed.where(f"octet_length(content) {side} {LARGE_SHEET_BYTES}").select("csv_id", "header", split)
-        for side in ("<=", ">")
-    )
-    spread = large.repartition(shuffle_width(sheets.sparkSession), "csv_id", "row_no")
-    return (
-        small.unionByName(spread)
-        .where("row_no > 0")
-        .withColumns({"row_no": F.expr("bigint(row_no)"), "cells": split_cells(F.col("record"))})
-    )
+    content = F.expr("coalesce(content, raise_error(concat('cannot open the sheet ', file_path)))")
+    kept = "csv_id", "header", "first_row", F.posexplode(split_records(content)).alias("place", "record")
+    size = "coalesce(octet_length(content), 0)"
+    small, large = (with_header(sheets).where(f"{size} {side} {LARGE_SHEET_BYTES}") for side in ("<=", ">"))
+    spread = large.select(*kept).repartition(shuffle_width(sheets.sparkSession), "csv_id", "place")
+    numbered = small.select(*kept).unionByName(spread).withColumn("row_no", F.expr("first_row + place"))
+    data = numbered.where("row_no > 0").withColumn("cells", split_cells(F.col("record")))
+    return data.select("csv_id", "header", "row_no", "record", "cells")
 
 
 def cells(sheets: DataFrame) -> DataFrame:

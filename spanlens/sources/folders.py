@@ -11,6 +11,7 @@ from fnmatch import fnmatchcase
 from functools import partial
 from itertools import islice
 from pathlib import Path
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,23 +20,31 @@ from pyspark.sql import functions as F
 from spanlens.cluster import shuffle_width
 from spanlens.filesystem import Folder, input_files
 from spanlens.functions.sql import columns
-from spanlens.operators.joins import union_all
+from spanlens.operators.joins import lookup, union_all
 from spanlens.shipping import ship_library
 from spanlens.workspace import materialise
 
 # The most that Spark can hold in one value, less some room for the rest of the row.
 MOST_VALUE_BYTES = 2**31 - 2**20
 
+# A large text file in a mounted folder is read in pieces of about this size. Spark scans thousands at a time.
+PIECE_BYTES = 16 << 10
+_PIECES_PER_RUN = 512
+
 # What Hadoop's writers put beside their output: checksums and a marker.
 _BOOKKEEPING = re.compile(r"\..+\.crc|_SUCCESS")
+_LINE_BREAK = re.compile(rb"[\r\n]")
+_URI_PATH = "parse_url(_metadata.file_path, 'PATH')"
+_PIECES = "file_path string, place bigint, content binary"
 _ENTRIES = "location string, micros bigint, size bigint, is_folder boolean"
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str, load_up_to: int = MOST_VALUE_BYTES) -> DataFrame:
     """One row per file whose name matches the glob ``pattern``, at any depth. Links to folders are not followed.
 
-    The columns are the relative ``file_path``; ``modified_at`` in UTC; ``size``; ``content``, null for files of over
-    ``load_up_to`` bytes and for those that cannot be opened; and, if the folder is mounted, the absolute ``location``.
+    The columns are the relative ``file_path``; ``modified_at`` in UTC; ``size``; whether the file ``is_large``, with
+    over ``load_up_to`` bytes; ``content``, null for large files and for those that cannot be opened; and, if the folder
+    is mounted, the absolute ``location``.
     """
     root = Folder(spark, folder)
     if not root.exists():
@@ -44,12 +53,73 @@ def read_files(spark: SparkSession, folder: str, pattern: str, load_up_to: int =
         found = _load(_walk(spark, root.absolute_path(), pattern), load_up_to)
     else:
         found = _read_through_spark(spark, str(folder), pattern, load_up_to)
-    relative = f"substr(location, {len(root.absolute_path().rstrip('/')) + 2})"
     described = columns(
-        file_path=f"coalesce(nullif({relative}, ''), substring_index(location, '/', -1))",
-        modified_at="TIMESTAMP_NTZ'1970-01-01' + INTERVAL 1 MICROSECOND * micros",
+        file_path=_relative_path(root), modified_at="TIMESTAMP_NTZ'1970-01-01' + INTERVAL 1 MICROSECOND * micros"
+    )
+    location = columns(location=f"if({root.is_mounted()}, location, NULL)")
+    return found.select(*described, "size", "is_large", "content", *location)
+
+
+def read_pieces(folder: str, pattern: str, files: DataFrame) -> DataFrame:
+    """Some of the ``read_files``, of any size, as pieces that end at line breaks or at the end of their file.
+
+    A piece has its ``file_path``, a ``place`` by which it sorts, and its bytes as ``content``: null if they cannot be
+    read. Many tasks share a file.
+    """
+    spark = files.sparkSession
+    if (root := Folder(spark, folder)).is_mounted():
+        runs = files.selectExpr("*", f"explode(sequence(0L, size, {PIECE_BYTES * _PIECES_PER_RUN}L)) AS run")
+        starts = f"sequence(run, least(run + {PIECE_BYTES * (_PIECES_PER_RUN - 1)}, size), {PIECE_BYTES}L)"
+        spread = runs.repartition(shuffle_width(spark), "location", "run")
+        ranges = spread.selectExpr("file_path", "location", f"explode({starts}) AS place")
+        return ranges.mapInArrow(partial(_read_ranges, size=PIECE_BYTES), _PIECES)
+
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern, lineSep="\n")
+    lines = reader.text(str(folder)).where(F.col("_metadata.file_size") >= files.agg(F.min("size")).first()[0])
+    place = "struct(_metadata.file_block_start, monotonically_increasing_id())"
+    facts = columns(location=_as_location(_URI_PATH), size="_metadata.file_size", place=place)
+    lines = materialise(lines.select(*facts, *columns(line="concat(binary(value), X'0A')")))
+    # The reader hides a byte order mark, and whether the last line had its line feed. The file's size tells both.
+    ends = lines.groupBy("location").agg(
+        *columns(first="min(place)", last="max(place)", n_unseen="max(size) - sum(length(line))")
     )
-    return found.select(*described, "size", "content", *columns(location=f"if({root.is_mounted()}, location, NULL)"))
+    mark = "if(place = first AND n_unseen >= 2, X'EFBBBF', X'')"
+    content = f"concat({mark}, substr(line, 1, length(line) - int(place = last AND n_unseen IN (-1, 2))))"
+    restored = columns(file_path=_relative_path(root), place="place", content=content)
+    return lookup(lines, ends, ["location"]).select(*restored)
+
+
+def _relative_path(root: Folder) -> str:
+    relative = f"substr(location, {len(root.absolute_path().rstrip('/')) + 2})"
+    return f"coalesce(nullif({relative}, ''), substring_index(location, '/', -1))"
+
+
+def _as_location(uri_path: str) -> str:
+    return f"url_decode(replace({uri_path}, '+', '%2B'))"
+
+
+def _read_ranges(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Neighbouring ranges agree on the line break between them, so every byte is in one piece."""
+    for batch in batches:
+        for row, (location, start) in enumerate(zip(batch["location"].to_pylist(), batch["place"].to_pylist())):
+            try:
+                with open(location, "rb") as file:
+                    first, end = start and _after_line_break(file, start), _after_line_break(file, start + size)
+                    file.seek(first)
+                    content = file.read(end - first)
+            except (FileNotFoundError, PermissionError):
+                content = None
+            piece = batch.select(["file_path", "place"]).slice(row, 1)
+            yield piece.append_column("content", pa.array([content], pa.binary()))
+
+
+def _after_line_break(file: BinaryIO, offset: int) -> int:
+    file.seek(offset)
+    while block := file.read(1 << 16):
+        if found := _LINE_BREAK.search(block):
+            return offset + found.end()
+        offset += len(block)
+    return offset
 
 
 def _walk(spark: SparkSession, root: str, pattern: str) -> DataFrame:
@@ -82,10 +152,11 @@ def _list_folders(batches: Iterable[pa.RecordBatch], pattern: str) -> Iterator[p
 
 def _load(files: DataFrame, load_up_to: int) -> DataFrame:
     unloaded = files.select("*", *columns(content="binary(NULL)"))
+    large = unloaded.where(f"size > {load_up_to:d}").withColumn("is_large", F.lit(True))
     if load_up_to < 0:
-        return unloaded
+        return large
     small = files.where(f"size <= {load_up_to:d}").repartition(shuffle_width(files.sparkSession), "location")
-    return small.mapInArrow(_with_content, unloaded.schema).unionByName(unloaded.where(f"size > {load_up_to:d}"))
+    return small.mapInArrow(_with_content, unloaded.schema).withColumn("is_large", F.lit(False)).unionByName(large)
 
 
 def _with_content(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,15 +171,14 @@ def _with_content(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _read_through_spark(spark: SparkSession, folder: str, pattern: str, load_up_to: int) -> DataFrame:
     listed = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder)
-    path = "parse_url(_metadata.file_path, 'PATH')"
-    facts = columns(path=path, micros="unix_micros(modificationTime)", size="length")
-    loaded = listed.where(f"length <= {load_up_to:d}").select(*facts, "content")
-    too_large = listed.where(f"length > {load_up_to:d}").select(*facts)
+    facts = columns(path=_URI_PATH, micros="unix_micros(modificationTime)", size="length")
+    loaded = listed.where(f"length <= {load_up_to:d}").select(*facts, "content", *columns(is_large="false"))
+    too_large = listed.where(f"length > {load_up_to:d}").select(*facts, *columns(is_large="true"))
     # The file source lists empty files but does not scan them.
     empty = (
         input_files(listed)
         .selectExpr("parse_url(uri, 'PATH') AS path")
         .join(listed.select(*facts), "path", "left_anti")
-        .select("path", *columns(micros="0L", size="0L", content="X''"))
+        .select("path", *columns(micros="0L", size="0L", content="X''", is_large="false"))
     )
-    return union_all(loaded, too_large, empty).withColumn("location", F.expr("url_decode(replace(path, '+', '%2B'))"))
+    return union_all(loaded, too_large, empty).withColumn("location", F.expr(_as_location("path")))

@@ -4,12 +4,13 @@ from random import Random
 from unittest.mock import patch
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from spanlens import schemas
 from spanlens.analysis.sheets import natural_sort
+from spanlens.filesystem import Folder
 from spanlens.sinks import csv_files
-from spanlens.sources import csv_sheets
+from spanlens.sources import csv_sheets, folders
 from tests import brute_force as slow
 from tests.awkward import CELLS
 from tests.builders import frame
@@ -101,6 +102,32 @@ def test_sheets_are_split_as_an_ordinary_reader_splits_them(spark, monkeypatch):
     assert_same_rows(found.select("csv_id", "header", "row_no", "cells"), expected)
 
 
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_large_files_give_the_records_of_their_whole_texts(spark, tmp_path, monkeypatch, small_hot_groups, is_mounted):
+    monkeypatch.setattr(Folder, "is_mounted", lambda folder: is_mounted)
+    random, parts = Random(6), ["a", "é", ",", ",", '"', '"', '""', "\n", "\n", "\r", "\r\n"]
+    texts = ["".join(random.choices(parts, k=length)) for length in (*range(0, 120, 2), 3000)]
+    texts += ["\n" * 40, "only,a,header,here", '\ufeffmarked,text\n1,"left\nopen', 'a,b\n1,"left open\n\n\n\n']
+    for number, text in enumerate(texts):
+        (tmp_path / str(number)).write_bytes(text.encode())
+    table = frame(spark, schemas.CSV_FILES, [(0, str(number), text) for number, text in enumerate(texts)])
+    expected = rows_of(csv_sheets.records(table.selectExpr("xxhash64(file_path) AS csv_id", "file_path", "content")))
+
+    monkeypatch.setattr(csv_sheets, "LARGE_SHEET_BYTES", 12)
+    monkeypatch.setattr(folders, "PIECE_BYTES", 5)
+    sheets = csv_sheets.from_folder(spark, tmp_path)
+    assert sheets.where("first_row = 0").count() == len(texts) < sheets.count()
+    assert_same_rows(csv_sheets.records(sheets), expected)
+
+
+@pytest.mark.parametrize("large_sheet_bytes", [3, csv_sheets.LARGE_SHEET_BYTES])
+def test_a_sheet_that_cannot_be_opened_fails_the_scan(spark, tmp_path, monkeypatch, large_sheet_bytes):
+    monkeypatch.setattr(csv_sheets, "LARGE_SHEET_BYTES", large_sheet_bytes)
+    (tmp_path / "gone.csv").symlink_to("nowhere")
+    with pytest.raises(SparkRuntimeException, match="cannot open the sheet gone.csv"):
+        csv_sheets.cells(csv_sheets.from_folder(spark, tmp_path)).count()
+
+
 def test_a_folder_reads_as_one_table_or_as_sheets(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'key,word\r\r\n1,"one, ""1"""\r\r\n2,\r\r\n')
     (tmp_path / "empty.csv").write_bytes(b"")
