@@ -63,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     job("requests", "answer the export requests of a data folder", _requests, "data_dir", "output")
     job("import-timelines", "load archived CSV timelines into a store", _import_timelines, "source", "output")
     job("clips", "write each capture's stutters as a capture file", _clips, "data_dir", "output")
-    job("compact", "rewrite the tables of a store into few files", _compact, "output")
+    job("compact", "rewrite a store's scattered partitions into few files", _compact, "output")
     job("superseded", "list the folders that a store no longer needs", _superseded, "output")
 
     watch = job("watch", "keep zone totals current while capture files arrive", _watch, "source", "output")
@@ -127,7 +127,10 @@ def _clips(spark: SparkSession, data_dir: str, output: str) -> str:
 
 
 def _expire(spark: SparkSession, data_dir: str, output: str, keep_days: int) -> str:
-    return "\n".join(retention.expire_captures(Store(spark, output), Tables(spark, data_dir).captures, keep_days))
+    if left := retention.expire_captures(Store(spark, output), Tables(spark, data_dir).captures, keep_days):
+        notice = "Expiry is incomplete. Expired rows are out of the tables, but stay on disk until you remove:"
+        raise SystemExit("\n".join([notice, *left]))
+    return output
 
 
 def _compact(spark: SparkSession, output: str) -> str:

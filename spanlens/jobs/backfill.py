@@ -11,12 +11,14 @@ from spanlens.functions.sql import columns
 from spanlens.operators.joins import lookup
 from spanlens.operators.pruning import CaptureFilter
 from spanlens.schemas import CAPTURE, SPAN
-from spanlens.sinks.store import Store, Upsert
+from spanlens.sinks.store import Replace, Store
 from spanlens.workspace import materialise, temporary_stages
 
 # None stands for the captures that the register does not list.
 Day = date | None
 
+_UNLISTED = "unlisted"
+
 
 @temporary_stages()
 def backfill_profiles(
@@ -56,8 +58,10 @@ def backfill_profiles(
         # A profile reads its zones twice, which is cheap for a pruned scan but not for a join.
         shares = time_shares(uploaded if narrow.chosen is None else materialise(uploaded), narrow(texts))
         profiles = lookup(shares, chosen, CAPTURE).select("upload_day", *shares.columns)
-        done = store.spark.range(1, numPartitions=1).select(F.explode(_as_array(group)).alias("upload_day"))
-        store.commit({"profiles": Upsert(profiles, done.columns, done), "finished_days": Upsert(done, done.columns)})
+        finished |= set(group)
+        done = store.spark.range(1, numPartitions=1).select(F.explode(_as_array(list(finished))).alias("upload_day"))
+        by_day, partitions = f"coalesce(string(upload_day), '{_UNLISTED}')", [str(day or _UNLISTED) for day in group]
+        store.commit({"profiles": Replace(profiles, by_day, partitions), "finished_days": Replace(done)})
     return store
 
 

@@ -7,7 +7,7 @@ from spanlens.analysis.dictionary import TEXT_ID_COLUMNS, decode
 from spanlens.functions.sql import columns
 from spanlens.operators.ordered import rank_table
 from spanlens.schemas import CAPTURE
-from spanlens.sinks.store import Append, Store, Upsert
+from spanlens.sinks.store import Append, Store
 from spanlens.workspace import materialise, temporary_stages
 
 
@@ -28,12 +28,12 @@ def merge_dictionaries(zones: DataFrame, texts: DataFrame, output: str) -> Store
     entries = materialise(texts.join(earlier.unionByName(added), "content").select("capture_id", "id", "global_id"))
     translated = decode(zones, entries.withColumnRenamed("global_id", "content"))
     rewritten = translated.withColumns({column: F.col(f"{column}_text") for column in TEXT_ID_COLUMNS})
-    captures = zones.select(*CAPTURE).union(texts.select(*CAPTURE)).distinct()
+    captures = materialise(zones.select(*CAPTURE).union(texts.select(*CAPTURE)).distinct())
     store.commit(
         {
             "dictionary": Append(added),
-            "entries": Upsert(entries, CAPTURE, captures),
-            "zones": Upsert(rewritten.select(*zones.columns), CAPTURE, captures),
+            "entries": store.upsert("entries", entries, captures),
+            "zones": store.upsert("zones", rewritten.select(*zones.columns), captures),
         }
     )
     return store

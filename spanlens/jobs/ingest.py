@@ -14,7 +14,7 @@ from spanlens.functions.cycles import DURATION
 from spanlens.functions.sql import columns, sums
 from spanlens.operators.joins import lookup, union_all
 from spanlens.schemas import CAPTURE
-from spanlens.sinks.store import Append, Change, Narrowing, Replace, Store, Upsert
+from spanlens.sinks.store import Append, Change, Replace, Store
 from spanlens.sources.capture_files import CAPTURE_TABLES, Source, Unpacked, as_files, unpack
 from spanlens.workspace import materialise, temporary_stages
 
@@ -37,11 +37,8 @@ class Arrival:
         return self.unpacked.rows(table, self.current).drop("file_id")
 
 
-def admit(files: DataFrame, store: Store, narrow: Narrowing | None = None) -> Arrival:
-    """Unpack new files and weigh each against the other files of its capture, in this batch and in the store.
-
-    ``narrow`` can spare reading the log entries of other captures.
-    """
+def admit(files: DataFrame, store: Store) -> Arrival:
+    """Unpack new files and weigh each against the other files of its capture, in this batch and in the store."""
     unpacked = unpack(files, load=list(CAPTURE_TABLES))
     counts = {
         ROW_COUNTS[stored]: f"sum(if(table_name = '{table}', n_rows, 0))" for table, stored in CAPTURE_TABLES.items()
@@ -50,7 +47,7 @@ def admit(files: DataFrame, store: Store, narrow: Narrowing | None = None) -> Ar
     arrived = unpacked.files.selectExpr("file_id", "capture_id", "file_path", "uploaded_at", "true AS is_new")
     contenders = arrived.join(reads, "file_id")
     if "load_log" in store:
-        logged = store.read("load_log", narrow=narrow)
+        logged = store.read("load_log", partitions=store.layout.buckets(arrived))
         holders = logged.where("status = 'loaded'").join(arrived, "capture_id", "left_semi")
         contenders = union_all(contenders, holders.drop("status").withColumn("is_usable", F.lit(True)))
 
@@ -68,7 +65,10 @@ def admit(files: DataFrame, store: Store, narrow: Narrowing | None = None) -> Ar
             *columns(status=status, **{count: f"if(file_id = current_id, {count}, NULL)" for count in counts}),
         )
     )
-    changes = {"load_log": Upsert(log, ["capture_id", "file_id"]), "quarantine": Append(unpacked.rejected())}
+    changes = {
+        "load_log": store.upsert("load_log", log, log.select("capture_id", "file_id")),
+        "quarantine": Append(unpacked.rejected()),
+    }
     return Arrival(unpacked, log.where("status = 'loaded'").select("capture_id", "file_id"), changes)
 
 
@@ -76,7 +76,7 @@ def seed(spark: SparkSession, tables: Mapping[str, DataFrame], output: str) -> S
     """Start a store from capture tables that were loaded by other means. A store that has begun is left alone."""
     store = Store(spark, output)
     if store.version == 0:
-        store.commit({name: Replace(tables[name]) for name in ROW_COUNTS})
+        store.commit({name: Replace(tables[name], store.layout.by_capture) for name in ROW_COUNTS})
     return store
 
 
@@ -92,7 +92,8 @@ def ingest(spark: SparkSession, source: Source, output: str) -> Store:
     if "load_log" in store and files.isEmpty():
         return store
     arrival = admit(files, store)
-    loaded = {stored: Upsert(arrival.rows(table), CAPTURE, arrival.current) for table, stored in CAPTURE_TABLES.items()}
+    replaced = arrival.current.select(*CAPTURE)
+    loaded = {stored: store.upsert(stored, arrival.rows(table), replaced) for table, stored in CAPTURE_TABLES.items()}
     store.commit(arrival.changes | loaded)
     return store
 

@@ -10,7 +10,7 @@ from spanlens.functions.sql import columns, sums
 from spanlens.jobs.ingest import ROW_COUNTS
 from spanlens.operators.joins import union_all
 from spanlens.operators.pruning import CaptureFilter
-from spanlens.sinks.store import Erase, Store, Upsert
+from spanlens.sinks.store import Store
 from spanlens.workspace import materialise, temporary_stages
 
 log = logging.getLogger(__name__)
@@ -29,21 +29,22 @@ def expire_captures(store: Store, captures: DataFrame, keep_days: int = KEEP_DAY
     """Move the profiles of the ``expired_captures`` to the table ``archive``, and erase them from the capture tables.
 
     Both happen in one commit, so a stop leaves no capture half erased or without its profile, and a run that finds
-    nothing to expire changes nothing. Only the parts of a table that hold expired rows are rewritten.
+    nothing to expire changes nothing. Only the partitions that hold expired rows are rewritten.
 
-    The former parts are removed if this ``store`` object wrote them. The library deletes nothing from other runs, so
-    the folders of those are returned, for the caller to remove.
+    Their former folders are removed if this ``store`` object wrote them. The library deletes nothing from other runs,
+    so the folders of those are returned instead, and expiry is incomplete until the caller has removed them.
     """
-    is_expired = CaptureFilter.of(expired_captures(captures, keep_days))
-    stored = union_all(*[store.read(table, narrow=is_expired).select("capture_id") for table in ROW_COUNTS])
-    due = materialise(stored.distinct())
+    expired = materialise(expired_captures(captures, keep_days))
+    is_expired = CaptureFilter.of(expired)
+    old = {table: is_expired(store.holding(table, expired)) for table in ROW_COUNTS}
+    due = materialise(union_all(*[rows.select("capture_id") for rows in old.values()]).distinct())
     if "archive" not in store or not due.isEmpty():
-        zones, texts = (store.read(table, narrow=CaptureFilter.of(due)) for table in ("zones", "expanded_texts"))
-        archived = Upsert(profile(zones, texts), due.columns, due)
-        store.commit({"archive": archived, **dict.fromkeys(ROW_COUNTS, Erase(due))})
+        archived = store.upsert("archive", profile(old["zones"], old["expanded_texts"]), due)
+        erased = {table: store.upsert(table, rows.limit(0), due) for table, rows in old.items()}
+        store.commit({"archive": archived, **erased})
     store.remove_own_superseded()
     if left := store.superseded():
-        log.warning("%d folders of earlier runs in %s may still hold expired rows", len(left), store.folder)
+        log.warning("expiry is incomplete: %d folders of earlier runs may still hold expired rows", len(left))
     return left
 
 

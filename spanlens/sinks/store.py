@@ -1,71 +1,50 @@
-"""A folder of Parquet tables that change together or not at all.
+"""A folder of partitioned Parquet tables that change together or not at all.
 
-Spark's own writers cannot update rows, and their overwrite mode destroys a table before its successor is complete.
-Here a commit writes its data to new folders and then publishes one small manifest that lists the folders in force.
-A job that stops half way leaves the previous state untouched. A store has one writer at a time, which deletes nothing
-but superseded parts that it wrote itself.
+Spark can overwrite the partitions of a table, but it destroys them one by one, and one table at a time. Here Spark
+writes the new partitions beside the old ones, and a small manifest then switches to all of them at once. A job that
+stops half way leaves the previous state untouched. Reading a table is a plain scan of the folders in force.
+
+A store has one writer at a time, which deletes nothing but superseded folders that it wrote itself.
 """
 
 import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import StructType
 
 from spanlens.cluster import in_parallel
 from spanlens.filesystem import Folder
 from spanlens.operators.joins import lookup
-from spanlens.operators.ordered import cut_by_range
+from spanlens.sinks.layout import WHOLE, Layout, partitions_of
 from spanlens.workspace import materialise
 
 log = logging.getLogger(__name__)
 
-_COMMIT = "_commit"
-
-# This many of a table's newest parts become one if all were merged equally often, up to so many times.
-PARTS_PER_MERGE = 8
-MOST_MERGES = 4
-
-Narrowing = Callable[[DataFrame], DataFrame]
+# Partitions are sorted by those of these columns that they have, so that Parquet's statistics can rule out most rows.
+_ORDER = ("capture_id", "start_tsc", "window_tsc", "tsc")
 
 
 @dataclass(frozen=True)
 class Append:
-    """Add rows to a table."""
+    """Add rows to a table. The SQL ``partition_by`` names each row's partition if the table is new."""
 
     rows: DataFrame
+    partition_by: str = WHOLE
 
 
 @dataclass(frozen=True)
 class Replace:
-    """Make these rows the whole table."""
-
-    rows: DataFrame
-
-
-@dataclass(frozen=True)
-class Upsert:
-    """Add rows in place of all earlier ones whose ``keys`` occur in ``retired``, by default in the new rows.
-
-    Only the new rows and the retired keys are written, however large the table is.
-    """
+    """Empty the named ``partitions`` of a table, by default all of them, and then add rows as ``Append`` does."""
 
     rows: DataFrame
-    keys: Sequence[str]
-    retired: DataFrame | None = None
-
-
-@dataclass(frozen=True)
-class Erase:
-    """Take the rows that match a row of ``keys`` out of a table's files, by rewriting the parts that hold any."""
-
-    keys: DataFrame
+    partition_by: str = WHOLE
+    partitions: Collection[str] | None = None
 
 
 @dataclass(frozen=True)
@@ -75,7 +54,7 @@ class Export:
     write: Callable[[str], None]
 
 
-Change = Append | Replace | Upsert | Erase | Export
+Change = Append | Replace | Export
 
 
 class Store:
@@ -85,11 +64,12 @@ class Store:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._commits = Folder(spark, f"{self.folder}/_commits")
-        latest, empty = self._last_commit(), {"number": 0, "batch_id": None, "tables": {}}
+        empty = {"number": 0, "batch_id": None, "layout": asdict(Layout.of(spark)), "tables": {}}
+        latest = self._last_commit()
         self._manifest = json.loads(self._commits.read_text(_manifest_name(latest))) if latest else empty
-        # The parts that this object has written, and those of them that its last merge made redundant.
-        self._own_parts: set[str] = set()
-        self._expiring: set[str] = set()
+        self.layout = Layout(**self._manifest["layout"])
+        # For each write of this object, the folders of its partitions.
+        self._written: dict[str, set[str]] = {}
 
     def __contains__(self, table: str) -> bool:
         return table in self._manifest["tables"]
@@ -106,77 +86,92 @@ class Store:
 
     def location(self, name: str) -> str:
         """The folder that holds the current files of an ``Export``."""
-        return f"{self.folder}/{self._manifest['tables'][name]['parts'][0]}"
-
-    def read(self, table: str, like: DataFrame | None = None, narrow: Narrowing | None = None) -> DataFrame:
-        """The current rows of a table. Before its first commit, an empty one with the columns of ``like``.
+        return f"{self.folder}/{self._manifest['tables'][name]['files']}"
 
-        ``narrow`` picks rows by the table's keys. Unlike a filter on the result, it also prunes the retired keys.
-        """
+    def read(self, table: str, like: DataFrame | None = None, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of a table or of some ``partitions``. Before its first commit none, with the columns of ``like``."""
         if table not in self and like is not None:
             return like.limit(0)
-        return self._rows_in_force(self._manifest["tables"][table], narrow).drop(_COMMIT)
+        entry = self._manifest["tables"][table]
+        schema, paths = StructType.fromJson(entry["schema"]), sorted(_folders(entry, partitions))
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*[f"{self.folder}/{path}" for path in paths])
 
-    def unrecorded(self, rows: DataFrame, table: str, key: str, narrow: Narrowing | None = None) -> DataFrame:
+    def holding(self, table: str, keys: DataFrame) -> DataFrame:
+        """The partitions of a table that can hold these ``keys``, which have the columns that it is partitioned by."""
+        return self.read(table, partitions=partitions_of(keys, self._manifest["tables"][table]["partition_by"]))
+
+    def unrecorded(self, rows: DataFrame, table: str, key: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The ``rows`` whose ``key`` is not in a table yet.
 
         The keys are compared on their own first. The new ones are usually few, so bulky rows need not be shuffled.
         """
         if table not in self:
             return rows
-        new_keys = rows.select(key).join(self.read(table, narrow=narrow), key, "left_anti")
+        new_keys = rows.select(key).join(self.read(table, partitions=partitions), key, "left_anti")
         return rows.join(materialise(new_keys), key, "left_semi")
 
+    def upsert(self, table: str, rows: DataFrame, keys: DataFrame, partition_by: str | None = None) -> Change:
+        """The change that puts ``rows`` in place of all that match a row of ``keys``.
+
+        Only the partitions that hold such a row are rewritten. A new table is partitioned by capture by default.
+        """
+        if table not in self:
+            return Append(rows, partition_by or self.layout.by_capture)
+        partition_by = self._manifest["tables"][table]["partition_by"]
+        stale = partitions_of(lookup(self.holding(table, keys), keys, keys.columns, "left_semi"), partition_by)
+        rest = lookup(self.read(table, partitions=stale), keys, keys.columns, "left_anti")
+        return Replace(rest.unionByName(rows), partition_by, stale)
+
     def commit(self, changes: Mapping[str, Change], batch_id: int | None = None) -> None:
         """Write the changes to several tables side by side, then make them all visible at once."""
         entries = in_parallel(self.spark, [partial(self._write, table, change) for table, change in changes.items()])
-        self._publish(dict(zip(changes, entries)), batch_id)
-
-    def merge_recent(self, order: Sequence[str]) -> None:
-        """Merge the newest parts of each table if that is due, sorted by those columns of ``order`` that it has.
+        manifest = self._manifest | {
+            "number": self.version + 1,
+            "batch_id": self.batch_id if batch_id is None else batch_id,
+            "tables": self._manifest["tables"] | dict(zip(changes, entries)),
+        }
+        self._commits.publish(_manifest_name(manifest["number"]), json.dumps(manifest).encode())
+        self._manifest = manifest
+        log.info("%s is at version %d, which changed %s", self.folder, self.version, ", ".join(changes))
 
-        Older and larger parts are left alone, so a row is rewritten at most ``MOST_MERGES`` times. Merged parts stay
-        for readers until the next merge, which removes those that this object wrote.
-        """
-        merged, redundant = {}, set()
+    def compact(self) -> None:
+        """Rewrite each partition that several commits have added to, so that it has few files again."""
+        changes = {}
         for table, entry in self._manifest["tables"].items():
-            while _is_due_for_merging(entry):
-                before, entry = entry, self._merge_newest(table, entry, order)
-                merged[table] = entry
-                redundant |= _folders(before) - _folders(entry)
-        if merged:
-            self._publish(merged)
-            for part in self._expiring:
-                Folder(self.spark, f"{self.folder}/{part}").remove()
-            self._expiring = redundant & self._own_parts
-            self._own_parts -= redundant
-
-    def remove_own_superseded(self) -> None:
-        """Remove the parts that this object wrote and that are no longer in force, without waiting for readers."""
-        in_force = set().union(*map(_folders, Store(self.spark, self.folder)._manifest["tables"].values()))
-        for part in self._own_parts - in_force:
-            Folder(self.spark, f"{self.folder}/{part}").remove()
-        self._own_parts &= in_force
+            if spread := [name for name, folders in entry.get("partitions", {}).items() if len(folders) > 1]:
+                changes[table] = Replace(self.read(table, partitions=spread), partitions=spread)
+        if changes:
+            self.commit(changes)
 
     def superseded(self) -> list[str]:
         """The folders of Parquet tables that are no longer in force. They can go once nobody reads or writes."""
-        return [
-            f"{self.folder}/{table}/{name}"
-            for table, entry in self._manifest["tables"].items()
-            if "schema" in entry
-            for name in sorted(Folder(self.spark, f"{self.folder}/{table}").names())
-            if f"{table}/{name}" not in _folders(entry)
-        ]
 
-    def compact(self) -> None:
-        """Rewrite each table that is spread over several commits, so that reading it needs no join and few files."""
-        spread = [table for table, entry in self._manifest["tables"].items() if len(entry["parts"]) > 1]
-        if spread:
-            self.commit({table: Replace(self.read(table)) for table in spread})
+        def inside(folder: str) -> list[str]:
+            return [f"{folder}/{name}" for name in sorted(Folder(self.spark, f"{self.folder}/{folder}").names())]
+
+        in_force, found = self._in_force(), []
+        partly_in_force = {folder.rpartition("/")[0] for folder in in_force}
+        for table, entry in self._manifest["tables"].items():
+            for part in inside(table) if "schema" in entry else []:
+                found += filter(_is_partition, inside(part)) if part in partly_in_force else [part]
+        return [f"{self.folder}/{folder}" for folder in found if folder not in in_force]
 
-    def new_part(self, name: str, commit: int | None = None) -> str:
-        """A folder within the store that no other attempt uses, for files of a ``commit``: by default the next."""
-        return f"{name}/{commit or self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
+    def remove_own_superseded(self) -> None:
+        """Remove the folders that this object wrote and that are no longer in force, without waiting for readers."""
+        in_force = Store(self.spark, self.folder)._in_force()
+        for part, folders in self._written.items():
+            for folder in folders - in_force if folders & in_force else [part]:
+                Folder(self.spark, f"{self.folder}/{folder}").remove()
+        self._written = {part: folders & in_force for part, folders in self._written.items() if folders & in_force}
+
+    def new_part(self, name: str) -> str:
+        """A folder within the store that no other attempt uses, for files of the next commit."""
+        return f"{name}/{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
+
+    def _in_force(self) -> set[str]:
+        return set().union(*map(_folders, self._manifest["tables"].values()))
 
     def _last_commit(self) -> int:
         """Commits are numbered without gaps, so a few probes find the last, however many there are."""
@@ -185,99 +180,46 @@ class Store:
             bound *= 2
         return bisect_left(range(1, bound), True, key=lambda number: not self._commits.has(_manifest_name(number)))
 
-    def _publish(self, entries: Mapping[str, dict], batch_id: int | None = None) -> None:
-        manifest = {
-            "number": self.version + 1,
-            "batch_id": self.batch_id if batch_id is None else batch_id,
-            "tables": self._manifest["tables"] | entries,
-        }
-        self._commits.publish(_manifest_name(manifest["number"]), json.dumps(manifest).encode())
-        self._manifest = manifest
-        log.info("%s is at version %d, which changed %s", self.folder, self.version, ", ".join(entries))
-
-    def _scan(self, entry: dict, kind: str) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]).add(_COMMIT, IntegerType()))
-        return reader.parquet(*[f"{self.folder}/{part}" for part in entry[kind]])
-
-    def _rows_in_force(self, entry: dict, narrow: Narrowing | None = None) -> DataFrame:
-        narrow = narrow or (lambda rows: rows)
-        rows = narrow(self._scan(entry, "parts"))
-        if not entry["retired"]:
-            return rows
-        retired = narrow(self._scan(entry, "retired"))
-        later = [f"new.{_COMMIT} > old.{_COMMIT}", *[f"new.{key} <=> old.{key}" for key in entry["keys"]]]
-        return rows.alias("old").join(retired.alias("new"), F.expr(" AND ".join(later)), "left_anti")
-
-    def _save(self, table: str, rows: DataFrame, commit: int | None = None) -> str:
-        part = self.new_part(table, commit)
-        rows.write.parquet(f"{self.folder}/{part}", mode="errorifexists")
-        self._own_parts.add(part)
-        return part
-
     def _write(self, table: str, change: Change) -> dict:
         """Write one change and return the table's entry for the next manifest."""
-
-        def save(rows: DataFrame) -> str:
-            return self._save(table, rows.withColumn(_COMMIT, F.lit(self.version + 1)))
-
+        part = self.new_part(table)
         if isinstance(change, Export):
-            part = self.new_part(table)
             change.write(f"{self.folder}/{part}")
-            return {"parts": [part]}
-
-        if isinstance(change, Erase):
-            return self._erase(table, change.keys)
-
-        part = save(change.rows)
-        if isinstance(change, Replace) or table not in self:
-            return {"schema": change.rows.schema.jsonValue(), "parts": [part], "keys": [], "retired": []}
-        entry = self._manifest["tables"][table]
-        # The first part may be a whole table of any size. It has no count of merges, and so is in none.
-        entry = entry | {"parts": [*entry["parts"], part], "merges": [*entry.get("merges", []), 0]}
-        if isinstance(change, Upsert):
-            retired = part if change.retired is None else save(change.retired.select(*change.keys))
-            entry |= {"keys": list(change.keys), "retired": [*entry["retired"], retired]}
-        return entry
-
-    def _erase(self, table: str, keys: DataFrame) -> dict:
-        entry, rewritten = self._manifest["tables"][table], {}
-        folder = F.expr("split_part(_metadata.file_path, '/', -2)")
-        located = self._scan(entry, "parts").select(*keys.columns, folder.alias("part"))
-        for (name,) in lookup(located.distinct(), keys, keys.columns, "left_semi").select("part").distinct().collect():
-            part = f"{table}/{name}"
-            rest = lookup(self._scan(entry | {"parts": [part]}, "parts"), keys, keys.columns, "left_anti")
-            rewritten[part] = self._save(table, rest, _commit_of(part))
-        return entry | {kind: [rewritten.get(part, part) for part in entry[kind]] for kind in ("parts", "retired")}
-
-    def _merge_newest(self, table: str, entry: dict, order: Sequence[str]) -> dict:
-        """Rows and retired keys keep the numbers of their commits, so they bear on older parts just as before."""
-
-        def save(rows: DataFrame) -> str:
-            columns = [column for column in (*order, _COMMIT) if column in rows.columns]
-            return self._save(table, cut_by_range(rows, columns).sortWithinPartitions(*columns))
-
-        older, newest = entry["parts"][:-PARTS_PER_MERGE], entry["parts"][-PARTS_PER_MERGE:]
-        retired = [part for part in entry["retired"] if _commit_of(part) <= _commit_of(older[-1])]
-        recent = entry | {"parts": newest, "retired": entry["retired"][len(retired) :]}
-        if recent["retired"]:
-            keys = self._scan(recent, "retired").groupBy(*entry["keys"])
-            retired.append(save(keys.agg(F.max(_COMMIT).alias(_COMMIT))))
-        merges = [*entry["merges"][:-PARTS_PER_MERGE], entry["merges"][-1] + 1]
-        return entry | {"parts": [*older, save(self._rows_in_force(recent))], "retired": retired, "merges": merges}
+            return {"files": part}
+
+        emptied = () if isinstance(change, Append) else change.partitions
+        if table in self and emptied is not None:
+            entry = self._manifest["tables"][table]
+        else:
+            entry = {"schema": change.rows.schema.jsonValue(), "partition_by": change.partition_by, "partitions": {}}
+        kept = {name: folders for name, folders in entry["partitions"].items() if name not in emptied}
+        added = self._save(change.rows, entry["partition_by"], part)
+        self._written[part] = set(added.values())
+        return entry | {"partitions": kept | {name: [*kept.get(name, []), folder] for name, folder in added.items()}}
+
+    def _save(self, rows: DataFrame, partition_by: str, part: str) -> dict[str, str]:
+        """Write rows and return the folder of each partition. Rebalancing spreads a large partition over many tasks."""
+        path = f"{self.folder}/{part}"
+        if partition_by == WHOLE:
+            rows.write.parquet(path)
+            return {WHOLE.strip("'"): part}
+        placed = rows.selectExpr("*", f"{partition_by} AS partition").hint("rebalance", "partition")
+        order = [column for column in _ORDER if column in rows.columns]
+        placed.sortWithinPartitions("partition", *order).write.parquet(path, partitionBy="partition")
+        written = Folder(self.spark, path)
+        if not (names := list(filter(_is_partition, written.names()))):
+            written.remove()
+        return {name.rpartition("=")[2]: f"{part}/{name}" for name in names}
 
 
 def _manifest_name(number: int) -> str:
     return f"{number:010d}.json"
 
 
-def _commit_of(part: str) -> int:
-    return int(part.rpartition("/")[2].partition("-")[0])
-
-
-def _folders(entry: dict) -> set[str]:
-    return {*entry["parts"], *entry.get("retired", [])}
+def _is_partition(folder: str) -> bool:
+    return folder.rpartition("/")[2].startswith("partition=")
 
 
-def _is_due_for_merging(entry: dict) -> bool:
-    newest = entry.get("merges", [])[-PARTS_PER_MERGE:]
-    return len(newest) == PARTS_PER_MERGE and max(newest) == newest[-1] < MOST_MERGES
+def _folders(entry: dict, partitions: Collection[str] | None = None) -> set[str]:
+    stored = entry.get("partitions", {})
+    return {folder for name in (stored if partitions is None else partitions) for folder in stored.get(name, [])}

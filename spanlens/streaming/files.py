@@ -9,7 +9,7 @@ from spanlens.analysis.profile import totals
 from spanlens.jobs.ingest import admit
 from spanlens.operators.joins import lookup
 from spanlens.schemas import CAPTURE
-from spanlens.sinks.store import Change, Store, Upsert
+from spanlens.sinks.store import Change, Store
 from spanlens.sources.capture_files import TEXTS, WHOLE_PATH, ZONES, from_folder
 from spanlens.streaming.runner import Batch, advance, start
 from spanlens.workspace import temporary_stages
@@ -44,8 +44,8 @@ def watch_folder(
 
 
 def _update_totals(batch: Batch) -> dict[str, Change]:
-    files = batch.store.unrecorded(batch.rows, "load_log", "file_id", batch.touched)
-    arrival = admit(files, batch.store, batch.touched)
+    buckets = batch.store.layout.buckets(batch.rows)
+    arrival = admit(batch.store.unrecorded(batch.rows, "load_log", "file_id", buckets), batch.store)
     report = lookup(totals(arrival.rows(ZONES), arrival.rows(TEXTS)), arrival.current, CAPTURE)
     rows = report.select("capture_id", "file_id", "fullname", "time")
-    return arrival.changes | {"totals": Upsert(rows, CAPTURE, arrival.current)}
+    return arrival.changes | {"totals": batch.store.upsert("totals", rows, arrival.current.select(*CAPTURE))}

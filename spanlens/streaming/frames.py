@@ -8,47 +8,69 @@ from spanlens.functions.cycles import to_milliseconds
 from spanlens.functions.sql import columns
 from spanlens.operators.joins import lookup, union_all
 from spanlens.operators.skew import measure_skew
-from spanlens.schemas import CAPTURE
-from spanlens.sinks.store import Append, Change, Upsert
+from spanlens.schemas import BOUNDS, CAPTURE
+from spanlens.sinks.layout import Layout
+from spanlens.sinks.store import Append, Change
 from spanlens.streaming.runner import Batch, start
 from spanlens.workspace import materialise
 
+_PERIOD = ("capture_id", "period")
+
 
 def keep_slow_frame_alerts(
     ticks: DataFrame, sessions: DataFrame, output: str, limit_ms: float = 25, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``alerts``: the frames that took over ``limit_ms`` by the tick clock.
 
-    Each batch recomputes the frames around its samples and withdraws their earlier alerts, so a gap that a late
-    sample explains stops being one. The table ``samples`` keeps the samples seen so far for that purpose.
+    Each batch recomputes the frames of the periods in which it has samples, and withdraws their earlier alerts, so a
+    gap that a late sample explains stops being one. It reads the stored ``samples`` of those periods alone. Frames
+    between periods, however long, are found from the table ``periods``, which has each one's first and last sample.
     """
     rates = clock.tick_rates(sessions).where("ticks_per_second > 0")
-    elapsed_ticks = "CAST(tick AS DECIMAL(20, 0)) - previous.tick"
 
     def step(batch: Batch) -> dict[str, Change]:
+        store, layout = batch.store, batch.store.layout
         arrived = batch.rows.where(clock.IS_SAMPLE)
-        around = materialise(_around(batch.stored("samples", arrived), arrived))
-        samples = union_all(arrived, around)
-        alerts = (
-            lookup(clock.segments(samples, measure_skew(samples, CAPTURE)), rates, CAPTURE)
-            .where(f"({elapsed_ticks}) * 1000 > CAST(ticks_per_second AS DECIMAL(20, 0)) * {float(limit_ms)}")
-            .select(
-                "capture_id",
-                *columns(start_tsc="previous.tsc", end_tsc="tsc"),
-                to_milliseconds(elapsed_ticks, "ticks_per_second").alias("frame_ms"),
-            )
+        period = columns(period=layout.period("tsc"))
+        # Turning the counter round makes the last sample a minimum too, and so the one with the least tick.
+        extremes = columns(first="struct(tsc, tick)", last="struct(~tsc AS turned, tick)")
+        ends = arrived.select("capture_id", *period, *extremes)
+        touched = materialise(ends.select(*_PERIOD).distinct())
+
+        begin = f"shiftleft(period, {layout.period_bits})"
+        limits = columns(tick="0L", tsc=f"explode(array({begin}, {begin} + {(1 << layout.period_bits) - 1}))")
+        nearby = batch.near("samples", touched.select("capture_id", *limits), ["tsc"]).select("*", *period)
+        outline = batch.touched(store.read("periods", ends, layout.buckets(touched))).selectExpr(
+            "capture_id", "stack(2, first.tick, first.tsc, last.tick, ~last.turned) AS (tick, tsc)"
         )
-        recomputed = around.where("starts_frame").selectExpr("capture_id", "tsc AS start_tsc")
-        return {"samples": Append(arrived), "alerts": Upsert(alerts, ["capture_id", "start_tsc"], recomputed)}
+        samples = materialise(union_all(arrived, lookup(nearby, touched, _PERIOD, "left_semi").drop("period"), outline))
+        alerts = _recomputed(_slow_frames(samples, rates, limit_ms), touched, layout)
+        standing = batch.touched(store.read("alerts", alerts, layout.near(arrived, ["tsc"])))
+        withdrawn = materialise(_recomputed(standing, touched, layout).select("capture_id", *BOUNDS))
+        return {
+            "samples": Append(arrived, layout.by_time("tsc")),
+            "periods": batch.accumulate("periods", ends, _PERIOD, first="min", last="min"),
+            "alerts": store.upsert("alerts", alerts, withdrawn, layout.by_time(*BOUNDS)),
+        }
 
     return start(ticks, output, step, every)
 
 
-def _around(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The stored samples among a capture's new ones, and the nearest one on either side of them."""
-    stretches = arrived.groupBy("capture_id").agg(*columns(first="min(tsc)", last="max(tsc)"))
-    # All samples before the stretch share one place, as do all after it. Each place keeps its nearest sample.
-    place = columns(place="CASE WHEN tsc < first THEN first - 1 WHEN tsc > last THEN last + 1 ELSE tsc END")
-    nearest = columns(sample="min(struct(if(tsc < first, ~tsc, tsc), tick, tsc, tsc <= last AS starts_frame))")
-    per_place = lookup(stored, stretches, CAPTURE).groupBy("capture_id", *place).agg(*nearest)
-    return per_place.select("capture_id", "sample.tick", "sample.tsc", "sample.starts_frame")
+def _slow_frames(samples: DataFrame, rates: DataFrame, limit_ms: float) -> DataFrame:
+    elapsed_ticks = "CAST(tick AS DECIMAL(20, 0)) - previous.tick"
+    return (
+        lookup(clock.segments(samples, measure_skew(samples, CAPTURE)), rates, CAPTURE)
+        .where(f"({elapsed_ticks}) * 1000 > CAST(ticks_per_second AS DECIMAL(20, 0)) * {float(limit_ms)}")
+        .select(
+            "capture_id",
+            *columns(start_tsc="previous.tsc", end_tsc="tsc"),
+            to_milliseconds(elapsed_ticks, "ticks_per_second").alias("frame_ms"),
+        )
+    )
+
+
+def _recomputed(frames: DataFrame, touched: DataFrame, layout: Layout) -> DataFrame:
+    """The frames that a batch answers for: those within the ``touched`` periods, and those between any two."""
+    first, last = map(layout.period, BOUNDS)
+    placed = frames.selectExpr("*", f"if({first} = {last}, {first}, NULL) AS period")
+    return lookup(placed, union_all(touched, touched.select("capture_id")), _PERIOD, "left_semi").drop("period")

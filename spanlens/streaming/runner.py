@@ -1,29 +1,30 @@
 """Running a stream into a ``Store``, exactly once.
 
 Zones arrive as they close, some of them much later, and none may be dropped as late. No watermark could therefore
-ever release state held by the executors. These jobs keep their state in stored tables instead, sorted by capture and
-time: each micro-batch reads the stored rows of the captures and times that it touches, and commits its changes together
-with its batch id. A batch that is delivered again after a stop finds its id already committed and is skipped.
+ever release state held by the executors. These jobs keep their state in stored tables instead, partitioned by capture
+and time. Each micro-batch reads the partitions that it touches, adds to them or rewrites them, and commits that
+together with its batch id. A batch that is delivered again after a stop finds its id already committed and is skipped.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate, pairwise, starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spanlens.functions.sql import columns
+from spanlens.functions.sql import columns, sums
 from spanlens.operators.pruning import CaptureFilter
-from spanlens.sinks.store import Append, Store, Upsert
-from spanlens.workspace import temporary_stages
+from spanlens.sinks.layout import partitions_of
+from spanlens.sinks.store import Change, Replace, Store
+from spanlens.workspace import materialise, stage, temporary_stages
 
-# State is sorted by those of these columns that it has, so that Parquet's statistics can rule out most of it.
-STATE_ORDER = ("capture_id", "start_tsc", "window_tsc", "tsc")
-
-# The state of this many captures of a batch, those with most rows, is narrowed down by time as well.
+# Within its partitions, the state of this many captures of a batch, those with most rows, is narrowed by time as well,
+# to so many stretches each.
 MOST_TIMED_CAPTURES = 32
+MOST_STRETCHES = 4
 
 
 @dataclass(frozen=True)
@@ -38,30 +39,54 @@ class Batch:
         """Narrows a table down to the captures in this batch."""
         return CaptureFilter.of(self.rows)
 
-    def stored(self, table: str, like: DataFrame, times: Sequence[str] = (), margin: int = 0) -> DataFrame:
-        """The stored rows of the captures in this batch; none, with the columns of ``like``, in the first batch.
+    def near(self, table: str, arrived: DataFrame, times: Sequence[str], margin: int = 0) -> DataFrame:
+        """At least those stored rows that come within ``margin`` cycles of an ``arrived`` row of their capture.
 
-        ``times`` can name the columns that span a row's stretch of time. A row may then be left out if it stays more
-        than ``margin`` away from the stretch that its capture has in ``like``.
+        The table has the columns of ``arrived`` and is partitioned by the ``times`` that span a row's stretch.
         """
         if table not in self.store:
-            return like.limit(0)
-        rows = self.store.read(table, narrow=self.touched)
-        return rows.where(_is_near(like, times, margin)) if times else rows
+            return arrived.limit(0)
+        stored = self.store.read(table, partitions=self.store.layout.near(arrived, times, margin))
+        return self.touched(stored).where(self._is_near(arrived, times, margin))
+
+    def accumulate(self, table: str, added: DataFrame, keys: Sequence[str], *times: str, **folds: str) -> Replace:
+        """Rewrite the partitions that ``added`` rows fall into, folding those into the rows with the same ``keys``.
+
+        ``folds`` names each measure's aggregate. The table is partitioned by capture, and by ``times`` if given.
+        """
+
+        def folded(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*keys).agg(*columns(**{name: f"{fold}({name})" for name, fold in folds.items()}))
+
+        added = materialise(folded(added))
+        partition_by = self.store.layout.by_time(*times) if times else self.store.layout.by_capture
+        partitions = partitions_of(added, partition_by)
+        return Replace(folded(added.unionByName(self.store.read(table, added, partitions))), partition_by, partitions)
 
-    def accumulate(self, table: str, changes: DataFrame, keys: Sequence[str], **folds: str) -> Upsert:
-        """Fold ``changes`` into the stored rows with the same ``keys``; ``folds`` names each measure's aggregate."""
-        stored = self.stored(table, changes, times=[key for key in keys if key in STATE_ORDER[1:]])
-        merged = (
-            changes.selectExpr("*", "true AS _changed")
-            .unionByName(stored, allowMissingColumns=True)
-            .groupBy(*keys)
-            .agg(*columns(**{name: f"{fold}({name})" for name, fold in folds.items()}, _changed="max(_changed)"))
-        )
-        return Upsert(merged.where("_changed").drop("_changed"), keys)
+    def _is_near(self, arrived: DataFrame, times: Sequence[str], margin: int) -> str:
+        """A condition of plain comparisons, which is what a Parquet scan can make use of.
 
+        A capture's arrivals are parted at the widest gaps, so that a late row does not widen the stretch of the others.
+        """
+
+        def meets(first: int, last: int) -> str:
+            not_before = " OR ".join(f"{time} >= {max(first - margin, -(2**63))}L" for time in times)
+            not_after = " OR ".join(f"{time} <= {min(last + margin, 2**63 - 1)}L" for time in times)
+            return f"({not_before}) AND ({not_after})"
+
+        # Counting the periods round bounds what is collected.
+        cell, time = f"pmod({self.store.layout.period(times[0])}, 1021)", f"explode(array({', '.join(times)}))"
+        moments = arrived.select("capture_id", *columns(cell=cell, time=time)).dropna().groupBy("capture_id", "cell")
+        stretches = moments.agg(*columns(n="count(*)", stretch="struct(min(time), max(time))"))
+        captures = stretches.groupBy("capture_id").agg(*sums("n"), F.collect_list("stretch"))
+        conditions = [
+            f"(capture_id != {capture}L OR {times[0]} IS NULL OR {' OR '.join(starmap(meets, _fewer(own)))})"
+            for capture, _, own in captures.orderBy(F.desc("n")).take(MOST_TIMED_CAPTURES)
+        ]
+        return " AND ".join(conditions) or "true"
 
-Step = Callable[[Batch], Mapping[str, Append | Upsert]]
+
+Step = Callable[[Batch], Mapping[str, Change]]
 
 
 def start(stream: DataFrame, output: str, step: Step, every: str | None = None) -> StreamingQuery:
@@ -72,11 +97,13 @@ def start(stream: DataFrame, output: str, step: Step, every: str | None = None)
     """
     store = Store(stream.sparkSession, output)
 
+    @temporary_stages()
     def apply(rows: DataFrame, batch_id: int) -> None:
         if store.batch_id is not None and batch_id < store.batch_id:
             raise RuntimeError(f"the stream is at batch {batch_id} but {output} already holds batch {store.batch_id}")
         if batch_id != store.batch_id:
-            advance(Batch(rows, store), step, batch_id)
+            # A step reads its batch several times. As a table, that has a known size and can be read by columns.
+            advance(Batch(store.spark.read.schema(rows.schema).parquet(stage(rows)), store), step, batch_id)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{str(output).rstrip('/')}/_stream")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
@@ -84,22 +111,14 @@ def start(stream: DataFrame, output: str, step: Step, every: str | None = None)
 
 @temporary_stages()
 def advance(batch: Batch, step: Step, batch_id: int | None = None) -> None:
-    """Commit the changes that ``step`` makes of one batch, and tidy up the store if that is due."""
-    changes = {}
-    for table, change in step(batch).items():
-        order = [column for column in STATE_ORDER if column in change.rows.columns]
-        changes[table] = replace(change, rows=change.rows.sortWithinPartitions(*order))
-    batch.store.commit(changes, batch_id)
-    batch.store.merge_recent(STATE_ORDER)
-
-
-def _is_near(arrived: DataFrame, times: Sequence[str], margin: int) -> str:
-    """A condition of plain comparisons, which is what a Parquet scan can make use of."""
-    moments = arrived.select("capture_id", F.explode(F.array(*times)).alias("time")).dropna()
-    stretches = moments.groupBy("capture_id").agg(*columns(n="count(*)", first="min(time)", last="max(time)"))
-    conditions = ["true"]
-    for capture, _, first, last in stretches.orderBy(F.desc("n")).take(MOST_TIMED_CAPTURES):
-        not_before = " OR ".join(f"{time} >= {max(first - margin, -(2**63))}L" for time in times)
-        not_after = " OR ".join(f"{time} <= {min(last + margin, 2**63 - 1)}L" for time in times)
-        conditions.append(f"(capture_id != {capture}L OR {times[0]} IS NULL OR ({not_before}) AND ({not_after}))")
-    return " AND ".join(conditions)
+    """Commit the changes that ``step`` makes of one batch. The partitions that it replaces stay until the next."""
+    batch.store.remove_own_superseded()
+    batch.store.commit(step(batch), batch_id)
+
+
+def _fewer(stretches: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Cover the stretches with at most ``MOST_STRETCHES`` that leave out the widest gaps."""
+    firsts, lasts = zip(*sorted(stretches))
+    reach = list(accumulate(lasts, max))
+    widest = sorted(range(1, len(firsts)), key=lambda place: reach[place - 1] - firsts[place])[: MOST_STRETCHES - 1]
+    return [(firsts[first], reach[end - 1]) for first, end in pairwise([0, *sorted(widest), len(firsts)])]

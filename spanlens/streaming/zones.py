@@ -17,8 +17,9 @@ from spanlens.functions.sql import columns
 from spanlens.operators.coverage import merge_nearby
 from spanlens.operators.joins import lookup, union_all
 from spanlens.schemas import BOUNDS, SPAN, THREAD
-from spanlens.sinks.store import Append, Change, Upsert
+from spanlens.sinks.store import Append, Change
 from spanlens.streaming.runner import Batch, start
+from spanlens.workspace import materialise
 
 
 def keep_totals(zones: DataFrame, texts: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -50,7 +51,7 @@ def keep_profile(zones: DataFrame, texts: DataFrame, output: str, every: str | N
         per_id = tally(gather_zones(spans, spans.columns), ["fullname_id"], **changes)
         added = known(per_id, batch.touched(texts)).drop("fullname_id")
         profile = batch.accumulate("profile", added, ["capture_id", "name"], incl_tsc="sum", excl_tsc="sum")
-        return {"spans": Append(arrived), "profile": profile}
+        return {"spans": Append(arrived, batch.store.layout.by_time(*BOUNDS)), "profile": profile}
 
     return start(zones, output, step, every)
 
@@ -59,8 +60,9 @@ def keep_distinct(zones: DataFrame, output: str, every: str | None = None) -> St
     """Keep ``zones``: each distinct row once, appended when it is first seen, however far apart its copies arrive."""
 
     def step(batch: Batch) -> dict[str, Change]:
-        seen = batch.stored("zones", batch.rows, times=["start_tsc"])
-        return {"zones": Append(lookup(batch.rows.distinct(), seen, zones.columns, "left_anti"))}
+        seen = batch.near("zones", batch.rows, ["start_tsc"])
+        unseen = lookup(batch.rows.distinct(), seen, zones.columns, "left_anti")
+        return {"zones": Append(unseen, batch.store.layout.by_time("start_tsc"))}
 
     return start(zones, output, step, every)
 
@@ -77,7 +79,7 @@ def keep_window_load(
             *columns(n_zones="1L", outer_tsc=f"if(depth = 0, {DURATION}, 0)", max_tsc=DURATION, max_depth="depth"),
         )
         folds = {"n_zones": "sum", "outer_tsc": "sum", "max_tsc": "max", "max_depth": "max"}
-        return {"windows": batch.accumulate("windows", added, [*THREAD, "window_tsc"], **folds)}
+        return {"windows": batch.accumulate("windows", added, [*THREAD, "window_tsc"], "window_tsc", **folds)}
 
     return start(zones, output, step, every)
 
@@ -93,9 +95,10 @@ def keep_bursts(
 
     def step(batch: Batch) -> dict[str, Change]:
         arrived = batch.rows.where(f"{RUNS_FORWARD} AND {HAS_THREAD}").select(*THREAD, *BOUNDS, *columns(n_zones="1L"))
-        reopened = _near(batch, "bursts", arrived, max_gap_tsc)
+        reopened = materialise(_near(batch, "bursts", arrived, max_gap_tsc))
         bursts = merge_nearby(union_all(arrived, reopened), THREAD, max_gap_tsc, "n_zones")
-        return {"bursts": Upsert(bursts, [*THREAD, "start_tsc"], retired=reopened)}
+        by_time = batch.store.layout.by_time(*BOUNDS)
+        return {"bursts": batch.store.upsert("bursts", bursts, reopened.drop("n_zones"), by_time)}
 
     return start(zones, output, step, every)
 
@@ -105,4 +108,4 @@ def _near(batch: Batch, table: str, arrived: DataFrame, margin: int) -> DataFram
     reach = "greatest(start_tsc, end_tsc)"
     stretches = arrived.groupBy(*THREAD).agg(*columns(_from="min(start_tsc)", _to=f"max({reach})"))
     is_near = f"start_tsc - _to <= {margin:d} AND _from - {reach} <= {margin:d}"
-    return lookup(batch.stored(table, arrived, BOUNDS, margin), stretches, THREAD).where(is_near).drop("_from", "_to")
+    return lookup(batch.near(table, arrived, BOUNDS, margin), stretches, THREAD).where(is_near).drop("_from", "_to")

@@ -1,58 +1,69 @@
 """Commits, and the working space in the shared folder."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrame
 
 from spanlens import workspace
 from spanlens.cluster import in_parallel
-from spanlens.sinks.store import Append, Export, Replace, Store, Upsert
+from spanlens.sinks.layout import WHOLE
+from spanlens.sinks.store import Append, Export, Replace, Store
 from tests.builders import frame
 from tests.compare import assert_same_rows
 
+BY_INITIAL = "coalesce(left(k, 1), 'none')"
+
 
 @pytest.fixture
 def rows(spark):
     return lambda *values: frame(spark, "k string, v int", values)
 
 
-def test_upserts_replace_rows_by_key_and_survive_compaction(spark, tmp_path, rows):
+def folders_of(table: DataFrame) -> dict[str, set[Path]]:
+    folders = {Path(urlparse(file).path).parent for file in table.inputFiles()}
+    return {name: {each for each in folders if each.name == name} for name in {folder.name for folder in folders}}
+
+
+@pytest.mark.parametrize("partition_by", [WHOLE, BY_INITIAL])
+def test_upserts_replace_rows_by_key_and_survive_compaction(spark, tmp_path, rows, partition_by):
     store = Store(spark, tmp_path)
-    store.commit({"t": Append(rows(("a", 1), ("a", 1), ("b", 1), (None, 1), ("c", 1)))})
-    store.commit({"t": Upsert(rows(("b", 2), (None, 2)), ["k"])}, batch_id=4)
-    store.commit({"t": Upsert(rows(), ["k"], retired=rows(("c", 0)))})
-    expected = [("a", 1), ("a", 1), ("b", 2), (None, 2)]
+    store.commit({"t": Append(rows(("a", 1), ("b", 1), ("bb", 1), (None, 1), ("c", 1)), partition_by)})
+    store.commit({"t": store.upsert("t", changed := rows(("b", 2), (None, 2)), changed.select("k"))}, batch_id=4)
+    store.commit({"t": store.upsert("t", rows(), rows(("c", 0)).select("k"))})
+    store.commit({"t": Append(rows(("a", 1)))})
+    expected = [("a", 1), ("a", 1), ("b", 2), ("bb", 1), (None, 2)]
     assert_same_rows(Store(spark, tmp_path).read("t"), expected)
     store.compact()
     reopened = Store(spark, tmp_path)
     assert_same_rows(reopened.read("t"), expected)
-    assert len({Path(file).parent for file in reopened.read("t").inputFiles()}) == 1
+    assert {len(folders) for folders in folders_of(reopened.read("t")).values()} == {1}
     assert reopened.batch_id == 4
 
 
-def test_merging_spares_old_parts_and_removes_only_what_the_same_writer_wrote(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr("spanlens.sinks.store.PARTS_PER_MERGE", 2)
-    Store(spark, tmp_path).commit({"t": Append(rows(("a", 0), ("b", 0), ("c", 0), (None, 0)))})
-    Store(spark, tmp_path).commit({"t": Upsert(rows(("a", 1)), ["k"])})
-    base, foreign = sorted((tmp_path / "t").iterdir())
-
-    store = Store(spark, tmp_path)
-    changes = [
-        Upsert(rows(), ["k"], retired=rows(("b", 0))),
-        Append(rows(("b", 3), ("a", 3))),
-        Upsert(rows(("a", 4), (None, 4)), ["k"]),
-        Upsert(rows(("d", 5)), ["k"]),
-        Upsert(rows(("d", 6)), ["k"]),
-    ]
-    for change in changes:
-        store.commit({"t": change})
-        store.merge_recent(["k"])
+def test_only_touched_partitions_are_rewritten_and_only_own_folders_removed(spark, tmp_path, rows, capsys):
+    Store(spark, tmp_path).commit({"t": Append(rows(("a", 0), ("b", 0), ("c", 0)), BY_INITIAL)})
+    store, states = Store(spark, tmp_path), []
+    for changed in (rows(("a", 1), ("b", 1)), rows(("a", 2)), rows(("a", 3))):
+        states.append(folders_of(store.read("t")))
+        store.commit({"t": store.upsert("t", changed, changed.select("k"))})
+    store.remove_own_superseded()
 
     table = Store(spark, tmp_path).read("t")
-    assert_same_rows(table, [("a", 4), ("b", 3), ("c", 0), ("d", 6), (None, 4)])
-    in_force, superseded = {Path(file).parent.name for file in table.inputFiles()}, store.superseded()
-    assert base.name in in_force and len(in_force) == 5
-    assert str(foreign) in superseded and len(superseded) == 3
+    table.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert_same_rows(table, [("a", 3), ("b", 1), ("c", 0)])
+    assert folders_of(table)["partition=c"] == states[0]["partition=c"]
+    assert set(map(Path, store.superseded())) == states[0]["partition=a"] | states[0]["partition=b"]
+    assert_same_rows(store.read("t", partitions=["b", "absent"]), [("b", 1)])
+
+
+def test_a_store_keeps_the_layout_that_it_was_begun_with(spark, tmp_path, rows, configure):
+    configure({"spark.spanlens.layout.n_buckets": 7})
+    Store(spark, tmp_path).commit({"t": Append(rows())})
+    configure({"spark.spanlens.layout.n_buckets": 9})
+    assert Store(spark, tmp_path).layout.n_buckets == 7
 
 
 def test_a_failed_commit_changes_no_table(spark, tmp_path, rows):

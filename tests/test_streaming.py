@@ -1,7 +1,8 @@
 """Streams that are fed a batch at a time, with late rows, stops and restarts."""
 
 import re
-from itertools import count
+from itertools import count, pairwise
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,8 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from spanlens import schemas
 from spanlens.operators import pruning
-from spanlens.sinks import store
-from spanlens.sinks.store import Store, Upsert
+from spanlens.sinks.store import Append, Store
 from spanlens.streaming import files, frames, runner, zones
 from spanlens.streaming.sources import arriving_files
 from tests.builders import arrow_table, capture_bytes, dictionary, frame, upload, zone
@@ -18,6 +18,12 @@ from tests.compare import assert_same_rows
 from tests.stops import Stopped, stop_before_commit
 
 
+@pytest.fixture(autouse=True)
+def short_periods(configure):
+    """Periods of 16 cycles, so that even these few rows lie in many partitions and across them."""
+    configure({"spark.spanlens.layout.period_bits": 4, "spark.spanlens.layout.bucket_captures": 2})
+
+
 @pytest.fixture
 def feeder(spark, tmp_path):
     """Make a function that delivers some rows, restarts the job until it has caught up and returns its table.
@@ -48,7 +54,8 @@ def feeder(spark, tmp_path):
 
 
 def test_totals_count_each_batch_once_whether_a_stop_precedes_or_follows_its_commit(spark, feeder, monkeypatch):
-    def stop(*arguments: object) -> None:
+    def commit_and_stop(*arguments: object, commit=Store.commit) -> None:
+        commit(*arguments)
         raise Stopped
 
     texts = dictionary(spark, ["A", None])
@@ -57,7 +64,7 @@ def test_totals_count_each_batch_once_whether_a_stop_precedes_or_follows_its_com
     assert_same_rows(deliver(zone(1, 0, 0, 30)), [("A", 2, 40, 30), (None, 1, None, None)])
 
     with pytest.raises(StreamingQueryException), monkeypatch.context() as after_commit:
-        after_commit.setattr(Store, "merge_recent", stop)
+        after_commit.setattr(Store, "commit", commit_and_stop)
         deliver(zone(2, 0, 5, 1))
     assert_same_rows(deliver(), [("A", 2, 40, 30), (None, 2, -4, -4)])
 
@@ -71,8 +78,7 @@ def test_profile_is_corrected_for_late_parents_and_late_children(spark, feeder,
     assert_same_rows(deliver(zone(2, 1, 10, 20), zone(9, 1, 50, 55)), [("Child", 20, 20), ("Parent", 100, 75)])
 
 
-def test_windows_take_late_zones_while_their_parts_are_merged(feeder, monkeypatch):
-    monkeypatch.setattr(store, "PARTS_PER_MERGE", 2)
+def test_windows_take_late_zones(feeder):
     deliver = feeder(schemas.ZONES, lambda stream, output: zones.keep_window_load(stream, output, 10), "windows")
     deliver(zone(1, 0, 0, 5), zone(1, 0, 20, 21))
     deliver(zone(1, 1, 20, 29))
@@ -84,15 +90,16 @@ def test_every_scan_of_state_is_narrowed(spark, tmp_path, capsys, configure, mon
     monkeypatch.setattr(pruning, "MOST_LISTED_CAPTURES", most_listed)
     configure({"spark.sql.maxMetadataStringLength": 2000})
     schema, state = "capture_id bigint, start_tsc bigint, end_tsc bigint", Store(spark, tmp_path)
-    for rows in ([(7, 0, 5), (7, 90, 99), (8, 100, 101)], [(7, 90, 100), (7, 111, 120)]):
-        state.commit({"t": Upsert(frame(spark, schema, rows), ["capture_id", "start_tsc"])})
+    rows = [(7, 0, 5), (7, 90, 99), (6, 100, 101), (8, 100, 101), (7, 90, 100), (7, 111, 120), (7, 110, 110)]
+    state.commit({"t": Append(frame(spark, schema, rows), state.layout.by_time(*schemas.BOUNDS))})
     arrived = frame(spark, schema, [(7, 103, 107)])
 
-    near = runner.Batch(arrived, state).stored("t", arrived, schemas.BOUNDS, margin=3)
+    near = runner.Batch(arrived, state).near("t", arrived, schemas.BOUNDS, margin=3)
     near.explain()
-    scans = re.findall(r"PushedFilters: .*", capsys.readouterr().out)
-    assert len(scans) == 2 and all(pushed in scan for scan in scans) and "GreaterThanOrEqual(end_tsc,100)" in scans[0]
-    assert_same_rows(near, [(7, 90, 100)])
+    (scan,) = re.findall(r"PushedFilters: .*", capsys.readouterr().out)
+    assert pushed in scan and "GreaterThanOrEqual(end_tsc,100)" in scan
+    assert {file.split("/")[-2] for file in near.inputFiles()} == {"partition=3-6", "partition=3-across"}
+    assert_same_rows(near, [(7, 90, 100), (7, 110, 110)])
 
 
 def test_a_copy_is_dropped_however_late_it_comes(feeder):
@@ -119,6 +126,28 @@ def test_a_late_sample_withdraws_the_alert_that_it_explains(spark, feeder):
     assert_same_rows(deliver((1, 55, 550)), [(0, 300, 30.0), (800, 1200, 40.0)])
 
 
+def test_alerts_follow_samples_in_any_order_and_a_batch_reads_only_its_periods(spark, feeder, monkeypatch):
+    random, sessions = Random(3), frame(spark, schemas.SESSION_INFO, [(1, 1000)])
+    deliver = feeder(
+        schemas.CLOCK_TICKS, lambda stream, output: frames.keep_slow_frame_alerts(stream, sessions, output), "alerts"
+    )
+    read, near = [], runner.Batch.near
+
+    def recording(*arguments):
+        read.append([row.tsc for row in near(*arguments).collect()])
+        return near(*arguments)
+
+    monkeypatch.setattr(runner.Batch, "near", recording)
+    least_ticks = {}
+    for counters in (random.choices(range(-900, 900), k=300), random.choices(range(-900, 900), k=60), [37, 805]):
+        samples = [(1, 5 * tsc + random.randrange(9), tsc) for tsc in counters]
+        for _, tick, tsc in samples:
+            least_ticks[tsc] = min(tick, least_ticks.get(tsc, tick))
+        spans = [(a, b, float(least_ticks[b] - least_ticks[a])) for a, b in pairwise(sorted(least_ticks))]
+        assert_same_rows(deliver(*samples), [span for span in spans if span[2] > 25])
+    assert read[-1] and {tsc // 16 for tsc in read[-1]} <= {37 // 16, 805 // 16}
+
+
 def test_only_a_newer_usable_file_replaces_a_capture(feeder):
     def recording(name: str) -> bytes:
         return capture_bytes([zone(1, 0, 0, 5)], [name])
