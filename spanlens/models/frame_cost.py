@@ -1,8 +1,7 @@
 """Learning how long a frame should take from the zones that it ran, to tell heavy frames from unexplained stutters."""
 
-from functools import partial
-
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +9,9 @@ from spanlens.analysis.clock import joint_skew
 from spanlens.analysis.dictionary import with_template
 from spanlens.analysis.frames import FRAME, frames_with_median, starting_in
 from spanlens.functions.sql import columns, sums
-from spanlens.models.features import Axes, out_of_fold, with_fold
-from spanlens.operators.joins import lookup
+from spanlens.models.features import FOLDS, Axes, with_fold
+from spanlens.models.ridge import fit_out_of_fold
+from spanlens.operators.joins import lookup, union_all
 from spanlens.schemas import CAPTURE
 from spanlens.workspace import materialise
 
@@ -20,32 +20,30 @@ from spanlens.workspace import materialise
 TRAINING_LIMIT = 0.7
 PREDICTION_LIMIT = 10
 
-RIDGE_PENALTY = 0.003
-
-# Up to this many templates the regression is solved in one pass, whose cost is their square, and beyond by iteration.
-DIRECT_SOLVER_AXES = 512
+RIDGE_PENALTY = 0.01
 
 
 def predict_frame_lengths(zones: DataFrame, texts: DataFrame, ticks: DataFrame) -> DataFrame:
     """Each frame's length relative to its capture's median, beside what a model from the other folds expects.
 
     The model is a ridge regression of the logarithm on how many more or fewer zones of each template start in the
-    frame than in its capture's average frame. It never sees a duration.
+    frame than in its capture's average frame. It never sees a duration. A frame's vector holds only the templates that
+    it ran; the averages enter the equations and the predictions once for each capture.
     """
     frames = materialise(frames_with_median(ticks))
     started = starting_in(zones.select("capture_id", "start_tsc", "fullname_id"), frames, joint_skew(zones, ticks))
     counts = materialise(with_template(started, texts).groupBy(*FRAME, "template").agg(*columns(weight="count(*)")))
-    totals = counts.groupBy("capture_id", "template").agg(*sums("weight"))
-    averages = lookup(totals, frames.groupBy("capture_id").count(), CAPTURE)
-    usual = lookup(frames, averages, CAPTURE).select(*FRAME, "template", *columns(weight="-weight / count"))
-    surplus = counts.unionByName(usual).groupBy(*FRAME, "template").agg(*sums("weight")).where("weight != 0")
-
-    axes = Axes.of(counts)
     lengths = with_fold(frames).select(*FRAME, "fold", *columns(relative_length="frame_tsc / median_tsc"))
-    examples = axes.as_features(lengths.join(axes.vectors(surplus, FRAME), list(FRAME), "left"))
-    label = F.expr(_clamp("ln(relative_length)", TRAINING_LIMIT))
-    solver = "normal" if axes.size <= DIRECT_SOLVER_AXES else "l-bfgs"
-    return out_of_fold(examples.withColumn("label", label), partial(_predict, solver=solver))
+    targets = lengths.withColumn("target", F.expr(_clamp("ln(relative_length)", TRAINING_LIMIT)))
+
+    costed = lookup(with_fold(counts), _template_costs(counts, targets), ["fold", "template"])
+    costs = materialise(lookup(lengths, costed.groupBy(*FRAME).agg(*columns(cost="sum(weight * cost)")), FRAME, "left"))
+    averages = costs.groupBy("capture_id").agg(*columns(usual_cost="avg(coalesce(cost, 0))"))
+    means = targets.selectExpr(*[f"coalesce(avg(target) FILTER (WHERE fold != {fold}), 0)" for fold in range(FOLDS)])
+    expected = F.lit(list(means.first()))[F.col("fold")] + F.expr("coalesce(cost, 0) - usual_cost")
+    # The last digits depend on the order in which tasks finish. Rounding them away makes runs repeatable.
+    predicted = columns(predicted_length=f"exp({_clamp('round(expected, 6)', PREDICTION_LIMIT)})")
+    return lookup(costs, averages, CAPTURE).withColumn("expected", expected).select(*lengths.columns, *predicted)
 
 
 def errors(predictions: DataFrame) -> DataFrame:
@@ -59,14 +57,18 @@ def errors(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _predict(training: DataFrame, held_out: DataFrame, solver: str) -> DataFrame:
-    if training.isEmpty():
-        scored = held_out.withColumn("prediction", F.lit(0.0))
-    else:
-        scored = LinearRegression(solver=solver, regParam=RIDGE_PENALTY).fit(training).transform(held_out)
-    # The last digits depend on the order in which tasks finish. Rounding them away makes runs repeatable.
-    predicted = columns(predicted_length=f"exp({_clamp('round(prediction, 6)', PREDICTION_LIMIT)})")
-    return scored.select(*FRAME, "fold", "relative_length", *predicted)
+def _template_costs(counts: DataFrame, targets: DataFrame) -> DataFrame:
+    """For each ``fold``, the ``cost`` of one more zone of each ``template``, as the other folds have it."""
+    axes, totals = Axes.of(counts), counts.groupBy("capture_id", "template").agg(*sums("weight"))
+    centring = targets.groupBy("capture_id", "fold").agg(*columns(scale="-1 / count(*)", target="-avg(target)"))
+    examples = lookup(axes.vectors(counts, FRAME), targets, FRAME).withColumn("scale", F.lit(1.0))
+    rows = union_all(examples, lookup(axes.vectors(totals, CAPTURE), centring, CAPTURE))
+    rows = materialise(rows.select("fold", "scale", "target", "axes", "weights"))
+
+    costs = fit_out_of_fold(rows, axes.size, RIDGE_PENALTY)
+    folds, numbers = np.indices(costs.shape, np.int32)
+    fitted = pa.table({"fold": folds.ravel(), "axis": numbers.ravel(), "cost": costs.ravel()})
+    return counts.sparkSession.createDataFrame(fitted).join(axes.numbers, "axis").drop("axis")
 
 
 def _clamp(value: str, limit: float) -> str:
