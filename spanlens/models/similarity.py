@@ -21,17 +21,24 @@ MOST_CLUSTERING_TASKS = 4_096
 
 
 def similar_captures(
-    zones: DataFrame, texts: DataFrame, limit: int = 5, seed: int = 0, cell_size: int = CELL_SIZE
+    zones: DataFrame,
+    texts: DataFrame,
+    limit: int = 5,
+    seed: int = 0,
+    cell_size: int = CELL_SIZE,
+    least_recall: float = 0.95,
 ) -> DataFrame:
     """For each capture, the ``limit`` others whose cycles per template are most alike, as baselines for it.
 
-    Every template counts, however rare. The search is exact for a fleet of any size, in which ``cell_size`` captures
-    are searched at a time, and ``similarity`` is the cosine of the pair.
+    Every template counts, however rare, and ``similarity`` is the true cosine of the pair. ``cell_size`` captures are
+    searched at a time, until a sample shows that the share ``least_recall`` of the true neighbours has been found.
+    Asking for all of them makes the search exact, at a cost that can grow with the square of the fleet.
     """
     weights = materialise(template_weights(zones.where(RUNS_FORWARD), texts, "total_tsc"))
     units = normalised(weights, "sqrt(sum(weight * weight))")
     points = Axes.of(weights).vectors(units, CAPTURE).withColumnRenamed("capture_id", "id")
-    candidates = nearest_neighbours(materialise(points), limit, seed, cell_size).toDF("capture_id", "neighbour_id")
+    found = nearest_neighbours(materialise(points), limit, seed, cell_size, least_recall)
+    candidates = found.toDF("capture_id", "neighbour_id")
     theirs = units.selectExpr("capture_id AS neighbour_id", "template", "weight AS their_weight")
     cosines = (
         candidates.join(units, "capture_id")

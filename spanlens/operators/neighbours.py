@@ -1,14 +1,17 @@
-"""The exact nearest neighbours of sparse unit vectors, found in two passes.
+"""The nearest neighbours of sparse unit vectors, to a measured recall or exactly.
 
-1. *Carving* finds good neighbours cheaply. A crowded cell draws some of its points as pivots and hands each point to
-   its few nearest ones, until every cell is small enough to search. A point's last neighbour there sets its *bound*.
-2. Each axis lists all points that use it, by weight, and the lists are cut into *tiles*. A point visits every tile
-   that could hold something more similar than its bound.
+*Carving* is an inverted-file index of several levels that covers every point. A crowded cell draws some of its points
+as pivots and hands each point to its few nearest ones, until every cell is small enough to search. A point stays in a
+fixed number of cells, so the work grows in proportion to the points. The recall is then measured, by comparing a sample
+with all points, and the points are carved anew until it is high enough.
 
-Tasks stay small however crowded an axis is. The work in all depends on how much the bounds rule out: at worst, every
-point is compared with every other.
+An exact search follows if that is asked for, or if carving does not get there. A point's last neighbour so far sets its
+*bound*. Each axis lists all points that use it, by weight, and the lists are cut into *tiles*; a point visits every
+tile that could hold something more similar. Tasks stay small, but at worst every point is compared with every other.
 """
 
+import logging
+from collections.abc import Iterable, Iterator
 from itertools import chain, repeat
 from typing import NamedTuple, Self
 
@@ -24,10 +27,17 @@ from spanlens.operators.ordered import rank_table, top_per_group
 from spanlens.shipping import ship_library
 from spanlens.workspace import materialise
 
+log = logging.getLogger(__name__)
+
 CELL_SIZE = 768
+CELLS_PER_POINT = 6
 MOST_PIVOTS = 256
 POINTS_PER_SHARD = 4_096
 
+# Recall is measured on a sample of this many points, which is good to about a percent, after each of so many carvings.
+RECALL_SAMPLE = 500
+MOST_CARVINGS = 6
+
 # Vectors are multiplied as dense blocks of this many axes at a time.
 AXES_PER_BLOCK = 1_024
 
@@ -42,30 +52,58 @@ _PAIRS = "id bigint, neighbour_id bigint, similarity double"
 OVERLAPS = (4, 3, 2)
 
 
-def nearest_neighbours(points: DataFrame, k: int, seed: int = 0, cell_size: int = CELL_SIZE) -> DataFrame:
-    """For each ``id``, with its ``axes`` and ``weights``, the ``k`` most similar others, as ``neighbour_id``.
+def nearest_neighbours(
+    points: DataFrame, k: int, seed: int = 0, cell_size: int = CELL_SIZE, least_recall: float = 1
+) -> DataFrame:
+    """For each ``id``, with its ``axes`` and ``weights``, ``k`` similar others, as ``neighbour_id``.
 
-    ``seed`` and ``cell_size`` steer the work, and can change the result only among equally similar points.
+    About the share ``least_recall`` of them, or more, are as similar as the true last neighbour. If that is all of
+    them, ``seed`` and ``cell_size`` can change the result only among equally similar points.
     """
     ship_library(points.sparkSession)
     # Of many equal vectors only the first few can be anyone's neighbours. The rest borrow the first one's answer.
     keyed = points.withColumn("shape", F.xxhash64("axes", "weights"))
     searched = materialise(top_per_group(keyed, ["shape"], ["id"], k + 1))
-    found = _search_cells(_carve(searched.select(_POINT), seed, cell_size), k)
-    # A point that only met small cells still gets k neighbours: a few fixed ones stand by, ranked below all others.
-    stand_ins = F.lit([row.id for row in searched.select("id").orderBy("id").limit(k + 1).collect()])
-    spare = searched.select("id", F.explode(stand_ins.cast("array<bigint>")).alias("neighbour_id"), F.lit(-np.inf))
-    best = _most_similar(found.union(spare), k)
-    if (n_points := searched.count()) > cell_size:
-        bounds = best.groupBy("id").agg(*columns(bound="min(similarity)"))
-        bounded = materialise(searched.select(_POINT).join(bounds, "id"))
-        better = _search_tiles(bounded, *_plan_visits(bounded, n_points, cell_size), k)
-        best = _most_similar(best.unionByName(better), k)
+    best = _search(searched.select(_POINT), k, seed, cell_size, least_recall)
     answers = best.join(searched.where("position = 1").select("id", "shape"), "id").select("shape", "neighbour_id")
     borrowed = lookup(keyed.join(searched, "id", "left_anti"), answers, ["shape"])
     return best.select("id", "neighbour_id").union(borrowed.select("id", "neighbour_id"))
 
 
+def _search(points: DataFrame, k: int, seed: int, cell_size: int, least_recall: float) -> DataFrame:
+    # A point that only met small cells still gets k neighbours: a few fixed ones stand by, ranked below all others.
+    stand_ins = F.lit([row.id for row in points.select("id").orderBy("id").limit(k + 1).collect()])
+    best = points.select("id", F.explode(stand_ins.cast("array<bigint>")).alias("neighbour_id"), F.lit(-np.inf))
+    n_points = points.count()
+    is_measured = n_points > cell_size and least_recall < 1
+    truth = _true_bounds(points, k, seed) if is_measured else None
+    for carving in range(MOST_CARVINGS if is_measured else 1):
+        cells = _carve(points, _first_cells(points, seed, carving), cell_size)
+        best = _most_similar(_search_cells(cells, k).union(best), k)
+        if n_points <= cell_size or (is_measured and _recall(best, truth) >= least_recall):
+            return best
+    log.info("searching the neighbours of %d points exactly", n_points)
+    bounded = materialise(points.join(best.groupBy("id").agg(*columns(bound="min(similarity)")), "id"))
+    return _most_similar(best.unionByName(_search_tiles(bounded, *_plan_visits(bounded, n_points, cell_size), k)), k)
+
+
+def _true_bounds(points: DataFrame, k: int, seed: int) -> DataFrame:
+    """For a sample of the points, the similarity of the true last neighbour, from one pass over all points."""
+    sample = points.orderBy(F.xxhash64("id", F.lit(seed))).limit(RECALL_SAMPLE).toArrow().to_pandas()
+
+    def compare(blocks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (_best_pairs(sample, block, k) for block in blocks if len(block))
+
+    spread = points.repartition(shuffle_width(points.sparkSession), "id")
+    return _most_similar(spread.mapInPandas(compare, _PAIRS), k).groupBy("id").agg(*columns(bound="min(similarity)"))
+
+
+def _recall(found: DataFrame, truth: DataFrame) -> float:
+    recall = found.join(truth, "id").selectExpr(f"avg(int(similarity >= bound - {_SLACK}))").first()[0]
+    log.info("the measured recall of the neighbours is %.3f", recall)
+    return recall
+
+
 def _most_similar(offered: DataFrame, k: int) -> DataFrame:
     pairs = offered.where("id != neighbour_id").groupBy("id", "neighbour_id")
     merged = pairs.agg(*columns(similarity="max(similarity)"))
@@ -132,15 +170,29 @@ def _search_tiles(points: DataFrame, members: DataFrame, visits: DataFrame, k: i
     return paired.applyInPandas(search, _PAIRS)
 
 
-def _carve(points: DataFrame, seed: int, cell_size: int) -> DataFrame:
-    """Copy each point into one or more cells of at most ``cell_size`` points."""
-    cells, final = points.withColumn("cell", F.lit(seed).cast("long")), []
+def _first_cells(points: DataFrame, seed: int, carving: int) -> DataFrame:
+    """Each ``id`` with the ``cell`` or cells in which a carving begins, and its ``affinity`` to them.
+
+    Points with few axes out of very many share none with most pivots. So every second carving begins with a cell for
+    each axis, and a point in those of its heaviest ones.
+    """
+    if carving % 2 == 0:
+        return points.select("id", *columns(cell=f"xxhash64({seed:d}, {carving})", affinity="0D"))
+    by_weight = "sort_array(zip_with(weights, axes, (weight, axis) -> struct(abs(weight) AS affinity, axis)), false)"
+    heaviest = points.selectExpr("id", f"inline(slice({by_weight}, 1, {CELLS_PER_POINT}))")
+    return heaviest.select("id", *columns(cell=f"xxhash64({seed:d}, {carving}, axis)"), "affinity")
+
+
+def _carve(points: DataFrame, members: DataFrame, cell_size: int) -> DataFrame:
+    """Copy each point into one or more cells of at most ``cell_size`` points, those to which it has most affinity."""
     for overlap in chain(OVERLAPS, repeat(1)):
-        crowded = cells.groupBy("cell").count().where(f"count > {cell_size:d}")
+        crowded = members.groupBy("cell").count().where(f"count > {cell_size:d}")
         if crowded.isEmpty():
-            return union_all(*final, cells)
-        final.append(lookup(cells, crowded, ["cell"], "left_anti"))
-        cells = materialise(_split(lookup(cells, crowded, ["cell"]), overlap, cell_size))
+            return members.drop("affinity").join(points, "id")
+        handed_on = _split(lookup(members, crowded, ["cell"]).join(points, "id"), overlap, cell_size)
+        offered = union_all(lookup(members, crowded, ["cell"], "left_anti"), handed_on)
+        members = materialise(top_per_group(offered, ["id"], [F.desc("affinity"), "cell"], CELLS_PER_POINT))
+        members = members.drop("position")
 
 
 def _split(points: DataFrame, overlap: int, cell_size: int) -> DataFrame:
@@ -148,16 +200,16 @@ def _split(points: DataFrame, overlap: int, cell_size: int) -> DataFrame:
 
     def assign(shard: pd.DataFrame, pivots: pd.DataFrame) -> pd.DataFrame:
         if shard.empty:
-            return shard[[*_POINT, "cell"]]
+            return shard[["id", "cell"]].assign(affinity=0.0)
         ids, cells = shard["id"].to_numpy(), pivots["new_cell"].to_numpy()
         # A trace of noise scatters points that are equally far from all pivots, so that the cell does shrink.
         noise = (np.outer(ids | 1, cells) >> 40) * 1e-19
         similarity = _dot_products(shard, pivots) + noise
         nearest = np.argsort(-similarity, axis=1)[:, :overlap]
-        copies = shard.iloc[np.repeat(np.arange(len(shard)), nearest.shape[1])]
-        return copies[_POINT].assign(cell=cells[nearest].ravel())
+        joined = {"cell": cells[nearest].ravel(), "affinity": np.take_along_axis(similarity, nearest, 1).ravel()}
+        return pd.DataFrame({"id": np.repeat(ids, nearest.shape[1]), **joined})
 
-    n_shards = f"(1 + count div {POINTS_PER_SHARD})"
+    n_shards, width = f"(1 + count div {POINTS_PER_SHARD})", shuffle_width(points.sparkSession)
     drawn = top_per_group(points.withColumn("new_cell", F.xxhash64("cell", "id")), ["cell"], ["new_cell"], MOST_PIVOTS)
     pivots = drawn.where(f"position <= 1 + {3 * overlap} * count div {cell_size:d}").selectExpr(
         "cell AS old_cell",
@@ -165,21 +217,24 @@ def _split(points: DataFrame, overlap: int, cell_size: int) -> DataFrame:
         *["new_cell", "axes AS axes", "weights AS weights"],
     )
     shards = points.selectExpr("cell", f"pmod(xxhash64(id), {n_shards}) AS shard", *_POINT)
-    paired = shards.groupBy("cell", "shard").cogroup(pivots.groupBy("old_cell", "shard"))
-    return paired.applyInPandas(assign, "id bigint, axes array<int>, weights array<double>, cell bigint")
+    grouped = shards.repartition(width, "cell", "shard").groupBy("cell", "shard")
+    paired = grouped.cogroup(pivots.repartition(width, "old_cell", "shard").groupBy("old_cell", "shard"))
+    return paired.applyInPandas(assign, "id bigint, cell bigint, affinity double")
 
 
 def _search_cells(cells: DataFrame, k: int) -> DataFrame:
-    def search(cell: pd.DataFrame) -> pd.DataFrame:
-        cell = cell.sort_values("id")
-        ids, similarity = cell["id"].to_numpy(), _dot_products(cell, cell)
-        np.fill_diagonal(similarity, -np.inf)
-        best = np.argsort(-similarity, axis=1, kind="stable")[:, : min(k, len(ids) - 1)]
-        found = {"neighbour_id": ids[best].ravel(), "similarity": np.take_along_axis(similarity, best, 1).ravel()}
-        return pd.DataFrame({"id": np.repeat(ids, best.shape[1]), **found})
-
     spread = cells.repartition(shuffle_width(cells.sparkSession), "cell")
-    return spread.groupBy("cell").applyInPandas(search, _PAIRS)
+    return spread.groupBy("cell").applyInPandas(lambda cell: _best_pairs(cell, cell, k), _PAIRS)
+
+
+def _best_pairs(points: pd.DataFrame, others: pd.DataFrame, k: int) -> pd.DataFrame:
+    """Each point with its ``k`` most similar ones among the others, itself apart."""
+    others = others.sort_values("id")
+    ids, other_ids, similarity = points["id"].to_numpy(), others["id"].to_numpy(), _dot_products(points, others)
+    similarity[ids[:, None] == other_ids] = -np.inf
+    best = np.argpartition(-similarity, min(k, len(others)) - 1, axis=1)[:, :k]
+    found = {"neighbour_id": other_ids[best].ravel(), "similarity": np.take_along_axis(similarity, best, 1).ravel()}
+    return pd.DataFrame({"id": np.repeat(ids, best.shape[1]), **found})
 
 
 def _dot_products(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:

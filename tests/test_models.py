@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from spanlens import schemas
-from spanlens.models import anomalies, frame_cost, scenes, similarity
+from spanlens.models import anomalies, frame_cost, ridge, scenes, similarity
+from spanlens.operators import neighbours
 from spanlens.plans import learning
 from spanlens.sources.tables import Tables
 from tests.builders import dictionary, frame, zone
@@ -61,6 +62,19 @@ def test_neighbours_are_found_where_rare_templates_among_thousands_decide(spark,
     assert len(found) == 1000 and np.mean([value >= fifth_best[own] - 1e-6 for own, _, _, value in found]) >= 0.95
 
 
+def test_a_fleet_of_many_cells_reaches_its_recall_without_the_exact_search(spark, monkeypatch):
+    monkeypatch.delattr(neighbours, "_plan_visits")
+    random = np.random.default_rng(4)
+    kinds = random.lognormal(6, 1, (40, 30)) * (random.random((40, 30)) < 0.5)
+    cycles = (kinds[random.integers(40, size=3000)] * random.lognormal(0, 0.3, (3000, 30))).astype(int)
+    entries = np.column_stack([np.argwhere(cycles), cycles[cycles > 0]]).tolist()
+    found = rows_of(similarity.similar_captures(*fleet_of(spark, entries), cell_size=64))
+
+    units = cycles / np.linalg.norm(cycles, axis=1, keepdims=True)
+    fifth_best = np.sort(units @ units.T, axis=1)[:, -6]
+    assert len(found) == 15_000 and np.mean([value >= fifth_best[own] - 1e-6 for own, _, _, value in found]) >= 0.93
+
+
 def test_workloads_that_differ_only_in_rare_templates_fill_five_clusters(spark):
     common = [(capture, template, 1) for capture in range(30) for template in range(500)]
     rare = [(capture, 500 + 300 * (capture % 5) + own, 1) for capture in range(30) for own in range(capture // 5, 300)]
@@ -104,19 +118,39 @@ def test_a_scene_is_predicted_only_where_other_folds_have_labels(spark):
     assert_same_rows(found, [(5, 0, "cave", None), (-1, 4, None, "cave")])
 
 
-@pytest.mark.parametrize("direct_solver_axes", [0, frame_cost.DIRECT_SOLVER_AXES])
-def test_the_frame_cost_model_beats_predicting_the_median(spark, fleet_dir, monkeypatch, direct_solver_axes):
-    monkeypatch.setattr(frame_cost, "DIRECT_SOLVER_AXES", direct_solver_axes)
+def test_the_frame_cost_model_beats_predicting_the_median(spark, fleet_dir):
     errors = frame_cost.errors(learning.frame_cost_model(spark, fleet_dir)).first()
     assert errors.n_frames > 2000 and errors.model_error < 0.8 * errors.baseline_error
 
 
-def test_a_rare_template_is_measured_against_its_average_too(spark, monkeypatch):
-    monkeypatch.setattr(frame_cost, "out_of_fold", lambda examples, _: examples)
-    ticks = frame(spark, schemas.CLOCK_TICKS, [(1, None, 10 * number) for number in range(33)])
-    zones = frame(spark, schemas.ZONES, [zone(1, 0, 2, 3, capture_id=1)])
-    examples = frame_cost.predict_frame_lengths(zones, dictionary(spark, ["Load"], [1]), ticks).collect()
-    assert sorted(row.features[0] for row in examples) == pytest.approx([-1 / 32] * 31 + [31 / 32])
+@pytest.mark.parametrize("coupled_axes", [3, ridge.COUPLED_AXES])
+def test_sparse_vectors_give_the_predictions_of_a_dense_centred_regression(spark, monkeypatch, coupled_axes):
+    monkeypatch.setattr(ridge, "COUPLED_AXES", coupled_axes)
+    random, fitted = np.random.default_rng(1), []
+    counts = random.poisson(random.uniform(0, 1, (10, 1, 8)) * np.geomspace(3, 0.03, 8), (10, 33, 8))
+    lengths = (1000 * np.exp(counts @ random.uniform(0, 0.2, 8) + random.normal(0, 0.05, (10, 33)))).astype(int)
+    bounds = np.pad(lengths.cumsum(axis=1), ((0, 0), (1, 0)))
+    ticks = frame(spark, schemas.CLOCK_TICKS, [(capture, None, tsc) for (capture, _), tsc in np.ndenumerate(bounds)])
+    runs = np.repeat(np.argwhere(counts), counts[counts > 0], axis=0)
+    zones = [zone(kind + 1, 0, bounds[capture, number], None, capture_id=capture) for capture, number, kind in runs]
+
+    def recording(rows, *arguments):
+        fitted.extend(rows.where("scale = 1").collect())
+        return ridge.fit_out_of_fold(rows, *arguments)
+
+    monkeypatch.setattr(frame_cost, "fit_out_of_fold", recording)
+    texts = dictionary(spark, list("abcdefgh"), range(10))
+    found = sorted(frame_cost.predict_frame_lengths(frame(spark, schemas.ZONES, zones), texts, ticks).collect())
+    assert sum(len(row.axes) for row in fitted) == np.count_nonzero(counts)
+
+    surplus = counts - counts.mean(axis=1, keepdims=True)
+    targets, expected = np.log(lengths / np.median(lengths, axis=1, keepdims=True)).clip(-0.7, 0.7), []
+    for capture in range(10):
+        others = np.arange(10) % 5 != capture % 5
+        x, y = surplus[others].reshape(-1, 8), targets[others].ravel()
+        costs = np.linalg.solve(x.T @ x + np.diag(frame_cost.RIDGE_PENALTY * (x * x).sum(axis=0) + 1), x.T @ y)
+        expected += np.exp(y.mean() + surplus[capture] @ costs).tolist()
+    assert [row.predicted_length for row in found] == pytest.approx(expected, rel=2e-6)
 
 
 def test_frames_without_training_data_are_predicted_to_be_median(spark):
