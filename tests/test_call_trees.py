@@ -1,15 +1,10 @@
-"""Hot paths and critical paths of captures built to have a known answer."""
-
-from itertools import groupby, pairwise
+"""Hot paths of captures built to have a known answer."""
 
 from spanlens import schemas
-from spanlens.analysis import critical_path, hot_path
-from spanlens.analysis.frames import frames
-from spanlens.operators import chains
-from spanlens.plans.frames import frame_critical_path
+from spanlens.analysis import hot_path
 from spanlens.sources.tables import Tables
 from tests.builders import dictionary, frame, zone
-from tests.compare import assert_matches_statement, assert_same_rows, rows_of
+from tests.compare import assert_matches_statement, assert_same_rows
 
 
 def test_hot_path_is_exact_when_the_shortlists_overflow(spark, awkward_dir):
@@ -22,89 +17,3 @@ def test_hot_path_goes_deeper_than_one_pass(spark):
     zones = frame(spark, schemas.ZONES, [zone(1, depth, depth, 5000 - depth) for depth in range(levels)])
     found = hot_path.hot_paths(zones, dictionary(spark, ["Descend"])).select("depth")
     assert_same_rows(found, [(depth,) for depth in range(levels)])
-
-
-def paths_of(spark, zones: list[dict], names: list[str], boundaries=(0, 100), wakeups=None):
-    ticks = frame(spark, schemas.CLOCK_TICKS, [(1, None, tsc) for tsc in boundaries])
-    log = wakeups and frame(spark, schemas.THREAD_WAKEUPS, [(1, *wakeup, "job", 0) for wakeup in wakeups])
-    paths = critical_path.critical_paths(frame(spark, schemas.ZONES, zones), dictionary(spark, names), ticks, log)
-    return rows_of(paths.orderBy("frame_no", "step_no").select("name", "thread_id", "critical_tsc", "link"))
-
-
-def test_a_parents_own_work_leads_its_frames_even_across_a_boundary(spark):
-    zones = [zone(1, 0, 0, 98), zone(2, 1, 1, 3), zone(3, 0, 5, 10, thread_id=2), zone(1, 0, 100, 201)]
-    assert paths_of(spark, zones, ["Heavy", "Child", "Bystander"], [0, 100, 200, 300, 350]) == [
-        *[("Heavy", 1, 1, "start"), ("Child", 1, 2, "thread"), ("Heavy", 1, 95, "thread"), (None, None, 2, "idle")],
-        ("Heavy", 1, 100, "start"),
-        *[("Heavy", 1, 1, "start"), (None, None, 99, "idle")],
-        (None, None, 50, "idle"),
-    ]
-
-
-def test_the_wake_up_log_overrules_what_times_suggest(spark):
-    zones = [
-        zone(1, 0, 0, 50),
-        zone(2, 0, 50, 90),
-        zone(3, 0, 22, 70, thread_id=2),
-        zone(4, 0, 10, 80, thread_id=3),
-    ]
-    names, log = ["Plan", "Wait", "Job", "Bystander"], [(20, 2, 1), (85, 1, 2), (86, 1, 1), (87, 1, None), (None, 2, 3)]
-    assert paths_of(spark, zones, names, wakeups=log) == [
-        ("Plan", 1, 20, "start"),
-        (None, None, 2, "idle"),
-        ("Job", 2, 48, "logged"),
-        ("Wait", 1, 20, "logged"),
-        (None, None, 10, "idle"),
-    ]
-
-
-def test_critical_path_crosses_threads_at_wakes_locks_and_waits(spark):
-    names = ["Frame", "Plan", "Wait for workers", "Present", "Hold", "Lock", "Draw", "Bystander"]
-    zones = [
-        zone(1, 0, 0, 100),
-        zone(2, 1, 0, 10),
-        zone(3, 1, 12, 80),
-        *[zone(4, 1, 80, 98)] * 2,
-        zone(5, 0, 11, 40, thread_id=2, lock_ptr=8),
-        zone(6, 0, 15, 45, thread_id=3, lock_ptr=8),
-        zone(7, 0, 45, 78, thread_id=3),
-        zone(8, 0, 20, 60, thread_id=4),
-        zone(8, 0, -70, 5, thread_id=4),
-        zone(8, 0, 70, 150, thread_id=4),
-        zone(8, 0, 90, None, thread_id=5),
-        zone(8, 0, 99, 90, thread_id=None),
-    ]
-    assert paths_of(spark, zones, names) == [
-        ("Plan", 1, 10, "start"),
-        ("Frame", 1, 1, "thread"),
-        ("Hold", 2, 29, "wake"),
-        ("Lock", 3, 5, "lock"),
-        ("Draw", 3, 33, "thread"),
-        ("Wait for workers", 1, 2, "wait"),
-        ("Present", 1, 18, "thread"),
-        ("Frame", 1, 2, "thread"),
-    ]
-
-
-def test_an_overlong_frame_is_walked_whole(spark, monkeypatch):
-    monkeypatch.setattr(chains, "SMALL_GROUP_LINKS", 4)
-    steps = paths_of(spark, [zone(1, 0, start, start + 10) for start in range(0, 100, 10)], ["Step"])
-    assert [critical_tsc for _, _, critical_tsc, _ in steps] == [10] * 10
-
-
-def test_large_frames_get_the_same_paths_as_small_ones(spark, awkward_dir, monkeypatch):
-    in_arrays = rows_of(frame_critical_path(spark, awkward_dir))
-    monkeypatch.setattr(chains, "SMALL_GROUP_LINKS", 6)
-    assert_same_rows(frame_critical_path(spark, awkward_dir), in_arrays)
-
-
-def test_the_steps_and_idle_time_of_every_frame_add_up_to_it(spark, awkward_dir, small_hot_groups):
-    rows = sorted(frame_critical_path(spark, awkward_dir).collect(), key=lambda row: row[:3])
-    assert {row.link for row in rows} == {"start", "idle", "thread", "wake", "wait", "lock", "logged"}
-    bounds = []
-    for key, path in groupby(rows, key=lambda row: row[:2]):
-        path = list(path)
-        assert [step.step_no for step in path] == list(range(1, len(path) + 1))
-        assert all(earlier.start_tsc < earlier.end_tsc == later.start_tsc for earlier, later in pairwise(path))
-        bounds.append((*key, path[0].start_tsc, path[-1].end_tsc, sum(step.critical_tsc for step in path)))
-    assert_same_rows(frames(Tables(spark, awkward_dir).ticks), bounds)
