@@ -31,7 +31,7 @@ FOLDS = 4
 # A term enters the lexicon if its likelihood-ratio statistic reaches this, which chance does about once in 1,000.
 LEAST_EVIDENCE = 10.83
 
-# The trees get one task for this many examples. A fixed layout makes them the same on every cluster.
+# The trees get one task for this many examples, because each task shuffles its histograms for every level of a tree.
 _EXAMPLES_PER_TASK = 10_000
 
 # A calibration has flat stretches. This trace of the vote in the score still ranks the texts on them.
@@ -86,8 +86,7 @@ def train(
     lexicons = _learn_lexicons(examples, sizes, training.most_terms)
     describe = partial(_describe_examples, lists=lists, lexicons=lexicons)
     described = settle(map_partitions(examples, describe, f"text_hash long, fold int, label int, {_FEATURE_SCHEMA}"))
-    n_tasks = (n_clean + n_toxic) // _EXAMPLES_PER_TASK + 1
-    rows = _with_vector(described.repartition(n_tasks, "text_hash").sortWithinPartitions("text_hash"))
+    rows = _with_vector(described.coalesce((n_clean + n_toxic) // _EXAMPLES_PER_TASK + 1))
 
     folds = np.flatnonzero(sizes.sum(axis=1)).tolist()
     # With examples in one fold only, there are no others to learn from.
@@ -148,9 +147,9 @@ def _learn_lexicons(examples: DataFrame, sizes: np.ndarray, most_terms: int) ->
         *columns(evidence=f"2 * ({apart} - ({fit('n_toxic', 'n_clean')}))"),
         *columns(weight="(toxic * n_clean - clean * n_toxic) / n_clean / (toxic + clean + 1)"),
     )
-    telling = weighed.where(f"evidence >= {LEAST_EVIDENCE}")
-    kept = sorted(top_per_group(telling, ["fold"], [F.desc("evidence"), "term"], most_terms).collect())
-    return [Lexicon(*zip(*[(row.term, row.weight) for row in kept if row.fold == fold])) for fold in range(FOLDS + 1)]
+    telling = settle(weighed.where(f"evidence >= {LEAST_EVIDENCE}").hint("rebalance"))
+    ranked = [telling.where(f"fold = {fold}").orderBy(F.desc("evidence"), "term") for fold in range(FOLDS + 1)]
+    return [Lexicon(*zip(*terms.select("term", "weight").take(most_terms))) for terms in ranked]
 
 
 def _boost(rows: DataFrame, training: Training) -> GBTClassificationModel:
