@@ -105,24 +105,24 @@ class Automaton:
         firsts = origins + LANE_WORDS * arrays.ranges(np.zeros_like(n_lanes), n_lanes)
         ends = np.minimum(firsts + LANE_WORDS, np.repeat(offsets[1:], n_lanes))
         places = np.maximum(firsts - self.window + 1, origins)
-        states, depths = np.zeros(len(places), np.uint64), np.zeros_like(places)
+        states, (depths, links) = np.zeros(len(places), np.uint64), np.zeros((2, len(places)), np.int64)
         outputs = np.zeros(len(text.ids), np.int64)
         while len(places):
             targets = states * _BASE + text.ids.take(places)
-            (reached,) = self.states.get(targets, output=-1)
+            reached, new_links = self.states.get(targets, output=-1, failure=0)
             reporting = np.flatnonzero(reached > 0)
-            np.maximum.at(outputs, places[reporting], reached[reporting])
+            np.maximum.at(outputs, places[reporting], np.minimum(reached, depths + 1)[reporting])
 
             # A lane without a transition follows its failure link and tries again. At the root it skips the word.
             moves = reached >= 0
-            failing = np.flatnonzero(~moves & (depths > 1))
-            (failures,) = self.states.get(states[failing], failure=0)
-            failures = np.minimum(failures, depths[failing] - 1)
+            failing = np.flatnonzero(~moves & (links > 0))
+            shorter = np.minimum(links[failing], depths[failing] - 1)
             places += moves | (depths == 0)
-            states, depths = targets * moves, np.minimum(depths + 1, self.window) * moves
-            states[failing], depths[failing] = text.names(places[failing], failures), failures
-            if not (is_under_way := places < ends).all():
-                places, ends, states, depths = (column[is_under_way] for column in (places, ends, states, depths))
+            states, depths, links = targets * moves, (depths + 1) * moves, new_links
+            states[failing], depths[failing] = text.names(places[failing], shorter), shorter
+            (links[failing[shorter > 1]],) = self.states.get(states[failing[shorter > 1]], failure=0)
+            if not (goes_on := places < ends).all():
+                places, ends, states, depths, links = (each[goes_on] for each in (places, ends, states, depths, links))
         return outputs
 
 

@@ -17,13 +17,14 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
 from spanlens.filesystem import Folder
-from spanlens.llm.batches import Batches
 from spanlens.shipping import ship_library
 from spanlens.workspace import new_folder
 
 # A shard is sorted in the memory of one task.
 SHARD_ROWS = 2_000_000
 
+_LEAST_KEY = -(1 << 63)
+
 
 class _Shard(NamedTuple):
     rows: pa.RecordBatch
@@ -46,7 +47,7 @@ class HashArrays:
         """
         spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "arrays")
         ship_library(spark)
-        shard = f"shiftright(shiftrightunsigned(key ^ {-(1 << 63)}L, 33) * {most_rows // SHARD_ROWS + 1}, 31) AS shard"
+        shard = f"shiftright(shiftrightunsigned(key ^ {_LEAST_KEY}L, 33) * {most_rows // SHARD_ROWS + 1}, 31) AS shard"
         files = rows.selectExpr("*", shard).groupBy("shard").applyInArrow(_as_file, "content binary")
         # The text writer copies a value's bytes as they are, and commits them safely on every file system.
         files.selectExpr("string(content)").write.options(maxRecordsPerFile=1, compression="none").text(folder)
@@ -67,33 +68,46 @@ class HashArrays:
         """Shard by shard, the places in ``keys`` of those that are present, and their rows."""
         return ((asked, shard.rows.take(places)) for shard, asked, places in self._locate(keys))
 
-    def _locate(self, keys: np.ndarray) -> Iterator[tuple[_Shard, np.ndarray, np.ndarray]]:
+    def following(self, keys: np.ndarray, width: int, column: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All entries under the ``width`` keys from each of the ``keys`` on, which one search finds.
+
+        For each, the place of the key that was asked for, how much greater its own is, and its value in the ``column``.
+        """
+        found = [np.zeros((3, 0), np.int64)]
+        for shard, asked, places in self._locate(keys, width):
+            beyond = shard.numbers["key"].take(places) - keys.take(asked)
+            found.append([asked, beyond, shard.numbers[column].take(places)])
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _locate(self, keys: np.ndarray, width: int = 1) -> Iterator[tuple[_Shard, np.ndarray, np.ndarray]]:
         """Sorted keys fall into one range for each shard, and walk through its pages in order."""
-        shards, firsts = _open(self.location if self.is_mounted else SparkFiles.get(self.location))
+        shards, firsts, lasts = _open(self.location if self.is_mounted else SparkFiles.get(self.location))
         order = np.argsort(keys.view(np.int64))
         keys = keys.view(np.int64).take(order)
-        cuts = [*keys.searchsorted(firsts).tolist(), len(keys)]
-        for shard, first, end in zip(shards, cuts, cuts[1:]):
-            if first < end:
-                places = shard.numbers["key"].searchsorted(keys[first:end])
-                found = np.flatnonzero(shard.numbers["key"].take(places, mode="clip") == keys[first:end])
-                yield shard, order[first:end].take(found), places.take(found)
+        lowest = np.maximum(firsts, _LEAST_KEY + width - 1) - (width - 1)
+        for shard, first, end in zip(shards, keys.searchsorted(lowest), keys.searchsorted(lasts, "right")):
+            stored, wanted, asked = shard.numbers["key"], keys[first:end], order[first:end]
+            places = stored.searchsorted(wanted)
+            for _ in range(width):
+                is_near = (stored.take(places, mode="clip") - wanted).view(np.uint64) < width
+                if not len(found := np.flatnonzero(is_near & (places < len(stored)))):
+                    break
+                wanted, asked, places = wanted.take(found), asked.take(found), places.take(found)
+                yield shard, asked, places
+                places = places + 1
 
 
 def _as_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows, content = _sorted(batches), pa.BufferOutputStream()
+    rows = pa.concat_batches(list(batches)).drop_columns("shard").sort_by("key")
+    content = pa.BufferOutputStream()
     with pa.ipc.new_stream(content, rows.schema) as writer:
-        writer.write_table(rows)
+        writer.write_batch(rows)
     yield pa.record_batch({"content": pa.array([memoryview(content.getvalue())], pa.binary())})
 
 
-def _sorted(batches: Batches) -> pa.Table:
-    return pa.Table.from_batches(batches).drop_columns("shard").combine_chunks().sort_by("key").combine_chunks()
-
-
 @lru_cache(maxsize=4)
-def _open(folder: str) -> tuple[list[_Shard], np.ndarray]:
-    """A worker's view of the shards, in order, and the first key of each."""
+def _open(folder: str) -> tuple[list[_Shard], np.ndarray, np.ndarray]:
+    """A worker's view of the shards, and the first and the last key of each."""
     shards = []
     for path in Path(folder).iterdir():
         if path.name.startswith("part-") and path.stat().st_size:
@@ -101,5 +115,4 @@ def _open(folder: str) -> tuple[list[_Shard], np.ndarray]:
                 rows = pa.ipc.open_stream(content).read_next_batch()
             names = [field.name for field in rows.schema if not pa.types.is_nested(field.type)]
             shards.append(_Shard(rows, {name: rows[name].to_numpy() for name in names}))
-    shards.sort(key=lambda shard: shard.numbers["key"][0])
-    return shards, np.array([shard.numbers["key"][0] for shard in shards], np.int64)
+    return shards, *(np.array([shard.numbers["key"][end] for shard in shards], np.int64) for end in (0, -1))

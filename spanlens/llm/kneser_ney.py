@@ -37,6 +37,29 @@ _DEFAULT_DISCOUNT = 0.75
 _CONTEXT = "left(ngram, length(ngram) - 1)"
 
 
+class _Entries(NamedTuple):
+    """What the models have for ``size`` strings: for each entry the place of its string, its language and value."""
+
+    size: int
+    places: np.ndarray
+    languages: np.ndarray
+    values: np.ndarray
+
+    def of(self, language: int, default: float) -> np.ndarray:
+        values, own = np.full(self.size, default), np.flatnonzero(self.languages == language)
+        values[self.places.take(own)] = self.values.take(own)
+        return values
+
+
+class _Level(NamedTuple):
+    """Distinct n-grams of one length: their entries, their contexts', and the number of each context and ending."""
+
+    own: _Entries
+    handed: _Entries
+    contexts: np.ndarray
+    endings: np.ndarray
+
+
 @dataclass(frozen=True)
 class Models:
     """The models of the ``languages``, which have ``n_ngrams`` of up to ``order`` characters between them.
@@ -53,17 +76,27 @@ class Models:
     def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's bits per character under each language, in columns, and its number of characters."""
         ngrams, uses, offsets = _ngrams(texts, self.order)
-        levels = list(_levels(ngrams))
+        levels = list(self._levels(ngrams))
         bits = np.zeros((len(texts), len(self.languages)))
         for language in range(len(self.languages)):
             probabilities = np.array([1 / _N_LETTERS])
             for level in reversed(levels):
-                (own,) = self.entries.get(level.keys + language, own=0.0)
-                (handed,) = self.entries.get(level.context_keys + language, handed=1.0)
+                own, handed = level.own.of(language, 0.0), level.handed.of(language, 1.0)
                 probabilities = own + handed.take(level.contexts) * probabilities.take(level.endings)
             bits[:, language] = arrays.sums((-np.log2(probabilities)).take(uses), offsets, np.float64)
         return bits / np.maximum(np.diff(offsets), 1)[:, None], np.diff(offsets)
 
+    def _levels(self, ngrams: np.ndarray) -> Iterator[_Level]:
+        """From the n-grams down to single characters. A string is looked up once for all its uses and languages."""
+
+        def look_up(strings: np.ndarray, column: str) -> _Entries:
+            return _Entries(len(strings), *self.entries.following(_keys(strings), len(self.languages), column))
+
+        while self.languages and ngrams.shape[1]:
+            (contexts, context_uses), (endings, ending_uses) = _distinct(ngrams[:, :-1]), _distinct(ngrams[:, 1:])
+            yield _Level(look_up(ngrams, "own"), look_up(contexts, "handed"), context_uses, ending_uses)
+            ngrams = endings
+
 
 def count_ngrams(labelled: DataFrame, order: int) -> DataFrame:
     """How often, ``n``, each ``ngram`` of ``order`` characters occurs in the ``text`` of a ``lang`` and ``fold``."""
@@ -119,23 +152,6 @@ def _with_keys(batch: pa.RecordBatch) -> Columns:
     return {"key": keys, "own": batch["own"], "handed": batch["handed"]}
 
 
-class _Level(NamedTuple):
-    """The ``keys`` of distinct n-grams of one length, with the number of each one's context and of its ending."""
-
-    keys: np.ndarray
-    context_keys: np.ndarray
-    contexts: np.ndarray
-    endings: np.ndarray
-
-
-def _levels(ngrams: np.ndarray) -> Iterator[_Level]:
-    """From the n-grams down to single characters, so that what many of them share is looked up once."""
-    while ngrams.shape[1]:
-        (contexts, context_uses), (endings, ending_uses) = _distinct(ngrams[:, :-1]), _distinct(ngrams[:, 1:])
-        yield _Level(_keys(ngrams), _keys(contexts), context_uses, ending_uses)
-        ngrams = endings
-
-
 def _count(batches: Batches, order: int) -> Iterator[Columns]:
     for batch in batches:
         for label in pa.table(batch).group_by(["lang", "fold"]).aggregate([]).to_pylist():

@@ -31,3 +31,10 @@ def test_rows_may_hold_lists_and_a_table_may_be_empty(spark):
     ((asked, found),) = HashArrays.write(rows, 3).rows(np.array([7, 2, 0]))
     assert dict(zip(asked.tolist(), pa.table(found)["marks"].to_pylist())) == {1: ["x", "x"], 2: []}
     assert list(HashArrays.write(rows.limit(0), 0).rows(np.array([7]))) == []
+
+
+def test_neighbouring_keys_are_found_together_even_across_shards(spark, monkeypatch):
+    monkeypatch.setattr(hash_arrays, "SHARD_ROWS", 5)
+    table = HashArrays.write(spark.range(-4, 6, 2).selectExpr("id AS key", "10 * id AS value"), most_rows=5)
+    found = zip(*(column.tolist() for column in table.following(np.array([-3, 4, 5, -8]), 4, "value")))
+    assert sorted(found) == [(0, 1, -20), (0, 3, 0), (1, 0, 40)]
