@@ -75,11 +75,10 @@ def settle(rows: DataFrame, most_rows: int | None = None) -> DataFrame:
     """
     if most_rows is not None:
         rows = rows.repartition(most_rows // _NARROW_ROWS_PER_FILE + 1)
-    # The setting belongs to a session, so a private one does the writing, and other threads see no change.
+    # The setting belongs to a session, so a copy of the session does the writing, and other threads see no change.
     spark, view = rows.sparkSession, f"settling_{uuid.uuid4().hex}"
-    private = spark.newSession()
-    for key, value in (spark.conf.getAll | {_RELEASE_SHUFFLES: "true"}).items() - private.conf.getAll.items():
-        private.conf.set(key, value)
+    private = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    private.conf.set(_RELEASE_SHUFFLES, "true")
     rows.createGlobalTempView(view)
     try:
         folder = stage(private.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"))
