@@ -67,6 +67,8 @@ class Store:
         empty = {"number": 0, "batch_id": None, "layout": asdict(Layout.of(spark)), "tables": {}}
         latest = self._last_commit()
         self._manifest = json.loads(self._commits.read_text(_manifest_name(latest))) if latest else empty
+        if "layout" not in self._manifest:
+            raise ValueError(f"{self.folder} is a store without partitions; load its files into a new one")
         self.layout = Layout(**self._manifest["layout"])
         # For each write of this object, the folders of its partitions.
         self._written: dict[str, set[str]] = {}
