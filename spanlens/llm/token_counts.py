@@ -83,7 +83,7 @@ def _section(name: str, start: Column, end: Column) -> Column:
 
 def _count_batch(batch: pa.RecordBatch, tokenizer: str, rule: Rule) -> Columns:
     texts = Texts.of(batch["text"])
-    encoded = tokens.encode_whole(tokens.load(tokenizer), texts)
+    encoded = tokens.encode_with_spans(tokenizer, texts)
     origins = texts.characters_before(texts.offsets)
     owners, names, bounds = _cover(batch["sections"], origins)
 

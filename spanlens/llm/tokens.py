@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from spanlens.llm import arrays
 from spanlens.llm.texts import NEWLINE, SPACE, Texts
@@ -109,6 +110,37 @@ def encode_whole(tokenizer: Tokenizer, texts: Texts) -> Tokens:
     return Tokens(np.array(ids), np.array(offsets), np.array(bounds).reshape(-1, 2) + origins[:, None])
 
 
+def encode_with_spans(path: str, texts: Texts) -> Tokens:
+    """``encode_whole``, but faster where tokens spell out their text byte for byte, so that their sizes give the spans.
+
+    Each text is still encoded whole. Only the library's costly list of offsets is not asked for.
+    """
+    if (sizes := _bytes_per_token(path)) is None:
+        return encode_whole(load(path), texts)
+    ids, offsets = array("I"), [0]
+    for text in texts.to_arrow(pa.large_string()).to_pylist():
+        ids.fromlist(load(path).encode_batch_fast([text], add_special_tokens=False)[0].ids)
+        offsets.append(len(ids))
+    bounds = arrays.offsets_of(sizes.take(ids))
+    # A token that has only some bytes of a character spans all of it.
+    spans = np.column_stack([texts.characters_before(bounds[:-1] + 1) - 1, texts.characters_before(bounds[1:])])
+    return Tokens(np.array(ids), np.array(offsets), spans)
+
+
+@lru_cache(maxsize=1)
+def _bytes_per_token(path: str) -> np.ndarray | None:
+    """By id, how many bytes of text a token stands for; None unless the configuration keeps every byte as it is."""
+    tokenizer = load(path)
+    vocabulary, model = tokenizer.get_vocab(), tokenizer.model
+    if tokenizer.normalizer is not None or not is_wordwise(tokenizer):
+        return None
+    if model.continuing_subword_prefix or model.end_of_word_suffix or set(ByteLevel.alphabet()) - vocabulary.keys():
+        return None
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    return sizes
+
+
 def is_wordwise(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer's configuration guarantees that a word has the same ids wherever it stands."""
     settings = json.loads(tokenizer.to_str())

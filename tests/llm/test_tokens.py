@@ -24,7 +24,7 @@ def noise(seed: int, count: int) -> list[str]:
 
 def assert_encodes_like_the_tokenizer(encoder: tokens.Encoder, path: str, texts: list[str | None]) -> None:
     batch, origin = Texts.of(pa.array(texts, pa.string())), 0
-    found, spans = encoder.encode(batch), tokens.encode_whole(tokens.load(path), batch).spans
+    found, spans = encoder.encode(batch), tokens.encode_with_spans(path, batch).spans
     whole = Tokenizer.from_file(path).encode_batch([text or "" for text in texts], add_special_tokens=False)
     for text, expected, first, end in zip(texts, whole, found.offsets, found.offsets[1:]):
         assert found.ids[first:end].tolist() == expected.ids
