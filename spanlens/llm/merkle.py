@@ -8,15 +8,17 @@ group of any size is shared by all tasks. Everything is done with Spark's own ex
 A digest is the lower-case hexadecimal SHA-256 of its inputs in a row, and digests enter other digests as that text.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from hashlib import sha256
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanlens.functions.sql import columns, quoted
+from spanlens.filesystem import Folder
+from spanlens.functions.sql import columns, quoted, sums
 from spanlens.llm.corpus import settle, unwrap
 from spanlens.operators.joins import lookup, union_all
 from spanlens.operators.ordered import rank, rank_table, top_per_group
@@ -30,6 +32,7 @@ EMPTY_ROOT = sha256(b"").hexdigest()
 # For each level from the leaf up, the siblings on either side, as the bytes of their digests in a row.
 _PROOF = "array<struct<left: binary, right: binary>>"
 _NODE = ("tree", "index")
+_HEADER = "manifest.json"
 
 
 def leaf_digest(*fields: Column | str) -> Column:
@@ -82,6 +85,27 @@ class Manifest:
         proven = union_all(self._with_proofs(presented.where("index IS NOT NULL")), presented.where("index IS NULL"))
         return self.verify(proven).select("doc_id", "verified")
 
+    def differences(self, copy: DataFrame) -> DataFrame:
+        """Each ``doc_id`` and ``leaf`` that a ``copy`` has ``n_present`` times, but the manifest ``n_pinned`` times.
+
+        This finds what an ``audit`` cannot: rows that were lost, and genuine rows that were repeated. A changed row is
+        one that was lost and one that was added. Unlike an audit, it trusts the stored leaves.
+        """
+        pinned = self.leaves.select("doc_id", "leaf", *columns(n_pinned="1", n_present="0"))
+        present = _leaves(copy, self.fields, *columns(n_pinned="0", n_present="1"))
+        counted = union_all(pinned, present).groupBy("doc_id", "leaf").agg(*sums("n_pinned", "n_present"))
+        return counted.where("n_pinned != n_present")
+
+    def write(self, folder: str) -> None:
+        """Store the manifest in a new ``folder``. Its header comes last, so an unfinished one cannot be ``read``."""
+        levels = [level.withColumn("level", F.lit(number)) for number, level in enumerate(self.forest.levels)]
+        self.leaves.write.parquet(f"{folder}/leaves")
+        self.groups.write.parquet(f"{folder}/groups")
+        if levels:
+            union_all(*levels).write.parquet(f"{folder}/nodes", partitionBy="level")
+        header = {"root": self.root, "fields": self.fields, "arity": self.forest.arity, "n_levels": len(levels)}
+        Folder(self.leaves.sparkSession, str(folder)).publish(_HEADER, json.dumps(header).encode())
+
     def _with_proofs(self, leaves: DataFrame) -> DataFrame:
         onward = lookup(leaves, self.groups.selectExpr("tree", "subroot", "proof AS onward"), ["tree"])
         return self.forest.with_proofs(onward).withColumn("proof", F.concat("proof", "onward"))
@@ -118,6 +142,17 @@ def build(
     return Manifest(top.digest if top else EMPTY_ROOT, tuple(fields), leaves, groups, forest)
 
 
+def read(spark: SparkSession, folder: str, root: str | None = None) -> Manifest:
+    """The manifest that was written to a ``folder``. Given a ``root`` from a trusted place, it must have that one."""
+    header = json.loads(Folder(spark, str(folder)).read_text(_HEADER))
+    if root not in (None, header["root"]):
+        raise ValueError(f"the manifest in {folder} has the root {header['root']}, not {root}")
+    leaves, groups = (spark.read.parquet(f"{folder}/{table}") for table in ("leaves", "groups"))
+    levels = tuple(spark.read.parquet(f"{folder}/nodes/level={number}") for number in range(header["n_levels"]))
+    forest = _Forest(header["arity"], levels, groups.selectExpr("tree", "subroot AS digest"))
+    return Manifest(header["root"], tuple(header["fields"]), leaves, groups, forest)
+
+
 def _leaves(rows: DataFrame, fields: Sequence[str], *more: Column) -> DataFrame:
     return rows.select(F.col("doc_id").cast("long"), leaf_digest(*fields).alias("leaf"), *more)
 

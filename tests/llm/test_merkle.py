@@ -45,6 +45,27 @@ def test_an_audit_fails_exactly_the_changed_and_added_rows(spark, capsys):
     assert not re.search("Python|InArrow|Cartesian|NestedLoop", capsys.readouterr().out)
 
 
+def test_a_stored_manifest_proves_its_rows_and_shows_lost_and_repeated_ones(spark, tmp_path):
+    rows = [*[(number, "a", "en", 1, "x") for number in range(4)], *[(None, None, None, None, None)] * 2]
+    root, expected = brute_force.manifest(rows, 3)
+    merkle.build(frame(spark, SCHEMA, rows), arity=3).write(tmp_path)
+    stored = merkle.read(spark, tmp_path, root)
+    proven = stored.verify(stored.proofs()).select("doc_id", "subroot", "verified")
+    assert_same_rows(proven, [(row[0], subroot, True) for row, subroot, _ in expected])
+    assert stored.differences(frame(spark, SCHEMA, rows)).isEmpty()
+
+    # A made-up damaged copy: row 0 is lost, row 1 repeated and row 3 changed, and one of the two empty rows is gone.
+    copy = frame(spark, SCHEMA, [rows[1], rows[1], rows[2], (3, "a", "en", 1, "y"), rows[4]])
+    assert_same_rows(stored.differences(copy).drop("leaf"), [(0, 1, 0), (1, 1, 2), (3, 1, 0), (3, 0, 1), (None, 2, 1)])
+    with pytest.raises(ValueError, match="has the root"):
+        merkle.read(spark, tmp_path, merkle.EMPTY_ROOT)
+
+
+def test_the_manifest_of_no_rows_can_be_stored(spark, tmp_path):
+    merkle.build(frame(spark, SCHEMA, [])).write(tmp_path)
+    assert merkle.read(spark, tmp_path, merkle.EMPTY_ROOT).proofs().isEmpty()
+
+
 def test_a_lone_row_is_the_root_and_no_rows_have_the_empty_one(spark):
     row = (1, None, None, None, None)
     lone = merkle.build(frame(spark, SCHEMA, [row]))
