@@ -41,6 +41,10 @@ FEATURES = (
 # A longer word also counts under its first so many letters, which its other forms share.
 STEM_LETTERS = 5
 
+# Harmless words share stems with abusive ones, so a long text has most stems somewhere. It is evidence about a stem
+# only if at least one in this many of its words has it.
+STEM_SPACING = 100
+
 # A peak is the most hits in this many consecutive words, so that a long text does not dilute one abusive passage.
 PEAK_WORDS = 50
 
@@ -105,11 +109,14 @@ class Wording:
         return pc.if_else(pc.greater(pc.utf8_length(self.lowered), STEM_LETTERS), stems, None)
 
     def spread(self) -> Iterator[tuple[pa.Array, np.ndarray]]:
-        """The distinct words and then the stems, each with the number of texts that have it."""
-        for terms in (self.lowered, self.stems):
+        """The distinct words with the number of texts that have each, then the stems with those that often use each."""
+        n_words = np.diff(self.offsets)
+        for terms, spacing in ((self.lowered, np.inf), (self.stems, STEM_SPACING)):
             coded = terms.dictionary_encode("encode")
-            pairs = np.sort(arrays.owners(self.offsets) << 32 | coded.indices.to_numpy().take(self.uses))
-            yield coded.dictionary, np.bincount(pairs[arrays.run_heads(pairs)] & (1 << 32) - 1)
+            uses = arrays.owners(self.offsets) << 32 | coded.indices.to_numpy().take(self.uses)
+            pairs, n_uses = np.unique(uses, return_counts=True)
+            used, n_texts = np.unique(pairs[n_uses * spacing >= n_words[pairs >> 32]] % (1 << 32), return_counts=True)
+            yield coded.dictionary.take(used), n_texts
 
 
 def measure(column: pa.Array, lists: WordLists, lexicon: Lexicon) -> dict[str, np.ndarray]:

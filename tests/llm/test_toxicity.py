@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from spanlens.llm import queries, toxicity
-from spanlens.llm.toxicity_features import FEATURES, Lexicon, WordLists, measure
+from spanlens.llm.toxicity_features import FEATURES, Lexicon, Wording, WordLists, measure
 from tests.builders import frame
 from tests.compare import assert_same_rows
 from tests.llm.samples import ODD_TEXTS, documents, odd_rows, prose
@@ -59,6 +59,13 @@ def test_features_do_not_depend_on_the_other_texts_of_a_batch():
     assert together[:2] == [{}, {}] and together[-1]["listed_peak"] == 2
 
 
+def test_a_stray_stem_in_a_long_text_is_no_evidence_but_its_word_is():
+    texts = ["snargles", f"snargles {'and ' * 99}", f"snargles {'and ' * 100}", f"snargle snargles {'and ' * 198}", None]
+    spread = Wording.of(pa.array(texts)).spread()
+    words, stems = (dict(zip(terms.to_pylist(), n_texts)) for terms, n_texts in spread)
+    assert words == {"snargles": 4, "snargle": 1, "and": 3} and stems["snarg-"] == 3
+
+
 def test_unlisted_slurs_and_being_addressed_are_learned_from_labels(spark):
     def text(seed: int) -> str:
         """Of four kinds, the first two are toxic: a slur, abuse of the reader, abuse of the weather, and nothing."""
