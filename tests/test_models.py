@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,6 +76,24 @@ def test_a_fleet_of_many_cells_reaches_its_recall_without_the_exact_search(spark
     assert len(found) == 15_000 and np.mean([value >= fifth_best[own] - 1e-6 for own, _, _, value in found]) >= 0.93
 
 
+def test_a_large_fleet_of_very_sparse_vectors_reaches_its_recall_without_the_exact_search(spark, monkeypatch):
+    monkeypatch.delattr(neighbours, "_plan_visits")
+    random, n_points = np.random.default_rng(1), 16_000
+    axes = np.sort([random.choice(2000, 15, replace=False) for _ in range(n_points)])
+    weights = random.lognormal(0, 1, axes.shape)
+    weights /= np.linalg.norm(weights, axis=1, keepdims=True)
+    points = spark.createDataFrame(pa.table({"id": range(n_points), "axes": list(axes), "weights": list(weights)}))
+    found = neighbours.nearest_neighbours(points, 5, least_recall=0.95).toPandas().groupby("id").neighbour_id.unique()
+    assert len(found) == n_points and set(found.map(len)) == {5}
+
+    def recall(own: int) -> float:
+        cosines = (np.bincount(axes[own], weights[own], 2000)[axes] * weights).sum(axis=1)
+        cosines[own] = -1
+        return np.mean(cosines[found[own]] >= np.sort(cosines)[-5] - 1e-9)
+
+    assert np.mean([recall(own) for own in range(0, n_points, 40)]) >= 0.95
+
+
 def test_workloads_that_differ_only_in_rare_templates_fill_five_clusters(spark):
     common = [(capture, template, 1) for capture in range(30) for template in range(500)]
     rare = [(capture, 500 + 300 * (capture % 5) + own, 1) for capture in range(30) for own in range(capture // 5, 300)]
