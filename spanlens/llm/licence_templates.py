@@ -22,6 +22,9 @@ class Template(NamedTuple):
 # What a bare reservation of rights amounts to.
 PROPRIETARY = "LicenseRef-Proprietary"
 
+# Licences whose text includes that of another, which then does not apply on its own.
+EXTENDS = {"AGPL-3.0": "GPL-3.0", "LGPL-3.0": "GPL-3.0"}
+
 # For families of licences, by a part of their identifiers, the terms that turn one member into another.
 _QUALIFIERS = {
     "BSD": "endorse advertising",
@@ -66,6 +69,7 @@ _NAMES = (
     ("CC-BY-ND-4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License", "noderivatives 4.0"),
     ("CC-BY-SA-4.0", "CC BY-SA 4.0", "cc sa 4.0"),
     ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International License", "sharealike 4.0"),
+    ("CC0-1.0", "CC0 1.0 Universal", "cc 0 1.0"),
     ("EPL-1.0", "Eclipse Public License 1.0", "eclipse 1.0"),
     ("EPL-2.0", "Eclipse Public License 2.0", "eclipse 2.0"),
     ("GPL-2.0", "GNU General Public License, version 2", "gnu 2"),
@@ -82,6 +86,9 @@ _NAMES = (
 _TITLES = (
     ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007", "affero"),
     ("Apache-2.0", "Apache License Version 2.0, January 2004", "apache 2.0"),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal", "cc 0 universal"),
+    ("GFDL-1.2", "GNU Free Documentation License Version 1.2, November 2002", "documentation 1.2"),
+    ("GFDL-1.3", "GNU Free Documentation License Version 1.3, 3 November 2008", "documentation 1.3"),
     ("GPL-1.0", "GNU GENERAL PUBLIC LICENSE Version 1, February 1989", "general 1 1989"),
     ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991", "general 2"),
     ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007", "general 3"),
@@ -90,6 +97,7 @@ _TITLES = (
     ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007", "lesser 3"),
     ("MPL-1.1", "MOZILLA PUBLIC LICENSE Version 1.1", "mozilla 1.1"),
     ("MPL-2.0", "Mozilla Public License Version 2.0", "mozilla 2.0"),
+    ("PSF-2.0", "PYTHON SOFTWARE FOUNDATION LICENSE VERSION 2", "python foundation 2"),
 )
 
 # The licences whose full texts lie in this folder, with their key terms. Old versions are among them so that they are
@@ -160,10 +168,24 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
 
+# The same two licences without the duty to pass the notice on.
+_MIT_0 = re.sub(r", subject to the following conditions:[^.]+", "", _MIT)
+_BSD_0 = re.sub(r", provided that [^.]+", "", _ISC)
+
+_ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be
+held liable for any damages arising from the use of this software.
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it
+and redistribute it freely, subject to the following restrictions:
+The origin of this software must not be misrepresented; you must not claim that you wrote the original software. If you
+use this software in a product, an acknowledgment in the product documentation would be appreciated but is not required.
+Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.
+This notice may not be removed or altered from any source distribution."""
+
 _MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
 was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
 _WORDINGS = (
+    Template("0BSD", _BSD_0, "fee disclaims", "notice"),
     Template("AGPL-3.0", _GNU.format(kind="Affero General", version="3"), "affero"),
     Template("Apache-2.0", _APACHE, "apache 2.0"),
     Template("BSD-2-Clause", _BSD.format(endorsement=""), "redistributions"),
@@ -178,7 +200,9 @@ _WORDINGS = (
     Template("LGPL-3.0", _GNU.format(kind="Lesser General", version="3"), "lesser 3"),
     Template(PROPRIETARY, "All rights reserved.", "rights reserved"),
     Template("MIT", _MIT, "sublicense"),
+    Template("MIT-0", _MIT_0, "sublicense noninfringement", "conditions notice"),
     Template("MPL-2.0", _MOZILLA, "mozilla 2.0"),
+    Template("Zlib", _ZLIB, "misrepresented altered"),
     *starmap(Template, _TITLES),
     *(Template(licence, notice.format(name), terms) for licence, name, terms in _NAMES for notice in _NOTICES),
 )
@@ -188,7 +212,7 @@ def _with_vetoes(template: Template) -> Template:
     """The qualifiers of its family that a wording lacks must not occur in a passage that matches it."""
     family = " ".join(terms for part, terms in _QUALIFIERS.items() if part in template.licence).split()
     own = re.findall(r"\w+", template.text.lower())
-    return template._replace(veto_terms=" ".join(term for term in family if term not in own))
+    return template._replace(veto_terms=" ".join([template.veto_terms, *(term for term in family if term not in own)]))
 
 
 # A full text speaks of its relatives, and differently from one printing to the next, so it has no vetoes.

@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 
 from spanlens.functions.sql import columns
 from spanlens.llm.corpus import settle, text_rows, unwrap
-from spanlens.llm.licence_templates import PROPRIETARY, TEMPLATES, Template
+from spanlens.llm.licence_templates import EXTENDS, PROPRIETARY, TEMPLATES, Template
 from spanlens.operators.joins import lookup, union_all
 from spanlens.operators.ordered import top_per_group
 
 # A licence that is declared but matches no template. It hides the licence files above it like any other.
 UNKNOWN = "NOASSERTION"
 
+# What a rider such as "for non-commercial use only" amounts to. It is too short to move a cosine, so it is looked for.
+RESTRICTED = "LicenseRef-Restricted"
+
 # Names of licence files, in lower case, such as LICENSE, COPYING.txt, licence-mit.md, MIT-LICENSE and LICENSE.APACHE2.
 _FAMILY = r"(apache|artistic|boost|bsd|cc0|cc-by[-a-z]*|epl|[al]?gpl|isc|mit|mpl|ofl|psf|zlib)([-_]?v?[\d.]*\d)?"
 LICENCE_FILE = (
@@ -32,12 +35,15 @@ LICENCE_FILE = (
 # Parts of words that make a sentence sound legal.
 CUES = (
     "licen", "copyright", "rights reserved", "permission", "distribut", "warrant", "liab", "damage", "cc by",
-    "released under",
+    "released under", "commercial", "creative commons",
 )
 
 # Legal sentences belong to one passage if no more than this many others stand between them.
 MOST_GAP = 4
 
+# A passage that shares this many terms with its template quotes a licence, rather than just naming it.
+LEAST_QUOTED_TERMS = 20
+
 # A licence's name and version on lines of their own, in lower case, perhaps with a date.
 _TITLE = r"(?m)^[^\w\r\n]*+((?:\p{L}++ ++){1,4}licen[cs]e\W++version [\d.]++(?:, [\w ]++)?)[^\w\r\n]*+$"
 
@@ -48,6 +54,7 @@ _TAG = rf"(?i)SPDX-License-Identifier:\h*+({_IDENTIFIER}(?:\h++(?:AND|OR|WITH)\h
 # In lower case: wording that puts a text under some licence, and wording that leaves the terms to a licence file.
 _DECLARATION = (
     r"\blicen[cs]ed\W++(to\W++you\W++)?under\b|spdx-license-identifier|permission\W++is\W++hereby\W++granted"
+    r"|redistribution\W++and\W++use|permission\W++(is\W++granted\W++)?to\W++(use\W++copy|copy|anyone)\b"
     r"|\b((released|distributed|available|provided|published)\W++under|(under|subject\W++to)\W++the\W++terms"
     r"|governed\W++by)(\W++\w++){0,10}?\W++((un)?licen[cs]e|[al]?gpl|cc\W++by)"
 )
@@ -55,6 +62,27 @@ _REFERENCE = (
     r"\b(licen[cs]e|copying)(\.\w++)?\W++file\b|\b(the|accompanying|see)\W++file\W++(licen[cs]e|copying)\b"
     r"|\bsee\W++(licen[cs]e|copying)\b|-style\W++licen[cs]e"
 )
+_PURPOSE = r"(non\W?commercial|research|academic|educational|evaluation)\W++(use|purposes?)"
+_RIDER = (
+    rf"commons\W++clause|for\W++good\W++not\W++evil|{_PURPOSE}\W++only|\b(only|solely)\W++for\W++{_PURPOSE}"
+    r"|\bnot\W++((to\W++)?be\W++used\W++)?for\W++(any\W++)?commercial\W++(use|purposes?)"
+    r"|\bcommercial\W++use\W++(is\W++)?(strictly\W++)?(prohibited|forbidden|not\W++(permitted|allowed))"
+)
+
+# A copyright statement, up to where terms begin. Its names are rare words, which would outweigh the wording after it.
+_HOLDERS = (
+    r"(?:copyright\h*+(?:\(c\)|©|\d{4})|(?:\(c\)|©)\h*+\d{4})"
+    rf"(?:(?!\b(?:all rights|licen|released|permission|(?:re)?distribut|(?:{_FAMILY}|gnu|cc|this)\b)).){{0,200}}+"
+)
+
+# Where one licence gives way to the next: at a copyright statement, before a grant or after a disclaimer.
+_SEAM = (
+    rf"{_HOLDERS}|(?=permission is hereby granted|redistribution and use|this \w++ is free software)"
+    r"|\.(?<=damage\.|in\sthe\ssoftware\.)"
+)
+
+# A licence that is named only to say that it does not apply.
+_DENIAL = r"\b(not|never|no\W++longer|formerly|previously)\W++(licen[cs]ed|released|available)\W++under\b[^\n.;]*+"
 
 # Notices call a program a library as they please. The word counts only in the name of a licence.
 _ANY_LIBRARY = r"library(?!\W++(general|gpl)\b)"
@@ -74,10 +102,14 @@ def scan(
     ``similarity`` of the match, and the path that it is ``declared_in``.
 
     ``origin`` is ``licence_file``, ``header`` for a passage anywhere in another file, ``inherited``, or ``none`` with
-    the rest null. Passages are the sentences that have one of the ``cues``, alone and in runs, and a licence file's
-    whole text, opening and first title, wherever that stands. Each takes its closest template if that reaches
-    ``least_similarity``. The closest of whole text, opening and title decides, or else the match with most shared
-    terms; ties go to the first licence by name. An SPDX tag needs no matching, and is reported as it is written.
+    the rest null. Passages are the sentences that have one of the ``cues``, alone, in runs and in the parts of runs
+    that hold one licence each, and a licence file's whole text, opening and first title, wherever that stands. Each
+    takes its closest template if that reaches ``least_similarity``; holders' names and denied licences do not count.
+    The closest of whole text, opening and title is the main match, or else that with most shared terms; ties go to the
+    first licence by name. SPDX tags need no matching: they replace the main match, and are reported as written.
+
+    Every further licence that a file quotes or declares is joined to these by ``AND``, in the order of their names. So
+    is ``RESTRICTED`` if a rider limits the use.
 
     A licence file that matches nothing, even an empty one, is ``UNKNOWN``. So is any other file that declares some
     licence, unless it refers to a licence file and there is one to inherit. A bare "All rights reserved" counts only if
@@ -93,7 +125,7 @@ def scan(
     own = settle(_own_licences(lookup(stating.drop("passages"), matches, ["notice"], "left")))
 
     silent = union_all(inspected.where("notice IS NULL").drop("passages"), own.where("licence IS NULL"))
-    silent = silent.drop("licence", "similarity")
+    silent = silent.drop("licences", "licence", "similarity")
     inherited = lookup(silent, _nearest_declarations(silent, own.where("is_licence_file")), ["folder"], "left")
     is_dangling = "licence IS NULL AND refers"
     by_inheritance = {
@@ -107,19 +139,36 @@ def scan(
 
 
 def _own_licences(matched: DataFrame) -> DataFrame:
-    """Decide what each file states itself, from its best match and its wording. It is null if the file inherits."""
+    """Decide what each file states itself, as a list of ``licences`` and as one ``licence``, null if it inherits."""
     holds = f"licence != '{PROPRIETARY}' OR NOT (declares OR refers)"
     is_unknown = "is_licence_file OR declares AND NOT refers"
-    licence = f"coalesce(tag, if({holds}, licence, NULL), if({is_unknown}, '{UNKNOWN}', NULL))"
-    similarity = f"CASE WHEN tag IS NOT NULL THEN 1D WHEN {holds} THEN similarity END"
-    return matched.withColumns({"licence": F.expr(licence), "similarity": F.expr(similarity)})
+    main = f"coalesce(if({holds}, licence, NULL), if({is_unknown}, '{UNKNOWN}', NULL))"
+    untagged = "filter(coalesce(further, array()), each -> NOT array_contains(split(tagged, ' '), each))"
+    named = F.expr(f"array_compact(array_union(if(size(tags) > 0, tags, array({main})), {untagged}))")
+    bases = F.array(*[F.when(F.array_contains("named", name), base) for name, base in EXTENDS.items()])
+    rider = f"if(has_rider AND NOT exists(named, each -> contains(each, '-NC')), array('{RESTRICTED}'), array())"
+    return (
+        matched.withColumn("tagged", F.regexp_replace(F.array_join("tags", " "), "[()+]|-only|-or-later", ""))
+        .withColumn("named", named)
+        .withColumn("licences", F.concat(F.array_except("named", bases), F.expr(rider)))
+        .withColumn("similarity", F.expr(f"CASE WHEN size(tags) > 0 THEN 1D WHEN {holds} THEN similarity END"))
+        .withColumn("licence", F.expr(_all_of("licences")))
+        .drop("tagged", "named", "further")
+    )
+
+
+def _all_of(licences: str) -> str:
+    """SQL that joins an array of licences by ``AND``, with any choice among them in brackets. None give null."""
+    is_open_choice = "each ILIKE '% or %' AND each NOT RLIKE '^[(][^()]*[)]$'"
+    bracketed = f"each -> if(size({licences}) > 1 AND {is_open_choice}, concat('(', each, ')'), each)"
+    return f"if(size({licences}) > 0, array_join(transform(sort_array({licences}), {bracketed}), ' AND '), NULL)"
 
 
 def _inspect(files: DataFrame, cues: Sequence[str], carry: Sequence[str]) -> DataFrame:
     """Each file's ``folder``, and its legal ``passages`` with their digest ``notice``, if any.
 
     The first three passages are a licence file's whole text, opening and title, and are empty for other files. Beside
-    them stand the file's SPDX ``tag``, and whether it ``declares`` a licence or ``refers`` to a licence file.
+    them stand its SPDX ``tags``, and whether it ``declares`` a licence, ``refers`` to a licence file or ``has_rider``.
     """
 
     def has_cue(text: Column) -> Column:
@@ -129,26 +178,29 @@ def _inspect(files: DataFrame, cues: Sequence[str], carry: Sequence[str]) -> Dat
     lowered = "lower(coalesce(string(text), ''))"
     rows = text_rows(files, carry, text=lowered, original="string(text)", path="string(path)", names=names)
     legal = F.col("legal")
-    tag = F.when(legal.contains("spdx-"), F.nullif(F.regexp_extract("original", _TAG, 1), F.lit("")))
+    tags = F.when(legal.contains("spdx-"), F.regexp_extract_all("original", F.lit(_TAG), 1)).otherwise(F.array())
+    wording = {"declares": _DECLARATION, "refers": _REFERENCE, "has_rider": _RIDER}
     sentences = F.filter(F.split("text", r"\n|(?<=\p{L}{2}[.!?]|\d[.!?])\s"), lambda each: each.rlike(r"[\p{L}\d]"))
     marks = F.array_compact(F.transform("sentences", lambda each, number: F.when(has_cue(each), number + 1)))
-    runs = f"""zip_with(
+    runs = rf"""zip_with(
         filter(marks, (mark, i) -> coalesce(mark - get(marks, i - 1) > {MOST_GAP + 1}, true)),
         filter(marks, (mark, i) -> coalesce(get(marks, i + 1) - mark > {MOST_GAP + 1}, true)),
-        (first, last) -> array_join(slice(sentences, first, last - first + 1), ' '))"""
-    overall = F.array("text", F.expr("array_join(slice(sentences, 1, 2), ' ')"), F.regexp_extract("text", _TITLE, 1))
+        (first, last) -> array_join(slice(sentences, first, last - first + 1), '\n'))"""
+    parts = F.flatten(F.transform("runs", lambda run: F.split(run, _SEAM)))
+    overall = F.array("text", F.array_join(F.slice("sentences", 1, 2), "\n"), F.regexp_extract("text", _TITLE, 1))
     leading = F.when(F.col("is_licence_file"), overall).otherwise(F.lit(["", "", ""]))
-    passages = f"array_distinct(concat({runs}, transform(marks, mark -> sentences[mark - 1])))"
+    passages = F.array_distinct(F.concat("runs", parts, F.expr("transform(marks, mark -> sentences[mark - 1])")))
     return (
         rows.withColumn("is_licence_file", F.expr("lower(coalesce(try_element_at(names, -1), ''))").rlike(LICENCE_FILE))
         .withColumn("sentences", F.when(has_cue(F.col("text")), sentences).otherwise(F.array()))
         .withColumn("marks", marks)
-        .withColumn("passages", F.concat(leading, F.expr(passages)))
+        .withColumn("runs", F.expr(runs))
+        .withColumn("passages", F.concat(leading, passages))
         .withColumn("legal", F.array_join("passages", "\n"))
-        .withColumns({"tag": tag, "declares": legal.rlike(_DECLARATION), "refers": legal.rlike(_REFERENCE)})
+        .withColumns({"tags": F.array_distinct(tags)} | {name: legal.rlike(each) for name, each in wording.items()})
         .withColumn("notice", F.expr("if(is_licence_file OR size(marks) > 0, md5(to_json(passages)), NULL)"))
         .withColumn("folder", F.expr("array_join(slice(names, 1, greatest(size(names) - 1, 0)), '/')"))
-        .drop("doc_id", "text_hash", "text", "original", "names", "sentences", "marks", "legal")
+        .drop("doc_id", "text_hash", "text", "original", "names", "sentences", "marks", "runs", "legal")
     )
 
 
@@ -158,9 +210,11 @@ def _weigh(notices: DataFrame, templates: Sequence[Template], files: DataFrame,
     Templates have no notice, but the fields of a ``Template``. A term is rare by its count over all whole files.
     """
     passages = notices.select("notice", F.posexplode("passages").alias("number", "text"))
-    vector = ["notice", "number", "licence", "key_terms", "veto_terms"]
+    vector = ["notice", "number", "declares", "licence", "key_terms", "veto_terms"]
     counts = (
         union_all(passages, _template_rows(files.sparkSession, templates))
+        .withColumn("declares", F.col("text").rlike(_DECLARATION))
+        .withColumn("text", F.regexp_replace("text", f"{_HOLDERS}|{_DENIAL}", " "))
         .withColumn("text", F.regexp_replace("text", _ANY_LIBRARY, "program"))
         .select(*vector, *columns(term=f"explode({_TERMS.format('text')})"))
         .groupBy(*vector, "term")
@@ -182,31 +236,34 @@ def _template_rows(spark: SparkSession, templates: Sequence[Template]) -> DataFr
 
 
 def _best_matches(vectors: DataFrame, least_similarity: float) -> DataFrame:
-    """The ``licence`` and ``similarity`` of each ``notice`` that matches a template."""
+    """The main ``licence`` and ``similarity`` of each ``notice`` with a match, and the ``further`` ones it states."""
     wordings = vectors.where("notice IS NULL")
     vetoes = wordings.withColumns({"term": F.explode("veto_terms"), "weight": F.lit(0.0)}).distinct()
     roles = columns(is_key="array_contains(key_terms, term)", is_veto="weight = 0", n_keys="size(key_terms)")
     entry = ["term", "licence", *columns(template="number", template_weight="weight"), *roles]
     tallies = columns(n="count(*)", n_found="count_if(is_key)", is_vetoed="bool_or(is_veto)")
-    passages = vectors.where("notice IS NOT NULL").select("notice", "number", "term", "weight").repartition("notice")
+    passages = vectors.where("notice IS NOT NULL").drop("licence", "key_terms", "veto_terms").repartition("notice")
     # The templates are an argument, so their size does not grow with the files.
     cosines = (
         passages.join(F.broadcast(wordings.union(vetoes).select(*entry)), "term")
-        .groupBy("notice", "number", "template", "licence", "n_keys")
+        .groupBy("notice", "number", "declares", "template", "licence", "n_keys")
         .agg(*columns(similarity="round(sum(weight * template_weight), 6)"), *tallies)
         .where(f"n_found = n_keys AND NOT is_vetoed AND similarity >= {least_similarity:f}")
     )
     closest = top_per_group(cosines, ["notice", "number"], [F.desc("similarity"), F.desc("n"), "licence"], 1)
     overall = F.expr("if(number < 3, similarity, NULL)").desc_nulls_last()
     order = [F.col("licence") == PROPRIETARY, overall, F.desc("n"), F.desc("similarity"), "licence"]
-    return top_per_group(closest, ["notice"], order, 1).select("notice", "licence", "similarity")
+    by_notice = Window.partitionBy("notice")
+    is_stated = f"licence != '{PROPRIETARY}' AND (declares OR n >= {LEAST_QUOTED_TERMS})"
+    listed = closest.withColumn("further", F.expr(f"collect_set(if({is_stated}, licence, NULL))").over(by_notice))
+    return top_per_group(listed, ["notice"], order, 1).select("notice", "licence", "similarity", "further")
 
 
 def _nearest_declarations(files: DataFrame, licence_files: DataFrame) -> DataFrame:
     """For each ``folder`` of the files, what the licence files in it or in the nearest folder above it declare."""
     declared = licence_files.groupBy(F.col("folder").alias("ancestor")).agg(
         *columns(
-            licence="array_join(sort_array(collect_set(licence)), ' AND ')",
+            licences="array_distinct(flatten(collect_set(licences)))",
             similarity="min(similarity)",
             declared_in="min(path)",
         )
@@ -214,4 +271,4 @@ def _nearest_declarations(files: DataFrame, licence_files: DataFrame) -> DataFra
     ancestors = "transform(sequence(0, size(split(folder, '/'))), depth -> substring_index(folder, '/', depth))"
     lineage = files.select("folder").distinct().selectExpr("folder", f"posexplode({ancestors}) AS (depth, ancestor)")
     nearest = top_per_group(lookup(lineage, declared, ["ancestor"]), ["folder"], [F.desc("depth")], 1)
-    return nearest.select("folder", "licence", "similarity", "declared_in")
+    return nearest.select("folder", *columns(licence=_all_of("licences")), "similarity", "declared_in")

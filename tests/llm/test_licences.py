@@ -75,6 +75,46 @@ def test_a_declaration_is_never_overruled_by_a_folder_or_taken_for_a_relative(sp
     assert_same_rows(found.select("doc_id", "licence", "origin"), [(n, *row[2:]) for n, row in enumerate(tree)])
 
 
+def test_every_licence_of_a_file_counts_and_so_does_a_rider(spark):
+    mit, gpl, bsd = WORDINGS["MIT"], WORDINGS["GPL-3.0"], WORDINGS["BSD-3-Clause"]
+    holder, tag = "\nCopyright (c) 2031 Nobody\n", "// SPDX-License-Identifier: {}\n".format
+    restricted = "LicenseRef-Restricted AND MIT"
+    tree = [
+        ("a.c", f"{mit}\n{prose(1, 300)}\n{gpl}", "GPL-3.0 AND MIT"),
+        ("b.c", f"{holder}{mit}{holder}{gpl}", "GPL-3.0 AND MIT"),
+        ("c.c", f"Licensed under the MIT License.\n{prose(2, 300)}\nReleased under the ISC License.", "ISC AND MIT"),
+        ("d.c", tag("MIT OR ISC") + tag("GPL-3.0-only") + tag("GPL-3.0-only"), "GPL-3.0-only AND (MIT OR ISC)"),
+        ("e.c", tag("GPL-3.0-or-later") + gpl, "GPL-3.0-or-later"),
+        ("f.c", tag("MIT") + gpl, "GPL-3.0 AND MIT"),
+        ("g.c", "This file is not licensed under the MIT License.", "NOASSERTION"),
+        ("h.c", "Formerly licensed under the MIT License. Released under the ISC License.", "ISC"),
+        ("i.c", f"{mit}\nThis software may not be used for commercial purposes.", restricted),
+        ("j.md", "Licensed under CC BY-NC 4.0. For non-commercial use only.", "CC-BY-NC-4.0"),
+        ("k.md", "The commercial district lies by the river.", None),
+        ("good/LICENSE", mit.replace("\nTHE", "\nThe Software shall be used for Good, not Evil.\nTHE"), restricted),
+        ("good/a.c", "", restricted),
+        ("clause/LICENSE", f'"Commons Clause" License Condition v1.0{holder}{mit}', restricted),
+        ("bundle/LICENSE", f"{holder}{bsd}\nBundled parts:{holder}{mit}", "BSD-3-Clause AND MIT"),
+        ("joined/LICENSE", f"{mit}\nBundled:\n{gpl}\n{bsd}", "BSD-3-Clause AND GPL-3.0 AND MIT"),
+        ("joined/a.c", tag("(MIT OR ISC)") + tag("Zlib"), "(MIT OR ISC) AND Zlib"),
+        ("bundle/LICENSE-MIT", mit, "MIT"),
+        ("bundle/COPYING", tag("ISC OR Zlib"), "ISC OR Zlib"),
+        ("bundle/a.c", None, "BSD-3-Clause AND (ISC OR Zlib) AND MIT"),
+        ("bundle/b.c", "For non-commercial use only.", "LicenseRef-Restricted"),
+        ("own/LICENSE", "All rights reserved.\nRedistribution and use are permitted on Sundays.", "NOASSERTION"),
+    ]
+    found = licences.scan(documents(spark, [(None, text, path) for path, text, _ in tree], "path string"))
+    assert dict(found.select("path", "licence").collect()) == {path: licence for path, _, licence in tree}
+
+
+def test_the_names_of_holders_do_not_dilute_a_common_licence(spark):
+    random = Random(3)
+    holders = [", ".join("".join(random.choices("qxzjkv", k=9)) for _ in range(12)) for _ in range(60)]
+    rows = [(n, f"Copyright (c) 2031 {names}\n\n{WORDINGS['MIT']}", f"{n}/LICENSE") for n, names in enumerate(holders)]
+    found = licences.scan(documents(spark, rows, "path string"))
+    assert_same_rows(found.select("licence", "similarity"), [("MIT", 1.0)] * 60)
+
+
 def test_a_random_tree_matches_all_cosines_and_a_walk_up_each_path(spark):
     random, terms = Random(5), "alpha beta gamma delta epsilon zeta eta theta".split()
 
