@@ -51,8 +51,8 @@ BOILERPLATE = (
 )
 
 # Marks that end a sentence or a clause: Latin, East Asian, Greek, Armenian, Arabic, Indic, Tibetan, Burmese, Ethiopic
-# and Khmer.
-_SENTENCE_MARK = "[.,;:!?…。、，．；：！？\u037e\u0387։؟،؛۔।॥།၊။።፣។]"
+# and Khmer. Thai and Lao have no such marks, and end a run of several words with a blank instead.
+_SENTENCE_MARK = r"[.,;:!?…。、，．；：！？\x{37e}\x{387}։؟،؛۔।॥།၊။።፣។]|[\p{Thai}\p{Lao}]{16} "
 
 # Scripts that put no blanks between words. About this many of their characters make a word.
 _UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}"
@@ -62,6 +62,10 @@ _UNSPACED_WORD_CHARS = 2
 _NO_LETTER = r"[^\pL\pM\pN]"
 _WORD_EDGE = f"(?:^|$|{_NO_LETTER}|[{_UNSPACED}])"
 _SEPARATOR = r"\s[|>»›•·]\s"
+
+# French sets a blank before a closing quotation mark, which then looks like a separator.
+_CLOSING_QUOTE = r"(?:«[^«»]*|[.!?…])\s»\s|‹[^‹›]*\s›\s"
+
 _WORD_TABLE = byte_table(WHITESPACE, lower_case=False)
 
 _SCHEMA = """
@@ -80,8 +84,8 @@ class Rules:
     either a scrap of under ``least_unmarked_words`` or a list of over ``most_unmarked_words``.
 
     It fails as *navigation* if it is one of the ``menu_items``, or has separators with no more than
-    ``most_label_words`` words to each. It fails as *boilerplate* if it repeats an earlier line, or has one of the
-    ``boilerplate`` phrases and at most ``most_notice_words``.
+    ``most_label_words`` words to each; a mark that closes a quotation is no separator. It fails as *boilerplate* if it
+    repeats an earlier line, or has one of the ``boilerplate`` phrases and at most ``most_notice_words``.
 
     Wherever having few words would fail a line, scripts without blanks count a word for every two characters.
 
@@ -162,7 +166,9 @@ def _count_unspaced(lines: Texts) -> np.ndarray:
 
 
 def _is_navigation(lines: pa.Array, n_words: np.ndarray, rules: Rules) -> np.ndarray:
-    n_separators = pc.count_substring_regex(lines, _SEPARATOR).to_numpy()
+    n_separators = pc.count_substring_regex(lines, _SEPARATOR).to_numpy().copy()
+    parted = n_separators > 0
+    n_separators[parted] -= pc.count_substring_regex(lines.filter(parted), _CLOSING_QUOTE).to_numpy()
     is_trail = (n_separators > 0) & (n_words - n_separators <= rules.most_label_words * n_separators)
     return is_trail | _matches(lines, f"(?i)^{_NO_LETTER}*{_any_of(rules.menu_items)}{_NO_LETTER}*$")
 

@@ -62,6 +62,14 @@ def test_prose_in_other_scripts_survives_while_their_menus_and_notices_go(spark)
     assert_same_rows(cleaned.select("doc_id", "text", "kept"), [(*row, True) for row in enumerate(texts * 2)])
 
 
+def test_french_dialogue_and_thai_paragraphs_are_prose_but_trails_and_tag_lists_are_not(spark):
+    dialogue = ["« Bonjour. »", "« Oui » dit-elle.", "« Toi » ou « moi » ?", "et voilà tout. »"]
+    lines = [prose(1, 300), *dialogue, " ".join(f"วันนี้เราอ่านหนังสือถึงหน้าที่ {page}" for page in range(60))]
+    junk = ["Accueil » Livres » Romans", "« Précédent | Suivant »", " ".join(f"ข่าว {n}" for n in range(60))]
+    (row,) = quality.clean(documents(spark, [(1, "\n".join([*junk, *lines]))])).collect()
+    assert (row.text, row.n_navigation_lines, row.kept) == ("\n".join(lines), 2, True)
+
+
 def fails_a_rule(line: str, earlier: list[str]) -> bool:
     words, n_symbols = line.split(), len(re.findall(r"[#*$%&|<>]", line))
     n_separators = len(re.findall(r"\s[|>]\s", f"{line}\n"))
