@@ -5,8 +5,9 @@ trust the one before it too much on the texts that this had learned from. So the
 features use the lexicon of the other folds, and the calibration sees only scores by trees of the other folds.
 """
 
+import json
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
@@ -15,10 +16,11 @@ import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlens.cluster import in_parallel
+from spanlens.filesystem import Folder
 from spanlens.functions.sql import columns
 from spanlens.llm.batches import Batches, Columns, map_partitions, small_batches
 from spanlens.llm.corpus import annotate, settle, text_rows, unwrap
@@ -39,6 +41,7 @@ _VOTE_SHARE = 0.001
 
 _FEATURE_SCHEMA = ", ".join(f"{name} double" for name in FEATURES)
 _VALID_TEXT = "binary(make_valid_utf8(string(text)))"
+_HEADER = "scorer.json"
 
 
 @dataclass(frozen=True)
@@ -113,6 +116,27 @@ def score(documents: DataFrame, scorer: Scorer, carry: Sequence[str] = ("doc_id"
     return unwrap(scored, ("score", *FEATURES))
 
 
+def write(spark: SparkSession, scorer: Scorer, folder: str) -> None:
+    """Store a scorer in a new ``folder``. Its header comes last, so an unfinished one cannot be ``read``."""
+    if (target := Folder(spark, folder)).has(_HEADER):
+        raise FileExistsError(f"{folder} already holds a scorer")
+    for number, model in enumerate(scorer.trees):
+        model.save(f"{folder}/trees-{number}")
+    if scorer.calibration is not None:
+        scorer.calibration.save(f"{folder}/calibration")
+    header = {"lists": asdict(scorer.lists), "lexicon": asdict(scorer.lexicon), "base_rate": scorer.base_rate}
+    target.publish(_HEADER, json.dumps(header | {"n_folds": len(scorer.trees)}).encode())
+
+
+def read(spark: SparkSession, folder: str) -> Scorer:
+    """The scorer that was written to a ``folder``, so that later additions to a corpus get comparable scores."""
+    header = json.loads(Folder(spark, folder).read_text(_HEADER))
+    lists, lexicon = ({name: tuple(values) for name, values in header[part].items()} for part in ("lists", "lexicon"))
+    trees = tuple(GBTClassificationModel.load(f"{folder}/trees-{number}") for number in range(header["n_folds"]))
+    calibration = IsotonicRegressionModel.load(f"{folder}/calibration") if trees else None
+    return Scorer(WordLists(**lists), Lexicon(**lexicon), header["base_rate"], trees, calibration)
+
+
 def _examples(documents: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     """The distinct labelled texts with their ``label`` and ``fold``. Only the chosen ones leave their partitions."""
     given = labels.selectExpr("bigint(doc_id) AS doc_id", "int(int(toxic) > 0) AS label").dropna()

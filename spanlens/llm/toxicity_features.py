@@ -4,6 +4,7 @@ Each distinct word of a batch is examined once, and the rates are sums of the fi
 """
 
 import re
+import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -51,10 +52,22 @@ PEAK_WORDS = 50
 _WORD_TABLE = byte_table(WHITESPACE + b",;:?()[]{}<>|/\\\"'=", lower_case=False)
 _EDGES = r"^[^\pL\pN@$]+|’.*|[^\pL\pM\pN*$]+$"
 _STRETCHED = "|".join(3 * letter for letter in ascii_lowercase)
-_DISGUISED = rf"\pL[0-9@$*!]+\pL|^[@$15]\pL\pL|\pL[*$]{{2}}|^\pL([._-]\pL){{2,}}$|{_STRETCHED}"
 
-# Characters that stand in for the letters which they resemble, and those that only part letters.
-_LOOKALIKES = str.maketrans("013457@$!", "oieastasi", "._-")
+# Latin letters among Cyrillic or Greek ones, parted by invisible characters or struck through, and the full-width and
+# mathematical alphabets.
+_BORROWED = (
+    r"[a-z][а-џα-ω]|[а-џα-ω][a-z]|[a-z][\x{200b}-\x{200d}\x{2060}\x{feff}\x{334}-\x{338}]+[a-z]"
+    r"|[ａ-ｚ\x{1d400}-\x{1d6a3}]{2}"
+)
+_DISGUISED = rf"\pL[0-9@$*!]+\pL|^[@$15]\pL\pL|\pL[*$]{{2}}|^\pL([._-]\pL){{2,}}$|{_STRETCHED}|{_BORROWED}"
+
+# Digits, signs, Cyrillic and Greek letters that stand in for the letters which they resemble, and marks that only part
+# letters.
+_LOOKALIKES = (
+    str.maketrans("013457@$!", "oieastasi", "._-")
+    | str.maketrans("авекмнорстухѕіј", "abekmhopctyxsij")
+    | str.maketrans("αβεικνορτυχ", "abeikvoptux")
+)
 
 
 @dataclass(frozen=True)
@@ -177,7 +190,10 @@ def _is_listed(words: pa.Array, is_disguised: np.ndarray, unmasked: list[str], l
 
 
 def _skeleton(word: str) -> str:
-    """The word with letters for their lookalikes, and with every run of one character shortened to one."""
+    """The word with plain letters for their lookalikes, and with every run of one character shortened to one."""
+    if not word.isascii():
+        parts = unicodedata.normalize("NFKD", word).lower()
+        word = "".join(part for part in parts if unicodedata.category(part) not in ("Mn", "Cf"))
     return re.sub(r"(.)\1++", r"\1", word.translate(_LOOKALIKES))
 
 

@@ -52,6 +52,18 @@ def test_disguised_and_quoted_insults_are_recognised(word):
     assert features_of(word)[0]["insult_density"] == 1
 
 
+@pytest.mark.parametrize(
+    "word", ["idi\u043et", "m\u03bfr\u03bfn", "stu\u200bpid", "ｌｏｓｅｒ", "𝐈𝐝𝐢𝐨𝐭", "f\u0336o\u0336o\u0336l\u0336"]
+)
+def test_insults_in_borrowed_letters_are_recognised_as_disguised(word):
+    (found,) = features_of(word)
+    assert found["insult_density"] == found["disguised_abuse_density"] == 1
+
+
+def test_ordinary_words_of_other_scripts_are_no_disguise():
+    assert "obfuscation_rate" not in features_of("хорошо καλημέρα e\u0301te\u0301 Wör\u00adter می\u200cروم PDF-файл")[0]
+
+
 def test_features_do_not_depend_on_the_other_texts_of_a_batch():
     texts = [*ODD_TEXTS, "so stupid", "you there!", "!idiot", f"idiot {'and ' * 60} idiot moron"]
     together = features_of(*texts)
@@ -66,7 +78,7 @@ def test_a_stray_stem_in_a_long_text_is_no_evidence_but_its_word_is():
     assert words == {"snargles": 4, "snargle": 1, "and": 3} and stems["snarg-"] == 3
 
 
-def test_unlisted_slurs_and_being_addressed_are_learned_from_labels(spark):
+def test_unlisted_slurs_and_being_addressed_are_learned_from_labels(spark, tmp_path):
     def text(seed: int) -> str:
         """Of four kinds, the first two are toxic: a slur, abuse of the reader, abuse of the weather, and nothing."""
         slur = f"zibber{Random(seed).choice(['s', 'ing', 'ish'])}"
@@ -85,6 +97,17 @@ def test_unlisted_slurs_and_being_addressed_are_learned_from_labels(spark):
     # No example says what one insult in a whole book amounts to, but it has to be seen.
     assert (long.second_person_proximity, long.listed_peak) == (1, 1) and 0 <= long.score <= 1
 
+    toxicity.write(spark, scorer, str(tmp_path))
+    assert sorted(toxicity.score(documents(spark, unseen), toxicity.read(spark, str(tmp_path))).collect()) == scored
+
+
+def test_a_scorer_without_trees_is_stored_too_and_never_overwritten(spark, tmp_path):
+    scorer = toxicity.Scorer(WordLists(insults=("blörf",)), Lexicon(("snarg-",), (0.25,)), 1.0)
+    toxicity.write(spark, scorer, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        toxicity.write(spark, toxicity.Scorer(WordLists(), Lexicon(), 0.0), str(tmp_path))
+    assert toxicity.read(spark, str(tmp_path)) == scorer
+
 
 @pytest.mark.parametrize("labels, rate", [([], 0.0), ([(5, 0), (6, 0)], 0.0), ([(5, 1)], 1.0)])
 def test_without_both_kinds_of_example_every_text_gets_the_base_rate(spark, labels, rate):
