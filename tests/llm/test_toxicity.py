@@ -61,7 +61,8 @@ def test_insults_in_borrowed_letters_are_recognised_as_disguised(word):
 
 
 def test_ordinary_words_of_other_scripts_are_no_disguise():
-    assert "obfuscation_rate" not in features_of("хорошо καλημέρα e\u0301te\u0301 Wör\u00adter می\u200cروم PDF-файл")[0]
+    text = "хорошо καλημέρα e\u0301te\u0301 Wör\u00adter می\u200cروم PDF-файл"
+    assert "obfuscation_rate" not in features_of(text)[0]
 
 
 def test_features_do_not_depend_on_the_other_texts_of_a_batch():
