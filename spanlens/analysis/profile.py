@@ -121,10 +121,11 @@ def _profile_parts(zones: DataFrame, by_depth: bool = False) -> Tally:
     """Everything that a profile needs, per name id, from one pass over the zones.
 
     Distinct starts are counted per name, which is not known yet. But a start that no other zone of the capture has
-    counts once whatever its name, so only a ``shared_start`` has to be kept apart.
+    counts once whatever its name, so only a ``shared_start`` has to be kept apart. So is the start of a zone that lies
+    in several slices, because its rows must be alike in all of them to be recognised as one parent.
     """
     by_start = "OVER (PARTITION BY capture_id, slice ORDER BY start_tsc)"
-    is_shared = f"copies > 1 OR start_tsc IN (lag(start_tsc) {by_start}, lead(start_tsc) {by_start})"
+    is_shared = f"copies > 1 OR is_cut OR start_tsc IN (lag(start_tsc) {by_start}, lead(start_tsc) {by_start})"
     gathered = gather_zones(zones, ["fullname_id"])
     return tally_apart(
         gathered.withColumn("shared_start", F.expr(f"if({is_shared}, start_tsc, NULL)")),

@@ -75,6 +75,14 @@ def test_profile(spark, zones, rows):
     assert_same_rows(report.drop("capture_id"), brute_force.profile(rows, texts))
 
 
+def test_a_cut_parent_that_shares_its_start_is_not_childless_if_its_child_comes_slices_later(spark, small_hot_groups):
+    others = [zone(3, 0, start, start + 1, thread_id=2) for start in range(0, 2000, 10)]
+    zones = frame(spark, schemas.ZONES, [zone(1, 0, 0, 2000), zone(2, 1, 1995, 1996), *others])
+    stats = profile.instance_stats(zones, dictionary(spark, ["parent", "child", "other"]))
+    expected = [("parent", 1, 1), ("child", 1, 1), ("other", 200, 200)]
+    assert_same_rows(stats.select("name", "num_inst", "num_parts"), expected)
+
+
 def test_stacks(spark, zones, rows):
     usable = [row for row in rows if None not in pick(row, *schemas.SPAN) and duration(row) >= 0]
     nodes = list({pick(row, *IDENTITY): row for row in usable}.values())
