@@ -1,15 +1,20 @@
 """What the session can take on: how wide it shuffles, and several actions at once."""
 
+import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+# Session setting: about how many rows one task is given to sort or aggregate, however large the table is.
+TASK_ROWS = "spark.spanlens.taskRows"
+DEFAULT_TASK_ROWS = 200_000
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which the session can spread a shuffle."""
@@ -17,6 +22,22 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(partitions or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """The number of tasks that so many rows fill."""
+    return math.ceil(n_rows / int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS))))
+
+
+def spread(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Partition about ``n_rows`` rows by ``keys``, so that a larger table gets more tasks instead of larger ones.
+
+    Adaptive execution cannot do that: it only merges the session's partitions, and goes by their compressed size.
+    """
+    spark = rows.sparkSession
+    if (n_tasks := tasks_for(spark, n_rows)) <= 1:
+        return rows.repartition(*keys)
+    return rows.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
 def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, in the caller's job group, and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

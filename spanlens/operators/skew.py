@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanlens.cluster import shuffle_width
+from spanlens.cluster import shuffle_width, spread, tasks_for
 from spanlens.workspace import materialise
 
 # Session setting: a group with no more rows than this is never worth slicing.
@@ -25,12 +25,14 @@ class Skew:
     """The ``hot`` groups of a table as hashes of their ``keys``, with their total size and their first key's values.
 
     It also serves for finer groups of that table, and for tables derived from it that keep the keys.
+    ``n_rows`` is the size of the whole table, if that was given.
     """
 
     keys: tuple[str, ...]
     hot: tuple[int, ...] = ()
     hot_rows: int = 0
     first_key_values: tuple[object, ...] = ()
+    n_rows: int = 0
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows of ordinary groups, and those of hot groups if there are any."""
@@ -43,33 +45,38 @@ class Skew:
 
     def colocate(self, rows: DataFrame) -> DataFrame:
         """Unless a group is hot, shuffle by the keys now, so that windows over different finer groups need not."""
-        return rows if self.hot else rows.repartition(*self.keys)
+        return rows if self.hot else spread(rows, self.keys, self.n_rows)
 
     def computed_once(self, rows: DataFrame) -> DataFrame:
         """Splitting reads ``rows`` twice, so write costly ones down first if there is anything to split off."""
         return materialise(rows) if self.hot else rows
 
 
-def slice_count(spark: SparkSession) -> int:
-    """The number of slices into which hot groups are cut."""
-    return SLICES_PER_TASK * min(shuffle_width(spark), MOST_BALANCED_TASKS)
+def slice_count(spark: SparkSession, n_rows: int = 0) -> int:
+    """The number of slices into which hot groups are cut: enough for the session's tasks, and for ``n_rows`` rows."""
+    return SLICES_PER_TASK * min(max(shuffle_width(spark), tasks_for(spark, n_rows)), MOST_BALANCED_TASKS)
 
 
 def measure_skew(
-    rows: DataFrame, keys: Sequence[str], tolerated_slices: int = SLICES_PER_TASK, floor: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    tolerated_slices: int = SLICES_PER_TASK,
+    floor: int | None = None,
+    n_rows: int = 0,
 ) -> Skew:
     """Count the groups of ``rows`` now, and note those larger than both ``floor`` and so many even slices of the table.
 
     The defaults are the session's floor and one task's share. There cannot be more hot groups than slices, which
-    bounds what is collected.
+    bounds what is collected. Given the table's ``n_rows``, a slice does not grow with the table.
     """
     spark = rows.sparkSession
     if floor is None:
         floor = int(spark.conf.get(HOT_GROUP_ROWS, str(DEFAULT_HOT_GROUP_ROWS)))
-    n_shares = slice_count(spark) // tolerated_slices
+    n_shares = slice_count(spark, n_rows) // tolerated_slices
     large = rows.groupBy(*keys).count().where(f"count > {floor}").select(F.xxhash64(*keys), keys[0], "count")
     largest = large.orderBy(F.desc("count")).limit(n_shares).collect()
-    share = rows.count() / n_shares if largest else 0
+    share = (n_rows or rows.count()) / n_shares if largest else 0
     hot = [group for group in largest if group["count"] > share]
     first_key_values = tuple({group[keys[0]] for group in hot} - {None})
-    return Skew(tuple(keys), tuple(group[0] for group in hot), sum(group["count"] for group in hot), first_key_values)
+    hot_rows = sum(group["count"] for group in hot)
+    return Skew(tuple(keys), tuple(group[0] for group in hot), hot_rows, first_key_values, n_rows)

@@ -15,6 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanlens.cluster import spread
 from spanlens.functions.sql import columns
 from spanlens.operators.skew import measure_skew, slice_count
 
@@ -36,8 +37,8 @@ class Slices:
 
     @classmethod
     def of(cls, rows: DataFrame, time: str, n_rows: int) -> Self:
-        """Slice about ``n_rows`` rows by the SQL ``time``. The size of the sample follows the cluster, not the data."""
-        n_samples = SAMPLES_PER_SLICE * slice_count(rows.sparkSession)
+        """Slice about ``n_rows`` rows by the SQL ``time``. The sample follows the bounded number of slices."""
+        n_samples = SAMPLES_PER_SLICE * slice_count(rows.sparkSession, n_rows)
         sample = rows.selectExpr(_as_double(time)).sample(min(n_samples / n_rows, 1.0), seed=0)
         quantiles = Counter(sorted(value for (value,) in sample.collect())[::SAMPLES_PER_SLICE] or [0.0])
         return cls((-math.inf, *quantiles), (1, *quantiles.values()))
@@ -52,17 +53,17 @@ class Slices:
 
 
 def gather(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition rows with a ``start_tsc`` and an ``end_tsc`` by ``keys`` and ``slice``.
+    """Partition rows with a ``start_tsc`` and an ``end_tsc`` by ``keys`` and ``slice``, into tasks of bounded size.
 
     A row stands for a number of ``copies``: equal rows cannot be parted by time, so they are folded if they would crowd
     a slice. ``is_cut`` marks an interval that lies in several slices, and ``is_guest`` its rows away from home.
 
     The intervals are read more than once, so they should come straight from a table.
     """
-    skew = measure_skew(intervals, keys, tolerated_slices=1)
+    skew = measure_skew(intervals, keys, tolerated_slices=1, n_rows=intervals.count())
     ordinary, hot = skew.split(intervals)
     if hot is None:
-        return ordinary.repartition(*keys).select("*", *columns(**PLACEMENT))
+        return skew.colocate(ordinary).select("*", *columns(**PLACEMENT))
     home = "coalesce(start_tsc, end_tsc)"
     slices = Slices.of(hot, home, skew.hot_rows)
     if max(slices.shares) > 1:
@@ -74,7 +75,7 @@ def gather(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
         .select("*", *columns(slice="explode(sequence(_home, _last))"))
         .select(*counted.columns, "slice", *columns(is_guest="slice > _home", is_cut="_last > _home"))
     )
-    return ordinary.select("*", *columns(**PLACEMENT)).unionByName(sliced).repartition(*keys, "slice")
+    return spread(ordinary.select("*", *columns(**PLACEMENT)).unionByName(sliced), [*keys, "slice"], skew.n_rows)
 
 
 def _as_double(time: str) -> str:
