@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanlens.analysis.tally import gather_zones, tally
+from spanlens.cluster import spread
 from spanlens.functions.cycles import DURATION, HAS_THREAD, IS_COMPLETE, TAKES_TIME
 from spanlens.functions.sql import columns, sums
 from spanlens.operators.enclosure import count_enclosing
 from spanlens.operators.joins import lookup
-from spanlens.schemas import BOUNDS, SPAN, THREAD
+from spanlens.operators.slices import gather
+from spanlens.schemas import BOUNDS, CAPTURE, SPAN, THREAD
 
 
 def nesting_audit(zones: DataFrame) -> DataFrame:
@@ -19,8 +21,10 @@ def nesting_audit(zones: DataFrame) -> DataFrame:
     children that together last longer than they do.
     """
     on_their_own = (
-        zones.groupBy(*zones.columns)
-        .agg(*columns(copies="count(*)"))
+        gather(zones, CAPTURE)
+        .where("NOT is_guest")
+        .groupBy(*zones.columns, "slice")
+        .agg(*sums("copies"))
         .groupBy("capture_id")
         .agg(
             *columns(
@@ -41,9 +45,10 @@ def nesting_audit(zones: DataFrame) -> DataFrame:
             depth + 1L, child_start_tsc, child_end_tsc, 0L, n_calls, NULL
         ) AS (depth, start_tsc, end_tsc, n_zones, n_called, child_tsc)
     """
+    # Nearly every span is a group of its own, so adding up before the shuffle would hold a whole scan task in memory.
+    ends = terms.selectExpr(*THREAD, both_ends).where("start_tsc IS NOT NULL")
     in_calls = (
-        terms.selectExpr(*THREAD, both_ends)
-        .where("start_tsc IS NOT NULL")
+        spread(ends, SPAN, zones.count())
         .groupBy(*SPAN)
         .agg(*sums("n_zones", "n_called", "child_tsc"))
         .groupBy("capture_id")

@@ -36,3 +36,12 @@ def test_reports_on_nesting_take_as_many_tasks_as_their_zones_fill(spark, awkwar
     monkeypatch.setattr(tally, "gather", lambda *given: gathered.append(gather(*given)) or gathered[-1])
     assert_matches_statement(all_queries()[name](spark, awkward_dir), name, awkward_dir)
     assert gathered and all(rows.rdd.getNumPartitions() >= rows.count() / 500 for rows in gathered)
+
+
+def test_the_audit_sizes_every_aggregation_of_single_zones(spark, awkward_dir, configure, capsys):
+    configure({TASK_ROWS: 500, "spark.sql.maxMetadataStringLength": 1000})
+    audit = all_queries()["nesting_audit"](spark, awkward_dir)
+    audit.explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert not [line for line in shuffles if "start_tsc" in line and "REPARTITION_BY_NUM" not in line]
+    assert_matches_statement(audit, "nesting_audit", awkward_dir)
