@@ -13,6 +13,7 @@ from tests.compare import assert_matches_statement
 
 NESTING_REPORTS = [
     "zone_children",
+    "zone_self_time",
 ]
 
 
