@@ -15,6 +15,7 @@ NESTING_REPORTS = [
     "zone_children",
     "zone_self_time",
     "zone_profile_by_depth",
+    "call_paths",
 ]
 
 
