@@ -16,6 +16,7 @@ NESTING_REPORTS = [
     "zone_self_time",
     "zone_profile_by_depth",
     "call_paths",
+    "profile_sorted_view",
 ]
 
 
