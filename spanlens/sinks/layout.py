@@ -1,7 +1,7 @@
 """How stored tables are cut into partitions: by buckets of captures, and some by time as well."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 # The partitioning of a table that has a single partition.
 WHOLE = "'all'"
 
+# A first load is dealt to no more buckets than this, or than it can fill with so many rows each.
+FEW_BUCKETS = 32
+BUCKET_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -28,6 +32,21 @@ class Layout:
         """The layout for new stores. Each field can be set as ``spark.spanlens.layout.<field>``."""
         return cls(*(int(spark.conf.get(f"spark.spanlens.layout.{f.name}", str(f.default))) for f in fields(cls)))
 
+    def fitted(self, rows: DataFrame) -> Self:
+        """This layout with runs long enough that ``rows`` are not scattered over thousands of tiny files.
+
+        A length that the session sets is kept. So is the number of buckets, which later captures can still grow into.
+        """
+        if rows.sparkSession.conf.get("spark.spanlens.layout.bucket_captures", None):
+            return self
+        runs = rows.selectExpr(f"capture_id div {self.bucket_captures} AS run").distinct()
+        doublings = f"explode(sequence(0, {63 - self.bucket_captures.bit_length()})) AS doublings"
+        longer = runs.selectExpr("run", doublings).selectExpr("doublings", "run div shiftleft(1L, doublings)")
+        most = max(FEW_BUCKETS, rows.count() // BUCKET_ROWS)
+        counted = longer.distinct().groupBy("doublings").count().collect()
+        enough = [times for times, n_runs in counted if n_runs <= most]
+        return replace(self, bucket_captures=self.bucket_captures << min(enough, default=0))
+
     @property
     def by_capture(self) -> str:
         """SQL for the partition of a row's capture."""

@@ -86,6 +86,12 @@ class Store:
         """The last micro-batch that a stream committed."""
         return self._manifest["batch_id"]
 
+    def fit_layout(self, rows: DataFrame) -> None:
+        """Suit the layout to the ``rows`` that are about to be loaded. The first commit fixes it for good."""
+        if self.version == 0:
+            self.layout = Layout.of(self.spark).fitted(rows)
+            self._manifest = self._manifest | {"layout": asdict(self.layout)}
+
     def location(self, name: str) -> str:
         """The folder that holds the current files of an ``Export``."""
         return f"{self.folder}/{self._manifest['tables'][name]['files']}"

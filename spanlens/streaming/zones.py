@@ -41,9 +41,10 @@ def keep_profile(zones: DataFrame, texts: DataFrame, output: str, every: str | N
     """
 
     def step(batch: Batch) -> dict[str, Change]:
+        batch.store.fit_layout(batch.rows)
         rows = batch.rows.select(*SPAN, "fullname_id")
         arrived = rows.where(IS_COMPLETE)
-        earlier = _near(batch, "spans", arrived, margin=0)
+        earlier = materialise(_near(batch, "spans", arrived, margin=0))
         spans = union_all(rows.withColumn("is_new", F.lit(True)), earlier.withColumn("is_new", F.lit(False)))
         own = f"if(is_new, {DURATION} * n_zones, NULL)"
         delegated = "if(is_new OR child_is_new, (child_start_tsc - child_end_tsc) * n_calls, NULL)"
