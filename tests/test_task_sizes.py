@@ -18,6 +18,7 @@ NESTING_REPORTS = [
     "call_paths",
     "profile_sorted_view",
     "zone_instance_stats",
+    "zone_profile",
 ]
 
 
