@@ -19,6 +19,7 @@ NESTING_REPORTS = [
     "profile_sorted_view",
     "zone_instance_stats",
     "zone_profile",
+    "thread_profile",
 ]
 
 
