@@ -20,6 +20,7 @@ NESTING_REPORTS = [
     "zone_instance_stats",
     "zone_profile",
     "thread_profile",
+    "capture_diff",
 ]
 
 
