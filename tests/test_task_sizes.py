@@ -21,6 +21,7 @@ NESTING_REPORTS = [
     "zone_profile",
     "thread_profile",
     "capture_diff",
+    "fleet_profile",
 ]
 
 
