@@ -22,6 +22,7 @@ NESTING_REPORTS = [
     "thread_profile",
     "capture_diff",
     "fleet_profile",
+    "build_regressions",
 ]
 
 
