@@ -34,7 +34,7 @@ def recursion_groups(zones: DataFrame, texts: DataFrame) -> DataFrame:
     Their inclusive times are overstated, because each level of the recursion counts again.
     """
     graph = _graph(zones, texts)
-    members = strong_components(graph, CAPTURE).toDF("capture_id", "name", "group_name")
+    members = materialise(strong_components(graph, CAPTURE).toDF("capture_id", "name", "group_name"))
     sizes = members.groupBy("capture_id", "group_name").agg(*columns(group_size="count(*)"))
     direct = graph.where("source = target").selectExpr("capture_id", "source AS name", "true AS calls_itself")
     sized = lookup(members, sizes, ["capture_id", "group_name"])

@@ -1,16 +1,28 @@
 """Reachability and cycles in many directed graphs at once.
 
-Edges are distinct rows of the graph's ``keys``, a ``source`` and a ``target``, none of them null.
+Edges are distinct rows of the graph's ``keys``, a ``source`` and a ``target``, none of them null. Small graphs are
+shuffled once and searched where they land. Large ones are spread over the tasks, at the price of joins in every pass.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from spanlens.cluster import spread
 from spanlens.functions.sql import columns
 from spanlens.operators.joins import lookup
+from spanlens.shipping import ship_library
 from spanlens.workspace import materialise
 
+# A graph of up to this many edges is searched by one task, which needs no passes.
+SMALL_GRAPH_EDGES = 2_000
+
+Edges = Iterable[tuple[Hashable, Hashable]]
+
 
 def shortest_hops(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every ``source`` and ``target`` joined by a path of one or more edges, with the fewest ``hops``.
@@ -38,6 +50,65 @@ def shortest_hops(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def strong_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each ``node`` that lies on a cycle, with ``component``, the least node that it both reaches and is reached by."""
+    small, large = _by_size(edges, keys)
+    members = _search_each(small, keys, _members, "source AS node", "source AS component")
+    return members if large is None else members.unionByName(_components_by_peeling(large, keys))
+
+
+def _by_size(edges: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The edges of small graphs, partitioned by graph, and those of large graphs if there are any."""
+    if not keys:
+        return edges.limit(0), edges
+    small, large = edges, None
+    large_graphs = materialise(edges.groupBy(*keys).count().where(f"count > {SMALL_GRAPH_EDGES}"))
+    if not large_graphs.isEmpty():
+        small = lookup(edges, large_graphs, keys, "left_anti")
+        large = materialise(lookup(edges, large_graphs, keys, "left_semi"))
+    return spread(small, keys, edges.count()), large
+
+
+def _search_each(
+    edges: DataFrame, keys: Sequence[str], search: Callable[[Edges], Iterator[tuple]], *like: str
+) -> DataFrame:
+    """Each graph's ``keys`` with the rows that ``search`` finds in it, typed ``like`` these SQL columns of an edge."""
+    ship_library(edges.sparkSession)
+    schema = edges.selectExpr(*keys, *like).schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        graphs = (batch.slice(row, 1).to_pylist()[0].values() for batch in batches for row in range(len(batch)))
+        found = ((*key, *row) for *key, sources, targets in graphs for row in search(zip(sources, targets)))
+        while some := list(islice(found, 10_000)):
+            yield pa.record_batch(list(map(list, zip(*some))), schema=arrow_schema)
+
+    listed = edges.groupBy(*keys).agg(*columns(edges="collect_list(struct(source, target))"))
+    return listed.select(*keys, "edges.source", "edges.target").mapInArrow(run, schema)
+
+
+def _paths(edges: Edges) -> Iterator[tuple[Hashable, Hashable, int]]:
+    """A breadth-first search from every source."""
+    targets = defaultdict(set)
+    for source, target in edges:
+        targets[source].add(target)
+    for source, rim in targets.items():
+        seen, hops = set(), 1
+        while rim:
+            yield from ((source, target, hops) for target in rim)
+            seen |= rim
+            rim, hops = set().union(*[targets.get(node, ()) for node in rim]) - seen, hops + 1
+
+
+def _members(edges: Edges) -> Iterator[tuple[Hashable, Hashable]]:
+    reached = defaultdict(set)
+    for source, target, _ in _paths(edges):
+        reached[source].add(target)
+    for node, ahead in reached.items():
+        if node in ahead:
+            yield node, min(other for other in ahead if node in reached.get(other, ()))
+
+
+def _components_by_peeling(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``strong_components`` in graphs of any size."""
     entered = edges.selectExpr(*keys, "target AS source").distinct()
     left = edges.selectExpr(*keys, "source AS target").distinct()
     core = lookup(lookup(edges, entered, [*keys, "source"]), left, [*keys, "target"])
