@@ -23,6 +23,7 @@ NESTING_REPORTS = [
     "capture_diff",
     "fleet_profile",
     "build_regressions",
+    "source_folder_rollup",
 ]
 
 
