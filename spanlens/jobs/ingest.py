@@ -76,6 +76,7 @@ def seed(spark: SparkSession, tables: Mapping[str, DataFrame], output: str) -> S
     """Start a store from capture tables that were loaded by other means. A store that has begun is left alone."""
     store = Store(spark, output)
     if store.version == 0:
+        store.fit_layout(tables["zones"])
         store.commit({name: Replace(tables[name], store.layout.by_capture) for name in ROW_COUNTS})
     return store
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from spanlens.functions.sql import columns
+from spanlens.jobs import ingest
 from spanlens.sinks.layout import FEW_BUCKETS, Layout
 from spanlens.sinks.store import Store
 from spanlens.streaming.sources import replay
@@ -37,3 +38,11 @@ def test_a_live_profile_of_many_captures_has_few_partitions(spark, zones, tmp_pa
     profile = Store(spark, str(tmp_path)).read("profile").select("capture_id", "name", "incl_tsc", "excl_tsc")
     assert sorted(map(tuple, profile.collect())) == [(capture, "Work", 10, 10) for capture in range(N_CAPTURES)]
     assert 1 < n_partitions(tmp_path / "spans") <= FEW_BUCKETS
+
+
+def test_a_seeded_store_of_many_captures_has_few_partitions(spark, zones, tmp_path):
+    seeded = ingest.seed(spark, dict.fromkeys(ingest.ROW_COUNTS, zones), str(tmp_path))
+    assert 1 < n_partitions(tmp_path / "zones") <= FEW_BUCKETS
+    reopened = Store(spark, str(tmp_path))
+    reopened.fit_layout(zones.limit(1))
+    assert reopened.layout == seeded.layout and reopened.read("zones").count() == N_CAPTURES
