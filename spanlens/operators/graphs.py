@@ -27,25 +27,11 @@ Edges = Iterable[tuple[Hashable, Hashable]]
 def shortest_hops(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every ``source`` and ``target`` joined by a path of one or more edges, with the fewest ``hops``.
 
-    A shortest path of up to 2k hops is a shortest path of exactly k hops followed by one of up to k. So each pass
-    doubles the known distance, and extends only the pairs at its rim. ``edges`` are read in every pass.
+    The ``edges`` are read several times, so pass a written table.
     """
-    paths = edges.selectExpr(*keys, "source", "target", "1 AS hops")
-    rim, radius = paths, 1
-    while not rim.isEmpty():
-        onward = paths.selectExpr(*keys, "source AS via", "target", f"hops + {radius} AS hops")
-        longer = materialise(
-            rim.selectExpr(*keys, "source", "target AS via")
-            .join(onward, [*keys, "via"])
-            .drop("via")
-            .unionByName(paths)
-            .groupBy(*keys, "source", "target")
-            .agg(*columns(hops="min(hops)"))
-            .where(f"hops > {radius}")
-        )
-        paths, radius = paths.unionByName(longer), 2 * radius
-        rim = longer.where(f"hops = {radius}")
-    return paths
+    small, large = _by_size(edges, keys)
+    paths = _search_each(small, keys, _paths, "source", "target", "1 AS hops")
+    return paths if large is None else paths.unionByName(_hops_by_doubling(large, keys))
 
 
 def strong_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -107,6 +93,30 @@ def _members(edges: Edges) -> Iterator[tuple[Hashable, Hashable]]:
             yield node, min(other for other in ahead if node in reached.get(other, ()))
 
 
+def _hops_by_doubling(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``shortest_hops`` in graphs of any size.
+
+    A shortest path of up to 2k hops is a shortest path of exactly k hops followed by one of up to k. So each pass
+    doubles the known distance, and extends only the pairs at its rim. ``edges`` are read in every pass.
+    """
+    paths = edges.selectExpr(*keys, "source", "target", "1 AS hops")
+    rim, radius = paths, 1
+    while not rim.isEmpty():
+        onward = paths.selectExpr(*keys, "source AS via", "target", f"hops + {radius} AS hops")
+        longer = materialise(
+            rim.selectExpr(*keys, "source", "target AS via")
+            .join(onward, [*keys, "via"])
+            .drop("via")
+            .unionByName(paths)
+            .groupBy(*keys, "source", "target")
+            .agg(*columns(hops="min(hops)"))
+            .where(f"hops > {radius}")
+        )
+        paths, radius = paths.unionByName(longer), 2 * radius
+        rim = longer.where(f"hops = {radius}")
+    return paths
+
+
 def _components_by_peeling(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``strong_components`` in graphs of any size."""
     entered = edges.selectExpr(*keys, "target AS source").distinct()
