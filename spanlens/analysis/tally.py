@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from spanlens.cluster import spread
 from spanlens.functions.cycles import DURATION, IS_COMPLETE, RUNS_FORWARD
 from spanlens.functions.sql import columns, sums
 from spanlens.operators.intervals import containment_join, grid_flag
@@ -88,7 +89,12 @@ def tally_apart(
         is_left_over="leftover IS NOT NULL",
     )
     leftovers = swept.where("is_left_over").select("capture_id", "slice", "leftover.*", "copies")
-    joined = _join_leftovers(leftovers, carried).groupBy("capture_id", *keys).agg(*aggregates).where(having)
+    n_rows = swept.count()
+    terms = _join_leftovers(leftovers, carried, n_rows)
+    if "child_start_tsc" in keys:
+        # Each call is a group of its own, so adding up before the shuffle would only fill memory.
+        terms = spread(terms, ["capture_id", *keys], n_rows)
+    joined = terms.groupBy("capture_id", *keys).agg(*aggregates).where(having)
     elapsed = swept.groupBy("capture_id").agg(*columns(elapsed_tsc="max(end_tsc) - min(start_tsc)"))
     return Tally(swept.where("NOT is_left_over").select(*joined.columns), joined, elapsed)
 
@@ -148,8 +154,8 @@ def _settle(owned: DataFrame, carried: Sequence[str]) -> DataFrame:
     )
 
 
-def _join_leftovers(leftovers: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """The zones that were left over, and their calls."""
+def _join_leftovers(leftovers: DataFrame, carried: Sequence[str], n_rows: int) -> DataFrame:
+    """The zones that were left over, and their calls. There are at most ``n_rows`` leftovers."""
     parents = leftovers.where("NOT is_child").selectExpr(*LEVEL, "int(level) AS depth", *carried, "copies")
     as_child = columns(**{f"child_{column}": column for column in (*carried, "copies")}, reach=_REACH)
     candidates = leftovers.where("is_child").select(*LEVEL, *as_child, "grids")
@@ -160,10 +166,11 @@ def _join_leftovers(leftovers: DataFrame, carried: Sequence[str]) -> DataFrame:
     onward = f"PARTITION BY {', '.join(LEVEL)} ORDER BY start_tsc DESC, is_child DESC ROWS UNBOUNDED PRECEDING"
     has_children = f"coalesce(min(if(is_child, {_REACH}, NULL)) OVER ({onward}) <= end_tsc, false)"
     at_home = "sum(if(is_guest, 0, copies))"
+    zone = [*THREAD, "depth", *carried]
+    marked = leftovers.select("*", *columns(has_children=has_children, depth="int(level)")).where("NOT is_child")
     own = (
-        leftovers.select("*", *columns(has_children=has_children))
-        .where("NOT is_child")
-        .groupBy(*THREAD, *columns(depth="int(level)"), *carried)
+        spread(marked, zone, n_rows)
+        .groupBy(*zone)
         .agg(*columns(n_zones=at_home, n_childless=f"if(max(has_children), 0, {at_home})", n_calls="0L"))
     )
     return calls.unionByName(own, allowMissingColumns=True)
