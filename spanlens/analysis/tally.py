@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from spanlens.cluster import spread
+from spanlens.cluster import spread, spread_if_large
 from spanlens.functions.cycles import DURATION, IS_COMPLETE, RUNS_FORWARD
 from spanlens.functions.sql import columns, sums
 from spanlens.operators.intervals import containment_join, grid_flag
@@ -159,7 +159,7 @@ def _join_leftovers(leftovers: DataFrame, carried: Sequence[str], n_rows: int) -
     parents = leftovers.where("NOT is_child").selectExpr(*LEVEL, "int(level) AS depth", *carried, "copies")
     as_child = columns(**{f"child_{column}": column for column in (*carried, "copies")}, reach=_REACH)
     candidates = leftovers.where("is_child").select(*LEVEL, *as_child, "grids")
-    pairs = containment_join(parents, candidates, LEVEL, BOUNDS, ("child_start_tsc", "reach"), "grids")
+    pairs = containment_join(parents, candidates, LEVEL, BOUNDS, ("child_start_tsc", "reach"), "grids", n_rows)
     calls = pairs.select("*", *columns(n_zones="0L", n_childless="0L", n_calls="copies * child_copies"))
 
     # A parent has children if any child from its start on is over by its end, which a window tells without the pairs.
@@ -167,7 +167,8 @@ def _join_leftovers(leftovers: DataFrame, carried: Sequence[str], n_rows: int) -
     has_children = f"coalesce(min(if(is_child, {_REACH}, NULL)) OVER ({onward}) <= end_tsc, false)"
     at_home = "sum(if(is_guest, 0, copies))"
     zone = [*THREAD, "depth", *carried]
-    marked = leftovers.select("*", *columns(has_children=has_children, depth="int(level)")).where("NOT is_child")
+    by_level = spread_if_large(leftovers, LEVEL, n_rows)
+    marked = by_level.select("*", *columns(has_children=has_children, depth="int(level)")).where("NOT is_child")
     own = (
         spread(marked, zone, n_rows)
         .groupBy(*zone)

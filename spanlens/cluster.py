@@ -38,6 +38,14 @@ def spread(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
     return rows.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), *keys)
 
 
+def spread_if_large(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """``spread`` ahead of a join, aggregation or window on ``keys``. Rows that fill just one task are left to Spark.
+
+    Spark then neither adds up before the shuffle nor splits a hot key, so no key may have many of the rows.
+    """
+    return spread(rows, keys, n_rows) if tasks_for(rows.sparkSession, n_rows) > 1 else rows
+
+
 def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, in the caller's job group, and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

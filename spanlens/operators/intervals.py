@@ -16,6 +16,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from spanlens.cluster import spread_if_large
+
 # The cells of a grid are 2 ** bits wide. The last grid takes intervals of any length.
 GRID_BITS = (*range(4, 61, 4), 63)
 
@@ -31,6 +33,7 @@ def containment_join(
     outer_bounds: Bounds,
     inner_bounds: Bounds,
     grids: str = EVERY_GRID,
+    n_rows: int = 0,
 ) -> DataFrame:
     """Pair each ``inner`` row with every ``outer`` row of the same ``keys`` whose closed interval contains it.
 
@@ -39,7 +42,8 @@ def containment_join(
     have the same types there.
 
     ``grids`` can name a column that spares an inner row the search of most grids. It has to include the ``grid_flag``
-    of every outer interval that contains the row.
+    of every outer interval that contains the row. Where no key is hot, the ``n_rows`` of both sides can be given, so
+    that larger tables get more tasks.
     """
     inner_keys = {key: f"_inner_{key}" for key in keys}
     probes = _probe(inner, keys, *inner_bounds, grids).withColumnsRenamed(inner_keys)
@@ -47,7 +51,8 @@ def containment_join(
     # and Spark sorts on a single long several times faster.
     same_key = [f"{key} <= {other} AND {key} >= {other}" for key, other in inner_keys.items()]
     contained = f"{outer_bounds[0]} <= {inner_bounds[0]} AND {inner_bounds[1]} <= {outer_bounds[1]}"
-    pairs = probes.join(_file(outer, keys, *outer_bounds), "_cell").where(" AND ".join([contained, *same_key]))
+    probes, filed = (spread_if_large(side, ["_cell"], n_rows) for side in (probes, _file(outer, keys, *outer_bounds)))
+    pairs = probes.join(filed, "_cell").where(" AND ".join([contained, *same_key]))
     return pairs.drop("_cell", *inner_keys.values())
 
 
