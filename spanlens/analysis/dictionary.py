@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spanlens.cluster import spread_if_large
 from spanlens.functions.cycles import DURATION
 from spanlens.functions.names import template
 from spanlens.functions.sql import columns
@@ -18,9 +19,18 @@ MOST_BROADCAST_BYTES = 256 << 20
 BYTES_PER_ENTRY = 96
 
 
-def with_text(rows: DataFrame, texts: DataFrame, id_column: str, name: str, how: str = "left") -> DataFrame:
-    """Add column ``name`` with the text that ``id_column`` stands for in the row's capture."""
+def with_text(
+    rows: DataFrame, texts: DataFrame, id_column: str, name: str, how: str = "left", n_rows: int = 0
+) -> DataFrame:
+    """Add column ``name`` with the text that ``id_column`` stands for in the row's capture.
+
+    Give ``n_rows`` if no id has many of the rows, as after adding up by id. Larger tables then get more tasks.
+    """
     entries = texts.withColumnsRenamed({"capture_id": "_capture_id", "id": "_id", "content": name})
+    if n_rows:
+        n_rows += texts.count()
+        rows = spread_if_large(rows, ["capture_id", id_column], n_rows)
+        entries = spread_if_large(entries, ["_capture_id", "_id"], n_rows)
     is_entry = F.expr(f"capture_id = _capture_id AND `{id_column}` = _id")
     return rows.join(entries, is_entry, how).drop("_capture_id", "_id")
 
@@ -68,9 +78,9 @@ def select_decoded(
     return decoded.select(*dict.fromkeys(wanted))
 
 
-def known(rows: DataFrame, texts: DataFrame) -> DataFrame:
+def known(rows: DataFrame, texts: DataFrame, n_rows: int = 0) -> DataFrame:
     """The rows whose ``fullname_id`` has a dictionary entry, with its ``name``, which may still be null."""
-    return with_text(rows, texts, "fullname_id", "name", how="inner")
+    return with_text(rows, texts, "fullname_id", "name", how="inner", n_rows=n_rows)
 
 
 def named(rows: DataFrame, texts: DataFrame) -> DataFrame:

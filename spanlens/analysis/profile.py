@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from spanlens.analysis import nesting
 from spanlens.analysis.dictionary import known, named
 from spanlens.analysis.tally import INCL_TSC, SELF_TSC, Tally, gather_zones, tally_apart
+from spanlens.cluster import spread_if_large, tasks_for
 from spanlens.functions.cycles import DURATION, HAS_THREAD, IS_FINISHED, share_of_elapsed
 from spanlens.functions.names import template
 from spanlens.functions.sql import columns, sums
 from spanlens.operators.joins import lookup
-from spanlens.operators.ordered import position, scan, sum_so_far
+from spanlens.operators.ordered import position, scan, sort, sum_so_far
 from spanlens.operators.skew import measure_skew
 from spanlens.schemas import CAPTURE, THREAD
 
@@ -80,13 +81,13 @@ def profile(zones: DataFrame, texts: DataFrame, by_depth: bool = False) -> DataF
     """
     scaled = {"excl": share_of_elapsed("self_tsc"), "incl": share_of_elapsed("incl_tsc")}
     parts = _profile_parts(zones, by_depth)
-    cycles = lookup(_add_by_name(parts.rows, texts, by_depth), parts.elapsed, CAPTURE)
+    cycles = lookup(_add_by_name(parts, texts, by_depth), parts.elapsed, CAPTURE)
     return cycles.withColumns(scaled).select("capture_id", *PROFILE_COLUMNS)
 
 
 def instance_stats(zones: DataFrame, texts: DataFrame) -> DataFrame:
     """Per name: distinct starts, the least thread id, the sum of max(1, children), and the range of depths."""
-    return _add_by_name(_profile_parts(zones).rows, texts).select("capture_id", *INSTANCE_COLUMNS)
+    return _add_by_name(_profile_parts(zones), texts).select("capture_id", *INSTANCE_COLUMNS)
 
 
 def self_time_by_name(zones: DataFrame, texts: DataFrame) -> DataFrame:
@@ -112,9 +113,9 @@ def thread_profile(zones: DataFrame, texts: DataFrame) -> DataFrame:
     return scan(per_name, THREAD, [F.desc("self_tsc"), "name"], skew, **running)
 
 
-def costliest_first(report: DataFrame, measure: str, *ties: str) -> DataFrame:
-    """Order a report by capture and, within it, by ``measure`` descending with nulls last."""
-    return report.orderBy("capture_id", F.desc_nulls_last(measure), *ties)
+def costliest_first(report: DataFrame, measure: str, *ties: str, n_rows: int = 0) -> DataFrame:
+    """Order a report of about ``n_rows`` by capture and, within it, by ``measure`` descending with nulls last."""
+    return sort(report, ["capture_id", F.desc_nulls_last(measure), *ties], n_rows)
 
 
 def _profile_parts(zones: DataFrame, by_depth: bool = False) -> Tally:
@@ -140,18 +141,28 @@ def _profile_parts(zones: DataFrame, by_depth: bool = False) -> Tally:
     )
 
 
-def _add_by_name(parts: DataFrame, texts: DataFrame, by_depth: bool = False) -> DataFrame:
+def _add_by_name(parts: Tally, texts: DataFrame, by_depth: bool = False) -> DataFrame:
+    """One name can have any number of shared starts, so they are dealt to lots and counted in each lot first."""
     level = ["depth"] if by_depth else []
-    return (
-        known(parts.dropna(subset=level), texts)
-        .groupBy("capture_id", "name", *level)
-        .agg(
-            *sums("incl_tsc", "self_tsc", "num_parts"),
-            *columns(
-                num_inst="sum(lone_starts) + count(DISTINCT shared_start)",
-                thread="min(thread)",
-                min_depth="min(min_depth)",
-                max_depth="max(max_depth)",
-            ),
-        )
+    keys = ["capture_id", "name", *level]
+    measures = [
+        *sums("incl_tsc", "self_tsc", "num_parts"),
+        *columns(thread="min(thread)", min_depth="min(min_depth)", max_depth="max(max_depth)"),
+    ]
+    n_lots = max(tasks_for(texts.sparkSession, parts.n_rows), 1)
+    dealt = _name_parts(parts, texts).dropna(subset=level).withColumn("lot", F.pmod(F.hash("shared_start"), n_lots))
+    per_lot = (
+        spread_if_large(dealt, [*keys, "lot"], parts.n_rows)
+        .groupBy(*keys, "lot")
+        .agg(*measures, *columns(num_inst="sum(lone_starts) + count(DISTINCT shared_start)"))
     )
+    return spread_if_large(per_lot, keys, parts.n_rows).groupBy(*keys).agg(*measures, *sums("num_inst"))
+
+
+def _name_parts(parts: Tally, texts: DataFrame) -> DataFrame:
+    """The ``known`` parts. Ids with very many shared starts take a join of their own, which Spark can split."""
+    shared = parts.swept.where("shared_start IS NOT NULL")
+    skew = measure_skew(shared, ["capture_id", "fullname_id"], n_rows=parts.n_rows)
+    ordinary, hot = skew.split(parts.settled.union(skew.computed_once(parts.joined)))
+    with_names = known(ordinary, texts, parts.n_rows)
+    return with_names if hot is None else with_names.union(known(hot, texts))

@@ -42,11 +42,16 @@ _REACH = "greatest(start_tsc, end_tsc)"
 
 class Tally(NamedTuple):
     """The rows of ``tally`` that were ``settled`` and written down, those still to be ``joined``, and a by-product:
-    the ``elapsed_tsc`` of each capture's zones, if no roles or rows were dropped."""
+    the ``elapsed_tsc`` of each capture's zones, if no roles or rows were dropped.
+
+    Both kinds of row come from the table ``swept``, whose ``n_rows`` are thus a guide to the size of later steps.
+    """
 
     settled: DataFrame
     joined: DataFrame
     elapsed: DataFrame
+    swept: DataFrame
+    n_rows: int
 
     @property
     def rows(self) -> DataFrame:
@@ -96,7 +101,7 @@ def tally_apart(
         terms = spread(terms, ["capture_id", *keys], n_rows)
     joined = terms.groupBy("capture_id", *keys).agg(*aggregates).where(having)
     elapsed = swept.groupBy("capture_id").agg(*columns(elapsed_tsc="max(end_tsc) - min(start_tsc)"))
-    return Tally(swept.where("NOT is_left_over").select(*joined.columns), joined, elapsed)
+    return Tally(swept.where("NOT is_left_over").select(*joined.columns), joined, elapsed, swept, n_rows)
 
 
 def in_both_roles(gathered: DataFrame) -> DataFrame:

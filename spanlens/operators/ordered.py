@@ -13,6 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spanlens.cluster import tasks_for
 from spanlens.functions.sql import columns
 from spanlens.operators.joins import lookup
 from spanlens.operators.skew import Skew, slice_count
@@ -90,6 +91,14 @@ def rank_table(rows: DataFrame, order: Order, name: str = "position") -> DataFra
     return numbered.withColumn(name, F.expr(f"{_rows_before_slice(numbered)} + _row")).drop("_slice", "_row")
 
 
+def sort(rows: DataFrame, order: Order, n_rows: int) -> DataFrame:
+    """``orderBy`` for about ``n_rows`` rows, with more tasks for a larger table instead of larger ones."""
+    spark = rows.sparkSession
+    if (n_tasks := tasks_for(spark, n_rows)) > 1:
+        rows = rows.repartitionByRange(max(n_tasks, spark.sparkContext.defaultParallelism), *order)
+    return rows.orderBy(*order)
+
+
 def sort_into_one_partition(rows: DataFrame, order: Order, kept: Sequence[str]) -> DataFrame:
     """The ``kept`` columns for writing one sorted file. Many tasks sort; the last only reads their slices in turn."""
     ranged = cut_by_range(rows, order, slice_count(rows.sparkSession)).sortWithinPartitions(*order)

@@ -21,7 +21,7 @@ def zone_profile_by_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile per name and depth, which separates the levels of a recursion."""
     tables = Tables(spark, data_dir)
     report = profile.profile(tables.zones, tables.texts, by_depth=True)
-    return profile.costliest_first(report, "excl", "name", "min_depth")
+    return profile.costliest_first(report, "excl", "name", "min_depth", n_rows=tables.texts.count())
 
 
 def zone_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,18 @@ import pytest
 from pyspark.sql import DataFrame
 
 from spanlens import workspace
+from spanlens.analysis import profile
 from spanlens.cluster import TASK_ROWS
+from spanlens.functions.sql import columns
+from spanlens.operators.skew import HOT_GROUP_ROWS
 from spanlens.plans.catalog import all_queries
-from tests.compare import assert_matches_statement
+from tests.builders import dictionary
+from tests.compare import assert_matches_statement, assert_same_rows
 
 # For each report, columns by which it shuffles rows that are about as many as the zones or the names.
 SIZED_KEYS = {
     "zone_self_time": ["_cell", "level"],
+    "zone_profile_by_depth": ["_cell", "name", "_id"],
 }
 
 
@@ -37,6 +42,22 @@ def test_shuffles_are_sized_by_their_rows(spark, awkward_dir, plans, capsys, nam
     report.explain()
     shuffles = re.findall(r"Exchange \w+partitioning.*", "".join([*plans, capsys.readouterr().out]))
     for key in SIZED_KEYS[name]:
-        by_key = [shuffle for shuffle in shuffles if re.search(key + "#", shuffle)]
+        by_key = [shuffle for shuffle in shuffles if re.search(rf"\b{key}#", shuffle)]
         assert by_key and all("REPARTITION_BY_NUM" in shuffle for shuffle in by_key), (key, by_key)
     assert_matches_statement(report, name, awkward_dir)
+
+
+def test_shared_starts_of_a_hot_name_are_counted_once(spark, configure):
+    configure({TASK_ROWS: 500, HOT_GROUP_ROWS: 100})
+    span = columns(capture_id="1L", thread_id="id % 2", depth="0", start_tsc="id div 2", end_tsc="id div 2")
+    zones = spark.range(4_000).select(*span, *columns(fullname_id="if(id % 100 = 1, 2L, 1L)"))
+    stats = profile.instance_stats(zones, dictionary(spark, ["Work", "Work"]))
+    assert_same_rows(stats.select("name", "num_inst", "num_parts"), [("Work", 2_000, 4_000)])
+
+
+def test_a_report_sorted_in_many_tasks_is_in_order(spark, configure):
+    configure({TASK_ROWS: 100})
+    rows = spark.range(1_000).selectExpr("id % 3 AS capture_id", "id AS excl")
+    report = profile.costliest_first(rows, "excl", n_rows=1_000)
+    assert [row.excl for row in report.collect()] == sorted(range(1_000), key=lambda excl: (excl % 3, -excl))
+    assert report.rdd.getNumPartitions() == 10
