@@ -13,6 +13,7 @@ from spanlens.analysis.tally import LEVEL, LEVEL_ORDER, gather_zones, in_both_ro
 from spanlens.functions.cycles import DURATION, IS_COMPLETE, RUNS_FORWARD
 from spanlens.functions.sql import columns, sums
 from spanlens.operators.chains import follow_chains
+from spanlens.operators.forests import merge_equal_paths
 from spanlens.operators.intervals import containment_join, grid_flag
 from spanlens.operators.joins import lookup
 from spanlens.operators.ordered import top_per_group
@@ -23,15 +24,16 @@ from spanlens.workspace import materialise
 def stacks(zones: DataFrame, texts: DataFrame) -> DataFrame:
     """Each node's ``duration_tsc`` and ``names``: its own, then those of its ancestors up to its root.
 
-    Most nodes are leaves. They stay out of the climb and take their parent's finished stack afterwards.
+    Most links are leaves. They stay out of the climb and take their parent's finished stack afterwards.
     """
     links = parent_links(zones, texts)
     hangs_below = "is_leaf AND next IS NOT NULL"
     branches = follow_chains(links.where(f"NOT ({hangs_below})"))
     leaves = links.where(hangs_below).join(branches.selectExpr("node AS next", "trail AS callers"), "next")
-    return branches.selectExpr("capture_id", "duration_tsc", "trail AS names").union(
-        leaves.selectExpr("capture_id", "duration_tsc", "concat(trail, callers)")
+    merged = branches.selectExpr("capture_id", "durations", "trail AS names").union(
+        leaves.selectExpr("capture_id", "durations", "concat(trail, callers)")
     )
+    return merged.selectExpr("capture_id", "explode(durations) AS duration_tsc", "names")
 
 
 def call_paths(zones: DataFrame, texts: DataFrame) -> DataFrame:
@@ -59,12 +61,17 @@ def subtree_profile(zones: DataFrame, texts: DataFrame, focus: str) -> DataFrame
 
 
 def parent_links(zones: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each ``node`` by number, with its parent's as ``next``, its ``duration_tsc`` and a ``trail`` of its own name.
+    """Each ``node`` by number, with its parent's as ``next`` and a ``trail`` of its own name.
+
+    Nodes that one task can see to have the same stack are a single link, with the ``durations`` of them all.
 
     The last node above a child to have started is its parent whenever it contains it. Only the children for which
     that fails, though an earlier node reaches far enough, need a join.
     """
-    swept = materialise(with_text(_sweep(_nodes(zones)), texts, "fullname_id", "name"))
+    # A node whose parent is still to be found is like no other.
+    labelled = _sweep(_nodes(zones)).withColumn("orphan", F.expr("if(grids IS NULL, NULL, node)"))
+    merged = merge_equal_paths(labelled, ["capture_id", "fullname_id", "orphan"], "durations", "is_child")
+    swept = materialise(with_text(merged.drop("orphan"), texts, "fullname_id", "name"))
     # A guest was numbered in the slice that it visits, but has to be referred to by the number that it has at home.
     at_home = "max(if(is_guest, NULL, node)) OVER (PARTITION BY capture_id, thread_id, level, low, high, name_id)"
     candidates = (
@@ -75,21 +82,20 @@ def parent_links(zones: DataFrame, texts: DataFrame) -> DataFrame:
     doubtful = swept.where("grids IS NOT NULL").drop("next")
     pairs = containment_join(candidates, doubtful, LEVEL, ("low", "high"), BOUNDS, "grids")
     adopted = top_per_group(pairs, ["node"], [F.desc("low"), "high", F.asc_nulls_last("name_id")], 1)
-    link = ["node", "next", "is_leaf", "capture_id", "duration_tsc", "array(name) AS trail"]
+    link = ["node", "next", "is_leaf", "capture_id", "durations", "array(name) AS trail"]
     return swept.where("is_child AND grids IS NULL").selectExpr(*link).union(materialise(adopted.selectExpr(*link)))
 
 
 def _nodes(zones: DataFrame) -> DataFrame:
-    """The gathered nodes, numbered. A node ``is_leaf`` for certain if nothing else starts during it on its thread."""
+    """The gathered nodes, numbered."""
     gathered = gather_zones(zones.where(f"{IS_COMPLETE} AND {RUNS_FORWARD}"), ["fullname_id"])
     identity = "start_tsc, depth, end_tsc, fullname_id"
     following = f"lead(struct({identity})) OVER (PARTITION BY capture_id, thread_id, slice ORDER BY {identity})"
-    is_leaf = "NOT is_cut AND coalesce(following.start_tsc > end_tsc, true)"
     # The window leaves the nodes in a total order, so they get the same numbers if a lost task has to be repeated.
     return (
         gathered.select("*", *columns(following=following))
         .where(f"following IS DISTINCT FROM struct({identity})")
-        .select(*gathered.columns, *columns(is_leaf=is_leaf, node="monotonically_increasing_id()"))
+        .select(*gathered.columns, *columns(node="monotonically_increasing_id()"))
     )
 
 
@@ -113,11 +119,11 @@ def _sweep(nodes: DataFrame) -> DataFrame:
         .withColumn("is_left_over", F.expr(is_left_over))
         .where("is_child OR is_left_over")
         .select(
-            *["capture_id", "node", "fullname_id", "is_leaf", "is_child", "is_guest"],
+            *["capture_id", "node", "fullname_id", "is_child", "is_guest"],
             *columns(
                 next=f"if({fits}, latest.node, NULL)",
                 grids="if(is_child AND is_left_over, all_grids, NULL)",
-                duration_tsc=DURATION,
+                durations=DURATION,
                 **place,
             ),
         )
@@ -125,13 +131,12 @@ def _sweep(nodes: DataFrame) -> DataFrame:
 
 
 def _terms(node_stacks: DataFrame) -> DataFrame:
-    """The nodes of a stack add their time to it and take it from the stack above."""
+    """A node adds its time to its own stack and takes it from the stack above."""
     terms = """
         stack(
             2,
-            names, n_nodes, tsc, tsc,
-            slice(names, 2, size(names)), 0L, 0L, -tsc
+            names, 1L, duration_tsc, duration_tsc,
+            slice(names, 2, size(names)), 0L, 0L, -duration_tsc
         ) AS (names, n_nodes, incl_tsc, self_tsc)
     """
-    per_stack = node_stacks.groupBy("capture_id", "names").agg(*columns(n_nodes="count(*)", tsc="sum(duration_tsc)"))
-    return per_stack.selectExpr("capture_id", terms).where("size(names) > 0")
+    return node_stacks.selectExpr("capture_id", terms).where("size(names) > 0")
