@@ -10,7 +10,7 @@ from spanlens.analysis.sheets import sort_each_sheet
 from spanlens.functions.cells import as_finite_double, as_long
 from spanlens.functions.sql import columns
 from spanlens.jobs import reports
-from spanlens.operators.skew import measure_skew
+from spanlens.operators.skew import Skew, measure_skew
 from spanlens.schemas import CAPTURE
 from spanlens.sinks.csv_files import read_back, write_csv, write_ragged_reports
 from spanlens.sinks.store import Append, Export, Replace, Store
@@ -55,13 +55,17 @@ def sort_profiles(zones: DataFrame, texts: DataFrame, output: str, column: str,
     """
     if column not in PROFILE_COLUMNS:
         raise ValueError(f"a profile has no column {column!r}; choose from {PROFILE_COLUMNS}")
-    store = Store(zones.sparkSession, output)
+    store, n_names = Store(zones.sparkSession, output), texts.count()
     with temporary_stages():
-        profiles = costliest_first(profile(zones, texts), "excl", "name")
+        profiles = costliest_first(profile(zones, texts), "excl", "name", n_rows=n_names)
         store.commit({"reports": Export(partial(write_csv, profiles))})
     schema = ", ".join(["capture_id bigint", *(f"{name} string" for name in PROFILE_COLUMNS)])
     lines = read_back(store.spark, store.location("reports"), schema)
-    return sort_each_sheet(lines, measure_skew(texts, CAPTURE), column, descending, ["name"])
+
+    def place(rows: DataFrame, skew: Skew) -> DataFrame:
+        return sort_each_sheet(skew.colocate(rows), skew, column, descending, ["name"])
+
+    return measure_skew(texts, CAPTURE, n_rows=n_names).apart(place, lines)
 
 
 @temporary_stages()

@@ -18,6 +18,7 @@ from tests.compare import assert_matches_statement, assert_same_rows
 SIZED_KEYS = {
     "zone_self_time": ["_cell", "level"],
     "zone_profile_by_depth": ["_cell", "name", "_id"],
+    "profile_sorted_view": ["capture_id"],
 }
 
 
