@@ -19,6 +19,7 @@ SIZED_KEYS = {
     "zone_self_time": ["_cell", "level"],
     "zone_profile_by_depth": ["_cell", "name", "_id"],
     "profile_sorted_view": ["capture_id"],
+    "zone_instance_stats": ["_cell", "name", "_id"],
 }
 
 
