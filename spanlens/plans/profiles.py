@@ -14,7 +14,8 @@ def zone_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the first report to read: exclusive time shows which code is slow itself, not merely calling slow code.
     """
     tables = Tables(spark, data_dir)
-    return profile.costliest_first(profile.profile(tables.zones, tables.texts), "excl", "name")
+    report = profile.profile(tables.zones, tables.texts)
+    return profile.costliest_first(report, "excl", "name", n_rows=tables.texts.count())
 
 
 def zone_profile_by_depth(spark: SparkSession, data_dir: str) -> DataFrame:

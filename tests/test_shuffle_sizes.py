@@ -20,6 +20,7 @@ SIZED_KEYS = {
     "zone_profile_by_depth": ["_cell", "name", "_id"],
     "profile_sorted_view": ["capture_id"],
     "zone_instance_stats": ["_cell", "name", "_id"],
+    "zone_profile": ["_cell", "name", "_id"],
 }
 
 
