@@ -83,9 +83,9 @@ def known(rows: DataFrame, texts: DataFrame, n_rows: int = 0) -> DataFrame:
     return with_text(rows, texts, "fullname_id", "name", how="inner", n_rows=n_rows)
 
 
-def named(rows: DataFrame, texts: DataFrame) -> DataFrame:
+def named(rows: DataFrame, texts: DataFrame, n_rows: int = 0) -> DataFrame:
     """The rows whose ``fullname_id`` stands for a non-null text, with that ``name``."""
-    return known(rows, texts.where("content IS NOT NULL"))
+    return known(rows, texts.where("content IS NOT NULL"), n_rows)
 
 
 def named_with(rows: DataFrame, texts: DataFrame, values: DataFrame, how: str = "left") -> DataFrame:

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from spanlens.analysis.tally import INCL_TSC, SELF_TSC, gather_zones, tally, tally_apart
+from spanlens.analysis.tally import INCL_TSC, SELF_TSC, Tally, gather_zones, tally_apart
+from spanlens.cluster import spread_if_large
 from spanlens.functions.sql import columns, sums
 from spanlens.operators.copies import repeat_rows
 from spanlens.schemas import BOUNDS
@@ -37,9 +38,16 @@ def self_time_by(zones: DataFrame, keys: Sequence[str], roles: str = "true") ->
 
     Pass them to ``add_self_times``, usually after turning ids into names. Unfinished zones add no time.
     """
-    return tally(gather_zones(zones, keys), keys, roles, n_zones="sum(n_zones)", incl_tsc=INCL_TSC, self_tsc=SELF_TSC)
+    return self_time_parts(zones, keys, roles).rows
 
 
-def add_self_times(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add up results of ``self_time_by`` per capture and ``keys``."""
-    return parts.groupBy("capture_id", *keys).agg(*sums("n_zones", "incl_tsc", "self_tsc"))
+def self_time_parts(zones: DataFrame, keys: Sequence[str], roles: str = "true") -> Tally:
+    """``self_time_by`` together with its size."""
+    measures = {"n_zones": "sum(n_zones)", "incl_tsc": INCL_TSC, "self_tsc": SELF_TSC}
+    return tally_apart(gather_zones(zones, keys), keys, roles, **measures)
+
+
+def add_self_times(parts: DataFrame, keys: Sequence[str], n_rows: int = 0) -> DataFrame:
+    """Add up results of ``self_time_by`` per capture and ``keys``, in as many tasks as their ``n_rows`` fill."""
+    keys = ["capture_id", *keys]
+    return spread_if_large(parts, keys, n_rows).groupBy(*keys).agg(*sums("n_zones", "incl_tsc", "self_tsc"))

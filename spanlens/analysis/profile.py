@@ -12,7 +12,7 @@ from spanlens.functions.names import template
 from spanlens.functions.sql import columns, sums
 from spanlens.operators.joins import lookup
 from spanlens.operators.ordered import position, scan, sort, sum_so_far
-from spanlens.operators.skew import measure_skew
+from spanlens.operators.skew import Skew, measure_skew
 from spanlens.schemas import CAPTURE, THREAD
 
 TOTALS_COLUMNS = ("time", "fullname")
@@ -106,11 +106,15 @@ def time_shares(zones: DataFrame, texts: DataFrame) -> DataFrame:
 
 def thread_profile(zones: DataFrame, texts: DataFrame) -> DataFrame:
     """The names of each thread ranked by self time, with a running total that shows how few make up the load."""
-    per_id = nesting.self_time_by(zones.where(f"{IS_FINISHED} AND {HAS_THREAD}"), ["thread_id", "fullname_id"])
-    skew = measure_skew(texts, CAPTURE)
-    per_name = skew.computed_once(nesting.add_self_times(named(per_id, texts), ["thread_id", "name"]))
+    per_id = nesting.self_time_parts(zones.where(f"{IS_FINISHED} AND {HAS_THREAD}"), ["thread_id", "fullname_id"])
+    per_name = nesting.add_self_times(named(per_id.rows, texts, per_id.n_rows), ["thread_id", "name"], per_id.n_rows)
     running = {"position": position(), "running_self_tsc": sum_so_far("self_tsc")}
-    return scan(per_name, THREAD, [F.desc("self_tsc"), "name"], skew, **running)
+
+    def rank_names(rows: DataFrame, skew: Skew) -> DataFrame:
+        return scan(skew.colocate(rows), THREAD, [F.desc("self_tsc"), "name"], skew, **running)
+
+    skew = measure_skew(texts, CAPTURE, n_rows=max(per_id.n_rows, texts.count()))
+    return skew.apart(rank_names, skew.computed_once(per_name))
 
 
 def costliest_first(report: DataFrame, measure: str, *ties: str, n_rows: int = 0) -> DataFrame:

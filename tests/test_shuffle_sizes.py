@@ -21,6 +21,7 @@ SIZED_KEYS = {
     "profile_sorted_view": ["capture_id"],
     "zone_instance_stats": ["_cell", "name", "_id"],
     "zone_profile": ["_cell", "name", "_id"],
+    "thread_profile": ["_cell", "name", "_id"],
 }
 
 
