@@ -8,6 +8,7 @@ from spanlens.analysis.dictionary import named
 from spanlens.analysis.durations import measured
 from spanlens.analysis.profile import self_time_by_name, time_shares
 from spanlens.analysis.register import with_capture_columns
+from spanlens.cluster import spread_if_large
 from spanlens.functions.cycles import to_milliseconds
 from spanlens.functions.sql import columns
 from spanlens.operators.joins import lookup
@@ -51,9 +52,10 @@ def capture_diff(zones: DataFrame, texts: DataFrame, captures: DataFrame) -> Dat
         "previous.capture_id AS previous_id",
         "explode(array(capture_id, previous.capture_id)) AS capture_id",
     )
+    pair = ["current_id", "previous_id", "name"]
     paired = (
-        shares.join(sides, "capture_id")
-        .groupBy("current_id", "previous_id", "name")
+        spread_if_large(shares.join(sides, "capture_id"), pair, 2 * shares.count())
+        .groupBy(*pair)
         .agg(
             *columns(
                 excl_before="max(if(capture_id = previous_id, excl, NULL))",

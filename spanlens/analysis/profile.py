@@ -99,7 +99,8 @@ def self_time_by_name(zones: DataFrame, texts: DataFrame) -> DataFrame:
 def time_shares(zones: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``name``, ``excl`` and ``incl`` of ``profile``, without the cost of its other columns."""
     parts = tally_apart(gather_zones(zones, ["fullname_id"]), ["fullname_id"], incl_tsc=INCL_TSC, self_tsc=SELF_TSC)
-    per_name = known(parts.rows, texts).groupBy("capture_id", "name").agg(*sums("incl_tsc", "self_tsc"))
+    by_name = spread_if_large(known(parts.rows, texts, parts.n_rows), ["capture_id", "name"], parts.n_rows)
+    per_name = by_name.groupBy("capture_id", "name").agg(*sums("incl_tsc", "self_tsc"))
     scaled = {"excl": share_of_elapsed("self_tsc"), "incl": share_of_elapsed("incl_tsc")}
     return lookup(per_name, parts.elapsed, CAPTURE).withColumns(scaled).select("capture_id", "name", *scaled)
 

@@ -22,6 +22,7 @@ SIZED_KEYS = {
     "zone_instance_stats": ["_cell", "name", "_id"],
     "zone_profile": ["_cell", "name", "_id"],
     "thread_profile": ["_cell", "name", "_id"],
+    "capture_diff": ["_cell", "name", "_id"],
 }
 
 
