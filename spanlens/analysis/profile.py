@@ -92,8 +92,8 @@ def instance_stats(zones: DataFrame, texts: DataFrame) -> DataFrame:
 
 def self_time_by_name(zones: DataFrame, texts: DataFrame) -> DataFrame:
     """The finished zones of each non-null name, with their inclusive and self cycles."""
-    per_id = nesting.self_time_by(zones.where(IS_FINISHED), ["fullname_id"])
-    return nesting.add_self_times(named(per_id, texts), ["name"])
+    per_id = nesting.self_time_parts(zones.where(IS_FINISHED), ["fullname_id"])
+    return nesting.add_self_times(named(per_id.rows, texts, per_id.n_rows), ["name"], per_id.n_rows)
 
 
 def time_shares(zones: DataFrame, texts: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ SIZED_KEYS = {
     "zone_profile": ["_cell", "name", "_id"],
     "thread_profile": ["_cell", "name", "_id"],
     "capture_diff": ["_cell", "name", "_id"],
+    "fleet_profile": ["_cell", "capture_id#\\d+L, name", "_id"],
 }
 
 
