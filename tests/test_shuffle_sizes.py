@@ -24,6 +24,7 @@ SIZED_KEYS = {
     "thread_profile": ["_cell", "name", "_id"],
     "capture_diff": ["_cell", "name", "_id"],
     "fleet_profile": ["_cell", "capture_id#\\d+L, name", "_id"],
+    "build_regressions": ["_cell", "capture_id#\\d+L, name", "_id"],
 }
 
 
