@@ -36,6 +36,10 @@ class Arrival:
         """The rows that the newly current files have in one of their tables."""
         return self.unpacked.rows(table, self.current).drop("file_id")
 
+    def n_rows(self, table: str) -> int:
+        """How many such rows there are."""
+        return self.current.agg(F.sum(ROW_COUNTS[CAPTURE_TABLES[table]])).first()[0] or 0
+
 
 def admit(files: DataFrame, store: Store) -> Arrival:
     """Unpack new files and weigh each against the other files of its capture, in this batch and in the store."""
@@ -69,7 +73,7 @@ def admit(files: DataFrame, store: Store) -> Arrival:
         "load_log": store.upsert("load_log", log, log.select("capture_id", "file_id")),
         "quarantine": Append(unpacked.rejected()),
     }
-    return Arrival(unpacked, log.where("status = 'loaded'").select("capture_id", "file_id"), changes)
+    return Arrival(unpacked, log.where("status = 'loaded'").select("capture_id", "file_id", *counts), changes)
 
 
 def seed(spark: SparkSession, tables: Mapping[str, DataFrame], output: str) -> Store:
@@ -77,7 +81,8 @@ def seed(spark: SparkSession, tables: Mapping[str, DataFrame], output: str) -> S
     store = Store(spark, output)
     if store.version == 0:
         store.fit_layout(tables["zones"])
-        store.commit({name: Replace(tables[name], store.layout.by_capture) for name in ROW_COUNTS})
+        by_capture = store.layout.by_capture
+        store.commit({name: Replace(tables[name], by_capture, n_rows=tables[name].count()) for name in ROW_COUNTS})
     return store
 
 
@@ -94,7 +99,10 @@ def ingest(spark: SparkSession, source: Source, output: str) -> Store:
         return store
     arrival = admit(files, store)
     replaced = arrival.current.select(*CAPTURE)
-    loaded = {stored: store.upsert(stored, arrival.rows(table), replaced) for table, stored in CAPTURE_TABLES.items()}
+    loaded = {
+        stored: store.upsert(stored, arrival.rows(table), replaced, n_rows=arrival.n_rows(table))
+        for table, stored in CAPTURE_TABLES.items()
+    }
     store.commit(arrival.changes | loaded)
     return store
 

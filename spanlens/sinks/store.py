@@ -16,11 +16,13 @@ from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spanlens.cluster import in_parallel
+from spanlens.cluster import in_parallel, tasks_for
 from spanlens.filesystem import Folder
 from spanlens.operators.joins import lookup
+from spanlens.operators.ordered import cut_by_range
 from spanlens.sinks.layout import WHOLE, Layout, partitions_of
 from spanlens.workspace import materialise
 
@@ -29,13 +31,20 @@ log = logging.getLogger(__name__)
 # Partitions are sorted by those of these columns that they have, so that Parquet's statistics can rule out most rows.
 _ORDER = ("capture_id", "start_tsc", "window_tsc", "tsc")
 
+# ``upsert`` broadcasts its keys only after counting that they are no more than these.
+MOST_BROADCAST_KEYS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Append:
-    """Add rows to a table. The SQL ``partition_by`` names each row's partition if the table is new."""
+    """Add rows to a table. The SQL ``partition_by`` names each row's partition if the table is new.
+
+    Given about how many ``n_rows`` there are, a larger change is sorted by more tasks instead of larger ones.
+    """
 
     rows: DataFrame
     partition_by: str = WHOLE
+    n_rows: int = 0
 
 
 @dataclass(frozen=True)
@@ -45,6 +54,7 @@ class Replace:
     rows: DataFrame
     partition_by: str = WHOLE
     partitions: Collection[str] | None = None
+    n_rows: int = 0
 
 
 @dataclass(frozen=True)
@@ -120,17 +130,22 @@ class Store:
         new_keys = rows.select(key).join(self.read(table, partitions=partitions), key, "left_anti")
         return rows.join(materialise(new_keys), key, "left_semi")
 
-    def upsert(self, table: str, rows: DataFrame, keys: DataFrame, partition_by: str | None = None) -> Change:
+    def upsert(
+        self, table: str, rows: DataFrame, keys: DataFrame, partition_by: str | None = None, n_rows: int | None = None
+    ) -> Change:
         """The change that puts ``rows`` in place of all that match a row of ``keys``.
 
         Only the partitions that hold such a row are rewritten. A new table is partitioned by capture by default.
+        Given the ``n_rows`` of ``rows``, the keys and the rewritten rows are counted too, to size the work by them.
         """
         if table not in self:
-            return Append(rows, partition_by or self.layout.by_capture)
+            return Append(rows, partition_by or self.layout.by_capture, n_rows or 0)
         partition_by = self._manifest["tables"][table]["partition_by"]
-        stale = partitions_of(lookup(self.holding(table, keys), keys, keys.columns, "left_semi"), partition_by)
-        rest = lookup(self.read(table, partitions=stale), keys, keys.columns, "left_anti")
-        return Replace(rest.unionByName(rows), partition_by, stale)
+        sought = F.broadcast(keys) if n_rows is not None and keys.count() <= MOST_BROADCAST_KEYS else keys
+        stale = partitions_of(lookup(self.holding(table, keys), sought, keys.columns, "left_semi"), partition_by)
+        old = self.read(table, partitions=stale)
+        rest = lookup(old, sought, keys.columns, "left_anti")
+        return Replace(rest.unionByName(rows), partition_by, stale, 0 if n_rows is None else n_rows + old.count())
 
     def commit(self, changes: Mapping[str, Change], batch_id: int | None = None) -> None:
         """Write the changes to several tables side by side, then make them all visible at once."""
@@ -201,19 +216,24 @@ class Store:
         else:
             entry = {"schema": change.rows.schema.jsonValue(), "partition_by": change.partition_by, "partitions": {}}
         kept = {name: folders for name, folders in entry["partitions"].items() if name not in emptied}
-        added = self._save(change.rows, entry["partition_by"], part)
+        added = self._save(change.rows, entry["partition_by"], part, change.n_rows)
         self._written[part] = set(added.values())
         return entry | {"partitions": kept | {name: [*kept.get(name, []), folder] for name, folder in added.items()}}
 
-    def _save(self, rows: DataFrame, partition_by: str, part: str) -> dict[str, str]:
-        """Write rows and return the folder of each partition. Rebalancing spreads a large partition over many tasks."""
+    def _save(self, rows: DataFrame, partition_by: str, part: str, n_rows: int) -> dict[str, str]:
+        """Write rows and return the folder of each partition. A large partition is spread over many tasks.
+
+        Rebalancing goes by compressed bytes and cannot part what one task has read, so counted rows are cut by range.
+        """
         path = f"{self.folder}/{part}"
         if partition_by == WHOLE:
             rows.write.parquet(path)
             return {WHOLE.strip("'"): part}
-        placed = rows.selectExpr("*", f"{partition_by} AS partition").hint("rebalance", "partition")
-        order = [column for column in _ORDER if column in rows.columns]
-        placed.sortWithinPartitions("partition", *order).write.parquet(path, partitionBy="partition")
+        marked = rows.selectExpr("*", f"{partition_by} AS partition")
+        order = ["partition", *(column for column in _ORDER if column in rows.columns)]
+        n_tasks = tasks_for(self.spark, n_rows)
+        placed = cut_by_range(marked, order, n_tasks) if n_tasks > 1 else marked.hint("rebalance", "partition")
+        placed.sortWithinPartitions(*order).write.parquet(path, partitionBy="partition")
         written = Folder(self.spark, path)
         if not (names := list(filter(_is_partition, written.names()))):
             written.remove()

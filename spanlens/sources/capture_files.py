@@ -26,7 +26,7 @@ from pyspark.sql.types import (
 )
 
 from spanlens import schemas
-from spanlens.cluster import shuffle_width
+from spanlens.cluster import shuffle_width, spread_if_large
 from spanlens.filesystem import Folder
 from spanlens.functions.sql import columns, sums
 from spanlens.operators.joins import lookup
@@ -47,6 +47,9 @@ LAYOUTS = {inside: StructType(schemas.BY_NAME[loaded].fields[1:]) for inside, lo
 
 SLICE_BYTES = 128 << 20
 
+# About how much of a capture file one row of its tables takes.
+BYTES_PER_ROW = 64
+
 # The pattern under which every path is a capture of its own.
 WHOLE_PATH = "(?s).+"
 
@@ -211,6 +214,10 @@ def unpack(
     The names of the tables are either the same for all files or an array column of ``files``. An ``inventory`` of
     None covers every table. Unless ``strict``, a loaded table need not be intact to the letter of its layout.
     """
+    if "location" not in files.columns and any(isinstance(tables, Column) or tables for tables in (load, dump)):
+        # A task sorts all rows of its files by part, and well compressed files fill a scan task with millions.
+        n_bytes = files.selectExpr("sum(octet_length(content))").first()[0] or 0
+        files = spread_if_large(files, ["file_id"], n_bytes // BYTES_PER_ROW)
     folder = stage(_read(files, load, dump, inventory, layouts, strict), partition_by="part")
     return Unpacked(files.sparkSession, folder, layouts)
 
@@ -294,7 +301,7 @@ def _read(
 
 
 def _slices(files: DataFrame) -> DataFrame:
-    """One row per unit of work. Bytes stay in the task that scanned them; only bare paths are shuffled."""
+    """One row per unit of work. Bytes stay in the task where they are; only bare paths are shuffled."""
     if "location" not in files.columns:
         return files.select("*", *columns(location="string(NULL)", n_slices="1", slice_no="0"))
     in_place = files.where("content IS NULL").withColumn("slice_no", F.expr("explode(sequence(0, n_slices - 1))"))

@@ -1,7 +1,9 @@
 """The joins, aggregations and sorts that follow the matching of zones get more tasks as the tables grow."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
@@ -9,8 +11,11 @@ from spanlens import workspace
 from spanlens.analysis import profile
 from spanlens.cluster import TASK_ROWS
 from spanlens.functions.sql import columns
+from spanlens.jobs import ingest
 from spanlens.operators.skew import HOT_GROUP_ROWS
 from spanlens.plans.catalog import all_queries
+from spanlens.sources import capture_files
+from spanlens.sources.tables import Tables
 from tests.builders import dictionary
 from tests.compare import assert_matches_statement, assert_same_rows
 
@@ -68,3 +73,25 @@ def test_a_report_sorted_in_many_tasks_is_in_order(spark, configure):
     report = profile.costliest_first(rows, "excl", n_rows=1_000)
     assert [row.excl for row in report.collect()] == sorted(range(1_000), key=lambda excl: (excl % 3, -excl))
     assert report.rdd.getNumPartitions() == 10
+
+
+def test_a_large_capture_is_stored_and_rewritten_by_many_tasks(spark, configure, capsys, tmp_path):
+    configure({TASK_ROWS: 1_000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    zones = spark.range(0, 8_000, numPartitions=1).selectExpr("if(id < 10, 2L, 1L) AS capture_id", "id AS start_tsc")
+    store = ingest.seed(spark, dict.fromkeys(ingest.ROW_COUNTS, zones), str(tmp_path))
+    newer = spark.range(1).selectExpr("2L AS capture_id", "-1L AS start_tsc")
+    change = store.upsert("zones", newer, newer.select("capture_id"), n_rows=1)
+    change.rows.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    store.commit({"zones": change})
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("zones/*/*/*.parquet")) < 2_000
+    assert_same_rows(store.read("zones"), [(2, -1), *((1, start) for start in range(10, 8_000))])
+
+
+def test_many_files_in_one_scan_task_are_unpacked_by_many(spark, awkward_dir, configure):
+    files = Tables(spark, awkward_dir).capture_files.coalesce(1)
+    together = capture_files.unpack(files, load=[capture_files.ZONES]).rows(capture_files.ZONES).collect()
+    configure({TASK_ROWS: 2_000})
+    apart = capture_files.unpack(files, load=[capture_files.ZONES])
+    assert len(list(Path(apart.folder.removeprefix("file:")).glob("part=files/*.parquet"))) > 1
+    assert_same_rows(apart.rows(capture_files.ZONES), [tuple(row) for row in together])
