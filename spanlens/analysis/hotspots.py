@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanlens.analysis.dictionary import with_text
-from spanlens.analysis.nesting import add_self_times, self_time_by
+from spanlens.analysis.nesting import add_self_times, self_time_by, self_time_parts
 from spanlens.functions.cycles import IS_FINISHED
 from spanlens.functions.names import enclosing_folders
 from spanlens.operators.ordered import top_per_group
@@ -23,6 +23,7 @@ def hottest_lines(zones: DataFrame, texts: DataFrame, limit: int = 10) -> DataFr
 
 def folder_rollup(zones: DataFrame, texts: DataFrame) -> DataFrame:
     """Self time per source folder including everything below it. The empty folder is the capture's total."""
-    per_path = with_text(self_time_by(zones.where(IS_FINISHED), ["path_id"]), texts, "path_id", "path")
+    per_id = self_time_parts(zones.where(IS_FINISHED), ["path_id"])
+    per_path = with_text(per_id.rows, texts, "path_id", "path", n_rows=per_id.n_rows)
     spread = per_path.select("*", F.posexplode(enclosing_folders("path")).alias("level", "folder"))
-    return add_self_times(spread, ["folder", "level"]).drop("incl_tsc")
+    return add_self_times(spread, ["folder", "level"], per_id.n_rows).drop("incl_tsc")

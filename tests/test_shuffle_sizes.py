@@ -30,6 +30,7 @@ SIZED_KEYS = {
     "capture_diff": ["_cell", "name", "_id"],
     "fleet_profile": ["_cell", "capture_id#\\d+L, name", "_id"],
     "build_regressions": ["_cell", "capture_id#\\d+L, name", "_id"],
+    "source_folder_rollup": ["_cell", "folder", "_id"],
 }
 
 
