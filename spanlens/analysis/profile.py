@@ -1,5 +1,7 @@
 """Where each capture spent its time, by zone name: inclusive totals and exclusive (self time) profiles."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from spanlens.operators.joins import lookup
 from spanlens.operators.ordered import position, scan, sort, sum_so_far
 from spanlens.operators.skew import Skew, measure_skew
 from spanlens.schemas import CAPTURE, THREAD
+from spanlens.workspace import materialise_if_large, materialise_sized
 
 TOTALS_COLUMNS = ("time", "fullname")
 INSTANCE_COLUMNS = ("num_inst", "name", "thread", "num_parts", "min_depth", "max_depth")
@@ -80,14 +83,15 @@ def profile(zones: DataFrame, texts: DataFrame, by_depth: bool = False) -> DataF
     columns are those of ``instance_stats``.
     """
     scaled = {"excl": share_of_elapsed("self_tsc"), "incl": share_of_elapsed("incl_tsc")}
-    parts = _profile_parts(zones, by_depth)
-    cycles = lookup(_add_by_name(parts, texts, by_depth), parts.elapsed, CAPTURE)
+    parts = _profile_parts(zones, by_depth, incl_tsc=INCL_TSC, self_tsc=SELF_TSC)
+    cycles = lookup(_add_by_name(parts, texts, by_depth, ["incl_tsc", "self_tsc"]), parts.elapsed, CAPTURE)
     return cycles.withColumns(scaled).select("capture_id", *PROFILE_COLUMNS)
 
 
 def instance_stats(zones: DataFrame, texts: DataFrame) -> DataFrame:
     """Per name: distinct starts, the least thread id, the sum of max(1, children), and the range of depths."""
-    return _add_by_name(_profile_parts(zones), texts).select("capture_id", *INSTANCE_COLUMNS)
+    parts = _profile_parts(zones)
+    return materialise_if_large(_add_by_name(parts, texts).select("capture_id", *INSTANCE_COLUMNS), parts.n_rows)
 
 
 def self_time_by_name(zones: DataFrame, texts: DataFrame) -> DataFrame:
@@ -123,8 +127,8 @@ def costliest_first(report: DataFrame, measure: str, *ties: str, n_rows: int = 0
     return sort(report, ["capture_id", F.desc_nulls_last(measure), *ties], n_rows)
 
 
-def _profile_parts(zones: DataFrame, by_depth: bool = False) -> Tally:
-    """Everything that a profile needs, per name id, from one pass over the zones.
+def _profile_parts(zones: DataFrame, by_depth: bool = False, **cycles: str) -> Tally:
+    """Everything that ``instance_stats`` needs, and any sums of ``cycles``, per name id, from one pass over the zones.
 
     Distinct starts are counted per name, which is not known yet. But a start that no other zone of the capture has
     counts once whatever its name, so only a ``shared_start`` has to be kept apart. So is the start of a zone that lies
@@ -136,8 +140,7 @@ def _profile_parts(zones: DataFrame, by_depth: bool = False) -> Tally:
     return tally_apart(
         gathered.withColumn("shared_start", F.expr(f"if({is_shared}, start_tsc, NULL)")),
         ["fullname_id", "shared_start", *(["depth"] if by_depth else [])],
-        incl_tsc=INCL_TSC,
-        self_tsc=SELF_TSC,
+        **cycles,
         num_parts="sum(n_calls + n_childless)",
         lone_starts="sum(if(start_tsc IS NOT NULL AND shared_start IS NULL, n_zones, 0))",
         thread="min(thread_id)",
@@ -146,12 +149,12 @@ def _profile_parts(zones: DataFrame, by_depth: bool = False) -> Tally:
     )
 
 
-def _add_by_name(parts: Tally, texts: DataFrame, by_depth: bool = False) -> DataFrame:
+def _add_by_name(parts: Tally, texts: DataFrame, by_depth: bool = False, cycles: Sequence[str] = ()) -> DataFrame:
     """One name can have any number of shared starts, so they are dealt to lots and counted in each lot first."""
     level = ["depth"] if by_depth else []
     keys = ["capture_id", "name", *level]
     measures = [
-        *sums("incl_tsc", "self_tsc", "num_parts"),
+        *sums(*cycles, "num_parts"),
         *columns(thread="min(thread)", min_depth="min(min_depth)", max_depth="max(max_depth)"),
     ]
     n_lots = max(tasks_for(texts.sparkSession, parts.n_rows), 1)
@@ -168,6 +171,7 @@ def _name_parts(parts: Tally, texts: DataFrame) -> DataFrame:
     """The ``known`` parts. Ids with very many shared starts take a join of their own, which Spark can split."""
     shared = parts.swept.where("shared_start IS NOT NULL")
     skew = measure_skew(shared, ["capture_id", "fullname_id"], n_rows=parts.n_rows)
-    ordinary, hot = skew.split(parts.settled.union(skew.computed_once(parts.joined)))
+    joined = materialise_sized(parts.joined, parts.n_rows) if skew.hot else parts.joined
+    ordinary, hot = skew.split(parts.settled.union(joined))
     with_names = known(ordinary, texts, parts.n_rows)
     return with_names if hot is None else with_names.union(known(hot, texts))

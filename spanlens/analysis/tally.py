@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from spanlens.cluster import spread, spread_if_large
+from spanlens.cluster import small_scans, spread, spread_if_large
 from spanlens.functions.cycles import DURATION, IS_COMPLETE, RUNS_FORWARD
 from spanlens.functions.sql import columns, sums
 from spanlens.operators.intervals import containment_join, grid_flag
@@ -86,13 +86,14 @@ def tally_apart(
     carried = [column for column in gathered.columns if column not in (*LANE, *PLACEMENT)]
     aggregates = columns(**measures)
     extent = {"start_tsc": "min(start_tsc)", "end_tsc": "max(end_tsc)"}
-    swept = materialise_apart(
+    added_up = (
         _settle(_find_owners(in_both_roles(gathered).where(roles), carried), carried)
         .groupBy("capture_id", "slice", *keys, "leftover")
         .agg(*aggregates, *sums("copies"), *columns(**{bound: extent[bound] for bound in BOUNDS if bound not in keys}))
-        .where(f"leftover IS NOT NULL OR ({having})"),
-        is_left_over="leftover IS NOT NULL",
+        .where(f"leftover IS NOT NULL OR ({having})")
     )
+    with small_scans(gathered.sparkSession):
+        swept = materialise_apart(added_up, is_left_over="leftover IS NOT NULL")
     leftovers = swept.where("is_left_over").select("capture_id", "slice", "leftover.*", "copies")
     n_rows = swept.count()
     terms = _join_leftovers(leftovers, carried, n_rows)

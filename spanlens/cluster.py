@@ -1,8 +1,11 @@
 """What the session can take on: how wide it shuffles, and several actions at once."""
 
 import math
-from collections.abc import Callable, Sequence
+import re
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -15,6 +18,18 @@ Result = TypeVar("Result")
 TASK_ROWS = "spark.spanlens.taskRows"
 DEFAULT_TASK_ROWS = 200_000
 
+# Where Spark goes by compressed size, a task gets so many bytes for each of those rows. A scan keeps only one copy of
+# a row, and can take several times as many.
+SHUFFLED_BYTES_PER_ROW = 32
+SCANNED_BYTES_PER_ROW = 96
+
+_SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
+_SHUFFLE_BYTES = (
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
+)
+_SHUFFLE_PARTITIONS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which the session can spread a shuffle."""
@@ -24,7 +39,13 @@ def shuffle_width(spark: SparkSession) -> int:
 
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
     """The number of tasks that so many rows fill."""
-    return math.ceil(n_rows / int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS))))
+    return math.ceil(n_rows / _task_rows(spark))
+
+
+def outgrows_session(spark: SparkSession, n_rows: int) -> bool:
+    """Whether so many rows overfill the tasks of an ordinary shuffle, which Spark may merge down to one per core."""
+    n_tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return tasks_for(spark, n_rows) > n_tasks
 
 
 def spread(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
@@ -46,8 +67,57 @@ def spread_if_large(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFr
     return spread(rows, keys, n_rows) if tasks_for(rows.sparkSession, n_rows) > 1 else rows
 
 
+def with_wide_shuffles(rows: DataFrame, n_rows: int) -> DataFrame:
+    """``rows``, for an action whose every shuffle gets as many tasks as ``n_rows`` fill.
+
+    Unlike after ``spread``, Spark still adds up before a shuffle, broadcasts small tables and splits hot keys. The
+    settings for this belong to a session, so the result is bound to a copy of it, and other threads see no change.
+    """
+    spark, view = rows.sparkSession, f"widening_{uuid.uuid4().hex}"
+    if not outgrows_session(spark, n_rows):
+        return rows
+    private = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for setting in _SHUFFLE_PARTITIONS:
+        private.conf.set(setting, max(tasks_for(spark, n_rows), shuffle_width(spark)))
+    for setting in _SHUFFLE_BYTES:
+        private.conf.set(setting, min(_task_rows(spark) * SHUFFLED_BYTES_PER_ROW, _bytes(spark.conf.get(setting))))
+    rows.createGlobalTempView(view)
+    try:
+        return private.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+@contextmanager
+def small_scans(spark: SparkSession) -> Iterator[None]:
+    """Have the actions in this block read files in small pieces: a scan holds its rows until a wide shuffle has them.
+
+    Files are split by the session that opened them, so a copy would not do. Only a block that lowers the setting puts
+    it back, which keeps blocks that overlap in several threads from leaving it lowered.
+    """
+    usual, small = spark.conf.get(_SCAN_BYTES), _task_rows(spark) * SCANNED_BYTES_PER_ROW
+    if _bytes(usual) <= small:
+        yield
+        return
+    spark.conf.set(_SCAN_BYTES, small)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SCAN_BYTES, usual)
+
+
 def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, in the caller's job group, and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def _task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS)))
+
+
+def _bytes(size: str) -> int:
+    """The value of a setting such as ``4096``, ``16m`` or ``256MB``."""
+    number, unit = re.match(r"(\d+)([kmgtp]?)", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

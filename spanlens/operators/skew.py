@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanlens.cluster import shuffle_width, spread, tasks_for
+from spanlens.cluster import shuffle_width, spread, tasks_for, with_wide_shuffles
 from spanlens.workspace import materialise
 
 # Session setting: a group with no more rows than this is never worth slicing.
@@ -82,7 +82,8 @@ def measure_skew(
     if floor is None:
         floor = int(spark.conf.get(HOT_GROUP_ROWS, str(DEFAULT_HOT_GROUP_ROWS)))
     n_shares = slice_count(spark, n_rows) // tolerated_slices
-    large = rows.groupBy(*keys).count().where(f"count > {floor}").select(F.xxhash64(*keys), keys[0], "count")
+    groups = with_wide_shuffles(rows.groupBy(*keys).count(), n_rows)
+    large = groups.where(f"count > {floor}").select(F.xxhash64(*keys), keys[0], "count")
     largest = large.orderBy(F.desc("count")).limit(n_shares).collect()
     share = (n_rows or rows.count()) / n_shares if largest else 0
     hot = [group for group in largest if group["count"] > share]

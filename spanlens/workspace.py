@@ -8,6 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spanlens.cluster import outgrows_session, small_scans, with_wide_shuffles
 from spanlens.filesystem import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -51,6 +52,18 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(stage(rows))
 
 
+def materialise_sized(rows: DataFrame, n_rows: int) -> DataFrame:
+    """``materialise`` in tasks of bounded size, where the steps behind ``rows`` each take up to about ``n_rows``."""
+    with small_scans(rows.sparkSession):
+        folder = stage(with_wide_shuffles(rows, n_rows))
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialise_if_large(rows: DataFrame, n_rows: int) -> DataFrame:
+    """``materialise_sized``, unless the session's own tasks will do for whichever action the caller takes later."""
+    return materialise_sized(rows, n_rows) if outgrows_session(rows.sparkSession, n_rows) else rows
+
+
 def materialise_apart(rows: DataFrame, **condition: str) -> DataFrame:
     """``materialise`` with one named SQL condition as a further column, so that either kind of row is read alone."""
     ((name, expression),) = condition.items()

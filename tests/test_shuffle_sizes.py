@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from spanlens import workspace
 from spanlens.analysis import profile
-from spanlens.cluster import TASK_ROWS
+from spanlens.cluster import TASK_ROWS, small_scans, with_wide_shuffles
 from spanlens.functions.sql import columns
 from spanlens.jobs import ingest
 from spanlens.operators.skew import HOT_GROUP_ROWS
@@ -33,6 +33,8 @@ SIZED_KEYS = {
     "source_folder_rollup": ["_cell", "folder", "_id"],
 }
 
+SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
+
 
 @pytest.fixture
 def plans(configure, capsys, monkeypatch) -> list[str]:
@@ -49,6 +51,21 @@ def plans(configure, capsys, monkeypatch) -> list[str]:
     return noted
 
 
+@pytest.fixture
+def fleet(spark) -> tuple[DataFrame, DataFrame]:
+    """The zones and texts of 60 captures. Each runs 50 names twice, and every zone overlaps the next."""
+    span = columns(capture_id="id div 100", thread_id="1L", depth="0", start_tsc="id * 10", end_tsc="id * 10 + 15")
+    zones = spark.range(6_000).select(*span, *columns(fullname_id="id % 50"))
+    texts = spark.range(3_000).selectExpr("id div 50 AS capture_id", "id % 50 AS id", "string(id % 50) AS content")
+    return zones, texts
+
+
+def narrowest_shuffle(report: DataFrame, plans: list[str], capsys) -> int:
+    report.explain()
+    widths = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", "".join([*plans, capsys.readouterr().out]))
+    return min(map(int, widths))
+
+
 @pytest.mark.parametrize("name", SIZED_KEYS)
 def test_shuffles_are_sized_by_their_rows(spark, awkward_dir, plans, capsys, name):
     report = all_queries()[name](spark, awkward_dir)
@@ -96,3 +113,42 @@ def test_many_files_in_one_scan_task_are_unpacked_by_many(spark, awkward_dir, co
     apart = capture_files.unpack(files, load=[capture_files.ZONES])
     assert len(list(Path(apart.folder.removeprefix("file:")).glob("part=files/*.parquet"))) > 1
     assert_same_rows(apart.rows(capture_files.ZONES), [tuple(row) for row in together])
+
+
+def test_no_shuffle_of_the_instance_stats_is_left_to_the_session(fleet, plans, capsys):
+    stats = profile.instance_stats(*fleet)
+    assert narrowest_shuffle(stats, plans, capsys) >= 6_000 / 300
+    expected = [(capture, 2, str(name), 1, 2, 0, 0) for capture in range(60) for name in range(50)]
+    assert_same_rows(stats, expected)
+
+
+def test_zones_are_scanned_in_small_pieces(spark, fleet, configure, monkeypatch, tmp_path):
+    configure({TASK_ROWS: 100})
+    pq.write_table(fleet[0].toArrow(), file := tmp_path / "zones.parquet", row_group_size=100)
+    zones, usual = spark.read.parquet(str(file)), spark.conf.get(SCAN_BYTES)
+    n_pieces, stage = [], workspace.stage
+
+    def note_and_stage(rows: DataFrame, **options: str) -> str:
+        n_pieces.append(zones.select("capture_id").rdd.getNumPartitions())
+        return stage(rows, **options)
+
+    monkeypatch.setattr(workspace, "stage", note_and_stage)
+    assert profile.instance_stats(zones, fleet[1]).count() == 3_000
+    assert min(n_pieces) >= 6_000 / (8 * 100) and spark.conf.get(SCAN_BYTES) == usual
+
+
+@pytest.mark.parametrize("usual, inside", [("1g", "96000"), ("16MB", "96000"), ("64k", "64k"), ("4096", "4096")])
+def test_the_scan_size_is_only_lowered_and_is_put_back_after_a_failure(spark, configure, usual, inside):
+    configure({TASK_ROWS: 1_000, SCAN_BYTES: usual})
+    with pytest.raises(RuntimeError), small_scans(spark):
+        assert spark.conf.get(SCAN_BYTES) == inside
+        raise RuntimeError("the action failed")
+    assert spark.conf.get(SCAN_BYTES) == usual
+
+
+def test_wide_shuffles_leave_the_session_as_it_was(spark, fleet, plans, capsys):
+    before = spark.conf.getAll
+    counts = with_wide_shuffles(fleet[0].groupBy("capture_id").count(), n_rows=6_000)
+    assert narrowest_shuffle(counts, plans, capsys) == 6_000 / 300
+    assert_same_rows(counts, [(capture, 100) for capture in range(60)])
+    assert spark.conf.getAll == before and not spark.sql("SHOW VIEWS IN global_temp LIKE 'widening*'").collect()
