@@ -15,7 +15,7 @@ from spanlens.operators.joins import lookup
 from spanlens.operators.ordered import max_before, percentiles, scan, top_per_group
 from spanlens.operators.skew import measure_skew
 from spanlens.schemas import CAPTURE
-from spanlens.workspace import materialise
+from spanlens.workspace import materialise_if_large, materialise_sized
 
 
 def fleet_profile(zones: DataFrame, texts: DataFrame, rates: DataFrame, captures: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def capture_diff(zones: DataFrame, texts: DataFrame, captures: DataFrame) -> Dat
     """Each capture's exclusive shares beside those of the previous profiled run of its scene on its platform."""
     series = ["platform", "scene"]
     listed = captures.dropna(subset=[*series, "started_at"]).select("capture_id", *series, "started_at")
-    shares = materialise(_exclusive_shares(zones, texts))
+    shares = materialise_sized(_exclusive_shares(zones, texts), texts.count())
     runs = listed.join(shares.select("capture_id").distinct(), "capture_id")
     previous = max_before("struct(started_at, capture_id)")
     ordered = scan(runs, series, ["started_at", "capture_id"], measure_skew(listed, series), previous=previous)
@@ -80,7 +80,7 @@ def build_regressions(zones: DataFrame, texts: DataFrame, captures: DataFrame) -
     builds = observations.groupBy("name", "build_no").agg(*columns(n="count(*)", mean="avg(excl)", variance=variance))
     # A name has one row per build here, so this window is small however many captures there are.
     before = F.lag(F.struct("build_no", "n", "mean", "variance")).over(Window.partitionBy("name").orderBy("build_no"))
-    return (
+    tested = (
         builds.withColumn("before", before)
         .where("before IS NOT NULL")
         .select(
@@ -96,6 +96,8 @@ def build_regressions(zones: DataFrame, texts: DataFrame, captures: DataFrame) -
             ),
         )
     )
+    # There is at most one observation for each entry of the dictionaries.
+    return materialise_if_large(tested, texts.count())
 
 
 def build_change_points(zones: DataFrame, texts: DataFrame, captures: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from spanlens import workspace
-from spanlens.analysis import profile
+from spanlens.analysis import comparison, profile
 from spanlens.cluster import TASK_ROWS, small_scans, with_wide_shuffles
 from spanlens.functions.sql import columns
 from spanlens.jobs import ingest
@@ -152,3 +152,12 @@ def test_wide_shuffles_leave_the_session_as_it_was(spark, fleet, plans, capsys):
     assert narrowest_shuffle(counts, plans, capsys) == 6_000 / 300
     assert_same_rows(counts, [(capture, 100) for capture in range(60)])
     assert spark.conf.getAll == before and not spark.sql("SHOW VIEWS IN global_temp LIKE 'widening*'").collect()
+
+
+@pytest.mark.parametrize("setting", [{}, {"spark.sql.shuffle.partitions": 1}])
+def test_no_shuffle_of_the_regressions_is_left_to_the_session(spark, fleet, configure, plans, capsys, setting):
+    configure(setting)
+    captures = spark.range(60).selectExpr("id AS capture_id", "int(id % 3 = 0) AS build_no")
+    tested = comparison.build_regressions(*fleet, captures)
+    assert narrowest_shuffle(tested, plans, capsys) >= 3_000 / 300
+    assert_same_rows(tested, [(str(name), 1, 0, 40, 20, 2_985.0, 2_985.0, None) for name in range(50)])
