frame_critical_path: count the captures once for all steps

Symptom: The zones were read in full seven times, mostly to count them again, and rows of hot captures were searched again for ordinary ones at every step.
Evidence: On 0.11 GB with 5.7 million zones it read 74,708,245 rows in 91 stages, 49 of them scans, and shuffled 980 MB.
Fix: Size the captures in one pass and hand that to the sweep, compute main threads once, split the dictionary with the captures, and leave out the empty ordinary branch for hot captures.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2980 -> 2222 s, shuffle 10.33 -> 9.98 GB, spill 0.00 -> 0.00 GB, read 7.55 -> 3.90 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 688 -> 688 MB; at 6 GB of input CPU 9460 -> 8062 s, shuffle 61.91 -> 59.88 GB, spill 0.00 -> 0.00 GB, read 44.24 -> 23.02 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 839 -> 805 MB; with hot keys, at 1 GB of input CPU 2616 -> 2143 s, shuffle 10.57 -> 9.74 GB, spill 0.00 -> 0.00 GB, read 10.74 -> 5.58 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -1,7 +1,8 @@
 """Finding the groups of a table that are too large for one task."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ class Skew:
     """The ``hot`` groups of a table as hashes of their ``keys``, with their total size and their first key's values.
 
     It also serves for finer groups of that table, and for tables derived from it that keep the keys.
-    ``n_rows`` is the size of the whole table, if that was given.
+    ``n_rows`` is the size of the whole table, if that was given. With ``only_hot``, the other groups are already gone.
     """
 
     keys: tuple[str, ...]
@@ -33,11 +34,18 @@ class Skew:
     hot_rows: int = 0
     first_key_values: tuple[object, ...] = ()
     n_rows: int = 0
+    only_hot: bool = False
+
+    def times(self, factor: int) -> Self:
+        """The same for a table that has ``factor`` rows for each of these."""
+        return replace(self, hot_rows=self.hot_rows * factor, n_rows=self.n_rows * factor)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows of ordinary groups, and those of hot groups if there are any."""
         if not self.hot:
             return rows, None
+        if self.only_hot:
+            return rows.limit(0), rows
         is_hot = f"xxhash64({', '.join(self.keys)}) IN ({', '.join(f'{group}L' for group in self.hot)})"
         # Unlike the hashes, this condition reaches a Parquet scan, which then skips the row groups of other keys.
         may_be_hot = F.col(self.keys[0]).isin(*self.first_key_values) | F.isnull(self.keys[0])
@@ -50,7 +58,7 @@ class Skew:
         """
         ordinary, hot = zip(*map(self.split, tables))
         result = job(*ordinary, Skew(self.keys, n_rows=self.n_rows - self.hot_rows))
-        return result.unionByName(job(*hot, self)) if self.hot else result
+        return result.unionByName(job(*hot, replace(self, only_hot=True))) if self.hot else result
 
     def colocate(self, rows: DataFrame) -> DataFrame:
         """Unless a group is hot, shuffle by the keys now, so that windows over different finer groups need not."""
@@ -72,17 +80,19 @@ def measure_skew(
     tolerated_slices: int = SLICES_PER_TASK,
     floor: int | None = None,
     n_rows: int = 0,
+    size: str = "count(*)",
 ) -> Skew:
     """Count the groups of ``rows`` now, and note those larger than both ``floor`` and so many even slices of the table.
 
     The defaults are the session's floor and one task's share. There cannot be more hot groups than slices, which
-    bounds what is collected. Given the table's ``n_rows``, a slice does not grow with the table.
+    bounds what is collected. Given the table's ``n_rows``, a slice does not grow with the table. Where ``rows`` are
+    already counts, give both ``n_rows`` and ``size``, the SQL that adds them up.
     """
     spark = rows.sparkSession
     if floor is None:
         floor = int(spark.conf.get(HOT_GROUP_ROWS, str(DEFAULT_HOT_GROUP_ROWS)))
     n_shares = slice_count(spark, n_rows) // tolerated_slices
-    groups = with_wide_shuffles(rows.groupBy(*keys).count(), n_rows)
+    groups = with_wide_shuffles(rows.groupBy(*keys).agg(F.expr(size).alias("count")), n_rows)
     large = groups.where(f"count > {floor}").select(F.xxhash64(*keys), keys[0], "count")
     largest = large.orderBy(F.desc("count")).limit(n_shares).collect()
     share = (n_rows or rows.count()) / n_shares if largest else 0

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from spanlens.cluster import spread
 from spanlens.functions.sql import columns
-from spanlens.operators.skew import measure_skew, slice_count
+from spanlens.operators.skew import Skew, measure_skew, slice_count
 
 SAMPLES_PER_SLICE = 20
 
@@ -52,18 +52,19 @@ class Slices:
         return numbered.withColumns({name: F.col(name).cast("int") for name in times})
 
 
-def gather(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+def gather(intervals: DataFrame, keys: Sequence[str], skew: Skew | None = None) -> DataFrame:
     """Partition rows with a ``start_tsc`` and an ``end_tsc`` by ``keys`` and ``slice``, into tasks of bounded size.
 
     A row stands for a number of ``copies``: equal rows cannot be parted by time, so they are folded if they would crowd
     a slice. ``is_cut`` marks an interval that lies in several slices, and ``is_guest`` its rows away from home.
 
-    The intervals are read more than once, so they should come straight from a table.
+    The intervals are read more than once, so they should come straight from a table. A known ``skew``, of these groups
+    or of coarser ones, spares the two passes that count them.
     """
-    skew = measure_skew(intervals, keys, tolerated_slices=1, n_rows=intervals.count())
+    skew = skew or measure_skew(intervals, keys, tolerated_slices=1, n_rows=intervals.count())
     ordinary, hot = skew.split(intervals)
     if hot is None:
-        return skew.colocate(ordinary).select("*", *columns(**PLACEMENT))
+        return spread(ordinary, keys, skew.n_rows).select("*", *columns(**PLACEMENT))
     home = "coalesce(start_tsc, end_tsc)"
     slices = Slices.of(hot, home, skew.hot_rows)
     if max(slices.shares) > 1:
@@ -75,7 +76,8 @@ def gather(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
         .select("*", *columns(slice="explode(sequence(_home, _last))"))
         .select(*counted.columns, "slice", *columns(is_guest="slice > _home", is_cut="_last > _home"))
     )
-    return spread(ordinary.select("*", *columns(**PLACEMENT)).unionByName(sliced), [*keys, "slice"], skew.n_rows)
+    n_rows = skew.hot_rows if skew.only_hot else skew.n_rows
+    return spread(ordinary.select("*", *columns(**PLACEMENT)).unionByName(sliced), [*keys, "slice"], n_rows)
 
 
 def _as_double(time: str) -> str:
