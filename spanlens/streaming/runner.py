@@ -7,7 +7,8 @@ together with its batch id. A batch that is delivered again after a stop finds i
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from contextlib import ExitStack
+from dataclasses import dataclass, field
 from functools import cached_property
 from itertools import accumulate, pairwise, starmap
 
@@ -29,10 +30,11 @@ MOST_STRETCHES = 4
 
 @dataclass(frozen=True)
 class Batch:
-    """The ``rows`` of one micro-batch and the ``store`` as it was before them."""
+    """The ``rows`` of one micro-batch, the ``store`` as it was before them, and the ``cleanup`` due after them."""
 
     rows: DataFrame
     store: Store
+    cleanup: ExitStack = field(default_factory=ExitStack)
 
     @cached_property
     def touched(self) -> CaptureFilter:
@@ -46,8 +48,9 @@ class Batch:
         """
         if table not in self.store:
             return arrived.limit(0)
-        stored = self.store.read(table, partitions=self.store.layout.near(arrived, times, margin))
-        return self.touched(stored).where(self._is_near(arrived, times, margin))
+        outline = self._outline(arrived, times)
+        stored = self.store.read(table, partitions=self.store.layout.near(outline, ["earliest", "latest"], margin))
+        return CaptureFilter.of(outline)(stored).where(self._is_near(outline, times, margin))
 
     def accumulate(self, table: str, added: DataFrame, keys: Sequence[str], *times: str, **folds: str) -> Replace:
         """Rewrite the partitions that ``added`` rows fall into, folding those into the rows with the same ``keys``.
@@ -63,7 +66,18 @@ class Batch:
         partitions = partitions_of(added, partition_by)
         return Replace(folded(added.unionByName(self.store.read(table, added, partitions))), partition_by, partitions)
 
-    def _is_near(self, arrived: DataFrame, times: Sequence[str], margin: int) -> str:
+    def _outline(self, arrived: DataFrame, times: Sequence[str]) -> DataFrame:
+        """Per capture and ``period``, the number ``n`` of ``arrived`` rows and their ``earliest`` and ``latest`` time.
+
+        That is all it takes to choose partitions, captures and stretches, so one pass over the rows serves all three.
+        """
+        least, greatest = (f"{pick}({times[0]}, {times[-1]})" for pick in ("least", "greatest"))
+        periods = arrived.groupBy("capture_id", *columns(period=self.store.layout.period(times[0])))
+        outline = periods.agg(*columns(n="count(*)", earliest=f"min({least})", latest=f"max({greatest})")).persist()
+        self.cleanup.callback(outline.unpersist)
+        return outline
+
+    def _is_near(self, outline: DataFrame, times: Sequence[str], margin: int) -> str:
         """A condition of plain comparisons, which is what a Parquet scan can make use of.
 
         A capture's arrivals are parted at the widest gaps, so that a late row does not widen the stretch of the others.
@@ -75,9 +89,8 @@ class Batch:
             return f"({not_before}) AND ({not_after})"
 
         # Counting the periods round bounds what is collected.
-        cell, time = f"pmod({self.store.layout.period(times[0])}, 1021)", f"explode(array({', '.join(times)}))"
-        moments = arrived.select("capture_id", *columns(cell=cell, time=time)).dropna().groupBy("capture_id", "cell")
-        stretches = moments.agg(*columns(n="count(*)", stretch="struct(min(time), max(time))"))
+        cells = outline.dropna().groupBy("capture_id", *columns(cell="pmod(period, 1021)"))
+        stretches = cells.agg(*sums("n"), *columns(stretch="struct(min(earliest), max(latest))"))
         captures = stretches.groupBy("capture_id").agg(*sums("n"), F.collect_list("stretch"))
         conditions = [
             f"(capture_id != {capture}L OR {times[0]} IS NULL OR {' OR '.join(starmap(meets, _fewer(own)))})"
@@ -113,7 +126,8 @@ def start(stream: DataFrame, output: str, step: Step, every: str | None = None)
 def advance(batch: Batch, step: Step, batch_id: int | None = None) -> None:
     """Commit the changes that ``step`` makes of one batch. The partitions that it replaces stay until the next."""
     batch.store.remove_own_superseded()
-    batch.store.commit(step(batch), batch_id)
+    with batch.cleanup:
+        batch.store.commit(step(batch), batch_id)
 
 
 def _fewer(stretches: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -15,6 +15,7 @@ from spanlens.streaming import files, frames, runner, zones
 from spanlens.streaming.sources import arriving_files
 from tests.builders import arrow_table, capture_bytes, dictionary, frame, upload, zone
 from tests.compare import assert_same_rows
+from tests.reads import metered
 from tests.stops import Stopped, stop_before_commit
 
 
@@ -102,6 +103,27 @@ def test_every_scan_of_state_is_narrowed(spark, tmp_path, capsys, configure, mon
     assert_same_rows(near, [(7, 90, 100), (7, 110, 110)])
 
 
+@pytest.mark.parametrize("most_listed", [10, 0])
+def test_narrowing_state_reads_a_batch_once_and_leaves_nothing_cached(spark, tmp_path, monkeypatch, most_listed):
+    monkeypatch.setattr(pruning, "MOST_LISTED_CAPTURES", most_listed)
+    schema, state = "capture_id bigint, start_tsc bigint", Store(spark, tmp_path)
+    near, far = [(7, None), (7, -(2**63)), (7, 100), (9, 2**63 - 1), (5, None)], [(7, 500), (6, 100), (8, None)]
+    state.commit({"t": Append(frame(spark, schema, [*near, *far]), state.layout.by_time("start_tsc"))})
+    arrived, n_read = metered(frame(spark, schema, near * 2))
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    runner.advance(runner.Batch(arrived, state), lambda batch: {"u": Append(batch.near("t", arrived, ["start_tsc"]))})
+    assert_same_rows(state.read("u"), near)
+    assert n_read.value == len(near) * 2
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_no_state_is_near_an_empty_batch(spark, tmp_path):
+    rows, state = frame(spark, "capture_id bigint, start_tsc bigint", [(7, None), (7, 100)]), Store(spark, tmp_path)
+    state.commit({"t": Append(rows, state.layout.by_time("start_tsc"))})
+    assert runner.Batch(rows.limit(0), state).near("t", rows.limit(0), ["start_tsc"]).isEmpty()
+
+
 def test_a_copy_is_dropped_however_late_it_comes(feeder):
     deliver = feeder(schemas.ZONES, zones.keep_distinct, "zones")
     blank = zone(None, None, None, None)
