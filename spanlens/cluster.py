@@ -10,7 +10,7 @@ from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 Result = TypeVar("Result")
 
@@ -23,7 +23,12 @@ DEFAULT_TASK_ROWS = 200_000
 SHUFFLED_BYTES_PER_ROW = 32
 SCANNED_BYTES_PER_ROW = 96
 
+# What opening one of very many files counts as in a scan. Spark's usual 4 MB leaves a task only a handful of tiny ones.
+OPENED_FILE_BYTES = 128 << 10
+
 _SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
+_OPEN_BYTES = "spark.sql.files.openCostInBytes"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SHUFFLE_BYTES = (
     "spark.sql.adaptive.advisoryPartitionSizeInBytes",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
@@ -106,6 +111,21 @@ def small_scans(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SCAN_BYTES, usual)
 
 
+def read_many_files(spark: SparkSession, read: Callable[[DataFrameReader], DataFrame]) -> DataFrame:
+    """``read`` very many files, each in a folder of its own, without a task for every folder and every few files.
+
+    A copy of the session opens them, so its settings list and split them. The result belongs to ``spark`` again.
+    """
+    private, view = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession()), f"files_{uuid.uuid4().hex}"
+    private.conf.set(_OPEN_BYTES, min(OPENED_FILE_BYTES, _bytes(spark.conf.get(_OPEN_BYTES))))
+    private.conf.set(_LISTING_TASKS, min(shuffle_width(spark), int(spark.conf.get(_LISTING_TASKS))))
+    read(private.read).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, in the caller's job group, and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

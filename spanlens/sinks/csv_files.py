@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spanlens.cluster import in_parallel, shuffle_width
+from spanlens.cluster import in_parallel, read_many_files, shuffle_width
 from spanlens.functions.csv_text import join_cells, split_cells
 from spanlens.functions.sql import columns
 from spanlens.operators.ordered import Order, scan, sort_into_one_partition, sum_so_far
-from spanlens.operators.skew import measure_skew
+from spanlens.operators.skew import DEFAULT_HOT_GROUP_ROWS, HOT_GROUP_ROWS, measure_skew
 from spanlens.sources.csv_sheets import read_csv
 
 # A report of more lines than this is sorted by many tasks, if it would otherwise hold up the job.
@@ -75,12 +75,16 @@ def read_ragged_reports(spark: SparkSession, path: str, key: str) -> DataFrame:
     Files are read by lines, in as many tasks as their size calls for. A line begins a record if an even number of
     quotes comes before it.
     """
-    text = spark.read.text(str(path), lineSep=_LINE_END)
+    origin = "_metadata.file_size", "_metadata.file_block_start"
+    text = read_many_files(spark, lambda reader: reader.text(str(path), lineSep=_LINE_END).select("*", *origin))
     # The key comes from the names of the folders, so it is absent if there are no reports.
     text = text.withColumn(key, F.expr(f"bigint({key if key in text.columns else 'NULL'})"))
-    place = "struct(_metadata.file_block_start, monotonically_increasing_id())"
+    place = "struct(file_block_start, monotonically_increasing_id())"
     n_quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
-    lines, skew = text.select("*", *columns(place=place, n_quotes=n_quotes)), measure_skew(text, [key])
+    lines = text.select(key, "value", *columns(place=place, n_quotes=n_quotes))
+    # A file has no more lines than bytes, so a small one cannot be hot and is not opened to count them.
+    floor = int(spark.conf.get(HOT_GROUP_ROWS, str(DEFAULT_HOT_GROUP_ROWS)))
+    skew = measure_skew(text.where(f"file_size > {floor}"), [key], floor=floor)
     counted = scan(skew.computed_once(lines), [key], ["place"], skew, so_far=sum_so_far("n_quotes"))
     numbered = scan(counted, [key], ["place"], skew, record_no=sum_so_far("1 - (so_far - n_quotes) % 2"))
     record = F.array_join(F.sort_array(F.collect_list(F.struct("place", "value")))["value"], _LINE_END)

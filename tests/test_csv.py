@@ -86,6 +86,36 @@ def test_ragged_reports_round_trip_even_when_read_in_many_splits(spark, tmp_path
     assert_same_rows(csv_files.read_ragged_reports(spark, tmp_path / "out", "id"), rows)
 
 
+def test_small_ragged_reports_are_listed_and_read_many_to_a_task(spark, tmp_path, configure):
+    settings = {"spark.sql.files.maxPartitionBytes": "8m", "spark.sql.files.openCostInBytes": "4m"}
+    configure(settings | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": 10_000})
+    for key in range(200):
+        (folder := tmp_path / f"k={key}").mkdir()
+        (folder / "report.csv").write_text('a,b\n,\n,\n"x\n""y",1\n' if key else "a\n")
+    records = [["a", "b"], ["", ""], ["", ""], ['x\n"y', "1"]]
+
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    try:
+        found = csv_files.read_ragged_reports(spark, tmp_path, "k")
+        assert_same_rows(found, [(0, 0, ["a"]), *((k, *each) for k in range(1, 200) for each in enumerate(records))])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stages = {stage for job in tracker.getJobIdsForGroup(tmp_path.name) for stage in tracker.getJobInfo(job).stageIds}
+    assert 0 < sum(info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info) < 30
+    assert found.sparkSession is spark and {key: spark.conf.get(key) for key in settings} == settings
+
+
+def test_only_ragged_reports_that_could_be_hot_are_counted(spark, tmp_path, small_hot_groups):
+    for key, text in enumerate(["a\n1\n", "a\n" + '""\n' * 9]):
+        (folder := tmp_path / f"k={key}").mkdir()
+        (folder / "report.csv").write_text(text)
+    with patch.object(csv_files, "measure_skew", wraps=csv_files.measure_skew) as measure:
+        found = csv_files.read_ragged_reports(spark, tmp_path, "k")
+    assert_same_rows(measure.call_args.args[0].select("k").distinct(), [(1,)])
+    assert_same_rows(found, [(0, 0, ["a"]), (0, 1, ["1"]), (1, 0, ["a"]), *((1, n, [""]) for n in range(1, 10))])
+
+
 def test_no_ragged_reports_read_back_as_no_records(spark, tmp_path):
     nothing = frame(spark, "k bigint, row_no bigint, cells array<string>", [])
     csv_files.write_ragged_reports(nothing, tmp_path / "out", "k", ["row_no"])
